@@ -122,7 +122,8 @@ def _minimise(scatter, slopes, guard: float, positive: np.ndarray, shares: np.nd
 
 
 def _snapped(shares: np.ndarray, cap: float) -> np.ndarray:
+    """Move shares that all but touch a bound onto it, and rescale the others to keep the total."""
     is_free = (shares > SNAP) & (shares < cap - SNAP)
     snapped = np.where(is_free, shares, np.where(shares > SNAP, cap, 0.0))
-    snapped[is_free] += (1 - snapped.sum()) / max(is_free.sum(), 1)
+    snapped[is_free] *= (1 - snapped[~is_free].sum()) / (snapped[is_free].sum() or 1.0)
     return snapped if abs(snapped.sum() - 1) < 1e-12 and 0 <= snapped.min() and snapped.max() <= cap else shares

@@ -87,7 +87,7 @@ class SignalSettings:
 class Limits:
     """Weights add up to ``budget``, and none is negative or above ``max_share`` of it."""
 
-    budget: float = 25
+    budget: float = 25.0
     max_share: float = MAX_SHARE
 
     def __post_init__(self):

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.errors import CheckFailed
 from evenkeel.runtime import materialize, spread
-from evenkeel.sources.raw_files import BINARY_FILE_SCHEMA, as_report_files
+from evenkeel.sources.raw_files import as_report_files
 from evenkeel.sources.reports import MASTER, judge_records, kept_trades
 from evenkeel.sources.versions import Versions
 
@@ -58,9 +58,10 @@ def _sheet_lines(trades: DataFrame, sheet_lines: int) -> DataFrame:
     )
 
 
-def _read_sheets(spark, path: str) -> DataFrame:
-    raw = spark.read.format("binaryFile").schema(f"{BINARY_FILE_SCHEMA}, portfolio_id bigint, part bigint").load(path)
-    return kept_trades(judge_records(as_report_files(raw, F.col("portfolio_id"), F.lit(MASTER)))).select(*_TRADE)
+def _read_sheets(spark: SparkSession, path: str) -> DataFrame:
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    portfolio_id = F.regexp_extract("path", r"/portfolio_id=([^/]+)/[^/]+/[^/]+\z", 1)
+    return kept_trades(judge_records(as_report_files(raw, portfolio_id, F.lit(MASTER)))).select(*_TRADE)
 
 
 def _check_unchanged(written: DataFrame, read_back: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote. A wrong header or a damaged row is an error, not a null."""
-    # With the default marker for null, an empty name would come back as null.
-    strict = {"multiLine": True, "nullValue": "\x00", "enforceSchema": False, "mode": "FAILFAST"}
+    # Bare empty cells are null under any marker. One that never occurs keeps a quoted empty name from being so.
+    strict = {"multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**CSV_DIALECT, **strict).csv(path)
 
 

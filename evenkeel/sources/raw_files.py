@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from evenkeel.sources.reports import FOLDER, MASTER
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def _path_part(position_from_end: int) -> Column:
     return F.split_part(F.col("path"), F.lit("/"), F.lit(-position_from_end))

@@ -11,6 +11,7 @@ from importlib import resources
 from itertools import takewhile
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ log = logging.getLogger(__name__)
 
 _ALL_DONE = "done"
 
+# What a settings file may hold for each type of setting.
+_TOML_TYPES = {int: (int,), float: (int, float), tuple: (list,)}
+
 Reader = Callable[[SparkSession, str], DataFrame]
 
 
@@ -87,17 +91,21 @@ class Job:
 
 @dataclass(frozen=True)
 class Outcome:
-    """Whether a job ``ran``, was ``skipped`` as finished before the stop, or had ``no_input``."""
+    """Whether a job ``ran``, was ``skipped`` as finished before the stop, or had ``no_input`` and so no ``path``."""
 
     job: Job
     status: str
+    path: str | None = None
 
 
 def load_jobs(modes: Sequence[str], settings_file: str | None, input_dir: str, output_dir: str) -> list[Job]:
     """Check the modes and their settings, without touching any data. No file means the packaged one."""
     _refuse_unknown("mode", modes, STUDIES)
     source = Path(settings_file) if settings_file else resources.files(__package__) / "studies.toml"
-    sections = tomllib.loads(source.read_text(encoding="utf-8"))
+    try:
+        sections = tomllib.loads(source.read_text(encoding="utf-8"))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise SettingsError(f"Cannot read the settings in {source}: {error}") from error
     _refuse_unknown("section", sections, STUDIES)
 
     jobs = []
@@ -128,9 +136,12 @@ def _build(settings_type: type, values: Mapping):
     _refuse_unknown("setting", values, defaults)
 
     def convert(name: str, value):
-        if is_dataclass(defaults[name]):
-            return _build(type(defaults[name]), value)
-        return tuple(value) if isinstance(value, list) else value
+        default = defaults[name]
+        if is_dataclass(default) and isinstance(value, dict):
+            return _build(type(default), value)
+        if type(value) not in _TOML_TYPES.get(type(default), ()):
+            raise SettingsError(f"Setting {name} takes a value like {default!r}, not {value!r}.")
+        return type(default)(value)
 
     return settings_type(**{name: convert(name, value) for name, value in values.items()})
 
@@ -145,25 +156,35 @@ def run_jobs(spark: SparkSession, jobs: Sequence[Job], progress_folder: str) ->
     newest_first = (version.tag for version in reversed(progress.finished()))
     finished = set(takewhile(lambda tag: tag != _ALL_DONE, newest_first))
     for job in jobs:
-        if job.fingerprint in finished and Output(spark, job.output).current():
-            yield Outcome(job, "skipped")
+        output = Output(spark, job.output)
+        if job.fingerprint in finished and output.current():
+            yield Outcome(job, "skipped", output.current().path)
             continue
         try:
             with progress.writing(job.fingerprint):
-                job.study.run(job.study.readers[job.input_format](spark, job.input), job.output, job.settings)
+                job.study.run(_read_input(spark, job), job.output, job.settings)
         except NoUsableInput as reason:
             log.warning("Mode %s saved nothing: %s", job.mode, reason)
             yield Outcome(job, "no_input")
         else:
-            yield Outcome(job, "ran")
+            yield Outcome(job, "ran", output.current().path)
     with progress.writing(_ALL_DONE):
         log.info("All modes have run.")
 
 
+def _read_input(spark: SparkSession, job: Job) -> DataFrame:
+    try:
+        return job.study.readers[job.input_format](spark, job.input)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise NoUsableInput(f"{job.input} does not exist.") from error
+        raise
+
+
 def summarise(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     """Per mode, the rows and units in its saved output as read back. A mode without input shows zeros."""
     rows = small_table(spark, [(outcome.job.mode,) for outcome in outcomes], "mode string, unit bigint, status string")
-    for job in (outcome.job for outcome in outcomes if outcome.status != "no_input"):
+    for job in (outcome.job for outcome in outcomes if outcome.path):
         saved = Output(spark, job.output).read(job.study.table, job.study.schema)
         status = F.col("status") if "status" in saved.columns else F.lit(None)
         rows = rows.union(saved.select(F.lit(job.mode), job.study.unit, status))

@@ -1,8 +1,11 @@
 """Building small tables and comparing results."""
 
+import csv
+import io
 import math
 from collections import defaultdict
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -33,11 +36,23 @@ def rows_of(result: DataFrame):
 def sql_rows(data_dir, query, **filters):
     """What the query's SQL gives in DuckDB, optionally over filtered tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet' WHERE {filters.get(name, 'true')}")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}' WHERE {filters.get(path.stem, 'true')}")
         return connection.sql(cross_check_sql()[query]).to_arrow_table().to_pylist()
 
 
+def published_tables(folder):
+    """Names of the tables in a folder's newest finished run."""
+    run = max(folder.glob("v*/_FINISHED")).parent
+    return {path.name for path in run.iterdir() if path.is_dir()}
+
+
+def saved_csv(folder, name):
+    """A published table as any other CSV reader sees it."""
+    parts = (max(folder.glob("v*/_FINISHED")).parent / name).glob("*.csv")
+    return [row for part in sorted(parts) for row in csv.DictReader(io.StringIO(part.read_bytes().decode(), newline=""))]
+
+
 def grouped(rows, *keys):
     groups = defaultdict(list)
     for row in rows:
