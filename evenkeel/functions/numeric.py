@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -23,7 +20,7 @@ def finite(value: Column) -> Column:
 
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def money_or_zero(amount: Column | str) -> Column:

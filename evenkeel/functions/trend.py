@@ -28,10 +28,9 @@ def mean_term(pnl: Column) -> Column:
     return pnl * ((_days() - F.col("t")) / _days())
 
 
-def trend_variance(slope: Column, n_days: Column | None = None) -> Column:
-    """The variance of a straight line over so many days."""
-    n = _days() if n_days is None else n_days
-    return slope * slope * (n * n - 1) / 12
+def trend_variance(slope: Column) -> Column:
+    """The variance of the line itself."""
+    return slope * slope * (_days() * _days() - 1) / 12
 
 
 def r_squared(explained: Column, variance: Column) -> Column:

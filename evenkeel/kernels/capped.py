@@ -12,8 +12,10 @@ import numpy as np
 from evenkeel.kernels.curves import Moments
 from evenkeel.settings import SLOPE_GUARD, Limits
 
-# The barrier is weakened step by step, until it can add no more than the last value to the score.
-BARRIER_STRENGTHS = np.geomspace(1e-1, 1e-10, 8)
+# The barrier is weakened step by step, until it can add no more than the last share to the score.
+# Scores below the smallest, as a share of the score at the start, are not resolved any finer.
+BARRIER_STRENGTHS = np.geomspace(1e-1, 1e-10, 7)
+SMALLEST_SCORE = 1e-5
 NEWTON_STEPS = 40
 STEP_HALVINGS = 30
 
@@ -21,7 +23,7 @@ STEP_HALVINGS = 30
 SIGN_MARGIN = 1e-9
 
 # Shares this close to a bound are moved onto it.
-SNAP = 1e-6
+SNAP = 1e-7
 
 
 def best_weights(moments: Moments, limits: Limits) -> np.ndarray:
@@ -81,46 +83,72 @@ def _inner_point(first: np.ndarray, second: np.ndarray, equal: np.ndarray, cap:
     return best + (equal - best) * at_best / (at_best - at_equal) / 2 if at_best > 1e-12 else None
 
 
-def _minimise(scatter, slopes, guard: float, positive: np.ndarray, shares: np.ndarray, cap: float) -> np.ndarray:
+def _minimise(
+    scatter: np.ndarray, slopes: np.ndarray, guard: float, positive: np.ndarray, shares: np.ndarray, cap: float
+) -> np.ndarray:
     """Minimise ``|scatter x|^2 / (slopes x + guard)`` from an inner point, keeping ``positive x`` above 0."""
-    n = len(shares)
-    at_start = ((scatter @ shares) ** 2).sum() / (slopes @ shares + guard)
-    if not at_start > 0:
-        return shares
-    scatter = scatter / np.sqrt(at_start)
-    walls = np.vstack([np.eye(n), -np.eye(n), positive])
-    offsets = np.concatenate([np.zeros(n), np.full(n, cap), np.zeros(len(positive))])
-    system = np.ones((n + 1, n + 1))
-    system[n, n] = 0
 
-    def objective(x: np.ndarray, strength: float) -> float:
-        residuals, room = scatter @ x, walls @ x + offsets
-        return residuals @ residuals / (slopes @ x + guard) - strength * np.log(room).sum() if room.min() > 0 else np.inf
+    def room(x: np.ndarray) -> np.ndarray:
+        return np.concatenate([x, cap - x, positive @ x])
 
-    for strength in BARRIER_STRENGTHS / len(walls):
+    def objective(x: np.ndarray, strength: float) -> float:
+        residuals, gaps = scatter @ x, room(x)
+        if gaps.min() <= 0:
+            return np.inf
+        return residuals @ residuals / (slopes @ x + guard) - strength * np.log(gaps).sum()
+
+    def improved(x: np.ndarray, strength: float) -> np.ndarray | None:
+        """The point after one damped Newton step, or None once no step is worth taking."""
+        residuals, slope = scatter @ x, slopes @ x + guard
+        bent, pressure = scatter - np.outer(residuals / slope, slopes), positive / (positive @ x)[:, None]
+        gradient = residuals @ (scatter + bent) / slope - strength * (1 / x - 1 / (cap - x) + pressure.sum(axis=0))
+        factor = np.concatenate([bent * np.sqrt(2 / slope), pressure * np.sqrt(strength)])
+        step = _newton_step(strength * (1 / x**2 + 1 / (cap - x) ** 2), factor, gradient)
+        expected_fall, current = -gradient @ step, objective(x, strength)
+        if expected_fall > strength / 10:
+            longest = 0.95 / max((1 - room(x + step) / room(x)).max(), 0.95)
+            for length in longest / 2.0 ** np.arange(STEP_HALVINGS):
+                if objective(x + length * step, strength) <= current - length * expected_fall / 10:
+                    return x + length * step
+        return None
+
+    resolution = SMALLEST_SCORE * objective(shares, 0)
+    for relative_strength in BARRIER_STRENGTHS if resolution > 0 else ():
+        strength = relative_strength * max(objective(shares, 0), resolution) / len(room(shares))
         for _ in range(NEWTON_STEPS):
-            residuals, slope = scatter @ shares, slopes @ shares + guard
-            pressure = walls / (walls @ shares + offsets)[:, None]
-            bent = scatter - np.outer(residuals / slope, slopes)
-            gradient = residuals @ (scatter + bent) / slope - strength * pressure.sum(axis=0)
-            system[:n, :n] = (2 / slope) * (bent.T @ bent) + strength * (pressure.T @ pressure)
-            # Identical strategies would otherwise leave the system singular.
-            system.flat[:: n + 2] *= 1 + 1e-12
-            step = np.linalg.solve(system, np.append(-gradient, 0))[:n]
-            expected_fall = -gradient @ step
-            if not expected_fall > strength / 10:
-                break
-            length, current = 1 / max(1.0, -(pressure @ step).min() / 0.95), objective(shares, strength)
-            for _ in range(STEP_HALVINGS):
-                if objective(shares + length * step, strength) <= current - length * expected_fall / 10:
-                    shares = shares + length * step
-                    break
-                length /= 2
-            else:
+            if (better := improved(shares, strength)) is None:
                 break
+            shares = better
     return shares / shares.sum()
 
 
+def _newton_step(diagonal: np.ndarray, factor: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """The step that keeps the total, for a Hessian of ``diagonal`` plus ``factor' factor``.
+
+    The factor has about one row per day. With far more strategies than that, the system is solved
+    within the span of its rows, so the work grows only linearly with the number of strategies.
+    """
+    scale = 1 / np.sqrt(diagonal)
+    factor = factor * scale
+    freedom = scale**2 / (scale @ scale)
+    sides = np.array([(gradient - gradient @ freedom) * scale, scale]).T
+    if len(diagonal) <= 2 * len(factor):
+        solved = _solve_shifted(factor.T @ factor, sides)
+    else:
+        basis, within = np.linalg.qr(factor.T)
+        outside = sides - basis @ (basis.T @ sides)
+        solved = outside + basis @ (_solve_shifted(within @ within.T, basis.T @ sides) - basis.T @ outside)
+    uphill, filling = solved.T * scale
+    step = filling * (uphill.sum() / filling.sum()) - uphill
+    return step - freedom * step.sum()
+
+
+def _solve_shifted(products: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Solve with 1 added to the diagonal, and a trace more so that identical strategies stay apart."""
+    products.flat[:: len(products) + 1] += 1 + 1e-14 * products.diagonal()
+    return np.linalg.solve(products, sides)
+
+
 def _snapped(shares: np.ndarray, cap: float) -> np.ndarray:
     """Move shares that all but touch a bound onto it, and rescale the others to keep the total."""
     is_free = (shares > SNAP) & (shares < cap - SNAP)

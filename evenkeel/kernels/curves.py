@@ -64,14 +64,14 @@ def volatility(daily: np.ndarray) -> np.ndarray:
 
 def max_drawdown(equity: np.ndarray) -> np.ndarray:
     """The deepest fall below an earlier peak, starting from an equity of 0."""
-    return (np.maximum.accumulate(np.maximum(equity, 0), axis=1) - equity).max(axis=1)
+    return np.maximum((np.maximum.accumulate(equity, axis=1) - equity).max(axis=1), -equity.min(axis=1))
 
 
 class Moments:
-    """A portfolio's strategies reduced to a size that no longer depends on the number of days.
+    """A portfolio's strategies, each reduced to a short vector of effects that add up under weights.
 
-    Equity is linear in the weights, and so are its slope and its residuals. A triangular factor of
-    the residuals gives any allocation's scatter without rebuilding its curve.
+    Equity is linear in the weights, and so are its profit, slope and residuals. A triangular factor
+    of the residuals gives any allocation's scatter without rebuilding its curve.
     """
 
     def __init__(self, ticks: np.ndarray):
@@ -82,20 +82,23 @@ class Moments:
         self.rises = (equity[:, -1] - equity[:, 0]).astype(np.float64) / TICKS_PER_UNIT
         self.slopes = deviations @ days / (days @ days or 1.0)
         self.scatter = np.linalg.qr((deviations - np.outer(self.slopes, days)).T / np.sqrt(self.n_days), mode="r")
-        self._spreads = np.sqrt((deviations**2).mean(axis=1))
+        spreads = np.sqrt((deviations**2).mean(axis=1))
+        self.effects = np.column_stack([self.total_ticks.astype(np.float64), self.slopes, spreads, self.scatter.T])
 
-    def mse(self, weights: np.ndarray) -> np.ndarray:
-        return ((weights @ self.scatter.T) ** 2).sum(axis=-1)
+    def profit_and_r_squared(self, effects: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Profit in ticks and R-squared, from weighted sums of ``effects``."""
+        profit, slope, spread, residuals = effects[..., 0], effects[..., 1], effects[..., 2], effects[..., 3:]
+        explained = slope * slope * ((self.n_days**2 - 1) / 12)
+        variance = explained + np.einsum("...i,...i", residuals, residuals)
+        is_flat = variance <= (DUST * spread) ** 2
+        return profit, np.where(is_flat, 1.0, explained / (variance + is_flat))
 
     def r_squared(self, weights: np.ndarray) -> np.ndarray:
-        explained = (weights @ self.slopes) ** 2 * ((self.n_days**2 - 1) / 12)
-        variance = explained + self.mse(weights)
-        is_flat = variance <= (DUST * (weights @ self._spreads)) ** 2
-        return np.where(is_flat, 1.0, explained / np.where(is_flat, 1.0, variance))
+        return self.profit_and_r_squared(weights @ self.effects)[1]
 
     def score(self, weights: np.ndarray) -> np.ndarray:
         """Scatter per unit of slope, with heavy penalties for falling or ending no higher."""
-        slope, mse = np.maximum(weights @ self.slopes, 0), self.mse(weights)
+        slope, mse = np.maximum(weights @ self.slopes, 0), ((weights @ self.scatter.T) ** 2).sum(axis=-1)
         scatter = np.where(is_positive(weights, self.slopes), mse / (slope + SLOPE_GUARD), mse * PENALTY)
         return scatter + np.where(is_positive(weights, self.rises), 0.0, PENALTY)
 

@@ -28,17 +28,20 @@ def undominated(costs: np.ndarray) -> np.ndarray:
     return np.concatenate(kept)
 
 
-def front_numbers(costs: np.ndarray) -> np.ndarray:
-    """The front of each point, counted from 0. The points are distinct and sorted."""
-    if costs.shape[1] == 2:
-        lowest, numbers = [], []
-        for cost in costs[:, 1].tolist():
-            number = bisect_right(lowest, cost)
-            lowest[number : number + 1] = [cost]
+def front_numbers(ranks: np.ndarray) -> np.ndarray:
+    """The front of each point, counted from 0.
+
+    The points are distinct and sorted, and ``ranks`` has a row per cost in which ties keep that order.
+    """
+    if len(ranks) == 2:
+        lowest, numbers = [ranks.shape[1]] * ranks.shape[1], []
+        for rank in ranks[1].tolist():
+            number = bisect_left(lowest, rank)
+            lowest[number] = rank
             numbers.append(number)
-        return np.array(numbers)
-    beats = _beats(costs, costs)
-    numbers, is_behind = np.zeros(len(costs), int), beats.any(axis=0)
+        return np.array(numbers, ranks.dtype)
+    beats = (ranks[:, :, None] < ranks[:, None]).all(axis=0)
+    numbers, is_behind = np.zeros_like(ranks[0]), beats.any(axis=0)
     while is_behind.any():
         numbers += is_behind
         is_behind = beats[is_behind].any(axis=0)

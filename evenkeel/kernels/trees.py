@@ -10,7 +10,9 @@ Arrays of rows are laid out as ``[input, row]`` or ``[class, row]``.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 
@@ -28,6 +30,14 @@ MIN_GAIN = 1e-6
 # The share assumed for a class without training rows, too small for it ever to be predicted.
 ABSENT_SHARE = 1e-15
 
+# The upper levels have few nodes, so one count over their combinations serves them all.
+JOINT_LEVELS = 3
+
+_CLASS_NO = np.arange(N_CLASSES)[:, None]
+
+# Training rows: their bins, their classes, and the margins that so many rounds have given them.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray | float, int]
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -49,25 +59,23 @@ class Forest:
         goes_right = inputs[self.feature[round_no, :, :n_nodes]] > self.threshold[round_no, :, :n_nodes, None]
         place, turns = np.zeros((N_CLASSES, inputs.shape[1]), np.uint8), []
         for level in range(levels):
-            choice = goes_right[:, 2**level - 1 : 2 ** (level + 1) - 1]
+            choice = goes_right[:, _nodes(level)]
             for turn in turns:
                 choice = (choice[:, 0::2] & ~turn) | (choice[:, 1::2] & turn)
             turns.append(choice)
             place += choice[:, 0].view(np.uint8) * np.uint8(2**level)
         return place
 
-    def contribution(self, round_no: int, inputs: np.ndarray) -> np.ndarray:
-        places = self.descend(round_no, inputs, self.depth)
-        return np.array([leaves.take(place) for leaves, place in zip(self.leaf[round_no], places)])
-
-    def margins(self, inputs: np.ndarray, rounds: int) -> np.ndarray:
-        total = np.repeat(self.prior[:, None], inputs.shape[1], axis=1)
-        for round_no in range(rounds):
-            total += self.contribution(round_no, inputs)
+    def contribution(self, rounds: range, inputs: np.ndarray) -> np.ndarray:
+        """What the trees of some rounds add to the rows' margins."""
+        total = np.zeros((N_CLASSES, inputs.shape[1]))
+        for round_no in rounds:
+            for margins, leaves, place in zip(total, self.leaf[round_no], self.descend(round_no, inputs, self.depth)):
+                margins += leaves.take(place, mode="clip")
         return total
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        return softmax(self.margins(inputs, len(self.leaf)))
+        return softmax(self.prior[:, None] + self.contribution(range(len(self.leaf)), inputs))
 
     def first_rounds(self, rounds: int) -> Forest:
         return Forest(self.prior, self.feature[:rounds], self.threshold[:rounds], self.gain[:rounds], self.leaf[:rounds])
@@ -116,43 +124,52 @@ class Growth:
         reached = [(self.passes - level, level) for level in range(self.boosting.depth)]
         return [(round_no, level) for round_no, level in reached if 0 <= round_no < self.boosting.rounds]
 
-    def histogram(self, bins: np.ndarray, classes: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    def caught_up(self, block: Block) -> Block:
+        """The block with the margins of all finished rounds."""
+        bins, classes, margins, rounds = block
+        added = self.forest.contribution(range(rounds, self.finished_rounds), bins)
+        return bins, classes, margins + added, self.finished_rounds
+
+    def histogram(self, block: Block) -> np.ndarray:
         """Sums of gradient and curvature, as ``[which, class, node, input, bin]``."""
-        chances = softmax(margins)
-        class_no = np.arange(N_CLASSES)[:, None]
-        n_nodes = self.forest.feature.shape[2]
-        places = [self.forest.descend(no, bins, level).astype(np.intp) + 2**level - 1 for no, level in self._open_levels()]
-        first_cell = (np.array(places) + class_no * n_nodes) * N_BINS
-        derivatives = [
-            np.tile(np.rint(values / GRADIENT_UNIT).ravel(), len(places))
-            for values in (chances - (classes == class_no), 2 * chances * (1 - chances))
-        ]
-        sums = np.empty((2, N_CLASSES, n_nodes, len(bins), N_BINS), np.int64)
-        for input_no, input_bins in enumerate(bins):
-            cells = (first_cell + input_bins).ravel()
-            for target, values in zip(sums[:, :, :, input_no], derivatives):
-                target[...] = np.bincount(cells, values, target.size).reshape(target.shape)
+        bins, classes, margins, _ = self.caught_up(block)
+        chances = softmax(self.forest.prior[:, None] + margins)
+        derivatives = [chances - (classes == _CLASS_NO), 2 * chances * (1 - chances)]
+        derivatives = [np.rint(values / GRADIENT_UNIT).ravel() for values in derivatives]
+        places = {level: self.forest.descend(round_no, bins, level) for round_no, level in self._open_levels()}
+
+        sums = np.zeros((2, N_CLASSES, self.forest.feature.shape[2], len(bins), N_BINS), np.int64)
+        shallow = [level for level in places if level < JOINT_LEVELS]
+        for levels in filter(None, [shallow, *[[level] for level in places if level >= JOINT_LEVELS]]):
+            shape = (N_CLASSES, *[2**level for level in levels], N_BINS)
+            first_cell = reduce(lambda cell, level: cell * 2**level + places[level], levels, _CLASS_NO) * N_BINS
+            cells = ((first_cell + input_bins).ravel() for input_bins in bins)
+            counted = [[np.bincount(own, values, math.prod(shape)) for values in derivatives] for own in cells]
+            joint = np.moveaxis(np.reshape(counted, (len(bins), 2, *shape)), 0, -2)
+            for level in levels:
+                other_axes = tuple(axis for axis, other in enumerate(levels, start=2) if other != level)
+                sums[:, :, _nodes(level)] = joint.sum(axis=other_axes)
         return sums
 
     def advance(self, histogram: np.ndarray) -> None:
         """Give every open node its best split, given the histogram of all rows."""
-        left = np.cumsum(histogram[:, :, :, self._tie_order], axis=-1) * GRADIENT_UNIT
+        left = np.cumsum(histogram.take(self._tie_order, axis=3), axis=-1) * GRADIENT_UNIT
         whole = left[..., -1:]
         right = whole - left
         gains = (_fit(left) + _fit(right) - _fit(whole)) * (np.minimum(left[1], right[1]) >= MIN_CHILD_WEIGHT)
         gains = gains.reshape(N_CLASSES, -1, len(self._tie_order) * N_BINS)
-        best_gain = gains.max(axis=-1)
+        gain = gains.max(axis=-1)
+        gain[gain <= MIN_GAIN] = 0
         # A node that is not worth splitting cuts after the last bin, which sends every row left.
-        best = np.where(best_gain > MIN_GAIN, gains.argmax(axis=-1), N_BINS - 1)
+        input_no, cut = np.divmod(np.where(gain > 0, gains.argmax(axis=-1), N_BINS - 1), N_BINS)
 
         for round_no, level in self._open_levels():
-            nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
-            input_no, cut = np.divmod(best[:, nodes], N_BINS)
-            self.forest.feature[round_no, :, nodes] = self._tie_order[input_no]
-            self.forest.threshold[round_no, :, nodes] = cut
-            self.forest.gain[round_no, :, nodes] = np.where(best_gain > MIN_GAIN, best_gain, 0)[:, nodes]
+            nodes = _nodes(level)
+            self.forest.feature[round_no, :, nodes] = self._tie_order[input_no[:, nodes]]
+            self.forest.threshold[round_no, :, nodes] = cut[:, nodes]
+            self.forest.gain[round_no, :, nodes] = gain[:, nodes]
             if level == self.boosting.depth - 1:
-                chosen = (slice(None), np.arange(N_CLASSES)[:, None], np.r_[nodes], input_no, cut)
+                chosen = (slice(None), _CLASS_NO, np.arange(nodes.start, nodes.stop), input_no[:, nodes], cut[:, nodes])
                 gradient, curvature = np.concatenate([left[chosen], right[chosen]], axis=-1)
                 self.forest.leaf[round_no] = -self.boosting.learning_rate * gradient / (curvature + LEAF_PENALTY)
         self.passes += 1
@@ -162,6 +179,10 @@ class Growth:
         return replace(self.forest, threshold=edges[self.forest.feature, self.forest.threshold])
 
 
+def _nodes(level: int) -> slice:
+    return slice(2**level - 1, 2 ** (level + 1) - 1)
+
+
 def _fit(sums: np.ndarray) -> np.ndarray:
     return sums[0] ** 2 / (sums[1] + LEAF_PENALTY)
 
@@ -170,11 +191,9 @@ def fit_in_memory(inputs: np.ndarray, classes: np.ndarray, boosting: Boosting) -
     """Fit the model of one series that is small enough for a single task."""
     ranks = np.arange(1, N_BINS) * len(classes) // N_BINS
     edges = pad_edges([np.unique(np.sort(values)[ranks]) for values in inputs])
-    bins = to_bins(inputs, edges)
+    block = (to_bins(inputs, edges), classes, 0.0, 0)
     growth = Growth(np.bincount(classes, minlength=N_CLASSES), len(inputs), boosting)
-    margins = growth.forest.margins(bins, 0)
     while not growth.is_finished:
-        growth.advance(growth.histogram(bins, classes, margins))
-        if growth.finished_rounds:
-            margins += growth.forest.contribution(growth.finished_rounds - 1, bins)
+        growth.advance(growth.histogram(block))
+        block = growth.caught_up(block)
     return growth.result(edges)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.numeric import all_present, finite
+from evenkeel.kernels.rolling import lag, mean_and_deviation
 from evenkeel.operators.rows import latest
 from evenkeel.operators.series import Series
 
@@ -15,6 +18,7 @@ BAR_KEYS = ("symbol", "bar_time")
 
 # A bar's numbers. The moving averages and the stochastic oscillator come from the vendor.
 BAR_VALUES = ("open_price", "high_price", "low_price", "close_price", "ma_9", "ma_20", "k", "d")
+FEATURE_INPUTS = ("high_price", "low_price", "close_price", "ma_9", "ma_20", "k")
 FEATURES = ("log_ret", "z_score_200", "z_score_9", "ma_spread", "volatility_20", "vol_ratio", "rel_range", "k_velocity")
 
 # Spans of the features, in bars.
@@ -49,28 +53,31 @@ def close_series(deliveries: DataFrame) -> Series:
 
 def with_features(bars: Series) -> Series:
     """Add the eight features. A feature is null until its span is full and free of nulls."""
-    return bars.sliding(_add_features, before=WARM_UP)
-
-
-def _add_features(bars: DataFrame, window: WindowSpec) -> DataFrame:
-    def trailing(aggregate, value: Column, span: int) -> Column:
-        frame = window.rowsBetween(1 - span, 0)
-        return F.when(F.count(value).over(frame) == span, aggregate(value).over(frame))
-
-    close, k, volatility = F.col("close_price"), F.col("k"), F.col("volatility_20")
-    from_prices = {
-        "log_ret": F.log(F.try_divide(close, F.lag(close).over(window))),
-        "z_score_200": F.try_divide(close - trailing(F.avg, close, LONG_SPAN), trailing(F.stddev, close, LONG_SPAN)),
-        "z_score_9": F.try_divide(close - F.col("ma_9"), trailing(F.stddev, close, SHORT_SPAN)),
-        "ma_spread": F.try_divide("ma_9", "ma_20") - 1,
-        "rel_range": F.try_divide(F.col("high_price") - F.col("low_price"), close),
-        "k_velocity": k - F.lag(k, VELOCITY_SPAN).over(window),
+    return bars.sliding_arrays(_features, ", ".join(f"{name} double" for name in FEATURES), before=WARM_UP)
+
+
+def _features(bars: pa.Table) -> dict[str, np.ndarray]:
+    high, low, close, ma_9, ma_20, k = (bars[name].to_numpy() for name in FEATURE_INPUTS)
+    growth = _ratio(close, lag(close, 1))
+    log_return = np.log(np.where(growth > 0, growth, np.nan))
+    long_mean, long_deviation = mean_and_deviation(close, LONG_SPAN)
+    _, short_deviation = mean_and_deviation(close, SHORT_SPAN)
+    _, volatility = mean_and_deviation(log_return, VOLATILITY_SPAN)
+    usual_volatility, _ = mean_and_deviation(volatility, VOLATILITY_REGIME_SPAN)
+    return {
+        "log_ret": log_return,
+        "z_score_200": _ratio(close - long_mean, long_deviation),
+        "z_score_9": _ratio(close - ma_9, short_deviation),
+        "ma_spread": _ratio(ma_9, ma_20) - 1,
+        "volatility_20": volatility,
+        "vol_ratio": _ratio(volatility, usual_volatility),
+        "rel_range": _ratio(high - low, close),
+        "k_velocity": k - lag(k, VELOCITY_SPAN),
     }
-    return (
-        bars.withColumns(from_prices)
-        .withColumn("volatility_20", trailing(F.stddev, F.col("log_ret"), VOLATILITY_SPAN))
-        .withColumn("vol_ratio", F.try_divide(volatility, trailing(F.avg, volatility, VOLATILITY_REGIME_SPAN)))
-    )
+
+
+def _ratio(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+    return dividend / np.where(divisor == 0, np.nan, divisor)
 
 
 def is_complete() -> Column:

@@ -16,7 +16,7 @@ from evenkeel.kernels import curves
 from evenkeel.operators.ledger import STRATEGY_KEYS, DailyResults
 from evenkeel.operators.rows import for_each, per_group
 from evenkeel.operators.series import Series
-from evenkeel.runtime import group_rows, materialize, spread
+from evenkeel.runtime import group_rows, materialize
 from evenkeel.settings import LOT_BUDGET, PENALTY, R2_DECIMALS, VOLATILITY_DECIMALS
 
 CANDIDATE_KEYS = ["portfolio_id", "candidate_id"]
@@ -76,12 +76,11 @@ def measure(candidates: DataFrame, results: DailyResults, budgets: Sequence[int]
         .agg(F.collect_list(holder).alias("holders"))
         .join(results.histories().select(*STRATEGY_KEYS, "history"), STRATEGY_KEYS, "left")
     )
-    batches = spread(holdings, "portfolio_id", "batch")
     has_lots, has_line = F.col("strategies_used") > 0, F.col("n_days") > 1
     defined = {name: F.when(has_lots, F.col(name)) for name in ("total_profit", "max_drawdown")}
     defined |= {name: F.when(has_lots & has_line, F.col(name)) for name in ("linearity_r2", "volatility")}
     return (
-        per_group(batches, ["portfolio_id", "batch", "n_days"], _measure_batch, _MEASURES)
+        per_group(holdings, ["portfolio_id", "batch", "n_days"], _measure_batch, _MEASURES)
         .withColumns(defined)
         .withColumn("is_feasible", F.isnotnull("linearity_r2") & (F.col("total_profit") > 0))
         .withColumn("expected_return", F.col("total_profit").cast("double") / F.col("n_days"))

@@ -18,14 +18,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.numeric import finite
 from evenkeel.kernels import trees
 from evenkeel.operators.evaluation import likeliest_label
 from evenkeel.operators.labels import LOSS, PROBABILITIES
-from evenkeel.operators.rows import small_table
+from evenkeel.operators.rows import small_table, with_group_columns
 from evenkeel.operators.series import Series
 from evenkeel.runtime import group_rows, materialize
 from evenkeel.settings import Boosting, SignalSettings
@@ -41,6 +41,9 @@ MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 15_000, 2_000_000
 # No more histograms than this are added up in one place.
 REDUCE_FAN_IN = 64
 
+# Margins are cached anew after so many passes, and brought up to date from the trees in between.
+PASSES_PER_CACHE = 15
+
 # A series of up to so many times the group limit is fitted in one task; longer ones in batches.
 IN_TASK_GROUPS = 4
 MODELS_PER_BATCH = 32
@@ -97,17 +100,29 @@ def fit_many(training: DataFrame, inputs: Sequence[str], sizes: Mapping[int, Boo
     n_partitions = _partition_count(training.sparkSession, int(sum(map(sum, counts.values()))))
     shuffled = training.repartition(n_partitions).sortWithinPartitions("model_no")
     packed = shuffled.mapInArrow(partial(_pack, inputs, edges), "model_no int, bins binary, classes binary")
-    # A hundred short passes follow. On an RDD they skip query planning, which would double their time.
-    blocks = packed.rdd.map(_unpack).persist(StorageLevel.MEMORY_AND_DISK)
-    depth = math.ceil(math.log(n_partitions, REDUCE_FAN_IN))
+    _grow(growths, packed)
+    return {no: SignalModel(tuple(inputs), int(counts[no].sum()), growths[no].result(edges[no])) for no in growths}
+
+
+def _grow(growths: dict[int, trees.Growth], packed: DataFrame) -> None:
+    """Pass over the blocks until every model is finished. A lost block is rebuilt from its lineage.
+
+    The passes are many and short. On an RDD they skip query planning, which would double their time.
+    """
+    cached = [packed.rdd.map(_unpack).persist(StorageLevel.MEMORY_AND_DISK)]
+    depth = math.ceil(math.log(cached[0].getNumPartitions(), REDUCE_FAN_IN))
     try:
         while growing := {no: growth for no, growth in growths.items() if not growth.is_finished}:
-            histograms = blocks.mapPartitions(partial(_histograms, growing)).treeReduce(_add_histograms, depth)
+            if (next(iter(growing.values())).passes + 1) % PASSES_PER_CACHE == 0:
+                cached.append(cached[-1].mapPartitions(partial(_catch_up, growing)).persist(StorageLevel.MEMORY_AND_DISK))
+            histograms = cached[-1].mapPartitions(partial(_histograms, growing)).treeReduce(_add_histograms, depth)
             for no, growth in growing.items():
                 growth.advance(histograms[no])
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
     finally:
-        blocks.unpersist()
-    return {no: SignalModel(tuple(inputs), int(counts[no].sum()), growths[no].result(edges[no])) for no in growths}
+        for blocks in cached:
+            blocks.unpersist()
 
 
 def _partition_count(spark: SparkSession, n_rows: int) -> int:
@@ -152,18 +167,20 @@ def _pack(inputs: Sequence[str], edges: dict, batches: Iterable[pa.RecordBatch])
             yield pa.record_batch(block)
 
 
-def _unpack(block) -> tuple[int, np.ndarray, np.ndarray]:
-    classes = np.frombuffer(block.classes, np.uint8)
-    return block.model_no, np.frombuffer(block.bins, np.uint8).reshape(-1, len(classes)), classes
+def _unpack(packed: Row) -> tuple[int, trees.Block]:
+    classes = np.frombuffer(packed.classes, np.uint8)
+    return packed.model_no, (np.frombuffer(packed.bins, np.uint8).reshape(-1, len(classes)), classes, 0.0, 0)
+
+
+def _catch_up(growing: dict[int, trees.Growth], blocks: Iterable) -> Iterator[tuple[int, trees.Block]]:
+    return ((no, growing[no].caught_up(block)) for no, block in blocks if no in growing)
 
 
 def _histograms(growing: dict[int, trees.Growth], blocks: Iterable) -> Iterator[dict]:
-    """Margins are recomputed from the trees, so a lost executor takes no state with it."""
     total: dict[int, np.ndarray] = {}
-    for model_no, bins, classes in blocks:
-        if growth := growing.get(model_no):
-            margins = growth.forest.margins(bins, growth.finished_rounds)
-            total[model_no] = total.get(model_no, 0) + growth.histogram(bins, classes, margins)
+    for no, block in blocks:
+        if no in growing:
+            total[no] = total.get(no, 0) + growing[no].histogram(block)
     yield total
 
 
@@ -216,8 +233,7 @@ def predict_per_series(labelled: Series, settings: SignalSettings = SignalSettin
     (key,) = labelled.keys
 
     def in_tasks(rows: DataFrame) -> DataFrame:
-        schema = rows.withColumn("prediction", F.lit(None).cast("int")).schema
-        return rows.groupBy(key).applyInArrow(lambda series: _fit_and_predict(series, settings), schema)
+        return with_group_columns(rows, [key], [], partial(_fit_and_predict, settings), "prediction int")
 
     if labelled.long is None:
         return in_tasks(labelled.rows())
@@ -234,10 +250,10 @@ def predict_per_series(labelled: Series, settings: SignalSettings = SignalSettin
     return reduce(DataFrame.unionByName, parts)
 
 
-def _fit_and_predict(series: pa.Table, settings: SignalSettings) -> pa.Table:
+def _fit_and_predict(settings: SignalSettings, series: pa.Table) -> dict:
     is_training = ~series["is_test"].to_numpy()
     if not is_training.any():
-        return series.append_column("prediction", pa.nulls(series.num_rows, pa.int32()))
+        return {"prediction": [None] * series.num_rows}
     values, classes = _input_matrix(series, settings.model_inputs), series["label"].to_numpy() - LOSS
     forest = trees.fit_in_memory(values[:, is_training], classes[is_training], settings.boosting)
-    return series.append_column("prediction", pa.array(forest.probabilities(values).argmax(axis=0) + LOSS, pa.int32()))
+    return {"prediction": forest.probabilities(values).argmax(axis=0) + LOSS}

@@ -5,12 +5,15 @@ Results are money per lot, so equity is a plain running sum, without capital or
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from evenkeel.functions import trend
 from evenkeel.functions.numeric import net_sum
+from evenkeel.kernels.rolling import trailing_lines
 from evenkeel.operators.ledger import STRATEGY_KEYS, DailyResults
+from evenkeel.operators.rows import with_group_columns
 
 CURVE_COLUMNS = ("portfolio_id", "trade_day", "t", "pnl", "equity", "trend", "residual")
 ROLLING_DAYS = 90
@@ -83,15 +86,11 @@ def standings(curves: DataFrame) -> DataFrame:
 
 def rolling_linearity(curves: DataFrame, span: int = ROLLING_DAYS) -> DataFrame:
     """Slope, R-squared and profit over the ``span`` days that end on each day."""
-    trailing = _days_of_portfolio().rowsBetween(1 - span, Window.currentRow)
-    measures = {
-        "slope": F.covar_pop("equity", "t").over(trailing) / ((span * span - 1) / 12),
-        "variance": F.var_pop("equity").over(trailing),
-        "period_profit": F.sum("pnl").over(trailing),
-    }
-    r2 = trend.r_squared(trend.trend_variance(F.col("slope"), F.lit(float(span))), F.col("variance"))
-    return (
-        curves.withColumns(measures)
-        .where(F.col("t") >= span - 1)
-        .select("portfolio_id", "trade_day", "slope", r2.alias("linearity_r2"), "period_profit")
-    )
+
+    def measure(days: pa.Table) -> dict:
+        return dict(zip(("slope", "linearity_r2", "period_profit"), trailing_lines(days["pnl"].to_numpy(), span)))
+
+    days = curves.select("portfolio_id", "trade_day", "pnl")
+    columns = "slope double, linearity_r2 double, period_profit double"
+    measured = with_group_columns(days, ["portfolio_id"], ["trade_day"], measure, columns)
+    return measured.where(F.isnotnull("period_profit")).drop("pnl")

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.kernels import dominance
-from evenkeel.operators.rows import in_batch_pairs, in_batches
+from evenkeel.operators.rows import in_batch_pairs, in_batches, map_groups
 from evenkeel.operators.series import Series
-from evenkeel.runtime import group_rows, materialize, spread
+from evenkeel.runtime import group_rows, materialize
 
 
 def mark_front(rows: DataFrame, first_aim: Column, second_aim: Column) -> Series:
@@ -46,11 +46,11 @@ def many_aim_front(rows: DataFrame, aims: Sequence[Column]) -> DataFrame:
     point = ["portfolio_id", *named]
 
     def survivors(points: DataFrame, *keys: str) -> DataFrame:
-        def keep(group):
+        def keep(group: pa.Table) -> pa.Table:
             ranks = [pc.rank(group[name], "descending", tiebreaker="dense").to_numpy() for name in point[1:]]
             return group.take(dominance.undominated(np.column_stack(ranks).astype(np.int32)))
 
-        return spread(points, "portfolio_id", *keys).groupBy("portfolio_id", *keys).applyInArrow(keep, points.schema)
+        return map_groups(points, ["portfolio_id", *keys], keep, points.schema)
 
     portfolios = Series.of(materialize(rows.withColumns(named)), ["portfolio_id"], list(named))
     parts = [] if portfolios.short is None else [survivors(portfolios.short)]

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.kernels import dominance
-from evenkeel.operators.rows import per_group
+from evenkeel.operators.rows import per_group, with_group_columns
 from evenkeel.operators.series import Series
-from evenkeel.runtime import group_rows, materialize, scratch_folder, spread
+from evenkeel.runtime import group_rows, materialize, scratch_folder
 
 # Grid points are a few integers each, so a strip can hold this many times the group limit.
 STRIP_GROUPS = 32
@@ -39,8 +39,9 @@ def with_layers(rows: DataFrame, first_aim: Column, second_aim: Column, strip_po
     points = Series.of(distinct, ["portfolio_id"], [F.desc("first_aim"), F.desc("second_aim")])
     parts = []
     if points.short is not None:
-        schema = distinct.withColumns({"layer": F.lit(0), "dominated_by": F.col("copies")}).schema
-        parts.append(points.short.groupBy("portfolio_id").applyInArrow(_sort_portfolio, schema))
+        falling = [("first_aim", "descending"), ("second_aim", "descending")]
+        columns = "layer int, dominated_by bigint"
+        parts.append(with_group_columns(points.short, points.keys, falling, _sort_portfolio, columns))
     if points.long is not None:
         strip_points = strip_points or STRIP_GROUPS * group_rows(rows.sparkSession)
         parts.append(_sort_on_grid(replace(points, short=None), strip_points))
@@ -48,12 +49,12 @@ def with_layers(rows: DataFrame, first_aim: Column, second_aim: Column, strip_po
     return rows.join(sorted_points, _POINT).drop("first_aim", "second_aim")
 
 
-def _sort_portfolio(points: pa.Table) -> pa.Table:
-    points = points.sort_by([("first_aim", "descending"), ("second_aim", "descending")])
+def _sort_portfolio(points: pa.Table) -> dict:
     y = pc.rank(points["second_aim"], "descending", tiebreaker="first").to_numpy().astype(np.int64)
-    layers = pa.array(dominance.chain_lengths(y, np.zeros_like(y)), pa.int32())
-    dominators = pa.array(dominance.weight_below(y, points["copies"].to_numpy()))
-    return points.append_column("layer", layers).append_column("dominated_by", dominators)
+    return {
+        "layer": dominance.chain_lengths(y, np.zeros_like(y)),
+        "dominated_by": dominance.weight_below(y, points["copies"].to_numpy()),
+    }
 
 
 def _sort_on_grid(points: Series, strip_points: int) -> DataFrame:
@@ -81,8 +82,7 @@ def _count_dominators(grid: DataFrame) -> DataFrame:
             points = points.sort_by(along)
             return {"x": points["x"], "found": dominance.weight_below(points[lower_in].to_numpy(), points["copies"].to_numpy())}
 
-        strips = spread(grid, "portfolio_id", strip)
-        return per_group(strips, ["portfolio_id", strip], count, "x bigint, found bigint").drop(strip)
+        return per_group(grid, ["portfolio_id", strip], count, "x bigint, found bigint").drop(strip)
 
     # Each cell lends its total to the cells behind it in its x strip; a window then adds up earlier x strips.
     earlier = Window.partitionBy("portfolio_id", "y_strip").orderBy("x_strip").rowsBetween(Window.unboundedPreceding, -1)
@@ -115,7 +115,7 @@ def _spread_layers(grid: DataFrame, strip_points: int) -> DataFrame:
     handed_on, paths = unsorted.limit(0), []
     for diagonal in range(2 * grid.agg(F.max("last_strip")).first()[0] + 1):
         cells = stored.where(F.col("diagonal") == diagonal).drop("diagonal").unionByName(handed_on)
-        solved = per_group(spread(cells, *_CELL), [*_CELL, "last_strip"], partial(_sort_cell, strip_points), columns)
+        solved = per_group(cells, [*_CELL, "last_strip"], partial(_sort_cell, strip_points), columns)
         paths.append(f"{folder}/diagonal-{diagonal}")
         solved.write.parquet(paths[-1])
         handed_on = (

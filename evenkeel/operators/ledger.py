@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.numeric import all_present, money_sum
+from evenkeel.operators.rows import latest
 from evenkeel.operators.series import Series
 from evenkeel.runtime import materialize, spread
 from evenkeel.sources.reports import MASTER
@@ -25,7 +26,8 @@ MAX_WIDE_COLUMNS = 10_000
 
 def dated_trades(trades: DataFrame) -> DataFrame:
     """The trades that have a strategy and a time, with the ``trade_day`` on which they were opened."""
-    return trades.where(all_present("strategy", "opened_at")).withColumn("trade_day", F.col("opened_at").cast("date"))
+    usable = trades.where(all_present(*STRATEGY_KEYS, "opened_at"))
+    return usable.withColumn("trade_day", F.col("opened_at").cast("date"))
 
 
 def trading_days(trades: DataFrame, *further_keys: str) -> DataFrame:
@@ -74,16 +76,17 @@ class DailyResults:
     @classmethod
     def on_own_spans(cls, days: DataFrame) -> DailyResults:
         """Align on the days within at least one strategy's own span, as for a folder of reports."""
-        return cls(days, _merged_spans(days, F.col("strategy")))
+        return cls(days, _merged_spans(days, ["portfolio_id"], owner=F.col("strategy")))
 
     @classmethod
     def of_reports(cls, trades: DataFrame) -> DailyResults:
         """Use each portfolio's master sheet if that has trades and its folder otherwise, each with its calendar."""
         days = materialize(trading_days(trades, "layout"))
         is_master = F.col("layout") == MASTER
-        layouts = days.groupBy("portfolio_id").agg(F.bool_or(is_master).alias("has_master"))
-        used = days.join(layouts, "portfolio_id").where(is_master == F.col("has_master")).drop("has_master")
-        return cls(used, _merged_spans(used, F.when(~is_master, F.col("strategy"))))
+        source = ["portfolio_id", "layout"]
+        offered = _merged_spans(days, source, owner=F.when(~is_master, F.col("strategy")))
+        chosen = materialize(latest(offered.withColumn("is_master", is_master), ["portfolio_id"], "is_master"))
+        return cls(days.join(chosen, source, "left_semi"), chosen.drop("layout", "is_master"))
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Join the calendar onto rows with a ``trade_day``, and add that day's number ``t``."""
@@ -131,20 +134,20 @@ class DailyResults:
         return by_strategy.agg(F.collect_list(F.struct("t", "pnl")).alias("history"))
 
 
-def _merged_spans(days: DataFrame, owner: Column) -> DataFrame:
-    """Calendars made of the days between each ``owner``'s first and last trade."""
+def _merged_spans(days: DataFrame, keys: Sequence[str], owner: Column) -> DataFrame:
+    """One calendar per key, made of the days between each ``owner``'s first and last trade."""
     spans = (
-        days.groupBy("portfolio_id", owner)
+        days.groupBy(*keys, owner)
         .agg(F.min("trade_day").alias("start"), F.max("trade_day").alias("end"))
-        .groupBy("portfolio_id", "start")
+        .groupBy(*keys, "start")
         .agg(F.max("end").alias("end"))
     )
-    earlier = Window.partitionBy("portfolio_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     missing = F.greatest(F.datediff("start", "uncovered"), F.lit(0))
     gap = F.when(missing > 0, F.struct(F.col("uncovered").alias("start"), missing.alias("length")))
     return (
         spans.withColumn("uncovered", F.date_add(F.max("end").over(earlier), 1))
-        .groupBy("portfolio_id")
+        .groupBy(*keys)
         .agg(
             F.min("start").alias("first_day"),
             (F.datediff(F.max("end"), F.min("start")) + 1 - F.sum(missing)).cast("int").alias("n_days"),

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from evenkeel.runtime import spread
+
 
 def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The row with the highest ``version`` per key.
@@ -66,12 +68,36 @@ def per_group(
     added = StructType.fromDDL(columns)
     added_in_arrow = to_arrow_schema(added)
 
-    def run(key, group):
-        result = compute({name: value.as_py() for name, value in zip(keys, key)}, group)
+    def run(group: pa.Table) -> pa.Table:
+        result = compute({name: group[name][0].as_py() for name in keys}, group)
         table = pa.table(result, schema=added_in_arrow) if result else added_in_arrow.empty_table()
-        for position, (name, value) in enumerate(zip(keys, key)):
-            table = table.add_column(position, name, pa.repeat(value, table.num_rows))
+        for position, name in enumerate(keys):
+            table = table.add_column(position, name, pa.repeat(group[name][0], table.num_rows))
         return table
 
-    schema = StructType([rows.schema[name] for name in keys] + added.fields).toNullable()
-    return rows.groupBy(*keys).applyInArrow(run, schema)
+    return map_groups(rows, keys, run, StructType([rows.schema[name] for name in keys] + added.fields))
+
+
+def with_group_columns(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence, compute: Callable[[pa.Table], dict], columns: str
+) -> DataFrame:
+    """Add ``columns``, which ``compute`` returns by name for all rows of a bounded, sorted group. NaN becomes null."""
+    added = StructType.fromDDL(columns)
+    added_in_arrow = to_arrow_schema(added)
+    order = [(name, "ascending") if isinstance(name, str) else name for name in order_by]
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by(order) if order else group
+        result = compute(group)
+        for field in added_in_arrow:
+            group = group.append_column(field, pa.array(result[field.name], field.type, from_pandas=True))
+        return group
+
+    return map_groups(rows, keys, run, StructType(rows.schema.fields + added.fields))
+
+
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], transform: Callable[[pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Transform each bounded group as an Arrow table, with the groups spread over all cores."""
+    return spread(rows, *keys).groupBy(*keys).applyInArrow(lambda group: transform(group), schema.toNullable())

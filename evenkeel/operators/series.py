@@ -15,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from evenkeel.operators.rows import with_group_columns
 from evenkeel.runtime import broadcast_if_small, group_rows, materialize, spread, task_count
 
 # With more long series than this, all series are treated as long instead of being listed.
@@ -82,10 +84,6 @@ class Series:
         narrow = self.map(lambda rows: rows.select(*[name for name in rows.columns if name in kept]))
         return replace(narrow, is_numbered=self.is_numbered)
 
-    def materialized(self) -> Series:
-        """Compute the rows once, for several later uses."""
-        return self._apply(materialize, materialize)
-
     def reordered(self, order_by: Sequence[str | Column], within: Sequence[str] = ()) -> Series:
         """The same rows in another order, optionally with each series divided by further keys."""
         regrouped = replace(self, keys=(*self.keys, *within), order_by=tuple(order_by))
@@ -117,16 +115,13 @@ class Series:
 
     def sliding(self, step: WindowStep, before: int = 0, after: int = 0) -> Series:
         """Apply ``step(rows, window)``, which adds columns from at most so many neighbouring rows."""
+        return self._slide(
+            lambda rows, keys: step(rows, Window.partitionBy(*keys).orderBy(*self.order_by)), before, after
+        )
 
-        def slide_long(rows: DataFrame) -> DataFrame:
-            size = max(group_rows(rows.sparkSession), before, after)
-            reached = F.expr(f"sequence(greatest(row_no - {after}, 0) div {size}, (row_no + {before}) div {size})")
-            copies = (rows if self.is_numbered else self._number_long(rows)).withColumn(_PIECE, F.explode(reached))
-            window = Window.partitionBy(*self.keys, _PIECE).orderBy("row_no")
-            owned = step(spread(copies, *self.keys, _PIECE), window).where(f"{_PIECE} = row_no div {size}")
-            return owned if self.is_numbered else owned.drop("row_no", "n_rows")
-
-        return self._apply(lambda rows: step(rows, self._window()), slide_long)
+    def sliding_arrays(self, compute: Callable[[pa.Table], dict], columns: str, before: int) -> Series:
+        """Like ``sliding``, with ``compute`` returning ``columns`` as arrays for a stretch of rows in rising order."""
+        return self._slide(lambda rows, keys: with_group_columns(rows, keys, self.order_by, compute, columns), before, 0)
 
     def sums_so_far(self, **values: str) -> Series:
         """Add running sums of columns without nulls, each up to and including the row."""
@@ -136,6 +131,16 @@ class Series:
         """Add the highest value among all earlier rows, which is null on a series' first row."""
         return self._running(values, F.max, F.greatest, last=-1)
 
+    def _slide(self, step: Callable[[DataFrame, Sequence[str]], DataFrame], before: int, after: int) -> Series:
+        def slide_long(rows: DataFrame) -> DataFrame:
+            size = max(group_rows(rows.sparkSession), before, after)
+            reached = F.expr(f"sequence(greatest(row_no - {after}, 0) div {size}, (row_no + {before}) div {size})")
+            copies = (rows if self.is_numbered else self._number_long(rows)).withColumn(_PIECE, F.explode(reached))
+            owned = step(copies, (*self.keys, _PIECE)).where(f"{_PIECE} = row_no div {size}")
+            return owned if self.is_numbered else owned.drop("row_no", "n_rows")
+
+        return self._apply(lambda rows: step(rows, self.keys), slide_long)
+
     def _running(self, values: dict[str, str], aggregate: Callable, combine: Callable, last: int) -> Series:
         def run_short(rows: DataFrame) -> DataFrame:
             frame = self._window().rowsBetween(Window.unboundedPreceding, last)

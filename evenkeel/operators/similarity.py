@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.operators.ledger import STRATEGY_KEYS
 from evenkeel.operators.rows import computed_once
-from evenkeel.runtime import materialize, spread
+from evenkeel.runtime import materialize, spread, task_count
 
 MIN_CORRELATION = 0.9
 MIN_ACTIVE_DAYS = 20
@@ -92,9 +92,9 @@ def _candidate_pairs(
     tiled = members.join(shared, ["band", "bucket"]).selectExpr(
         "band", "bucket", "member", "pmod(xxhash64(member.id), n_tiles) AS own", "explode(sequence(0, n_tiles - 1)) AS other"
     )
-    tile = ["band", "bucket", "tile_a", "tile_b"]
-    left = spread(tiled.toDF("band", "bucket", "a", "tile_a", "tile_b"), *tile)
-    right = spread(tiled.toDF("band", "bucket", "b", "tile_b", "tile_a"), *tile)
+    tile, n_tasks = ["band", "bucket", "tile_a", "tile_b"], task_count(active.sparkSession)
+    left = tiled.toDF("band", "bucket", "a", "tile_a", "tile_b").repartition(n_tasks, *tile)
+    right = tiled.toDF("band", "bucket", "b", "tile_b", "tile_a").repartition(n_tasks, *tile)
     differing = " + ".join(f"bit_count(a.word_{word} ^ b.word_{word})" for word in range(SKETCH_WORDS))
     return (
         left.join(right, tile)

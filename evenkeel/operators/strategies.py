@@ -85,7 +85,7 @@ def correlations(results: DailyResults, weights: DataFrame, tile_strategies: int
     """
     active = results.histories().join(active_weights(weights), STRATEGY_KEYS, "left_semi")
     tile = ["portfolio_id", "low_batch", "high_batch"]
-    tiles = spread(in_batch_pairs(materialize(active), ["portfolio_id"], ["strategy"], tile_strategies), *tile)
+    tiles = in_batch_pairs(materialize(active), ["portfolio_id"], ["strategy"], tile_strategies)
     cells = per_group(tiles, [*tile, "n_days"], _correlate, "strategy_a string, strategy_b string, correlation double")
     return cells.select("portfolio_id", "strategy_a", "strategy_b", "n_days", "correlation")
 

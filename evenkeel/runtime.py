@@ -77,7 +77,8 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
     Adaptive execution sizes partitions by bytes and would pack such work onto a few cores.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    # Spark would drop the step after an aggregate on exactly these keys; naming one twice keeps it.
+    return rows.repartition(task_count(rows.sparkSession), *keys, keys[-1])
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

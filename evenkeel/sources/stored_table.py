@@ -16,6 +16,17 @@ LOADS_PER_SNAPSHOT = 32
 
 _LOAD, _SNAPSHOT = "load-", "snapshot"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def not_before(load: DataFrame, column: str) -> Narrowing:
+    """Skip stored rows that are older in ``column`` than anything in ``load``. The filter reaches the files."""
+    return lambda rows: rows.where(F.col(column) >= load.agg(F.min(column)).scalar())
+
 
 class StoredTable:
     """Each load writes only the rows it changes, and a read keeps the newest row per key.
@@ -38,7 +49,7 @@ class StoredTable:
     def has(self, load_id: str) -> bool:
         return load_id in self.applied_loads()
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Narrowing = _everything) -> DataFrame:
         """The current rows. ``narrow`` may filter on key columns before the loads are merged."""
         versions = self._live_versions()
         rows = narrow(self._scan(versions))
@@ -61,15 +72,11 @@ class StoredTable:
             if (len(applied) + 1) % LOADS_PER_SNAPSHOT == 0:
                 self.compact()
 
-    def commit_newer(self, load_id: str, rows: DataFrame, version: str) -> None:
-        """Like ``commit``, but only for rows whose ``version`` is above that of the stored row."""
-        self.commit(load_id, self.newer(rows, version))
-
-    def newer(self, rows: DataFrame, version: str) -> DataFrame:
+    def newer(self, rows: DataFrame, version: str, narrow: Narrowing = _everything) -> DataFrame:
         """Those of ``rows`` that are new, or whose ``version`` is above that of the stored row."""
-        stored = self.unmerged().select(*[F.col(name).alias(f"stored_{name}") for name in (*self.keys, version)])
-        same_key = [F.col(name) == F.col(f"stored_{name}") for name in self.keys]
-        return rows.join(stored, [*same_key, F.col(version) <= F.col(f"stored_{version}")], "left_anti")
+        stored = narrow(self.unmerged()).select(F.struct(*self.keys, version).alias("stored"))
+        same_key = [F.col(name) == F.col("stored")[name] for name in self.keys]
+        return rows.join(stored, [*same_key, F.col(version) <= F.col("stored")[version]], "left_anti")
 
     def compact(self) -> None:
         """Write the current rows out whole, so that reads can skip everything older."""

@@ -28,7 +28,7 @@ from evenkeel.operators.labels import LABELLED_COLUMNS, PROBABILITIES, label_and
 from evenkeel.operators.series import Series
 from evenkeel.runtime import materialize, run_together
 from evenkeel.settings import SIGNAL_CONFIDENCE, Barriers, SignalSettings
-from evenkeel.sources.stored_table import StoredTable
+from evenkeel.sources.stored_table import StoredTable, not_before
 from evenkeel.sources.tables import SCHEMAS
 
 _BAR = "symbol string, bar_time timestamp_ntz, bar_id bigint"
@@ -89,7 +89,7 @@ class CurrentBars(_BarTable):
         super().__init__(spark, folder, f"received_at timestamp_ntz, {_doubles(BAR_VALUES)}")
 
     def _changes(self, deliveries: DataFrame) -> DataFrame:
-        return self.table.newer(current_bars(deliveries), "bar_id")
+        return self.table.newer(current_bars(deliveries), "bar_id", not_before(deliveries, "bar_time"))
 
     def read(self) -> DataFrame:
         return self.table.read()

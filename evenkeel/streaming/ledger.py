@@ -12,7 +12,7 @@ from evenkeel.operators import equity
 from evenkeel.operators.ledger import DAY_KEYS, DailyResults, dated_trades
 from evenkeel.runtime import materialize, run_together
 from evenkeel.sources import reports
-from evenkeel.sources.stored_table import StoredTable
+from evenkeel.sources.stored_table import StoredTable, not_before
 from evenkeel.sources.tables import SCHEMAS
 
 _DAY = "portfolio_id bigint, strategy string, trade_day date"
@@ -24,8 +24,7 @@ def _add_to_days(table: StoredTable, load_id: str, trades: DataFrame, **merges:
         return
     totals = [merge(name).alias(name) for name, merge in merges.items()]
     added = materialize(dated_trades(trades).withColumn("n_trades", F.lit(1)).groupBy(*DAY_KEYS).agg(*totals))
-    is_recent = F.col("trade_day") >= added.agg(F.min("trade_day")).scalar()
-    stored = table.read(lambda rows: rows.where(is_recent).join(added, DAY_KEYS, "left_semi"))
+    stored = table.read(lambda rows: rows.transform(not_before(added, "trade_day")).join(added, DAY_KEYS, "left_semi"))
     table.commit(load_id, added.unionByName(stored).groupBy(*DAY_KEYS).agg(*totals))
 
 

@@ -11,7 +11,7 @@ from evenkeel.operators.labels import LOSS, PROFIT, TIMEOUT
 from evenkeel.operators.rows import latest
 from evenkeel.runtime import run_together
 from evenkeel.settings import SIGNAL_CONFIDENCE
-from evenkeel.sources.stored_table import StoredTable
+from evenkeel.sources.stored_table import StoredTable, not_before
 from evenkeel.sources.tables import SCHEMAS
 from evenkeel.streaming.bars import LiveLabels
 
@@ -30,10 +30,11 @@ class LivePrecision:
         self.confidence = confidence
 
     def apply(self, load_id: str, rows: DataFrame) -> None:
-        scores = latest(rows.where("feed = 'signal_scores'").select(*self.scores.columns), SCORE_KEYS, "score_id")
+        logged = rows.where("feed = 'signal_scores'").select(*self.scores.columns)
+        scores = self.scores.newer(latest(logged, SCORE_KEYS, "score_id"), "score_id", not_before(logged, "bar_time"))
         updates = [
             lambda: self.labels.apply(load_id, rows.where("feed = 'price_bars'")),
-            lambda: self.scores.commit_newer(load_id, scores, "score_id"),
+            lambda: self.scores.commit(load_id, scores),
         ]
         run_together(rows.sparkSession, updates)
         self.figures.commit(load_id, self._changed_figures(load_id), delete_where=F.col("n_signals") == 0)

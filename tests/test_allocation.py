@@ -95,6 +95,16 @@ def test_capped_weights_of_hard_problems(seed):
         check_capped(best_weights(Moments(ticks), Limits(21)), ticks)
 
 
+@pytest.mark.parametrize("shared_risk", [0, 3])
+def test_far_more_strategies_than_days(shared_risk):
+    rng = np.random.default_rng(4)
+    ticks = np.rint(1e4 * (rng.normal(0.2, 1, (400, 40)) + shared_risk * rng.normal(0.3, 1, 40)))
+    check_capped(best_weights(Moments(ticks), Limits(21)), ticks)
+    front = evolution.search_lots(Moments(ticks), 21, Search(generations=5))
+    check_straightest({"linearity_r2": line(equity_of(front[0], ticks))[3]}, front[0], ticks)
+    assert front[-1] @ ticks.sum(axis=1) == 21 * ticks.sum(axis=1).max()
+
+
 def test_capped_study(spark, data_dir, tmp_path):
     result = allocation.capped_allocation_study(spark, data_dir, str(tmp_path))
     check_capped_table(result, plain_curves.matrices(plain_reader.preferred_matrix(data_dir)))

@@ -59,7 +59,7 @@ def test_first_tree_equals_an_exhaustive_greedy_search():
             return rows * -gradient[rows].sum() / (curvature * rows.sum() + 1)
         return sum(grow(part, gradient, curvature, depth - 1) for part in best)
 
-    for class_no, leaves in enumerate(forest.contribution(0, inputs)):
+    for class_no, leaves in enumerate(forest.contribution(range(1), inputs)):
         share = np.mean(classes == class_no)
         expected = grow(np.ones(600, bool), share - (classes == class_no), 2 * share * (1 - share), 3)
         assert leaves == pytest.approx(expected, abs=1e-4)
