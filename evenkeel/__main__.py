@@ -12,6 +12,8 @@ from evenkeel.errors import CheckFailed, NoUsableInput, SettingsError
 from evenkeel.plans import catalog
 from evenkeel.runtime import build_session
 from evenkeel.sources.delimited import audit_schemas
+from evenkeel.streaming import feeds
+from evenkeel.streaming.catalog import LIVE_TABLES
 from evenkeel.studies import runner
 
 
@@ -37,6 +39,16 @@ def run_query(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def follow_feeds(arguments: argparse.Namespace) -> int:
+    spark = build_session()
+    sources, open_table = LIVE_TABLES[arguments.table]
+    stream = feeds.read_inboxes(spark, {name: f"{arguments.inbox}/{name}" for name in sources}, arguments.max_files)
+    table = open_table(spark, arguments.store, arguments.inbox)
+    feeds.follow(stream, table, f"{arguments.store}/checkpoint", arguments.every).awaitTermination()
+    table.read().show()
+    return 0
+
+
 def list_queries(_: argparse.Namespace) -> int:
     for name, query in catalog.queries().items():
         print(f"{name}: {query.__doc__.splitlines()[0]}")
@@ -67,6 +79,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--rows", type=int, default=20, help="how many rows to print when not saving")
     query.set_defaults(command=run_query)
 
+    follow = commands.add_parser("follow", help="keep a stored table current from arriving Parquet files")
+    follow.add_argument("table", choices=LIVE_TABLES)
+    follow.add_argument("--inbox", required=True, help="holds a folder for each input table, named after it")
+    follow.add_argument("--store", required=True, help="a folder for this table and its checkpoint alone")
+    follow.add_argument("--every", metavar="INTERVAL", help='such as "5 minutes"; without it, stop when caught up')
+    follow.add_argument("--max-files", type=int, help="the most files to take into one batch")
+    follow.set_defaults(command=follow_feeds)
+
     commands.add_parser("list", help="list the queries").set_defaults(command=list_queries)
 
     inspect = commands.add_parser("inspect", help="show the columns, types and first values of raw files")
@@ -80,7 +100,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         return arguments.command(arguments)
-    except (SettingsError, NoUsableInput, CheckFailed, AnalysisException) as error:
+    except (SettingsError, NoUsableInput, CheckFailed, FileNotFoundError, AnalysisException) as error:
         print(f"evenkeel: {error}", file=sys.stderr)
         return 2
 

@@ -21,8 +21,8 @@ DELIMITERS = (",", ";", "\t", "|")
 BYTE_ORDER_MARK = "\ufeff"
 LINE_BREAK = r"\r\n|\r|\n"
 
-# A field with the delimiter that ends it, where %1$s stands for that delimiter.
-FIELD = r'("(?:[^"]++|"")*+"|[^%1$s]*+)[%1$s]'
+# A quoted or a bare field after its delimiter, written here for the semicolon.
+FIELD = r';(?:"((?:[^"]++|"")*+)"(?=;|\z)|([^;]*+))'
 
 
 def charset_of(content: Column) -> Column:
@@ -60,17 +60,14 @@ def delimiter_of(header: Column) -> Column:
     return F.element_at(F.lit(list(DELIMITERS)), F.array_position(counts, F.array_max(counts)).cast("int"))
 
 
-def _unquote(field: Column) -> Column:
-    enclosed = field.startswith('"') & field.endswith('"') & (F.octet_length(field) > 1)
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def split_fields(line: Column, delimiter: Column) -> Column:
     """The fields of one line. Quoted fields may hold delimiters and doubled quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, delimiter), F.format_string(FIELD, delimiter), 1)
-    plain = F.split(line, F.concat(F.lit("\\"), delimiter))
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
+    escaped = F.concat(F.lit("\\"), delimiter)
+    # A line holds no line break, so one can stand for each delimiter that lies outside quotes.
+    field = F.replace(F.lit(FIELD), F.lit(";"), escaped)
+    one_per_line = F.substr(F.regexp_replace(F.concat(delimiter, line), field, "\n$1$2"), F.lit(2))
+    unquoted = F.split(F.replace(one_per_line, F.lit('""'), F.lit('"')), "\n")
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, escaped))
 
 
 def column_names(header: Column, delimiter: Column) -> Column:

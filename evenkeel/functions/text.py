@@ -11,10 +11,11 @@ from evenkeel.functions.numeric import AMOUNT, finite
 AMOUNT_NUMBER = r"[-+]?\d*\.?\d+"
 LOSS_BRACKETS = r"\([^()]*\)"
 
-# Trade dates: day first or ISO, with an optional time, within the years that ledgers accept.
-DAY_FIRST_DATE = r"\A(\d{1,2})([/.-])(\d{1,2})\2(\d{4})"
-TRADE_TIME = r"\A(\d{1,2}([/.-])\d{1,2}\2\d{4}|\d{4}-\d\d-\d\d)([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?)?\z"
-FIRST_YEAR, LAST_YEAR = 1678, 2261
+# Trade dates: day first or ISO, with an optional time, in the years 1678 to 2261.
+YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
+TIME_OF_DAY = r"[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
+TRADE_TIME = rf"\A(?:\d\d?([/.-])\d\d?\1{YEAR}|{YEAR}-\d\d-\d\d)(?:{TIME_OF_DAY})?\z"
+DAY_FIRST_DATE = r"\A(\d\d?)([/.-])(\d\d?)\2(\d{4})"
 
 # Chart exports: ISO times with an optional offset, and numbers with a decimal point.
 BAR_TIME = r"\A(\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?)(?:Z|[-+]\d\d:[0-5]\d)?\z"
@@ -31,15 +32,14 @@ def parse_amount(text: Column, decimal_mark: str = ",") -> Column:
     thousands_mark = {",": ".", ".": ","}[decimal_mark]
     bare = F.translate(text, f'{decimal_mark}{thousands_mark}"()', ".")
     number = F.regexp_extract(bare, AMOUNT_NUMBER, 0).try_cast(AMOUNT)
-    return F.when(text.rlike(LOSS_BRACKETS), -number).otherwise(number)
+    return F.when(text.contains("(") & text.rlike(LOSS_BRACKETS), -number).otherwise(number)
 
 
 def parse_trade_time(text: Column) -> Column:
     """A day-first or ISO date with an optional time. ``03/04/2022`` is always 3 April."""
     text = F.trim(text)
     iso = F.regexp_replace(text, DAY_FIRST_DATE, "$4-$3-$1")
-    in_range = F.substring(iso, 1, 4).between(str(FIRST_YEAR), str(LAST_YEAR))
-    return F.when(text.rlike(TRADE_TIME) & in_range, iso.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(TRADE_TIME), iso.try_cast("timestamp_ntz"))
 
 
 def parse_bar_time(text: Column) -> Column:

@@ -26,17 +26,18 @@ SIGN_MARGIN = 1e-9
 SNAP = 1e-7
 
 
+def equal_weights(n_strategies: int, limits: Limits) -> np.ndarray:
+    return np.full(n_strategies, min(limits.budget / n_strategies, limits.cap))
+
+
 def best_weights(moments: Moments, limits: Limits) -> np.ndarray:
     """Weights within ``limits`` that score no worse than equal weights or the steepest strategies."""
-    cap = limits.max_share
-    equal = np.full(moments.n_strategies, 1 / moments.n_strategies)
-    options = [equal]
-    if moments.n_strategies * cap > 1 + 1e-9:
-        options.append(fill_best_first(moments.slopes, cap))
-        for shares in _optima(moments, equal, limits):
-            options += [_snapped(shares, cap), shares]
-    weights = np.minimum(np.array(options) * limits.budget, limits.cap)
-    return weights[np.argmin(moments.score(weights))]
+    equal, options = equal_weights(moments.n_strategies, limits), []
+    if moments.n_strategies * limits.max_share > 1 + 1e-9:
+        options.append(fill_best_first(moments.slopes, limits.max_share))
+        for shares in _optima(moments, equal / limits.budget, limits):
+            options += [_snapped(shares, limits.max_share), shares]
+    return min([equal, *[np.minimum(shares * limits.budget, limits.cap) for shares in options]], key=moments.score)
 
 
 def fill_best_first(values: np.ndarray, cap: float) -> np.ndarray:

@@ -78,7 +78,7 @@ class Forest:
         return softmax(self.prior[:, None] + self.contribution(range(len(self.leaf)), inputs))
 
     def first_rounds(self, rounds: int) -> Forest:
-        return Forest(self.prior, self.feature[:rounds], self.threshold[:rounds], self.gain[:rounds], self.leaf[:rounds])
+        return Forest(self.prior, *[part[:rounds] for part in (self.feature, self.threshold, self.gain, self.leaf)])
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:

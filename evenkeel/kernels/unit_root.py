@@ -35,7 +35,8 @@ def condense(rows: np.ndarray) -> np.ndarray:
 
 def best_lag(factor: np.ndarray, n_observations: int) -> int | None:
     """The number of lags with the lowest AIC, or None if the regressors are collinear or fit perfectly."""
-    if len(factor) < factor.shape[1] or not np.all(np.abs(np.diag(factor)) > DEPENDENCE * np.linalg.norm(factor, axis=0)):
+    added_lengths, whole_lengths = np.abs(np.diag(factor)), np.linalg.norm(factor, axis=0)
+    if len(added_lengths) < len(whole_lengths) or not np.all(added_lengths > DEPENDENCE * whole_lengths):
         return None
     # Leaving out a trailing regressor adds its entry in the last column back to the squared error.
     squared_errors = np.cumsum(factor[::-1, -1] ** 2)[::-1][2:]

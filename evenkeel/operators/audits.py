@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from evenkeel.functions.numeric import AMOUNT, MONEY, all_present, money_sum, sum_where
@@ -110,7 +110,7 @@ def bar_quality(deliveries: DataFrame) -> DataFrame:
         )
     )
 
-    def add_gap(bars: DataFrame, window) -> DataFrame:
+    def add_gap(bars: DataFrame, window: WindowSpec) -> DataFrame:
         return bars.withColumn("gap_seconds", (F.col("bar_time") - F.lag("bar_time").over(window)).cast("long"))
 
     faults = {

@@ -16,7 +16,7 @@ from evenkeel.kernels import curves
 from evenkeel.operators.ledger import STRATEGY_KEYS, DailyResults
 from evenkeel.operators.rows import for_each, per_group
 from evenkeel.operators.series import Series
-from evenkeel.runtime import group_rows, materialize
+from evenkeel.runtime import broadcast_if_small, group_rows, materialize
 from evenkeel.settings import LOT_BUDGET, PENALTY, R2_DECIMALS, VOLATILITY_DECIMALS
 
 CANDIDATE_KEYS = ["portfolio_id", "candidate_id"]
@@ -43,7 +43,7 @@ def whole_lots(candidates: DataFrame, budgets: Sequence[int] = (LOT_BUDGET,)) ->
         "whole": F.expr("(units * budget) div nullif(all_units, 0)"),
         "remainder": F.expr("(units * budget) % nullif(all_units, 0)"),
     }
-    gets_spare_lot = F.col("row_no") < F.col("budget") - F.col("handed_out")
+    spare_lot = (F.col("row_no") < F.col("budget") - F.col("handed_out")).cast("int")
     return (
         Series.of(candidates.withColumn("units", units), CANDIDATE_KEYS, ["strategy"])
         .with_totals(all_units=F.sum("units"))
@@ -52,7 +52,7 @@ def whole_lots(candidates: DataFrame, budgets: Sequence[int] = (LOT_BUDGET,)) ->
         .with_totals(handed_out=F.sum("whole"))
         .numbered()
         .rows()
-        .select(*CANDIDATE_KEYS, "budget", "strategy", (F.col("whole") + gets_spare_lot.cast("int")).cast("int").alias("lots"))
+        .select(*CANDIDATE_KEYS, "budget", "strategy", (F.col("whole") + spare_lot).cast("int").alias("lots"))
     )
 
 
@@ -63,17 +63,14 @@ def measure(candidates: DataFrame, results: DailyResults, budgets: Sequence[int]
     into batches of bounded size, and a batch receives the history of each strategy that it names once.
     """
     batch_rows = max(group_rows(candidates.sparkSession) // len(budgets), 1)
-    portfolios = (
-        candidates.groupBy("portfolio_id")
-        .agg(F.ceil(F.count("*") / batch_rows).alias("n_batches"))
-        .join(results.calendars.select("portfolio_id", "n_days"), "portfolio_id", "left")
-    )
+    sizes = candidates.groupBy("portfolio_id").agg(F.ceil(F.count("*") / batch_rows).alias("n_batches"))
     holder = F.struct("candidate_id", "budget", F.coalesce("lots", F.lit(0)).alias("lots"))
     holdings = (
         whole_lots(candidates, budgets)
-        .join(portfolios, "portfolio_id")
-        .groupBy(*STRATEGY_KEYS, F.pmod(F.xxhash64("candidate_id"), F.col("n_batches")).alias("batch"), "n_days")
+        .join(broadcast_if_small(sizes), "portfolio_id")
+        .groupBy(*STRATEGY_KEYS, F.pmod(F.xxhash64("candidate_id"), F.col("n_batches")).alias("batch"))
         .agg(F.collect_list(holder).alias("holders"))
+        .join(results.calendars, "portfolio_id", "left")
         .join(results.histories().select(*STRATEGY_KEYS, "history"), STRATEGY_KEYS, "left")
     )
     has_lots, has_line = F.col("strategies_used") > 0, F.col("n_days") > 1
@@ -127,7 +124,9 @@ def with_objectives(measured: DataFrame) -> DataFrame:
         "profit_objective": -F.col("total_profit").cast("double"),
         "linearity_objective": 1 - F.col("linearity_r2"),
     }
-    return measured.withColumns({name: F.when(F.col("is_feasible"), v).otherwise(PENALTY) for name, v in objectives.items()})
+    return measured.withColumns(
+        {name: F.when(F.col("is_feasible"), value).otherwise(PENALTY) for name, value in objectives.items()}
+    )
 
 
 def straightness() -> Column:

@@ -64,7 +64,8 @@ class SignalModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model, replacing an earlier one in the same folder."""
         forest = self.forest
-        arrays = [part.ravel().tolist() for part in (forest.prior, forest.feature, forest.threshold, forest.gain, forest.leaf)]
+        parts = (forest.prior, forest.feature, forest.threshold, forest.gain, forest.leaf)
+        arrays = [part.ravel().tolist() for part in parts]
         saved = small_table(spark, [(self.inputs, self.train_rows, len(forest.leaf), *arrays)], _SAVED_SCHEMA)
         with Versions(spark, folder).writing("model") as path:
             saved.write.parquet(f"{path}/trees")
@@ -77,7 +78,8 @@ class SignalModel:
             return None
         saved = spark.read.schema(_SAVED_SCHEMA).parquet(f"{newest.path}/trees").first()
         parts = (saved.feature, saved.threshold, saved.gain, saved.leaf)
-        forest = trees.Forest(np.array(saved.prior), *[np.reshape(p, (saved.rounds, trees.N_CLASSES, -1)) for p in parts])
+        shape = (saved.rounds, trees.N_CLASSES, -1)
+        forest = trees.Forest(np.array(saved.prior), *[np.reshape(part, shape) for part in parts])
         return cls(tuple(saved.inputs), saved.train_rows, forest)
 
 
@@ -114,7 +116,8 @@ def _grow(growths: dict[int, trees.Growth], packed: DataFrame) -> None:
     try:
         while growing := {no: growth for no, growth in growths.items() if not growth.is_finished}:
             if (next(iter(growing.values())).passes + 1) % PASSES_PER_CACHE == 0:
-                cached.append(cached[-1].mapPartitions(partial(_catch_up, growing)).persist(StorageLevel.MEMORY_AND_DISK))
+                caught_up = cached[-1].mapPartitions(partial(_catch_up, growing))
+                cached.append(caught_up.persist(StorageLevel.MEMORY_AND_DISK))
             histograms = cached[-1].mapPartitions(partial(_histograms, growing)).treeReduce(_add_histograms, depth)
             for no, growth in growing.items():
                 growth.advance(histograms[no])
@@ -163,8 +166,8 @@ def _pack(inputs: Sequence[str], edges: dict, batches: Iterable[pa.RecordBatch])
         for no in np.unique(model_nos):
             own = model_nos == no
             bins = trees.to_bins(values[:, own], edges[no])
-            block = {"model_no": pa.array([no], pa.int32()), "bins": [bins.tobytes()], "classes": [classes[own].tobytes()]}
-            yield pa.record_batch(block)
+            block = {"bins": [bins.tobytes()], "classes": [classes[own].tobytes()]}
+            yield pa.record_batch({"model_no": pa.array([no], pa.int32()), **block})
 
 
 def _unpack(packed: Row) -> tuple[int, trees.Block]:

@@ -161,15 +161,10 @@ def precision_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def calibration(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stated probability against observed frequency, per outcome and tenth of the probability range."""
-    claims = F.array(
-        *[
-            F.struct(F.lit(name).alias("outcome"), F.col(f"prob_{name}").alias("p"), (F.col("label") == label).alias("hit"))
-            for label, name in OUTCOMES.items()
-        ]
-    )
+    claims = ", ".join(f"('{name}', prob_{name} AS p, label = {label})" for label, name in OUTCOMES.items())
     bin_no = F.least(F.floor(F.col("p") * CALIBRATION_BINS), F.lit(CALIBRATION_BINS - 1)).cast("int")
     return (
-        scored.select(*keys, F.inline(claims))
+        scored.selectExpr(*keys, f"inline(array({claims})) AS (outcome, p, hit)")
         .groupBy(*keys, "outcome", bin_no.alias("bin_no"))
         .agg(
             F.count("*").alias("n_scores"),
@@ -183,10 +178,11 @@ def confident_signals(scores: DataFrame, labels: DataFrame, confidence: float) -
     """Every score above ``confidence`` with its entry price and outcome, which are null without a bar."""
     signals = scores.where(F.col("prob_profit") > confidence)
     per_model = signals.groupBy("model_name").agg(F.count("*").alias("model_signals"))
+    outcomes = labels.select(*BAR_KEYS, "close_price", "label", "bars_to_touch", "horizon_complete")
     return (
-        signals.join(labels, list(BAR_KEYS), "left")
+        signals.join(outcomes, list(BAR_KEYS), "left")
         .join(per_model, "model_name")
-        .select(*SCORE_KEYS, "prob_profit", "close_price", "label", "bars_to_touch", "horizon_complete", "model_signals")
+        .select(*SCORE_KEYS, "prob_profit", *outcomes.drop(*BAR_KEYS).columns, "model_signals")
     )
 
 

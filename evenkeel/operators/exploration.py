@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -71,27 +71,27 @@ def box_statistics(labelled: Series, feature: str = "z_score_200") -> DataFrame:
     )
 
 
-def _correlations(groups: GroupedData, pairs: Sequence[tuple[str, str]], *extra: Column) -> DataFrame:
-    """One row per group and listed pair of columns, from a single aggregate of moments."""
-    variables = sorted({name for pair in pairs for name in pair})
-    moments = {f"sd_{name}": deviation(name) for name in variables}
-    moments |= {f"cov_{a}_{b}": F.covar_pop(a, b) for a, b in map(sorted, pairs)}
-    cells = ", ".join(
-        f"('{a}' AS feature_a, '{b}' AS feature_b, cov_{min(a, b)}_{max(a, b)} AS covariance, sd_{a} * sd_{b} AS scale)"
-        for a, b in pairs
-    )
+def _correlations(labelled: DataFrame, pairs: Sequence[tuple[str, str]], with_pooled: bool = False) -> DataFrame:
+    """One row per symbol and listed pair of columns, and optionally one without a symbol for all together."""
+    values = ", ".join(f"({number}, double({a}) AS a, double({b}) AS b)" for number, (a, b) in enumerate(pairs))
+    names = ", ".join(f"('{a}' AS feature_a, '{b}' AS feature_b)" for a, b in pairs)
+    paired = labelled.selectExpr("symbol", f"inline(array({values})) AS (pair_no, a, b)")
+    keys = ["symbol", "pair_no"]
+    # Spark's own correlation raises an error on a constant column.
+    correlation = finite(F.try_divide(F.covar_pop("a", "b"), deviation("a") * deviation("b")))
     return (
-        groups.agg(*extra, F.count("*").alias("n_rows"), *[moment.alias(name) for name, moment in moments.items()])
-        .selectExpr("*", f"inline(array({cells}))")
-        .withColumn("correlation", finite(F.try_divide("covariance", "scale")))
-        .drop("covariance", "scale", *moments)
+        (paired.groupingSets([keys, ["pair_no"]], *keys) if with_pooled else paired.groupBy(*keys))
+        .agg(F.count("*").alias("n_rows"), correlation.alias("correlation"))
+        .withColumn("names", F.expr(f"array({names})[pair_no]"))
+        .select("symbol", "names.*", "n_rows", "correlation")
     )
 
 
 def correlation_matrices(labelled: DataFrame, variables: Sequence[str] = CORRELATED_VARIABLES) -> DataFrame:
     """Each symbol's Pearson matrix in long form. A constant variable correlates with nothing."""
-    matrices = _correlations(labelled.groupBy("symbol"), list(product(variables, repeat=2)))
-    return matrices.select("symbol", "feature_a", "feature_b", "n_rows", "correlation")
+    both_ways = "array_distinct(array((feature_a, feature_b), (feature_b AS feature_a, feature_a AS feature_b)))"
+    triangles = _correlations(labelled, list(combinations_with_replacement(variables, 2)))
+    return triangles.selectExpr("symbol", f"inline({both_ways})", "n_rows", "correlation")
 
 
 def is_redundant(correlation: str = "correlation") -> Column:
@@ -101,11 +101,11 @@ def is_redundant(correlation: str = "correlation") -> Column:
 def redundant_pairs(labelled: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """How far each two model inputs duplicate each other, over all symbols and symbol by symbol."""
     pairs = list(combinations(sorted(inputs), 2))
-    pooled = F.col("is_pooled")
-    measured = _correlations(labelled.rollup("symbol"), pairs, (F.grouping("symbol") == 1).alias("is_pooled"))
+    pooled = F.isnull("symbol")
     listed = small_table(labelled.sparkSession, pairs, "feature_a string, feature_b string")
     return (
-        measured.unionByName(listed, allowMissingColumns=True)
+        _correlations(labelled, pairs, with_pooled=True)
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("feature_a", "feature_b")
         .agg(
             F.max(F.when(pooled, F.col("correlation"))).alias("pooled_correlation"),

@@ -46,7 +46,10 @@ def with_labels(closes: Series, barriers: Barriers = Barriers()) -> Series:
     def label(bars: DataFrame, window: WindowSpec) -> DataFrame:
         to_profit, to_touch = F.col("to_profit"), F.col("bars_to_touch")
         deciding_bar = F.coalesce(to_touch, F.lit(horizon))
-        ahead = {"next_closes": _ahead("close_price", window, horizon), "next_times": _ahead("bar_time", window, horizon)}
+        ahead = {
+            "next_closes": _ahead("close_price", window, horizon),
+            "next_times": _ahead("bar_time", window, horizon),
+        }
         outcome = {
             "label": _label(to_profit, to_touch),
             "horizon_complete": F.element_at("next_closes", horizon).isNotNull(),

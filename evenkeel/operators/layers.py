@@ -80,12 +80,14 @@ def _count_dominators(grid: DataFrame) -> DataFrame:
     def within(strip: str, along: str, lower_in: str) -> DataFrame:
         def count(_: dict, points: pa.Table) -> dict:
             points = points.sort_by(along)
-            return {"x": points["x"], "found": dominance.weight_below(points[lower_in].to_numpy(), points["copies"].to_numpy())}
+            found = dominance.weight_below(points[lower_in].to_numpy(), points["copies"].to_numpy())
+            return {"x": points["x"], "found": found}
 
         return per_group(grid, ["portfolio_id", strip], count, "x bigint, found bigint").drop(strip)
 
     # Each cell lends its total to the cells behind it in its x strip; a window then adds up earlier x strips.
-    earlier = Window.partitionBy("portfolio_id", "y_strip").orderBy("x_strip").rowsBetween(Window.unboundedPreceding, -1)
+    along_strip = Window.partitionBy("portfolio_id", "y_strip").orderBy("x_strip")
+    earlier = along_strip.rowsBetween(Window.unboundedPreceding, -1)
     corners = (
         grid.groupBy("portfolio_id", "x_strip", F.col("y_strip").alias("own_strip"), "last_strip")
         .agg(F.sum("copies").alias("copies"))
@@ -108,7 +110,8 @@ def _spread_layers(grid: DataFrame, strip_points: int) -> DataFrame:
     spark = grid.sparkSession
     folder = scratch_folder(spark, "layers")
     unsorted = grid.select(*_CELL, "last_strip", "x", "y", F.lit(0).alias("layer"))
-    unsorted.withColumn("diagonal", F.expr("x_strip + y_strip")).write.partitionBy("diagonal").parquet(f"{folder}/points")
+    by_diagonal = unsorted.withColumn("diagonal", F.col("x_strip") + F.col("y_strip"))
+    by_diagonal.write.partitionBy("diagonal").parquet(f"{folder}/points")
     stored = spark.read.parquet(f"{folder}/points")
     columns = "to_x_strip bigint, to_y_strip bigint, x bigint, y bigint, layer int"
 

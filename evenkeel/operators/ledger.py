@@ -71,7 +71,8 @@ class DailyResults:
     def unbroken(cls, days: DataFrame) -> DailyResults:
         """Align on every day from a portfolio's first trade to its last, as for a master sheet."""
         n_days = F.datediff(F.max("trade_day"), F.min("trade_day")) + 1
-        return cls(days, days.groupBy("portfolio_id").agg(F.min("trade_day").alias("first_day"), n_days.alias("n_days")))
+        calendars = days.groupBy("portfolio_id").agg(F.min("trade_day").alias("first_day"), n_days.alias("n_days"))
+        return cls(days, calendars)
 
     @classmethod
     def on_own_spans(cls, days: DataFrame) -> DailyResults:
@@ -105,7 +106,7 @@ class DailyResults:
         t, own_t, next_t = F.col("t"), F.col("own_t"), F.col("next_t")
         day = F.date_add("first_day", t)
         if "gaps" in self.calendars.columns:
-            day = F.aggregate("gaps", day, lambda at, gap: F.when(gap.start <= at, F.date_add(at, gap.length)).otherwise(at))
+            day = F.aggregate("gaps", day, lambda at, gap: at + F.when(gap.start <= at, gap.length).otherwise(0))
         stretch = {
             "own_t": t,
             "next_t": F.lead(t).over(window),
@@ -170,5 +171,5 @@ def wide_matrix(matrix: DataFrame, portfolio_id: int) -> DataFrame:
         raise ValueError(f"Portfolio {portfolio_id} has over {MAX_WIDE_COLUMNS} strategies; use the long form.")
     position = F.array_position(F.lit(names).cast("array<string>"), F.col("strategy"))
     # Names may hold dots or differ only in case, so they go on last, when nothing refers to them.
-    by_position = own.withColumn("position", position).groupBy("trade_day").pivot("position", list(range(1, len(names) + 1)))
-    return by_position.sum("pnl").toDF("trade_day", *names)
+    by_day = own.withColumn("position", position).groupBy("trade_day")
+    return by_day.pivot("position", list(range(1, len(names) + 1))).sum("pnl").toDF("trade_day", *names)

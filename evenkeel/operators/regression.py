@@ -59,15 +59,18 @@ def random_split(rows: DataFrame, id_column: str, test_share: float = 0.2, seed:
 def fit_linear(rows: DataFrame, features: Sequence[str], target: str, keys: Sequence[str] = ()) -> DataFrame:
     """Least squares per key: ``n_rows``, ``intercept`` and ``w_<feature>``, null if the fit is not unique."""
     variables = [F.col(name).cast("double") for name in (*features, target)]
-    moments = rows.groupBy(*keys).agg(
+    moments = {
+        "means": [F.avg(value) for value in variables],
+        "deviations": [deviation(value) for value in variables],
+        "covariances": [F.covar_pop(a, b) for a, b in combinations(variables, 2)],
+    }
+    reduced = rows.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
-        F.array(*[F.coalesce(F.avg(value), F.lit(0.0)) for value in variables]).alias("means"),
-        F.array(*[F.coalesce(deviation(value), F.lit(0.0)) for value in variables]).alias("deviations"),
-        F.array(*[F.coalesce(F.covar_pop(a, b), F.lit(0.0)) for a, b in combinations(variables, 2)]).alias("covariances"),
+        *[F.array(*[F.coalesce(part, F.lit(0.0)) for part in parts]).alias(name) for name, parts in moments.items()],
     )
-    solved = moments.withColumn("solution", F.pandas_udf(_solve, "array<double>")("means", "deviations", "covariances"))
+    solved = reduced.withColumn("solution", F.pandas_udf(_solve, "array<double>")(*moments))
     names = ["intercept", *[f"w_{name}" for name in features]]
-    return solved.select(*keys, "n_rows", *[F.col("solution")[position].alias(name) for position, name in enumerate(names)])
+    return solved.select(*keys, "n_rows", *[F.col("solution")[at].alias(name) for at, name in enumerate(names)])
 
 
 def _solve(means: pd.Series, deviations: pd.Series, covariances: pd.Series) -> pd.Series:
@@ -104,8 +107,8 @@ def ranked_coefficients(fits: DataFrame, features: Sequence[str], keys: Sequence
     ranking = F.sort_array(F.array(*entries.values()))
 
     def row(parameter: str, weight: str, rank: Column) -> Column:
-        known_rank = F.when(F.isnotnull(weight), rank).cast("int")
-        return F.struct(F.lit(parameter).alias("parameter"), F.col(weight).alias("weight"), known_rank.alias("weight_rank"))
+        known_rank = F.when(F.isnotnull(weight), rank).cast("int").alias("weight_rank")
+        return F.struct(F.lit(parameter).alias("parameter"), F.col(weight).alias("weight"), known_rank)
 
     ranked = [row(name, f"w_{name}", F.array_position(ranking, entry)) for name, entry in entries.items()]
     return fits.select(*keys, F.inline(F.array(row("intercept", "intercept", F.lit(None)), *ranked)), "n_rows")
@@ -114,6 +117,5 @@ def ranked_coefficients(fits: DataFrame, features: Sequence[str], keys: Sequence
 def regression_metrics(rows: DataFrame, target: str, predicted: str, keys: Sequence[str] = ()) -> DataFrame:
     """Mean absolute error and R-squared. R-squared can be negative, and is null for a constant target."""
     error = F.col(target) - F.col(predicted)
-    return rows.groupBy(*keys).agg(
-        F.avg(F.abs(error)).alias("mae"), (1 - F.try_divide(F.avg(error * error), F.pow(deviation(target), 2))).alias("r2")
-    )
+    unexplained = F.try_divide(F.avg(error * error), F.pow(deviation(target), 2))
+    return rows.groupBy(*keys).agg(F.avg(F.abs(error)).alias("mae"), (1 - unexplained).alias("r2"))

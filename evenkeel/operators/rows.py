@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from evenkeel.runtime import spread
 
+_ARRAY_TYPES = (list, np.ndarray, pa.Array, pa.ChunkedArray)
+
 
 def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The row with the highest ``version`` per key.
@@ -63,19 +66,24 @@ def per_group(
 ) -> DataFrame:
     """Run ``compute(key, rows)`` on each group, which the caller has bounded in size.
 
-    ``compute`` returns the values of ``columns`` by name, or None for no rows; the keys are added.
+    ``compute`` returns the values of ``columns`` by name, or None for no rows. A single value is
+    repeated on every row, as the keys are, and a column that is left out is null.
     """
-    added = StructType.fromDDL(columns)
-    added_in_arrow = to_arrow_schema(added)
+    schema = StructType([rows.schema[name] for name in keys] + StructType.fromDDL(columns).fields).toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
-        result = compute({name: group[name][0].as_py() for name in keys}, group)
-        table = pa.table(result, schema=added_in_arrow) if result else added_in_arrow.empty_table()
-        for position, name in enumerate(keys):
-            table = table.add_column(position, name, pa.repeat(group[name][0], table.num_rows))
-        return table
-
-    return map_groups(rows, keys, run, StructType([rows.schema[name] for name in keys] + added.fields))
+        key = {name: group[name][0].as_py() for name in keys}
+        result = compute(key, group)
+        if result is None:
+            return arrow_schema.empty_table()
+        values = dict.fromkeys(arrow_schema.names) | key | result
+        arrays = {name: value for name, value in values.items() if isinstance(value, _ARRAY_TYPES)}
+        n_rows = max(map(len, arrays.values()))
+        repeated = {name: [value] * n_rows for name, value in values.items() if name not in arrays}
+        return pa.table(arrays | repeated, schema=arrow_schema)
+
+    return map_groups(rows, keys, run, schema)
 
 
 def with_group_columns(

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -67,9 +68,9 @@ class Series:
         long = self.long.drop(_PIECE)
         return long if self.short is None else self.short.unionByName(long)
 
-    def map(self, step: Step) -> Series:
-        """Apply a step that needs no order, such as a filter, and leaves the keys as they are."""
-        return self._apply(step, step, is_numbered=False)
+    def map(self, step: Step, on_long: Step | None = None) -> Series:
+        """Apply a step that leaves the keys as they are. Long series may take a step of their own."""
+        return self._apply(step, on_long or step, is_numbered=False)
 
     def with_columns(self, columns: dict[str, Column]) -> Series:
         """Add columns that each row computes from itself."""
@@ -121,7 +122,8 @@ class Series:
 
     def sliding_arrays(self, compute: Callable[[pa.Table], dict], columns: str, before: int) -> Series:
         """Like ``sliding``, with ``compute`` returning ``columns`` as arrays for a stretch of rows in rising order."""
-        return self._slide(lambda rows, keys: with_group_columns(rows, keys, self.order_by, compute, columns), before, 0)
+        step = partial(with_group_columns, order_by=self.order_by, compute=compute, columns=columns)
+        return self._slide(step, before, after=0)
 
     def sums_so_far(self, **values: str) -> Series:
         """Add running sums of columns without nulls, each up to and including the row."""

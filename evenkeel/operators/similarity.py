@@ -9,13 +9,15 @@ exactly. Bands widen with the ledger, which keeps chance meetings in proportion
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.functions.numeric import finite
 from evenkeel.operators.ledger import STRATEGY_KEYS
 from evenkeel.operators.rows import computed_once
 from evenkeel.runtime import materialize, spread, task_count
@@ -28,6 +30,7 @@ MISS_CHANCE = 0.005
 
 # The sketch's length in 64-bit words, and how many standard deviations it may be off.
 SKETCH_WORDS = 4
+SKETCH_BITS = 64 * SKETCH_WORDS
 SKETCH_TOLERANCE = 4
 
 # A bucket with more strategies than this, such as a crowd of copies, is shared among tasks.
@@ -37,6 +40,48 @@ TILE_STRATEGIES = 500
 DAYS_PER_DRAW = 512
 
 
+@dataclass(frozen=True)
+class _Planes:
+    """The random planes of one search. ``agreement`` is the chance that one keeps a qualifying pair together."""
+
+    calendar: range
+    agreement: float
+    band_bits: int
+    seed: int
+
+    @property
+    def n_bands(self) -> int:
+        return math.ceil(math.log(MISS_CHANCE) / math.log1p(-(self.agreement**self.band_bits)))
+
+    @property
+    def most_differing_bits(self) -> float:
+        expected = SKETCH_BITS * (1 - self.agreement)
+        return expected + SKETCH_TOLERANCE * math.sqrt(expected * self.agreement)
+
+    def sign(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Give each strategy its sketch, and its bucket in every band."""
+        for batch in batches:
+            sketch, bands = np.split(self._heights(batch) > 0, [SKETCH_BITS], axis=1)
+            yield batch[["id", "portfolio_id"]].assign(
+                sketch=list(np.packbits(sketch, axis=1).view(np.int64)),
+                buckets=list(bands.reshape(len(batch), self.n_bands, -1) @ (1 << np.arange(self.band_bits))),
+            )
+
+    def _heights(self, batch: pd.DataFrame) -> np.ndarray:
+        row = np.repeat(np.arange(len(batch)), batch["day"].map(len))
+        day, pnl = np.concatenate(batch["day"].to_numpy()), np.concatenate(batch["pnl"].to_numpy())
+        means = np.bincount(row, pnl, len(batch)) / len(self.calendar)
+        rng = np.random.default_rng(self.seed)
+        heights = np.zeros((len(batch), SKETCH_BITS + self.n_bands * self.band_bits))
+        for start in self.calendar[::DAYS_PER_DRAW]:
+            n_days = min(DAYS_PER_DRAW, self.calendar.stop - start)
+            within = (day >= start) & (day < start + n_days)
+            deviations = np.repeat(-means[:, None], n_days, axis=1)
+            deviations[row[within], day[within] - start] += pnl[within]
+            heights += deviations @ rng.standard_normal((n_days, heights.shape[1]))
+        return heights
+
+
 def similar_strategies(
     days: DataFrame, min_correlation: float = MIN_CORRELATION, seed: int = 42, tile_strategies: int = TILE_STRATEGIES
 ) -> DataFrame:
@@ -56,32 +101,30 @@ def similar_strategies(
         .withColumn("id", F.monotonically_increasing_id())
     )
     n_strategies, first_day, last_day = strategies.agg(F.count("*"), F.min("first_day"), F.max("last_day")).first()
-    calendar = range(first_day, last_day + 1) if n_strategies else range(1)
-
-    n_active = F.size("history")
-    varies = (n_active < len(calendar)) | (F.array_min("history.pnl") < F.array_max("history.pnl"))
+    planes = _Planes(
+        calendar=range(first_day, last_day + 1) if n_strategies else range(1),
+        agreement=min(1 - math.acos(min_correlation) / math.pi, 0.99),
+        band_bits=max(n_strategies, 256).bit_length() + 2,
+        seed=seed,
+    )
+    n_active, n_days = F.size("history"), len(planes.calendar)
+    varies = (n_active < n_days) | (F.array_min("history.pnl") < F.array_max("history.pnl"))
     active = strategies.where((n_active >= MIN_ACTIVE_DAYS) & varies)
-    pairs = _candidate_pairs(active, calendar, n_strategies, min_correlation, seed, tile_strategies)
-    return _measured(pairs, active, len(calendar)).where(F.col("correlation") >= min_correlation)
+    pairs = _candidate_pairs(_bucket_members(active, planes), planes, tile_strategies)
+    return _measured(pairs, active, n_days).where(F.col("correlation") >= min_correlation)
 
 
-def _candidate_pairs(
-    active: DataFrame, calendar: range, n_strategies: int, min_correlation: float, seed: int, tile_strategies: int
-) -> DataFrame:
-    agreement = min(1 - math.acos(min_correlation) / math.pi, 0.99)
-    band_bits = max(n_strategies, 256).bit_length() + 2
-    n_bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(agreement**band_bits)))
-    sketch_bits = 64 * SKETCH_WORDS
-    most_differing = sketch_bits * (1 - agreement) + SKETCH_TOLERANCE * math.sqrt(sketch_bits * agreement * (1 - agreement))
-
-    sign = partial(_signatures, calendar, n_bands, band_bits, seed)
-    signed = active.select("id", "portfolio_id", "history.day", "history.pnl").mapInPandas(
-        lambda batches: map(sign, batches), "id bigint, portfolio_id bigint, sketch array<bigint>, buckets array<bigint>"
-    )
+def _bucket_members(active: DataFrame, planes: _Planes) -> DataFrame:
+    series = active.select("id", "portfolio_id", "history.day", "history.pnl")
+    schema = "id bigint, portfolio_id bigint, sketch array<bigint>, buckets array<bigint>"
+    signed = materialize(series.mapInPandas(planes.sign, schema))
     words = [F.col("sketch")[word].alias(f"word_{word}") for word in range(SKETCH_WORDS)]
     member = F.struct("id", "portfolio_id", F.col("buckets")[0].alias("first_bucket"), *words)
-    members = materialize(signed).select(member.alias("member"), F.posexplode("buckets").alias("band", "bucket"))
-    shared = (
+    return signed.select(F.posexplode("buckets").alias("band", "bucket"), member.alias("member"))
+
+
+def _candidate_pairs(members: DataFrame, planes: _Planes, tile_strategies: int) -> DataFrame:
+    shared_buckets = (
         members.groupBy("band", "bucket")
         .agg(
             F.ceil(F.count("*") / tile_strategies).alias("n_tiles"),
@@ -89,55 +132,35 @@ def _candidate_pairs(
         )
         .where("is_shared")
     )
-    tiled = members.join(shared, ["band", "bucket"]).selectExpr(
-        "band", "bucket", "member", "pmod(xxhash64(member.id), n_tiles) AS own", "explode(sequence(0, n_tiles - 1)) AS other"
-    )
-    tile, n_tasks = ["band", "bucket", "tile_a", "tile_b"], task_count(active.sparkSession)
+    own_tile, every_tile = "pmod(xxhash64(member.id), n_tiles)", "explode(sequence(0, n_tiles - 1))"
+    tiled = members.join(shared_buckets, ["band", "bucket"]).selectExpr(*members.columns, own_tile, every_tile)
+    tile, n_tasks = ["band", "bucket", "tile_a", "tile_b"], task_count(members.sparkSession)
     left = tiled.toDF("band", "bucket", "a", "tile_a", "tile_b").repartition(n_tasks, *tile)
     right = tiled.toDF("band", "bucket", "b", "tile_b", "tile_a").repartition(n_tasks, *tile)
-    differing = " + ".join(f"bit_count(a.word_{word} ^ b.word_{word})" for word in range(SKETCH_WORDS))
+    differing_bits = " + ".join(f"bit_count(a.word_{word} ^ b.word_{word})" for word in range(SKETCH_WORDS))
     return (
         left.join(right, tile)
         .where("a.portfolio_id < b.portfolio_id")
         # Copies share every bucket; only the first band reports them.
         .where("band = 0 OR a.first_bucket != b.first_bucket")
-        .where(F.expr(differing) <= most_differing)
-        .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
+        .where(F.expr(differing_bits) <= planes.most_differing_bits)
+        .selectExpr("a.id AS id_a", "b.id AS id_b")
         .distinct()
     )
 
 
-def _signatures(calendar: range, n_bands: int, band_bits: int, seed: int, batch: pd.DataFrame) -> pd.DataFrame:
-    row = np.repeat(np.arange(len(batch)), batch["day"].map(len))
-    day, pnl = np.concatenate(batch["day"].to_numpy()), np.concatenate(batch["pnl"].to_numpy())
-    means = np.bincount(row, pnl, len(batch)) / len(calendar)
-    rng = np.random.default_rng(seed)
-    heights = np.zeros((len(batch), 64 * SKETCH_WORDS + n_bands * band_bits))
-    for start in calendar[::DAYS_PER_DRAW]:
-        n_days = min(DAYS_PER_DRAW, calendar.stop - start)
-        within = (day >= start) & (day < start + n_days)
-        deviations = np.repeat(-means[:, None], n_days, axis=1)
-        deviations[row[within], day[within] - start] += pnl[within]
-        heights += deviations @ rng.standard_normal((n_days, heights.shape[1]))
-    sketch, bands = np.split(heights > 0, [64 * SKETCH_WORDS], axis=1)
-    return batch[["id", "portfolio_id"]].assign(
-        sketch=list(np.packbits(sketch, axis=1).view(np.int64)),
-        buckets=list(bands.reshape(len(batch), n_bands, band_bits) @ (1 << np.arange(band_bits))),
-    )
-
-
 def _measured(pairs: DataFrame, active: DataFrame, n_days: int) -> DataFrame:
-    spread_of_series = F.sqrt(F.col("squares") - F.col("total") * F.col("total") / n_days)
-    details = F.struct(*STRATEGY_KEYS, F.map_from_entries("history").alias("results"), "total", spread_of_series.alias("norm"))
+    norm = F.expr(f"sqrt(squares - total * total / {n_days})").alias("norm")
+    details = F.struct(*STRATEGY_KEYS, F.map_from_entries("history").alias("results"), "total", norm)
     for side in ("a", "b"):
         pairs = pairs.join(active.select(F.col("id").alias(f"id_{side}"), details.alias(side)), f"id_{side}")
-    products = F.map_values(F.map_zip_with("a.results", "b.results", lambda _, a, b: F.coalesce(a * b, F.lit(0.0))))
-    covariation = F.aggregate(products, F.lit(0.0), lambda so_far, term: so_far + term) - F.expr(f"a.total * b.total / {n_days}")
-    correlation = F.least(F.coalesce(F.try_divide(covariation, F.nanvl(F.expr("a.norm * b.norm"), F.lit(0.0))), F.lit(0.0)), F.lit(1.0))
-    return computed_once(pairs, correlation=correlation).selectExpr(
-        "a.portfolio_id AS portfolio_a",
-        "a.strategy AS strategy_a",
-        "b.portfolio_id AS portfolio_b",
-        "b.strategy AS strategy_b",
-        "correlation",
+    products = F.map_zip_with("a.results", "b.results", lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
+    dot_product = F.aggregate(F.map_values(products), F.lit(0.0), lambda so_far, term: so_far + term)
+    cosine = F.try_divide(dot_product - F.expr(f"a.total * b.total / {n_days}"), F.expr("a.norm * b.norm"))
+    return computed_once(pairs, cosine=cosine).select(
+        F.col("a.portfolio_id").alias("portfolio_a"),
+        F.col("a.strategy").alias("strategy_a"),
+        F.col("b.portfolio_id").alias("portfolio_b"),
+        F.col("b.strategy").alias("strategy_b"),
+        F.when(finite(F.col("cosine")).isNotNull(), F.least("cosine", F.lit(1.0))).alias("correlation"),
     )

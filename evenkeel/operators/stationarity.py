@@ -1,6 +1,6 @@
 """Augmented Dickey-Fuller tests for many series, of any length.
 
-Each block of a series is condensed to a small triangular factor, and the factors are merged in a
+Each block of a long series is condensed to a small triangular factor, and the factors are merged in a
 tree. No task sees more than one block of rows.
 """
 
@@ -9,8 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ SIGNIFICANCE = 0.05
 MERGE_STEPS, MERGE_FAN_IN = 2, 256
 
 _FACTOR_COLUMNS = "factor array<double>, opening_values array<double>"
+_TEST_COLUMNS = "used_lag int, adf_stat double, p_value double"
 
 
 def stationarity_tests(series: Series, features: Sequence[str] = TESTED_FEATURES) -> DataFrame:
@@ -34,26 +35,31 @@ def stationarity_tests(series: Series, features: Sequence[str] = TESTED_FEATURES
     n_rows = F.col("n_rows")
     # Schwert's rule, held low enough for the regression to keep some degrees of freedom.
     max_lag = F.greatest(F.least(F.ceil(12 * F.pow(n_rows / 100, 0.25)), F.floor(n_rows / 2) - 2), F.lit(0))
-    numbered = series.numbered().rows().select(*series.keys, n_rows, max_lag.alias("max_lag"), "row_no", *features)
-
-    size = f"greatest({group_rows(numbered.sparkSession)}, max_lag + 1)"
-    reached = F.expr(f"sequence(row_no div {size}, least(row_no + max_lag + 1, n_rows - 1) div {size})")
-    blocks = numbered.withColumn("block", F.explode(reached))
     keys = [*series.keys, "n_rows", "max_lag"]
-    factors = per_group(blocks, [*keys, "block"], partial(_condense, features), f"feature string, {_FACTOR_COLUMNS}")
-    for _ in range(0 if series.long is None else MERGE_STEPS):
-        neighbours = factors.withColumn("block", F.expr(f"block div {MERGE_FAN_IN}"))
-        factors = per_group(neighbours, [*keys, "feature", "block"], _merge, _FACTOR_COLUMNS)
 
-    tests = per_group(factors, [*keys, "feature"], _test, "used_lag int, adf_stat double, p_value double")
+    def test_short(rows: DataFrame) -> DataFrame:
+        return per_group(rows, keys, partial(_test_whole, features), f"feature string, {_TEST_COLUMNS}")
+
+    def test_long(rows: DataFrame) -> DataFrame:
+        size = f"greatest({group_rows(rows.sparkSession)}, max_lag + 1)"
+        reached = F.expr(f"sequence(row_no div {size}, least(row_no + max_lag + 1, n_rows - 1) div {size})")
+        blocks = rows.withColumn("block", F.explode(reached))
+        condense = partial(_condense, features)
+        factors = per_group(blocks, [*keys, "block"], condense, f"feature string, {_FACTOR_COLUMNS}")
+        for _ in range(MERGE_STEPS):
+            neighbours = factors.withColumn("block", F.expr(f"block div {MERGE_FAN_IN}"))
+            factors = per_group(neighbours, [*keys, "feature", "block"], _merge, _FACTOR_COLUMNS)
+        return per_group(factors, [*keys, "feature"], _test_merged, _TEST_COLUMNS)
+
+    numbered = series.numbered().select(*features).with_columns({"max_lag": max_lag})
+    tests = numbered.map(test_short, on_long=test_long).rows()
     is_stationary = (F.col("p_value") <= SIGNIFICANCE).alias("is_stationary")
     return tests.select(*series.keys, "feature", "n_rows", "used_lag", "adf_stat", "p_value", is_stationary)
 
 
 def _condense(features: Sequence[str], key: dict, block: pa.Table) -> dict:
-    block = block.sort_by("row_no")
-    columns = [block[name].to_numpy() for name in features]
-    n_opening = key["max_lag"] + 1 if key["block"] == 0 else 0
+    columns = [column.to_numpy() for column in block.sort_by("row_no").select(features)]
+    n_opening = 0 if key.get("block") else key["max_lag"] + 1
     return {
         "feature": list(features),
         "factor": [unit_root.condense(unit_root.regression_rows(values, key["max_lag"])).ravel() for values in columns],
@@ -61,21 +67,28 @@ def _condense(features: Sequence[str], key: dict, block: pa.Table) -> dict:
     }
 
 
-def _merged(key: dict, parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    stacked, opening_values = (parts[name].combine_chunks().flatten().to_numpy() for name in ("factor", "opening_values"))
-    return unit_root.condense(stacked.reshape(-1, key["max_lag"] + 3)), opening_values
-
-
 def _merge(key: dict, parts: pa.Table) -> dict:
-    factor, opening_values = _merged(key, parts)
+    stacked, opening_values = (pc.list_flatten(parts[name]).to_numpy() for name in ("factor", "opening_values"))
+    factor = unit_root.condense(stacked.reshape(-1, key["max_lag"] + 3))
     return {"factor": [factor.ravel()], "opening_values": [opening_values]}
 
 
-def _test(key: dict, parts: pa.Table) -> dict:
-    factor, opening_values = _merged(key, parts)
-    n_values = key["n_rows"]
-    lags = unit_root.best_lag(factor, n_values - 1 - key["max_lag"]) if n_values >= FEWEST_VALUES else None
-    if lags is None:
-        return {"used_lag": [None], "adf_stat": [None], "p_value": [None]}
-    statistic = unit_root.level_t_ratio(factor, opening_values, lags, n_values)
-    return {"used_lag": [lags], "adf_stat": [statistic], "p_value": [unit_root.p_value(statistic)]}
+def _test_whole(features: Sequence[str], key: dict, rows: pa.Table) -> dict:
+    return {"feature": list(features), **_verdicts(key, _condense(features, key, rows))}
+
+
+def _test_merged(key: dict, parts: pa.Table) -> dict:
+    return _verdicts(key, _merge(key, parts))
+
+
+def _verdicts(key: dict, condensed: dict) -> dict:
+    n_values, max_lag = key["n_rows"], key["max_lag"]
+    verdicts = {"used_lag": [], "adf_stat": [], "p_value": []}
+    for flat_factor, opening_values in zip(condensed["factor"], condensed["opening_values"]):
+        factor = flat_factor.reshape(-1, max_lag + 3)
+        lags = unit_root.best_lag(factor, n_values - 1 - max_lag) if n_values >= FEWEST_VALUES else None
+        statistic = None if lags is None else unit_root.level_t_ratio(factor, opening_values, lags, n_values)
+        verdicts["used_lag"].append(lags)
+        verdicts["adf_stat"].append(statistic)
+        verdicts["p_value"].append(None if lags is None else unit_root.p_value(statistic))
+    return verdicts

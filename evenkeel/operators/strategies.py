@@ -22,6 +22,8 @@ from evenkeel.runtime import materialize, spread
 # A correlation matrix is computed in square tiles with about so many strategies to a side.
 TILE_STRATEGIES = 256
 
+_IMPACT = ["linearity_r2", "r2_without", "profit_added", "profit_without"]
+
 
 def leaderboard(results: DailyResults) -> DataFrame:
     """Each strategy's own profit and straightness, with a rank for the profitable ones of a portfolio."""
@@ -108,7 +110,7 @@ def removal_impact(results: DailyResults, weights: DataFrame) -> DataFrame:
         .groupBy("portfolio_id")
         .agg(F.collect_list(F.struct("t", "pnl")).alias("whole"))
     )
-    impact = F.pandas_udf(_switch_off, "linearity_r2 double, r2_without double, profit_added double, profit_without double")
+    impact = F.pandas_udf(_switch_off, ", ".join(f"{name} double" for name in _IMPACT))
     inputs = ["n_days", "weight", "history.t", F.col("history.pnl").cast("array<double>"), "whole.t", "whole.pnl"]
     active = results.histories().join(active_weights(weights), STRATEGY_KEYS).join(wholes, "portfolio_id")
     return spread(active, *STRATEGY_KEYS).withColumn("impact", impact(*inputs)).select(*STRATEGY_KEYS, "impact.*")
@@ -122,4 +124,4 @@ def _switch_off(*columns: pd.Series) -> pd.DataFrame:
         rest = np.where(np.abs(whole - own) < curves.DUST * np.abs(own), 0.0, whole - own)
         r2 = curves.r_squared(np.cumsum([whole, rest], axis=1)) if n_days > 1 else (np.nan, np.nan)
         impacts.append((*r2, own.sum(), rest.sum()))
-    return pd.DataFrame(impacts, columns=["linearity_r2", "r2_without", "profit_added", "profit_without"])
+    return pd.DataFrame(impacts, columns=_IMPACT)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, WindowSpec
 from pyspark.sql import functions as F
 
 from evenkeel.operators import classifier
@@ -26,13 +26,17 @@ ROUND_COUNTS = (25, 50, 100)
 VALIDATION_SHARE = 0.2
 
 _CLASS_SHARES = tuple(f"share_{outcome}" for outcome in OUTCOMES.values())
+_TRIALS_SCHEMA = """
+    trial_rank int, depth int, learning_rate double, rounds int,
+    validation_rows bigint, validation_log_loss double, validation_accuracy double,
+    test_rows bigint, test_log_loss double, test_accuracy double"""
 
 
 def walk_forward_scores(labelled: Series, settings: SignalSettings = SignalSettings()) -> DataFrame:
     """Score each calendar year with a model fitted only on rows whose horizon ended before that year."""
     horizon = settings.barriers.horizon
 
-    def add_years(rows: DataFrame, window) -> DataFrame:
+    def add_years(rows: DataFrame, window: WindowSpec) -> DataFrame:
         known_in = F.year(F.lead("bar_time", horizon).over(window))
         return rows.withColumns({"test_year": F.year("bar_time"), "known_in": known_in})
 
@@ -75,34 +79,36 @@ def tune(
     The newest training rows of each series validate, after a gap of one horizon. A shorter model is
     the start of a longer one, so each depth and rate is fitted once. Test rows judge only the winner.
     """
-    spark = labelled.rows().sparkSession
-    rows = materialize(labelled.numbered().rows().select("row_no", "n_rows", "label", "is_test", *settings.model_inputs))
+    rows = materialize(labelled.numbered().select("label", "is_test", *settings.model_inputs).rows())
     training = rows.where(~F.col("is_test"))
     validation_start = F.floor(F.col("n_rows") * (1.0 - settings.test_share) * (1.0 - VALIDATION_SHARE))
-
-    shapes = product(depths, learning_rates)
-    sizes = dict(enumerate(replace(settings.boosting, rounds=max(round_counts), depth=d, learning_rate=r) for d, r in shapes))
     fitting = training.where(F.col("row_no") + settings.barriers.horizon < validation_start)
+
+    sizes = {
+        no: replace(settings.boosting, rounds=max(round_counts), depth=depth, learning_rate=learning_rate)
+        for no, (depth, learning_rate) in enumerate(product(depths, learning_rates))
+    }
     fitted = classifier.fit_many(for_each(fitting, model_no=sizes), settings.model_inputs, sizes)
-    trials = [
-        (replace(sizes[no], rounds=rounds), replace(model, forest=model.forest.first_rounds(rounds)))
-        for rounds, (no, model) in product(sorted(round_counts), sorted(fitted.items()))
-    ]
+    trials = {
+        replace(sizes[no], rounds=rounds): replace(fitted[no], forest=fitted[no].forest.first_rounds(rounds))
+        for rounds, no in product(sorted(round_counts), sorted(fitted))
+    }
+    results = _measure(training.where(F.col("row_no") >= validation_start), list(trials.values()))
 
-    measures = [F.count("*").alias("n_rows"), F.avg(log_loss()).alias("log_loss"), rate(is_correct()).alias("accuracy")]
     ranking, best_model = [], None
-    if trials:
-        validation = for_each(training.where(F.col("row_no") >= validation_start), model_no=range(len(trials)))
-        scored = classifier.score_many(validation, {no: model for no, (_, model) in enumerate(trials)})
-        results = scored.groupBy("model_no").agg(*measures).collect()
-        for rank, result in enumerate(sorted(results, key=lambda r: (round(r.log_loss, 9), r.model_no)), start=1):
-            size, on_test = trials[result.model_no][0], (None, None, None)
-            if rank == 1:
-                best_model = classifier.fit(training, replace(settings, boosting=size))
-                on_test = classifier.score(rows.where("is_test"), best_model).agg(*measures).first()
-            ranking.append((rank, size.depth, size.learning_rate, size.rounds, *result[1:], *on_test))
-    schema = """
-        trial_rank int, depth int, learning_rate double, rounds int,
-        validation_rows bigint, validation_log_loss double, validation_accuracy double,
-        test_rows bigint, test_log_loss double, test_accuracy double"""
-    return small_table(spark, ranking, schema), best_model
+    for size, result in sorted(zip(trials, results), key=lambda trial: round(trial[1].log_loss, 9)):
+        on_test = []
+        if best_model is None:
+            best_model = classifier.fit(training, replace(settings, boosting=size))
+            on_test = _measure(rows.where("is_test"), [best_model])
+        ranking.append((len(ranking) + 1, size.depth, size.learning_rate, size.rounds, *result, *chain(*on_test)))
+    return small_table(rows.sparkSession, ranking, _TRIALS_SCHEMA), best_model
+
+
+def _measure(rows: DataFrame, models: Sequence[SignalModel]) -> list[Row]:
+    """For each model in turn, the number of ``rows`` and its log loss and accuracy on them."""
+    if not models:
+        return []
+    scored = classifier.score_many(for_each(rows, model_no=range(len(models))), dict(enumerate(models)))
+    measured = scored.groupBy("model_no").agg(F.count("*"), F.avg(log_loss()).alias("log_loss"), rate(is_correct()))
+    return measured.orderBy("model_no").drop("model_no").collect()

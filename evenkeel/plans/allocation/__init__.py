@@ -65,13 +65,15 @@ def lot_allocation_study(spark: SparkSession, data_dir: str, output_dir: str | N
 def allocation_review_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Equity, trend and residuals of the held weights on the report folders, saved with shares and correlations."""
     folder = output_dir or scratch_folder(spark, "allocation-review")
-    return allocations.run_allocation_review(read_table(spark, data_dir, "report_files"), _weights(spark, data_dir), folder)
+    files = read_table(spark, data_dir, "report_files")
+    return allocations.run_allocation_review(files, _weights(spark, data_dir), folder)
 
 
 def frontier_review_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A saved frontier's best Sharpe point, beside the capital curve of the saved weights on the master sheet."""
     folder = output_dir or scratch_folder(spark, "frontier-review")
-    allocations.save_frontier(read_table(spark, data_dir, "frontier_points"), _weights(spark, data_dir), f"{folder}/saved")
+    frontier = read_table(spark, data_dir, "frontier_points")
+    allocations.save_frontier(frontier, _weights(spark, data_dir), f"{folder}/saved")
     return allocations.run_frontier_review(read_table(spark, data_dir, "report_files"), f"{folder}/saved", folder)
 
 

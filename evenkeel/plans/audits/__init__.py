@@ -35,7 +35,8 @@ def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def allocation_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each portfolio's held weights keep to the budget and the cap, and name strategies that trade."""
     weights = held_weights(read_table(spark, data_dir, "strategy_weights"))
-    return audits.allocation_limits(weights, traded_strategies(read_table(spark, data_dir, "trades")), Limits(LOT_BUDGET))
+    traded = traded_strategies(read_table(spark, data_dir, "trades"))
+    return audits.allocation_limits(weights, traded, Limits(LOT_BUDGET))
 
 
 def approx_trade_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

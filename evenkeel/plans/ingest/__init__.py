@@ -51,6 +51,11 @@ def skipped_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.skipped_reports(_report_files(spark, data_dir))
 
 
+def dropped_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of current reports that give no trade, with the reason and their text, for correction."""
+    return reports.dropped_lines(reports.judge_records(reports.current_reports(_report_files(spark, data_dir))))
+
+
 def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money amount in each sheet row's accounting text, which is 0 where there is none."""
     return reports.with_amounts(read_table(spark, data_dir, "sheet_rows")).select("sheet_row_id", "pnl", "is_parsed")
@@ -98,4 +103,5 @@ def compile_master_sheet(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def ingest_line_accounting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per report file, how many lines are kept, why the others are not, and how many amounts became 0."""
-    return ingest.run_line_accounting(_report_files(spark, data_dir), output_dir or scratch_folder(spark, "line-accounts"))
+    files = _report_files(spark, data_dir)
+    return ingest.run_line_accounting(files, output_dir or scratch_folder(spark, "line-accounts"))

@@ -31,12 +31,14 @@ def _streamed(spark: SparkSession, data_dir: str, folder: str, table: LiveTable,
 
 def bar_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of current bars, built from loads that hold repeats, corrections and late bars."""
-    return _in_loads(read_table(spark, data_dir, "price_bars"), bars.CurrentBars(spark, scratch_folder(spark, "bar-store")))
+    store = bars.CurrentBars(spark, scratch_folder(spark, "bar-store"))
+    return _in_loads(read_table(spark, data_dir, "price_bars"), store)
 
 
 def daily_pnl_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of daily results, built load by load without rereading earlier trades."""
-    return _in_loads(read_table(spark, data_dir, "trades"), ledger.DailyLedger(spark, scratch_folder(spark, "daily-store")))
+    store = ledger.DailyLedger(spark, scratch_folder(spark, "daily-store"))
+    return _in_loads(read_table(spark, data_dir, "trades"), store)
 
 
 def labelled_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

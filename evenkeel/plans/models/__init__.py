@@ -20,7 +20,8 @@ def signal_study(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """From raw chart exports to saved labelled features, with a classifier and a test report per file."""
     files = read_table(spark, data_dir, "bar_files")
     labelled = signals.run_signal_study(files, output_dir or scratch_folder(spark, "signal-study"))
-    return labelled.select("bar_file_id", "line_no", *BAR_KEYS, "close_price", *FEATURES, "label", "is_test", "prediction")
+    place = ["bar_file_id", "line_no", *BAR_KEYS]
+    return labelled.select(*place, "close_price", *FEATURES, "label", "is_test", "prediction")
 
 
 def boosted_signal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +59,5 @@ def latest_bar_scoring(spark: SparkSession, data_dir: str, output_dir: str | Non
 def model_review_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save and reload the labelled table, refit, and report confusions, importances and precision by confidence."""
     folder = output_dir or scratch_folder(spark, "model-review")
-    return signals.run_model_review(signals.save_labelled_features(_feed(spark, data_dir), f"{folder}/labelled"), folder)
+    labelled = signals.save_labelled_features(_feed(spark, data_dir), f"{folder}/labelled")
+    return signals.run_model_review(labelled, folder)

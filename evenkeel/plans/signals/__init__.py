@@ -74,7 +74,8 @@ def adf_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of every model input by outcome, over all symbols."""
-    return exploration.feature_percentiles(labels.labelled_table(_feed(spark, data_dir)), MODEL_INPUTS, (1, 25, 50, 75, 99))
+    labelled = labels.labelled_table(_feed(spark, data_dir))
+    return exploration.feature_percentiles(labelled, MODEL_INPUTS, pcts=(1, 25, 50, 75, 99))
 
 
 def feature_exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

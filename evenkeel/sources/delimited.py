@@ -94,7 +94,10 @@ def audit_schemas(files: DataFrame, file_key: str) -> DataFrame:
         .where(F.col("shape") != "too_long")
         .select(file_key, "bundle_start", "line_no", F.posexplode(_padded_cells()).alias("column_no", "value"))
         .groupBy(file_key, "bundle_start", "column_no")
-        .agg(*[count.alias(name) for name, count in counts.items()], earliest(F.collect_list(F.struct("line_no", value))))
+        .agg(
+            *[count.alias(name) for name, count in counts.items()],
+            earliest(F.collect_list(F.struct("line_no", value))),
+        )
         .groupBy(file_key, "column_no")
         .agg(*[F.sum(name).alias(name) for name in counts], earliest(F.flatten(F.collect_list("preview"))))
     )

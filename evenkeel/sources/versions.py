@@ -46,7 +46,8 @@ class Versions:
     def started(self) -> list[Version]:
         """All versions, half-written ones included, oldest first."""
         root = self._path(self.folder)
-        names = [entry.getPath().getName() for entry in self._files.listStatus(root)] if self._files.exists(root) else []
+        entries = self._files.listStatus(root) if self._files.exists(root) else []
+        names = [entry.getPath().getName() for entry in entries]
         matches = filter(None, map(_VERSION_NAME.fullmatch, names))
         return sorted(Version(int(match[1]), match[2], f"{self.folder}/{match[0]}") for match in matches)
 

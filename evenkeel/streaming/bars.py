@@ -105,16 +105,23 @@ class LiveFeatures(_BarTable):
         return _revised_features(self.table.unmerged(), deliveries)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*BAR_KEYS, "bar_id", "close_price", *FEATURES, is_oversold().alias("is_oversold"))
+        alert = is_oversold().alias("is_oversold")
+        return self.table.read().select(*BAR_KEYS, "bar_id", "close_price", *FEATURES, alert)
 
 
 class LiveScores(_BarTable):
-    """What a saved model says about every complete bar. A bar that becomes incomplete loses its score."""
+    """What a saved model says about every complete bar. A bar that becomes incomplete loses its score.
+
+    The table keeps its own copy of the model, so a restart after a refit never mixes two models' scores.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str, confidence: float = SIGNAL_CONFIDENCE):
         super().__init__(spark, folder, _doubles([*BAR_VALUES, "z_score_200", *PROBABILITIES]))
-        self.model = SignalModel.load(spark, model_folder)
         self.confidence = confidence
+        own_copy = SignalModel.load(spark, f"{folder}/scored_with")
+        self.model = own_copy or SignalModel.load(spark, model_folder)
+        if self.model and not own_copy:
+            self.model.save(spark, f"{folder}/scored_with")
 
     def _changes(self, deliveries: DataFrame) -> DataFrame:
         if self.model is None:
@@ -124,7 +131,8 @@ class LiveScores(_BarTable):
 
     def read(self) -> DataFrame:
         is_signal = (F.col("prob_profit") > self.confidence).alias("is_signal")
-        return self.table.read().where(F.isnotnull("prob_profit")).select(*BAR_KEYS, "z_score_200", *PROBABILITIES, is_signal)
+        scored = self.table.read().where(F.isnotnull("prob_profit"))
+        return scored.select(*BAR_KEYS, "z_score_200", *PROBABILITIES, is_signal)
 
 
 class LiveLabels(_BarTable):
@@ -185,7 +193,8 @@ class LabelledStore:
         stored = self.table.read(lambda rows: rows.join(starts, "symbol", "left_semi"))
         unchanged = stored.join(starts, "symbol").where("bar_time < revised_from")
         revised = _revised_features(self.bars.table.unmerged(), deliveries).where(is_complete())
-        complete = materialize(revised.select(*BAR_KEYS, *self._values).union(unchanged.select(*BAR_KEYS, *self._values)))
+        columns = [*BAR_KEYS, *self._values]
+        complete = materialize(revised.select(*columns).union(unchanged.select(*columns)))
         relabelled = label_and_split(Series.of(complete, ["symbol"], ["bar_time"]), self.settings).rows()
 
         content = F.struct(*[name for name in LABELLED_COLUMNS if name not in BAR_KEYS])

@@ -49,7 +49,8 @@ class SheetLedger:
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{_DAY}, n_trades bigint, pnl {MONEY}, zeroed_amounts bigint"
         self.table = StoredTable(spark, f"{folder}/days", schema, DAY_KEYS)
-        self.quarantine = StoredTable(spark, f"{folder}/unusable", f"{SCHEMAS['sheet_rows']}, reason string", ["sheet_row_id"])
+        with_reason = f"{SCHEMAS['sheet_rows']}, reason string"
+        self.quarantine = StoredTable(spark, f"{folder}/unusable", with_reason, ["sheet_row_id"])
 
     def apply(self, load_id: str, sheet_rows: DataFrame) -> None:
         typed = reports.type_sheet_rows(sheet_rows).withColumn("zeroed_amounts", (~F.col("is_parsed")).cast("int"))
@@ -108,8 +109,8 @@ class ReportLedger:
         replaced = self.exports.read(lambda rows: rows.join(accepted, self.exports.keys, "left_semi"))
         withdrawn = self.trades.read(lambda rows: rows.join(replaced, "file_id", "left_semi"))
         added = reports.kept_trades(reports.judge_records(accepted))
-        changes = added.withColumn("is_withdrawn", F.lit(False)).unionByName(withdrawn.withColumn("is_withdrawn", F.lit(True)))
-        self.trades.commit(load_id, changes, delete_where=F.col("is_withdrawn"))
+        changes = added.unionByName(withdrawn.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)
+        self.trades.commit(load_id, changes, delete_where=F.isnotnull("withdrawn"))
         self.exports.commit(load_id, reports.resolve_roles(accepted).select("*", reports.columns_found()))
 
     def read(self) -> DataFrame:

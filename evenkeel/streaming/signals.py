@@ -42,7 +42,8 @@ class LivePrecision:
     def _changed_figures(self, load_id: str) -> DataFrame:
         """Recount the days on which the load changed a label or a score."""
         day = F.col("bar_time").cast("date")
-        labels, scores = (table.changed_by(load_id).select(day.alias("changed")) for table in (self.labels.table, self.scores))
+        labels = self.labels.table.changed_by(load_id).select(day.alias("changed"))
+        scores = self.scores.changed_by(load_id).select(day.alias("changed"))
         # At most one row per calendar day, however large the load is.
         changed_days = F.broadcast(labels.union(scores).distinct())
 

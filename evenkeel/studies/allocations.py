@@ -26,7 +26,8 @@ from evenkeel.studies.ingest import daily_results, portfolios_without_data
 WEIGHTS_SCHEMA = """
     portfolio_id bigint, strategy string, status string, optimal_weight double, is_active boolean,
     score double, linearity_r2 double"""
-LOTS_SCHEMA = f"portfolio_id bigint, strategy string, status string, lots int, total_profit {MONEY}, linearity_r2 double"
+LOTS_SCHEMA = f"""
+    portfolio_id bigint, strategy string, status string, lots int, total_profit {MONEY}, linearity_r2 double"""
 HELD_WEIGHTS_SCHEMA = "portfolio_id bigint, strategy string, weight double"
 
 SHOWN_SOLUTIONS = 5

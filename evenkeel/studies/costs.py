@@ -33,8 +33,10 @@ def run_cost_study(
     """
     split = regression.random_split(complete_orders(orders, features), "cost_id", test_share, seed)
     fit = materialize(regression.fit_linear(split.where(~F.col("is_test")), features, COST))
-    predicted = split.withColumns(_constants(fit.first())).withColumn("predicted_cost", regression.linear_prediction(features))
-    errors = _constants(regression.regression_metrics(predicted.where("is_test"), COST, "predicted_cost").first(), "test_")
+    with_weights = split.withColumns(_constants(fit.first()))
+    predicted = with_weights.withColumn("predicted_cost", regression.linear_prediction(features))
+    on_test = regression.regression_metrics(predicted.where("is_test"), COST, "predicted_cost")
+    errors = _constants(on_test.first(), prefix="test_")
 
     incomplete = orders.where(~regression.all_finite([*features, COST]))
     summary = fit.select(

@@ -62,10 +62,29 @@ class Study:
 
 STUDIES = {
     "signal": Study(
-        BAR_READERS, SignalSettings, signals.run_signal_study, "labelled_features", signals.LABELLED_EXPORT_SCHEMA, "bar_file_id"
+        readers=BAR_READERS,
+        settings_type=SignalSettings,
+        run=signals.run_signal_study,
+        table="labelled_features",
+        schema=signals.LABELLED_EXPORT_SCHEMA,
+        unit="bar_file_id",
+    ),
+    "capped": Study(
+        readers=REPORT_READERS,
+        settings_type=Limits,
+        run=allocations.run_capped_study,
+        table="weights",
+        schema=allocations.WEIGHTS_SCHEMA,
+        unit="portfolio_id",
+    ),
+    "lots": Study(
+        readers=REPORT_READERS,
+        settings_type=LotSettings,
+        run=allocations.run_lot_study,
+        table="lots",
+        schema=allocations.LOTS_SCHEMA,
+        unit="portfolio_id",
     ),
-    "capped": Study(REPORT_READERS, Limits, allocations.run_capped_study, "weights", allocations.WEIGHTS_SCHEMA, "portfolio_id"),
-    "lots": Study(REPORT_READERS, LotSettings, allocations.run_lot_study, "lots", allocations.LOTS_SCHEMA, "portfolio_id"),
 }
 
 
@@ -113,7 +132,8 @@ def load_jobs(modes: Sequence[str], settings_file: str | None, input_dir: str, o
         study, section = STUDIES[mode], dict(sections.get(mode, {}))
         if "input" not in section:
             raise SettingsError(f"The settings name no input for mode {mode}.")
-        input_path, output_path = _under(input_dir, section.pop("input")), _under(output_dir, section.pop("output", mode))
+        input_path = _under(input_dir, section.pop("input"))
+        output_path = _under(output_dir, section.pop("output", mode))
         input_format = section.pop("format", "table")
         _refuse_unknown("format", [input_format], study.readers)
         jobs.append(Job(mode, input_path, input_format, output_path, _build(study.settings_type, section)))

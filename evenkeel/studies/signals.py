@@ -6,8 +6,6 @@ its main table.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +68,9 @@ def _test_report(predicted: DataFrame, *keys: str) -> DataFrame:
     return evaluation.classification_report(predicted.where("is_test AND prediction IS NOT NULL"), keys)
 
 
-def save_labelled_features(deliveries: DataFrame, folder: str, settings: SignalSettings = SignalSettings()) -> DataFrame:
+def save_labelled_features(
+    deliveries: DataFrame, folder: str, settings: SignalSettings = SignalSettings()
+) -> DataFrame:
     """Publish the feed's ``labelled_features`` and return them as reloaded, with their types and times."""
     output = Output(deliveries.sparkSession, folder)
     return output.publish_and_reload(labelled_features=labelled_table(deliveries, settings))
@@ -97,7 +97,9 @@ def run_feature_exploration(labelled: DataFrame, folder: str) -> DataFrame:
         return saved.groupBy("symbol").agg(*[value.alias(name) for name, value in aggregates.items()])
 
     a, b = F.col("feature_a"), F.col("feature_b")
-    medians = {f"median_z_{name}": F.max(F.when(F.col("label") == label, F.col("median"))) for label, name in OUTCOMES.items()}
+    medians = {
+        f"median_z_{name}": F.max(F.when(F.col("label") == label, F.col("median"))) for label, name in OUTCOMES.items()
+    }
     extents = labelled.groupBy("symbol").agg(
         F.count("*").alias("n_rows"),
         F.min("bar_time").alias("first_time"),
@@ -113,11 +115,14 @@ def run_feature_exploration(labelled: DataFrame, folder: str) -> DataFrame:
     return extents.join(per_symbol("box_statistics", **medians), "symbol").join(links, "symbol").join(tests, "symbol")
 
 
-def fit_and_test(labelled: DataFrame, settings: SignalSettings = SignalSettings()) -> tuple[SignalModel | None, DataFrame]:
+def fit_and_test(
+    labelled: DataFrame, settings: SignalSettings = SignalSettings()
+) -> tuple[SignalModel | None, DataFrame]:
     """Fit one model on the training rows of all symbols, and give it with its scores for the test rows."""
     rows = materialize(labelled.select(*BAR_KEYS, "label", "is_test", *settings.model_inputs))
     model = classifier.fit(rows.where(~F.col("is_test")), settings)
-    return model, classifier.score(rows.where("is_test"), model).select(*BAR_KEYS, "label", *PROBABILITIES, "prediction")
+    scored = classifier.score(rows.where("is_test"), model)
+    return model, scored.select(*BAR_KEYS, "label", *PROBABILITIES, "prediction")
 
 
 def run_model_review(labelled: DataFrame, folder: str, settings: SignalSettings = SignalSettings()) -> DataFrame:
@@ -157,14 +162,17 @@ def run_tuning(deliveries: DataFrame, folder: str, settings: SignalSettings = Si
 
 
 def run_latest_scoring(
-    deliveries: DataFrame, folder: str, settings: SignalSettings = SignalSettings(), confidence: float = SIGNAL_CONFIDENCE
+    deliveries: DataFrame,
+    folder: str,
+    settings: SignalSettings = SignalSettings(),
+    confidence: float = SIGNAL_CONFIDENCE,
 ) -> DataFrame:
     """Fit on every settled row, save the ``model``, and rank all symbols by their newest complete bar.
 
     The ranking uses the model as reloaded, and is published as ``ranked_signals``.
     """
     spark = deliveries.sparkSession
-    labelled = materialize(labelled_table(deliveries, replace(settings, test_share=0.0)))
+    labelled = materialize(labelled_table(deliveries, settings))
     model = classifier.fit(labelled.where("horizon_complete"), settings)
     if model:
         model.save(spark, f"{folder}/model")
@@ -172,11 +180,15 @@ def run_latest_scoring(
     return Output(spark, folder).publish_and_reload(ranked_signals=rank_newest_bars(labelled, model, confidence))
 
 
-def rank_newest_bars(complete: DataFrame, model: SignalModel | None, confidence: float = SIGNAL_CONFIDENCE) -> DataFrame:
+def rank_newest_bars(
+    complete: DataFrame, model: SignalModel | None, confidence: float = SIGNAL_CONFIDENCE
+) -> DataFrame:
     """Score each symbol's newest complete bar and rank all symbols by the probability of a profit."""
     scored = classifier.score(latest(complete, ["symbol"], "bar_time"), model)
     scored = materialize(scored.select(*BAR_KEYS, "close_price", "z_score_200", *PROBABILITIES))
     ranked = Series.of(scored, [], [F.desc("prob_profit"), "symbol"]).numbered().rows()
     return ranked.select(
-        *scored.columns, (F.col("prob_profit") > confidence).alias("is_signal"), (F.col("row_no") + 1).alias("signal_rank")
+        *scored.columns,
+        (F.col("prob_profit") > confidence).alias("is_signal"),
+        (F.col("row_no") + 1).alias("signal_rank"),
     )

@@ -14,11 +14,34 @@ START = datetime(2023, 1, 1)
 # 02:30 on this day does not exist in the test session's time zone.
 CLOCK_CHANGE = datetime(2023, 3, 12, 2, 30)
 
-NAMES = ["", " a", "A", "a", "a ", 'say "hi"; ok', "x,y,z,w", "É", "é", "50%+b.c", "back\\slash", "#1", "\U0001f600", "\uff5e"]
+NAMES = [
+    "",
+    " a",
+    "A",
+    "a",
+    "a ",
+    'say "hi"; ok',
+    "x,y,z,w",
+    "É",
+    "é",
+    "50%+b.c",
+    "back\\slash",
+    "#1",
+    "\U0001f600",
+    "\uff5e",
+]
 
 AMOUNTS = [
     *("1.234,56", "(1.234,56)", "R$ -50,00", '"7,5"', ",5", "12.5", "-R$ 50,00", "(-5,00)", "1,234.56", "1,2,3"),
-    *("0,00005", "-0,00005", "0,000049999", "9999999999999999,99994", "9999999999999999,99995", "1" * 60, "0" * 60 + "7"),
+    *(
+        "0,00005",
+        "-0,00005",
+        "0,000049999",
+        "9999999999999999,99994",
+        "9999999999999999,99995",
+        "1" * 60,
+        "0" * 60 + "7",
+    ),
     *("−3,00", "1 250,00", "5-", ")5(", "(5", "((5))", "(\n5)", '-"4"', "-(4)", "+,5", "7,", "-.5", "1.5 x,", "1.234"),
     *("١٢", "abc", "", "  ", "\t", "-", "()", None),
 ]
@@ -57,7 +80,16 @@ def wave(rng, n_bars):
     for step in range(n_bars):
         close = round(100 + 12 * math.sin(step / 8) + rng.gauss(0, 1), 2)
         k = round(50 + 45 * math.cos(step / 8) + rng.gauss(0, 2), 2)
-        yield [close - 0.5, close + rng.random(), close - rng.random(), close, close + rng.gauss(0, 1), 100.0, k, k - rng.random()]
+        yield [
+            close - 0.5,
+            close + rng.random(),
+            close - rng.random(),
+            close,
+            close + rng.gauss(0, 1),
+            100.0,
+            k,
+            k - rng.random(),
+        ]
 
 
 def price_bars(rng):
@@ -78,7 +110,15 @@ def price_bars(rng):
         first = CLOCK_CHANGE - 205 * step if symbol == "halted" else START + timedelta(days=900 - len(bars))
         for position, bar in enumerate(bars):
             time = first + position * step
-            rows.append((next(ids), symbol, time, *bar, time + timedelta(days=rng.choice([1] * 30 + [45, 400]) if position < 600 else 1)))
+            rows.append(
+                (
+                    next(ids),
+                    symbol,
+                    time,
+                    *bar,
+                    time + timedelta(days=rng.choice([1] * 30 + [45, 400]) if position < 600 else 1),
+                )
+            )
     for row in rng.sample([row for row in rows if row[1] in ("cycle", "dirty")], 40):
         close = None if row[1] == "dirty" and row[2] < START + timedelta(days=520) else 101.5
         rows.append((next(ids), *row[1:6], close, *row[7:11], row[11] + timedelta(days=rng.choice([-300, 2, 300]))))
@@ -92,13 +132,17 @@ def price_bars(rng):
 def signal_scores(rng, bars):
     usual = [(0.2, 0.2, 0.6), (0.05, 0.4, 0.55), (0.4, 0.4, 0.2), (0.3, 0.35, 0.35), (0.0, 0.0, 1.0), (0.7, 0.2, 0.1)]
     broken = [(None, 0.5, 0.5), (0.1, NAN, 0.9), (10.0, 20.0, 70.0), (-0.1, 0.2, 0.9)]
-    targets = sorted({row[1:3] for row in bars if row[2] and row[2] > START + timedelta(days=820)}) + [("unlisted", START)]
+    targets = sorted(
+        {row[1:3] for row in bars if row[2] and row[2] > START + timedelta(days=820)}
+    ) + [("unlisted", START)]
     ids, rows = count(1), []
     for model, coverage in {"steps": 0.9, "Steps": 0.4, "é fine": 0.6, "shy": 0.2}.items():
         for symbol, time in targets * 2:
             if rng.random() < coverage:
                 fine = rng.random()
-                chances = (0.7, 0.2, 0.1) if model == "shy" else rng.choice([*usual, rng.choice(broken), (0.0, 1 - fine, fine)])
+                chances = (0.7, 0.2, 0.1) if model == "shy" else rng.choice(
+                    [*usual, rng.choice(broken), (0.0, 1 - fine, fine)]
+                )
                 rows.append((next(ids), model, symbol, time, *chances, time + timedelta(days=rng.randint(-90, 90))))
     return rows + rows[:20]
 
@@ -106,7 +150,10 @@ def signal_scores(rng, bars):
 def bar_files(rng):
     def export(header, n_bars, time_format="%Y-%m-%d", delimiter=",", keep=slice(None)):
         days = (START + timedelta(days=day, minutes=150) for day in count())
-        return [header, *[delimiter.join([next(days).strftime(time_format), *map(str, bar[keep])]) for bar in wave(rng, n_bars)]]
+        return [
+            header,
+            *[delimiter.join([next(days).strftime(time_format), *map(str, bar[keep])]) for bar in wave(rng, n_bars)],
+        ]
 
     header = "time,open,high,low,close,9_period,20_period,K,D"
     damaged = export(header, 420, "%Y-%m-%dT%H:%M:%S-03:00")
@@ -121,14 +168,23 @@ def bar_files(rng):
     damaged.append("2024-06-01,1,2")
     contents = [
         ("\ufeff" + "\r\n".join(damaged)).encode(),
-        "\n".join(["Símbolo", "", *export(" Time; HIGH ;low;close;9_period;20_period;k;d", 330, "%Y-%m-%d %H:%M:%S", ";", slice(1, None))]).encode("latin-1"),
+        "\n".join(
+            [
+                "Símbolo",
+                "",
+                *export(" Time; HIGH ;low;close;9_period;20_period;k;d", 330, "%Y-%m-%d %H:%M:%S", ";", slice(1, None)),
+            ]
+        ).encode("latin-1"),
         "\r".join(export(header + ",close", 200, "%Y-%m-%dT%H:%M:%SZ")).encode(),
         "\n".join(export(header.replace("close", "last"), 5)).encode(),
         header.encode(),
         b"",
         None,
     ]
-    return [(number, "twin" if number < 2 else f"s{number}", f"{number}.csv", content) for number, content in enumerate(contents)]
+    return [
+        (number, "twin" if number < 2 else f"s{number}", f"{number}.csv", content)
+        for number, content in enumerate(contents)
+    ]
 
 
 def trades(rng):
@@ -138,9 +194,21 @@ def trades(rng):
         opened_at = None if day is None else START + timedelta(days=day, minutes=rng.choice([0, 150, 1439]))
         delay = timedelta(hours=rng.choice([5, 48, 900]), microseconds=rng.choice([0, 1]))
         amount = None if pnl is None else Decimal(str(pnl)).quantize(Decimal("0.0001"))
-        rows.append((portfolio, strategy, opened_at, amount, rng.choice(["X", None]), rng.choice(["", "note", None]), (opened_at or START) + delay))
-
-    for portfolio, names, n_days, drift in [(1, NAMES, 240, 4), (2, "abcde", 130, 3), (3, "abcdefg", 100, -30), (4, "abc", 95, 5)]:
+        rows.append(
+            (
+                portfolio,
+                strategy,
+                opened_at,
+                amount,
+                rng.choice(["X", None]),
+                rng.choice(["", "note", None]),
+                (opened_at or START) + delay,
+            )
+        )
+
+    for portfolio, names, n_days, drift in [
+        (1, NAMES, 240, 4), (2, "abcde", 130, 3), (3, "abcdefg", 100, -30), (4, "abc", 95, 5)
+    ]:
         for name, day in product(names, range(n_days)):
             if rng.random() < 0.5:
                 add(portfolio, name, day, rng.gauss(drift, 20))
@@ -157,7 +225,9 @@ def trades(rng):
         swing = round(rng.gauss(0, 10), 2)
         for name, pnl in {"long": swing + 50 * (day == 0), "short": -swing, "steady": 2}.items():
             add(9, name, day, pnl)
-    for name, day, pnl in [("a", 0, -5), ("a", 2, 5), ("b", 5, 9), ("b", 6, -1), ("c", 7, 4), ("d", 150, None), ("d", 151, 3)]:
+    for name, day, pnl in [
+        ("a", 0, -5), ("a", 2, 5), ("b", 5, 9), ("b", 6, -1), ("c", 7, 4), ("d", 150, None), ("d", 151, 3)
+    ]:
         add(10, name, day, pnl)
     for day, pnl in enumerate(["9000000000000000.0001", "-4000000000000000.0003", "7000000000000000.0007"]):
         add(11, "huge", day, pnl)
@@ -173,7 +243,9 @@ def _strategies(ledger):
 
 def strategy_weights(rng, ledger):
     entries = [(*key, rng.choice([None, 1.0, 7.0])) for key in _strategies(ledger) if key[0] not in (4, 11)]
-    entries += [(*key, round(rng.uniform(0, 4.2), 3)) for key in _strategies(ledger) if key[0] in (1, 3, 5, 6, 7, 8, 10)]
+    entries += [
+        (*key, round(rng.uniform(0, 4.2), 3)) for key in _strategies(ledger) if key[0] in (1, 3, 5, 6, 7, 8, 10)
+    ]
     entries += [(3, name, weight) for name, weight in zip("abcde", [NAN, INF, None, -0.5, 0.001])]
     entries += [(2, name, 4.2) for name in "abcde"] + [(9, name, 0.1) for name in ("long", "short", "steady")]
     entries += [(1, "never traded", 0.01), (99, "alone", 21.0)]
@@ -184,11 +256,17 @@ def candidate_weights(rng, ledger):
     ids, rows = count(1), []
     for portfolio in [*range(1, 13), 99]:
         names = [name for owner, name in _strategies(ledger) if owner == portfolio] + ["unknown"]
-        drawn = [[rng.choice([None, -1, 0, rng.uniform(0, 21), rng.uniform(0, 21)]) for _ in names] for _ in range(90 if portfolio == 1 else 6)]
+        drawn = [
+            [rng.choice([None, -1, 0, rng.uniform(0, 21), rng.uniform(0, 21)]) for _ in names]
+            for _ in range(90 if portfolio == 1 else 6)
+        ]
         special = [[0] * len(names), [1] * len(names), [0] * (len(names) - 1) + [5], [9999.9999, 0.0001], [1, 1]]
         for weights in drawn + special + drawn[:2] * 8:
             candidate = next(ids)
-            rows += [(candidate, portfolio, name, None if w is None else round(Decimal(w), 4)) for name, w in zip(names, weights)]
+            rows += [
+                (candidate, portfolio, name, None if w is None else round(Decimal(w), 4))
+                for name, w in zip(names, weights)
+            ]
     return rows
 
 
@@ -212,20 +290,31 @@ def report_files(rng):
         return [(f"{day:%d/%m/%Y}", f"{rng.gauss(drift, 20):.2f}".replace(".", ",")) for day in days]
 
     def report(n_lines, first_day=0, drift=5):
-        return "\n".join(["Data;Ativo;Qtd.;Lucro", *[f"{day};X;1;{pnl}" for day, pnl in entries(n_lines, first_day, drift)]]).encode()
+        return "\n".join(
+            ["Data;Ativo;Qtd.;Lucro", *[f"{day};X;1;{pnl}" for day, pnl in entries(n_lines, first_day, drift)]]
+        ).encode()
 
-    one_line = [text for text in AMOUNTS + DATES if text and "\n" not in text and text not in ("01/01/1678", "31/12/2261")]
+    one_line = [
+        text for text in AMOUNTS + DATES if text and "\n" not in text and text not in ("01/01/1678", "31/12/2261")
+    ]
     sheet = ["Relatório; de; operações", "", " ESTRATÉGIA\xa0;Date;P/L;data;Resultado;resultado;"]
     sheet += [f"{quoted(rng.choice(NAMES[:12]))};x;1;{day};{pnl};2;" for day, pnl in entries(2100)]
     sheet += ["a;x;1;05/01/2023", "a;x;1;05/01/2023;1;2;;", ";;;;;;", "   ", "\t", sheet[2], "Total;;;;9,00;;"]
-    typed = ["data|diário l.", *[f"12/03/2023 02:30|{quoted(text)}" for text in one_line if "9999" not in text], *[f"{text}|1" for text in one_line if '"' not in text]]
+    typed = [
+        "data|diário l.",
+        *[f"12/03/2023 02:30|{quoted(text)}" for text in one_line if "9999" not in text],
+        *[f"{text}|1" for text in one_line if '"' not in text],
+    ]
     files = [
         (1, "master", "old.csv", "strategy,date,lucro,x\na,01/01/2023,1,\n".encode()),
         (1, "master", ".new.txt", "\r\n".join(sheet).encode("latin-1")),
         *[(1, "folder", f"{name}.csv", report(12)) for name in NAMES],
         (2, "master", "fine.csv", "strategy,date,lucro,x\na,01/01/2023,1,\n".encode()),
         (2, "master", "broken.csv", "estrategia,date,lucro,x\na,01/01/2023,1,\n".encode()),
-        *[(2, "folder", f"{name}.csv", report(25, first_day)) for name, first_day in zip("abcdef", [0, 0, 20, 90, 90, 200])],
+        *[
+            (2, "folder", f"{name}.csv", report(25, first_day))
+            for name, first_day in zip("abcdef", [0, 0, 20, 90, 90, 200])
+        ],
         (2, "folder", "a.csv.csv", report(20)),
         (2, "folder", "gone.csv", report(5)),
         (2, "folder", "gone.csv", None),
@@ -243,7 +332,9 @@ def report_files(rng):
         (5, "folder", "types.csv", b"i;f;t;e;s\n+1; 1. ;1e3;;\x20\n -2 ;.5;1.2.3;\"\";\n3;4;.;;\n"),
         *[(6, "folder", f"{name}.csv", report(20, drift=-60)) for name in "abcdef"],
     ]
-    return [(number, *file[:3], START + timedelta(days=rng.randrange(99)), file[3]) for number, file in enumerate(files)]
+    return [
+        (number, *file[:3], START + timedelta(days=rng.randrange(99)), file[3]) for number, file in enumerate(files)
+    ]
 
 
 def execution_costs(rng):
@@ -253,7 +344,8 @@ def execution_costs(rng):
             lots = 3 if portfolio == 3 else rng.randint(1, 20)
             notional = 0.1 * lots + 7 if portfolio == 4 else rng.uniform(10, 900)
             spread, hold = rng.uniform(0, 5), rng.uniform(1, 400)
-            cost = 0.1 if portfolio == 6 else 1.5 + 0.6 * lots + 0.02 * notional + 0.9 * spread - 0.004 * hold + rng.gauss(0, 0.3)
+            usual = 1.5 + 0.6 * lots + 0.02 * notional + 0.9 * spread - 0.004 * hold
+            cost = 0.1 if portfolio == 6 else usual + rng.gauss(0, 0.3)
             rows.append((portfolio, lots, notional, spread, hold, cost))
     rows += rows[:5] + [(1, None, 1.0, 1.0, 1.0, 1.0), (1, 1, NAN, 1.0, 1.0, 1.0), (7, 1, 1.0, 1.0, 1.0, -INF)]
     return [(number, *row) for number, row in enumerate(rows)]

@@ -80,7 +80,9 @@ def parse(file):
     for line_no, cells in enumerate(split):
         if line_no > header_line and lines[line_no].strip(" "):
             status = "ok" if len(cells) == len(names) else "padded" if len(cells) < len(names) else "too_long"
-            fields = None if status == "too_long" else [cell or None for cell in cells] + [None] * (len(names) - len(cells))
+            fields = None if status == "too_long" else [
+                cell or None for cell in cells
+            ] + [None] * (len(names) - len(cells))
             records.append({"line_no": line_no, "field_count": len(cells), "status": status, "fields": fields})
 
     roles = {
@@ -130,7 +132,9 @@ def trades(data_dir, layout):
             "file_id": file["file_id"],
             "line_no": record["line_no"],
             "portfolio_id": file["portfolio_id"],
-            "strategy": record["fields"][file["strategy_column"]] if layout == "master" else file["file_name"].replace(".csv", ""),
+            "strategy": record["fields"][
+                file["strategy_column"]
+            ] if layout == "master" else file["file_name"].replace(".csv", ""),
             "opened_at": trade_time(record["fields"][file["date_column"]]),
             "pnl": amount(record["fields"][file["amount_column"]]) or 0,
         }

@@ -19,9 +19,13 @@ from evenkeel.sources.tables import SCHEMAS
 def write_table(folder, name, rows):
     """Write tuples as one of the input tables."""
     with duckdb.connect() as connection:
-        connection.sql(f"CREATE TABLE shape ({SCHEMAS[name].replace('timestamp_ntz', 'timestamp').replace('binary', 'blob')})")
+        connection.sql(
+            f"CREATE TABLE shape ({SCHEMAS[name].replace('timestamp_ntz', 'timestamp').replace('binary', 'blob')})"
+        )
         schema = connection.sql("FROM shape").to_arrow_table().schema
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), f"{folder}/{name}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), f"{folder}/{name}.parquet"
+    )
 
 
 def table_rows(data_dir, name):
@@ -50,7 +54,9 @@ def published_tables(folder):
 def saved_csv(folder, name):
     """A published table as any other CSV reader sees it."""
     parts = (max(folder.glob("v*/_FINISHED")).parent / name).glob("*.csv")
-    return [row for part in sorted(parts) for row in csv.DictReader(io.StringIO(part.read_bytes().decode(), newline=""))]
+    return [
+        row for part in sorted(parts) for row in csv.DictReader(io.StringIO(part.read_bytes().decode(), newline=""))
+    ]
 
 
 def grouped(rows, *keys):
@@ -72,7 +78,11 @@ def assert_same(actual, expected, tolerance=1e-9):
     inexact = {name for row in (*actual, *expected) for name, value in row.items() if isinstance(value, float)}
 
     def exact_part(row):
-        return [(value is None, str(value) if isinstance(value, list) else value) for name, value in sorted(row.items()) if name not in inexact]
+        return [
+            (value is None, str(value) if isinstance(value, list) else value)
+            for name, value in sorted(row.items())
+            if name not in inexact
+        ]
 
     for got, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
         assert got.keys() == wanted.keys()

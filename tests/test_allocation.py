@@ -19,7 +19,7 @@ from evenkeel.sources.tables import read_table
 from evenkeel.studies.allocations import run_capped_study, run_lot_study
 from tests import plain_curves, plain_reader
 from tests.plain_curves import dominates, equity_of, line, profit, score
-from tests.support import assert_same, grouped, published_tables, rows_of, saved_csv, sql_rows
+from tests.support import assert_same, grouped, published_tables, rows_of, saved_csv, sql_rows, table_rows
 
 
 @cache
@@ -128,7 +128,9 @@ def test_studies_stop_without_a_usable_report(spark, awkward_dir, tmp_path, stud
 def test_quarterly_weights_use_only_the_past(spark, data_dir):
     result = sorted(rows_of(allocation.walk_forward_allocation(spark, data_dir)), key=lambda row: row["strategy"])
     quarters = grouped(result, "portfolio_id", "quarter_start")
-    first_days = {row["portfolio_id"]: row["trade_day"] for row in sql_rows(data_dir, "returns_matrix") if row["t"] == 0}
+    first_days = {
+        row["portfolio_id"]: row["trade_day"] for row in sql_rows(data_dir, "returns_matrix") if row["t"] == 0
+    }
     starts = [date(year, month, 1) for year in range(2020, 2030) for month in (1, 4, 7, 10)]
     for portfolio_id, (names, ticks) in ledger_matrices(data_dir).items():
         days = grouped(sql_rows(data_dir, "daily_pnl_upsert"), "portfolio_id")[portfolio_id]
@@ -184,7 +186,9 @@ def test_exact_fronts(spark, data_dir):
     for portfolio_id, (names, ticks) in ledger_matrices(data_dir).items():
         if len(names) <= 5 and can_profit(ticks):
             n_slots = 21 + len(names) - 1
-            options = np.array([np.diff([-1, *bars, n_slots]) - 1 for bars in combinations(range(n_slots), len(names) - 1)])
+            options = np.array(
+                [np.diff([-1, *bars, n_slots]) - 1 for bars in combinations(range(n_slots), len(names) - 1)]
+            )
             measured = zip(options @ ticks.sum(axis=1), line(equity_of(options, ticks))[3], options.tolist())
             front = []
             for total, r2, lots in sorted(measured, key=lambda entry: (-entry[0], -round(entry[1], 9), entry[2])):
@@ -204,7 +208,10 @@ def test_evolution_finds_nearly_all_of_the_true_front(seed):
 
 def test_portfolios_do_not_affect_each_other(spark, awkward_dir):
     trades = read_table(spark, awkward_dir, "trades")
-    everyone, alone = (DailyResults.unbroken(trading_days(rows)).histories() for rows in (trades, trades.where("portfolio_id = 1").repartition(5)))
+    everyone, alone = (
+        DailyResults.unbroken(trading_days(rows)).histories()
+        for rows in (trades, trades.where("portfolio_id = 1").repartition(5))
+    )
     for optimise in optimisers.capped_weights, lambda histories: optimisers.lot_fronts(histories, LotSettings(9)):
         assert sorted(optimise(alone).collect()) == sorted(optimise(everyone).where("portfolio_id = 1").collect())
 
@@ -251,8 +258,11 @@ def test_four_objective_fronts(spark, awkward_dir):
 
 
 def held(data_dir):
-    entries = sorted(plain_reader.table_rows(data_dir, "strategy_weights"), key=lambda row: row["weight_id"])
-    return {(row["portfolio_id"], row["strategy"]): row["weight"] if np.isfinite(row["weight"] or np.nan) else 0 for row in entries}
+    entries = sorted(table_rows(data_dir, "strategy_weights"), key=lambda row: row["weight_id"])
+    return {
+        (row["portfolio_id"], row["strategy"]): row["weight"] if np.isfinite(row["weight"] or np.nan) else 0
+        for row in entries
+    }
 
 
 def test_allocation_review(spark, data_dir, tmp_path):
@@ -264,7 +274,9 @@ def test_allocation_review(spark, data_dir, tmp_path):
         for t, pnl in enumerate(np.diff(equity, prepend=0)):
             trend = None if slope is None else intercept + slope * t
             fit = {"trend": trend, "residual": None if trend is None else equity[t] - trend}
-            expected.append({"portfolio_id": key, "trade_day": days[key, t], "t": t, "pnl": pnl, "equity": equity[t], **fit})
+            expected.append(
+                {"portfolio_id": key, "trade_day": days[key, t], "t": t, "pnl": pnl, "equity": equity[t], **fit}
+            )
     assert_same(allocation.allocation_review_report(spark, data_dir, str(tmp_path)), expected, 1e-6)
     assert published_tables(tmp_path) == {"curves", "shares", "correlations", "skipped_files"}
 

@@ -99,7 +99,9 @@ def test_saved_model_scores_the_same(spark, planted, tmp_path):
     assert SignalModel.load(spark, tmp_path) is None
     model = classifier.fit(planted, PLANTED)
     model.save(spark, tmp_path)
-    assert classifier.score(planted, SignalModel.load(spark, tmp_path)).collect() == classifier.score(planted, model).collect()
+    assert classifier.score(
+        planted, SignalModel.load(spark, tmp_path)
+    ).collect() == classifier.score(planted, model).collect()
 
 
 def test_single_label_and_no_rows(spark, planted):
@@ -113,7 +115,9 @@ def test_single_label_and_no_rows(spark, planted):
 def test_test_rows_are_never_fitted(spark, awkward_dir):
     labelled = materialize(labelled_table(read_table(spark, awkward_dir, "price_bars")))
     spoiled = labelled.withColumns({name: F.expr(f"if(is_test, 1, {name})") for name in ("label", "k")})
-    (model, _), (other, _) = (signals.fit_and_test(rows, SignalSettings(boosting=BRIEF)) for rows in (labelled, spoiled))
+    (model, _), (other, _) = (
+        signals.fit_and_test(rows, SignalSettings(boosting=BRIEF)) for rows in (labelled, spoiled)
+    )
     assert np.array_equal(model.forest.leaf, other.forest.leaf)
 
 
@@ -131,7 +135,9 @@ def test_pooled_model_beats_class_shares_and_its_review_agrees(spark, sample_dir
         for prediction in -1, 0, 1:
             cell = [row["prob_profit"] > 0.6 for row in actual if row["prediction"] == prediction]
             expected.append((names[label + 1], names[prediction + 1], len(actual), len(cell), sum(cell)))
-    assert sorted(map(tuple, models.model_review_report(spark, sample_dir, str(tmp_path)).collect())) == sorted(expected)
+    assert sorted(
+        map(tuple, models.model_review_report(spark, sample_dir, str(tmp_path)).collect())
+    ) == sorted(expected)
     commonest = Counter(row["label"] for row in split[False]).most_common(1)[0][0]
     assert sum(row["prediction"] == row["label"] for row in scored) > sum(row["label"] == commonest for row in scored)
     assert published_tables(tmp_path) == {"confusions", "probabilities", "importances", "threshold_precision"}
@@ -173,16 +179,25 @@ def test_very_long_symbols_are_fitted_across_tasks_and_on_their_own(spark, awkwa
 
 def test_walk_forward(spark, sample_dir, tmp_path):
     labelled = sorted(sql_rows(sample_dir, "labelled_features"), key=lambda row: row["bar_time"])
-    settled = [(row, later["bar_time"].year) for rows in grouped(labelled, "symbol").values() for row, later in zip(rows, rows[7:])]
+    settled = [
+        (row, later["bar_time"].year)
+        for rows in grouped(labelled, "symbol").values()
+        for row, later in zip(rows, rows[7:])
+    ]
     years = rows_of(models.walk_forward_validation(spark, sample_dir, str(tmp_path)))
     first_settled = min(year for _, year in settled)
-    assert {year["test_year"] for year in years} == {row["bar_time"].year for row in labelled if row["bar_time"].year > first_settled}
+    assert {year["test_year"] for year in years} == {
+        row["bar_time"].year for row in labelled if row["bar_time"].year > first_settled
+    }
 
     delivered = grouped(saved_csv(tmp_path, "probabilities"), "test_year")
     for year in years:
         training = [row for row, known_in in settled if known_in < year["test_year"]]
         test = [row for row in labelled if row["bar_time"].year == year["test_year"]]
-        scores = [{name: float(row[name]) for name in PROBABILITIES} | {"label": int(row["label"])} for row in delivered[str(year["test_year"])]]
+        scores = [
+            {name: float(row[name]) for name in PROBABILITIES} | {"label": int(row["label"])}
+            for row in delivered[str(year["test_year"])]
+        ]
         assert (year["train_rows"], year["test_rows"]) == (len(training), len(test))
         assert year["baseline_log_loss"] == pytest.approx(baseline_log_loss(training, test))
         assert year["log_loss"] == pytest.approx(log_loss(scores))
@@ -196,27 +211,38 @@ def test_tuning_refits_the_trial_that_validates_best(spark, awkward_dir):
     best, *others = trials.orderBy("trial_rank").collect()
     assert len(others) == 7
     assert (best.learning_rate, best.rounds) == (0.4, 8)
-    assert all(best.validation_log_loss <= trial.validation_log_loss and trial.test_log_loss is None for trial in others)
+    assert all(
+        best.validation_log_loss <= trial.validation_log_loss and trial.test_log_loss is None for trial in others
+    )
     assert (len(model.forest.leaf), model.forest.depth) == (best.rounds, best.depth)
     assert model.train_rows + best.test_rows == labelled.rows().count()
 
 
 def test_newest_bars_are_ranked_by_the_saved_model(spark, awkward_dir, tmp_path):
-    ranked = sorted(rows_of(models.latest_bar_scoring(spark, awkward_dir, str(tmp_path))), key=lambda row: row["signal_rank"])
+    ranked = sorted(
+        rows_of(models.latest_bar_scoring(spark, awkward_dir, str(tmp_path))), key=lambda row: row["signal_rank"]
+    )
     labelled, model = sql_rows(awkward_dir, "labelled_features"), SignalModel.load(spark, tmp_path / "model")
     assert model.train_rows == sum(row["horizon_complete"] for row in labelled)
 
     newest = [max(rows, key=lambda row: row["bar_time"]) for rows in grouped(labelled, "symbol").values()]
     chances = model.forest.probabilities(np.array([[row[name] for row in newest] for name in model.inputs])).T
-    scored = sorted((row | dict(zip(PROBABILITIES, own)) for row, own in zip(newest, chances)), key=lambda row: (-row["prob_profit"], row["symbol"]))
-    expected = [row | {"is_signal": row["prob_profit"] > 0.55, "signal_rank": rank} for rank, row in enumerate(scored, 1)]
+    scored = sorted(
+        (row | dict(zip(PROBABILITIES, own)) for row, own in zip(newest, chances)),
+        key=lambda row: (-row["prob_profit"], row["symbol"]),
+    )
+    expected = [
+        row | {"is_signal": row["prob_profit"] > 0.55, "signal_rank": rank} for rank, row in enumerate(scored, 1)
+    ]
     assert_same(ranked, only(expected, *ranked[0]))
 
 
 def test_signal_study(spark, data_dir, tmp_path):
     # Each file is turned into a symbol of a feed, with its line number as the time, to reuse the SQL.
     bars, feed = plain_reader.bars(data_dir), []
-    with_open = {file["bar_file_id"] for file in plain_reader.files(data_dir, "bar_files") if "open" in file["column_names"]}
+    with_open = {
+        file["bar_file_id"] for file in plain_reader.files(data_dir, "bar_files") if "open" in file["column_names"]
+    }
     for number, bar in enumerate(bars):
         is_dropped = bar["bar_time"] is None or (bar["bar_file_id"] in with_open and bar["open_price"] is None)
         values = [None if is_dropped else 1.0, *[bar[name] for name in BAR_VALUES[1:]]]

@@ -15,11 +15,17 @@ from tests.support import assert_same, grouped, rows_of, saved_csv, table_rows
 
 def complete_orders(data_dir):
     columns = (*COST_FEATURES, "total_cost")
-    return [row for row in table_rows(data_dir, "execution_costs") if all(row[name] is not None and math.isfinite(row[name]) for name in columns)]
+    return [
+        row
+        for row in table_rows(data_dir, "execution_costs")
+        if all(row[name] is not None and math.isfinite(row[name]) for name in columns)
+    ]
 
 
 def design(orders):
-    return np.array([[1, *[row[name] for name in COST_FEATURES]] for row in orders], float), np.array([row["total_cost"] for row in orders])
+    return np.array(
+        [[1, *[row[name] for name in COST_FEATURES]] for row in orders], float
+    ), np.array([row["total_cost"] for row in orders])
 
 
 def least_squares(orders):
@@ -44,7 +50,10 @@ def test_model_per_portfolio(spark, data_dir):
         weights, (x, y) = least_squares(orders), design(orders)
         fit = dict.fromkeys(["intercept", *[f"w_{name}" for name in COST_FEATURES], "mae", "formula"])
         if weights is not None:
-            template = "cost = {:z.4f} + ({:z.4f} * lots) + ({:z.4f} * notional_k) + ({:z.4f} * spread_bps) + ({:z.4f} * hold_minutes)"
+            template = (
+                "cost = {:z.4f} + ({:z.4f} * lots) + ({:z.4f} * notional_k)"
+                " + ({:z.4f} * spread_bps) + ({:z.4f} * hold_minutes)"
+            )
             fit = dict(zip(fit, [*weights, np.abs(y - x @ weights).mean(), template.format(*weights)]))
         expected.append({"portfolio_id": portfolio_id, "n_orders": len(orders), **fit})
     assert_same(costs.cost_formula_by_portfolio(spark, data_dir), expected, 1e-7)
@@ -61,7 +70,13 @@ def test_study(spark, data_dir, tmp_path):
     errors = (y - predicted)[is_test]
     measures = {"test_mae": np.abs(errors).mean(), "test_r2": 1 - (errors**2).mean() / y[is_test].var()}
     expected = [
-        {"cost_id": row["cost_id"], "total_cost": row["total_cost"], "is_test": test, "predicted_cost": cost, **measures}
+        {
+            "cost_id": row["cost_id"],
+            "total_cost": row["total_cost"],
+            "is_test": test,
+            "predicted_cost": cost,
+            **measures,
+        }
         for row, test, cost in zip(orders, is_test, predicted)
     ]
     assert_same(result, expected)

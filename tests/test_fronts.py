@@ -27,7 +27,9 @@ def layered(rows, aims):
             return 1 + max((layer(other) for other in points if dominates(other, point)), default=0)
 
         for row in sorted(own, key=aims, reverse=True):
-            result.append(row | {"layer": layer(aims(row)), "dominated_by": sum(dominates(p, aims(row)) for p in points)})
+            result.append(
+                row | {"layer": layer(aims(row)), "dominated_by": sum(dominates(p, aims(row)) for p in points)}
+            )
     return result
 
 
@@ -42,12 +44,18 @@ def points():
         [(1, 1, 1)] * 50 + [(0, 2, 0), (0, 1, 1)],
         [(0, 0, 0)],
     ]
-    rows = [(portfolio_id, number, *point) for portfolio_id, shape in enumerate(shapes) for number, point in enumerate(shape)]
+    rows = [
+        (portfolio_id, number, *point)
+        for portfolio_id, shape in enumerate(shapes)
+        for number, point in enumerate(shape)
+    ]
     return [dict(zip(["portfolio_id", "candidate_id", *"abc"], row)) for row in rows]
 
 
 def as_table(spark, points):
-    return small_table(spark, [row.values() for row in points], "portfolio_id bigint, candidate_id bigint, a int, b int, c int")
+    return small_table(
+        spark, [row.values() for row in points], "portfolio_id bigint, candidate_id bigint, a int, b int, c int"
+    )
 
 
 def test_layers_of_candidates(spark, data_dir):
@@ -65,7 +73,10 @@ def test_layers_of_large_portfolios(spark, points, tiny_groups, strip_points):
 
 def test_fronts_of_large_portfolios(spark, points, tiny_groups):
     def front(aims):
-        return only([row for row in layered(points, lambda row: tuple(row[aim] for aim in aims)) if row["layer"] == 1], *points[0])
+        return only(
+            [row for row in layered(points, lambda row: tuple(row[aim] for aim in aims)) if row["layer"] == 1],
+            *points[0],
+        )
 
     table = as_table(spark, points)
     assert_same(mark_front(table, F.col("a"), F.col("b")).rows().where("on_front").select(*table.columns), front("ab"))
@@ -77,7 +88,9 @@ def test_fronts_of_large_portfolios(spark, points, tiny_groups):
     [([1, 2, 5], [3, 5, 13]), ([1, 1, 1], [7, 7, 7]), ([1, 1, 1, 1], [5, 5, 5, 6]), ([0, None, -1], [None] * 3)],
 )
 def test_whole_lots_worked_by_hand(spark, weights, lots):
-    proposal = small_table(spark, [(1, 1, name, weight) for name, weight in zip("abcd", weights)], SCHEMAS["candidate_weights"])
+    proposal = small_table(
+        spark, [(1, 1, name, weight) for name, weight in zip("abcd", weights)], SCHEMAS["candidate_weights"]
+    )
     assert [row.lots for row in whole_lots(proposal).orderBy("strategy").collect()] == lots
 
 

@@ -28,7 +28,12 @@ TRADE = "portfolio_id bigint, strategy string, opened_at timestamp_ntz, pnl deci
 
 
 def apply(spark, function, texts):
-    return [row[0] for row in small_table(spark, [(text,) for text in texts], "text string").select(function(F.col("text"))).collect()]
+    return [
+        row[0]
+        for row in small_table(
+            spark, [(text,) for text in texts], "text string"
+        ).select(function(F.col("text"))).collect()
+    ]
 
 
 def test_amounts_worked_by_hand(spark):
@@ -45,7 +50,15 @@ def test_any_amount_text(spark, texts):
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.from_regex(r"[0-3]?[0129][/.-][01]?[0-3][/-][12][0269][0-9]{2}([ T][0-2][34]:[056]0(:[56]9)?)?", fullmatch=True), min_size=40, max_size=40))
+@given(
+    st.lists(
+        st.from_regex(
+            r"[0-3]?[0129][/.-][01]?[0-3][/-][12][0269][0-9]{2}([ T][0-2][34]:[056]0(:[56]9)?)?", fullmatch=True
+        ),
+        min_size=40,
+        max_size=40,
+    )
+)
 def test_any_date_text(spark, texts):
     assert apply(spark, parse_trade_time, texts) == [plain_reader.trade_time(text) for text in texts]
 
@@ -62,7 +75,9 @@ def test_dialects_and_roles(spark, data_dir):
 
 
 def test_records(spark, data_dir):
-    expected = [{"file_id": file["file_id"], **record} for file in plain_reader.files(data_dir) for record in file["records"]]
+    expected = [
+        {"file_id": file["file_id"], **record} for file in plain_reader.files(data_dir) for record in file["records"]
+    ]
     assert_same(ingest.report_records(spark, data_dir), expected)
 
 
@@ -84,11 +99,15 @@ def test_schema_audit(spark, data_dir, query, table, key):
             values = [record["fields"][column_no] for record in file["records"] if record["fields"]]
             filled = [value for value in values if value is not None]
             counts = {"n_records": len(values), "n_filled": len(filled), "inferred_type": type_of(filled)}
-            expected.append({key: file[key], "column_no": column_no, "column_name": name, **counts, "first_values": values[:3]})
+            expected.append(
+                {key: file[key], "column_no": column_no, "column_name": name, **counts, "first_values": values[:3]}
+            )
     assert_same(query(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("query", "layout"), [(ingest.master_sheet_ingest, "master"), (ingest.strategy_folder_ingest, "folder")])
+@pytest.mark.parametrize(
+    ("query", "layout"), [(ingest.master_sheet_ingest, "master"), (ingest.strategy_folder_ingest, "folder")]
+)
 def test_ingest_accounts_for_every_file_and_line(spark, data_dir, tmp_path, query, layout):
     assert_same(query(spark, data_dir, str(tmp_path)), plain_reader.trades(data_dir, layout))
 
@@ -101,16 +120,25 @@ def test_ingest_accounts_for_every_file_and_line(spark, data_dir, tmp_path, quer
     ]
     assert_same(saved.read("dropped_lines", "file_id bigint, line_no int, reason string"), dropped)
     used = {file["file_id"] for file in current if file["status"] == "ok"}
-    skipped = [file for file in plain_reader.files(data_dir) if file["layout"] == layout and file["file_id"] not in used]
+    skipped = [
+        file for file in plain_reader.files(data_dir) if file["layout"] == layout and file["file_id"] not in used
+    ]
     assert_same(saved.read("skipped_files", "file_id bigint"), only(skipped, "file_id"))
 
 
 def test_skipped_files_say_why(spark, awkward_dir):
-    skipped = {(row["file_name"], row["reason"]): row for row in rows_of(ingest.skipped_report_files(spark, awkward_dir))}
+    skipped = {
+        (row["file_name"], row["reason"]): row for row in rows_of(ingest.skipped_report_files(spark, awkward_dir))
+    }
     assert skipped["broken.csv", "no_strategy"]["columns_found"] == "estrategia, date, lucro, x"
     assert {("fine.csv", "replaced"), ("up.CSV", "not_a_report"), ("no date.csv", "no_date")} <= skipped.keys()
 
 
+def test_dropped_lines_keep_their_text(spark, awkward_dir):
+    dropped = {(row["line"], row["reason"]) for row in rows_of(ingest.dropped_report_lines(spark, awkward_dir))}
+    assert {("Total;;;;9,00;;", "bad_date"), ("a;x;1;05/01/2023;1;2;;", "too_long")} <= dropped
+
+
 def test_report_matrix(spark, data_dir, tmp_path):
     expected = plain_reader.preferred_matrix(data_dir)
     assert_same(ingest.report_returns_matrix(spark, data_dir, str(tmp_path)), expected)
@@ -138,7 +166,12 @@ def test_line_accounting(spark, data_dir, tmp_path):
 
 def test_reconciliation(spark, data_dir):
     sheets, folders = (
-        grouped([trade | {"day": trade["opened_at"].date()} for trade in plain_reader.trades(data_dir, layout)], "portfolio_id", "strategy", "day")
+        grouped(
+            [trade | {"day": trade["opened_at"].date()} for trade in plain_reader.trades(data_dir, layout)],
+            "portfolio_id",
+            "strategy",
+            "day",
+        )
         for layout in ("master", "folder")
     )
     in_both = {key[0] for key in sheets} & {key[0] for key in folders}
@@ -160,7 +193,9 @@ def test_chart_exports(spark, data_dir):
 
 def test_skipped_exports_name_their_missing_columns(spark, awkward_dir, tmp_path):
     ingest.bar_file_ingest(spark, awkward_dir, str(tmp_path))
-    skipped = dict(Output(spark, tmp_path).read("skipped_files", "bar_file_id bigint, missing_columns string").collect())
+    skipped = dict(
+        Output(spark, tmp_path).read("skipped_files", "bar_file_id bigint, missing_columns string").collect()
+    )
     assert skipped.keys() == {3, 5, 6}
     assert skipped[3] == "close"
 
@@ -168,12 +203,19 @@ def test_skipped_exports_name_their_missing_columns(spark, awkward_dir, tmp_path
 def test_compiled_sheets_read_back_unchanged(spark, data_dir, tmp_path):
     by_strategy = grouped(plain_reader.trades(data_dir, "folder"), "portfolio_id", "strategy")
     expected = [
-        (*key, len(own), sum(trade["pnl"] for trade in own), *[end(trade["opened_at"] for trade in own) for end in (min, max)])
+        (
+            *key,
+            len(own),
+            sum(trade["pnl"] for trade in own),
+            *[end(trade["opened_at"] for trade in own) for end in (min, max)],
+        )
         for key, own in by_strategy.items()
     ]
     assert sorted(map(tuple, ingest.compile_master_sheet(spark, data_dir, str(tmp_path)).collect())) == sorted(expected)
 
-    sheets = [plain_reader.parse({"layout": "master", "file_bytes": path.read_bytes()}) for path in tmp_path.rglob("*.csv")]
+    sheets = [
+        plain_reader.parse({"layout": "master", "file_bytes": path.read_bytes()}) for path in tmp_path.rglob("*.csv")
+    ]
     assert len(sheets) == len({portfolio_id for portfolio_id, _ in by_strategy})
     assert {plain_reader.outcome(sheet, record) for sheet in sheets for record in sheet["records"]} == {"kept"}
 
@@ -213,11 +255,15 @@ def test_folders_skip_the_days_between_spans_and_sheets_do_not(spark, tmp_path):
     (tmp_path / "7/strategies").mkdir(parents=True)
     (tmp_path / "8").mkdir()
     for name, days in spans.items():
-        (tmp_path / f"7/strategies/{name}.csv").write_text("data;lucro\n" + "".join(f"{day}/03/2024;1\n" for day in days))
+        (tmp_path / f"7/strategies/{name}.csv").write_text(
+            "data;lucro\n" + "".join(f"{day}/03/2024;1\n" for day in days)
+        )
     rows = [f"{name};{day}/03/2024;1\n" for name, days in spans.items() for day in days]
     (tmp_path / "8/master.csv").write_text("strategy;data;lucro\n" + "".join(rows), encoding="utf-8")
 
-    matrix = grouped(rows_of(daily_results(raw_files.read_portfolio_tree(spark, str(tmp_path))).matrix()), "portfolio_id", "strategy")
+    matrix = grouped(
+        rows_of(daily_results(raw_files.read_portfolio_tree(spark, str(tmp_path))).matrix()), "portfolio_id", "strategy"
+    )
     assert sorted(row["trade_day"].day for row in matrix[7, "50% a+b"]) == [13, 14, 15, 18, 19]
     assert sorted(row["trade_day"].day for row in matrix[8, "50% a+b"]) == list(range(13, 20))
     assert raw_files.read_strategy_folder(spark, str(tmp_path / "7/strategies")).count() == 2

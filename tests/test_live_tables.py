@@ -11,6 +11,7 @@ from evenkeel.operators.labels import PROBABILITIES, labelled_table
 from evenkeel.operators.rows import small_table
 from evenkeel.operators.weights import held_weights
 from evenkeel.plans import live
+from evenkeel.settings import Boosting, SignalSettings
 from evenkeel.sources.stored_table import StoredTable
 from evenkeel.sources.tables import SCHEMAS, read_table
 from evenkeel.streaming import bars, feeds, ledger
@@ -41,7 +42,10 @@ def test_bars_in_scrambled_and_repeated_loads(spark, awkward_dir, tmp_path, tabl
 
 def deliveries(spark, first_id, closes):
     start = datetime(2024, 1, 1)
-    rows = [(first_id + day, "x", start + timedelta(days=day), 1.0, 1.0, 1.0, close, 1.0, 1.0, 1.0, 1.0, start) for day, close in closes.items()]
+    rows = [
+        (first_id + day, "x", start + timedelta(days=day), 1.0, 1.0, 1.0, close, 1.0, 1.0, 1.0, 1.0, start)
+        for day, close in closes.items()
+    ]
     return small_table(spark, rows, SCHEMAS["price_bars"])
 
 
@@ -87,7 +91,9 @@ def test_report_stream(spark, data_dir):
         (portfolio_id, layout, strategy, file_id, len(own), sum(trade["pnl"] for trade in own))
         + tuple(end(trade["opened_at"].date() for trade in own) for end in (min, max))
         for layout in ("master", "folder")
-        for (portfolio_id, strategy, file_id), own in grouped(plain_reader.trades(data_dir, layout), "portfolio_id", "strategy", "file_id").items()
+        for (portfolio_id, strategy, file_id), own in grouped(
+            plain_reader.trades(data_dir, layout), "portfolio_id", "strategy", "file_id"
+        ).items()
     ]
     assert sorted(map(tuple, live.stream_report_ingest(spark, data_dir).collect())) == sorted(expected)
 
@@ -99,6 +105,14 @@ def test_streamed_scores_equal_those_of_one_pass(spark, awkward_dir):
     assert_same(live.stream_signal_scoring(spark, awkward_dir), expected)
 
 
+def test_restart_keeps_the_model_that_the_scores_began_with(spark, tmp_path):
+    rows = small_table(spark, [(1.0, 1), (2.0, -1)], "k double, label int")
+    for rounds in 1, 2:
+        model = classifier.fit(rows, SignalSettings(boosting=Boosting(rounds), model_inputs=("k",)))
+        model.save(spark, tmp_path / "model")
+        assert len(bars.LiveScores(spark, tmp_path / "store", tmp_path / "model").model.forest.leaf) == 1
+
+
 def stream_with_stops(spark, data_dir, folder, open_table, monkeypatch, *sources):
     """Stream the tables in two random batches, and stop right after every commit that the second makes."""
     inboxes = {name: str(folder / "inbox" / name) for name in sources}
@@ -115,7 +129,9 @@ def stream_with_stops(spark, data_dir, folder, open_table, monkeypatch, *sources
     monkeypatch.setattr(StoredTable, "commit", commit_and_stop)
     for n_stops in range(6):
         try:
-            feeds.follow(feeds.read_inboxes(spark, inboxes, max_files=1), open_table(), str(folder / "checkpoint")).awaitTermination()
+            feeds.follow(
+                feeds.read_inboxes(spark, inboxes, max_files=1), open_table(), str(folder / "checkpoint")
+            ).awaitTermination()
         except StreamingQueryException as error:
             assert "stopped on purpose" in str(error)
         else:
@@ -126,28 +142,42 @@ def stream_with_stops(spark, data_dir, folder, open_table, monkeypatch, *sources
 
 def test_equity_monitor_resumes(spark, awkward_dir, tmp_path, monkeypatch):
     weights = held_weights(read_table(spark, awkward_dir, "strategy_weights"))
-    table = stream_with_stops(spark, awkward_dir, tmp_path, lambda: ledger.EquityMonitor(spark, tmp_path, weights), monkeypatch, "trades")
+    table = stream_with_stops(
+        spark, awkward_dir, tmp_path, lambda: ledger.EquityMonitor(spark, tmp_path, weights), monkeypatch, "trades"
+    )
     assert_same(table.read(), sql_rows(awkward_dir, "stream_equity_monitor"), 1e-6)
     assert_same(table.days.read(), sql_rows(awkward_dir, "daily_pnl_upsert"))
 
 
 def test_sheet_ledger_resumes(spark, awkward_dir, tmp_path, monkeypatch):
-    table = stream_with_stops(spark, awkward_dir, tmp_path, lambda: ledger.SheetLedger(spark, tmp_path), monkeypatch, "sheet_rows")
+    table = stream_with_stops(
+        spark, awkward_dir, tmp_path, lambda: ledger.SheetLedger(spark, tmp_path), monkeypatch, "sheet_rows"
+    )
     expected = sql_rows(awkward_dir, "stream_daily_pnl")
     assert_same(table.read(), expected)
-    assert table.quarantine.read().count() + sum(day["n_trades"] for day in expected) == len(table_rows(awkward_dir, "sheet_rows"))
+    assert table.quarantine.read().count() + sum(day["n_trades"] for day in expected) == len(
+        table_rows(awkward_dir, "sheet_rows")
+    )
 
 
 def test_signal_precision_resumes(spark, awkward_dir, tmp_path, monkeypatch):
-    table = stream_with_stops(spark, awkward_dir, tmp_path, lambda: LivePrecision(spark, tmp_path), monkeypatch, "signal_scores", "price_bars")
+    table = stream_with_stops(
+        spark, awkward_dir, tmp_path, lambda: LivePrecision(spark, tmp_path), monkeypatch, "signal_scores", "price_bars"
+    )
     assert_same(table.read(), sql_rows(awkward_dir, "stream_signal_precision"))
 
 
 def test_report_ledger_resumes(spark, awkward_dir, tmp_path, monkeypatch):
-    table = stream_with_stops(spark, awkward_dir, tmp_path, lambda: ledger.ReportLedger(spark, tmp_path), monkeypatch, "report_files")
+    table = stream_with_stops(
+        spark, awkward_dir, tmp_path, lambda: ledger.ReportLedger(spark, tmp_path), monkeypatch, "report_files"
+    )
     layouts = ("master", "folder")
-    assert_same(table.read(), [trade | {"layout": name} for name in layouts for trade in plain_reader.trades(awkward_dir, name)])
-    unusable = [file for name in layouts for file in plain_reader.current_files(awkward_dir, name) if file["status"] != "ok"]
+    assert_same(
+        table.read(), [trade | {"layout": name} for name in layouts for trade in plain_reader.trades(awkward_dir, name)]
+    )
+    unusable = [
+        file for name in layouts for file in plain_reader.current_files(awkward_dir, name) if file["status"] != "ok"
+    ]
     assert_same(table.unusable_files().select("file_id", "status"), only(unusable, "file_id", "status"))
 
 

@@ -8,9 +8,11 @@ from evenkeel.__main__ import main
 from evenkeel.errors import SettingsError
 from evenkeel.plans import allocation, catalog, models
 from evenkeel.settings import Limits, LotSettings, SignalSettings
+from evenkeel.sources.tables import read_table
+from evenkeel.streaming.catalog import LIVE_TABLES
 from evenkeel.studies import runner
 from tests import plain_reader
-from tests.support import grouped, saved_csv, table_rows
+from tests.support import assert_same, grouped, saved_csv, sql_rows, table_rows
 
 SETTINGS = """
 [signal]
@@ -82,7 +84,9 @@ def test_restart_skips_finished_modes_and_redoes_the_unfinished_one(spark, works
 
     outcomes = list(runner.run_jobs(spark, jobs, progress))
     assert [outcome.status for outcome in outcomes] == ["skipped", "no_input", "ran"]
-    assert sorted(map(tuple, runner.summarise(spark, outcomes).collect())) == [("capped", 6, 1, 0), ("lots", 0, 0, 0), ("signal", 131, 1, 0)]
+    assert sorted(map(tuple, runner.summarise(spark, outcomes).collect())) == [
+        ("capped", 6, 1, 0), ("lots", 0, 0, 0), ("signal", 131, 1, 0)
+    ]
     assert {row["label"] for row in saved_csv(workspace / "out/signal", "labelled_features")} == {"0"}
     assert [outcome.status for outcome in runner.run_jobs(spark, jobs[:1], progress)] == ["ran"]
 
@@ -108,9 +112,22 @@ def test_command_line(spark, workspace, awkward_dir, capsys, monkeypatch):
     monkeypatch.setattr("evenkeel.__main__.build_session", lambda: spark)
     folders = ["--input-dir", str(workspace), "--output-dir", str(workspace / "out")]
     assert main(["run", "capped", "--settings", str(workspace / "settings.toml"), *folders]) == 0
-    assert sum(float(row["optimal_weight"]) for row in saved_csv(workspace / "out/weights", "weights")) == pytest.approx(10)
+    assert sum(
+        float(row["optimal_weight"]) for row in saved_csv(workspace / "out/weights", "weights")
+    ) == pytest.approx(10)
     assert main(["inspect", str(workspace / "charts")]) == main(["list"]) == 0
     assert main(["query", "linear_cost_model", "--data-dir", awkward_dir]) == 0
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("capped: ran", "20_period", "spread_bps", *catalog.queries()))
     assert main(["run", "nonsense", *folders]) == main(["query", "nonsense", "--data-dir", awkward_dir]) == 2
+
+
+def test_following_an_inbox_from_the_command_line(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("evenkeel.__main__.build_session", lambda: spark)
+    inbox, store = str(tmp_path / "inbox"), str(tmp_path / "store")
+    for name in "trades", "strategy_weights":
+        read_table(spark, awkward_dir, name).write.parquet(f"{inbox}/{name}")
+    for _ in range(2):
+        assert main(["follow", "equity", "--inbox", inbox, "--store", store]) == 0
+    _, open_table = LIVE_TABLES["equity"]
+    assert_same(open_table(spark, store, inbox).read(), sql_rows(awkward_dir, "stream_equity_monitor"), 1e-6)

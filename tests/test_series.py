@@ -49,7 +49,9 @@ def test_every_step_equals_a_plain_window(rows, monkeypatch, keys, most_listed):
 
 def test_no_window_holds_more_than_a_piece_and_its_neighbours(rows):
     def count_window(rows, window):
-        return rows.withColumn("held", F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        return rows.withColumn(
+            "held", F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        )
 
     counted = Series.of(rows, ["key"], ["at"]).sliding(count_window, before=2, after=1).rows()
     assert counted.agg(F.max("held")).first()[0] == 12 + 2 + 1

@@ -42,9 +42,17 @@ def test_near_copies_are_found(spark, data_dir):
 def test_crowds_of_copies_and_pairs_near_the_threshold(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(3, 10, 600).round()
-    shapes = [base * rng.integers(1, 9) for _ in range(30)] + [base + rng.normal(0, 3.2, 600).round() for _ in range(40)]
-    shapes += [rng.normal(50, 10, 600).round() for _ in range(20)] + [np.full(600, 7.0), base * (np.arange(600) < 19)] * 2
-    rows = [(no % 60, f"s{no}", date(2023, 1, 1) + timedelta(days=t), Decimal(pnl)) for no, shape in enumerate(shapes) for t, pnl in enumerate(shape)]
+    shapes = [base * rng.integers(1, 9) for _ in range(30)] + [
+        base + rng.normal(0, 3.2, 600).round() for _ in range(40)
+    ]
+    shapes += [
+        rng.normal(50, 10, 600).round() for _ in range(20)
+    ] + [np.full(600, 7.0), base * (np.arange(600) < 19)] * 2
+    rows = [
+        (no % 60, f"s{no}", date(2023, 1, 1) + timedelta(days=t), Decimal(pnl))
+        for no, shape in enumerate(shapes)
+        for t, pnl in enumerate(shape)
+    ]
     days = small_table(spark, rows, "portfolio_id bigint, strategy string, trade_day date, pnl decimal(38,4)")
     check_pairs(similar_strategies(days, tile_strategies=8), rows_of(days))
 

@@ -24,14 +24,16 @@ def failing(rows):
 
 
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
-    names = [*NAMES, None, "two\nlines", "cr\rlf\r\n", '"', '""', "\\N", "null", "﻿marked", "\t", "\x00"]
+    names = [*NAMES, None, "two\nlines", "cr\rlf\r\n", '"', '""', "\\N", "null", "\ufeffmarked", "\t", "\x00"]
     numbers = [0.1 + 0.2, 5e-324, 1.7e308, math.nan, math.inf, -math.inf, None]
     times = [CLOCK_CHANGE, datetime(1678, 1, 1, 0, 0, 0, 1), datetime(9999, 12, 31, 23, 59, 59, 999999), None]
     rows = [
         (name, no, numbers[no % 7], times[no % 4], date(2024, 2, 29), Decimal("-0.0001"), no % 2 == 0)
         for no, name in enumerate(names)
     ]
-    table = small_table(spark, rows, "name string, no int, x double, at timestamp_ntz, day date, pnl decimal(38,4), flag boolean")
+    table = small_table(
+        spark, rows, "name string, no int, x double, at timestamp_ntz, day date, pnl decimal(38,4), flag boolean"
+    )
     assert_same(Output(spark, tmp_path / "not/yet/there").publish_and_reload(table=table), table)
 
 
