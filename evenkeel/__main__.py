@@ -12,6 +12,7 @@ from evenkeel.errors import CheckFailed, NoUsableInput, SettingsError
 from evenkeel.plans import catalog
 from evenkeel.runtime import build_session
 from evenkeel.sources.delimited import audit_schemas
+from evenkeel.sources.outputs import CSV_DIALECT
 from evenkeel.streaming import feeds
 from evenkeel.streaming.catalog import LIVE_TABLES
 from evenkeel.studies import runner
@@ -23,6 +24,8 @@ def run_studies(arguments: argparse.Namespace) -> int:
     outcomes = list(runner.run_jobs(spark, jobs, f"{arguments.output_dir}/progress"))
     for outcome in outcomes:
         print(f"{outcome.job.mode}: {outcome.status}" + (f", saved in {outcome.path}" if outcome.path else ""))
+        if outcome.path:
+            spark.read.options(**CSV_DIALECT).csv(f"{outcome.path}/{outcome.job.study.report}").show(arguments.rows, 40)
     runner.summarise(spark, outcomes).show()
     return int(any(outcome.path is None for outcome in outcomes))
 
@@ -70,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--settings", help="a TOML file; by default the packaged studies.toml")
     run.add_argument("--input-dir", default=".", help="where relative input paths start")
     run.add_argument("--output-dir", required=True, help="where relative output paths start and progress is kept")
+    run.add_argument("--rows", type=int, default=30, help="how many rows of each mode's report to print")
     run.set_defaults(command=run_studies)
 
     query = commands.add_parser("query", help="run one query over a folder of tables")

@@ -19,7 +19,6 @@ HEADER_MIN_SEPARATORS = 3
 DELIMITERS = (",", ";", "\t", "|")
 
 BYTE_ORDER_MARK = "\ufeff"
-LINE_BREAK = r"\r\n|\r|\n"
 
 # A quoted or a bare field after its delimiter, written here for the semicolon.
 FIELD = r';(?:"((?:[^"]++|"")*+)"(?=;|\z)|([^;]*+))'
@@ -38,7 +37,9 @@ def decode_lines(content: Column, charset: Column) -> Column:
         .when(utf8.startswith(BYTE_ORDER_MARK), F.substr(utf8, F.lit(2)))
         .otherwise(utf8)
     )
-    return F.split(text, LINE_BREAK)
+    for line_break in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_break), F.lit("\n"))
+    return F.split(text, "\n")
 
 
 def _occurrences(line: Column, character: str) -> Column:
@@ -61,7 +62,10 @@ def delimiter_of(header: Column) -> Column:
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
-    """The fields of one line. Quoted fields may hold delimiters and doubled quotes."""
+    """The fields of one line. Quoted fields may hold delimiters and doubled quotes.
+
+    Quotes that do not enclose a whole field protect nothing, so a stray one cannot swallow the line.
+    """
     escaped = F.concat(F.lit("\\"), delimiter)
     # A line holds no line break, so one can stand for each delimiter that lies outside quotes.
     field = F.replace(F.lit(FIELD), F.lit(";"), escaped)

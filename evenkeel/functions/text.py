@@ -13,13 +13,13 @@ LOSS_BRACKETS = r"\([^()]*\)"
 
 # Trade dates: day first or ISO, with an optional time, in the years 1678 to 2261.
 YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
-TIME_OF_DAY = r"[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
-TRADE_TIME = rf"\A(?:\d\d?([/.-])\d\d?\1{YEAR}|{YEAR}-\d\d-\d\d)(?:{TIME_OF_DAY})?\z"
+CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
+TRADE_TIME = rf"\A(?:\d\d?([/.-])\d\d?\1{YEAR}|{YEAR}-\d\d-\d\d)(?:[ T]{CLOCK}(?::[0-5]\d)?)?\z"
 DAY_FIRST_DATE = r"\A(\d\d?)([/.-])(\d\d?)\2(\d{4})"
 
 # Chart exports: ISO times with an optional offset, and numbers with a decimal point.
-BAR_TIME = r"\A(\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?)(?:Z|[-+]\d\d:[0-5]\d)?\z"
-UTC_OFFSET = r"[-+]\d\d:\d\d\z"
+BAR_TIME = rf"\A(?!0000)(\d{{4}}-\d\d-\d\d(?:[ T]{CLOCK}:[0-5]\d)?)(?:Z|[-+]{CLOCK})?\z"
+UTC_OFFSET = rf"[-+]{CLOCK}\z"
 PLAIN_NUMBER = r"\A[-+]?(\d++\.?\d*+|\.\d++)([eE][-+]?\d++)?\z"
 
 

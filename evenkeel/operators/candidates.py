@@ -24,8 +24,8 @@ CANDIDATE_KEYS = ["portfolio_id", "candidate_id"]
 # Raw weights have four decimals. As whole numbers, their remainders compare exactly.
 WEIGHT_SCALE = 10_000
 
-# So many equity curves are built at once within a task.
-CURVES_AT_ONCE = 256
+# Within a task, equity curves are built in matrices of about so many cells.
+CELLS_AT_ONCE = 200_000
 
 _MEASURES = f"""
     candidate_id bigint, budget int, strategies_used int, total_profit {MONEY}, max_drawdown {MONEY},
@@ -97,9 +97,9 @@ def _measure_batch(key: dict, strategies: pa.Table) -> dict:
     # A calendar too short for a line is padded here; the caller discards what depends on its length.
     ticks = curves.daily_ticks(strategies["history"], max(key["n_days"] or 0, 2), budgets.max())
 
-    parts = []
-    for first in range(0, curve_no[-1] + 1, CURVES_AT_ONCE):
-        own = slice(*np.searchsorted(curve_no, [first, first + CURVES_AT_ONCE]))
+    parts, at_once = [], max(CELLS_AT_ONCE // max(ticks.shape), 1)
+    for first in range(0, curve_no[-1] + 1, at_once):
+        own = slice(*np.searchsorted(curve_no, [first, first + at_once]))
         held = np.zeros((curve_no[own][-1] - first + 1, len(ticks)), np.int64)
         held[curve_no[own] - first, strategy_no[own]] = lots[own]
         daily = held.astype(ticks.dtype) @ ticks

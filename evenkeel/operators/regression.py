@@ -98,7 +98,8 @@ def linear_prediction(features: Sequence[str]) -> Column:
 def formula(features: Sequence[str], target: str = "cost") -> Column:
     """A fit as text to paste elsewhere, such as ``cost = 1.5000 + (0.6200 * lots)``."""
     template = " + ".join([f"{target} = %.4f", *[f"(%.4f * {name})" for name in features]])
-    return F.when(F.isnotnull("intercept"), F.format_string(template, "intercept", *[f"w_{name}" for name in features]))
+    text = F.format_string(template, "intercept", *[f"w_{name}" for name in features])
+    return F.when(F.isnotnull("intercept"), F.replace(text, F.lit("-0.0000"), F.lit("0.0000")))
 
 
 def ranked_coefficients(fits: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,19 +34,23 @@ def build_session(app_name: str = "evenkeel", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Only a local session may go without the setting; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="evenkeel-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    if in_use is None or urlparse(folder).path.strip("./") not in in_use:
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -73,7 +78,10 @@ def group_rows(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """Enough partitions to use every core, or more if the session is sized for larger data."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if _is_local(spark) and spark.conf.get(setting, None) is None:
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(setting)))
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:

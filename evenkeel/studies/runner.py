@@ -50,7 +50,7 @@ REPORT_READERS = {
 
 @dataclass(frozen=True)
 class Study:
-    """What a mode reads and runs, the table that it saves, and the ``unit`` that this table describes."""
+    """What a mode reads and runs, its main ``table`` with the ``unit`` that this describes, and its ``report``."""
 
     readers: Mapping[str, Reader]
     settings_type: type
@@ -58,6 +58,7 @@ class Study:
     table: str
     schema: str
     unit: str
+    report: str
 
 
 STUDIES = {
@@ -68,6 +69,7 @@ STUDIES = {
         table="labelled_features",
         schema=signals.LABELLED_EXPORT_SCHEMA,
         unit="bar_file_id",
+        report="test_report",
     ),
     "capped": Study(
         readers=REPORT_READERS,
@@ -76,6 +78,7 @@ STUDIES = {
         table="weights",
         schema=allocations.WEIGHTS_SCHEMA,
         unit="portfolio_id",
+        report="active_weights",
     ),
     "lots": Study(
         readers=REPORT_READERS,
@@ -84,6 +87,7 @@ STUDIES = {
         table="lots",
         schema=allocations.LOTS_SCHEMA,
         unit="portfolio_id",
+        report="straightest_solutions",
     ),
 }
 

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        # On tables this small, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # A zone with daylight saving shows up any code that lets the zone into zoneless times.
         "spark.sql.session.timeZone": "America/New_York",
     }

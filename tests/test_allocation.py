@@ -131,12 +131,12 @@ def test_quarterly_weights_use_only_the_past(spark, data_dir):
     first_days = {
         row["portfolio_id"]: row["trade_day"] for row in sql_rows(data_dir, "returns_matrix") if row["t"] == 0
     }
+    traded = grouped(sql_rows(data_dir, "daily_pnl_upsert"), "portfolio_id")
     starts = [date(year, month, 1) for year in range(2020, 2030) for month in (1, 4, 7, 10)]
     for portfolio_id, (names, ticks) in ledger_matrices(data_dir).items():
-        days = grouped(sql_rows(data_dir, "daily_pnl_upsert"), "portfolio_id")[portfolio_id]
         for start, end in pairwise((start - first_days[portfolio_id]).days for start in starts):
             quarter_start = first_days[portfolio_id] + timedelta(days=start)
-            known = sorted({row["strategy"] for row in days if row["trade_day"] < quarter_start})
+            known = sorted({row["strategy"] for row in traded[portfolio_id] if row["trade_day"] < quarter_start})
             if 30 <= start < ticks.shape[1] and len(known) >= 5:
                 rows, own = quarters.pop((portfolio_id, quarter_start)), ticks[[names.index(name) for name in known]]
                 expected = [(name, start, profit([1], series[None, start:end])) for name, series in zip(known, own)]

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from evenkeel.errors import NoUsableInput, SettingsError
@@ -95,6 +96,13 @@ def test_model_depends_on_neither_partitions_nor_other_models(planted, monkeypat
         assert np.array_equal(getattr(alone, part), getattr(together, part))
 
 
+def test_lost_blocks_are_rebuilt(planted, monkeypatch):
+    cached = classifier.fit(planted, PLANTED).forest
+    monkeypatch.setattr(classifier, "PASSES_PER_CACHE", 4)
+    monkeypatch.setattr(StorageLevel, "MEMORY_AND_DISK", StorageLevel.NONE)
+    assert np.array_equal(classifier.fit(planted, PLANTED).forest.leaf, cached.leaf)
+
+
 def test_saved_model_scores_the_same(spark, planted, tmp_path):
     assert SignalModel.load(spark, tmp_path) is None
     model = classifier.fit(planted, PLANTED)
@@ -201,6 +209,7 @@ def test_walk_forward(spark, sample_dir, tmp_path):
         assert (year["train_rows"], year["test_rows"]) == (len(training), len(test))
         assert year["baseline_log_loss"] == pytest.approx(baseline_log_loss(training, test))
         assert year["log_loss"] == pytest.approx(log_loss(scores))
+        assert year["log_loss"] < year["baseline_log_loss"] or len(training) < 5000 or len(test) < 1000
     newest = max(years, key=lambda year: year["test_year"])
     assert newest["log_loss"] < newest["baseline_log_loss"]
 
