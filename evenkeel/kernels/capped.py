@@ -13,12 +13,14 @@ from evenkeel.kernels.curves import Moments
 from evenkeel.settings import SLOPE_GUARD, Limits
 
 # The barrier is weakened step by step, until it can add no more than the last share to the score.
-# Scores below the smallest, as a share of the score at the start, are not resolved any finer.
 BARRIER_STRENGTHS = np.geomspace(1e-1, 1e-10, 7)
-SMALLEST_SCORE = 1e-5
 NEWTON_STEPS = 40
 STEP_HALVINGS = 30
 
+# As shares of the score at the start: where the barrier stops following the score down, and where the search ends.
+SMALLEST_SCORE = 1e-5
+NEGLIGIBLE_SCORE = 1e-10
+
 # Slope and rise stay this far above 0, relative to their terms, so rounding cannot flip their sign.
 SIGN_MARGIN = 1e-9
 
@@ -98,13 +100,13 @@ def _minimise(
             return np.inf
         return residuals @ residuals / (slopes @ x + guard) - strength * np.log(gaps).sum()
 
-    def improved(x: np.ndarray, strength: float) -> np.ndarray | None:
+    def improved(x: np.ndarray, strength: float, stiffness: float) -> np.ndarray | None:
         """The point after one damped Newton step, or None once no step is worth taking."""
         residuals, slope = scatter @ x, slopes @ x + guard
         bent, pressure = scatter - np.outer(residuals / slope, slopes), positive / (positive @ x)[:, None]
         gradient = residuals @ (scatter + bent) / slope - strength * (1 / x - 1 / (cap - x) + pressure.sum(axis=0))
-        factor = np.concatenate([bent * np.sqrt(2 / slope), pressure * np.sqrt(strength)])
-        step = _newton_step(strength * (1 / x**2 + 1 / (cap - x) ** 2), factor, gradient)
+        factor = np.concatenate([bent * np.sqrt(2 / slope), pressure * np.sqrt(stiffness)])
+        step = _newton_step(stiffness * (1 / x**2 + 1 / (cap - x) ** 2), factor, gradient)
         expected_fall, current = -gradient @ step, objective(x, strength)
         if expected_fall > strength / 10:
             longest = 0.95 / max((1 - room(x + step) / room(x)).max(), 0.95)
@@ -113,13 +115,19 @@ def _minimise(
                     return x + length * step
         return None
 
-    resolution = SMALLEST_SCORE * objective(shares, 0)
-    for relative_strength in BARRIER_STRENGTHS if resolution > 0 else ():
-        strength = relative_strength * max(objective(shares, 0), resolution) / len(room(shares))
+    at_start, previous_strength = objective(shares, 0), None
+    for relative_strength in BARRIER_STRENGTHS:
+        if (reached := objective(shares, 0)) <= NEGLIGIBLE_SCORE * at_start:
+            break
+        strength = relative_strength * max(reached, SMALLEST_SCORE * at_start) / len(room(shares))
+        # A first step under the previous barrier's curvature follows the optimum instead of overshooting it.
+        if previous_strength and (better := improved(shares, strength, previous_strength)) is not None:
+            shares = better
         for _ in range(NEWTON_STEPS):
-            if (better := improved(shares, strength)) is None:
+            if (better := improved(shares, strength, strength)) is None:
                 break
             shares = better
+        previous_strength = strength
     return shares / shares.sum()
 
 

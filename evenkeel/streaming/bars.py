@@ -6,6 +6,7 @@ just those bars and the few before them, runs the batch operators on that stretc
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -56,13 +57,13 @@ def _revised_features(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     known = stored.join(_revision_starts(deliveries), "symbol").select(*columns, is_revised.alias("is_revised"))
     stretch = (
         deliveries.select(*columns, F.lit(True).alias("is_revised"))
-        .unionByName(known.where("is_revised"))
+        .unionByName(known.transform(not_before(deliveries, "bar_time")).where("is_revised"))
         .unionByName(_last_bars(known.where("NOT is_revised"), WARM_UP))
     )
     return with_features(bar_series(materialize(stretch), [*BAR_VALUES, "is_revised"])).rows().where("is_revised")
 
 
-class _BarTable:
+class _BarTable(ABC):
     """A table with one row per bar, beside a quarantine for deliveries that have no time."""
 
     def __init__(self, spark: SparkSession, folder: str, columns: str):
@@ -77,9 +78,9 @@ class _BarTable:
         timeless = deliveries.where(F.isnull("bar_time")).distinct()
         run_together(deliveries.sparkSession, [update, lambda: self.quarantine.commit(load_id, timeless)])
 
+    @abstractmethod
     def _changes(self, deliveries: DataFrame) -> DataFrame:
         """The rows to insert or replace."""
-        raise NotImplementedError
 
 
 class CurrentBars(_BarTable):
@@ -153,7 +154,7 @@ class LiveLabels(_BarTable):
         standing = earlier.where("voided_by IS NULL OR voided_by < bar_id").select(*columns)
         stretch = (
             deliveries.select(*columns)
-            .unionByName(known.where(is_revised).select(*columns))
+            .unionByName(known.transform(not_before(deliveries, "bar_time")).where(is_revised).select(*columns))
             .unionByName(_last_bars(standing, self.barriers.horizon))
         )
         bars = bar_series(materialize(stretch), ["close_price"])
