@@ -14,7 +14,10 @@ def _self_contained(table_type: type):
 
 
 def _scores(spark: SparkSession, store: str, inbox: str) -> bars.LiveScores:
-    return bars.LiveScores(spark, store, model_folder=f"{inbox}/model")
+    scores = bars.LiveScores(spark, store, model_folder=f"{inbox}/model")
+    if scores.model is None:
+        raise FileNotFoundError(f"No saved model in {inbox}/model.")
+    return scores
 
 
 def _equity(spark: SparkSession, store: str, inbox: str) -> ledger.EquityMonitor:

@@ -125,9 +125,10 @@ def test_command_line(spark, workspace, awkward_dir, capsys, monkeypatch):
 def test_following_an_inbox_from_the_command_line(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("evenkeel.__main__.build_session", lambda: spark)
     inbox, store = str(tmp_path / "inbox"), str(tmp_path / "store")
-    for name in "trades", "strategy_weights":
+    for name in "trades", "strategy_weights", "price_bars":
         read_table(spark, awkward_dir, name).write.parquet(f"{inbox}/{name}")
     for _ in range(2):
         assert main(["follow", "equity", "--inbox", inbox, "--store", store]) == 0
+    assert main(["follow", "scores", "--inbox", inbox, "--store", str(tmp_path / "scores")]) == 2
     _, open_table = LIVE_TABLES["equity"]
     assert_same(open_table(spark, store, inbox).read(), sql_rows(awkward_dir, "stream_equity_monitor"), 1e-6)
