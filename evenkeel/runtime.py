@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_ROWS_SETTING = "spark.evenkeel.groupRows"
 DEFAULT_GROUP_ROWS = 30_000
-BROADCAST_ROWS = 100_000
+BROADCAST_ROWS_SETTING = "spark.evenkeel.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 100_000
 CONCURRENT_JOBS = 6
 
 
@@ -65,10 +66,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _is_small(rows: DataFrame) -> bool:
+    return rows.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count a join side and mark it for broadcast if it is small; a larger one is shuffled."""
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
+def salt(spark: SparkSession, *columns: str | Column) -> Column:
+    """A number that deals the rows of one key over all tasks, by columns in which those rows differ."""
+    return F.pmod(F.xxhash64(*columns), F.lit(4 * task_count(spark))).cast("int")
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], scatter: Sequence[str | Column], how: str = "inner"
+) -> DataFrame:
+    """Join ``table``, which has few rows per key, to ``rows``, of which one key may hold any share.
+
+    A small table is broadcast. Otherwise ``rows`` are salted by the columns ``scatter``, and each row
+    of the table is copied to the salts at which its key occurs; ``rows`` are then read twice.
+    """
+    table = materialize(table)
+    if _is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted = rows.withColumn("_salt", salt(rows.sparkSession, *scatter))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def group_rows(spark: SparkSession) -> int:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from evenkeel.runtime import GROUP_ROWS_SETTING, build_session
+from evenkeel.runtime import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING, build_session
 from tests import awkward_tables
 
 
@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -51,3 +53,14 @@ def tiny_groups(spark):
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Make every table count as too large to broadcast."""
+    limits = [BROADCAST_ROWS_SETTING, "spark.sql.autoBroadcastJoinThreshold"]
+    for limit in limits:
+        spark.conf.set(limit, "-1")
+    yield
+    for limit in limits:
+        spark.conf.unset(limit)

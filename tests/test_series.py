@@ -25,8 +25,8 @@ def neighbours(rows, window):
 
 
 @pytest.mark.parametrize(("keys", "most_listed"), [(["key"], 1000), (["key"], 1), ([], 1000)])
-def test_every_step_equals_a_plain_window(rows, monkeypatch, keys, most_listed):
-    monkeypatch.setattr(series_module, "MAX_LISTED_KEYS", most_listed)
+def test_every_step_equals_a_plain_window(rows, no_broadcasts, keys, most_listed):
+    no_broadcasts.setattr(series_module, "MAX_LISTED_KEYS", most_listed)
     actual = (
         Series.of(rows, keys, [F.desc("at")])
         .sliding(neighbours, before=30, after=3)
@@ -57,9 +57,8 @@ def test_no_window_holds_more_than_a_piece_and_its_neighbours(rows):
     assert counted.agg(F.max("held")).first()[0] == 12 + 2 + 1
 
 
-def test_summaries_too_large_to_broadcast_are_shuffled(rows, monkeypatch):
+def test_summaries_too_large_to_broadcast_are_shuffled(rows, no_broadcasts):
     expected = Series.of(rows, ["key"], ["at"]).numbered().rows()
-    monkeypatch.setattr("evenkeel.runtime.BROADCAST_ROWS", 0)
     assert_same(Series.of(rows, ["key"], ["at"]).numbered().rows(), expected)
 
 
