@@ -1,8 +1,8 @@
 """A quality classifier on supervised subword embeddings.
 
-Words and the character n-grams inside them are hashed to learned vectors. A document is the mean of its
-vectors, and a softmax layer classifies that mean (Joulin et al., "Bag of Tricks for Efficient Text
-Classification", 2017). Case and punctuation are kept, since they tell junk from prose.
+Words, pairs of words and the character n-grams inside words are hashed to learned vectors. A document is the
+mean of its vectors, and a softmax layer classifies that mean (Joulin et al., "Bag of Tricks for Efficient
+Text Classification", 2017). Case and punctuation are kept, since they tell junk from prose.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.documents import labelled_sample
-from evenkeel.llm.texts import Words, char_grams, count_features, text_portions, text_slices
+from evenkeel.llm.texts import GOLDEN, Words, char_grams, count_features, mix, text_portions, text_slices
 
 GRAM_SIZES = range(3, 6)
 HASH_BITS = 17
 
 # A small sample is gone through several times in an epoch, until it has made this many updates.
-_MIN_UPDATES = 8000
+_MIN_UPDATES = 5000
 
 
 def _subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -32,7 +32,11 @@ def _subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     rows = np.arange(len(texts))
     yield rows, np.zeros(len(texts), np.uint32)
     words = Words.of(texts, lower=False)
-    yield np.repeat(rows, words.counts), (words.hashes() >> (64 - HASH_BITS)).astype(np.uint32)
+    rows, hashes = np.repeat(rows, words.counts), words.hashes()
+    yield rows, (hashes >> (64 - HASH_BITS)).astype(np.uint32)
+    # A pair is hashed by the difference of its words, so all doubled words share one feature.
+    pairs = rows[1:] == rows[:-1]
+    yield rows[1:][pairs], (mix(np.diff(hashes)[pairs] + GOLDEN) >> (64 - HASH_BITS)).astype(np.uint32)
     yield from char_grams(texts, GRAM_SIZES, HASH_BITS, lower=False, within_words=True)
 
 
@@ -101,8 +105,8 @@ def train_quality(
     label: str = "quality",
     max_rows: int = 20_000,
     dimensions: int = 8,
-    epochs: int = 4,
-    learning_rate: float = 0.1,
+    epochs: int = 3,
+    learning_rate: float = 0.3,
 ) -> QualityModel:
     """Learn from the documents that ``labels`` marks with 0 or 1 in the column ``label``.
 

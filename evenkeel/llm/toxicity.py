@@ -1,12 +1,12 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012). The ratios make n-grams that
-lean towards one class cheap to use under the penalty, so a few rude words decide even a long text.
+lean towards one class cheap to use under the penalty, so that a few rude words can decide a text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,30 +19,44 @@ from evenkeel.llm.texts import char_grams, count_features, laid_out, text_portio
 
 GRAM_SIZES = range(3, 7)
 HASH_BITS = 21
-# The chi-squared value with one degree of freedom that chance exceeds once in a thousand times.
-SIGNIFICANT = 10.83
+# The chi-squared value with one degree of freedom that chance exceeds once in twenty times.
+SIGNIFICANT = 3.84
 
+# An n-gram has half its full strength if it occurs once, and once more for every so many bytes of the text.
+_HALF_STRENGTH_BYTES = 2000
+_FULL_STRENGTH = 255
 _STEPS = 1500
 _BATCH_ROWS = 128
-_LEARNING_RATE = 0.3
-_L1_PENALTY = 2.0
+_LEARNING_RATE = 2.0
+_L1_PENALTY = 0.7
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     return char_grams(texts, GRAM_SIZES, HASH_BITS, lower=True, within_words=False)
 
 
-def _presence(texts: pa.Array, grams: np.ndarray) -> Iterator[np.ndarray]:
-    """Which of ``grams`` each text holds, as one matrix for each stretch of texts."""
-    column_of = np.zeros(1 << HASH_BITS, np.min_scalar_type(len(grams)))
-    column_of[grams] = np.arange(1, len(grams) + 1)
-    for stretch in text_portions(texts):
-        present = np.zeros((stretch.stop - stretch.start, len(grams)), bool)
-        for rows, hashes in _grams(texts[stretch]):
-            columns = column_of.take(hashes)
-            known = np.flatnonzero(columns != 0)
-            present[rows[known], columns[known] - 1] = True
-        yield present
+def _strengths(texts: pa.Array, features: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """Rows, features and their saturating counts from 0 to 1: a stray occurrence in a long text counts little."""
+    rows, features, counts = count_features(features, HASH_BITS)
+    n_bytes = np.diff(laid_out(texts)[1])
+    return rows, features, counts / (counts + 1 + n_bytes[rows] / _HALF_STRENGTH_BYTES)
+
+
+def _feature_rows(texts: pa.Array, grams: np.ndarray) -> Iterator[np.ndarray]:
+    """The strengths of ``grams`` in the texts, a byte each, as one matrix for each stretch of texts."""
+    column_of, is_used = np.zeros(1 << HASH_BITS, np.int32), np.zeros(1 << HASH_BITS, bool)
+    column_of[grams], is_used[grams] = np.arange(len(grams)), True
+
+    def used(some: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows, hashes in _grams(some):
+            known = np.flatnonzero(is_used.take(hashes))
+            yield rows[known], column_of[hashes[known]]
+
+    for some in (texts[stretch] for stretch in text_portions(texts)):
+        rows, columns, strengths = _strengths(some, used(some))
+        matrix = np.zeros((len(some), len(grams)), np.uint8)
+        matrix[rows, columns] = np.ceil(strengths * _FULL_STRENGTH)
+        yield matrix
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -51,7 +65,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed n-grams and what the presence of each adds to the log-odds, its ratio included."""
+    """Hashed n-grams and what a unit of each one's strength adds to the log-odds, its ratio included."""
 
     grams: np.ndarray
     weights: np.ndarray
@@ -61,27 +75,30 @@ class ToxicityModel:
         """The probability that the whole text is toxic. A null or empty text scores by the bias alone."""
 
         def toxicity(texts: pa.Array) -> pa.Array:
-            margins = [present @ self.weights for present in _presence(texts, self.grams)]
+            margins = [(matrix * self.weights).sum(axis=1) for matrix in _feature_rows(texts, self.grams)]
             return pa.array(_sigmoid(np.concatenate([[], *margins]) + self.bias))
 
         return F.arrow_udf(toxicity, "double")(text)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic texts of a partition each n-gram occurs."""
-    counts = np.zeros((2, 1 << HASH_BITS), np.int32)
+    """Each n-gram's total strength in the clean and in the toxic texts of a partition."""
+    counts = np.zeros((2, 1 << HASH_BITS))
     for batch in text_slices(batches):
-        rows, grams, _ = count_features(_grams(batch["text"]), HASH_BITS)
-        np.add.at(counts.ravel(), batch["label"].to_numpy()[rows] << HASH_BITS | grams, np.int32(1))
+        rows, grams, strengths = _strengths(batch["text"], _grams(batch["text"]))
+        np.add.at(counts.ravel(), batch["label"].to_numpy()[rows] << HASH_BITS | grams, strengths)
     seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"gram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+    # Whole numbers add up to the same totals in any order.
+    clean, toxic = np.ceil(counts[:, seen] * _FULL_STRENGTH).astype(np.int64)
+    yield pa.record_batch({"gram": seen, "clean": clean, "toxic": toxic})
 
 
 def _telling_grams(counts: np.ndarray, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns of a class by n-gram table that differ most between classes by a G-test, and their ratios."""
     totals = counts.sum(axis=1, keepdims=True) + 1.0
     shares = totals / totals.sum()
-    evidence = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
+    expected = shares * counts.sum(axis=0)
+    evidence = 2 * (counts * np.log(np.where(counts > 0, counts / expected, 1))).sum(axis=0)
     best = np.argsort(-evidence, kind="stable")[:max_grams]
     best = best[evidence[best] >= SIGNIFICANT]
     # Smoothing in proportion to the classes keeps a rare n-gram from leaning towards the smaller one.
@@ -89,50 +106,49 @@ def _telling_grams(counts: np.ndarray, max_grams: int) -> tuple[np.ndarray, np.n
     return best, np.log(rates[1] / rates[0])
 
 
-def _fit_logistic(bits: np.ndarray, labels: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
-    """Lasso logistic regression on packed presence bits times ``ratios``, by adaptive dual averaging."""
-    scales = np.append(ratios, 1).astype(np.float32)
-    penalty = np.append(np.full(len(ratios), _L1_PENALTY / len(labels)), 0)
-    prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
+def _fit_logistic(matrix: np.ndarray, labels: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
+    """Lasso logistic regression on strengths times ``ratios``, by following the regularised leader in mini-batches."""
+    scales = (ratios / _FULL_STRENGTH).astype(np.float32)
+    bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     weights, pull, squares = np.zeros((3, len(scales)), np.float32)
     for step, rows in enumerate(np.random.default_rng(0).integers(len(labels), size=(_STEPS, _BATCH_ROWS)), 1):
-        present = np.unpackbits(bits[rows], axis=1, count=len(scales)).astype(np.float32)
-        errors = _sigmoid(present @ (weights * scales) + prior) - labels[rows]
-        gradient = errors.astype(np.float32) @ present * scales / _BATCH_ROWS
+        batch = matrix[rows].astype(np.float32)
+        errors = (_sigmoid(batch @ (weights * scales) + bias) - labels[rows]).astype(np.float32)
+        gradient = errors @ batch * scales / _BATCH_ROWS
         before, squares = np.sqrt(squares), squares + gradient**2
         pull += (np.sqrt(squares) - before) * weights / _LEARNING_RATE - gradient
-        excess = np.sign(pull) * np.maximum(np.abs(pull) - step * penalty, 0)
-        weights = (_LEARNING_RATE * excess / (1 + np.sqrt(squares))).astype(np.float32)
-    return weights[:-1] * ratios, float(weights[-1] + prior)
+        excess = np.sign(pull) * np.maximum(np.abs(pull) - step * _L1_PENALTY / len(labels), 0)
+        weights = _LEARNING_RATE * excess / (1 + np.sqrt(squares))
+        bias -= _LEARNING_RATE * float(errors.mean())
+    return weights * ratios / _FULL_STRENGTH, bias
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 20_000, max_grams: int = 8192
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 20_000, max_grams: int = 2048
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with 0 or 1 in the column ``label``.
 
     At most ``max_rows`` labelled documents are used, each whole; see ``labelled_sample`` for nulls and
-    repeats. Executors count their n-grams and reduce each to one bit for each of the ``max_grams`` most
-    telling ones, so the regression holds ``max_rows * max_grams`` bits. With one class only, every text
-    scores that class's smoothed share. With no labelled document at all, every text scores 0.
+    repeats. Executors count their n-grams and reduce each to one byte for each of the ``max_grams`` most
+    telling ones, so the regression holds ``max_rows * max_grams`` bytes. With one class only, every text
+    is taken for that class. With no labelled document at all, every text scores 0.
     """
     marks = labels.select("doc_id", F.col(label).cast("boolean").cast("int").alias("label"))
     sample = labelled_sample(docs, marks, "label", max_rows)
-    counted = sample.mapInArrow(_count_grams, "gram long, clean int, toxic int").groupBy("gram")
+    counted = sample.mapInArrow(_count_grams, "gram long, clean long, toxic long").groupBy("gram")
     counted = counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow().sort_by("gram")
-    best, ratios = _telling_grams(np.array([counted["clean"].to_numpy(), counted["toxic"].to_numpy()]), max_grams)
+    counts = np.array([counted["clean"].to_numpy(), counted["toxic"].to_numpy()]) / _FULL_STRENGTH
+    best, ratios = _telling_grams(counts, max_grams)
     grams = counted["gram"].to_numpy()[best]
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # The last bit is always set and carries the intercept.
-            padded = (np.pad(present, [(0, 0), (0, 1)], constant_values=1) for present in _presence(batch["text"], grams))
-            bits = [row.tobytes() for present in padded for row in np.packbits(present, axis=1)]
-            yield pa.record_batch({"bits": pa.array(bits, pa.binary()), "label": batch["label"]})
+            rows = [row.tobytes() for matrix in _feature_rows(batch["text"], grams) for row in matrix]
+            yield pa.record_batch({"strengths": pa.array(rows, pa.binary()), "label": batch["label"]})
 
-    examples = sample.mapInArrow(pack, "bits binary, label int").toArrow()
+    examples = sample.mapInArrow(reduce_texts, "strengths binary, label int").toArrow()
     if not examples.num_rows:
         return ToxicityModel(grams, ratios, -np.inf)
-    bits = laid_out(examples["bits"].combine_chunks())[0].reshape(examples.num_rows, -1)
-    weights, bias = _fit_logistic(bits, examples["label"].to_numpy(), ratios)
+    matrix = laid_out(examples["strengths"].combine_chunks())[0].reshape(examples.num_rows, len(grams))
+    weights, bias = _fit_logistic(matrix, examples["label"].to_numpy(), ratios)
     return ToxicityModel(grams[weights != 0], weights[weights != 0], bias)
