@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,10 @@ from evenkeel.llm.texts import cut_bytes, laid_out, text_portions
 
 REMEMBERED_BYTES = 12 << 20
 
+# A run of Latin letters, with or without a space before it, is one word to a byte-level tokenizer.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_ONE_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+
 
 def _piece_starts(data: np.ndarray) -> np.ndarray:
     """Marks bytes before which a byte-level tokenizer always splits, whatever else surrounds them.
@@ -53,13 +58,20 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_into_words(self._tokenizer)
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self._byte_spelling = {ord(letter): spell(letter)[0][0] for letter in " " + _LATIN_LETTERS}
+        self._model = self._tokenizer.model
         self._pieces = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.int32()))
 
+    def _ids_of(self, piece: str) -> list[int]:
+        if self._by_words and _ONE_WORD.fullmatch(piece):
+            # Two thirds of the tokenizer's time would go into finding that there is nothing to split.
+            return [token.id for token in self._model.tokenize(piece.translate(self._byte_spelling))]
+        return self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        texts = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        return pa.array([self._ids_of(piece.decode(errors="replace")) for piece in pieces.to_pylist()], self._ids.type)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
