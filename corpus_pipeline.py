@@ -51,9 +51,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read by the next stage."""
-    docs, folder = queries.read(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written under ``output_dir`` and read by the next stage."""
+    docs, folder = queries.read(spark, sf_dir, "documents"), output_dir or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def cross_check_sql(query: str) -> str:
+    """DuckDB SQL for the result of ``exact_copies``, ``near_copies`` or ``benchmark_overlap``, by brute force."""
+    return (resources.files(__package__) / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
 
