@@ -14,9 +14,9 @@ from evenkeel.errors import CheckFailed
 from evenkeel.functions.numeric import MONEY
 from evenkeel.kernels import curves
 from evenkeel.operators.ledger import STRATEGY_KEYS, DailyResults
-from evenkeel.operators.rows import for_each, per_group
+from evenkeel.operators.rows import Batches, for_each, per_group
 from evenkeel.operators.series import Series
-from evenkeel.runtime import broadcast_if_small, group_rows, materialize
+from evenkeel.runtime import group_rows, materialize
 from evenkeel.settings import LOT_BUDGET, PENALTY, R2_DECIMALS, VOLATILITY_DECIMALS
 
 CANDIDATE_KEYS = ["portfolio_id", "candidate_id"]
@@ -62,16 +62,15 @@ def measure(candidates: DataFrame, results: DailyResults, budgets: Sequence[int]
     Joining candidates to days would multiply the two. Instead each portfolio's candidates are dealt
     into batches of bounded size, and a batch receives the history of each strategy that it names once.
     """
-    batch_rows = max(group_rows(candidates.sparkSession) // len(budgets), 1)
-    sizes = candidates.groupBy("portfolio_id").agg(F.ceil(F.count("*") / batch_rows).alias("n_batches"))
+    batches = Batches(candidates, ["portfolio_id"], max(group_rows(candidates.sparkSession) // len(budgets), 1))
+    histories = batches.copy(results.histories().select(*STRATEGY_KEYS, "history"), ["strategy"])
     holder = F.struct("candidate_id", "budget", F.coalesce("lots", F.lit(0)).alias("lots"))
     holdings = (
-        whole_lots(candidates, budgets)
-        .join(broadcast_if_small(sizes), "portfolio_id")
-        .groupBy(*STRATEGY_KEYS, F.pmod(F.xxhash64("candidate_id"), F.col("n_batches")).alias("batch"))
+        batches.deal(whole_lots(candidates, budgets), ["candidate_id"])
+        .groupBy(*STRATEGY_KEYS, "batch")
         .agg(F.collect_list(holder).alias("holders"))
-        .join(results.calendars, "portfolio_id", "left")
-        .join(results.histories().select(*STRATEGY_KEYS, "history"), STRATEGY_KEYS, "left")
+        .join(histories, [*STRATEGY_KEYS, "batch"], "left")
+        .join(batches.copy(results.calendars, ["portfolio_id"]), ["portfolio_id", "batch"], "left")
     )
     has_lots, has_line = F.col("strategies_used") > 0, F.col("n_days") > 1
     defined = {name: F.when(has_lots, F.col(name)) for name in ("total_profit", "max_drawdown")}

@@ -18,7 +18,7 @@ from evenkeel.operators.bars import BAR_KEYS
 from evenkeel.operators.labels import LOSS, OUTCOMES, PROBABILITIES, PROFIT, TIMEOUT
 from evenkeel.operators.rows import for_each, latest
 from evenkeel.operators.series import Series
-from evenkeel.runtime import materialize
+from evenkeel.runtime import lookup_join, materialize
 
 SCORE_KEYS = ("model_name", *BAR_KEYS)
 
@@ -176,12 +176,12 @@ def calibration(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def confident_signals(scores: DataFrame, labels: DataFrame, confidence: float) -> DataFrame:
     """Every score above ``confidence`` with its entry price and outcome, which are null without a bar."""
-    signals = scores.where(F.col("prob_profit") > confidence)
+    signals = materialize(scores.where(F.col("prob_profit") > confidence).select(*SCORE_KEYS, "prob_profit"))
     per_model = signals.groupBy("model_name").agg(F.count("*").alias("model_signals"))
     outcomes = labels.select(*BAR_KEYS, "close_price", "label", "bars_to_touch", "horizon_complete")
     return (
-        signals.join(outcomes, list(BAR_KEYS), "left")
-        .join(per_model, "model_name")
+        lookup_join(signals, per_model, ["model_name"], BAR_KEYS)
+        .join(outcomes, list(BAR_KEYS), "left")
         .select(*SCORE_KEYS, "prob_profit", *outcomes.drop(*BAR_KEYS).columns, "model_signals")
     )
 

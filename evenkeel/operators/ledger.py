@@ -7,7 +7,6 @@ rows than the calendar has days, however many trades it had, so windows over the
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.numeric import all_present, money_sum
 from evenkeel.operators.rows import latest
 from evenkeel.operators.series import Series
-from evenkeel.runtime import materialize, spread
+from evenkeel.runtime import Lookup, materialize, spread
 from evenkeel.sources.reports import MASTER
 
 STRATEGY_KEYS = ["portfolio_id", "strategy"]
@@ -56,38 +55,39 @@ def with_idle_days(days: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class DailyResults:
-    """Strategies' trading days together with the calendars that they are aligned on.
+    """Strategies' trading days together with the calendars that they are aligned on. Trades are read once.
 
     ``calendars`` has one row per portfolio with ``first_day`` and ``n_days``. Calendars that can
     leave days out also list those stretches in ``gaps``.
     """
 
-    days: DataFrame
-    calendars: DataFrame
+    def __init__(self, days: DataFrame, calendars: Lookup):
+        self.days, self.calendars, self._calendar_of = days, calendars.table, calendars
 
     @classmethod
     def unbroken(cls, days: DataFrame) -> DailyResults:
         """Align on every day from a portfolio's first trade to its last, as for a master sheet."""
-        n_days = F.datediff(F.max("trade_day"), F.min("trade_day")) + 1
+        days, n_days = materialize(days), F.datediff(F.max("trade_day"), F.min("trade_day")) + 1
         calendars = days.groupBy("portfolio_id").agg(F.min("trade_day").alias("first_day"), n_days.alias("n_days"))
-        return cls(days, calendars)
+        return cls(days, Lookup(calendars, ["portfolio_id"]))
 
     @classmethod
     def on_own_spans(cls, days: DataFrame) -> DailyResults:
         """Align on the days within at least one strategy's own span, as for a folder of reports."""
-        return cls(days, _merged_spans(days, ["portfolio_id"], owner=F.col("strategy")))
+        days = materialize(days)
+        return cls(days, Lookup(_merged_spans(days, ["portfolio_id"], owner=F.col("strategy")), ["portfolio_id"]))
 
     @classmethod
     def of_reports(cls, trades: DataFrame) -> DailyResults:
         """Use each portfolio's master sheet if that has trades and its folder otherwise, each with its calendar."""
         days = materialize(trading_days(trades, "layout"))
         is_master = F.col("layout") == MASTER
-        source = ["portfolio_id", "layout"]
-        offered = _merged_spans(days, source, owner=F.when(~is_master, F.col("strategy")))
-        chosen = materialize(latest(offered.withColumn("is_master", is_master), ["portfolio_id"], "is_master"))
-        return cls(days.join(chosen, source, "left_semi"), chosen.drop("layout", "is_master"))
+        offered = _merged_spans(days, ["portfolio_id", "layout"], owner=F.when(~is_master, F.col("strategy")))
+        preferred = latest(offered.withColumn("is_master", is_master), ["portfolio_id"], "is_master")
+        chosen = Lookup(preferred.drop("is_master"), ["portfolio_id"])
+        in_use = chosen.join(days.withColumnRenamed("layout", "source"), DAY_KEYS).where("source = layout")
+        return cls(in_use.select(*DAY_KEYS, "pnl", "n_trades"), chosen)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Join the calendar onto rows with a ``trade_day``, and add that day's number ``t``."""
@@ -95,7 +95,7 @@ class DailyResults:
         t = F.datediff(day, "first_day")
         if "gaps" in self.calendars.columns:
             t = F.aggregate("gaps", t, lambda count, gap: F.when(gap.start < day, count - gap.length).otherwise(count))
-        return rows.join(self.calendars, "portfolio_id").withColumn("t", t)
+        return self._calendar_of.join(rows, ["trade_day"]).withColumn("t", t)
 
     def fill(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per key and calendar day, with ``pnl`` 0 where ``rows`` has none.

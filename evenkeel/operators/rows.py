@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from evenkeel.runtime import spread
+from evenkeel.runtime import Lookup, spread
 
 _ARRAY_TYPES = (list, np.ndarray, pa.Array, pa.ChunkedArray)
 
@@ -48,10 +48,29 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, fields)
 
 
+class Batches:
+    """Groups cut into batches of about ``size`` of their rows. Only the groups that need several are looked up."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: int):
+        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("n_batches"))
+        self._large = Lookup(sizes.where("n_batches > 1"), keys)
+
+    def _counted(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return self._large.join(rows, by, "left").fillna(1, ["n_batches"])
+
+    def deal(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Add ``n_batches``, and the ``batch`` that the columns ``by`` hash to."""
+        return self._counted(rows, by).withColumn("batch", F.pmod(F.xxhash64(*by), F.col("n_batches")))
+
+    def copy(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Repeat rows, which differ in the columns ``by``, for every ``batch`` of their group."""
+        every_batch = F.explode(F.sequence(F.lit(0), F.col("n_batches") - 1))
+        return self._counted(rows, by).withColumn("batch", every_batch).drop("n_batches")
+
+
 def in_batches(rows: DataFrame, keys: Sequence[str], by: Sequence[str], size: int) -> DataFrame:
     """Add ``n_batches`` and ``batch``, which hash each group into batches of about ``size`` rows."""
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("n_batches"))
-    return rows.join(sizes, list(keys)).withColumn("batch", F.pmod(F.xxhash64(*by), F.col("n_batches")))
+    return Batches(rows, keys, size).deal(rows, by)
 
 
 def in_batch_pairs(rows: DataFrame, keys: Sequence[str], by: Sequence[str], size: int) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,15 +13,15 @@ from evenkeel.kernels import curves
 from evenkeel.operators.candidates import straightness
 from evenkeel.operators.equity import weighted_days
 from evenkeel.operators.ledger import STRATEGY_KEYS, DailyResults
-from evenkeel.operators.rows import in_batch_pairs, per_group
+from evenkeel.operators.rows import Batches, in_batch_pairs, per_group
 from evenkeel.operators.series import Series
 from evenkeel.operators.weights import active_weights
-from evenkeel.runtime import materialize, spread
+from evenkeel.runtime import materialize
 
 # A correlation matrix is computed in square tiles with about so many strategies to a side.
 TILE_STRATEGIES = 256
 
-_IMPACT = ["linearity_r2", "r2_without", "profit_added", "profit_without"]
+_IMPACT = "strategy string, linearity_r2 double, r2_without double, profit_added double, profit_without double"
 
 
 def leaderboard(results: DailyResults) -> DataFrame:
@@ -103,25 +102,33 @@ def _correlate(key: dict, strategies: pa.Table) -> dict:
     return {"strategy_a": names.take(a), "strategy_b": names.take(b), "correlation": pa.array(values, mask=scale == 0)}
 
 
-def removal_impact(results: DailyResults, weights: DataFrame) -> DataFrame:
-    """Per active strategy, its portfolio's profit and linearity if that strategy were switched off."""
+def removal_impact(results: DailyResults, weights: DataFrame, batch_strategies: int = TILE_STRATEGIES) -> DataFrame:
+    """Per active strategy, its portfolio's profit and linearity if that strategy were switched off.
+
+    A batch of strategies is one matrix, and receives the portfolio's daily results once, in a row of their own.
+    """
     wholes = (
         results.place(weighted_days(results, weights))
-        .groupBy("portfolio_id")
+        .groupBy("portfolio_id", "n_days")
         .agg(F.collect_list(F.struct("t", "pnl")).alias("whole"))
     )
-    impact = F.pandas_udf(_switch_off, ", ".join(f"{name} double" for name in _IMPACT))
-    inputs = ["n_days", "weight", "history.t", F.col("history.pnl").cast("array<double>"), "whole.t", "whole.pnl"]
-    active = results.histories().join(active_weights(weights), STRATEGY_KEYS).join(wholes, "portfolio_id")
-    return spread(active, *STRATEGY_KEYS).withColumn("impact", impact(*inputs)).select(*STRATEGY_KEYS, "impact.*")
-
-
-def _switch_off(*columns: pd.Series) -> pd.DataFrame:
-    impacts = []
-    for n_days, weight, own_days, own_pnl, all_days, all_pnl in zip(*columns):
-        whole, own = np.zeros((2, n_days))
-        whole[all_days], own[own_days] = all_pnl, weight * own_pnl
-        rest = np.where(np.abs(whole - own) < curves.DUST * np.abs(own), 0.0, whole - own)
-        r2 = curves.r_squared(np.cumsum([whole, rest], axis=1)) if n_days > 1 else (np.nan, np.nan)
-        impacts.append((*r2, own.sum(), rest.sum()))
-    return pd.DataFrame(impacts, columns=_IMPACT)
+    batches = Batches(active_weights(weights), ["portfolio_id"], batch_strategies)
+    active = results.histories().join(batches.deal(active_weights(weights), ["strategy"]), STRATEGY_KEYS)
+    rows = active.unionByName(batches.copy(wholes, ["portfolio_id"]), allowMissingColumns=True)
+    return per_group(rows, ["portfolio_id", "batch", "n_days"], _switch_off, _IMPACT).drop("batch", "n_days")
+
+
+def _switch_off(key: dict, rows: pa.Table) -> dict | None:
+    strategies, days = rows.filter(rows["strategy"].is_valid()), rows["whole"].combine_chunks().flatten()
+    if not strategies.num_rows:
+        return None
+    whole = np.zeros(key["n_days"])
+    whole[days.field("t").to_numpy()] = days.field("pnl").to_numpy()
+    per_lot = curves.daily_ticks(strategies["history"], key["n_days"]).astype(np.float64) / curves.TICKS_PER_UNIT
+    own = strategies["weight"].to_numpy()[:, None] * per_lot
+    rest = np.where(np.abs(whole - own) < curves.DUST * np.abs(own), 0.0, whole - own)
+    impact = {"strategy": strategies["strategy"], "profit_added": own.sum(axis=1), "profit_without": rest.sum(axis=1)}
+    if key["n_days"] > 1:
+        r2 = curves.r_squared(np.cumsum(np.vstack([whole, rest]), axis=1))
+        impact |= {"linearity_r2": r2[0], "r2_without": r2[1:]}
+    return impact

@@ -66,8 +66,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows that a join side may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def _is_small(rows: DataFrame) -> bool:
-    return rows.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return rows.count() <= broadcast_rows(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -81,20 +86,31 @@ def salt(spark: SparkSession, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(4 * task_count(spark))).cast("int")
 
 
+class Lookup:
+    """A table with few rows per key, to be joined to rows of which one key may hold any share.
+
+    A small table is broadcast. Otherwise the rows are salted, and each row of the table is copied to
+    the salts at which its key occurs; the rows are then read twice.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table, self._keys = materialize(table), list(keys)
+        self._is_small = _is_small(self.table)
+
+    def join(self, rows: DataFrame, scatter: Sequence[str | Column], how: str = "inner") -> DataFrame:
+        """``scatter`` names columns in which the rows of one key differ."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self._keys, how)
+        salted = rows.withColumn("_salt", salt(rows.sparkSession, *scatter))
+        copies = salted.select(*self._keys, "_salt").distinct().join(self.table, self._keys)
+        return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], scatter: Sequence[str | Column], how: str = "inner"
 ) -> DataFrame:
-    """Join ``table``, which has few rows per key, to ``rows``, of which one key may hold any share.
-
-    A small table is broadcast. Otherwise ``rows`` are salted by the columns ``scatter``, and each row
-    of the table is copied to the salts at which its key occurs; ``rows`` are then read twice.
-    """
-    table = materialize(table)
-    if _is_small(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", salt(rows.sparkSession, *scatter))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    """Use a ``Lookup`` once."""
+    return Lookup(table, keys).join(rows, scatter, how)
 
 
 def group_rows(spark: SparkSession) -> int:

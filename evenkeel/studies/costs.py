@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from evenkeel.operators import regression
-from evenkeel.runtime import materialize
+from evenkeel.runtime import Lookup, materialize
 from evenkeel.sources.outputs import Output
 
 COST_FEATURES = ("lots", "notional_k", "spread_bps", "hold_minutes")
 COST = "total_cost"
 
 
-def complete_orders(orders: DataFrame, features: Sequence[str] = COST_FEATURES) -> DataFrame:
-    return orders.where(regression.all_finite([*features, COST]))
+def complete_orders(orders: DataFrame, features: Sequence[str] = COST_FEATURES, target: str = COST) -> DataFrame:
+    return orders.where(regression.all_finite([*features, target]))
 
 
 def _constants(row: Row, prefix: str = "") -> dict[str, Column]:
@@ -24,21 +24,26 @@ def _constants(row: Row, prefix: str = "") -> dict[str, Column]:
 
 
 def run_cost_study(
-    orders: DataFrame, folder: str, features: Sequence[str] = COST_FEATURES, test_share: float = 0.2, seed: int = 42
+    orders: DataFrame,
+    folder: str,
+    features: Sequence[str] = COST_FEATURES,
+    target: str = COST,
+    test_share: float = 0.2,
+    seed: int = 42,
 ) -> DataFrame:
-    """Fit one linear cost model on a random split, and give each order its prediction and the held-out error.
+    """Fit one linear model of ``target`` on a random split, and give each order its prediction and the test error.
 
     Publishes ``coefficients``, a ``summary`` with the formula, the errors and the number of orders
     set aside, and those ``incomplete_orders``.
     """
-    split = regression.random_split(complete_orders(orders, features), "cost_id", test_share, seed)
-    fit = materialize(regression.fit_linear(split.where(~F.col("is_test")), features, COST))
+    split = regression.random_split(complete_orders(orders, features, target), "cost_id", test_share, seed)
+    fit = materialize(regression.fit_linear(split.where(~F.col("is_test")), features, target))
     with_weights = split.withColumns(_constants(fit.first()))
     predicted = with_weights.withColumn("predicted_cost", regression.linear_prediction(features))
-    on_test = regression.regression_metrics(predicted.where("is_test"), COST, "predicted_cost")
+    on_test = regression.regression_metrics(predicted.where("is_test"), target, "predicted_cost")
     errors = _constants(on_test.first(), prefix="test_")
 
-    incomplete = orders.where(~regression.all_finite([*features, COST]))
+    incomplete = orders.where(~regression.all_finite([*features, target]))
     summary = fit.select(
         regression.formula(features).alias("formula"),
         F.col("n_rows").alias("train_orders"),
@@ -49,13 +54,13 @@ def run_cost_study(
         summary=summary.withColumns(errors),
         incomplete_orders=incomplete,
     )
-    return predicted.select("cost_id", COST, "is_test", "predicted_cost").withColumns(errors)
+    return predicted.select("cost_id", target, "is_test", "predicted_cost").withColumns(errors)
 
 
-def formulas_by_portfolio(orders: DataFrame, features: Sequence[str] = COST_FEATURES) -> DataFrame:
+def formulas_by_portfolio(orders: DataFrame, features: Sequence[str] = COST_FEATURES, target: str = COST) -> DataFrame:
     """A cost model per portfolio, with its error on its own orders and its formula as text."""
-    orders = complete_orders(orders, features)
-    fits = materialize(regression.fit_linear(orders, features, COST, ["portfolio_id"]))
-    predicted = orders.join(fits, "portfolio_id").withColumn("predicted_cost", regression.linear_prediction(features))
-    errors = regression.regression_metrics(predicted, COST, "predicted_cost", ["portfolio_id"]).drop("r2")
-    return fits.join(errors, "portfolio_id").withColumn("formula", regression.formula(features))
+    orders = complete_orders(orders, features, target)
+    fits = Lookup(regression.fit_linear(orders, features, target, ["portfolio_id"]), ["portfolio_id"])
+    predicted = fits.join(orders, ["cost_id"]).withColumn("predicted_cost", regression.linear_prediction(features))
+    errors = regression.regression_metrics(predicted, target, "predicted_cost", ["portfolio_id"]).drop("r2")
+    return fits.table.join(errors, "portfolio_id").withColumn("formula", regression.formula(features))

@@ -50,3 +50,11 @@ def test_query_equals_its_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", SPLIT_WHEN_HOT)
 def test_cutting_hot_groups_into_pieces_changes_nothing(spark, awkward_dir, tiny_groups, name):
     check(spark, awkward_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["score_candidates", "strategy_removal_impact", "align_strategies", "high_confidence_signals", "bar_store_upsert"],
+)
+def test_salting_instead_of_broadcasting_changes_nothing(spark, awkward_dir, tiny_groups, no_broadcasts, name):
+    check(spark, awkward_dir, name)

@@ -100,3 +100,10 @@ def test_split_is_the_lowest_fifth_of_the_hashes_however_rows_are_divided(spark,
     rows = spark.range(n_rows)
     expected = rows.orderBy(F.xxhash64(F.lit(42), "id")).limit((n_rows + 4) // 5)
     assert_same(random_split(rows.repartition(3), "id").where("is_test").select("id"), expected)
+
+
+def test_study_of_another_target(spark, sample_dir, tmp_path):
+    orders = read_table(spark, sample_dir, "execution_costs").withColumn("fee", 2 + F.col("lots") * 0.5)
+    row = run_cost_study(orders, tmp_path, features=["lots"], target="fee").first()
+    assert row.predicted_cost == pytest.approx(row.fee)
+    assert saved_csv(tmp_path, "summary")[0]["formula"] == "cost = 2.0000 + (0.5000 * lots)"

@@ -11,9 +11,14 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition",
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, capsys):
-    def explain(name):
-        queries()[name](spark, sample_dir).explain("formatted")
+def plan_of(spark, sample_dir, capsys, monkeypatch):
+    """The plan of a query, after those of all that it materializes on the way."""
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def explain(name, mode="formatted"):
+        monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain(mode) or checkpoint(rows))
+        queries()[name](spark, sample_dir).explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -51,3 +56,27 @@ def test_scans_read_only_what_is_needed(plan_of, name):
     assert not [column for column in ("remark", "instrument", "received_at", "high_price") if column in read]
     assert re.search(r"PushedFilters: .*IsNotNull\((opened_at|bar_time)\)", plan)
     assert not [step for step in UNSCALABLE if step in plan]
+
+
+@pytest.mark.parametrize(
+    "name", ["equity_linearity", "returns_matrix", "capped_allocation", "score_candidates", "strategy_removal_impact"]
+)
+def test_trades_are_scanned_once(plan_of, name):
+    assert len(re.findall(r"Location: .*trades\.parquet", plan_of(name))) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("score_candidates", "portfolio_id"),
+        ("budget_sweep", "portfolio_id"),
+        ("cost_formula_by_portfolio", "portfolio_id"),
+        ("high_confidence_signals", "model_name"),
+    ],
+)
+def test_without_broadcasts_only_totals_are_shuffled_by_a_hot_key(plan_of, no_broadcasts, name, key):
+    plan, details = plan_of(name, "simple"), r"\b(strategy|candidate_id|trade_day|cost_id|bar_time)#"
+    assert "Broadcast" not in plan
+    for shuffle in re.finditer(rf"Exchange hashpartitioning\(({key}#\w+, )+\d+\)", plan):
+        source = re.search(r"Aggregate\(keys?=\[.*?\]|Scan .*", plan[shuffle.end() :])[0]
+        assert not re.search(details, source)
