@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.numeric import finite
@@ -36,15 +36,20 @@ SKETCH_TOLERANCE = 4
 # A bucket with more strategies than this, such as a crowd of copies, is shared among tasks.
 TILE_STRATEGIES = 500
 
-# Planes are drawn for so many days at a time.
-DAYS_PER_DRAW = 512
+# The projection works on matrices of at most so many strategies, days and bands, however large the ledger is.
+STRATEGIES_AT_ONCE, DAYS_AT_ONCE, BANDS_AT_ONCE = 2048, 512, 32
 
 
 @dataclass(frozen=True)
 class _Planes:
-    """The random planes of one search. ``agreement`` is the chance that one keeps a qualifying pair together."""
+    """The random planes of one search. ``agreement`` is the chance that one keeps a qualifying pair together.
 
-    calendar: range
+    Each of the ``traded_days`` is an axis. On all other days of the calendar every strategy is idle, so they
+    share one last axis, which is stretched by the root of their number.
+    """
+
+    traded_days: np.ndarray
+    n_days: int
     agreement: float
     band_bits: int
     seed: int
@@ -61,25 +66,27 @@ class _Planes:
     def sign(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Give each strategy its sketch, and its bucket in every band."""
         for batch in batches:
-            sketch, bands = np.split(self._heights(batch) > 0, [SKETCH_BITS], axis=1)
-            yield batch[["id", "portfolio_id"]].assign(
-                sketch=list(np.packbits(sketch, axis=1).view(np.int64)),
-                buckets=list(bands.reshape(len(batch), self.n_bands, -1) @ (1 << np.arange(self.band_bits))),
-            )
-
-    def _heights(self, batch: pd.DataFrame) -> np.ndarray:
-        row = np.repeat(np.arange(len(batch)), batch["day"].map(len))
-        day, pnl = np.concatenate(batch["day"].to_numpy()), np.concatenate(batch["pnl"].to_numpy())
-        means = np.bincount(row, pnl, len(batch)) / len(self.calendar)
-        rng = np.random.default_rng(self.seed)
-        heights = np.zeros((len(batch), SKETCH_BITS + self.n_bands * self.band_bits))
-        for start in self.calendar[::DAYS_PER_DRAW]:
-            n_days = min(DAYS_PER_DRAW, self.calendar.stop - start)
-            within = (day >= start) & (day < start + n_days)
-            deviations = np.repeat(-means[:, None], n_days, axis=1)
-            deviations[row[within], day[within] - start] += pnl[within]
-            heights += deviations @ rng.standard_normal((n_days, heights.shape[1]))
-        return heights
+            for first in range(0, len(batch), STRATEGIES_AT_ONCE):
+                some, buckets = batch[first : first + STRATEGIES_AT_ONCE], []
+                for band in range(0, self.n_bands, BANDS_AT_ONCE):
+                    sides = self._sides(some, 1 + band, min(BANDS_AT_ONCE, self.n_bands - band) * self.band_bits)
+                    buckets.append(sides.reshape(len(some), -1, self.band_bits) @ (1 << np.arange(self.band_bits)))
+                sketch = np.packbits(self._sides(some, 0, SKETCH_BITS), axis=1).view(np.int64)
+                yield some[["id", "portfolio_id"]].assign(sketch=list(sketch), buckets=list(np.hstack(buckets)))
+
+    def _sides(self, strategies: pd.DataFrame, draw: int, n_planes: int) -> np.ndarray:
+        """On which side of each of the planes of one draw the centred series lie."""
+        row = np.repeat(np.arange(len(strategies)), strategies["day"].map(len))
+        axis = np.searchsorted(self.traded_days, np.concatenate(strategies["day"].to_numpy()))
+        pnl, idle = np.concatenate(strategies["pnl"].to_numpy()), -strategies["mean"].to_numpy()[:, None]
+        rng, n_axes = np.random.default_rng([self.seed, draw]), len(self.traded_days)
+        heights = idle * math.sqrt(self.n_days - n_axes) * rng.standard_normal(n_planes)
+        for start in range(0, n_axes, DAYS_AT_ONCE):
+            deviations = np.repeat(idle, min(DAYS_AT_ONCE, n_axes - start), axis=1)
+            within = (axis >= start) & (axis < start + DAYS_AT_ONCE)
+            deviations[row[within], axis[within] - start] += pnl[within]
+            heights += deviations @ rng.standard_normal((deviations.shape[1], n_planes))
+        return heights > 0
 
 
 def similar_strategies(
@@ -93,29 +100,30 @@ def similar_strategies(
         .groupBy(*STRATEGY_KEYS)
         .agg(
             F.collect_list(entry).alias("history"),
-            F.sum(pnl).alias("total"),
-            F.sum(pnl * pnl).alias("squares"),
-            F.unix_date(F.min("trade_day")).alias("first_day"),
-            F.unix_date(F.max("trade_day")).alias("last_day"),
+            F.sum("pnl").cast("double").alias("total"),
+            F.min("trade_day").alias("first_day"),
+            F.max("trade_day").alias("last_day"),
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
-    n_strategies, first_day, last_day = strategies.agg(F.count("*"), F.min("first_day"), F.max("last_day")).first()
+    n_strategies, span = strategies.agg(F.count("*"), F.datediff(F.max("last_day"), F.min("first_day"))).first()
+    traded_days = strategies.select(F.explode("history.day").alias("day")).distinct()
     planes = _Planes(
-        calendar=range(first_day, last_day + 1) if n_strategies else range(1),
+        traded_days=np.sort(traded_days.toArrow()["day"].to_numpy()),
+        n_days=(span or 0) + 1,
         agreement=min(1 - math.acos(min_correlation) / math.pi, 0.99),
         band_bits=max(n_strategies, 256).bit_length() + 2,
         seed=seed,
     )
-    n_active, n_days = F.size("history"), len(planes.calendar)
+    n_active, n_days = F.size("history"), planes.n_days
     varies = (n_active < n_days) | (F.array_min("history.pnl") < F.array_max("history.pnl"))
-    active = strategies.where((n_active >= MIN_ACTIVE_DAYS) & varies)
+    active = strategies.where((n_active >= MIN_ACTIVE_DAYS) & varies).withColumn("mean", F.col("total") / n_days)
     pairs = _candidate_pairs(_bucket_members(active, planes), planes, tile_strategies)
     return _measured(pairs, active, n_days).where(F.col("correlation") >= min_correlation)
 
 
 def _bucket_members(active: DataFrame, planes: _Planes) -> DataFrame:
-    series = active.select("id", "portfolio_id", "history.day", "history.pnl")
+    series = active.select("id", "portfolio_id", "mean", "history.day", "history.pnl")
     schema = "id bigint, portfolio_id bigint, sketch array<bigint>, buckets array<bigint>"
     signed = materialize(series.mapInPandas(planes.sign, schema))
     words = [F.col("sketch")[word].alias(f"word_{word}") for word in range(SKETCH_WORDS)]
@@ -149,14 +157,24 @@ def _candidate_pairs(members: DataFrame, planes: _Planes, tile_strategies: int)
     )
 
 
+def _sum(terms: Column) -> Column:
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+
 def _measured(pairs: DataFrame, active: DataFrame, n_days: int) -> DataFrame:
-    norm = F.expr(f"sqrt(squares - total * total / {n_days})").alias("norm")
-    details = F.struct(*STRATEGY_KEYS, F.map_from_entries("history").alias("results"), "total", norm)
+    """Results are centred before they are multiplied, so small swings around a large mean keep their digits."""
+    squares = _sum(F.transform("history.pnl", lambda pnl: (pnl - F.col("mean")) ** 2))
+    norm = F.sqrt(squares + (n_days - F.size("history")) * F.col("mean") ** 2).alias("norm")
+    details = F.struct(*STRATEGY_KEYS, F.map_from_entries("history").alias("results"), "mean", norm)
     for side in ("a", "b"):
         pairs = pairs.join(active.select(F.col("id").alias(f"id_{side}"), details.alias(side)), f"id_{side}")
-    products = F.map_zip_with("a.results", "b.results", lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
-    dot_product = F.aggregate(F.map_values(products), F.lit(0.0), lambda so_far, term: so_far + term)
-    cosine = F.try_divide(dot_product - F.expr(f"a.total * b.total / {n_days}"), F.expr("a.norm * b.norm"))
+
+    def product(_: Column, a: Column, b: Column) -> Column:
+        return (F.coalesce(a, F.lit(0.0)) - F.col("a.mean")) * (F.coalesce(b, F.lit(0.0)) - F.col("b.mean"))
+
+    pairs = computed_once(pairs, products=F.map_values(F.map_zip_with("a.results", "b.results", product)))
+    on_idle_days = (n_days - F.size("products")) * F.expr("a.mean * b.mean")
+    cosine = F.try_divide(_sum(F.col("products")) + on_idle_days, F.expr("a.norm * b.norm"))
     return computed_once(pairs, cosine=cosine).select(
         F.col("a.portfolio_id").alias("portfolio_a"),
         F.col("a.strategy").alias("strategy_a"),

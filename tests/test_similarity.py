@@ -15,6 +15,8 @@ from evenkeel.plans import ledger
 from evenkeel.sources.tables import read_table
 from tests.support import assert_same, grouped, rows_of, sql_rows
 
+DAYS = "portfolio_id bigint, strategy string, trade_day date, pnl decimal(38,4)"
+
 
 def check_pairs(result, days):
     first_day, last_day = (end(row["trade_day"] for row in days) for end in (min, max))
@@ -53,10 +55,29 @@ def test_crowds_of_copies_and_pairs_near_the_threshold(spark):
         for no, shape in enumerate(shapes)
         for t, pnl in enumerate(shape)
     ]
-    days = small_table(spark, rows, "portfolio_id bigint, strategy string, trade_day date, pnl decimal(38,4)")
+    days = small_table(spark, rows, DAYS)
     check_pairs(similar_strategies(days, tile_strategies=8), rows_of(days))
 
 
+@pytest.mark.parametrize(
+    ("level", "swing", "stray_days"), [(100_000, 0.01, []), (100_000, 0.002, []), (0, 9, [date(1700, 1, 1)])]
+)
+def test_small_swings_of_large_results_and_a_stray_old_day(spark, level, swing, stray_days):
+    rng = np.random.default_rng(3)
+    shapes = level + swing * (rng.normal(size=300) + 0.18 * rng.normal(size=(2, 300)))
+    rows = [
+        (no, "s", date(2023, 1, 1) + timedelta(days=t), Decimal(f"{pnl:.4f}"))
+        for no, shape in enumerate(shapes)
+        for t, pnl in enumerate(shape)
+    ]
+    rows += [(2, "stray", day, Decimal(1)) for day in stray_days]
+    (pair,) = similar_strategies(small_table(spark, rows, DAYS)).collect()
+    n_idle = sum((date(2023, 1, 1) - day).days for day in stray_days)
+    assert pair.correlation == pytest.approx(
+        np.corrcoef(np.pad(shapes.round(4), [(0, 0), (n_idle, 0)]))[0, 1], abs=1e-9
+    )
+
+
 def test_correlation_matrices_in_tiles(spark, awkward_dir):
     results = DailyResults.unbroken(trading_days(read_table(spark, awkward_dir, "trades")))
     weights = held_weights(read_table(spark, awkward_dir, "strategy_weights"))
