@@ -67,16 +67,20 @@ def with_labels(closes: Series, barriers: Barriers = Barriers()) -> Series:
     return closes.sliding(label, after=horizon)
 
 
-def label_and_split(complete: Series, settings: SignalSettings = SignalSettings()) -> Series:
-    """Label complete feature rows, and mark the last share of each series with ``is_test``.
+def with_split(labelled: Series, settings: SignalSettings = SignalSettings()) -> Series:
+    """Mark the last share of each series with ``is_test``.
 
     The split has no gap, so ``sees_test`` marks the training rows whose label looks across it.
     """
     n_training = F.floor(F.col("n_rows") * (1.0 - settings.test_share))
     is_test = F.col("row_no") >= n_training
     reach = F.least(F.col("row_no") + settings.barriers.horizon, F.col("n_rows") - 1)
-    split = {"is_test": is_test, "sees_test": ~is_test & (reach >= n_training)}
-    return with_labels(complete.numbered(), settings.barriers).with_columns(split)
+    return labelled.numbered().with_columns({"is_test": is_test, "sees_test": ~is_test & (reach >= n_training)})
+
+
+def label_and_split(complete: Series, settings: SignalSettings = SignalSettings()) -> Series:
+    """Label complete feature rows, and split each series into training and test rows."""
+    return with_split(with_labels(complete.numbered(), settings.barriers), settings)
 
 
 def labelled_series(deliveries: DataFrame, settings: SignalSettings = SignalSettings()) -> Series:

@@ -24,6 +24,9 @@ CSV_DIALECT = {
 # Files whose values may hold line breaks cannot be split when read, so they are kept short.
 ROWS_PER_FILE = 1_000_000
 
+# For other tools, this file holds the name of the run that is in force.
+POINTER = "CURRENT"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` with a header into a new folder."""
@@ -56,20 +59,28 @@ class Output:
     def publish(self, **tables: DataFrame) -> None:
         """Save the tables side by side, creating the folder and replacing the earlier output."""
         write = _WRITERS[self._format]
-        with self._versions.writing(self._format) as path:
-            run_together(self.spark, [partial(write, rows, f"{path}/{name}") for name, rows in tables.items()])
+        with self._versions.writing(self._format) as run:
+            run_together(self.spark, [partial(write, rows, f"{run.path}/{name}") for name, rows in tables.items()])
+        self._versions.storage.write_text(f"{self._versions.folder}/{POINTER}", f"{run.name}\n")
 
     def current(self) -> Version | None:
         """The newest finished run, if there is one."""
-        return max(self._versions.finished(), default=None)
+        return self._versions.newest()
+
+    def holds(self, name: str) -> bool:
+        """Whether there is a finished run, and the newest has this table."""
+        current = self.current()
+        return current is not None and self._versions.storage.exists(f"{current.path}/{name}")
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """One table of the newest finished run."""
-        current = self.current()
-        if current is None:
-            raise FileNotFoundError(f"No finished run in {self._versions.folder}.")
+        current = self._required_run()
         return _READERS[current.tag](self.spark, f"{current.path}/{name}", schema)
 
+    def read_untyped(self, name: str) -> DataFrame:
+        """One CSV table of the newest finished run as text, under whatever names its header has."""
+        return self.spark.read.options(**CSV_DIALECT, multiLine=True).csv(f"{self._required_run().path}/{name}")
+
     def publish_and_reload(self, **tables: DataFrame) -> DataFrame:
         """Publish the tables and return the first as read from storage."""
         self.publish(**tables)
@@ -80,3 +91,9 @@ class Output:
         """Replaced and abandoned runs, which a retention job may remove."""
         current = self.current()
         return [version.path for version in self._versions.started() if current and version < current]
+
+    def _required_run(self) -> Version:
+        current = self.current()
+        if current is None:
+            raise FileNotFoundError(f"No finished run in {self._versions.folder}.")
+        return current

@@ -1,44 +1,52 @@
-"""A keyed Parquet table that takes upserts and deletes in loads."""
+"""A keyed, partitioned Parquet table that takes upserts and deletes in loads."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.operators.rows import latest, small_table
-from evenkeel.sources.versions import Version, Versions
+from evenkeel.runtime import broadcast_rows
+from evenkeel.sources.versions import Versions
 
-# After so many loads the table is written out whole, which bounds what a read has to merge.
+# A partition that so many loads have added to is written out whole, which bounds what a read has to merge.
 LOADS_PER_SNAPSHOT = 32
+KEY_BUCKETS = 16
 
 _LOAD, _SNAPSHOT = "load-", "snapshot"
+# Each version holds this list of the versions that have live files, by partition.
+_CONTENTS = "partitions.json"
 
-Narrowing = Callable[[DataFrame], DataFrame]
 
+def month_of(column: str) -> Column:
+    """The month of a date or time, such as 202403."""
+    day = F.col(column).cast("date")
+    return F.year(day) * 100 + F.month(day)
 
-def _everything(rows: DataFrame) -> DataFrame:
-    return rows
 
-
-def not_before(load: DataFrame, column: str) -> Narrowing:
-    """Skip stored rows that are older in ``column`` than anything in ``load``. The filter reaches the files."""
-    return lambda rows: rows.where(F.col(column) >= load.agg(F.min(column)).scalar())
+def bucket_of(column: str) -> Column:
+    return F.pmod(F.hash(column), F.lit(KEY_BUCKETS))
 
 
 class StoredTable:
     """Each load writes only the rows it changes, and a read keeps the newest row per key.
 
+    ``partition`` is a whole number that follows from the keys, such as ``month_of`` or ``bucket_of`` one of
+    them. Reads that are given rows ``like`` those they look for open only the partitions of those rows.
+
     A load is recorded under its id in the same step that makes its rows visible, so replaying it
     changes nothing and stopping in the middle of it loses nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], partition: Column):
         self.spark = spark
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
+        self._partition = partition.alias("part")
         self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
         self._versions = Versions(spark, folder)
 
@@ -47,57 +55,79 @@ class StoredTable:
         return [version.tag.removeprefix(_LOAD) for version in self._versions.finished() if version.tag != _SNAPSHOT]
 
     def has(self, load_id: str) -> bool:
-        return load_id in self.applied_loads()
-
-    def read(self, narrow: Narrowing = _everything) -> DataFrame:
-        """The current rows. ``narrow`` may filter on key columns before the loads are merged."""
-        versions = self._live_versions()
-        rows = narrow(self._scan(versions))
-        newest = latest(rows, self.keys, "_version") if len(versions) > 1 else rows
-        return newest.where(~F.col("_deleted")).select(*self.columns)
-
-    def unmerged(self) -> DataFrame:
-        """The current rows among superseded ones. Unlike ``read``, this needs no shuffle."""
-        return self._scan(self._live_versions()).select(*self.columns)
+        return self._versions.newest(_LOAD + load_id) is not None
+
+    def read(self, like: DataFrame | None = None, on: Sequence[str | Column] = ()) -> DataFrame:
+        """The current rows, or those that agree with a row of ``like`` in the keys or in what ``on`` takes from them.
+
+        ``like`` is read twice, so materialize it first if it is costly.
+        """
+        contents = self._contents()
+        if like is not None and contents:
+            sizes = dict(like.groupBy(self._partition).count().collect())
+            contents = {name: contents[name] for name in (f"part={part}" for part in sizes) if name in contents}
+        rows = self._scan(self._folders(contents))
+        if like is not None and contents:
+            match = F.struct(*(on or self.keys))
+            wanted = like.select(match.alias("_wanted"))
+            wanted = F.broadcast(wanted) if sum(sizes.values()) <= broadcast_rows(self.spark) else wanted
+            rows = rows.join(wanted, match == F.col("_wanted"), "left_semi")
+        return self._merged(rows, contents)
 
     def changed_by(self, load_id: str) -> DataFrame:
-        """The rows that one load inserted, updated or deleted."""
-        return self._scan([v for v in self._versions.finished() if v.tag == _LOAD + load_id]).select(*self.columns)
+        """The rows that one load inserted, updated or deleted, with a ``load_no`` that is higher for later loads."""
+        load = self._versions.newest(_LOAD + load_id)
+        rows = self._scan([f"{load.path}/rows"] if load else [])
+        return rows.select(*self.columns, F.col("_version").alias("load_no"))
 
     def commit(self, load_id: str, rows: DataFrame, delete_where: Column | bool = False) -> None:
         """Apply a load with at most one row per key, unless it has been applied before."""
-        applied = self.applied_loads()
-        if load_id not in applied:
-            self._write(_LOAD + load_id, rows, len(applied) + 1, delete_where)
-            if (len(applied) + 1) % LOADS_PER_SNAPSHOT == 0:
-                self.compact()
-
-    def newer(self, rows: DataFrame, version: str, narrow: Narrowing = _everything) -> DataFrame:
-        """Those of ``rows`` that are new, or whose ``version`` is above that of the stored row."""
-        stored = narrow(self.unmerged()).select(F.struct(*self.keys, version).alias("stored"))
+        if self.has(load_id):
+            return
+        contents = self._write(_LOAD + load_id, rows, delete_where, self._contents())
+        n_loads = {part: sum(_LOAD in version for version in versions) for part, versions in contents.items()}
+        if crowded := {part: versions for part, versions in contents.items() if n_loads[part] >= LOADS_PER_SNAPSHOT}:
+            others = {part: versions for part, versions in contents.items() if part not in crowded}
+            self._write(_SNAPSHOT, self._merged(self._scan(self._folders(crowded)), crowded), False, others)
+
+    def newer(self, rows: DataFrame, version: str) -> DataFrame:
+        """Those of the materialized ``rows`` that are new, or whose ``version`` is above that of the stored row."""
+        stored = self.read(like=rows).select(F.struct(*self.keys, version).alias("stored"))
         same_key = [F.col(name) == F.col("stored")[name] for name in self.keys]
         return rows.join(stored, [*same_key, F.col(version) <= F.col("stored")[version]], "left_anti")
 
-    def compact(self) -> None:
-        """Write the current rows out whole, so that reads can skip everything older."""
-        self._write(_SNAPSHOT, self.read(), len(self.applied_loads()), False)
-
     def obsolete_paths(self) -> list[str]:
         """Data that a snapshot has replaced, which a retention job may remove."""
-        live = self._live_versions()
-        return [f"{version.path}/rows" for version in self._versions.started() if live and version < live[0]]
+        live, names = set(self._folders(self._contents())), self._versions.storage.names
+        written = (f"{version.path}/rows" for version in self._versions.finished())
+        folders = (f"{rows}/{name}" for rows in written for name in names(rows) if name.startswith("part="))
+        return [folder for folder in folders if folder not in live]
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
-            return small_table(self.spark, [], self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*[f"{version.path}/rows" for version in versions])
+    def _contents(self) -> dict[str, list[str]]:
+        newest = self._versions.newest()
+        return json.loads(self._versions.storage.read_text(f"{newest.path}/{_CONTENTS}")) if newest else {}
 
-    def _write(self, tag: str, rows: DataFrame, version: int, deleted: Column | bool) -> None:
-        stamps = [F.lit(version).cast("long").alias("_version"), F.lit(deleted).alias("_deleted")]
-        with self._versions.writing(tag) as path:
-            rows.select(*self.columns, *stamps).write.parquet(f"{path}/rows")
+    def _folders(self, contents: dict[str, list[str]]) -> list[str]:
+        return [f"{self._versions.folder}/{version}/rows/{part}" for part in contents for version in contents[part]]
 
-    def _live_versions(self) -> list[Version]:
-        finished = self._versions.finished()
-        snapshots = [position for position, version in enumerate(finished) if version.tag == _SNAPSHOT]
-        return finished[max(snapshots, default=0) :]
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _merged(self, rows: DataFrame, contents: dict[str, list[str]]) -> DataFrame:
+        if any(len(versions) > 1 for versions in contents.values()):
+            rows = latest(rows, self.keys, "_version")
+        return rows.where(~F.col("_deleted")).select(*self.columns)
+
+    def _write(self, tag: str, rows: DataFrame, deleted: Column | bool, kept: dict) -> dict[str, list[str]]:
+        storage = self._versions.storage
+        with self._versions.writing(tag) as version:
+            stamps = [F.lit(version.number).cast("long").alias("_version"), F.lit(deleted).alias("_deleted")]
+            # Rebalancing gives a small partition one file, and shares a large one among tasks.
+            placed = rows.select(*self.columns, *stamps, self._partition).hint("rebalance", "part")
+            placed.write.partitionBy("part").parquet(f"{version.path}/rows")
+            parts = (name for name in storage.names(f"{version.path}/rows") if name.startswith("part="))
+            contents = kept | {part: [*kept.get(part, []), version.name] for part in parts}
+            storage.write_text(f"{version.path}/{_CONTENTS}", json.dumps(contents))
+        return contents

@@ -1,7 +1,7 @@
 """Numbered versions of an output, which count only once they are marked as finished.
 
 Every write goes to a new subfolder, and its marker comes last. A job that stops halfway therefore
-leaves the previous version readable, and nothing is ever overwritten or deleted. A folder takes
+leaves the previous version readable, and no data is ever overwritten or deleted. A folder takes
 one writer at a time.
 """
 
@@ -14,7 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from evenkeel.sources.storage import Storage
+
 MARKER = "_FINISHED"
+# Left in a version when a later one is begun. Without it, a listing that ends at that version is still complete.
+_FOLLOWED = "_FOLLOWED"
 
 _TAG = r"[\w.-]+"
 _VERSION_NAME = re.compile(rf"v(\d+)-({_TAG})")
@@ -26,38 +30,50 @@ class Version:
     tag: str
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 class Versions:
     """The versions in one folder, on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = str(folder).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._known_finished: set[Version] = set()
+        self.storage = Storage(spark, self.folder)
+        self._listed: list[Version] = []
+
+    def newest(self, tag: str | None = None) -> Version | None:
+        """The last complete version, optionally among those with one tag."""
+        candidates = (version for version in reversed(self.started()) if tag in (None, version.tag))
+        return next(filter(self._is_finished, candidates), None)
 
     def finished(self) -> list[Version]:
         """The complete versions, oldest first."""
-        for version in self.started():
-            if version not in self._known_finished and self._files.exists(self._path(version.path, MARKER)):
-                self._known_finished.add(version)
-        return sorted(self._known_finished)
+        return list(filter(self._is_finished, self.started()))
 
     def started(self) -> list[Version]:
-        """All versions, half-written ones included, oldest first."""
-        root = self._path(self.folder)
-        entries = self._files.listStatus(root) if self._files.exists(root) else []
-        names = [entry.getPath().getName() for entry in entries]
-        matches = filter(None, map(_VERSION_NAME.fullmatch, names))
-        return sorted(Version(int(match[1]), match[2], f"{self.folder}/{match[0]}") for match in matches)
+        """All versions, half-written ones included, oldest first. The folder is listed only if others wrote to it."""
+        last = self._listed[-1].path if self._listed else None
+        if last is None or self.storage.exists(f"{last}/{_FOLLOWED}") or not self.storage.exists(last):
+            matches = filter(None, map(_VERSION_NAME.fullmatch, self.storage.names(self.folder)))
+            self._listed = sorted(Version(int(match[1]), match[2], f"{self.folder}/{match[0]}") for match in matches)
+        return self._listed
 
     @contextmanager
-    def writing(self, tag: str) -> Iterator[str]:
-        """Yield the path of a new version, and mark it as finished if the block succeeds."""
+    def writing(self, tag: str) -> Iterator[Version]:
+        """Yield a new version, and mark it as finished if the block succeeds."""
         if not re.fullmatch(_TAG, tag):
             raise ValueError(f"{tag!r} may hold only letters, digits, dots, hyphens and underscores.")
-        number = max((version.number for version in self.started()), default=0) + 1
-        path = f"{self.folder}/v{number:06d}-{tag}"
-        self._files.mkdirs(self._path(path))
-        yield path
-        self._files.create(self._path(path, MARKER), False).close()
+        earlier = self.started()
+        if earlier:
+            self.storage.write_text(f"{earlier[-1].path}/{_FOLLOWED}")
+        number = earlier[-1].number + 1 if earlier else 1
+        version = Version(number, tag, f"{self.folder}/v{number:06d}-{tag}")
+        self.storage.make_folder(version.path)
+        self._listed = [*earlier, version]
+        yield version
+        self.storage.write_text(f"{version.path}/{MARKER}")
+
+    def _is_finished(self, version: Version) -> bool:
+        return self.storage.exists(f"{version.path}/{MARKER}")

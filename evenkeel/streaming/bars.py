@@ -1,7 +1,8 @@
 """Live tables fed by price bars: current bars, features, labels, scores and the labelled table.
 
-A new, late or corrected bar can only change rows near or after it. Each load therefore fetches
-just those bars and the few before them, runs the batch operators on that stretch, and writes it.
+A new, late or corrected bar can only change the rows within one window of it. The tables are partitioned
+by month and count each symbol's bars per month. A load therefore opens just the months that those windows
+reach, runs the batch operators on them, and writes the rows that come out different.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel.operators import classifier
@@ -18,69 +19,49 @@ from evenkeel.operators.bars import (
     BAR_VALUES,
     FEATURES,
     WARM_UP,
-    bar_series,
     current_bars,
     is_complete,
     is_oversold,
     with_features,
 )
 from evenkeel.operators.classifier import SignalModel
-from evenkeel.operators.labels import LABELLED_COLUMNS, PROBABILITIES, label_and_split, with_labels
+from evenkeel.operators.labels import LABELLED_COLUMNS, PROBABILITIES, with_labels, with_split
 from evenkeel.operators.series import Series
 from evenkeel.runtime import materialize, run_together
 from evenkeel.settings import SIGNAL_CONFIDENCE, Barriers, SignalSettings
-from evenkeel.sources.stored_table import StoredTable, not_before
+from evenkeel.sources.stored_table import StoredTable, bucket_of, month_of
 from evenkeel.sources.tables import SCHEMAS
 
 _BAR = "symbol string, bar_time timestamp_ntz, bar_id bigint"
+_MONTH_KEYS = ["symbol", "month"]
 
 
 def _doubles(names: Sequence[str]) -> str:
     return ", ".join(f"{name} double" for name in names)
 
 
-def _revision_starts(deliveries: DataFrame) -> DataFrame:
-    timed = deliveries.where(F.isnotnull("bar_time"))
-    return timed.groupBy("symbol").agg(F.min("bar_time").alias("revised_from"))
-
-
-def _last_bars(earlier: DataFrame, n_bars: int) -> DataFrame:
-    """The deliveries of each symbol's newest bars. Spark applies such a limit before it shuffles."""
-    age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("bar_time")))
-    return earlier.withColumn("age", age).where(F.col("age") <= n_bars).drop("age")
-
-
-def _revised_features(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Bars with their features, from each symbol's earliest delivered bar on."""
-    columns = [*BAR_KEYS, "bar_id", *BAR_VALUES]
-    is_revised = F.col("bar_time") >= F.col("revised_from")
-    known = stored.join(_revision_starts(deliveries), "symbol").select(*columns, is_revised.alias("is_revised"))
-    stretch = (
-        deliveries.select(*columns, F.lit(True).alias("is_revised"))
-        .unionByName(known.transform(not_before(deliveries, "bar_time")).where("is_revised"))
-        .unionByName(_last_bars(known.where("NOT is_revised"), WARM_UP))
-    )
-    return with_features(bar_series(materialize(stretch), [*BAR_VALUES, "is_revised"])).rows().where("is_revised")
+def _month() -> Column:
+    return month_of("bar_time").alias("month")
 
 
 class _BarTable(ABC):
     """A table with one row per bar, beside a quarantine for deliveries that have no time."""
 
     def __init__(self, spark: SparkSession, folder: str, columns: str):
-        self.table = StoredTable(spark, f"{folder}/bars", f"{_BAR}, {columns}", BAR_KEYS)
-        self.quarantine = StoredTable(spark, f"{folder}/timeless", SCHEMAS["price_bars"], ["bar_id"])
+        self.table = StoredTable(spark, f"{folder}/bars", f"{_BAR}, {columns}", BAR_KEYS, _month())
+        arrival_year = F.year("received_at")
+        self.quarantine = StoredTable(spark, f"{folder}/timeless", SCHEMAS["price_bars"], ["bar_id"], arrival_year)
 
     def apply(self, load_id: str, deliveries: DataFrame) -> None:
-        def update() -> None:
-            if not self.table.has(load_id):
-                self.table.commit(load_id, self._changes(deliveries))
-
-        timeless = deliveries.where(F.isnull("bar_time")).distinct()
-        run_together(deliveries.sparkSession, [update, lambda: self.quarantine.commit(load_id, timeless)])
+        updates = [
+            lambda: self.update(load_id, deliveries.where(F.isnotnull("bar_time"))),
+            lambda: self.quarantine.commit(load_id, deliveries.where(F.isnull("bar_time")).distinct()),
+        ]
+        run_together(deliveries.sparkSession, updates)
 
     @abstractmethod
-    def _changes(self, deliveries: DataFrame) -> DataFrame:
-        """The rows to insert or replace."""
+    def update(self, load_id: str, deliveries: DataFrame) -> None:
+        """Take in deliveries that all have a time."""
 
 
 class CurrentBars(_BarTable):
@@ -89,45 +70,115 @@ class CurrentBars(_BarTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, f"received_at timestamp_ntz, {_doubles(BAR_VALUES)}")
 
-    def _changes(self, deliveries: DataFrame) -> DataFrame:
-        return self.table.newer(current_bars(deliveries), "bar_id", not_before(deliveries, "bar_time"))
+    def update(self, load_id: str, deliveries: DataFrame) -> None:
+        if not self.table.has(load_id):
+            self.table.commit(load_id, self.table.newer(materialize(current_bars(deliveries)), "bar_id"))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-class LiveFeatures(_BarTable):
+class _WindowedBars(_BarTable):
+    """Bars with their delivered ``values`` and with ``derived`` columns.
+
+    Those follow from the ``span`` bars before a bar or, if the table ``looks_ahead``, after it. Only the
+    bars that meet ``counts`` take up a place in such a window.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        values: Sequence[str],
+        derived: str,
+        span: int,
+        looks_ahead: bool = False,
+        counts: str = "true",
+    ):
+        super().__init__(spark, folder, f"{_doubles(values)}, {derived}")
+        # A month's ``bar_time`` is that of any of its bars.
+        schema = "symbol string, month int, bar_time timestamp_ntz, n_bars bigint"
+        self.months = StoredTable(spark, f"{folder}/months", schema, _MONTH_KEYS, bucket_of("symbol"))
+        self._inputs = [*BAR_KEYS, "bar_id", *values]
+        self._span, self._looks_ahead, self._counts = span, looks_ahead, F.expr(counts)
+
+    @abstractmethod
+    def _derive(self, bars: Series) -> DataFrame:
+        """All the bars, with the derived columns added."""
+
+    def update(self, load_id: str, deliveries: DataFrame) -> None:
+        # The months are recorded last, so a retry after a stop opens the same ones.
+        if self.months.has(load_id):
+            return
+        months = materialize(self._months_in_reach(deliveries))
+        row = F.struct(*self.table.columns)
+        stored = self.table.read(like=months, on=["symbol", _month()]).select(*self._inputs, row.alias("stored"))
+        bars = current_bars(stored.unionByName(deliveries.select(self._inputs), allowMissingColumns=True))
+        revised = months.select(*_MONTH_KEYS, "is_revised")
+        bars = materialize(bars.withColumn("month", _month()).join(revised, _MONTH_KEYS))
+
+        derived = self._derive(Series.of(bars, ["symbol"], ["bar_time"]))
+        self.table.commit(load_id, derived.where(F.col("is_revised") & ~row.eqNullSafe(F.col("stored"))))
+        tally = [F.min("bar_time").alias("bar_time"), F.count_if(self._counts).alias("n_bars")]
+        self.months.commit(load_id, bars.where("is_revised").groupBy(_MONTH_KEYS).agg(*tally))
+
+    def _months_in_reach(self, deliveries: DataFrame) -> DataFrame:
+        """The months that get deliveries, and those with fewer than ``span`` bars between them and such a month.
+
+        On one side they hold the rows that may change, which ``is_revised`` marks, and on the other only what
+        the windows of those rows need.
+        """
+        touched = materialize(deliveries.groupBy("symbol", _month()).agg(F.min("bar_time").alias("bar_time")))
+        months = self.months.read(like=touched, on=["symbol"]).unionByName(touched, allowMissingColumns=True)
+        months = months.groupBy(_MONTH_KEYS).agg(
+            F.min("bar_time").alias("bar_time"),
+            F.coalesce(F.max("n_bars"), F.lit(0)).alias("n_bars"),
+            F.bool_or(F.isnull("n_bars")).alias("is_touched"),
+        )
+
+        def near_after_touched(order: Column) -> Column:
+            so_far = Window.partitionBy("symbol").orderBy(order)
+            passed = F.sum("n_bars").over(so_far)
+            between = passed - F.col("n_bars") - F.max(F.when(F.col("is_touched"), passed)).over(so_far)
+            return F.coalesce(between < self._span, F.lit(False))
+
+        later, earlier = near_after_touched(F.asc("month")), near_after_touched(F.desc("month"))
+        flags = {"is_revised": earlier if self._looks_ahead else later, "is_needed": earlier | later}
+        return months.withColumns(flags).where("is_needed")
+
+
+class LiveFeatures(_WindowedBars):
     """Every bar's features and oversold alert."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, _doubles([*BAR_VALUES, *FEATURES]))
+        super().__init__(spark, folder, BAR_VALUES, _doubles(FEATURES), WARM_UP)
 
-    def _changes(self, deliveries: DataFrame) -> DataFrame:
-        return _revised_features(self.table.unmerged(), deliveries)
+    def _derive(self, bars: Series) -> DataFrame:
+        return with_features(bars).rows()
 
     def read(self) -> DataFrame:
         alert = is_oversold().alias("is_oversold")
         return self.table.read().select(*BAR_KEYS, "bar_id", "close_price", *FEATURES, alert)
 
 
-class LiveScores(_BarTable):
+class LiveScores(_WindowedBars):
     """What a saved model says about every complete bar. A bar that becomes incomplete loses its score.
 
     The table keeps its own copy of the model, so a restart after a refit never mixes two models' scores.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str, confidence: float = SIGNAL_CONFIDENCE):
-        super().__init__(spark, folder, _doubles([*BAR_VALUES, "z_score_200", *PROBABILITIES]))
+        super().__init__(spark, folder, BAR_VALUES, _doubles(["z_score_200", *PROBABILITIES]), WARM_UP)
         self.confidence = confidence
         own_copy = SignalModel.load(spark, f"{folder}/scored_with")
         self.model = own_copy or SignalModel.load(spark, model_folder)
         if self.model and not own_copy:
             self.model.save(spark, f"{folder}/scored_with")
 
-    def _changes(self, deliveries: DataFrame) -> DataFrame:
+    def _derive(self, bars: Series) -> DataFrame:
         if self.model is None:
             raise FileNotFoundError("No saved model to score bars with.")
-        scored = classifier.score(_revised_features(self.table.unmerged(), deliveries), self.model)
+        scored = classifier.score(with_features(bars).rows(), self.model)
         return scored.withColumns({name: F.when(is_complete(), F.col(name)) for name in PROBABILITIES})
 
     def read(self) -> DataFrame:
@@ -136,78 +187,44 @@ class LiveScores(_BarTable):
         return scored.select(*BAR_KEYS, "z_score_200", *PROBABILITIES, is_signal)
 
 
-class LiveLabels(_BarTable):
+class LiveLabels(_WindowedBars):
     """Barrier labels. A bar stays pending, with no ``settled_time``, until a touch or a full horizon."""
 
     def __init__(self, spark: SparkSession, folder: str, barriers: Barriers = Barriers()):
-        super().__init__(spark, folder, "close_price double, label int, settled_time timestamp_ntz, exit_close double")
+        derived = "label int, horizon_complete boolean, settled_time timestamp_ntz, exit_close double"
+        super().__init__(spark, folder, ["close_price"], derived, barriers.horizon, True, "close_price IS NOT NULL")
         self.barriers = barriers
 
-    def _changes(self, deliveries: DataFrame) -> DataFrame:
-        columns = [*BAR_KEYS, "bar_id", "close_price"]
-        has_close, is_revised = F.isnotnull("close_price"), F.col("bar_time") >= F.col("revised_from")
-        stored = self.table.unmerged()
-        known = stored.join(_revision_starts(deliveries), "symbol")
-        # The look back counts closes, so it must pass over those that a correction has taken away.
-        voided = stored.where(~has_close).groupBy(*BAR_KEYS).agg(F.max("bar_id").alias("voided_by"))
-        earlier = known.where(~is_revised & has_close).join(voided, list(BAR_KEYS), "left")
-        standing = earlier.where("voided_by IS NULL OR voided_by < bar_id").select(*columns)
-        stretch = (
-            deliveries.select(*columns)
-            .unionByName(known.transform(not_before(deliveries, "bar_time")).where(is_revised).select(*columns))
-            .unionByName(_last_bars(standing, self.barriers.horizon))
-        )
-        bars = bar_series(materialize(stretch), ["close_price"])
-        labelled = with_labels(bars.where(has_close), self.barriers).rows()
-        return labelled.unionByName(bars.rows().where(~has_close), allowMissingColumns=True)
+    def _derive(self, bars: Series) -> DataFrame:
+        labelled = with_labels(bars.where(self._counts), self.barriers).rows()
+        return labelled.unionByName(bars.rows().where(~self._counts), allowMissingColumns=True)
 
     def read(self) -> DataFrame:
         """The settled bars."""
-        return self.table.read().where(F.isnotnull("settled_time")).drop("bar_id")
+        return self.table.read().where(F.isnotnull("settled_time")).drop("bar_id", "horizon_complete")
 
 
 class LabelledStore:
-    """The labelled table. Features are recomputed only from the earliest change of each symbol on.
+    """The labelled table: live features, whose changes feed live labels over the complete bars.
 
-    The split moves with a symbol's length, so labels and split are redone over its stored rows.
-    Only rows that come out different are written.
+    The split moves with every bar that a symbol gains, so it is not stored but drawn when the table is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: SignalSettings = SignalSettings()):
-        self.bars = CurrentBars(spark, folder)
+        self.features = LiveFeatures(spark, folder)
+        self.labels = LiveLabels(spark, f"{folder}/labels", settings.barriers)
         self.settings = settings
-        self._values = ["close_price", "k", "d", *FEATURES]
-        schema = f"""
-            symbol string, bar_time timestamp_ntz, {_doubles(self._values)},
-            label int, horizon_complete boolean, is_test boolean, sees_test boolean"""
-        self.table = StoredTable(spark, f"{folder}/labelled", schema, BAR_KEYS)
 
     def apply(self, load_id: str, deliveries: DataFrame) -> None:
-        def refresh() -> None:
-            if not self.table.has(load_id):
-                self.table.commit(load_id, self._changes(deliveries), delete_where=F.isnull("label"))
-
-        run_together(deliveries.sparkSession, [refresh, lambda: self.bars.apply(load_id, deliveries)])
-
-    def _changes(self, deliveries: DataFrame) -> DataFrame:
-        starts = _revision_starts(deliveries)
-        stored = self.table.read(lambda rows: rows.join(starts, "symbol", "left_semi"))
-        unchanged = stored.join(starts, "symbol").where("bar_time < revised_from")
-        revised = _revised_features(self.bars.table.unmerged(), deliveries).where(is_complete())
-        columns = [*BAR_KEYS, *self._values]
-        complete = materialize(revised.select(*columns).union(unchanged.select(*columns)))
-        relabelled = label_and_split(Series.of(complete, ["symbol"], ["bar_time"]), self.settings).rows()
-
-        content = F.struct(*[name for name in LABELLED_COLUMNS if name not in BAR_KEYS])
-        return (
-            relabelled.select(*BAR_KEYS, content.alias("new"))
-            .join(stored.select(*BAR_KEYS, content.alias("old")), list(BAR_KEYS), "full")
-            .where("new IS DISTINCT FROM old")
-            .select(*BAR_KEYS, "new.*")
-        )
+        self.features.apply(load_id, deliveries)
+        # To the labels, a changed row is a correction, and one without a close if the bar is incomplete.
+        corrections = {"bar_id": F.col("load_no"), "close_price": F.when(is_complete(), F.col("close_price"))}
+        self.labels.update(load_id, self.features.table.changed_by(load_id).withColumns(corrections))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        labels = self.labels.table.read().where(F.isnotnull("label")).select(*BAR_KEYS, "label", "horizon_complete")
+        rows = materialize(self.features.table.read().join(labels, list(BAR_KEYS)))
+        return with_split(Series.of(rows, ["symbol"], ["bar_time"]), self.settings).rows().select(*LABELLED_COLUMNS)
 
 
 def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:

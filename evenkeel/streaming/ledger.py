@@ -4,36 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.numeric import MONEY, money_sum
 from evenkeel.operators import equity
 from evenkeel.operators.ledger import DAY_KEYS, DailyResults, dated_trades
-from evenkeel.runtime import materialize, run_together
+from evenkeel.runtime import broadcast_if_small, materialize, run_together
 from evenkeel.sources import reports
-from evenkeel.sources.stored_table import StoredTable, not_before
+from evenkeel.sources.stored_table import StoredTable, bucket_of, month_of
 from evenkeel.sources.tables import SCHEMAS
 
 _DAY = "portfolio_id bigint, strategy string, trade_day date"
+# Sheet rows arrive in the order of their ids, so their quarantine is partitioned by ranges of so many bits.
+_ID_RANGE_BITS = 28
 
 
 def _add_to_days(table: StoredTable, load_id: str, trades: DataFrame, **merges: Callable) -> None:
-    """Fold trades into the stored days that they belong to. Older days are not even read."""
+    """Fold trades into the stored days that they belong to. Other months are not even opened."""
     if table.has(load_id):
         return
     totals = [merge(name).alias(name) for name, merge in merges.items()]
     added = materialize(dated_trades(trades).withColumn("n_trades", F.lit(1)).groupBy(*DAY_KEYS).agg(*totals))
-    stored = table.read(lambda rows: rows.transform(not_before(added, "trade_day")).join(added, DAY_KEYS, "left_semi"))
-    table.commit(load_id, added.unionByName(stored).groupBy(*DAY_KEYS).agg(*totals))
+    table.commit(load_id, added.unionByName(table.read(like=added)).groupBy(*DAY_KEYS).agg(*totals))
 
 
 class DailyLedger:
     """Results per strategy and day. A late trade updates the day on which it was opened, however old."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partition: Column | None = None):
         schema = f"{_DAY}, pnl {MONEY}, n_trades bigint, last_received_at timestamp_ntz"
-        self.table = StoredTable(spark, f"{folder}/days", schema, DAY_KEYS)
+        partition = month_of("trade_day") if partition is None else partition
+        self.table = StoredTable(spark, f"{folder}/days", schema, DAY_KEYS, partition)
 
     def apply(self, load_id: str, trades: DataFrame) -> None:
         trades = trades.withColumnRenamed("received_at", "last_received_at")
@@ -48,9 +50,10 @@ class SheetLedger:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{_DAY}, n_trades bigint, pnl {MONEY}, zeroed_amounts bigint"
-        self.table = StoredTable(spark, f"{folder}/days", schema, DAY_KEYS)
+        self.table = StoredTable(spark, f"{folder}/days", schema, DAY_KEYS, month_of("trade_day"))
         with_reason = f"{SCHEMAS['sheet_rows']}, reason string"
-        self.quarantine = StoredTable(spark, f"{folder}/unusable", with_reason, ["sheet_row_id"])
+        id_range = F.shiftright("sheet_row_id", _ID_RANGE_BITS)
+        self.quarantine = StoredTable(spark, f"{folder}/unusable", with_reason, ["sheet_row_id"], id_range)
 
     def apply(self, load_id: str, sheet_rows: DataFrame) -> None:
         typed = reports.type_sheet_rows(sheet_rows).withColumn("zeroed_amounts", (~F.col("is_parsed")).cast("int"))
@@ -72,8 +75,9 @@ class EquityMonitor:
         schema = """
             portfolio_id bigint, last_day date, equity double, n_trades bigint,
             current_drawdown double, max_drawdown double, linearity_r2 double"""
-        self.days = DailyLedger(spark, folder)
-        self.status = StoredTable(spark, f"{folder}/status", schema, ["portfolio_id"])
+        # A curve is redone from all its days, so they are kept together by portfolio and not by month.
+        self.days = DailyLedger(spark, folder, bucket_of("portfolio_id"))
+        self.status = StoredTable(spark, f"{folder}/status", schema, ["portfolio_id"], bucket_of("portfolio_id"))
         self.weights = weights
 
     def apply(self, load_id: str, trades: DataFrame) -> None:
@@ -82,9 +86,9 @@ class EquityMonitor:
         if self.status.has(load_id):
             return
         touched = self.days.table.changed_by(load_id).select("portfolio_id").distinct()
-        days = materialize(self.days.table.read(lambda rows: rows.join(touched, "portfolio_id", "left_semi")))
-        standings = equity.standings(equity.equity_curves(DailyResults.unbroken(days), self.weights))
-        counts = days.groupBy("portfolio_id").agg(F.sum("n_trades").alias("n_trades"))
+        results = DailyResults.unbroken(self.days.table.read(like=touched, on=["portfolio_id"]))
+        standings = equity.standings(equity.equity_curves(results, self.weights))
+        counts = results.days.groupBy("portfolio_id").agg(F.sum("n_trades").alias("n_trades"))
         self.status.commit(load_id, standings.join(counts, "portfolio_id"))
 
     def read(self) -> DataFrame:
@@ -97,21 +101,25 @@ class ReportLedger:
     def __init__(self, spark: SparkSession, folder: str):
         schema = """
             portfolio_id bigint, layout string, report_name string, file_id bigint, file_name string,
-            status string, columns_found string"""
-        self.exports = StoredTable(spark, f"{folder}/exports", schema, reports.REPORT_KEYS)
-        self.trades = StoredTable(spark, f"{folder}/trades", reports.LEDGER_SCHEMA, ["file_id", "line_no"])
+            status string, columns_found string, n_lines int"""
+        self.exports = StoredTable(spark, f"{folder}/exports", schema, reports.REPORT_KEYS, bucket_of("portfolio_id"))
+        keys = ["file_id", "line_no"]
+        self.trades = StoredTable(spark, f"{folder}/trades", reports.LEDGER_SCHEMA, keys, bucket_of("file_id"))
 
     def apply(self, load_id: str, files: DataFrame) -> None:
         # Exports are recorded last, so a retry after a stop still sees which files were replaced.
         if self.exports.has(load_id):
             return
-        accepted = materialize(self.exports.newer(reports.current_reports(files), "file_id"))
-        replaced = self.exports.read(lambda rows: rows.join(accepted, self.exports.keys, "left_semi"))
-        withdrawn = self.trades.read(lambda rows: rows.join(replaced, "file_id", "left_semi"))
-        added = reports.kept_trades(reports.judge_records(accepted))
-        changes = added.unionByName(withdrawn.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)
+        offered = materialize(reports.newest_exports(reports.name_reports(files)))
+        accepted = materialize(self.exports.newer(offered, "file_id"))
+        files = reports.name_reports(files).join(broadcast_if_small(accepted), "file_id", "left_semi")
+        # Every line of a replaced file is withdrawn, so the stored trades need not be read.
+        line_no = F.explode(F.sequence(F.lit(0), "n_lines")).alias("line_no")
+        withdrawn = self.exports.read(like=accepted).select("file_id", line_no, F.lit(True).alias("withdrawn"))
+        changes = reports.kept_trades(reports.judge_records(files)).unionByName(withdrawn, allowMissingColumns=True)
         self.trades.commit(load_id, changes, delete_where=F.isnotnull("withdrawn"))
-        self.exports.commit(load_id, reports.resolve_roles(accepted).select("*", reports.columns_found()))
+        found = [reports.columns_found(), F.size("lines").alias("n_lines")]
+        self.exports.commit(load_id, reports.resolve_roles(files).select("*", *found))
 
     def read(self) -> DataFrame:
         return self.trades.read()

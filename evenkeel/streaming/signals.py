@@ -9,9 +9,9 @@ from evenkeel.operators.bars import BAR_KEYS
 from evenkeel.operators.evaluation import SCORE_KEYS, has_valid_probabilities
 from evenkeel.operators.labels import LOSS, PROFIT, TIMEOUT
 from evenkeel.operators.rows import latest
-from evenkeel.runtime import run_together
+from evenkeel.runtime import materialize, run_together
 from evenkeel.settings import SIGNAL_CONFIDENCE
-from evenkeel.sources.stored_table import StoredTable, not_before
+from evenkeel.sources.stored_table import StoredTable, month_of
 from evenkeel.sources.tables import SCHEMAS
 from evenkeel.streaming.bars import LiveLabels
 
@@ -25,37 +25,35 @@ class LivePrecision:
 
     def __init__(self, spark: SparkSession, folder: str, confidence: float = SIGNAL_CONFIDENCE):
         self.labels = LiveLabels(spark, folder)
-        self.scores = StoredTable(spark, f"{folder}/scores", SCHEMAS["signal_scores"], SCORE_KEYS)
-        self.figures = StoredTable(spark, f"{folder}/figures", _FIGURES, ["model_name", "signal_day"])
+        self.scores = StoredTable(spark, f"{folder}/scores", SCHEMAS["signal_scores"], SCORE_KEYS, month_of("bar_time"))
+        keys = ["model_name", "signal_day"]
+        self.figures = StoredTable(spark, f"{folder}/figures", _FIGURES, keys, F.year("signal_day"))
         self.confidence = confidence
 
     def apply(self, load_id: str, rows: DataFrame) -> None:
-        logged = rows.where("feed = 'signal_scores'").select(*self.scores.columns)
-        scores = self.scores.newer(latest(logged, SCORE_KEYS, "score_id"), "score_id", not_before(logged, "bar_time"))
-        updates = [
-            lambda: self.labels.apply(load_id, rows.where("feed = 'price_bars'")),
-            lambda: self.scores.commit(load_id, scores),
-        ]
-        run_together(rows.sparkSession, updates)
+        def store_labels() -> None:
+            self.labels.apply(load_id, rows.where("feed = 'price_bars'"))
+
+        def store_scores() -> None:
+            logged = latest(rows.where("feed = 'signal_scores'").select(*self.scores.columns), SCORE_KEYS, "score_id")
+            self.scores.commit(load_id, self.scores.newer(materialize(logged), "score_id"))
+
+        if self.figures.has(load_id):
+            return
+        run_together(rows.sparkSession, [store_labels, store_scores])
         self.figures.commit(load_id, self._changed_figures(load_id), delete_where=F.col("n_signals") == 0)
 
     def _changed_figures(self, load_id: str) -> DataFrame:
         """Recount the days on which the load changed a label or a score."""
         day = F.col("bar_time").cast("date")
-        labels = self.labels.table.changed_by(load_id).select(day.alias("changed"))
-        scores = self.scores.changed_by(load_id).select(day.alias("changed"))
-        # At most one row per calendar day, however large the load is.
-        changed_days = F.broadcast(labels.union(scores).distinct())
-
-        def on_changed_days(stored: DataFrame) -> DataFrame:
-            return stored.join(changed_days, day == F.col("changed"), "left_semi")
-
+        labels, scores = (table.changed_by(load_id).select("bar_time") for table in (self.labels.table, self.scores))
+        changed_days = materialize(labels.union(scores).select(day.alias("bar_time")).distinct())
         is_signal = has_valid_probabilities() & (F.col("prob_profit") > self.confidence)
         is_settled = is_signal & F.isnotnull("settled_time")
         outcomes = {"n_wins": PROFIT, "n_losses": LOSS, "n_timeouts": TIMEOUT}
         return (
-            self.scores.read(on_changed_days)
-            .join(self.labels.table.read(on_changed_days), list(BAR_KEYS), "left")
+            self.scores.read(like=changed_days, on=[day])
+            .join(self.labels.table.read(like=changed_days, on=[day]), list(BAR_KEYS), "left")
             .groupBy("model_name", day.alias("signal_day"))
             .agg(
                 F.count_if(is_signal).alias("n_signals"),

@@ -12,6 +12,7 @@ from evenkeel.operators.rows import small_table
 from evenkeel.operators.weights import held_weights
 from evenkeel.plans import live
 from evenkeel.settings import Boosting, SignalSettings
+from evenkeel.sources import stored_table
 from evenkeel.sources.stored_table import StoredTable
 from evenkeel.sources.tables import SCHEMAS, read_table
 from evenkeel.streaming import bars, feeds, ledger
@@ -69,6 +70,55 @@ def test_new_bar_rewrites_only_itself(spark, tmp_path):
     assert row.z_score_200 < -1.5
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """The folders that stored tables read. Every second load to a partition makes a snapshot of it."""
+    folders, scan = [], StoredTable._scan
+    monkeypatch.setattr(stored_table, "LOADS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(StoredTable, "_scan", lambda table, some: folders.extend(some) or scan(table, some))
+    return folders
+
+
+def months_in(folders, table):
+    return sorted({int(folder.rpartition("=")[2]) for folder in folders if f"/{table}/" in folder})
+
+
+@pytest.mark.parametrize(
+    ("table_type", "months"),
+    [
+        (bars.CurrentBars, [202401]),
+        (bars.LiveLabels, [202401, 202402, 202612]),
+        (bars.LiveFeatures, [*range(202401, 202409), *range(202606, 202613)]),
+    ],
+)
+def test_new_and_very_late_bar_open_only_the_months_in_their_reach(spark, tmp_path, opened, table_type, months):
+    table, closes = table_type(spark, tmp_path / "loads"), {day: 100.0 + day % 7 for day in range(1096)}
+    table.apply("history", deliveries(spark, 0, dict.fromkeys(closes, 1.0)))
+    table.apply("corrections", deliveries(spark, 2000, closes))
+    assert len(list(tmp_path.glob("loads/bars/*snapshot/rows/part=*"))) == 36
+    opened.clear()
+    table.apply("today", deliveries(spark, 4000, {29: 70.0, 1096: 50.0}))
+    assert months_in(opened, "bars") == months
+
+    at_once = table_type(spark, tmp_path / "at-once")
+    at_once.apply("all", deliveries(spark, 2000, closes).union(deliveries(spark, 4000, {29: 70.0, 1096: 50.0})))
+    assert_same(table.read(), at_once.read())
+
+
+def test_very_late_trade_opens_only_its_own_month(spark, tmp_path, opened):
+    def trades(*months):
+        times = [datetime(2024, month, 5) for month in months]
+        return small_table(spark, [(1, "a", time, 1, None, None, time) for time in times], SCHEMAS["trades"])
+
+    table = ledger.DailyLedger(spark, tmp_path)
+    for load_id in "first", "second":
+        table.apply(load_id, trades(*range(1, 13)))
+    opened.clear()
+    table.apply("today", trades(1, 12))
+    assert months_in(opened, "days") == [202401, 202412]
+    assert sorted(row.n_trades for row in table.read().collect()) == [2] * 10 + [3] * 2
+
+
 def test_refresh_shows_what_changed(spark, data_dir):
     cutoff = max(row["received_at"] for row in table_rows(data_dir, "price_bars")) - timedelta(days=30)
     old = grouped(sql_rows(data_dir, "labelled_features", price_bars=f"received_at < '{cutoff}'"), "symbol", "bar_time")

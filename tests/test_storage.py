@@ -13,6 +13,7 @@ from evenkeel.operators.rows import small_table
 from evenkeel.runtime import materialize, scratch_folder, shared_folder
 from evenkeel.sources import stored_table
 from evenkeel.sources.outputs import Output
+from evenkeel.sources.storage import Storage
 from evenkeel.sources.stored_table import StoredTable
 from tests.awkward_tables import CLOCK_CHANGE, NAMES
 from tests.support import assert_same
@@ -47,10 +48,11 @@ def test_rerun_replaces_and_failed_run_does_not(spark, tmp_path):
     assert output.read("numbers", "id bigint").count() == 5
     assert output.publish_and_reload(numbers=spark.range(2)).count() == 2
     assert len(output.obsolete_paths()) == 2
+    assert (tmp_path / "CURRENT").read_text() == "v000003-csv\n"
 
 
 def open_table(spark, folder):
-    return StoredTable(spark, folder, "key int, value int", ["key"])
+    return StoredTable(spark, folder, "key int, value int", ["key"], F.floor(F.col("key") / 100))
 
 
 def entries(spark, values):
@@ -81,6 +83,29 @@ def test_snapshots_keep_rows_and_the_record_of_loads(spark, tmp_path, monkeypatc
     assert len(table.obsolete_paths()) == 2
 
 
+def test_reads_and_snapshots_keep_to_the_partitions_concerned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "LOADS_PER_SNAPSHOT", 2)
+    table = open_table(spark, tmp_path)
+    table.commit("wide", entries(spark, {1: 1, 2: 1, 101: 1, 201: 1}))
+    table.commit("narrow", entries(spark, {1: 2}))
+    assert [path.name for path in tmp_path.glob("*snapshot/rows/part=*")] == ["part=0"]
+    found = table.read(like=entries(spark, {1: 0, 201: 0, 301: 0}))
+    assert dict(found.collect()) == {1: 2, 201: 1}
+    assert sorted(Path(file).parent.name for file in found.inputFiles()) == ["part=0", "part=2"]
+
+
+def test_folder_is_listed_again_only_after_another_writer(spark, tmp_path, monkeypatch):
+    one, other = open_table(spark, tmp_path), open_table(spark, tmp_path)
+    one.commit("a", entries(spark, {1: 1}))
+    listed, names = [], Storage.names
+    monkeypatch.setattr(Storage, "names", lambda storage, folder: listed.append(folder) or names(storage, folder))
+    one.commit("b", entries(spark, {2: 2}))
+    assert str(tmp_path) not in listed
+    other.commit("c", entries(spark, {3: 3}))
+    one.commit("d", entries(spark, {1: 4}))
+    assert dict(other.read().collect()) == {1: 4, 2: 2, 3: 3}
+
+
 def test_load_ids_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="may hold only"):
         open_table(spark, tmp_path).commit("../elsewhere", entries(spark, {1: 1}))
