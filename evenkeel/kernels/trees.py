@@ -1,9 +1,7 @@
 """The arithmetic of three-class gradient boosting on binned inputs.
 
-A pass over the rows sums gradients per tree node, input and bin. Those sums are whole numbers, so
-they add up to the same model however the rows are divided. Each pass extends several trees by one
-level each: it starts the newest and gives the oldest its leaves. A model thus takes about one pass
-per boosting round instead of one per round and level.
+A pass over the rows sums gradients per tree node, input and bin, and splits one level of one round's
+trees. Those sums are whole numbers, so they add up to the same model however the rows are divided.
 
 Arrays of rows are laid out as ``[input, row]`` or ``[class, row]``.
 """
@@ -12,7 +10,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 
@@ -30,14 +27,8 @@ MIN_GAIN = 1e-6
 # The share assumed for a class without training rows, too small for it ever to be predicted.
 ABSENT_SHARE = 1e-15
 
-# The upper levels have few nodes, so one count over their combinations serves them all.
-JOINT_LEVELS = 3
-
 _CLASS_NO = np.arange(N_CLASSES)[:, None]
 
-# Training rows: their bins, their classes, and the margins that so many rounds have given them.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray | float, int]
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -66,19 +57,25 @@ class Forest:
             place += choice[:, 0].view(np.uint8) * np.uint8(2**level)
         return place
 
-    def contribution(self, rounds: range, inputs: np.ndarray) -> np.ndarray:
-        """What the trees of some rounds add to the rows' margins."""
+    def contribution(self, inputs: np.ndarray) -> np.ndarray:
+        """What the trees add to the rows' margins."""
         total = np.zeros((N_CLASSES, inputs.shape[1]))
-        for round_no in rounds:
+        for round_no in range(len(self.leaf)):
             for margins, leaves, place in zip(total, self.leaf[round_no], self.descend(round_no, inputs, self.depth)):
                 margins += leaves.take(place, mode="clip")
         return total
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        return softmax(self.prior[:, None] + self.contribution(range(len(self.leaf)), inputs))
+        return softmax(self.prior[:, None] + self.contribution(inputs))
+
+    def rounds(self, start: int, end: int) -> Forest:
+        """The trees of the rounds from ``start`` up to ``end``."""
+        return Forest(self.prior, *[part[start:end] for part in (self.feature, self.threshold, self.gain, self.leaf)])
 
-    def first_rounds(self, rounds: int) -> Forest:
-        return Forest(self.prior, *[part[:rounds] for part in (self.feature, self.threshold, self.gain, self.leaf)])
+    def importances(self, n_inputs: int) -> np.ndarray:
+        """Each input's share of what all splits gained, or zeros if there are none."""
+        gains = np.bincount(self.feature.ravel(), self.gain.ravel(), n_inputs)
+        return gains / (gains.sum() or 1)
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:
@@ -86,11 +83,12 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
-def pad_edges(edges: list) -> np.ndarray:
-    """Each input's rising bin edges as a matrix, in which the last bin takes everything left."""
-    padded = np.full((len(edges), N_BINS), np.inf)
-    for row, values in zip(padded, edges):
-        row[: min(len(values), N_BINS - 1)] = values[: N_BINS - 1]
+def pad_edges(quantiles: list) -> np.ndarray:
+    """Each input's distinct finite quantiles as a row of bin edges, in which the last bin takes everything left."""
+    padded = np.full((len(quantiles), N_BINS), np.inf)
+    for row, values in zip(padded, map(np.unique, quantiles)):
+        edges = values[np.isfinite(values)]
+        row[: len(edges)] = edges
     return padded
 
 
@@ -99,6 +97,22 @@ def to_bins(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.array(bins, np.uint8)
 
 
+def derivatives(prior: np.ndarray, margins: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Gradient and curvature of the log loss in whole units, as ``[which, class and row]``."""
+    chances = softmax(prior[:, None] + margins)
+    both = np.array([chances - (classes == _CLASS_NO), 2 * chances * (1 - chances)])
+    return np.rint(both / GRADIENT_UNIT).reshape(2, -1)
+
+
+def histogram(bins: np.ndarray, values: np.ndarray, one_round: Forest, level: int) -> np.ndarray:
+    """Sums of ``derivatives`` in the nodes on one level of a round's trees, as ``[which, class, node, input, bin]``."""
+    shape = (N_CLASSES, 2**level, N_BINS)
+    first_cell = (_CLASS_NO * 2**level + one_round.descend(0, bins, level)) * N_BINS
+    cells = ((first_cell + input_bins).ravel() for input_bins in bins)
+    sums = [[np.bincount(own, which, math.prod(shape)) for which in values] for own in cells]
+    return np.array(sums).astype(np.int64).reshape(len(bins), 2, *shape).transpose(1, 2, 3, 0, 4)
+
+
 class Growth:
     """A forest under construction, whose thresholds are still bin numbers."""
 
@@ -108,71 +122,33 @@ class Growth:
         leaves = np.zeros((boosting.rounds, N_CLASSES, 2**boosting.depth))
         self.forest = Forest(prior, np.zeros(shape, np.int16), np.zeros(shape, np.uint8), np.zeros(shape), leaves)
         self.boosting = boosting
-        self.passes = 0
-        self._tie_order = np.random.default_rng(boosting.seed).permutation(n_inputs)
+        # Further inputs do not change this order among the earlier ones.
+        self._tie_order = np.argsort(np.random.default_rng(boosting.seed).random(n_inputs))
 
-    @property
-    def finished_rounds(self) -> int:
-        return max(self.passes - self.boosting.depth + 1, 0)
+    def trees(self, round_no: int) -> Forest:
+        """One round's trees, as far as they have grown."""
+        return self.forest.rounds(round_no, round_no + 1)
 
-    @property
-    def is_finished(self) -> bool:
-        return self.finished_rounds == self.boosting.rounds
-
-    def _open_levels(self) -> list[tuple[int, int]]:
-        """The rounds that this pass works on, each with the level that it splits."""
-        reached = [(self.passes - level, level) for level in range(self.boosting.depth)]
-        return [(round_no, level) for round_no, level in reached if 0 <= round_no < self.boosting.rounds]
-
-    def caught_up(self, block: Block) -> Block:
-        """The block with the margins of all finished rounds."""
-        bins, classes, margins, rounds = block
-        added = self.forest.contribution(range(rounds, self.finished_rounds), bins)
-        return bins, classes, margins + added, self.finished_rounds
-
-    def histogram(self, block: Block) -> np.ndarray:
-        """Sums of gradient and curvature, as ``[which, class, node, input, bin]``."""
-        bins, classes, margins, _ = self.caught_up(block)
-        chances = softmax(self.forest.prior[:, None] + margins)
-        derivatives = [chances - (classes == _CLASS_NO), 2 * chances * (1 - chances)]
-        derivatives = [np.rint(values / GRADIENT_UNIT).ravel() for values in derivatives]
-        places = {level: self.forest.descend(round_no, bins, level) for round_no, level in self._open_levels()}
-
-        sums = np.zeros((2, N_CLASSES, self.forest.feature.shape[2], len(bins), N_BINS), np.int64)
-        shallow = [level for level in places if level < JOINT_LEVELS]
-        for levels in filter(None, [shallow, *[[level] for level in places if level >= JOINT_LEVELS]]):
-            shape = (N_CLASSES, *[2**level for level in levels], N_BINS)
-            first_cell = reduce(lambda cell, level: cell * 2**level + places[level], levels, _CLASS_NO) * N_BINS
-            cells = ((first_cell + input_bins).ravel() for input_bins in bins)
-            counted = [[np.bincount(own, values, math.prod(shape)) for values in derivatives] for own in cells]
-            joint = np.moveaxis(np.reshape(counted, (len(bins), 2, *shape)), 0, -2)
-            for level in levels:
-                other_axes = tuple(axis for axis, other in enumerate(levels, start=2) if other != level)
-                sums[:, :, _nodes(level)] = joint.sum(axis=other_axes)
-        return sums
-
-    def advance(self, histogram: np.ndarray) -> None:
-        """Give every open node its best split, given the histogram of all rows."""
-        left = np.cumsum(histogram.take(self._tie_order, axis=3), axis=-1) * GRADIENT_UNIT
+    def split(self, round_no: int, level: int, sums: np.ndarray) -> None:
+        """Give every node of a level its best split, from the ``histogram`` of all rows. The last level adds leaves."""
+        left = np.cumsum(sums.take(self._tie_order, axis=3), axis=-1) * GRADIENT_UNIT
         whole = left[..., -1:]
         right = whole - left
         gains = (_fit(left) + _fit(right) - _fit(whole)) * (np.minimum(left[1], right[1]) >= MIN_CHILD_WEIGHT)
-        gains = gains.reshape(N_CLASSES, -1, len(self._tie_order) * N_BINS)
+        gains = gains.reshape(N_CLASSES, 2**level, -1)
         gain = gains.max(axis=-1)
         gain[gain <= MIN_GAIN] = 0
         # A node that is not worth splitting cuts after the last bin, which sends every row left.
         input_no, cut = np.divmod(np.where(gain > 0, gains.argmax(axis=-1), N_BINS - 1), N_BINS)
 
-        for round_no, level in self._open_levels():
-            nodes = _nodes(level)
-            self.forest.feature[round_no, :, nodes] = self._tie_order[input_no[:, nodes]]
-            self.forest.threshold[round_no, :, nodes] = cut[:, nodes]
-            self.forest.gain[round_no, :, nodes] = gain[:, nodes]
-            if level == self.boosting.depth - 1:
-                chosen = (slice(None), _CLASS_NO, np.arange(nodes.start, nodes.stop), input_no[:, nodes], cut[:, nodes])
-                gradient, curvature = np.concatenate([left[chosen], right[chosen]], axis=-1)
-                self.forest.leaf[round_no] = -self.boosting.learning_rate * gradient / (curvature + LEAF_PENALTY)
-        self.passes += 1
+        nodes = _nodes(level)
+        self.forest.feature[round_no, :, nodes] = self._tie_order[input_no]
+        self.forest.threshold[round_no, :, nodes] = cut
+        self.forest.gain[round_no, :, nodes] = gain
+        if level == self.boosting.depth - 1:
+            chosen = (slice(None), _CLASS_NO, np.arange(2**level), input_no, cut)
+            gradient, curvature = np.concatenate([left[chosen], right[chosen]], axis=-1)
+            self.forest.leaf[round_no] = -self.boosting.learning_rate * gradient / (curvature + LEAF_PENALTY)
 
     def result(self, edges: np.ndarray) -> Forest:
         """The finished forest, with thresholds in the inputs' own units."""
@@ -189,11 +165,12 @@ def _fit(sums: np.ndarray) -> np.ndarray:
 
 def fit_in_memory(inputs: np.ndarray, classes: np.ndarray, boosting: Boosting) -> Forest:
     """Fit the model of one series that is small enough for a single task."""
-    ranks = np.arange(1, N_BINS) * len(classes) // N_BINS
-    edges = pad_edges([np.unique(np.sort(values)[ranks]) for values in inputs])
-    block = (to_bins(inputs, edges), classes, 0.0, 0)
+    edges = pad_edges(np.sort(inputs, axis=1)[:, np.arange(1, N_BINS) * len(classes) // N_BINS])
+    bins, margins = to_bins(inputs, edges), np.zeros((N_CLASSES, len(classes)))
     growth = Growth(np.bincount(classes, minlength=N_CLASSES), len(inputs), boosting)
-    while not growth.is_finished:
-        growth.advance(growth.histogram(block))
-        block = growth.caught_up(block)
+    for round_no in range(boosting.rounds):
+        values = derivatives(growth.forest.prior, margins, classes)
+        for level in range(boosting.depth):
+            growth.split(round_no, level, histogram(bins, values, growth.trees(round_no), level))
+        margins += growth.trees(round_no).contribution(bins)
     return growth.result(edges)

@@ -2,7 +2,7 @@
 
 MLlib's boosted trees know only two classes and fit one model per job. Here the training rows stay
 binned and cached on the executors, each pass reduces them to gradient histograms of fixed size, and
-several models share the same passes.
+several models share the same passes. The result is the very model that one task would fit.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import islice
 
@@ -18,22 +18,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.functions.numeric import finite
 from evenkeel.kernels import trees
 from evenkeel.operators.evaluation import likeliest_label
 from evenkeel.operators.labels import LOSS, PROBABILITIES
 from evenkeel.operators.rows import small_table, with_group_columns
 from evenkeel.operators.series import Series
-from evenkeel.runtime import group_rows, materialize
+from evenkeel.runtime import group_rows, materialize, shared_folder
 from evenkeel.settings import Boosting, SignalSettings
 from evenkeel.sources.versions import Versions
 
-# Bin edges are quantiles of the inputs rounded to so many binary digits, which can be counted exactly.
-EDGE_BITS = 9
-
 # Training partitions: the fewest there are, and the fewest and most rows that each should hold.
 MIN_PARTITIONS = 4
 MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 15_000, 2_000_000
@@ -41,8 +37,8 @@ MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 15_000, 2_000_000
 # No more histograms than this are added up in one place.
 REDUCE_FAN_IN = 64
 
-# Margins are cached anew after so many passes, and brought up to date from the trees in between.
-PASSES_PER_CACHE = 15
+# A lost block is rebuilt from the last checkpoint and the trees of at most so many rounds.
+ROUNDS_PER_CHECKPOINT = 10
 
 # A series of up to so many times the group limit is fitted in one task; longer ones in batches.
 IN_TASK_GROUPS = 4
@@ -67,13 +63,13 @@ class SignalModel:
         parts = (forest.prior, forest.feature, forest.threshold, forest.gain, forest.leaf)
         arrays = [part.ravel().tolist() for part in parts]
         saved = small_table(spark, [(self.inputs, self.train_rows, len(forest.leaf), *arrays)], _SAVED_SCHEMA)
-        with Versions(spark, folder).writing("model") as path:
-            saved.write.parquet(f"{path}/trees")
+        with Versions(spark, folder).writing("model") as version:
+            saved.write.parquet(f"{version.path}/trees")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SignalModel | None:
         """The model saved last in ``folder``, if there is one."""
-        newest = max(Versions(spark, folder).finished(), default=None)
+        newest = Versions(spark, folder).newest()
         if newest is None:
             return None
         saved = spark.read.schema(_SAVED_SCHEMA).parquet(f"{newest.path}/trees").first()
@@ -83,46 +79,86 @@ class SignalModel:
         return cls(tuple(saved.inputs), saved.train_rows, forest)
 
 
+@dataclass(frozen=True)
+class _Block:
+    """Binned rows of one ``model_no``, with the margins that each size of model has given them so far."""
+
+    model_no: int
+    bins: np.ndarray
+    classes: np.ndarray
+    margins: dict[Boosting, np.ndarray]
+
+
+# The trees of the round in hand, by model number and size.
+_Round = dict[int, dict[Boosting, trees.Forest]]
+
+
 def fit(training: DataFrame, settings: SignalSettings = SignalSettings()) -> SignalModel | None:
     """Fit one model on all ``training`` rows, or none if there are none. Materialize the rows first."""
-    return fit_many(training.withColumn("model_no", F.lit(0)), settings.model_inputs, {0: settings.boosting}).get(0)
+    return fit_sizes(training, settings.model_inputs, [settings.boosting]).get(settings.boosting)
+
+
+def fit_sizes(training: DataFrame, inputs: Sequence[str], sizes: Sequence[Boosting]) -> dict[Boosting, SignalModel]:
+    """Fit models of several sizes on the same rows, which are shuffled and binned once."""
+    fitted = _fit_together(training.withColumn("model_no", F.lit(0)), inputs, {0: sizes})
+    return {size: model for (_, size), model in fitted.items()}
 
 
 def fit_many(training: DataFrame, inputs: Sequence[str], sizes: Mapping[int, Boosting]) -> dict[int, SignalModel]:
     """Fit a model for each ``model_no`` that has rows, on those rows only and in shared passes."""
+    fitted = _fit_together(training, inputs, {no: [size] for no, size in sizes.items()})
+    return {no: model for (no, _), model in fitted.items()}
+
+
+def _fit_together(
+    training: DataFrame, inputs: Sequence[str], sizes: Mapping[int, Sequence[Boosting]]
+) -> dict[tuple[int, Boosting], SignalModel]:
     training = training.select("model_no", "label", *inputs)
     counts = defaultdict(lambda: np.zeros(trees.N_CLASSES, np.int64))
     for model_no, label, count in training.groupBy("model_no", "label").count().collect():
         counts[model_no][label - LOSS] = count
     if not counts:
         return {}
-    edges = _bin_edges(training, inputs, list(counts))
-    growths = {no: trees.Growth(class_counts, len(inputs), sizes[no]) for no, class_counts in counts.items()}
+    edges = _bin_edges(training, inputs)
+    growths = {(no, size): trees.Growth(counts[no], len(inputs), size) for no in counts for size in sizes[no]}
 
     n_partitions = _partition_count(training.sparkSession, int(sum(map(sum, counts.values()))))
     shuffled = training.repartition(n_partitions).sortWithinPartitions("model_no")
-    packed = shuffled.mapInArrow(partial(_pack, inputs, edges), "model_no int, bins binary, classes binary")
-    _grow(growths, packed)
-    return {no: SignalModel(tuple(inputs), int(counts[no].sum()), growths[no].result(edges[no])) for no in growths}
+    _grow(growths, shuffled.mapInArrow(partial(_pack, inputs, edges), "model_no int, bins binary, classes binary"))
+    return {
+        (no, size): SignalModel(tuple(inputs), int(counts[no].sum()), growth.result(edges[no]))
+        for (no, size), growth in growths.items()
+    }
 
 
-def _grow(growths: dict[int, trees.Growth], packed: DataFrame) -> None:
-    """Pass over the blocks until every model is finished. A lost block is rebuilt from its lineage.
+def _grow(growths: dict[tuple[int, Boosting], trees.Growth], packed: DataFrame) -> None:
+    """Pass over the blocks once for each round and level. Tasks receive the trees of that round alone.
 
     The passes are many and short. On an RDD they skip query planning, which would double their time.
     """
-    cached = [packed.rdd.map(_unpack).persist(StorageLevel.MEMORY_AND_DISK)]
-    depth = math.ceil(math.log(cached[0].getNumPartitions(), REDUCE_FAN_IN))
+
+    def open_trees(round_no: int, level: int = 0) -> _Round:
+        chosen = defaultdict(dict)
+        for (no, size), growth in growths.items():
+            if round_no < size.rounds and level < size.depth:
+                chosen[no][size] = growth.trees(round_no)
+        return dict(chosen)
+
+    shared_folder(packed.sparkSession)
+    blocks, cached = packed.rdd.map(partial(_unpack, open_trees(0))), []
+    depth = math.ceil(math.log(blocks.getNumPartitions(), REDUCE_FAN_IN))
     try:
-        while growing := {no: growth for no, growth in growths.items() if not growth.is_finished}:
-            if (next(iter(growing.values())).passes + 1) % PASSES_PER_CACHE == 0:
-                caught_up = cached[-1].mapPartitions(partial(_catch_up, growing))
-                cached.append(caught_up.persist(StorageLevel.MEMORY_AND_DISK))
-            histograms = cached[-1].mapPartitions(partial(_histograms, growing)).treeReduce(_add_histograms, depth)
-            for no, growth in growing.items():
-                growth.advance(histograms[no])
+        for round_no in range(max(size.rounds for _, size in growths)):
+            cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            if round_no % ROUNDS_PER_CHECKPOINT == 0:
+                blocks.checkpoint()
+            for level in range(max(size.depth for _, size in growths)):
+                histograms = blocks.mapPartitions(partial(_histograms, open_trees(round_no, level), level))
+                for model, sums in histograms.treeReduce(_add_histograms, depth).items():
+                    growths[model].split(round_no, level, sums)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
+            blocks = blocks.map(partial(_add_round, open_trees(round_no)))
     finally:
         for blocks in cached:
             blocks.unpersist()
@@ -133,30 +169,23 @@ def _partition_count(spark: SparkSession, n_rows: int) -> int:
     return max(MIN_PARTITIONS, worth_a_core, math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
-def _bin_edges(training: DataFrame, inputs: Sequence[str], model_nos: Sequence[int]) -> dict[int, np.ndarray]:
-    """Each model's bin edges. Unlike a sketch, exact counts do not depend on the partitioning."""
-    value = F.col("value")
-    step = F.pow(2, F.floor(F.log2(F.abs(value))) - EDGE_BITS)
-    rounded_up = F.coalesce(F.ceil(F.try_divide(value, step)) * step, value)
-    rising = Window.partitionBy("model_no", "input_no").orderBy("rounded")
-    all_rows = F.sum("count").over(rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    found = (
-        training.select("model_no", F.posexplode(F.array(*inputs).cast("array<double>")).alias("input_no", "value"))
-        .where(finite(value).isNotNull())
-        .groupBy("model_no", "input_no", rounded_up.alias("rounded"))
-        .count()
-        .withColumn("bin", F.floor((F.sum("count").over(rising) - F.col("count") / 2) / all_rows * trees.N_BINS))
-        .groupBy("model_no", "input_no", "bin")
-        .agg(F.max("rounded"))
-    )
-    edges = {no: [[] for _ in inputs] for no in model_nos}
-    for model_no, input_no, _, edge in sorted(found.collect()):
-        edges[model_no][input_no].append(edge)
-    return {no: trees.pad_edges(per_input) for no, per_input in edges.items()}
+def _bin_edges(training: DataFrame, inputs: Sequence[str]) -> dict[int, np.ndarray]:
+    """Each model's bin edges: the values at the ranks that ``trees.fit_in_memory`` takes, found by a sort."""
+    lowest = F.lit(-math.inf)
+    values = F.array(*(F.nanvl(F.coalesce(F.col(name).cast("double"), lowest), lowest) for name in inputs))
+    values = training.select("model_no", F.posexplode(values).alias("input_no", "value"))
+    edge_no = f"greatest((row_no * {trees.N_BINS} + n_rows - 1) div n_rows, 1)"
+    at_edge = f"{edge_no} < {trees.N_BINS} AND row_no = ({edge_no} * n_rows) div {trees.N_BINS}"
+    found = Series.of(values, ["model_no", "input_no"], ["value"]).numbered().rows().where(at_edge)
+    quantiles = defaultdict(lambda: [[] for _ in inputs])
+    for row in found.collect():
+        quantiles[row.model_no][row.input_no].append(row.value)
+    return {no: trees.pad_edges(per_input) for no, per_input in quantiles.items()}
 
 
 def _input_matrix(rows: pa.Table | pa.RecordBatch, inputs: Sequence[str]) -> np.ndarray:
-    return np.array([rows[name].to_numpy(zero_copy_only=False) for name in inputs], np.float64)
+    """The inputs as ``[input, row]``. A missing value counts as the lowest."""
+    return np.fmax(np.array([rows[name].to_numpy(zero_copy_only=False) for name in inputs], np.float64), -np.inf)
 
 
 def _pack(inputs: Sequence[str], edges: dict, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,21 +199,24 @@ def _pack(inputs: Sequence[str], edges: dict, batches: Iterable[pa.RecordBatch])
             yield pa.record_batch({"model_no": pa.array([no], pa.int32()), **block})
 
 
-def _unpack(packed: Row) -> tuple[int, trees.Block]:
+def _unpack(first_round: _Round, packed: Row) -> _Block:
     classes = np.frombuffer(packed.classes, np.uint8)
-    return packed.model_no, (np.frombuffer(packed.bins, np.uint8).reshape(-1, len(classes)), classes, 0.0, 0)
+    margins = dict.fromkeys(first_round[packed.model_no], np.zeros((trees.N_CLASSES, len(classes))))
+    return _Block(packed.model_no, np.frombuffer(packed.bins, np.uint8).reshape(-1, len(classes)), classes, margins)
 
 
-def _catch_up(growing: dict[int, trees.Growth], blocks: Iterable) -> Iterator[tuple[int, trees.Block]]:
-    return ((no, growing[no].caught_up(block)) for no, block in blocks if no in growing)
+def _add_round(finished: _Round, block: _Block) -> _Block:
+    added = finished.get(block.model_no, {})
+    return replace(block, margins={size: block.margins[size] + added[size].contribution(block.bins) for size in added})
 
 
-def _histograms(growing: dict[int, trees.Growth], blocks: Iterable) -> Iterator[dict]:
-    total: dict[int, np.ndarray] = {}
-    for no, block in blocks:
-        if no in growing:
-            total[no] = total.get(no, 0) + growing[no].histogram(block)
-    yield total
+def _histograms(growing: _Round, level: int, blocks: Iterable[_Block]) -> Iterator[dict]:
+    totals = defaultdict(int)
+    for block in blocks:
+        for size, one_round in growing.get(block.model_no, {}).items():
+            derivatives = trees.derivatives(one_round.prior, block.margins[size], block.classes)
+            totals[block.model_no, size] += trees.histogram(block.bins, derivatives, one_round, level)
+    yield totals
 
 
 def _add_histograms(some: dict, others: dict) -> dict:
@@ -221,8 +253,8 @@ def importances(spark: SparkSession, model: SignalModel | None) -> DataFrame:
     """Each input's share of what all splits gained, ranked from the largest."""
     ranking = []
     if model:
-        gains = np.bincount(model.forest.feature.ravel(), model.forest.gain.ravel(), len(model.inputs))
-        shares = sorted(zip(model.inputs, gains / (gains.sum() or 1)), key=lambda entry: (-entry[1], entry[0]))
+        shares = zip(model.inputs, model.forest.importances(len(model.inputs)))
+        shares = sorted(shares, key=lambda entry: (-entry[1], entry[0]))
         ranking = [(name, model.train_rows, share, rank) for rank, (name, share) in enumerate(shares, start=1)]
     return small_table(spark, ranking, "feature string, train_rows bigint, importance double, importance_rank int")
 
@@ -231,12 +263,14 @@ def predict_per_series(labelled: Series, settings: SignalSettings = SignalSettin
     """Give each series its own model, fitted on its own training rows, and add ``prediction`` to all its rows.
 
     Ordinary series are fitted side by side, one to a task. Very long ones are fitted across the
-    cluster. The prediction is null for a series without training rows.
+    cluster, with the same result. A series' first row also gets its model's ``importances``, in the
+    order of the inputs. Both are null for a series without training rows.
     """
-    (key,) = labelled.keys
+    labelled, (key,) = labelled.numbered(), labelled.keys
 
     def in_tasks(rows: DataFrame) -> DataFrame:
-        return with_group_columns(rows, [key], [], partial(_fit_and_predict, settings), "prediction int")
+        columns = "prediction int, importances array<double>"
+        return with_group_columns(rows, [key], [], partial(_fit_and_predict, settings), columns)
 
     if labelled.long is None:
         return in_tasks(labelled.rows())
@@ -249,14 +283,18 @@ def predict_per_series(labelled: Series, settings: SignalSettings = SignalSettin
         chosen = rows.where(F.col(key).isin(batch)).withColumn("model_no", model_no)
         sizes = dict.fromkeys(range(1, len(batch) + 1), settings.boosting)
         models = fit_many(chosen.where(~F.col("is_test")), settings.model_inputs, sizes)
-        parts.append(score_many(chosen, models).select(*rows.columns, "prediction"))
+        shares = [models[no].forest.importances(len(settings.model_inputs)).tolist() for no in sizes]
+        first_shares = F.when(F.col("row_no") == 0, F.element_at(F.lit(shares), F.col("model_no")))
+        parts.append(score_many(chosen, models).select(*rows.columns, "prediction", first_shares.alias("importances")))
     return reduce(DataFrame.unionByName, parts)
 
 
 def _fit_and_predict(settings: SignalSettings, series: pa.Table) -> dict:
     is_training = ~series["is_test"].to_numpy()
     if not is_training.any():
-        return {"prediction": [None] * series.num_rows}
+        return dict.fromkeys(["prediction", "importances"], [None] * series.num_rows)
     values, classes = _input_matrix(series, settings.model_inputs), series["label"].to_numpy() - LOSS
     forest = trees.fit_in_memory(values[:, is_training], classes[is_training], settings.boosting)
-    return {"prediction": forest.probabilities(values).argmax(axis=0) + LOSS}
+    shares = [None] * series.num_rows
+    shares[series["row_no"].to_numpy().argmin()] = forest.importances(len(values))
+    return {"prediction": forest.probabilities(values).argmax(axis=0) + LOSS, "importances": shares}

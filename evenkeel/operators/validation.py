@@ -84,14 +84,14 @@ def tune(
     validation_start = F.floor(F.col("n_rows") * (1.0 - settings.test_share) * (1.0 - VALIDATION_SHARE))
     fitting = training.where(F.col("row_no") + settings.barriers.horizon < validation_start)
 
-    sizes = {
-        no: replace(settings.boosting, rounds=max(round_counts), depth=depth, learning_rate=learning_rate)
-        for no, (depth, learning_rate) in enumerate(product(depths, learning_rates))
-    }
-    fitted = classifier.fit_many(for_each(fitting, model_no=sizes), settings.model_inputs, sizes)
+    sizes = [
+        replace(settings.boosting, rounds=max(round_counts), depth=depth, learning_rate=learning_rate)
+        for depth, learning_rate in product(depths, learning_rates)
+    ]
+    fitted = classifier.fit_sizes(fitting, settings.model_inputs, sizes)
     trials = {
-        replace(sizes[no], rounds=rounds): replace(fitted[no], forest=fitted[no].forest.first_rounds(rounds))
-        for rounds, no in product(sorted(round_counts), sorted(fitted))
+        replace(size, rounds=rounds): replace(model, forest=model.forest.rounds(0, rounds))
+        for rounds, (size, model) in product(sorted(round_counts), fitted.items())
     }
     results = _measure(training.where(F.col("row_no") >= validation_start), list(trials.values()))
 

@@ -17,7 +17,7 @@ from evenkeel.operators.classifier import SignalModel
 from evenkeel.operators.labels import PROBABILITIES, labelled_series, labelled_table
 from evenkeel.operators.rows import small_table
 from evenkeel.plans import models
-from evenkeel.runtime import materialize
+from evenkeel.runtime import GROUP_ROWS_SETTING, materialize
 from evenkeel.settings import MODEL_INPUTS, Boosting, SignalSettings
 from evenkeel.sources.tables import read_table
 from evenkeel.studies import signals
@@ -43,27 +43,29 @@ def assert_learns(training):
         assert sum(row["prediction"] == row["label"] for row in training) > commonest
 
 
-def test_first_tree_equals_an_exhaustive_greedy_search():
+def test_every_round_equals_an_exhaustive_greedy_search():
     rng = np.random.default_rng(0)
     inputs = rng.integers(0, 9, (3, 600)).astype(float)
     classes = (inputs[0] + inputs[1] * inputs[2] / 4 + rng.normal(0, 2, 600)).astype(int).clip(0, 14) // 5
-    forest = trees.fit_in_memory(inputs, classes, Boosting(rounds=1, depth=3, learning_rate=1.0))
+    forest = trees.fit_in_memory(inputs, classes, Boosting(rounds=8, depth=3, learning_rate=0.5))
 
     def grow(rows, gradient, curvature, depth):
         def fit(part):
-            return gradient[part].sum() ** 2 / (curvature * part.sum() + 1)
+            return gradient[part].sum() ** 2 / (curvature[part].sum() + 1)
 
         sides = [(rows & (values <= cut), rows & (values > cut)) for values in inputs for cut in range(8)]
-        allowed = [pair for pair in sides if min(part.sum() for part in pair) * curvature >= 1]
+        allowed = [pair for pair in sides if min(curvature[part].sum() for part in pair) >= 1]
         best = max(allowed, key=lambda pair: sum(map(fit, pair)), default=None)
         if depth == 0 or best is None or sum(map(fit, best)) - fit(rows) <= 1e-6:
-            return rows * -gradient[rows].sum() / (curvature * rows.sum() + 1)
+            return rows * -gradient[rows].sum() / (curvature[rows].sum() + 1)
         return sum(grow(part, gradient, curvature, depth - 1) for part in best)
 
-    for class_no, leaves in enumerate(forest.contribution(range(1), inputs)):
-        share = np.mean(classes == class_no)
-        expected = grow(np.ones(600, bool), share - (classes == class_no), 2 * share * (1 - share), 3)
-        assert leaves == pytest.approx(expected, abs=1e-4)
+    margins = np.log(np.bincount(classes) / 600)[:, None] + np.zeros(600)
+    for round_no in range(8):
+        chances = np.exp(margins) / np.exp(margins).sum(axis=0)
+        steps = [grow(np.ones(600, bool), p - (classes == no), 2 * p * (1 - p), 3) / 2 for no, p in enumerate(chances)]
+        assert forest.rounds(round_no, round_no + 1).contribution(inputs) == pytest.approx(np.array(steps), abs=1e-4)
+        margins += steps
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +87,26 @@ def test_planted_rule_is_found(spark, planted):
     assert ranking["constant"].importance == 0
 
 
+def test_narrow_input_far_from_zero_is_not_lost(spark, planted):
+    narrow = planted.withColumn("cause", 80.06 + F.tanh("cause") / 20)
+    model = classifier.fit(narrow, PLANTED)
+    assert classifier.importances(spark, model).where("importance_rank = 1").first().feature == "cause"
+    assert classifier.score(narrow, model).where("prediction = label").count() > 2900
+
+
+@pytest.mark.parametrize("condition", ["true", "cause > 2.2 OR cause < -2.6"])
+def test_cluster_and_single_task_fit_the_same_forest(planted, tiny_groups, condition):
+    training = planted.where(condition).withColumn("noise", F.when(F.col("noise") < 1, F.round("noise", 1)))
+    rows = rows_of(training)
+    inputs = np.array(
+        [[-math.inf if row[name] is None else row[name] for row in rows] for name in PLANTED.model_inputs]
+    )
+    in_task = trees.fit_in_memory(inputs, np.array([row["label"] + 1 for row in rows]), BRIEF)
+    on_cluster = classifier.fit_sizes(training, PLANTED.model_inputs, [Boosting(3, 4), BRIEF])[BRIEF].forest
+    for part in "prior", "feature", "threshold", "gain", "leaf":
+        assert np.array_equal(getattr(in_task, part), getattr(on_cluster, part))
+
+
 def test_model_depends_on_neither_partitions_nor_other_models(planted, monkeypatch):
     alone = classifier.fit(planted, PLANTED).forest
     monkeypatch.setattr(classifier, "MIN_PARTITIONS", 9)
@@ -98,7 +120,7 @@ def test_model_depends_on_neither_partitions_nor_other_models(planted, monkeypat
 
 def test_lost_blocks_are_rebuilt(planted, monkeypatch):
     cached = classifier.fit(planted, PLANTED).forest
-    monkeypatch.setattr(classifier, "PASSES_PER_CACHE", 4)
+    monkeypatch.setattr(classifier, "ROUNDS_PER_CHECKPOINT", 3)
     monkeypatch.setattr(StorageLevel, "MEMORY_AND_DISK", StorageLevel.NONE)
     assert np.array_equal(classifier.fit(planted, PLANTED).forest.leaf, cached.leaf)
 
@@ -183,6 +205,8 @@ def test_very_long_symbols_are_fitted_across_tasks_and_on_their_own(spark, awkwa
     check_symbol_models(rows_of(predicted), awkward_dir)
     alone = signals.run_symbol_models(feed.where("symbol = 'cycle'"), tmp_path, settings)
     assert_same(alone, predicted.where("symbol = 'cycle'"))
+    spark.conf.unset(GROUP_ROWS_SETTING)
+    assert_same(signals.run_symbol_models(feed, tmp_path, settings), predicted)
 
 
 def test_walk_forward(spark, sample_dir, tmp_path):
@@ -227,6 +251,23 @@ def test_tuning_refits_the_trial_that_validates_best(spark, awkward_dir):
     assert model.train_rows + best.test_rows == labelled.rows().count()
 
 
+def test_tuning_saves_its_whole_grid_and_the_model_that_it_tested(spark, sample_dir, tmp_path):
+    trials = sorted(
+        rows_of(models.classifier_tuning(spark, sample_dir, str(tmp_path))), key=lambda row: row["trial_rank"]
+    )
+    assert len(grouped(trials, "depth", "learning_rate", "rounds")) == len(saved_csv(tmp_path, "trials")) == 18
+    assert trials == sorted(trials, key=lambda row: row["validation_log_loss"])
+
+    split, model = grouped(
+        sql_rows(sample_dir, "labelled_features"), "is_test"
+    ), SignalModel.load(spark, tmp_path / "model")
+    assert (model.train_rows, len(model.forest.leaf)) == (len(split[False]), trials[0]["rounds"])
+    chances = model.forest.probabilities(np.array([[row[name] for row in split[True]] for name in model.inputs])).T
+    scored = [row | dict(zip(PROBABILITIES, own)) for row, own in zip(split[True], chances)]
+    assert trials[0]["test_log_loss"] == pytest.approx(log_loss(scored))
+    assert log_loss(scored) < baseline_log_loss(split[False], scored)
+
+
 def test_newest_bars_are_ranked_by_the_saved_model(spark, awkward_dir, tmp_path):
     ranked = sorted(
         rows_of(models.latest_bar_scoring(spark, awkward_dir, str(tmp_path))), key=lambda row: row["signal_rank"]
