@@ -29,14 +29,20 @@ def charset_of(content: Column) -> Column:
     return F.when(F.is_valid_utf8(content.cast("string")), "utf-8").otherwise("latin-1")
 
 
+def decode(content: Column, charset: Column) -> Column:
+    return F.when(charset == "latin-1", F.decode(content, "ISO-8859-1")).otherwise(content.cast("string"))
+
+
+def opening(content: Column) -> Column:
+    """The bytes of the lines among which the header lies, and perhaps more."""
+    return F.substring_index(content.cast("string"), "\n", HEADER_SEARCH_LINES).cast("binary")
+
+
 def decode_lines(content: Column, charset: Column) -> Column:
     """All lines of a file, blank ones included, without a leading byte-order mark."""
-    utf8 = content.cast("string")
-    text = (
-        F.when(charset == "latin-1", F.decode(content, "ISO-8859-1"))
-        .when(utf8.startswith(BYTE_ORDER_MARK), F.substr(utf8, F.lit(2)))
-        .otherwise(utf8)
-    )
+    mark = BYTE_ORDER_MARK.encode()
+    is_marked = (charset == "utf-8") & F.startswith(content, F.lit(mark))
+    text = decode(F.when(is_marked, F.substr(content, F.lit(len(mark) + 1))).otherwise(content), charset)
     for line_break in ("\r\n", "\r"):
         text = F.replace(text, F.lit(line_break), F.lit("\n"))
     return F.split(text, "\n")

@@ -22,7 +22,7 @@ def _report_files(spark: SparkSession, data_dir: str, layout: str | None = None)
 
 def report_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding, header line, delimiter and normalised column names of every report file."""
-    sniffed = delimited.sniff(_report_files(spark, data_dir))
+    sniffed = delimited.sniff(_report_files(spark, data_dir), whole=False)
     return sniffed.select("file_id", "charset", "header_line", "delimiter", "column_names")
 
 
@@ -33,7 +33,8 @@ def report_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each report keeps its amount, date and strategy, or which of them it lacks."""
-    return reports.resolve_roles(_report_files(spark, data_dir)).select("file_id", *reports.ROLE_ALIASES, "status")
+    resolved = reports.resolve_roles(_report_files(spark, data_dir), whole=False)
+    return resolved.select("file_id", *reports.ROLE_ALIASES, "status")
 
 
 def report_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def bar_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skipped_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that no job reads, and why: not a report, replaced by a newer export, or lacking a column."""
+    """The files that no job reads, and why: not a report, replaced by a newer export, empty or lacking a column."""
     return reports.skipped_reports(_report_files(spark, data_dir))
 
 
@@ -82,11 +83,9 @@ def strategy_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 
 def report_returns_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each portfolio's zero-filled daily matrix, from its master sheet or else from its folder."""
-    files = _report_files(spark, data_dir)
-    results = ingest.daily_results(files)
-    output = Output(spark, output_dir or scratch_folder(spark, "report-matrix"))
-    output.publish(portfolios_without_data=ingest.portfolios_without_data(files, results))
-    return results.matrix().select(*DAY_KEYS, "layout", "t", "pnl")
+    intake = ingest.Intake.of_files(_report_files(spark, data_dir))
+    Output(spark, output_dir or scratch_folder(spark, "report-matrix")).publish(**intake.left_out())
+    return intake.results.matrix().select(*DAY_KEYS, "layout", "t", "pnl")
 
 
 def bar_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -20,34 +20,46 @@ INTEGER_TEXT = r"\A *[-+]?\d++ *\z"
 FLOAT_TEXT = r"\A *[-+]?(\d++\.?\d*+|\.\d++) *\z"
 
 
-def sniff(files: DataFrame, min_separators: int = delimited.HEADER_MIN_SEPARATORS) -> DataFrame:
-    """Replace ``file_bytes`` by ``charset``, ``lines``, ``header_line``, ``delimiter`` and ``column_names``."""
+def sniff(files: DataFrame, min_separators: int = delimited.HEADER_MIN_SEPARATORS, whole: bool = True) -> DataFrame:
+    """Replace ``file_bytes`` by ``charset``, ``lines``, ``header_line``, ``delimiter`` and ``column_names``.
+
+    Unless the ``whole`` file is needed, only its opening lines are decoded.
+    """
     content = F.coalesce("file_bytes", F.lit(b""))
-    header = F.get("lines", F.col("header_line"))
     files = computed_once(files, charset=delimited.charset_of(content))
-    files = computed_once(files, lines=delimited.decode_lines(content, F.col("charset"))).drop("file_bytes")
+    lines = delimited.decode_lines(content if whole else delimited.opening(content), F.col("charset"))
+    return find_header(computed_once(files, lines=lines).drop("file_bytes"), min_separators)
+
+
+def find_header(files: DataFrame, min_separators: int = delimited.HEADER_MIN_SEPARATORS) -> DataFrame:
+    """Add ``header_line``, ``delimiter`` and ``column_names`` to files that are given as ``lines``."""
+    header = F.get("lines", F.col("header_line"))
     files = computed_once(files, header_line=delimited.header_position(F.col("lines"), min_separators))
     files = computed_once(files, delimiter=delimited.delimiter_of(header))
     return computed_once(files, column_names=delimited.column_names(header, F.col("delimiter")))
 
 
 def split_records(sniffed: DataFrame, file_key: str) -> DataFrame:
-    """One row per non-blank line after the header: ``line_no``, ``line``, ``cells`` and ``shape``.
-
-    ``shape`` compares the number of cells with ``n_columns``: ``ok``, ``padded`` or ``too_long``.
-    """
+    """One row per non-blank line after the header: ``line_no``, ``line``, ``cells`` and ``shape``."""
     bundles = F.transform(
         F.sequence(F.col("header_line") + 1, F.size("lines"), F.lit(BUNDLE_LINES)),
         lambda start: F.struct(start.alias("bundle_start"), F.slice("lines", start + 1, BUNDLE_LINES).alias("bundle")),
     )
     bundled = sniffed.select("*", F.size("column_names").alias("n_columns"), F.inline(bundles))
-    lines = (
+    return split_cells(
         spread(bundled.drop("lines", "column_names"), file_key, "bundle_start")
         .select("*", F.posexplode("bundle").alias("position", "line"))
-        .where(F.trim("line") != "")
         .withColumn("line_no", F.col("bundle_start") + F.col("position"))
         .drop("bundle", "position")
     )
+
+
+def split_cells(lines: DataFrame) -> DataFrame:
+    """Drop blank lines, and cut each other ``line`` into ``cells`` at its ``delimiter``.
+
+    ``shape`` compares the number of cells with ``n_columns``: ``ok``, ``padded`` or ``too_long``.
+    """
+    lines = lines.where(F.trim("line") != "")
     surplus = F.size("cells") - F.col("n_columns")
     return computed_once(lines, cells=delimited.split_fields(F.col("line"), F.col("delimiter"))).withColumn(
         "shape", F.when(surplus == 0, "ok").when(surplus < 0, "padded").otherwise("too_long")
@@ -77,8 +89,7 @@ def padded_records(files: DataFrame, file_key: str) -> DataFrame:
 
 def audit_schemas(files: DataFrame, file_key: str) -> DataFrame:
     """Each file's columns with their fill, inferred type and first values, to check before a run."""
-    sniffed = sniff(files.select(file_key, "file_bytes"))
-    value = F.col("value")
+    files, value = files.select(file_key, "file_bytes"), F.col("value")
     counts = {
         "n_records": F.count("*"),
         "n_filled": F.count(value),
@@ -90,7 +101,7 @@ def audit_schemas(files: DataFrame, file_key: str) -> DataFrame:
         return F.slice(F.sort_array(values), 1, PREVIEW_RECORDS).alias("preview")
 
     profiles = (
-        split_records(sniffed, file_key)
+        split_records(sniff(files), file_key)
         .where(F.col("shape") != "too_long")
         .select(file_key, "bundle_start", "line_no", F.posexplode(_padded_cells()).alias("column_no", "value"))
         .groupBy(file_key, "bundle_start", "column_no")
@@ -108,7 +119,8 @@ def audit_schemas(files: DataFrame, file_key: str) -> DataFrame:
         .otherwise("text")
     )
     return (
-        sniffed.select(file_key, F.posexplode("column_names").alias("column_no", "column_name"))
+        sniff(files, whole=False)
+        .select(file_key, F.posexplode("column_names").alias("column_no", "column_name"))
         .join(profiles, [file_key, "column_no"], "left")
         .fillna(0, list(counts))
         .select(

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.errors import CheckFailed
 from evenkeel.runtime import materialize, spread
+from evenkeel.sources.large_sheets import sheet_records
 from evenkeel.sources.raw_files import as_report_files
-from evenkeel.sources.reports import MASTER, judge_records, kept_trades
+from evenkeel.sources.reports import MASTER, kept_trades, report_trades
 from evenkeel.sources.versions import Versions
 
-# A sheet that a spreadsheet could no longer open continues in further files, each with a header.
-SHEET_LINES = 1_000_000
+# A sheet of more bytes than this is read back in splits instead of in one piece, with the same result.
+WHOLE_SHEET_BYTES = 256 << 20
 
 SHEET_DIALECT = {
     "header": True,
@@ -20,48 +23,46 @@ SHEET_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 0,
 }
 
 _TRADE = ("portfolio_id", "strategy", "opened_at", "pnl")
 
 
-def compile_master_sheets(trades: DataFrame, folder: str, sheet_lines: int = SHEET_LINES) -> DataFrame:
-    """Write one master sheet per portfolio and return the trades as read back from them.
+def compile_master_sheets(trades: DataFrame, folder: str, whole_sheet_bytes: int = WHOLE_SHEET_BYTES) -> DataFrame:
+    """Write exactly one master sheet per portfolio, however large, and return the trades as read back from them.
 
+    All tasks format the cells. The task that owns a sheet only streams them into its file, in no set order.
     The sheets replace the ones compiled earlier only once every trade has come back unchanged.
     """
     trades = materialize(trades.select(*_TRADE))
     with Versions(trades.sparkSession, folder).writing("sheets") as version:
-        path = f"{version}/sheets"
-        _sheet_lines(trades, sheet_lines).write.options(**SHEET_DIALECT).partitionBy("portfolio_id", "part").csv(path)
-        read_back = materialize(_read_sheets(trades.sparkSession, path))
+        path, cells = f"{version.path}/sheets", spread(_sheet_cells(trades), "portfolio_id")
+        cells.write.options(**SHEET_DIALECT).partitionBy("portfolio_id").csv(path)
+        read_back = materialize(_read_sheets(trades.sparkSession, path, whole_sheet_bytes))
         _check_unchanged(trades, read_back)
     return read_back
 
 
-def _sheet_lines(trades: DataFrame, sheet_lines: int) -> DataFrame:
-    sizes = trades.groupBy("portfolio_id").agg(F.ceil(F.count("*") / sheet_lines).alias("n_parts"))
-    numbered = trades.withColumn("trade_no", F.monotonically_increasing_id())
-    parts = numbered.join(sizes, "portfolio_id").withColumn("part", F.col("trade_no") % F.col("n_parts"))
-    return (
-        spread(parts, "portfolio_id", "part")
-        .sortWithinPartitions("portfolio_id", "part", "opened_at", "strategy")
-        .select(
-            "portfolio_id",
-            "part",
-            F.col("strategy").alias("Estratégia"),
-            F.col("opened_at").cast("string").alias("Abertura"),
-            F.translate(F.col("pnl").cast("string"), ".", ",").alias("Resultado"),
-            # A header needs four columns to be found ahead of a line whose name is full of commas.
-            F.lit(None).cast("string").alias("Observação"),
-        )
+def _sheet_cells(trades: DataFrame) -> DataFrame:
+    return trades.select(
+        "portfolio_id",
+        F.col("strategy").alias("Estratégia"),
+        F.col("opened_at").cast("string").alias("Abertura"),
+        F.translate(F.col("pnl").cast("string"), ".", ",").alias("Resultado"),
+        # A header needs four columns to be found ahead of a line whose name is full of commas.
+        F.lit(None).cast("string").alias("Observação"),
     )
 
 
-def _read_sheets(spark: SparkSession, path: str) -> DataFrame:
+def _read_sheets(spark: SparkSession, path: str, whole_sheet_bytes: int) -> DataFrame:
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    portfolio_id = F.regexp_extract("path", r"/portfolio_id=([^/]+)/[^/]+/[^/]+\z", 1)
-    return kept_trades(judge_records(as_report_files(raw, portfolio_id, F.lit(MASTER)))).select(*_TRADE)
+    portfolio_id = F.regexp_extract("path", r"/portfolio_id=([^/]+)/[^/]+\z", 1).try_cast("bigint")
+    is_large = F.col("length") > whole_sheet_bytes
+    ledgers = [report_trades(as_report_files(raw.where(~is_large), portfolio_id, F.lit(MASTER)))]
+    for (owner,) in raw.where(is_large).select(portfolio_id).collect():
+        ledgers.append(kept_trades(sheet_records(spark, f"{path}/portfolio_id={owner}", owner)))
+    return reduce(DataFrame.union, (ledger.select(*_TRADE) for ledger in ledgers))
 
 
 def _check_unchanged(written: DataFrame, read_back: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """CSV files on storage, read into the shape of the ``report_files`` and ``bar_files`` tables.
 
-Spark lists no files that are empty or whose names start with a dot or an underscore.
+Every file gives a row, so that whatever a job does not use can be listed with its reason. A file is read in
+one piece and may not exceed 2 GB; ``large_sheets`` reads a master sheet of any size.
 """
 
 from __future__ import annotations
@@ -8,52 +9,87 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.errors import NoUsableInput
+from evenkeel.operators.rows import small_table
+from evenkeel.runtime import broadcast_if_small, materialize, scratch_folder
 from evenkeel.sources.reports import FOLDER, MASTER
+from evenkeel.sources.storage import Storage
+
+_RAW_COLUMNS = ("path", "modificationTime", "content")
 
 
 def _path_part(position_from_end: int) -> Column:
     return F.split_part(F.col("path"), F.lit("/"), F.lit(-position_from_end))
 
 
+def read_raw(spark: SparkSession, pattern: str, recursive: bool = False) -> DataFrame:
+    """``path``, ``modificationTime`` and ``content`` of a file, or of the files in a folder.
+
+    Spark passes over empty files and names that start with a dot or an underscore. Such a file has no content
+    here, except for a CSV file with an underscore, which is read from a copy in the shared folder.
+    """
+    storage = Storage(spark, pattern)
+    sizes = dict(storage.file_sizes(pattern, recursive))
+    if not sizes:
+        raise NoUsableInput(f"There are no files at {pattern}.")
+    listed = small_table(spark, sizes.items(), "path string, size bigint")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
+    files = reader.load(pattern).select(*_RAW_COLUMNS)
+
+    unseen = materialize(listed.join(files, "path", "left_anti"))
+    has_data = (F.col("size") > 0) & _path_part(1).rlike(r"\A[^.].*\.csv\z")
+    if originals := [row.path for row in unseen.where(has_data).collect()]:
+        folder = scratch_folder(spark, "raw-files")
+        for number, path in enumerate(originals):
+            storage.copy(path, f"{folder}/{number}")
+        names = broadcast_if_small(small_table(spark, enumerate(originals), "number int, path string"))
+        copies = reader.load(folder).withColumn("number", _path_part(1).cast("int")).drop("path")
+        files = files.unionByName(copies.join(names, "number").select(*_RAW_COLUMNS))
+    return files.unionByName(unseen.where(~has_data).select("path"), allowMissingColumns=True)
+
+
 def as_report_files(raw: DataFrame, portfolio_id: Column, layout: Column) -> DataFrame:
-    """Give the rows of Spark's binary file source the columns of ``report_files``."""
+    """Give raw files the columns of ``report_files``. A ``portfolio_id`` that is no number becomes null."""
+    portfolio_id = portfolio_id.try_cast("bigint")
+    is_stray = layout.isNull() | portfolio_id.isNull()
     return raw.select(
         F.xxhash64("path").alias("file_id"),
-        portfolio_id.try_cast("bigint").alias("portfolio_id"),
+        portfolio_id.alias("portfolio_id"),
         layout.alias("layout"),
-        _path_part(1).alias("file_name"),
+        F.when(is_stray, F.col("path")).otherwise(_path_part(1)).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
         F.col("content").alias("file_bytes"),
-    ).where(F.col("portfolio_id").isNotNull())
+    )
 
 
 def read_master_sheet(spark: SparkSession, path: str, portfolio_id: int = 1) -> DataFrame:
     """One portfolio's master sheet."""
-    return as_report_files(spark.read.format("binaryFile").load(path), F.lit(portfolio_id), F.lit(MASTER))
+    return as_report_files(read_raw(spark, path), F.lit(portfolio_id), F.lit(MASTER))
 
 
 def read_strategy_folder(spark: SparkSession, path: str, portfolio_id: int = 1) -> DataFrame:
     """One portfolio's folder, with a report per strategy."""
-    return as_report_files(spark.read.format("binaryFile").load(path), F.lit(portfolio_id), F.lit(FOLDER))
+    return as_report_files(read_raw(spark, path), F.lit(portfolio_id), F.lit(FOLDER))
 
 
 def read_portfolio_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Many portfolios, as ``<id>/master.csv`` and ``<id>/strategies/<strategy>.csv`` under ``root``."""
-    raw = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(root)
+    """Many portfolios, as ``<id>/master.csv`` and ``<id>/strategies/<strategy>.csv`` under ``root``.
+
+    A file that lies elsewhere has no ``layout``. It is named by its whole path, as is one without a portfolio.
+    """
     in_folder = _path_part(2) == "strategies"
     return as_report_files(
-        raw.where(in_folder | (_path_part(1) == "master.csv")),
+        read_raw(spark, root, recursive=True),
         portfolio_id=F.when(in_folder, _path_part(3)).otherwise(_path_part(2)),
-        layout=F.when(in_folder, FOLDER).otherwise(MASTER),
+        layout=F.when(in_folder, FOLDER).when(_path_part(1) == "master.csv", MASTER),
     )
 
 
 def read_chart_exports(spark: SparkSession, path: str) -> DataFrame:
     """One chart export or a folder of them. The symbol is the file name without its extension."""
-    raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
-    return raw.select(
+    return read_raw(spark, path).select(
         F.xxhash64("path").alias("bar_file_id"),
         F.regexp_replace(_path_part(1), r"\.csv\z", "").alias("symbol"),
         _path_part(1).alias("file_name"),
-        F.col("content").alias("file_bytes"),
+        F.when(_path_part(1).endswith(".csv"), F.col("content")).alias("file_bytes"),
     )

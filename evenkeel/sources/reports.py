@@ -12,6 +12,7 @@ from evenkeel.functions.delimited import alias_position
 from evenkeel.functions.numeric import AMOUNT, money_or_zero
 from evenkeel.functions.text import parse_amount, parse_trade_time
 from evenkeel.operators.rows import computed_once
+from evenkeel.runtime import broadcast_if_small
 from evenkeel.sources.delimited import cell, sniff, split_records
 
 MASTER, FOLDER = "master", "folder"
@@ -25,6 +26,8 @@ ROLE_ALIASES = {
 
 # What can become of a record, in the order in which it is decided.
 OUTCOMES = ("unusable", "too_long", "bad_date", "no_strategy", "kept")
+# Only files on storage can lack a portfolio: their folder, or a line of a desk-wide sheet, may give no number.
+NO_PORTFOLIO = "no_portfolio"
 
 # Exports that agree in these are versions of one report.
 REPORT_KEYS = ("portfolio_id", "layout", "report_name")
@@ -49,23 +52,34 @@ def _is_report() -> Column:
 
 
 def name_reports(files: DataFrame) -> DataFrame:
-    """Keep the reports, and add ``report_name``: the strategy, or nothing for a master sheet."""
-    return files.where(_is_report()).withColumn("report_name", F.when(_is_master(), "").otherwise(_strategy_of_file()))
+    """Keep the reports of known portfolios, and add ``report_name``: the strategy, or nothing for a master sheet."""
+    report_name = F.when(_is_master(), "").otherwise(_strategy_of_file())
+    return files.where(_is_report() & F.isnotnull("portfolio_id")).withColumn("report_name", report_name)
 
 
 def newest_exports(reports: DataFrame) -> DataFrame:
-    """The ``file_id`` of each named report's newest export."""
-    return reports.groupBy(*REPORT_KEYS).agg(F.max("file_id").alias("file_id")).select("file_id")
+    """Each named report's keys with the ``file_id`` of its newest export."""
+    return reports.groupBy(*REPORT_KEYS).agg(F.max("file_id").alias("file_id"))
+
+
+def _replaced_exports(files: DataFrame) -> DataFrame:
+    """The ids of the exports that have a newer one. Being few, they can go to the files, which then stay in place."""
+    reports = name_reports(files)
+    return broadcast_if_small(reports.select("file_id").join(newest_exports(reports), "file_id", "left_anti"))
 
 
 def current_reports(files: DataFrame) -> DataFrame:
     """The newest export of each report. An older one never stands in, even if the newest is unusable."""
-    reports = name_reports(files)
-    return reports.join(newest_exports(reports), "file_id", "left_semi")
+    return name_reports(files).join(_replaced_exports(files), "file_id", "left_anti")
+
 
+def resolve_roles(files: DataFrame, whole: bool = True) -> DataFrame:
+    """Sniff each file and add its roles. Unless the ``whole`` file is needed, only its opening lines are decoded."""
+    return with_roles(sniff(files, whole=whole))
 
-def resolve_roles(files: DataFrame) -> DataFrame:
-    """Sniff each file, find its amount, date and strategy columns, and say in ``status`` what is missing."""
+
+def with_roles(sniffed: DataFrame) -> DataFrame:
+    """Find each file's amount, date and strategy columns, and say in ``status`` what is missing."""
     positions = {role: alias_position(F.col("column_names"), aliases) for role, aliases in ROLE_ALIASES.items()}
     status = (
         F.when(F.col("amount_column").isNull(), "no_amount")
@@ -73,13 +87,18 @@ def resolve_roles(files: DataFrame) -> DataFrame:
         .when(_is_master() & F.col("strategy_column").isNull(), "no_strategy")
         .otherwise("ok")
     )
-    return sniff(files).withColumns(positions).withColumn("status", status)
+    return sniffed.withColumns(positions).withColumn("status", status)
 
 
 def judge_records(files: DataFrame, decimal_mark: str = ",") -> DataFrame:
     """Every record of every file, typed, with its ``outcome``. Only dropped records keep their text."""
+    return judge_cells(split_records(resolve_roles(files), "file_id"), decimal_mark)
+
+
+def judge_cells(records: DataFrame, decimal_mark: str = ",") -> DataFrame:
+    """``judge_records`` for lines that are already split into cells and carry their file's roles."""
     records = computed_once(
-        split_records(resolve_roles(files), "file_id"),
+        records,
         date_text=cell(F.col("date_column")),
         amount_text=cell(F.col("amount_column")),
         strategy=F.when(_is_master(), cell(F.col("strategy_column"))).otherwise(_strategy_of_file()),
@@ -89,6 +108,7 @@ def judge_records(files: DataFrame, decimal_mark: str = ",") -> DataFrame:
         .when(F.col("shape") == "too_long", "too_long")
         .when(F.col("opened_at").isNull(), "bad_date")
         .when(F.col("strategy").isNull(), "no_strategy")
+        .when(F.col("portfolio_id").isNull(), NO_PORTFOLIO)
         .otherwise("kept")
     )
     return computed_once(records, opened_at=parse_trade_time(F.col("date_text"))).select(
@@ -125,11 +145,16 @@ def report_trades(files: DataFrame) -> DataFrame:
 
 def skipped_reports(files: DataFrame) -> DataFrame:
     """The files that are not read, with the reason and the columns found in them."""
-    newest = newest_exports(name_reports(files)).withColumn("is_newest", F.lit(True))
-    reason = F.when(~_is_report(), "not_a_report").when(F.isnull("is_newest"), "replaced").otherwise(F.col("status"))
+    reason = (
+        F.when(F.isnotnull("layout") & F.isnull("portfolio_id"), NO_PORTFOLIO)
+        .when(F.isnull("layout") | ~_is_report(), "not_a_report")
+        .when(F.col("is_replaced"), "replaced")
+        .when(F.col("is_empty"), "empty")
+        .otherwise(F.col("status"))
+    )
     return (
-        resolve_roles(files)
-        .join(newest, "file_id", "left")
+        resolve_roles(files.withColumn("is_empty", F.coalesce(F.length("file_bytes"), F.lit(0)) == 0), whole=False)
+        .join(_replaced_exports(files).withColumn("is_replaced", F.lit(True)), "file_id", "left")
         .select("file_id", "portfolio_id", "layout", "file_name", reason.alias("reason"), columns_found())
         .where(F.col("reason") != "ok")
     )
@@ -152,7 +177,7 @@ def account_for_lines(files: DataFrame, records: DataFrame) -> DataFrame:
         *[count.alias(name) for name, count in counts.items()], F.sum(F.when(kept, F.col("amount"))).alias("total_pnl")
     )
     return (
-        resolve_roles(files)
+        resolve_roles(files, whole=False)
         .select("file_id", "status")
         .join(tallies, "file_id", "left")
         .fillna(0, list(counts))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.numeric import money_sum
@@ -10,6 +13,7 @@ from evenkeel.operators.ledger import DailyResults
 from evenkeel.runtime import materialize
 from evenkeel.sources import reports
 from evenkeel.sources.bar_exports import exported_bars, skipped_exports
+from evenkeel.sources.large_sheets import sheet_records
 from evenkeel.sources.outputs import Output
 
 
@@ -23,6 +27,15 @@ def run_report_ingest(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def run_sheet_ingest(spark: SparkSession, path: str, folder: str, portfolio_id: int | None = None) -> DataFrame:
+    """Load a desk's or a portfolio's master sheet, of any size. Publishes ``ledger`` and ``dropped_lines``."""
+    records = materialize(sheet_records(spark, path, portfolio_id))
+    return Output(spark, folder, "parquet").publish_and_reload(
+        ledger=reports.kept_trades(records).drop("file_id", "layout"),
+        dropped_lines=reports.dropped_lines(records).drop("file_id"),
+    )
+
+
 def run_bar_ingest(files: DataFrame, folder: str) -> DataFrame:
     """Load chart exports. Publishes ``bars`` and ``skipped_files``."""
     output = Output(files.sparkSession, folder, "parquet")
@@ -42,10 +55,31 @@ def daily_results(files: DataFrame) -> DailyResults:
     return DailyResults.of_reports(reports.report_trades(files))
 
 
-def portfolios_without_data(files: DataFrame, results: DailyResults) -> DataFrame:
-    """The portfolios that sent files, of which none gave a trade."""
-    senders = files.groupBy("portfolio_id").agg(F.count("*").alias("n_files"))
-    return senders.join(results.calendars, "portfolio_id", "left_anti")
+@dataclass(frozen=True)
+class Intake:
+    """What an allocation job starts from: daily ``results``, and the tables that tell what was ``left_out`` of them."""
+
+    results: DailyResults
+    left_out: Callable[[], dict[str, DataFrame]]
+
+    @classmethod
+    def of_files(cls, files: DataFrame) -> Intake:
+        """From report files. Left out are ``skipped_files``, and ``portfolios_without_data`` in any of their files."""
+        results = daily_results(files)
+
+        def left_out() -> dict[str, DataFrame]:
+            senders = files.groupBy("portfolio_id").agg(F.count("*").alias("n_files")).dropna()
+            without_data = senders.join(results.calendars, "portfolio_id", "left_anti")
+            return {"skipped_files": reports.skipped_reports(files), "portfolios_without_data": without_data}
+
+        return cls(results, left_out)
+
+    @classmethod
+    def of_sheet(cls, spark: SparkSession, path: str, portfolio_id: int | None = None) -> Intake:
+        """From one master sheet of any size, of a whole desk or of one portfolio. Left out are ``dropped_lines``."""
+        records = materialize(sheet_records(spark, path, portfolio_id))
+        results = DailyResults.of_reports(reports.kept_trades(records))
+        return cls(results, lambda: {"dropped_lines": reports.dropped_lines(records).drop("file_id")})
 
 
 def trade_totals(trades: DataFrame, *keys: str) -> DataFrame:

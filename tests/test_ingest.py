@@ -10,17 +10,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from evenkeel.errors import CheckFailed
+from evenkeel.errors import CheckFailed, NoUsableInput
 from evenkeel.functions.delimited import split_fields
 from evenkeel.functions.text import parse_amount, parse_trade_time
 from evenkeel.operators.ledger import wide_matrix
 from evenkeel.operators.rows import small_table
 from evenkeel.plans import audits, ingest
 from evenkeel.sources import raw_files
+from evenkeel.sources.large_sheets import sheet_records
 from evenkeel.sources.master_sheets import compile_master_sheets
 from evenkeel.sources.outputs import Output
+from evenkeel.sources.reports import judge_records, report_trades, skipped_reports
 from evenkeel.sources.versions import Versions
-from evenkeel.studies.ingest import daily_results
+from evenkeel.studies.ingest import daily_results, run_sheet_ingest
 from tests import plain_reader
 from tests.support import assert_same, grouped, only, rows_of
 
@@ -220,10 +222,13 @@ def test_compiled_sheets_read_back_unchanged(spark, data_dir, tmp_path):
     assert {plain_reader.outcome(sheet, record) for sheet in sheets for record in sheet["records"]} == {"kept"}
 
 
-def test_overlong_sheet_continues_in_further_files(spark, tmp_path):
-    trades = small_table(spark, [(1, "a", datetime(2024, 1, 2), Decimal("-0.0001"))] * 90, TRADE)
-    assert compile_master_sheets(trades, tmp_path, sheet_lines=30).count() == 90
-    assert len(list(tmp_path.rglob("*.csv"))) == 3
+@pytest.mark.parametrize("whole_sheet_bytes", [500, 10**6])
+def test_portfolio_of_any_size_gives_one_sheet_that_reads_back_whole(spark, tmp_path, tiny_groups, whole_sheet_bytes):
+    rows = [(1 + no // 90, f"s{no % 7}", datetime(2024, 1, 2), Decimal("-0.0001")) for no in range(93)]
+    trades = small_table(spark, rows, TRADE).repartition(5)
+    assert_same(compile_master_sheets(trades, tmp_path, whole_sheet_bytes), trades)
+    (sheet,) = tmp_path.glob("*/sheets/portfolio_id=1/*.csv")
+    assert report_trades(raw_files.read_master_sheet(spark, str(sheet))).count() == 90
 
 
 def test_sheets_that_would_lose_a_trade_are_not_published(spark, tmp_path):
@@ -267,3 +272,74 @@ def test_folders_skip_the_days_between_spans_and_sheets_do_not(spark, tmp_path):
     assert sorted(row["trade_day"].day for row in matrix[7, "50% a+b"]) == [13, 14, 15, 18, 19]
     assert sorted(row["trade_day"].day for row in matrix[8, "50% a+b"]) == list(range(13, 20))
     assert raw_files.read_strategy_folder(spark, str(tmp_path / "7/strategies")).count() == 2
+
+
+def test_every_file_on_storage_is_read_or_listed_with_its_reason(spark, tmp_path):
+    report = "data;lucro\n13/03/2024;1\n"
+    contents = {
+        "7/strategies/a.csv": report,
+        "7/strategies/_b 50%.csv": report,
+        "7/strategies/.hidden.csv": report,
+        "7/strategies/empty.csv": "",
+        "7/strategies/notes.txt": report,
+        "7/stray.csv": report,
+        "_8/strategies/d.csv": report,
+        "desk_a/strategies/c.csv": report,
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+
+    tree = raw_files.read_portfolio_tree(spark, str(tmp_path))
+    for files in tree, raw_files.read_strategy_folder(spark, str(tmp_path / "7/strategies"), 7):
+        assert sorted(report_trades(files).select("portfolio_id", "strategy").collect()) == [(7, "_b 50%"), (7, "a")]
+    assert {row.file_name.removeprefix(f"file:{tmp_path}/"): row.reason for row in skipped_reports(tree).collect()} == {
+        ".hidden.csv": "not_a_report",
+        "empty.csv": "empty",
+        "notes.txt": "not_a_report",
+        "7/stray.csv": "not_a_report",
+        "_8/strategies/d.csv": "no_portfolio",
+        "desk_a/strategies/c.csv": "no_portfolio",
+    }
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "257")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize(
+    ("name", "encoding", "line_break"),
+    [("a.csv", "utf-8-sig", "\r\n"), ("_a.csv", "latin-1", "\r"), ("a", "utf-8", "\n")],
+)
+def test_sheet_read_in_splits_equals_the_sheet_read_whole(spark, tmp_path, tiny_splits, name, encoding, line_break):
+    # Made up, with blank, short and overlong lines and impossible dates. Only the last line shows the encoding.
+    lines = [f'"s;{no % 3}";{no % 33}/01/2024;x;({no},50)' + ";" * (no % 11 == 0) if no % 7 else "" for no in range(70)]
+    lines = ["Extrato", "", "Strategy;Data;Ativo;Resultado", *lines, "short;01/02/2024", "ação;02/02/2024;x;1"]
+    (tmp_path / name).write_bytes(line_break.join(lines).encode(encoding))
+    in_splits = sheet_records(spark, str(tmp_path / name), portfolio_id=1).drop("file_id")
+    assert in_splits.rdd.getNumPartitions() > 5
+    assert in_splits.where("strategy = 'ação'").first().line_no == 74
+    assert_same(in_splits, judge_records(raw_files.read_master_sheet(spark, str(tmp_path / name))).drop("file_id"))
+
+
+def test_desk_sheet_names_its_portfolios_and_accounts_for_every_line(spark, tmp_path):
+    sheet, folder = tmp_path / "desk.csv", tmp_path / "out"
+    with pytest.raises(NoUsableInput, match="there are 0"):
+        run_sheet_ingest(spark, str(sheet), folder)
+    for header, role in ("Strategy;Data;Resultado", "portfolio"), ("Carteira;Strategy;Data", "amount"):
+        sheet.write_text(header)
+        with pytest.raises(NoUsableInput, match=f"no {role} column. Its columns are: .*strategy, data"):
+            run_sheet_ingest(spark, str(sheet), folder)
+
+    sheet.write_text(
+        "Carteira;Strategy;Data;Resultado\n7;a;1/2/2024;1,5\nx;a;1/2/2024;1\n8;a;never;1\n9;b;2024-02-03;?"
+    )
+    assert sorted(run_sheet_ingest(spark, str(sheet), folder).collect()) == [
+        (1, 7, "a", datetime(2024, 2, 1), Decimal("1.5")),
+        (4, 9, "b", datetime(2024, 2, 3), 0),
+    ]
+    dropped = Output(spark, folder).read("dropped_lines", "line_no bigint, reason string")
+    assert sorted(dropped.collect()) == [(2, "no_portfolio"), (3, "bad_date")]
