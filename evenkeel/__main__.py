@@ -12,7 +12,8 @@ from evenkeel.errors import CheckFailed, NoUsableInput, SettingsError
 from evenkeel.plans import catalog
 from evenkeel.runtime import build_session
 from evenkeel.sources.delimited import audit_schemas
-from evenkeel.sources.outputs import CSV_DIALECT
+from evenkeel.sources.outputs import Output
+from evenkeel.sources.raw_files import read_raw
 from evenkeel.streaming import feeds
 from evenkeel.streaming.catalog import LIVE_TABLES
 from evenkeel.studies import runner
@@ -25,11 +26,18 @@ def run_studies(arguments: argparse.Namespace) -> int:
     for outcome in outcomes:
         print(f"{outcome.job.mode}: {outcome.status}" + (f", saved in {outcome.path}" if outcome.path else ""))
         if outcome.path:
-            spark.read.options(**CSV_DIALECT).csv(f"{outcome.path}/{outcome.job.study.report}").show(arguments.rows, 40)
+            Output(spark, outcome.job.output).read_untyped(outcome.job.study.report).show(arguments.rows, 40)
     runner.summarise(spark, outcomes).show()
     return int(any(outcome.path is None for outcome in outcomes))
 
 
+def review_study(arguments: argparse.Namespace) -> int:
+    for job in runner.load_jobs(arguments.modes, arguments.settings, arguments.input_dir, arguments.output_dir):
+        runner.review(build_session(), job).show(arguments.rows, 40)
+        print(f"{job.mode}: reviewed in {job.output}/review")
+    return 0
+
+
 def run_query(arguments: argparse.Namespace) -> int:
     query = catalog.queries().get(arguments.name)
     if query is None:
@@ -59,7 +67,7 @@ def list_queries(_: argparse.Namespace) -> int:
 
 
 def inspect_files(arguments: argparse.Namespace) -> int:
-    files = build_session().read.format("binaryFile").load(arguments.path).withColumnRenamed("content", "file_bytes")
+    files = read_raw(build_session(), arguments.path).withColumnRenamed("content", "file_bytes")
     audit_schemas(files, "path").orderBy("path", "column_no").show(arguments.rows, truncate=False)
     return 0
 
@@ -68,13 +76,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="evenkeel", description="Trading research on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    run = commands.add_parser("run", help="run studies from a settings file, resuming after a stop")
-    run.add_argument("modes", nargs="+", metavar="mode", help=", ".join(runner.STUDIES))
-    run.add_argument("--settings", help="a TOML file; by default the packaged studies.toml")
-    run.add_argument("--input-dir", default=".", help="where relative input paths start")
-    run.add_argument("--output-dir", required=True, help="where relative output paths start and progress is kept")
-    run.add_argument("--rows", type=int, default=30, help="how many rows of each mode's report to print")
+    studies = argparse.ArgumentParser(add_help=False)
+    studies.add_argument("modes", nargs="+", metavar="mode", help=", ".join(runner.STUDIES))
+    studies.add_argument("--settings", help="a TOML file; by default the packaged studies.toml")
+    studies.add_argument("--input-dir", default=".", help="where relative input paths start")
+    studies.add_argument("--output-dir", required=True, help="where relative output paths start and progress is kept")
+    studies.add_argument("--rows", type=int, default=30, help="how many rows of each mode's report to print")
+    run = commands.add_parser("run", parents=[studies], help="run studies from a settings file, resuming after a stop")
     run.set_defaults(command=run_studies)
+    review = commands.add_parser("review", parents=[studies], help="review what studies saved, without running them")
+    review.set_defaults(command=review_study)
 
     query = commands.add_parser("query", help="run one query over a folder of tables")
     query.add_argument("name")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenkeel.operators import allocation
 from evenkeel.operators.ledger import DailyResults, trading_days
@@ -13,6 +14,7 @@ from evenkeel.runtime import scratch_folder
 from evenkeel.settings import LOT_BUDGET, Limits
 from evenkeel.sources.tables import read_table
 from evenkeel.studies import allocations, runner
+from evenkeel.studies.ingest import Intake
 
 _LIMITS = Limits(budget=LOT_BUDGET)
 
@@ -21,6 +23,10 @@ def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return DailyResults.unbroken(trading_days(read_table(spark, data_dir, "trades"))).histories()
 
 
+def _intake(spark: SparkSession, data_dir: str) -> Intake:
+    return Intake.of_files(read_table(spark, data_dir, "report_files"))
+
+
 def _weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_weights(read_table(spark, data_dir, "strategy_weights"))
 
@@ -52,14 +58,26 @@ def four_objective_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_allocation_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From raw trade reports to saved capped weights for every portfolio."""
-    files = read_table(spark, data_dir, "report_files")
-    return allocations.run_capped_study(files, output_dir or scratch_folder(spark, "capped-study"), _LIMITS)
+    folder = output_dir or scratch_folder(spark, "capped-study")
+    return allocations.run_capped_study(_intake(spark, data_dir), folder, _LIMITS)
 
 
 def lot_allocation_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From raw trade reports to each portfolio's front, with its straightest solution saved as whole lots."""
-    files = read_table(spark, data_dir, "report_files")
-    return allocations.run_lot_study(files, output_dir or scratch_folder(spark, "lot-study"))
+    return allocations.run_lot_study(_intake(spark, data_dir), output_dir or scratch_folder(spark, "lot-study"))
+
+
+def saved_allocation_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run both allocation studies, and rebuild capital curves, trends and shares from what each of them saved."""
+    intake, folder = _intake(spark, data_dir), output_dir or scratch_folder(spark, "saved-review")
+
+    def review(mode: str) -> DataFrame:
+        summary = allocations.run_saved_review(intake, f"{folder}/{mode}", f"{folder}/{mode}/review")
+        return summary.select(F.lit(mode).alias("mode"), "*")
+
+    allocations.run_capped_study(intake, f"{folder}/capped", _LIMITS)
+    allocations.run_lot_study(intake, f"{folder}/lots")
+    return review("capped").union(review("lots"))
 
 
 def allocation_review_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

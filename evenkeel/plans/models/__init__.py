@@ -24,6 +24,12 @@ def signal_study(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return labelled.select(*place, "close_price", *FEATURES, "label", "is_test", "prediction")
 
 
+def extra_input_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What each input contributes to a model per chart export, when the exports' own further columns are inputs too."""
+    files = read_table(spark, data_dir, "bar_files")
+    return signals.run_input_study(files, output_dir or scratch_folder(spark, "input-study"))
+
+
 def boosted_signal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss, timeout and profit probabilities for the held-out bars, from one model over all symbols."""
     _, scored = signals.fit_and_test(labelled_table(_feed(spark, data_dir)))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from evenkeel.operators import evaluation
 from evenkeel.operators.bars import BAR_KEYS, close_series
 from evenkeel.operators.labels import with_labels
+from evenkeel.runtime import scratch_folder
 from evenkeel.settings import HIGH_CONFIDENCE
 from evenkeel.sources.tables import read_table
+from evenkeel.studies.signals import run_backtest
 
 _MODEL = ["model_name"]
 
@@ -66,3 +68,9 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss, accuracy and agreement of each two models on the bars that both scored."""
     return evaluation.head_to_head(_scored(spark, data_dir))
+
+
+def signal_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The trades and capital, after costs, of an account per model and symbol that follows confident buy signals."""
+    logged, deliveries = (read_table(spark, data_dir, name) for name in ("signal_scores", "price_bars"))
+    return run_backtest(logged, deliveries, output_dir or scratch_folder(spark, "backtest"))

@@ -18,6 +18,8 @@ MODEL_INPUTS = (
     "z_score_9",
     "k_velocity",
 )
+# As a model input, this stands for every further column of a chart export that holds numbers.
+ALL_EXTRAS = "*"
 
 # Lots per portfolio, and the largest share of them that one strategy may hold.
 LOT_BUDGET = 21
@@ -83,6 +85,21 @@ class SignalSettings:
         _require(0 <= self.test_share < 1, "The test share must be at least 0 and below 1.")
 
 
+@dataclass(frozen=True)
+class Backtest:
+    """An account's starting ``capital``, what buying and selling each cost as shares, and which signals it follows."""
+
+    capital: float = 10_000.0
+    fees: float = 0.001
+    slippage: float = 0.0005
+    confidence: float = SIGNAL_CONFIDENCE
+    barriers: Barriers = Barriers()
+
+    def __post_init__(self):
+        _require(self.capital > 0, "The starting capital must be positive.")
+        _require(0 <= self.fees < 1 and 0 <= self.slippage < 1, "Fees and slippage must be at least 0 and below 1.")
+
+
 @dataclass(frozen=True)
 class Limits:
     """Weights add up to ``budget``, and none is negative or above ``max_share`` of it."""

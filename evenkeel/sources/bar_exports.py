@@ -5,6 +5,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +30,45 @@ HEADERS = {
 }
 REQUIRED_HEADERS = [header for header in HEADERS.values() if header != "open"]
 
+EXTRA = "extra_"
+MAX_EXTRA_COLUMNS = 1_000
+
+
+def extra_column(header: str) -> str:
+    """Our column for a further header, such as ``extra_volume``. What Spark would take for syntax is escaped."""
+    return EXTRA + re.sub(r"[.`%]", lambda found: f"%{ord(found[0]):x}", header)
+
+
+def header_of(column: str) -> str:
+    """The reverse of ``extra_column``. Other names stay as they are."""
+    return unquote(column.removeprefix(EXTRA))
+
+
+def _missing_headers(also_required: Sequence[str] = ()) -> Column:
+    return F.array_except(F.lit([*REQUIRED_HEADERS, *also_required]), F.col("column_names"))
+
+
+def extra_headers(files: DataFrame) -> list[str]:
+    """The further headers that any usable file has, in name order."""
+    usable = sniff(files, whole=False).where(F.size(_missing_headers()) == 0)
+    further = usable.select(F.explode(F.array_except("column_names", F.lit(["", *HEADERS.values()]))))
+    headers = sorted(header for (header,) in further.distinct().take(MAX_EXTRA_COLUMNS + 1))
+    if len(headers) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"The exports have over {MAX_EXTRA_COLUMNS} further columns in all; study them in groups.")
+    return headers
 
-def _missing_headers() -> Column:
-    return F.array_except(F.lit(REQUIRED_HEADERS), F.col("column_names"))
 
+def exported_bars(files: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+    """One typed bar per record of each usable file. ``has_open`` says whether the file has that column.
 
-def exported_bars(files: DataFrame) -> DataFrame:
-    """One typed bar per record of each usable file. ``has_open`` says whether the file has that column."""
-    positions = {f"{name}_at": alias_position(F.col("column_names"), [header]) for name, header in HEADERS.items()}
+    The cells under the further headers ``extras`` are carried as text, and are null in files without them.
+    """
+    headers = HEADERS | {extra_column(header): header for header in extras}
+    positions = {f"at_{name}": alias_position(F.col("column_names"), [header]) for name, header in headers.items()}
     usable = sniff(files).where(F.size(_missing_headers()) == 0).withColumns(positions)
+    cells = {name: cell(F.col(f"at_{name}")) for name in headers}
     parsers = dict.fromkeys(HEADERS, parse_number) | {"bar_time": parse_bar_time}
+    cells |= {name: parse(cells[name]) for name, parse in parsers.items()}
     return (
         split_records(usable, "bar_file_id")
         .where(F.col("shape") != "too_long")
@@ -43,13 +76,14 @@ def exported_bars(files: DataFrame) -> DataFrame:
             "bar_file_id",
             "line_no",
             "symbol",
-            *[parse(cell(F.col(f"{name}_at"))).alias(name) for name, parse in parsers.items()],
-            F.isnotnull("open_price_at").alias("has_open"),
+            *[value.alias(name) for name, value in cells.items()],
+            F.isnotnull("at_open_price").alias("has_open"),
         )
     )
 
 
-def skipped_exports(files: DataFrame) -> DataFrame:
+def skipped_exports(files: DataFrame, also_required: Sequence[str] = ()) -> DataFrame:
     """The files that are not read, with the columns they lack."""
-    missing = F.array_join(_missing_headers(), ", ").alias("missing_columns")
-    return sniff(files).select("bar_file_id", "symbol", "file_name", missing).where(F.col("missing_columns") != "")
+    missing = F.array_join(_missing_headers(also_required), ", ").alias("missing_columns")
+    skipped = sniff(files, whole=False).select("bar_file_id", "symbol", "file_name", missing)
+    return skipped.where(F.col("missing_columns") != "")

@@ -6,11 +6,11 @@ its main table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.errors import NoUsableInput
-from evenkeel.functions.numeric import MONEY
+from evenkeel.functions.numeric import MONEY, money_sum
 from evenkeel.operators import allocation, equity, strategies
 from evenkeel.operators.candidates import check_budget
 from evenkeel.operators.fronts import best_sharpe_points
@@ -21,7 +21,7 @@ from evenkeel.settings import Limits, LotSettings
 from evenkeel.sources import reports
 from evenkeel.sources.outputs import Output
 from evenkeel.sources.tables import SCHEMAS
-from evenkeel.studies.ingest import daily_results, portfolios_without_data
+from evenkeel.studies.ingest import Intake
 
 WEIGHTS_SCHEMA = """
     portfolio_id bigint, strategy string, status string, optimal_weight double, is_active boolean,
@@ -33,38 +33,37 @@ HELD_WEIGHTS_SCHEMA = "portfolio_id bigint, strategy string, weight double"
 SHOWN_SOLUTIONS = 5
 
 
-def _usable_results(files: DataFrame) -> DailyResults:
-    results = daily_results(files)
-    if results.calendars.isEmpty():
+def _usable_results(intake: Intake) -> DailyResults:
+    if intake.results.calendars.isEmpty():
         raise NoUsableInput("No report holds a usable trade. Check the files' headers, names and paths.")
-    return results
+    return intake.results
 
 
-def run_capped_study(files: DataFrame, folder: str, limits: Limits = Limits()) -> DataFrame:
+def run_capped_study(intake: Intake, folder: str, limits: Limits = Limits()) -> DataFrame:
     """Find the capped weights that make each portfolio's equity the steepest straight line.
 
-    Publishes ``weights`` for every strategy, ``active_weights`` with the final R-squared, and
-    ``portfolios_without_data``.
+    Publishes ``weights`` for every strategy, ``active_weights`` with the final R-squared, and what the
+    intake left out.
     """
-    results = _usable_results(files)
+    results = _usable_results(intake)
     is_active = (F.col("optimal_weight") > ACTIVE_WEIGHT).alias("is_active")
     solved = allocation.capped_weights(results.histories(), limits)
     weights = materialize(solved.select(*STRATEGY_KEYS, "status", "optimal_weight", is_active, "score", "linearity_r2"))
-    Output(files.sparkSession, folder).publish(
+    Output(results.days.sparkSession, folder).publish(
         weights=weights,
         active_weights=weights.where("is_active").select(*STRATEGY_KEYS, "optimal_weight", "linearity_r2"),
-        portfolios_without_data=portfolios_without_data(files, results),
+        **intake.left_out(),
     )
     return weights
 
 
-def run_lot_study(files: DataFrame, folder: str, settings: LotSettings = LotSettings()) -> DataFrame:
+def run_lot_study(intake: Intake, folder: str, settings: LotSettings = LotSettings()) -> DataFrame:
     """Search each portfolio's front of profit against linearity, and take its straightest solution.
 
     Publishes ``lots`` for every strategy, the whole ``fronts``, their ``straightest_solutions``, a
-    ``summary`` with each front's size and the lots allocated, and ``portfolios_without_data``.
+    ``summary`` with each front's size and the lots allocated, and what the intake left out.
     """
-    results = _usable_results(files)
+    results = _usable_results(intake)
     fronts = materialize(allocation.lot_fronts(results.histories(), settings))
     columns = column_numbers(results.days.select(*STRATEGY_KEYS).distinct())
     status = F.when(F.isnull("solution_no"), allocation.INFEASIBLE).otherwise(allocation.OK).alias("status")
@@ -77,23 +76,62 @@ def run_lot_study(files: DataFrame, folder: str, settings: LotSettings = LotSett
 
     listed = fronts.withColumn("lots", F.to_json("lots"))
     sizes = fronts.groupBy("portfolio_id").agg(F.count("*").alias("front_size"))
-    Output(files.sparkSession, folder).publish(
+    Output(results.days.sparkSession, folder).publish(
         lots=lots,
         fronts=listed,
         straightest_solutions=listed.where(F.col("solution_no") <= SHOWN_SOLUTIONS),
         summary=sizes.join(lots.groupBy("portfolio_id").agg(F.sum("lots").alias("lots_allocated")), "portfolio_id"),
-        portfolios_without_data=portfolios_without_data(files, results),
+        **intake.left_out(),
     )
     return lots
 
 
+def saved_allocation(spark: SparkSession, study_folder: str) -> DataFrame:
+    """The ``weight`` or lots that either study last saved for each strategy of a portfolio that it could solve."""
+    saved = Output(spark, study_folder)
+    if saved.holds("active_weights"):
+        rows = saved.read("weights", WEIGHTS_SCHEMA).withColumnRenamed("optimal_weight", "weight")
+    elif saved.holds("lots"):
+        rows = saved.read("lots", LOTS_SCHEMA).withColumn("weight", F.col("lots").cast("double"))
+    else:
+        raise NoUsableInput(f"{study_folder} holds no saved allocation. Run the capped or the lot study into it first.")
+    return rows.where(F.col("status") == allocation.OK).select(*STRATEGY_KEYS, "weight")
+
+
+def run_saved_review(intake: Intake, study_folder: str, folder: str) -> DataFrame:
+    """Rebuild each capital curve from the allocation that a study saved, without searching again.
+
+    Publishes a ``summary`` with a row per strategy, the daily ``capital_curves`` with trend and residuals,
+    the ``active_strategies`` by descending weight, and their ``correlations``.
+    """
+    results, spark = intake.results, intake.results.days.sparkSession
+    weights = materialize(saved_allocation(spark, study_folder))
+    totals = weights.groupBy("portfolio_id").agg(F.sum("weight").alias("total_weight"))
+    curves = materialize(equity.equity_curves(results, weights).join(totals, "portfolio_id"))
+    max_residual = F.max(F.abs("residual")).alias("max_residual")
+    lines = equity.linearity(curves, max_residual, F.max("total_weight").alias("total"))
+    earned = results.days.groupBy(*STRATEGY_KEYS).agg(money_sum("pnl").alias("strategy_pnl"))
+    summary = weights.join(earned, STRATEGY_KEYS, "left").join(lines, "portfolio_id", "left")
+    return Output(spark, folder).publish_and_reload(
+        summary=summary.select(
+            *STRATEGY_KEYS,
+            F.col("weight").alias("optimal_weight"),
+            (F.col("weight") / F.col("total") * 100).alias("share_pct"),
+            *("strategy_pnl", "n_days", "total_profit", "slope", "intercept", "linearity_r2", "max_residual"),
+        ),
+        capital_curves=curves.select(*equity.CURVE_COLUMNS),
+        active_strategies=ranked_shares(weights, REPORTED_WEIGHT).drop("is_reported"),
+        correlations=strategies.correlations(results, weights),
+    )
+
+
 def run_allocation_review(files: DataFrame, weights: DataFrame, folder: str) -> DataFrame:
     """Rebuild each portfolio's equity from its folder of reports under the ``weights`` that it holds.
 
     Publishes ``curves``, ``shares``, ``correlations`` and ``skipped_files``.
     """
     in_folders = files.where(F.col("layout") == reports.FOLDER)
-    results = DailyResults.on_own_spans(materialize(trading_days(reports.report_trades(in_folders))))
+    results = DailyResults.on_own_spans(trading_days(reports.report_trades(in_folders)))
     return Output(files.sparkSession, folder).publish_and_reload(
         curves=equity.equity_curves(results, weights).select(*equity.CURVE_COLUMNS),
         shares=ranked_shares(weights),
@@ -115,7 +153,7 @@ def run_frontier_review(files: DataFrame, saved_folder: str, folder: str) -> Dat
     saved = Output(files.sparkSession, saved_folder)
     weights = saved.read("weights", HELD_WEIGHTS_SCHEMA)
     best = best_sharpe_points(saved.read("frontier", SCHEMAS["frontier_points"]))
-    days = materialize(trading_days(reports.report_trades(files.where(F.col("layout") == reports.MASTER))))
+    days = trading_days(reports.report_trades(files.where(F.col("layout") == reports.MASTER)))
     curves = materialize(equity.equity_curves(DailyResults.unbroken(days), weights))
     summary = (
         equity.linearity(curves)

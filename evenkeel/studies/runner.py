@@ -7,6 +7,7 @@ import logging
 import tomllib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields, is_dataclass
+from functools import partial
 from importlib import resources
 from itertools import takewhile
 from pathlib import Path
@@ -24,6 +25,7 @@ from evenkeel.sources.outputs import Output
 from evenkeel.sources.tables import SCHEMAS
 from evenkeel.sources.versions import Versions
 from evenkeel.studies import allocations, signals
+from evenkeel.studies.ingest import Intake
 
 log = logging.getLogger(__name__)
 
@@ -32,19 +34,24 @@ _ALL_DONE = "done"
 # What a settings file may hold for each type of setting.
 _TOML_TYPES = {int: (int,), float: (int, float), tuple: (list,)}
 
-Reader = Callable[[SparkSession, str], DataFrame]
+Reader = Callable[[SparkSession, str], DataFrame | Intake]
 
 
 def _table_reader(name: str) -> Reader:
     return lambda spark, path: spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def _intake_of(read_files: Reader) -> Reader:
+    return lambda spark, path: Intake.of_files(read_files(spark, path))
+
+
 BAR_READERS = {"table": _table_reader("bar_files"), "chart_exports": raw_files.read_chart_exports}
 REPORT_READERS = {
-    "table": _table_reader("report_files"),
-    "master_sheet": raw_files.read_master_sheet,
-    "strategy_folder": raw_files.read_strategy_folder,
-    "portfolio_tree": raw_files.read_portfolio_tree,
+    "table": _intake_of(_table_reader("report_files")),
+    "master_sheet": partial(Intake.of_sheet, portfolio_id=1),
+    "desk_sheet": Intake.of_sheet,
+    "strategy_folder": _intake_of(raw_files.read_strategy_folder),
+    "portfolio_tree": _intake_of(raw_files.read_portfolio_tree),
 }
 
 
@@ -56,7 +63,6 @@ class Study:
     settings_type: type
     run: Callable
     table: str
-    schema: str
     unit: str
     report: str
 
@@ -67,7 +73,6 @@ STUDIES = {
         settings_type=SignalSettings,
         run=signals.run_signal_study,
         table="labelled_features",
-        schema=signals.LABELLED_EXPORT_SCHEMA,
         unit="bar_file_id",
         report="test_report",
     ),
@@ -76,7 +81,6 @@ STUDIES = {
         settings_type=Limits,
         run=allocations.run_capped_study,
         table="weights",
-        schema=allocations.WEIGHTS_SCHEMA,
         unit="portfolio_id",
         report="active_weights",
     ),
@@ -85,7 +89,6 @@ STUDIES = {
         settings_type=LotSettings,
         run=allocations.run_lot_study,
         table="lots",
-        schema=allocations.LOTS_SCHEMA,
         unit="portfolio_id",
         report="straightest_solutions",
     ),
@@ -205,13 +208,22 @@ def _read_input(spark: SparkSession, job: Job) -> DataFrame:
         raise
 
 
+def review(spark: SparkSession, job: Job) -> DataFrame:
+    """Review what a job last saved, publish the findings in its folder under ``review``, and give their main table."""
+    if job.mode != "signal":
+        return allocations.run_saved_review(_read_input(spark, job), job.output, f"{job.output}/review")
+    labelled = signals.saved_exports(spark, job.output)
+    signals.run_feature_exploration(labelled, f"{job.output}/exploration")
+    return signals.run_model_review(labelled, f"{job.output}/review", signals.with_extra_inputs(job.settings, labelled))
+
+
 def summarise(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     """Per mode, the rows and units in its saved output as read back. A mode without input shows zeros."""
     rows = small_table(spark, [(outcome.job.mode,) for outcome in outcomes], "mode string, unit bigint, status string")
     for job in (outcome.job for outcome in outcomes if outcome.path):
-        saved = Output(spark, job.output).read(job.study.table, job.study.schema)
+        saved = Output(spark, job.output).read_untyped(job.study.table)
         status = F.col("status") if "status" in saved.columns else F.lit(None)
-        rows = rows.union(saved.select(F.lit(job.mode), job.study.unit, status))
+        rows = rows.union(saved.select(F.lit(job.mode), F.col(job.study.unit).cast("bigint"), status))
     return (
         rows.groupBy("mode", "unit", "status")
         .agg(F.count("unit").alias("n_rows"))

@@ -6,27 +6,82 @@ its main table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.errors import NoUsableInput, SettingsError
-from evenkeel.functions.numeric import all_present
-from evenkeel.operators import classifier, evaluation, exploration, validation
-from evenkeel.operators.bars import BAR_KEYS, BAR_VALUES, FEATURES, is_oversold, with_features
+from evenkeel.functions.numeric import all_present, deviation
+from evenkeel.functions.text import parse_number
+from evenkeel.operators import backtest, classifier, evaluation, exploration, validation
+from evenkeel.operators.bars import BAR_KEYS, BAR_VALUES, FEATURES, close_series, is_oversold, with_features
 from evenkeel.operators.classifier import SignalModel
 from evenkeel.operators.labels import OUTCOMES, PROBABILITIES, label_and_split, labelled_series, labelled_table
 from evenkeel.operators.rows import latest
 from evenkeel.operators.series import Series
 from evenkeel.operators.stationarity import stationarity_tests
 from evenkeel.runtime import materialize
-from evenkeel.settings import HIGH_CONFIDENCE, SIGNAL_CONFIDENCE, SignalSettings
-from evenkeel.sources.bar_exports import REQUIRED_HEADERS, exported_bars, skipped_exports
+from evenkeel.settings import ALL_EXTRAS, HIGH_CONFIDENCE, MODEL_INPUTS, SIGNAL_CONFIDENCE, Backtest, SignalSettings
+from evenkeel.sources import bar_exports
+from evenkeel.sources.bar_exports import EXTRA, extra_column, header_of
 from evenkeel.sources.outputs import Output
 
-LABELLED_EXPORT_SCHEMA = f"""
-    bar_file_id bigint, line_no int, symbol string, bar_time timestamp_ntz,
-    {", ".join(f"{name} double" for name in (*BAR_VALUES, *FEATURES))},
-    label int, is_test boolean, prediction int"""
+WITH_ALL_EXTRAS = SignalSettings(model_inputs=(*MODEL_INPUTS, ALL_EXTRAS))
+
+_OWN_INPUTS = (*BAR_VALUES, *FEATURES)
+# The columns of a labelled table of chart exports, before any extra ones.
+_EXPORT_TYPES = {
+    "bar_file_id": "bigint",
+    "line_no": "int",
+    "symbol": "string",
+    "bar_time": "timestamp_ntz",
+    **dict.fromkeys(_OWN_INPUTS, "double"),
+    "label": "int",
+    "is_test": "boolean",
+}
+
+
+def _extras_in(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.startswith(EXTRA)]
+
+
+def _named_extras(settings: SignalSettings) -> list[str]:
+    return [name for name in settings.model_inputs if name not in (*_OWN_INPUTS, ALL_EXTRAS)]
+
+
+def with_extra_inputs(settings: SignalSettings, labelled: DataFrame) -> SignalSettings:
+    """The settings with each input that names a further export column replaced by its column in ``labelled``."""
+    own = [name for name in settings.model_inputs if name in _OWN_INPUTS]
+    extras = _extras_in(labelled) if ALL_EXTRAS in settings.model_inputs else map(extra_column, _named_extras(settings))
+    return replace(settings, model_inputs=(*own, *extras))
+
+
+def _label_exports(bar_files: DataFrame, settings: SignalSettings) -> Series:
+    """Each file as one labelled series in line order. Further columns are kept if any is a model input.
+
+    A row needs a number under every input that is named. With ``ALL_EXTRAS`` it also needs one in every
+    further column in which its file has any.
+    """
+    uses_extras = not set(settings.model_inputs) <= set(_OWN_INPUTS)
+    headers = bar_exports.extra_headers(bar_files) if uses_extras else []
+    headers = [header for header in headers if header not in ("label", *FEATURES)]
+    if unknown := set(_named_extras(settings)) - set(headers):
+        raise SettingsError(f"Unknown model inputs: {', '.join(sorted(unknown))}.")
+    bars = materialize(bar_exports.exported_bars(bar_files, headers))
+    if bars.isEmpty():
+        raise NoUsableInput(f"No bar file has rows under the columns {', '.join(bar_exports.REQUIRED_HEADERS)}.")
+
+    series = Series.of(bars, ["bar_file_id"], ["line_no"])
+    needs = [all_present(*FEATURES, "bar_time", "k", "d"), F.isnotnull("open_price") | ~F.col("has_open")]
+    has_number = {name: parse_number(F.col(name)).isNotNull() for name in _extras_in(bars)}
+    needs += [has_number[extra_column(header)] for header in _named_extras(settings)]
+    if ALL_EXTRAS in settings.model_inputs and has_number:
+        series = series.with_totals(**{f"any_{name}": F.bool_or(found) for name, found in has_number.items()})
+        needs += [found | ~F.col(f"any_{name}") for name, found in has_number.items()]
+    return label_and_split(with_features(series).where(reduce(and_, needs)), settings)
 
 
 def run_signal_study(bar_files: DataFrame, folder: str, settings: SignalSettings = SignalSettings()) -> DataFrame:
@@ -35,26 +90,71 @@ def run_signal_study(bar_files: DataFrame, folder: str, settings: SignalSettings
     A file is one series in line order. Publishes ``labelled_features``, ``test_report`` and
     ``skipped_files``.
     """
-    if unknown := set(settings.model_inputs) - {*BAR_VALUES, *FEATURES}:
-        raise SettingsError(f"Unknown model inputs: {', '.join(sorted(unknown))}.")
-    bars = materialize(exported_bars(bar_files))
-    if bars.isEmpty():
-        raise NoUsableInput(f"No bar file has rows under the columns {', '.join(REQUIRED_HEADERS)}.")
-
-    is_usable = all_present(*FEATURES, "bar_time", "k", "d") & (F.isnotnull("open_price") | ~F.col("has_open"))
-    complete = with_features(Series.of(bars, ["bar_file_id"], ["line_no"])).where(is_usable)
-    predicted = classifier.predict_per_series(label_and_split(complete, settings), settings)
-    labelled = materialize(
-        predicted.select("bar_file_id", "line_no", *BAR_KEYS, *BAR_VALUES, *FEATURES, "label", "is_test", "prediction")
-    )
-    Output(bars.sparkSession, folder).publish(
+    series = _label_exports(bar_files, settings)
+    extras = _extras_in(series.rows())
+    typed = {name: parse_number(F.col(name)) for name in extras} | {f"text_{name}": F.col(name) for name in extras}
+    predicted = classifier.predict_per_series(series.with_columns(typed), with_extra_inputs(settings, series.rows()))
+    as_exported = [F.col(f"text_{name}").alias(name) for name in extras]
+    labelled = materialize(predicted.select(*_EXPORT_TYPES, "prediction", *as_exported))
+    Output(bar_files.sparkSession, folder).publish(
         labelled_features=labelled,
         test_report=_test_report(labelled, "bar_file_id", "symbol"),
-        skipped_files=skipped_exports(bar_files),
+        skipped_files=bar_exports.skipped_exports(bar_files, _named_extras(settings)),
     )
     return labelled
 
 
+def saved_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled table that a study of chart exports saved, with its extra columns as numbers where they are."""
+    saved, types = Output(spark, folder), _EXPORT_TYPES | {"prediction": "int"}
+    names = saved.read_untyped("labelled_features").columns
+    labelled = saved.read("labelled_features", ", ".join(f"`{name}` {types.get(name, 'string')}" for name in names))
+    return labelled.withColumns({name: parse_number(F.col(name)) for name in _extras_in(labelled)})
+
+
+def run_input_study(bar_files: DataFrame, folder: str, settings: SignalSettings = WITH_ALL_EXTRAS) -> DataFrame:
+    """Save the labelled exports with their own further columns, and review the inputs from that table alone.
+
+    Publishes ``labelled_features`` and ``skipped_files``, and the review in the subfolder ``inputs``.
+    """
+    labelled = _label_exports(bar_files, settings).rows()
+    Output(bar_files.sparkSession, folder).publish(
+        labelled_features=labelled.select(*_EXPORT_TYPES, *_extras_in(labelled)),
+        skipped_files=bar_exports.skipped_exports(bar_files, _named_extras(settings)),
+    )
+    return run_input_review(saved_exports(bar_files.sparkSession, folder), f"{folder}/inputs", settings)
+
+
+def run_input_review(labelled: DataFrame, folder: str, settings: SignalSettings = SignalSettings()) -> DataFrame:
+    """Fit a model per file of a saved table, and say what each input holds and contributes on the training rows.
+
+    Publishes ``inputs`` and ``test_report``.
+    """
+    settings = with_extra_inputs(settings, labelled)
+    inputs, file = list(settings.model_inputs), ["bar_file_id", "symbol"]
+    rows = materialize(labelled.select(*file, "line_no", "label", "is_test", *inputs))
+    predicted = materialize(classifier.predict_per_series(Series.of(rows, ["bar_file_id"], ["line_no"]), settings))
+    values = predicted.where(~F.col("is_test")).select("*", F.posexplode(F.array(*inputs)).alias("input_no", "value"))
+    correlation = F.try_divide(F.covar_pop("value", "label"), deviation("value") * deviation("label"))
+    summary = (
+        values.where(F.isnotnull("value"))
+        .groupBy(
+            "bar_file_id",
+            F.get(F.lit([header_of(name) for name in inputs]), "input_no").alias("input_name"),
+            "symbol",
+            F.get(F.lit([name.startswith(EXTRA) for name in inputs]), "input_no").alias("is_extra"),
+        )
+        .agg(
+            F.count("*").alias("train_rows"),
+            F.avg("value").alias("mean_value"),
+            correlation.alias("label_corr"),
+            F.max(F.get("importances", "input_no")).alias("importance"),
+        )
+    )
+    output = Output(labelled.sparkSession, folder)
+    return output.publish_and_reload(inputs=summary, test_report=_test_report(predicted, *file))
+
+
 def run_symbol_models(deliveries: DataFrame, folder: str, settings: SignalSettings = SignalSettings()) -> DataFrame:
     """Fit a classifier per symbol of the feed and predict all its rows. Publishes ``test_report``."""
     labelled = labelled_series(deliveries, settings).select("bar_time", "label", "is_test", *settings.model_inputs)
@@ -192,3 +292,11 @@ def rank_newest_bars(
         (F.col("prob_profit") > confidence).alias("is_signal"),
         (F.col("row_no") + 1).alias("signal_rank"),
     )
+
+
+def run_backtest(logged: DataFrame, deliveries: DataFrame, folder: str, settings: Backtest = Backtest()) -> DataFrame:
+    """Trade every model's confident buy signals, after fees and slippage. Publishes ``trades`` and ``accounts``."""
+    scores, closes = evaluation.current_scores(logged), close_series(deliveries)
+    trades = materialize(backtest.backtest_trades(scores, closes, settings))
+    Output(logged.sparkSession, folder).publish(trades=trades, accounts=backtest.account_totals(trades, settings))
+    return trades

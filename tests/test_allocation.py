@@ -16,7 +16,8 @@ from evenkeel.operators.ledger import DailyResults, trading_days
 from evenkeel.plans import allocation
 from evenkeel.settings import Limits, LotSettings, Search
 from evenkeel.sources.tables import read_table
-from evenkeel.studies.allocations import run_capped_study, run_lot_study
+from evenkeel.studies.allocations import run_capped_study, run_lot_study, saved_allocation
+from evenkeel.studies.ingest import Intake
 from tests import plain_curves, plain_reader
 from tests.plain_curves import dominates, equity_of, line, profit, score
 from tests.support import assert_same, grouped, published_tables, rows_of, saved_csv, sql_rows, table_rows
@@ -115,14 +116,14 @@ def test_capped_study(spark, data_dir, tmp_path):
 def test_capped_study_hands_out_25_by_default_and_a_rerun_replaces_it(spark, awkward_dir, tmp_path):
     files = read_table(spark, awkward_dir, "report_files").where("portfolio_id = 2")
     for limits, budget in ((), 25), ((Limits(10, 0.5),), 10):
-        run_capped_study(files, tmp_path, *limits)
+        run_capped_study(Intake.of_files(files), tmp_path, *limits)
         assert sum(float(row["optimal_weight"]) for row in saved_csv(tmp_path, "weights")) == pytest.approx(budget)
 
 
 @pytest.mark.parametrize("study", [run_capped_study, run_lot_study])
 def test_studies_stop_without_a_usable_report(spark, awkward_dir, tmp_path, study):
     with pytest.raises(NoUsableInput):
-        study(read_table(spark, awkward_dir, "report_files").where("portfolio_id = 5"), tmp_path)
+        study(Intake.of_files(read_table(spark, awkward_dir, "report_files").where("portfolio_id = 5")), tmp_path)
 
 
 def test_quarterly_weights_use_only_the_past(spark, data_dir):
@@ -302,3 +303,31 @@ def test_frontier_review(spark, data_dir, tmp_path):
         )
     assert_same(allocation.frontier_review_report(spark, data_dir, str(tmp_path)), expected, 1e-6)
     assert published_tables(tmp_path) == {"summary", "active_strategies", "capital_curves"}
+
+
+def test_review_rebuilds_each_study_from_what_it_saved(spark, data_dir, tmp_path):
+    with pytest.raises(NoUsableInput, match="no saved allocation"):
+        saved_allocation(spark, tmp_path)
+    reviewed, expected = allocation.saved_allocation_review(spark, data_dir, str(tmp_path)), []
+    matrices = plain_curves.matrices(plain_reader.preferred_matrix(data_dir))
+    for mode, table, column in ("capped", "weights", "optimal_weight"), ("lots", "lots", "lots"):
+        solved = [row for row in saved_csv(tmp_path / mode, table) if row["status"] == "ok"]
+        for key, saved in grouped(sorted(solved, key=lambda row: row["strategy"]), "portfolio_id").items():
+            (names, ticks), weights = matrices[int(key)], [float(row[column]) for row in saved]
+            equity = equity_of(weights, ticks)
+            curve = dict.fromkeys(["slope", "intercept", "linearity_r2", "max_residual"])
+            if len(equity) > 1:
+                slope, intercept, *_ = line(equity)
+                residuals = equity - intercept - slope * np.arange(len(equity))
+                curve = dict(zip(curve, [slope, intercept, float(saved[0]["linearity_r2"]), np.abs(residuals).max()]))
+            curve |= {"mode": mode, "portfolio_id": int(key), "n_days": len(equity), "total_profit": equity[-1]}
+            expected += [
+                curve
+                | {"strategy": name, "optimal_weight": weight, "share_pct": 100 * weight / sum(weights)}
+                | {"strategy_pnl": profit([1], own[None])}
+                for name, weight, own in zip(names, weights, ticks, strict=True)
+            ]
+        assert published_tables(tmp_path / mode / "review") == {
+            "summary", "capital_curves", "active_strategies", "correlations"
+        }
+    assert_same(reviewed, expected, 1e-6)

@@ -7,7 +7,13 @@ from evenkeel.plans.catalog import queries
 from evenkeel.sources.tables import SCHEMAS
 from tests.support import write_table
 
-STOP_WITHOUT_INPUT = {"signal_study", "capped_allocation_study", "lot_allocation_study"}
+STOP_WITHOUT_INPUT = {
+    "signal_study",
+    "extra_input_study",
+    "capped_allocation_study",
+    "lot_allocation_study",
+    "saved_allocation_review",
+}
 FIXED_ROWS = {"redundant_features": 36, "linear_cost_model": 5, "study_runner": 3}
 
 

@@ -122,6 +122,17 @@ def test_command_line(spark, workspace, awkward_dir, capsys, monkeypatch):
     assert main(["run", "nonsense", *folders]) == main(["query", "nonsense", "--data-dir", awkward_dir]) == 2
 
 
+def test_reviews_start_from_what_the_studies_saved(spark, workspace, monkeypatch):
+    monkeypatch.setattr("evenkeel.__main__.build_session", lambda: spark)
+    arguments = ["signal", "capped", "--settings", str(workspace / "settings.toml")]
+    arguments += ["--input-dir", str(workspace), "--output-dir", str(workspace / "out")]
+    assert main(["review", *arguments]) == 2
+    assert main(["run", *arguments]) == main(["review", *arguments]) == 0
+    assert len(saved_csv(workspace / "out/weights/review", "summary")) == 6
+    assert len(saved_csv(workspace / "out/signal/exploration", "z_scores")) == 131
+    assert {row["feature"] for row in saved_csv(workspace / "out/signal/review", "importances")} == {"k", "d"}
+
+
 def test_following_an_inbox_from_the_command_line(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("evenkeel.__main__.build_session", lambda: spark)
     inbox, store = str(tmp_path / "inbox"), str(tmp_path / "store")
