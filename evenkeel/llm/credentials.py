@@ -45,7 +45,11 @@ RULES = (
     Rule("passphrase", SECRET, rf"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|pin|secret|token|key){_IS}{_VALUE}", 3),
     Rule("opaque", SECRET, r"(?<![\w+/])(?=[\w+/]{20})(?=[\w+/]*[A-Z])(?=[\w+/]*[a-z])(?=[\w+/]*\d)([\w+/]+={0,2})"),
     Rule("url_password", SECRET, rf"://{_URL_USER}:({_URL_PASSWORD})(?=@)"),
-    Rule("account", IDENTIFIER, rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|account|(?:u|user|client|key)_?id){_IS}{_VALUE}"),
+    Rule(
+        "account",
+        IDENTIFIER,
+        rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|account|(?:u|user|client|key)_?id){_IS}{_VALUE}",
+    ),
     Rule("url_user", IDENTIFIER, rf"://({_URL_USER})(?=(?::{_URL_PASSWORD})?@)"),
     Rule("url_host", ENDPOINT, rf"://(?:{_URL_USER}(?::{_URL_PASSWORD})?@)?([\w.-]*\w(?::\d+)?)"),
     Rule("host", ENDPOINT, rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_IS}((?>[\w.-]*\w)(?!://)(?::\d+)?)"),

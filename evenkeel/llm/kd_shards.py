@@ -115,7 +115,8 @@ def _split_level(
     for median in _weighted_medians(points, searches, slack):
         node, stays = nodes[median.shard], median.left_bytes > median.below
         cuts.append(asdict(median) | {"stays": stays, "right": node.middle})
-        children += [replace(node, end=node.middle), _Node(node.middle, node.end, node.bytes_before + median.left_bytes)]
+        children.append(replace(node, end=node.middle))
+        children.append(_Node(node.middle, node.end, node.bytes_before + median.left_bytes))
     goes_right = F.when(F.col("stays"), _key() > F.col("high")).otherwise(_key() >= F.col("low"))
     moved = points.join(_per_node(points, cuts), "shard", "left")
     moved = moved.withColumn("shard", F.when(goes_right, F.col("right")).otherwise(F.col("shard")))
@@ -164,7 +165,8 @@ def kd_shards(
         F.lit(0).cast("long").alias("shard"),
     )
     points = materialize(points.withColumn("row_hash", uniform("row.doc_id", "group_hash")))
-    whole = points.agg(F.sum("size").alias("bytes"), F.max("size").alias("largest"), *_box("point", len(values))).first()
+    sizes = [F.sum("size").alias("bytes"), F.max("size").alias("largest")]
+    whole = points.agg(*sizes, *_box("point", len(values))).first()
     if n_shards is None:
         n_shards = max(1, math.ceil((whole.bytes or 0) / target_bytes))
     if not 1 <= n_shards <= MAX_SHARDS:

@@ -58,7 +58,8 @@ def _content_region(dense: Sequence[Line]) -> Element:
     region = max(votes, key=lambda element: (element.holds_article and element.tag == "article", votes[element]))
     if region.article or not region.parent:
         return region
-    twins = [other for other in votes if (other.tag, other.names, other.parent) == (region.tag, region.names, region.parent)]
+    siblings = (other for other in votes if other.parent is region.parent)
+    twins = [other for other in siblings if (other.tag, other.names) == (region.tag, region.names)]
     is_page = region.parent.tag in ("body", "html") and not region.names and region.tag != "section"
     return region.parent if len(twins) > 1 and not is_page else region
 
@@ -94,6 +95,7 @@ def main_text(html: str | Column = "html", sigma: float = 1.0) -> Column:
     """
 
     def extract_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([extract(page.as_py().decode(errors="replace"), sigma) for page in as_bytes(pages)], pa.string())
+        decoded = (page.as_py().decode(errors="replace") for page in as_bytes(pages))
+        return pa.array([extract(page, sigma) for page in decoded], pa.string())
 
     return F.arrow_udf(extract_pages, "string")(html)

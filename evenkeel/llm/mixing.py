@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.documents import labelled_sample, uniform
@@ -54,7 +54,9 @@ def _log_likelihoods(sample: DataFrame, domains: list[str]) -> DataFrame:
     return table.select("bucket", *logs)
 
 
-def domain_memberships(docs: DataFrame, labels: DataFrame, label: str = "domain", max_rows: int = 20_000) -> Memberships:
+def domain_memberships(
+    docs: DataFrame, labels: DataFrame, label: str = "domain", max_rows: int = 20_000
+) -> Memberships:
     """Classify every whole text into the domains that ``labels`` names in the column ``label``.
 
     The classifier learns from at most ``max_rows`` labelled documents; see ``labelled_sample``. Tokens are
@@ -94,11 +96,14 @@ def _target_tokens(supply: dict[str, float], weights: Mapping[str, float], budge
     """Domains without a weight keep their share of the corpus, and the others divide the rest by weight."""
     named = [domain for domain in supply if domain in weights]
     pool, total_weight = sum(supply[domain] for domain in named), sum(weights[domain] for domain in named) or 1.0
-    return [budget * (pool * weights[domain] / total_weight if domain in named else supply[domain]) for domain in supply]
+    shares = supply | {domain: pool * weights[domain] / total_weight for domain in named}
+    return [budget * tokens for tokens in shares.values()]
 
 
 def _descend(
-    rows: DataFrame, supply: Sequence[float], targets: Sequence[float], max_rate: float, max_steps: int, tolerance: float
+    rows: DataFrame, supply: Sequence[
+        float
+    ], targets: Sequence[float], max_rate: float, max_steps: int, tolerance: float
 ) -> DataFrame:
     """Projected gradient descent on the sum of (expected - target)² / supply, one aggregate for each step.
 
@@ -151,5 +156,6 @@ def mixing_rates(
 def draw_mixture(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as ``rates`` has ``copies`` of its id."""
     changed = broadcast_if_small(rates.where("copies != 1").select("doc_id", "copies"))
-    rows = docs.select(F.struct("*").alias("row")).join(changed, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
+    same_id = F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+    rows = docs.select(F.struct("*").alias("row")).join(changed, same_id, "left")
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))).select("row.*")

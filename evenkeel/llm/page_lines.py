@@ -15,7 +15,9 @@ _BLOCKS = HEADINGS | CONTAINERS | set(
     legend li menu nav ol p pre summary table tbody tfoot th thead tr ul""".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 # Elements, roles, and words in a class or id, by which pages mark what surrounds an article.

@@ -162,7 +162,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its likeliest domain, all its posteriors as JSON, its rate and the copies drawn."""
     rates = document_rates(read(spark, data_dir, "documents"), data_dir)
-    by_posterior = F.transform(F.map_entries("posteriors"), lambda entry: F.struct(entry["value"], entry["key"].alias("key")))
+    by_posterior = F.transform(
+        F.map_entries("posteriors"), lambda entry: F.struct(entry["value"], entry["key"].alias("key"))
+    )
     domain, posteriors = F.array_max(by_posterior)["key"].alias("domain"), F.to_json("posteriors").alias("posteriors")
     return rates.select("doc_id", "n_tokens", domain, posteriors, "rate", "copies")
 

@@ -67,7 +67,9 @@ class WaveletMatrix:
 
     def __init__(self, packed: bytes, alphabet: np.ndarray, length: int):
         self.packed, self.alphabet, self.length = packed, alphabet, length
-        self._planes = [BitPlane(row, length) for row in np.frombuffer(packed, np.uint8).reshape(-1, _plane_bytes(length))]
+        self._planes = [
+            BitPlane(row, length) for row in np.frombuffer(packed, np.uint8).reshape(-1, _plane_bytes(length))
+        ]
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:

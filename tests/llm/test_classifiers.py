@@ -24,7 +24,9 @@ def rude(no):
 
 def junk(no):
     words = prose(no, 20 + no % 100).split()
-    return ["!! ".join(words).upper(), " | ".join(words), " ".join(word for word in words[:6] for _ in range(12))][no % 3]
+    return [
+        "!! ".join(words).upper(), " | ".join(words), " ".join(word for word in words[:6] for _ in range(12))
+    ][no % 3]
 
 
 def scores(model, docs):
@@ -57,7 +59,9 @@ def test_no_labels_one_class_and_no_documents(spark, train, unlearned):
 
 def test_sample_is_bounded_and_drawn_from_documents_that_exist(spark):
     labels = small_table(spark, [(no, no % 2) for no in range(5000)], LABELS)
-    one, other = (labelled_sample(documents(spark, map(str, range(900)), n), labels, "mark", 50).collect() for n in (1, 4))
+    one, other = (
+        labelled_sample(documents(spark, map(str, range(900)), n), labels, "mark", 50).collect() for n in (1, 4)
+    )
     assert one == other
     assert len(one) == 50
     assert all(int(row.text) % 2 == row.label for row in one)

@@ -45,7 +45,9 @@ def plain_passages(text, window_words, containment):
 
 
 def leaky_corpus():
-    draw, texts = random.Random(0), [*ODD_TEXTS, "SOLO", "two", "words", "two-words é b c d É B c d", "la " * 30, "la la la"]
+    draw, texts = random.Random(0), [
+        *ODD_TEXTS, "SOLO", "two", "words", "two-words é b c d É B c d", "la " * 30, "la la la"
+    ]
     for no in range(60):
         item = draw.choice(ITEMS[:11])[1].split()
         start = draw.randrange(len(item) // 2)
@@ -55,7 +57,8 @@ def leaky_corpus():
 
 
 @pytest.mark.parametrize(
-    ("window_words", "containment", "block_bytes"), [(10, 1.0, 10**6), (10, 1.0, 500), (None, 0.75, 10**6), (10, 0.5, 10**6)]
+    ("window_words", "containment", "block_bytes"),
+    [(10, 1.0, 10**6), (10, 1.0, 500), (None, 0.75, 10**6), (10, 0.5, 10**6)],
 )
 def test_passages_equal_those_of_a_full_comparison(spark, window_words, containment, block_bytes):
     texts, benchmark = leaky_corpus(), small_table(spark, ITEMS, "item_id long, text string")

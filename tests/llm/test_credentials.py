@@ -63,6 +63,8 @@ def test_findings_equal_those_of_plain_python(spark):
 
 def test_rows_are_answered_from_their_own_text_whatever_their_id(spark):
     rows = [(1, HEX), (1, HEX), (1, f" {HEX}"), (None, f"  {HEX}")]
-    found = [([one.start for one in row.findings], row.doc_id) for row in find_credentials(table(spark, rows)).collect()]
+    found = [
+        ([one.start for one in row.findings], row.doc_id) for row in find_credentials(table(spark, rows)).collect()
+    ]
     assert sorted(found) == [([0], 1), ([0], 1), ([1], 1), ([2], None)]
     assert find_credentials(table(spark, [])).count() == 0

@@ -9,11 +9,16 @@ from evenkeel.llm.main_text import extract, main_text, smoothed, two_means_thres
 from tests.llm.corpus import documents, prose
 
 BLOCKS = ["A title", prose(1, 70), "Yes.", prose(2, 40), "Heading", "one", "two", prose(3, 90), "End."]
-BODY = "<h1>{}</h1><p>{}</p><p>{}<p>{}</p><h2 id='comments'>{}</h2><ul><li>{}<li>{}</ul><p>{}</p><p>{}</p>".format(*BLOCKS)
+BODY = "<h1>{}</h1><p>{}</p><p>{}<p>{}</p><h2 id='comments'>{}</h2><ul><li>{}<li>{}</ul><p>{}</p><p>{}</p>".format(
+    *BLOCKS
+)
 LINKS = "<ul>" + "".join(f"<li><a href='/{no}'>Section {no}</a></li>" for no in range(8)) + "</ul>"
-REMARKS = "".join(f"<div><div><b>Reader {no}</b> <a href='#'>Reply</a></div><p>{prose(no, 45)}</p></div>" for no in range(9))
+REMARKS = "".join(
+    f"<div><div><b>Reader {no}</b> <a href='#'>Reply</a></div><p>{prose(no, 45)}</p></div>" for no in range(9)
+)
 NOTICE, SMALL_PRINT = prose(20, 25), prose(21, 15)
 HEAD = "<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>x='</p><p>no'</script></head>"
+FRAGMENTS = [*"<>&'=/ x\x00", "<p>", "</p>", "<div", "</html>", "<![", "<!--", "<li>", "<h1>", "&#9999999;"]
 
 DESIGNS = {
     "semantic": f"""<header><h1>Site</h1>{LINKS}</header><div>{NOTICE}</div><main><article>{BODY}
@@ -28,7 +33,8 @@ DESIGNS = {
     "flat": f"{LINKS}<div>Welcome</div>{BODY}{LINKS}<form><p>{NOTICE}</p></form><div>(c) Site</div>",
     "title apart": f"<div>{LINKS}</div><div>{BODY.replace('</h1>', '</h1><div>')}</div></div><div>{SMALL_PRINT}</div>",
     "sections": f"{LINKS}<div><section>{BODY.replace('<h2', '</section><section><h2')}</section></div>{LINKS}",
-    "wrapped in a form": f"""<form>{LINKS}<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1>By X</header>')}
+    "wrapped in a form": f"""<form>{LINKS}
+        <article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1>By X</header>')}
         <section class='comments'><article><p>{prose(6, 900)}</p></article></section></article></form>""",
 }
 
@@ -39,7 +45,8 @@ def test_article_and_nothing_else(design):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> a&amp;b&nbsp;&#233;\n\t<b>bo</b>ld <a href=x>link</a><!-- no --><br>&lt;p&gt;<span hidden>no</span>"
+    page = "<article><p> a&amp;b&nbsp;&#233;\n\t<b>bo</b>ld <a href=x>link</a><!-- no -->"
+    page += "<br>&lt;p&gt;<span hidden>no</span>"
     assert extract(page) == "a&b é bold link\n<p>"
 
 
@@ -50,7 +57,7 @@ def test_smoothing_and_clustering():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>&'=/ x\x00", "<p>", "</p>", "<div", "</html>", "<![", "<!--", "<li>", "<h1>", "&#9999999;"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(pieces):
     assert all(line == " ".join(line.split()) for line in extract("".join(pieces)).split("\n"))
 

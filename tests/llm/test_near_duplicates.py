@@ -38,7 +38,9 @@ def hard_corpus():
     boilerplate += [edited(text, 62) for text in boilerplate[:6]]
     on_the_edge = ["a b c d e f g", "A B C D E F G h", "p q r s t u", "p q r s t u v", "É b", "é b", "X", "x\t"]
     long = [prose(4, 30_000), edited(prose(4, 30_000), 29_999), prose(4, 20_000)]
-    texts = [*family, *chain, *boilerplate, *on_the_edge, *long, *ODD_TEXTS, *ODD_TEXTS, "la " * 50, "la " * 5, "la " * 4]
+    texts = [
+        *family, *chain, *boilerplate, *on_the_edge, *long, *ODD_TEXTS, *ODD_TEXTS, "la " * 50, "la " * 5, "la " * 4
+    ]
     draw.shuffle(texts)
     return texts
 

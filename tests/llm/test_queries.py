@@ -42,7 +42,9 @@ def texts(sample_dir):
 
 @pytest.mark.parametrize("name", ["exact_copies", "near_copies", "benchmark_overlap"])
 def test_query_equals_its_sql(spark, sample_dir, name):
-    assert_same(getattr(queries, name)(spark, sample_dir), sql_rows(name, f"{sample_dir}/documents.parquet", sample_dir))
+    assert_same(
+        getattr(queries, name)(spark, sample_dir), sql_rows(name, f"{sample_dir}/documents.parquet", sample_dir)
+    )
 
 
 def test_token_shards(spark, sample_dir, texts):
@@ -53,7 +55,9 @@ def test_token_shards(spark, sample_dir, texts):
     ("query", "label", "fold", "n_folds", "threshold"),
     [(queries.toxicity_scores, "toxic", 2, 4, 0.3), (queries.quality_scores, "quality", 1, 3, 0.5)],
 )
-def test_held_out_labels_are_predicted_but_never_read(spark, sample_dir, texts, tmp_path, query, label, fold, n_folds, threshold):
+def test_held_out_labels_are_predicted_but_never_read(
+    spark, sample_dir, texts, tmp_path, query, label, fold, n_folds, threshold
+):
     scored = rows_of(query(spark, sample_dir))
     held_out = {row["doc_id"]: row["predicted"] for row in scored if row["held_out"]}
     assert held_out.keys() == {no for no in texts if zlib.crc32(str(no).encode()) % n_folds == fold}
@@ -116,7 +120,9 @@ def test_page_articles(spark, sample_dir):
     expected = []
     for page in table_rows(sample_dir, "pages"):
         blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        text = "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
         expected.append({"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)})
     assert_same(queries.page_articles(spark, sample_dir), expected)
 
@@ -145,7 +151,9 @@ def test_pipeline_takes_odd_rows_and_no_rows(spark, tmp_path, is_empty):
     docs = table(spark, [] if is_empty else rows).selectExpr("*", "if(doc_id > 3, NULL, 'en') AS lang")
     tables = {
         "documents": docs,
-        "labels": small_table(spark, [(0, 1, 0), (4, None, None), (5, 1, 0), (None, 0, 1)], "doc_id long, quality int, toxic int"),
+        "labels": small_table(
+            spark, [(0, 1, 0), (4, None, None), (5, 1, 0), (None, 0, 1)], "doc_id long, quality int, toxic int"
+        ),
         "benchmark": small_table(spark, [(1, "a leaked item"), (None, None)], "item_id long, text string"),
     }
     for name, content in tables.items():

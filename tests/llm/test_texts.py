@@ -47,7 +47,9 @@ def test_character_grams_stay_inside_their_text(texts, within_words):
 
 
 def test_portions_are_bounded_and_lose_nothing():
-    assert [(some.start, some.stop) for some in portions(np.array([2, 3, 9, 0, 5, 1]), 5)] == [(0, 2), (2, 3), (3, 5), (5, 6)]
+    assert [
+        (some.start, some.stop) for some in portions(np.array([2, 3, 9, 0, 5, 1]), 5)
+    ] == [(0, 2), (2, 3), (3, 5), (5, 6)]
 
 
 def test_sketches_are_full_unbiased_and_concentrated():
