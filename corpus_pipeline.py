@@ -7,6 +7,8 @@ text, and no documents in give none out. From the second stage on, rows that sha
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from evenkeel.llm import queries
 from evenkeel.llm.documents import without
 from evenkeel.llm.mixing import draw_mixture
 from evenkeel.llm.near_duplicates import near_duplicates
-from evenkeel.runtime import scratch_folder
+from evenkeel.runtime import build_session, scratch_folder
+from evenkeel.sources.versions import Versions
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +40,9 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return draw_mixture(docs, queries.document_rates(docs, sf_dir))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token shards in the shared folder, and list the documents as the files hold them."""
-    return queries.written_tokens(docs)
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every row to token shards, by default in the shared folder, and list the documents as they hold them."""
+    return queries.written_tokens(docs, folder)
 
 
 STAGES = [
@@ -52,9 +55,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written under ``output_dir`` and read by the next stage."""
-    docs, folder = queries.read(spark, sf_dir, "documents"), output_dir or scratch_folder(spark, "corpus")
+    """Apply the stages to ``documents``. Each writes its ``rows`` to a numbered folder, from which the next reads.
+
+    The last folder also gets the ``shards``. Stages that ``output_dir`` already holds in full are not run again,
+    so give each corpus a folder of its own.
+    """
+    docs = queries.read(spark, sf_dir, "documents")
+    results = Versions(spark, output_dir or scratch_folder(spark, "corpus"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if results.newest(name) is None:
+            with results.writing(name) as result:
+                shard_folder = [f"{result.path}/shards"] if stage is write_tokens else []
+                stage(spark, docs, sf_dir, *shard_folder).write.parquet(f"{result.path}/rows")
+        docs = spark.read.parquet(f"{results.newest(name).path}/rows")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="gets a folder for each stage; a stopped run carries on from there")
+    arguments = parser.parse_args()
+    written = run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output_dir)
+    written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
