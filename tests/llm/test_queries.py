@@ -127,17 +127,26 @@ def test_page_articles(spark, sample_dir):
     assert_same(queries.page_articles(spark, sample_dir), expected)
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, texts, tmp_path):
+def saved_stage(folder, name):
+    (marker,) = folder.glob(f"v*-{name}/_FINISHED")
+    return str(marker.parent / "rows")
+
+
+def test_each_stage_takes_effect_also_after_a_stop(spark, sample_dir, texts, tmp_path, monkeypatch):
+    with monkeypatch.context() as broken, pytest.raises(FileNotFoundError):
+        broken.setenv("TOKENIZER_DIR", str(tmp_path))
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
     result = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
-    outputs = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    assert [path.parent.name for path in tmp_path.glob("*/shards")] == ["v000006-token_shards"]
+    outputs = [spark.read.parquet(saved_stage(tmp_path, name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(output.dtypes == queries.read(spark, sample_dir, "documents").dtypes for output in outputs)
     polite, distinct, clean, mixed = (dict(output.select("doc_id", "text").collect()) for output in outputs)
 
     for toxic, rows in grouped(table_rows(sample_dir, "labels"), "toxic").items():
         assert np.mean([(row["doc_id"] in polite) != toxic for row in rows]) > 0.95
-    copies = sql_rows("near_copies", tmp_path / "toxicity/*.parquet", sample_dir)
+    copies = sql_rows("near_copies", saved_stage(tmp_path, "toxicity") + "/*.parquet", sample_dir)
     assert distinct.keys() == {row["doc_id"] for row in copies if row["kept"]} < polite.keys()
-    leaks = sql_rows("benchmark_overlap", tmp_path / "near_duplicates/*.parquet", sample_dir)
+    leaks = sql_rows("benchmark_overlap", saved_stage(tmp_path, "near_duplicates") + "/*.parquet", sample_dir)
     assert clean.keys() == {row["doc_id"] for row in leaks if not row["contaminated"]} < distinct.keys()
     assert mixed.items() < clean.items() <= texts.items()
     assert sum(map(len, mixed.values())) / sum(map(len, clean.values())) == pytest.approx(0.6, abs=0.08)
@@ -159,7 +168,7 @@ def test_pipeline_takes_odd_rows_and_no_rows(spark, tmp_path, is_empty):
     for name, content in tables.items():
         content.write.parquet(str(tmp_path / f"{name}.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
-    clean, mixed = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("decontamination", "mixing"))
+    clean, mixed = (spark.read.parquet(saved_stage(tmp_path / "out", name)) for name in ("decontamination", "mixing"))
     assert sorted(map(repr, clean.collect())) == sorted(repr(row) for row in docs.collect() if row.doc_id not in (1, 2))
     assert mixed.dtypes == docs.dtypes
     assert result.count() == mixed.count()
