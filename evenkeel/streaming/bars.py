@@ -27,7 +27,7 @@ from evenkeel.operators.bars import (
 from evenkeel.operators.classifier import SignalModel
 from evenkeel.operators.labels import LABELLED_COLUMNS, PROBABILITIES, with_labels, with_split
 from evenkeel.operators.series import Series
-from evenkeel.runtime import materialize, run_together
+from evenkeel.runtime import Lookup, materialize, run_together
 from evenkeel.settings import SIGNAL_CONFIDENCE, Barriers, SignalSettings
 from evenkeel.sources.stored_table import StoredTable, bucket_of, month_of
 from evenkeel.sources.tables import SCHEMAS
@@ -41,14 +41,14 @@ def _doubles(names: Sequence[str]) -> str:
 
 
 def _month() -> Column:
-    return month_of("bar_time").alias("month")
+    return F.trunc(F.col("bar_time").cast("date"), "month").alias("month")
 
 
 class _BarTable(ABC):
     """A table with one row per bar, beside a quarantine for deliveries that have no time."""
 
     def __init__(self, spark: SparkSession, folder: str, columns: str):
-        self.table = StoredTable(spark, f"{folder}/bars", f"{_BAR}, {columns}", BAR_KEYS, _month())
+        self.table = StoredTable(spark, f"{folder}/bars", f"{_BAR}, {columns}", BAR_KEYS, month_of("bar_time"))
         arrival_year = F.year("received_at")
         self.quarantine = StoredTable(spark, f"{folder}/timeless", SCHEMAS["price_bars"], ["bar_id"], arrival_year)
 
@@ -96,8 +96,7 @@ class _WindowedBars(_BarTable):
         counts: str = "true",
     ):
         super().__init__(spark, folder, f"{_doubles(values)}, {derived}")
-        # A month's ``bar_time`` is that of any of its bars.
-        schema = "symbol string, month int, bar_time timestamp_ntz, n_bars bigint"
+        schema = "symbol string, month date, n_bars bigint"
         self.months = StoredTable(spark, f"{folder}/months", schema, _MONTH_KEYS, bucket_of("symbol"))
         self._inputs = [*BAR_KEYS, "bar_id", *values]
         self._span, self._looks_ahead, self._counts = span, looks_ahead, F.expr(counts)
@@ -110,17 +109,16 @@ class _WindowedBars(_BarTable):
         # The months are recorded last, so a retry after a stop opens the same ones.
         if self.months.has(load_id):
             return
-        months = materialize(self._months_in_reach(deliveries))
-        row = F.struct(*self.table.columns)
-        stored = self.table.read(like=months, on=["symbol", _month()]).select(*self._inputs, row.alias("stored"))
+        months, row = Lookup(self._months_in_reach(deliveries), _MONTH_KEYS), F.struct(*self.table.columns)
+        stored = self.table.read(like=months.table.withColumnRenamed("month", "bar_time"), on=["symbol", _month()])
+        stored = stored.select(*self._inputs, row.alias("stored"))
         bars = current_bars(stored.unionByName(deliveries.select(self._inputs), allowMissingColumns=True))
-        revised = months.select(*_MONTH_KEYS, "is_revised")
-        bars = materialize(bars.withColumn("month", _month()).join(revised, _MONTH_KEYS))
+        bars = materialize(months.join(bars.withColumn("month", _month()), ["bar_time"]))
 
         derived = self._derive(Series.of(bars, ["symbol"], ["bar_time"]))
         self.table.commit(load_id, derived.where(F.col("is_revised") & ~row.eqNullSafe(F.col("stored"))))
-        tally = [F.min("bar_time").alias("bar_time"), F.count_if(self._counts).alias("n_bars")]
-        self.months.commit(load_id, bars.where("is_revised").groupBy(_MONTH_KEYS).agg(*tally))
+        tally = F.count_if(self._counts).alias("n_bars")
+        self.months.commit(load_id, bars.where("is_revised").groupBy(_MONTH_KEYS).agg(tally))
 
     def _months_in_reach(self, deliveries: DataFrame) -> DataFrame:
         """The months that get deliveries, and those with fewer than ``span`` bars between them and such a month.
@@ -128,12 +126,10 @@ class _WindowedBars(_BarTable):
         On one side they hold the rows that may change, which ``is_revised`` marks, and on the other only what
         the windows of those rows need.
         """
-        touched = materialize(deliveries.groupBy("symbol", _month()).agg(F.min("bar_time").alias("bar_time")))
+        touched = materialize(deliveries.select("symbol", _month()).distinct())
         months = self.months.read(like=touched, on=["symbol"]).unionByName(touched, allowMissingColumns=True)
         months = months.groupBy(_MONTH_KEYS).agg(
-            F.min("bar_time").alias("bar_time"),
-            F.coalesce(F.max("n_bars"), F.lit(0)).alias("n_bars"),
-            F.bool_or(F.isnull("n_bars")).alias("is_touched"),
+            F.coalesce(F.max("n_bars"), F.lit(0)).alias("n_bars"), F.bool_or(F.isnull("n_bars")).alias("is_touched")
         )
 
         def near_after_touched(order: Column) -> Column:
@@ -144,7 +140,7 @@ class _WindowedBars(_BarTable):
 
         later, earlier = near_after_touched(F.asc("month")), near_after_touched(F.desc("month"))
         flags = {"is_revised": earlier if self._looks_ahead else later, "is_needed": earlier | later}
-        return months.withColumns(flags).where("is_needed")
+        return months.withColumns(flags).where("is_needed").select(*_MONTH_KEYS, "is_revised")
 
 
 class LiveFeatures(_WindowedBars):
