@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 19
+# N-grams are hashed for so many characters at a time, and counted in so many such lots, however long a text is.
+CHARACTERS_AT_ONCE, _LOTS_AT_ONCE = 1 << 16, 64
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 # A row counts for at least this much, which bounds the rows of a slice as well as its bytes.
@@ -125,28 +128,37 @@ class Words:
 def char_grams(
     texts: pa.Array, sizes: range, bits: int, lower: bool, within_words: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the ``sizes``, the row and the hash below ``2 ** bits`` of every run of so many characters.
+    """In lots of bounded size, the row and the hash below ``2 ** bits`` of every run of ``sizes`` characters.
 
     White space reads as a space, and a text has one at both ends. With ``within_words`` a space may only
     be a run's first or last character, where it marks the edge of a word.
     """
     decoded = [text.decode(errors="replace") for text in _between_spaces(texts).to_pylist()]
     decoded = [text.lower() for text in decoded] if lower else decoded
-    points = np.maximum(np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32), ord(" "))
-    rows = np.repeat(np.arange(len(decoded), dtype=np.uint32), [len(text) for text in decoded])
-    hashes, whole = points * _GOLDEN_32, np.ones(len(points), bool)
-    for size in range(2, sizes.stop):
-        hashes = ((hashes ^ (hashes >> 15))[:-1] + points[size - 1 :]) * _GOLDEN_32
-        whole = whole[:-1] & (rows[size - 1 :] == rows[: len(hashes)])
-        if within_words and size > 2:
-            whole &= points[size - 2 : -1] != ord(" ")
-        if size in sizes:
-            places = np.flatnonzero(whole)
-            yield rows.take(places), hashes.take(places) >> (32 - bits)
-
-
-def count_features(features: Iterable[tuple[np.ndarray, np.ndarray]], bits: int) -> tuple[np.ndarray, ...]:
+    all_points = np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32)
+    all_rows = np.repeat(np.arange(len(decoded), dtype=np.uint32), [len(text) for text in decoded])
+    for start in range(0, len(all_points), CHARACTERS_AT_ONCE):
+        stretch = slice(start, start + CHARACTERS_AT_ONCE + sizes.stop)
+        points, rows = np.maximum(all_points[stretch], ord(" ")), all_rows[stretch]
+        hashes, whole = points * _GOLDEN_32, np.ones(len(points), bool)
+        for size in range(2, sizes.stop):
+            hashes = ((hashes ^ (hashes >> 15))[:-1] + points[size - 1 :]) * _GOLDEN_32
+            whole = whole[:-1] & (rows[size - 1 :] == rows[: len(hashes)])
+            if within_words and size > 2:
+                whole &= points[size - 2 : -1] != ord(" ")
+            if size in sizes:
+                places = np.flatnonzero(whole[:CHARACTERS_AT_ONCE])
+                yield rows.take(places), hashes.take(places) >> (32 - bits)
+
+
+def count_features(features: Iterator[tuple[np.ndarray, np.ndarray]], bits: int) -> tuple[np.ndarray, ...]:
     """The distinct pairs of row and hash, in that order, and how often each occurs."""
-    keys = np.concatenate([rows.astype(np.int64) << bits | hashes for rows, hashes in features])
-    keys, counts = np.unique(keys.astype(np.min_scalar_type(keys.max(initial=1 << bits))), return_counts=True)
-    return (keys >> bits).astype(np.intp), (keys & ((1 << bits) - 1)).astype(np.intp), counts
+    keys, counts = np.zeros((2, 0), np.int64)
+    while lots := list(islice(features, _LOTS_AT_ONCE)):
+        more = np.concatenate([rows.astype(np.int64) << bits | hashes for rows, hashes in lots])
+        more, n_more = np.unique(more.astype(np.min_scalar_type(more.max(initial=0))), return_counts=True)
+        if len(keys):
+            more, places = np.unique(np.concatenate([keys, more.astype(np.int64)]), return_inverse=True)
+            n_more = np.bincount(places, np.concatenate([counts, n_more])).astype(np.int64)
+        keys, counts = more.astype(np.int64), n_more
+    return keys >> bits, keys & ((1 << bits) - 1), counts

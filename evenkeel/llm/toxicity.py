@@ -6,7 +6,7 @@ lean towards one class cheap to use under the penalty, so that a few rude words
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +35,7 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     return char_grams(texts, GRAM_SIZES, HASH_BITS, lower=True, within_words=False)
 
 
-def _strengths(texts: pa.Array, features: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+def _strengths(texts: pa.Array, features: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
     """Rows, features and their saturating counts from 0 to 1: a stray occurrence in a long text counts little."""
     rows, features, counts = count_features(features, HASH_BITS)
     n_bytes = np.diff(laid_out(texts)[1])

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from evenkeel.llm.sketches import Similarity, fast_sketches, hashed_shingles, shingles_of
-from evenkeel.llm.texts import Words, char_grams, portions
+from evenkeel.llm.texts import Words, char_grams, count_features, portions
 
 PIECES = [" ", " ", " ", "\n", "\x0b", "\x00", "a", "A", "b", "é", "É", "\u00a0", "😀", "abcdefgh"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1, max_size=6)
@@ -46,6 +46,13 @@ def test_character_grams_stay_inside_their_text(texts, within_words):
     assert len({(gram, code) for (_, gram), code in zip(grams, hashes)}) == len({gram for _, gram in grams})
 
 
+def test_counts_do_not_depend_on_where_a_long_text_is_cut(monkeypatch):
+    texts = pa.array(["ab é😀 abab " * 40, None, "x", "ba" * 99])
+    whole = count_features(char_grams(texts, range(3, 7), 21, True, True), 21)
+    monkeypatch.setattr("evenkeel.llm.texts.CHARACTERS_AT_ONCE", 5)
+    assert np.array_equal(count_features(char_grams(texts, range(3, 7), 21, True, True), 21), whole)
+
+
 def test_portions_are_bounded_and_lose_nothing():
     assert [
         (some.start, some.stop) for some in portions(np.array([2, 3, 9, 0, 5, 1]), 5)
