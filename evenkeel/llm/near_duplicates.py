@@ -4,29 +4,32 @@ Pairs are never listed. Documents meet in *tiles* of bounded size, in which a ta
 reports only the links that join two components:
 
 1. Documents with equal sets are represented by the one with the smallest id.
-2. Each document meets the smallest document with which it shares a band. That joins up most of a family of
+2. Each document meets one smaller document with which it shares a band. That joins up most of a family of
    near copies, however large, with work in proportion to its size.
 3. Buckets that still hold several components are compared in full, apart from the pairs inside the largest
-   component. No bucket is capped, so every pair that shares a band ends up connected or found too different.
+   component and those that share an earlier band too. No bucket is capped, so every pair that shares a band
+   ends up connected or found too different.
+
+The corpus is read twice: to sketch it, and to fetch the texts that share a band with another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby, islice, pairwise
+from itertools import compress, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.llm.components import smallest_reachable
 from evenkeel.llm.documents import whole_text
 from evenkeel.llm.sketches import Similarity, band_keys, fast_sketches, hashed_shingles, shingles_of
-from evenkeel.llm.texts import offsets_of, text_slices
+from evenkeel.llm.texts import laid_out, offsets_of, text_slices
 from evenkeel.runtime import broadcast_if_small, lookup_join, materialize
 
 BLOCK_DOCS = 256
@@ -48,31 +51,48 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
                 "doc_id": batch["doc_id"],
                 "n_shingles": sizes,
                 "set_hash": [xxhash.xxh3_128_digest(hashes[first:end]) for first, end in pairwise(offsets_of(sizes))],
-                # A byte of each bin is enough to screen by: chance agreement only lets more through.
-                "sketch": [sketch.tobytes() for sketch in sketches.astype(np.uint8)],
-                "buckets": list(band_keys(sketches, similarity.bands)),
+                # Two bytes of each bin are enough: chance agreement only lets more through.
+                "sketch": [sketch.tobytes() for sketch in sketches.astype(np.uint16)],
             }
         )
 
 
-def _screen(least_agreement: int, members: list[dict]) -> Iterator[dict]:
-    """The members of a tile whose sketch is close to that of a member of another component."""
-    sketches = np.frombuffer(b"".join(member["sketch"] for member in members), np.uint8).reshape(len(members), -1)
-    components = np.array([member["component"] for member in members])
+def _list_buckets(bands: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's buckets. Within a batch, a bucket's smallest document is the ``leader`` of the others."""
+    for batch in (batch.sort_by("doc_id") for batch in batches if len(batch)):
+        keys = band_keys(laid_out(batch["sketch"])[0].view(np.uint16).reshape(len(batch), -1), bands).ravel()
+        _, firsts, bucket, sizes = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        ids = np.repeat(batch["doc_id"].to_numpy(), bands)
+        yield pa.record_batch(
+            {
+                "bucket": keys,
+                "doc_id": ids,
+                "weight": np.repeat(1 + batch["n_shingles"].to_numpy() // _SHINGLES_PER_DOC, bands),
+                "leader": pa.array(ids[firsts[bucket]], mask=firsts[bucket] == np.arange(len(keys))),
+                "is_shared": sizes[bucket] > 1,
+            }
+        )
+
+
+def _screen(band_size: int, least_agreement: int, members: list[dict]) -> Iterator[dict]:
+    """The members of a tile whose sketch is close to one of another component, with which it shares no earlier band."""
+    sketches = np.frombuffer(b"".join(member["sketch"] for member in members), np.uint16).reshape(len(members), -1)
+    components, band = np.array([member["component"] for member in members]), members[0]["band"]
     close = np.zeros(len(members), bool)
     for one in range(len(members)):
         if not close[one]:
-            partners = ((sketches == sketches[one]).sum(axis=1) >= least_agreement) & (components != components[one])
-            close |= partners
-            close[one] = partners.any()
-    if chosen := sorted({(member["doc_id"], member["component"]) for member, near in zip(members, close) if near}):
-        # Named by its members, a tile that several bands produce is confirmed once.
-        tile = xxhash.xxh3_128_digest(np.array(chosen))
-        yield from ({"tile": tile, "doc_id": doc_id, "component": component} for doc_id, component in chosen)
+            others = np.flatnonzero(components != components[one])
+            agree = sketches[others] == sketches[one]
+            have_met = agree[:, : band * band_size].reshape(len(others), band, band_size).all(axis=2).any(axis=1)
+            partners = others[(agree.sum(axis=1) >= least_agreement) & ~have_met]
+            close[partners], close[one] = True, len(partners) > 0
+    return ({name: member[name] for name in ("tile", "doc_id", "component")} for member in compress(members, close))
 
 
 def _confirm(similarity: Similarity, members: list[dict]) -> Iterator[dict]:
     """Links that connect a tile's components as far as its near copies do, judged on the words themselves."""
+    # A text without words gets here only by sharing its id with another.
+    members = [member for member in members if member["text"].strip()]
     numbers: dict[tuple[bytes, ...], int] = {}
     sets = [
         [numbers.setdefault(shingle, len(numbers)) for shingle in shingles_of(member["text"], similarity.shingle_words)]
@@ -105,11 +125,25 @@ def _per_tile(rows: DataFrame, work: Callable[[list[dict]], Iterator[dict]], sch
     return rows.repartition("tile").sortWithinPartitions("tile", "doc_id").mapInArrow(run, schema)
 
 
+def _shared_buckets(distinct: DataFrame, bands: int) -> DataFrame:
+    """The members of all buckets that have several, each with a smaller one as its ``anchor`` if there is any.
+
+    Only leaders meet under the bucket's key, one for each batch. The others stay with their leader, so a bucket
+    may hold any share of the documents.
+    """
+    schema = "bucket long, doc_id long, weight long, leader long, is_shared boolean"
+    members = distinct.mapInArrow(partial(_list_buckets, bands), schema)
+    peers = Window.partitionBy("bucket", "leader")
+    anchor, is_shared = F.coalesce("leader", F.min("doc_id").over(peers)), F.count("*").over(peers) > 1
+    members = members.withColumns({"anchor": anchor, "is_shared": F.col("is_shared") | is_shared})
+    return materialize(members.where("is_shared").select("bucket", "doc_id", "weight", "anchor"))
+
+
 class _Search:
-    """The steps of one search, over ``texts`` and the sketches of their ``distinct`` sets."""
+    """The steps of one search, over the ``texts`` and ``sketches`` of the documents that share a bucket."""
 
-    def __init__(self, texts: DataFrame, distinct: DataFrame, similarity: Similarity, block_docs: int):
-        self._texts, self._distinct, self._similarity, self._block_docs = texts, distinct, similarity, block_docs
+    def __init__(self, texts: DataFrame, sketches: DataFrame, similarity: Similarity, block_docs: int):
+        self._texts, self._sketches, self._similarity, self._block_docs = texts, sketches, similarity, block_docs
 
     def _n_blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self._block_docs)
@@ -118,19 +152,10 @@ class _Search:
         return self._texts.join(broadcast_if_small(rows), "doc_id")
 
     def _links(self, tiles: DataFrame) -> DataFrame:
-        """Confirmed links between the components that meet in tiles. Only promising texts are fetched."""
-        sketches = self._distinct.select("doc_id", "sketch")
-        screen = partial(_screen, self._similarity.least_agreement())
-        close = _per_tile(tiles.join(sketches, "doc_id"), screen, "tile binary, doc_id long, component long")
-        confirm = partial(_confirm, self._similarity)
-        return _per_tile(self._with_texts(close.distinct()), confirm, "node long, parent long")
-
-    def shared_buckets(self) -> DataFrame:
-        """The members of all buckets that have several, with the smallest as ``anchor``."""
-        weight = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_DOC)).alias("weight")
-        members = self._distinct.select("doc_id", weight, F.explode("buckets").alias("bucket"))
-        buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("n_members"))
-        return materialize(lookup_join(members, buckets.where("n_members > 1").drop("n_members"), ["bucket"], ["doc_id"]))
+        """Confirmed links between the components that meet in tiles. Only promising texts are sent there."""
+        screen = partial(_screen, self._similarity.band_size, self._similarity.least_agreement())
+        close = _per_tile(tiles.join(self._sketches, "doc_id"), screen, "tile long, doc_id long, component long")
+        return _per_tile(self._with_texts(close), partial(_confirm, self._similarity), "node long, parent long")
 
     def anchor_links(self, members: DataFrame) -> DataFrame:
         """Links from tiles that each hold an anchor and a block of the documents whose smallest anchor it is."""
@@ -138,9 +163,9 @@ class _Search:
         followers = materialize(followers.agg(F.min("anchor").alias("anchor"), F.max("weight").alias("weight")))
         anchors = followers.groupBy("anchor").agg(self._n_blocks(F.sum("weight")).alias("n_blocks"))
         tile = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks"))).alias("tile")
-        tiles = lookup_join(followers, anchors, ["anchor"], ["doc_id"])
+        tiles = lookup_join(followers, anchors.where("n_blocks > 1"), ["anchor"], ["doc_id"], "left")
         tiles = tiles.select(tile, F.explode(F.array("doc_id", "anchor")).alias("doc_id")).distinct()
-        return self._links(tiles.withColumn("component", F.col("doc_id")))
+        return self._links(tiles.withColumns({"component": F.col("doc_id"), "band": F.lit(0)}))
 
     def _undecided(self, members: DataFrame) -> DataFrame:
         """The members of buckets with several components, and the blocks inside and outside the ``largest``."""
@@ -186,7 +211,8 @@ class _Search:
         others = F.sequence(F.when(inside, 0).otherwise(-F.col("n_inside")), F.col("n_outside") - 1)
         meetings = members.withColumn("own", own).withColumn("other", F.explode(others)).where("own != other")
         tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
-        return self._links(meetings.select(tile, "doc_id", "component"))
+        band = (F.col("bucket") % self._similarity.bands).alias("band")
+        return self._links(meetings.select(tile, "doc_id", "component", band))
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_docs: int = BLOCK_DOCS) -> DataFrame:
@@ -200,24 +226,25 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     alike, and different texts under one id may connect their near copies through it.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text")).dropna()
-    schema = "doc_id long, n_shingles long, set_hash binary, sketch binary, buckets array<long>"
+    schema = "doc_id long, n_shingles long, set_hash binary, sketch binary"
     sketched = materialize(texts.mapInArrow(partial(_sketch, similarity), schema))
 
-    copies = sketched.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
-    sets = sketched.select("doc_id", "n_shingles", "set_hash")
-    sets = lookup_join(sets, copies.where("n > 1").drop("n"), ["set_hash"], ["doc_id"], "left")
-    sets = materialize(sets.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")))
-    represented = broadcast_if_small(sets.where("node != doc_id").select("doc_id"))
-    distinct = sketched.where("n_shingles > 0").join(represented, "doc_id", "left_anti")
+    copies = sketched.where("n_shingles > 0").groupBy("set_hash")
+    copies = copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n")
+    sets = lookup_join(sketched, copies, ["set_hash"], ["doc_id"], "left")
+    sets = materialize(sets.select("doc_id", "n_shingles", "sketch", F.coalesce("node", "doc_id").alias("node")))
+    distinct = sets.where("n_shingles > 0 AND node = doc_id")
 
-    search = _Search(texts, distinct, similarity, block_docs)
-    members = search.shared_buckets()
+    members = _shared_buckets(distinct, similarity.bands)
+    sharing = broadcast_if_small(members.select("doc_id").distinct())
+    sketches = materialize(distinct.select("doc_id", "sketch").join(sharing, "doc_id", "left_semi"))
+    search = _Search(materialize(texts.join(sharing, "doc_id", "left_semi")), sketches, similarity, block_docs)
     roots = smallest_reachable(search.anchor_links(members))
     members = members.join(broadcast_if_small(roots.toDF("doc_id", "parent")), "doc_id", "left")
     members = members.withColumn("component", F.coalesce("parent", "doc_id"))
     roots = smallest_reachable(roots.unionByName(search.remaining_links(members)))
 
-    component = F.coalesce("parent", "node")
+    component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("parent")), "node")
     return lookup_join(sets, roots, ["node"], ["doc_id"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
