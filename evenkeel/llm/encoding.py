@@ -1,54 +1,150 @@
-"""Turning texts into token ids inside a task, asking the tokenizer once for each distinct word."""
+"""Turning texts into token ids inside a task, asking the tokenizer only about words that it has not just seen."""
 
 from __future__ import annotations
 
 import os
-import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from evenkeel.llm.texts import cut_bytes, laid_out, text_portions
+from evenkeel.llm.texts import GOLDEN, as_bytes, cut_bytes, laid_out, mix, offsets_of, text_portions
 
-REMEMBERED_BYTES = 12 << 20
+# The cache has so many slots of 24 bytes and room for so many ids. It takes pieces of up to 15 bytes.
+CACHE_SLOT_BITS = 20
+CACHED_IDS = 1 << 23
+_KEY_BYTES = 15
+_LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 
-# A run of Latin letters, with or without a space before it, is one word to a byte-level tokenizer.
-_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
-_ONE_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
-
-
-def _piece_starts(data: np.ndarray) -> np.ndarray:
-    """Marks bytes before which a byte-level tokenizer always splits, whatever else surrounds them.
-
-    Those are a space or line feed after visible ASCII, and a full stop or comma after an ASCII letter.
-    A space before an ASCII letter is one too, as it always opens that word.
-    """
-    visible, letter = data - 0x21 < 0x5E, (data | 0x20) - ord("a") < 26
-    space = data == ord(" ")
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = visible[:-1] & (space | (data == ord("\n")))[1:]
-    starts[1:-1] |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
-    starts[:-2] |= space[:-1] & letter[1:]
-    return starts
+# What a byte's character is to a byte-level tokenizer. Near an unknown one, the tokenizer itself has to split.
+_UNKNOWN, _SPACE, _BREAK, _LETTER, _DIGIT, _SIGN = range(6)
+# A byte-level vocabulary spells visible bytes as themselves, and the others as the characters from 256 on.
+_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_SPELLING = np.where(_VISIBLE, np.arange(256), 255 + np.cumsum(~_VISIBLE)).astype("<u2")
+# UTF-8 never holds this byte. Between words, it lets the model take several in one call.
+_DIVIDER, _WORDS_PER_CALL = 0xFF, 16
 
 
 def _splits_into_words(tokenizer: Tokenizer) -> bool:
-    """Whether texts may be cut at ``_piece_starts`` without changing their ids."""
-    splitter = tokenizer.pre_tokenizer
-    plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    entangled = any(
-        token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" \n.,")
-        for token in tokenizer.get_added_tokens_decoder().values()
+    """Whether this is plain byte-level BPE, whose ids for a text are those of its words."""
+    splitter, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab(False)
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix or model.ignore_merges)
+        and vocabulary.keys() >= set(splitter.alphabet())
+        and sum(chr(_DIVIDER) in token for token in vocabulary) == 1
     )
-    return plain and tokenizer.normalizer is None and not entangled
+
+
+def _kinds_by_byte_pair(splitter: pre_tokenizers.PreTokenizer) -> np.ndarray:
+    """The kind of the character that starts with each two bytes, found by trying those of one or two bytes."""
+    kinds = np.zeros((256, 256), np.uint8)
+    for character in map(chr, range(0x21, 0x800)):
+        for kind, fellow in (_LETTER, "a"), (_DIGIT, "0"), (_SIGN, "!"):
+            if len(splitter.pre_tokenize_str(fellow + character + fellow)) == 1:
+                kinds[tuple(character.encode())] = kind
+    kinds[ord("'")], kinds[ord(" ")], kinds[list(b"\t\n\r")] = _UNKNOWN, _SPACE, _BREAK
+    return kinds.ravel()
+
+
+def _piece_starts(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bytes before which a byte-level tokenizer splits whatever else surrounds them, and the end."""
+    is_solid, is_blank = kinds >= _LETTER, (kinds == _SPACE) | (kinds == _BREAK)
+    starts = np.zeros(len(kinds) + 1, bool)
+    starts[offsets] = True
+    # The last blank before a word leaves the blanks before it. It opens the word only if it is a space.
+    starts[:-2] |= is_blank[:-1] & is_solid[1:] & ~starts[1:-1]
+    starts[1:-1] |= (kinds[:-1] == _BREAK) & is_solid[1:]
+    starts[1:-1] |= is_solid[:-1] & (kinds[1:] != kinds[:-1]) & (kinds[1:] != _UNKNOWN)
+    return np.flatnonzero(starts)
+
+
+def _ask(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the texts end to end, and how many each has."""
+    found = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    return np.fromiter(chain.from_iterable(found), np.int32), np.array([len(ids) for ids in found], np.int64)
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in as_bytes(texts).to_pylist()]
+
+
+class _WordCache:
+    """Cuts texts into pieces, most of them one word, and keeps the ids of recent pieces in a table of fixed size."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model_alone = tokenizer, Tokenizer(tokenizer.model)
+        self._kind_of = _kinds_by_byte_pair(tokenizer.pre_tokenizer)
+        self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
+        self._forget(CACHED_IDS)
+
+    def _forget(self, n_ids: int) -> None:
+        # A slot holds a piece's bytes and length in two numbers, and the place and count of its ids in a third.
+        self._slots = np.zeros((1 << CACHE_SLOT_BITS, 3), np.uint64)
+        self._ids, self._n_ids = np.empty(n_ids, self._id_type), 0
+
+    def _kinds(self, data: np.ndarray) -> np.ndarray:
+        kinds = self._kind_of.take(np.ndarray(len(data), ">u2", data.tobytes() + b"  ", strides=1))
+        continuing = np.flatnonzero(data >> 6 == 2)
+        kinds[continuing] = kinds[continuing - 1]
+        return kinds
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_ask``, but past the steps that would only find that there is nothing to split."""
+        data, offsets = laid_out(words)
+        spelled = _SPELLING[np.insert(data, offsets[1:], _DIVIDER)].tobytes().decode("utf-16-le")
+        bounds = [*(offsets + np.arange(len(offsets)))[:-1:_WORDS_PER_CALL].tolist(), len(spelled)]
+        ids, _ = _ask(self._model_alone, [spelled[start:end] for start, end in zip(bounds, bounds[1:])])
+        divides = ids == self._tokenizer.token_to_id(chr(_DIVIDER))
+        return ids[~divides], np.diff(np.flatnonzero(divides), prepend=-1) - 1
+
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Store the ids of distinct pieces, and give their places and counts."""
+        data, offsets = laid_out(pieces)
+        is_word = np.minimum.reduceat(self._kinds(data), offsets[:-1]) != _UNKNOWN
+        words = self._encode_words(pieces.filter(is_word))
+        others = _ask(self._tokenizer, _decoded(pieces.filter(~is_word)))
+        stored = np.empty(len(pieces), np.uint64)
+        for chosen, (ids, counts) in (is_word, words), (~is_word, others):
+            stored[chosen] = (self._n_ids + offsets_of(counts)[:-1]) << 32 | counts
+            self._ids[self._n_ids : self._n_ids + len(ids)] = ids
+            self._n_ids += len(ids)
+        return stored
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of valid UTF-8 texts end to end, and how many each has."""
+        if self._n_ids + len(data) > len(self._ids):
+            self._forget(max(CACHED_IDS, len(data)))
+        cuts = _piece_starts(self._kinds(data), offsets)
+        starts, lengths = cuts[:-1], np.diff(cuts)
+        at_every_byte = np.ndarray(len(data) + 8, "<u8", data.tobytes() + bytes(16), strides=1)
+        head = at_every_byte[starts] & _LOW_BYTES.take(lengths, mode="clip")
+        tail = at_every_byte[starts + 8] & _LOW_BYTES[:-1].take(lengths - 8, mode="clip")
+        tail |= np.minimum(lengths, _KEY_BYTES + 1).view(np.uint64) << 56
+        slots = (mix(head + tail * GOLDEN) >> (64 - CACHE_SLOT_BITS)).view(np.int64)
+
+        known_head, known_tail, stored = self._slots.take(slots, axis=0).T
+        new = np.flatnonzero((known_head != head) | (known_tail != tail) | (lengths > _KEY_BYTES))
+        coded = cut_bytes(data, cuts).take(new).dictionary_encode()
+        stored[new] = self._learn(coded.dictionary)[coded.indices.to_numpy()]
+        self._slots[slots[new]] = np.column_stack([head[new], tail[new], stored[new]])
+
+        places, counts = np.divmod(stored.astype(np.int64), 1 << 32)
+        bounds = offsets_of(counts)
+        ids = self._ids.take(np.repeat(places - bounds[:-1], counts) + np.arange(bounds[-1]))
+        return ids, np.diff(bounds[np.searchsorted(cuts, offsets)])
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens or truncation.
 
-    Most of a corpus consists of words that came before, so the ids of ``REMEMBERED_BYTES`` of distinct
-    pieces are kept. With a tokenizer whose tokens may span words, each text is one piece.
+    Most of a corpus consists of words that came before, so with byte-level BPE their ids are looked up. Any other
+    tokenizer gets the texts themselves, as this one does if they hold a special token or are not valid UTF-8.
     """
 
     def __init__(self, definition: str):
@@ -57,35 +153,19 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _splits_into_words(self._tokenizer)
-        spell = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._byte_spelling = {ord(letter): spell(letter)[0][0] for letter in " " + _LATIN_LETTERS}
-        self._model = self._tokenizer.model
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.int32()))
-
-    def _ids_of(self, piece: str) -> list[int]:
-        if self._by_words and _ONE_WORD.fullmatch(piece):
-            # Two thirds of the tokenizer's time would go into finding that there is nothing to split.
-            return [token.id for token in self._model.tokenize(piece.translate(self._byte_spelling))]
-        return self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
-
-    def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        return pa.array([self._ids_of(piece.decode(errors="replace")) for piece in pieces.to_pylist()], self._ids.type)
+        self._special = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._cache = _WordCache(self._tokenizer) if _splits_into_words(self._tokenizer) else None
+
+    def _encode_some(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        def is_plain(text: bytes) -> bool:
+            is_valid = text.isascii() or text.decode(errors="replace").encode() == text
+            return is_valid and not any(token in text for token in self._special)
+
+        if self._cache and all(map(is_plain, as_bytes(texts).to_pylist())):
+            return self._cache.encode(*laid_out(texts))
+        return _ask(self._tokenizer, _decoded(texts))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
-        data, offsets = laid_out(texts)
-        starts = _piece_starts(data) if self._by_words else np.zeros(len(data) + 1, bool)
-        starts[offsets] = True
-        cuts, n_known = np.flatnonzero(starts), len(self._pieces)
-
-        # Dictionary codes follow first appearance, so the known pieces keep theirs and new ones come after.
-        coded = pa.concat_arrays([self._pieces, cut_bytes(data, cuts)]).dictionary_encode()
-        new = coded.dictionary[n_known:]
-        ids = pa.concat_arrays([self._ids, *(self._tokenize(new[some]) for some in text_portions(new))])
-        n_kept = np.searchsorted(laid_out(coded.dictionary)[1], REMEMBERED_BYTES, "right") - 1
-        self._pieces, self._ids = coded.dictionary[:n_kept], ids[:n_kept]
-
-        by_piece = ids.take(coded.indices[n_known:])
-        return by_piece.values.to_numpy(), by_piece.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        ids, counts = zip(_ask(self._tokenizer, []), *(self._encode_some(texts[some]) for some in text_portions(texts)))
+        return np.concatenate(ids, dtype=np.int32), offsets_of(np.concatenate(counts))

@@ -26,7 +26,7 @@ from evenkeel.llm.texts import cut_bytes, text_slices
 from evenkeel.llm.wavelet import WaveletMatrix
 
 SHARD_TEXT_BYTES = 8 << 20
-TASK_TEXT_BYTES = 256 << 20
+TASK_TEXT_BYTES = 64 << 20
 
 # A part is what one task wrote; ``part_offset`` counts the tokens of that part before the shard.
 _SHARD_SCHEMA = """

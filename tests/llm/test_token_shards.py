@@ -17,6 +17,7 @@ from evenkeel.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import ODD_TEXTS, prose, table
 
 PIECES = [*" \n\t.,'!1aZéß×µ\u00a0\u0085\u3000\x1c\x00😀語", "  ", " the", "'re", "'s", "\r\n", "<|endoftext|>", "<|"]
+PIECES += [*"ÿжλ٣²\u0301\x0b", "\n\n", "...", "fourteen_bytes", "fourteenletter"]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), max_size=5)
 
 
@@ -25,7 +26,9 @@ def tokenizer_file(name="byte_bpe_50k.json"):
 
 
 @settings(deadline=None)
-@given(st.sampled_from([1, 2, 3, 256, 257, 70_000]), st.sampled_from([1, 63, 64, 511, 512, 513, 3000]), st.integers(0, 99))
+@given(
+    st.sampled_from([1, 2, 3, 256, 257, 70_000]), st.sampled_from([1, 63, 64, 511, 512, 513, 3000]), st.integers(0, 99)
+)
 def test_wavelet_matrix_answers_like_the_plain_sequence(n_ids, length, seed):
     draw = np.random.default_rng(seed)
     ids = draw.integers(n_ids, size=length, dtype=np.int32)
@@ -46,10 +49,13 @@ def test_wavelet_matrix_with_more_than_sixteen_planes():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembering_words_changes_no_id(name, monkeypatch):
-    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 200)
-    encoder, tokenizer = encoding.Encoder(Path(tokenizer_file(name)).read_text()), Tokenizer.from_file(tokenizer_file(name))
+    monkeypatch.setattr(encoding, "CACHE_SLOT_BITS", 5)
+    monkeypatch.setattr(encoding, "CACHED_IDS", 200)
+    encoder, tokenizer = encoding.Encoder(
+        Path(tokenizer_file(name)).read_text()
+    ), Tokenizer.from_file(tokenizer_file(name))
 
-    @settings(deadline=None, max_examples=500)
+    @settings(deadline=None, max_examples=1500)
     @given(TEXTS)
     def check(texts):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))
@@ -59,6 +65,12 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
     check()
 
 
+def test_bytes_that_are_not_utf8_read_as_replacement_characters():
+    # Deliberately corrupted for the test.
+    ids, _ = encoding.Encoder(Path(tokenizer_file()).read_text()).encode(pa.array([b"a\xffb \xc3"]))
+    assert ids.tolist() == Tokenizer.from_file(tokenizer_file()).encode("a\ufffdb \ufffd").ids
+
+
 def test_round_trip_access_counts_and_occurrences(spark, tmp_path):
     texts = [*ODD_TEXTS, *(prose(no, 40 * no) for no in range(30)), prose(0, 60_000), "! and !"]
     rows = [(None, "no id"), (-3, "twice"), (-3, "twice"), *((10 * no, text) for no, text in enumerate(texts))]
@@ -69,7 +81,9 @@ def test_round_trip_access_counts_and_occurrences(spark, tmp_path):
     TokenShards.write(table(spark, rows[::-1]), folder, tokenizer_file(), end_id=0, shard_bytes=20_000)
     shards = TokenShards(spark, folder)
     assert len(list(Path(folder).glob("*.zstd.parquet"))) == spark.read.parquet(folder).count() > 8
-    assert [(*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in shards.documents().orderBy("start").collect()] == [
+    assert [
+        (*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in shards.documents().orderBy("start").collect()
+    ] == [
         (doc_id, start, len(ids), ids) for (doc_id, _), start, ids in zip(rows, starts, encoded)
     ]
     positions = [0, 5, 20_000, len(stream) - 1]
