@@ -4,6 +4,9 @@ A *probe* is a benchmark item, or a window of its words, taken as a set of word
 document that is as long as the probe contains it if it holds enough of those shingles. It must then hold one
 of the probe's rarest few, its *prefix*, so only those are joined (Xiao et al., "Efficient similarity joins
 for near duplicate detection", 2008). Words are numbered, not hashed, so every result is exact.
+
+The corpus is read once, whatever the size of the benchmark: a stretch without any of its shingles cannot
+match, so the join runs on the excerpts around them.
 """
 
 from __future__ import annotations
@@ -20,14 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.documents import whole_text
+from evenkeel.llm.excerpts import SEPARATORS, ShingleFilter
 from evenkeel.llm.texts import Words, expand, offsets_of, portions, text_slices
+from evenkeel.runtime import materialize
 
-SHINGLE_WORDS = 3
 BLOCK_BYTES = 2 << 20
-# All of ASCII but letters and digits.
-SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
-_WORD_BITS = 63 // SHINGLE_WORDS
 _SLICE_BYTES = 2 << 20
 _WORKING_CELLS = 1 << 20
 _PASSAGE = "struct<start long, end long, item_id string, verbatim boolean>"
@@ -40,7 +41,8 @@ def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _pack(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    return reduce(lambda code, shift: code << _WORD_BITS | words[starts + shift], range(width), np.int64(0))
+    """Runs of word numbers as single values that can be sorted and compared."""
+    return words[starts[:, None] + np.arange(width)].astype(np.int32).view(f"S{4 * width}")[:, 0]
 
 
 class _Probes:
@@ -134,19 +136,17 @@ def _merged(matches: np.ndarray) -> np.ndarray:
 class _Block:
     """A bounded part of the benchmark, which travels to every task."""
 
-    def __init__(self, items: pa.Table, window_words: int | None, containment: float):
+    def __init__(self, items: pa.Table, window_words: int | None, shingle_words: int, containment: float):
         self._item_ids = items["item_id"].combine_chunks()
         words = Words.of(items["text"].combine_chunks(), SEPARATORS)
         coded = words.spelled().dictionary_encode()
         self._vocabulary, numbers = coded.dictionary, coded.indices.to_pylist()
-        if len(self._vocabulary) > 1 << _WORD_BITS:
-            raise ValueError(f"A block of the benchmark has over {1 << _WORD_BITS} distinct words.")
         by_width = defaultdict(lambda: defaultdict(set))
         for item in np.flatnonzero(words.counts).tolist():
             first, end = words.offsets[item : item + 2].tolist()
             length = min(window_words or end - first, end - first)
             for start in range(first, end - length + 1):
-                by_width[min(length, SHINGLE_WORDS)][tuple(numbers[start : start + length])].add(item)
+                by_width[min(length, shingle_words)][tuple(numbers[start : start + length])].add(item)
         self._probes = [_Probes(items_of, width, containment) for width, items_of in by_width.items()]
 
     def _numbered(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -170,22 +170,21 @@ class _Block:
             found = [matches for probes in self._probes for matches in probes.matches(words, offsets)]
             found = _merged(np.concatenate([np.empty((0, 4), np.int64), *found]))
             item, verbatim, start, end = found[np.argsort(found[:, 2])].T
-            origin = offsets[np.searchsorted(offsets, start, "right") - 1]
+            excerpt = np.searchsorted(offsets, start, "right") - 1
+            origin = offsets[excerpt] - batch["first_word"].to_numpy()[excerpt]
             fields = [start - origin, end - origin, self._item_ids.take(item), verbatim > 0]
             passages = pa.StructArray.from_arrays(fields, ["start", "end", "item_id", "verbatim"])
-            per_doc = pa.ListArray.from_arrays(np.searchsorted(start, offsets).astype(np.int32), passages)
-            answers = {"n_words": np.diff(offsets), "passages": per_doc}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"]} | answers)
+            yield pa.record_batch({"document": batch["document"].take(excerpt), "passage": passages})
 
-    def search(self, texts: DataFrame) -> DataFrame:
-        """Count the block's shingles in all texts, choose the prefixes by those counts, and join."""
-        counts = texts.select("text").mapInArrow(self._count, "width long, shingle long, n long")
+    def search(self, excerpts: DataFrame) -> DataFrame:
+        """Count the block's shingles in the whole corpus, choose the prefixes by those counts, and join."""
+        counts = excerpts.select("text").mapInArrow(self._count, "width long, shingle long, n long")
         counts = counts.groupBy("width", "shingle").agg(F.sum("n")).toArrow()
         width, shingle, n = (column.to_numpy() for column in counts.columns)
         for probes in self._probes:
             own = width == probes.width
             probes.choose_prefixes(np.bincount(shingle[own], n[own], len(probes.codes)))
-        return texts.mapInArrow(self._match, f"doc_id long, text_hash long, n_words long, passages array<{_PASSAGE}>")
+        return excerpts.mapInArrow(self._match, f"{excerpts.select('document').schema.toDDL()}, passage {_PASSAGE}")
 
 
 def find_contamination(
@@ -193,6 +192,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int | None = None,
     containment: float = 0.8,
+    shingle_words: int = 5,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """For each document: ``doc_id``, ``n_words`` and the sorted ``passages`` that come from ``benchmark``.
@@ -204,19 +204,23 @@ def find_contamination(
     A passage covers an item's overlapping stretches, from word ``start`` up to ``end``, and has its ``item_id``
     as text. Those that are ``verbatim``, word for word as in the item, are listed apart from the others.
 
-    The benchmark goes to the tasks in blocks of about ``block_bytes``. Each block reads the texts twice and
-    moves none. Null and wordless texts match nothing, on either side. Null ids are reported as null. Rows
-    that are equal in id and text are answered once.
+    Longer shingles leave fewer excerpts, and shorter ones suffer less from an edit. The benchmark goes to the
+    excerpts in blocks of about ``block_bytes``. Null and wordless texts match nothing, on either side. Null
+    ids are reported as null. Rows that are equal in id and text are answered once.
     """
-    if not 0 < containment <= 1 or (window_words is not None and window_words < 1):
-        raise ValueError("containment must lie above 0 and up to 1, and window_words be at least 1.")
+    if not 0 < containment <= 1 or shingle_words < 1 or (window_words is not None and window_words < 1):
+        raise ValueError("containment must lie above 0 and up to 1, and windows and shingles have at least one word.")
+    items = materialize(benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct())
+    known = ShingleFilter.of(items, min(shingle_words, window_words or shingle_words))
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash"), whole_text())
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
+    cut = materialize(known.excerpts(texts, reach=window_words or known.most_words))
+    document = F.struct("doc_id", "text_hash", "n_words").alias("document")
+    excerpts = cut.select(document, F.inline("excerpts"))
+
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    prepare = partial(_Block, window_words=window_words, containment=containment)
-    found = (prepare(items.where(block_of == block).toArrow()).search(texts) for block in range(n_blocks))
-
-    passages = reduce(DataFrame.union, found).withColumn("passage", F.explode_outer("passages"))
-    gathered = F.sort_array(F.collect_set("passage")).alias("passages")
-    return passages.groupBy("doc_id", "text_hash", "n_words").agg(gathered).drop("text_hash")
+    prepare = partial(_Block, window_words=window_words, shingle_words=shingle_words, containment=containment)
+    found = (prepare(items.where(block_of == block).toArrow()).search(excerpts) for block in range(n_blocks))
+    passages = reduce(DataFrame.union, found).unionByName(cut.select(document), allowMissingColumns=True)
+    gathered = passages.groupBy("document").agg(F.sort_array(F.collect_set("passage")).alias("passages"))
+    return gathered.select("document.doc_id", "document.n_words", "passages")

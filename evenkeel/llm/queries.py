@@ -27,6 +27,8 @@ TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
 N_SHARDS = 24
 BENCHMARK_WINDOW_WORDS = 10
+# Verbatim windows are found with shingles of any length. Those of seven words rarely recur by chance.
+BENCHMARK_SHINGLE_WORDS = 7
 
 # The mixture favours the smaller languages and holds little junk. It takes no document twice.
 LOW_QUALITY = "low_quality"
@@ -65,7 +67,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 def benchmark_passages(docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's passages that repeat a window of a benchmark item word for word."""
     benchmark = read(docs.sparkSession, data_dir, "benchmark")
-    found = find_contamination(docs, benchmark, BENCHMARK_WINDOW_WORDS, containment=1.0)
+    found = find_contamination(docs, benchmark, BENCHMARK_WINDOW_WORDS, 1.0, BENCHMARK_SHINGLE_WORDS)
     return found.withColumn("passages", F.filter("passages", lambda passage: passage["verbatim"]))
 
 

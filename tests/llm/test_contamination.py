@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from evenkeel.llm import excerpts
 from evenkeel.llm.contamination import find_contamination
 from evenkeel.operators.rows import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, table
@@ -18,12 +19,12 @@ def words_of(text):
     return re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
 
 
-def plain_passages(text, window_words, containment):
+def plain_passages(text, window_words, containment, shingle_words):
     words, found = words_of(text), set()
     for item_id, item in ((item_id, words_of(text)) for item_id, text in ITEMS if words_of(text)):
         length = min(window_words or len(item), len(item))
 
-        def shingles(some, width=min(length, 3)):
+        def shingles(some, width=min(length, shingle_words)):
             return {tuple(some[at : at + width]) for at in range(len(some) - width + 1)}
 
         stretches = [(start, words[start : start + length]) for start in range(max(len(words) - length + 1, 1))]
@@ -57,15 +58,22 @@ def leaky_corpus():
 
 
 @pytest.mark.parametrize(
-    ("window_words", "containment", "block_bytes"),
-    [(10, 1.0, 10**6), (10, 1.0, 500), (None, 0.75, 10**6), (10, 0.5, 10**6)],
+    ("rule", "block_bytes", "filter_cells"),
+    [
+        ((10, 1.0, 7), 10**6, 10**6),
+        ((10, 1.0, 3), 500, 20),
+        ((None, 0.75, 3), 10**6, 10**6),
+        ((10, 0.5, 3), 10**6, 10**6),
+        ((4, 1.0, 5), 10**6, 1),
+    ],
 )
-def test_passages_equal_those_of_a_full_comparison(spark, window_words, containment, block_bytes):
+def test_passages_equal_those_of_a_full_comparison(spark, monkeypatch, rule, block_bytes, filter_cells):
+    monkeypatch.setattr(excerpts, "MAX_FILTER_CELLS", filter_cells)
     texts, benchmark = leaky_corpus(), small_table(spark, ITEMS, "item_id long, text string")
-    found = by_id(find_contamination(documents(spark, texts), benchmark, window_words, containment, block_bytes))
+    found = by_id(find_contamination(documents(spark, texts), benchmark, *rule, block_bytes))
     for no, text in enumerate(texts):
         passages = sorted([str(one.item_id), one.verbatim, one.start, one.end] for one in found[no].passages)
-        assert (found[no].n_words, passages) == (len(words_of(text)), plain_passages(text, window_words, containment))
+        assert (found[no].n_words, passages) == (len(words_of(text)), plain_passages(text, *rule))
     assert sum(bool(row.passages) for row in found.values()) > 10
 
 
@@ -76,3 +84,12 @@ def test_long_texts_repeated_rows_and_empty_tables(spark):
     assert {doc_id: [one.start for one in row.passages] for doc_id, row in found.items()} == {1: [0], None: [2_000_000]}
     assert [row.passages for row in find_contamination(docs, benchmark.limit(0)).collect()] == [[], []]
     assert find_contamination(table(spark, []), benchmark).count() == 0
+
+
+def test_only_the_words_around_shared_shingles_are_kept(spark):
+    known = excerpts.ShingleFilter.of(documents(spark, ["A b c d", prose(1, 2000)]).select("text"), 3)
+    docs = documents(spark, [f"{prose(2, 50)} x y, B C D; z {prose(3, 50)}", prose(4, 50)]).select("doc_id", "text")
+    assert sorted(known.excerpts(docs, reach=3).select("doc_id", "n_words", "excerpts.first_word").collect()) == [
+        (0, 106, [49]),
+        (1, 50, []),
+    ]
