@@ -7,7 +7,8 @@ content region, and its short lines, such as headings and one-word paragraphs, s
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,11 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from evenkeel.llm.page_lines import CONTAINERS, Element, Line, read_lines
+from evenkeel.llm.page_lines import CONTAINERS, HEADINGS, Element, Line, read_lines
 from evenkeel.llm.texts import as_bytes
 
 # A line with less than this share of its text outside links leads elsewhere and is not prose.
 _LEAST_PLAIN_SHARE = 0.25
+# A byline has at most so many characters, and lies at most so many elements deep in the remark that it signs.
+_BYLINE_CHARS, _REMARK_DEPTH = 60, 4
+# Dense text counts so many times if the page's title stands beside it.
+_TITLED_WEIGHT = 3
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -38,6 +43,31 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[between.argmax() + 1]
 
 
+def _is_signed(lines: Sequence[Line]) -> bool:
+    """Whether the lines are an untitled text under a byline: a short line that is no heading and no sentence."""
+    byline, *body = lines
+    is_label = len(byline.text) <= _BYLINE_CHARS and not byline.text.endswith((".", "?", "!"))
+    is_untitled = byline.block.tag not in HEADINGS and all(line.block.tag != "h1" for line in body)
+    return is_label and is_untitled and any(line.n_plain for line in body)
+
+
+def _without_remarks(lines: Sequence[Line]) -> list[Line]:
+    """Readers' remarks are as dense as the article. They show as like siblings, each signed, after some prose."""
+    threads = defaultdict(lambda: defaultdict(list))
+    for line in filter(lambda line: line.text, lines):
+        element = line.block
+        for _ in range(_REMARK_DEPTH):
+            if element.tag in ("div", "article"):
+                threads[element.parent, element.tag, element.names][element].append(line)
+            element = element.parent or element
+    first_prose = min((line.block.number for line in lines if line.n_plain > _BYLINE_CHARS), default=math.inf)
+    remarks = set()
+    for thread in threads.values():
+        if len(thread) > 1 and all(remark.number > first_prose and _is_signed(own) for remark, own in thread.items()):
+            remarks.update(*thread.values())
+    return [line for line in lines if line not in remarks]
+
+
 def _dense_lines(lines: Sequence[Line], sigma: float) -> list[Line]:
     """The lines of the dense cluster. Links, furniture and text outside a declared article count as no text."""
     n_chars = np.array([min(line.n_plain, len(line.text)) for line in lines])
@@ -50,11 +80,13 @@ def _dense_lines(lines: Sequence[Line], sigma: float) -> list[Line]:
     return [line for line, is_dense in zip(lines, dense) if is_dense]
 
 
-def _content_region(dense: Sequence[Line]) -> Element:
+def _content_region(dense: Sequence[Line], titles: Sequence[Line]) -> Element:
     """The container with the most dense text, widened to its article or to the sections that are just like it."""
     votes: Counter[Element] = Counter()
     for line in dense:
         votes[line.block.article or line.block.container] += line.n_plain
+    for element in {title.block.container for title in titles} & votes.keys():
+        votes[element] *= _TITLED_WEIGHT
     region = max(votes, key=lambda element: (element.holds_article and element.tag == "article", votes[element]))
     if region.article or not region.parent:
         return region
@@ -66,11 +98,12 @@ def _content_region(dense: Sequence[Line]) -> Element:
 
 def extract(html: str, sigma: float = 1.0) -> str:
     """The blocks of the page's content region, joined by line feeds; empty if it has none."""
-    lines = read_lines(html)
+    lines = _without_remarks(read_lines(html))
     dense = _dense_lines(lines, sigma) if lines else []
     if not dense:
         return ""
-    region = _content_region(dense)
+    titles = [line for line in lines if line.block.tag == "h1" and line.n_plain]
+    region = _content_region(dense, titles)
     inside = [line for line in lines if line.text and region.holds(line.block)]
     core = [line.block.number for line in dense if region.holds(line.block)]
     first, last = min(core), max(core)
@@ -79,10 +112,13 @@ def extract(html: str, sigma: float = 1.0) -> str:
         amid = first <= line.block.number <= last
         if line.n_plain < _LEAST_PLAIN_SHARE * len(line.text):
             return line.block.tag == "h1" or (amid and line.block.tag not in {"li", *CONTAINERS})
-        return amid or region.article is not None or line.block.tag not in CONTAINERS
+        return amid or region.article is not None or line.block.tag not in CONTAINERS - {"td"}
 
     kept = [line for line in inside if belongs(line)]
-    titles = [line for line in lines if line.block.tag == "h1" and line.n_plain and line.block.number < region.number]
+    # A subheading at the very end belongs to something that was left out.
+    while len(kept) > 1 and kept[-1].block.tag in HEADINGS and kept[-1].block.container is not kept[-2].block.container:
+        kept.pop()
+    titles = [title for title in titles if title.block.number < region.number]
     lacks_title = region.article is None and all(line.block.tag != "h1" for line in kept)
     return "\n".join(line.text for line in (titles[-1:] if lacks_title else []) + kept)
 

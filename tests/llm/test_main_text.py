@@ -29,6 +29,10 @@ DESIGNS = {
         <div class='sidebar'><p>{prose(5, 400)}</p></div></div><div class='site-footer'>{SMALL_PRINT}</div>""",
     "nameless": f"""<div>{LINKS}</div><div>{NOTICE}</div><div><div>{BODY}</div><div>{LINKS}</div></div>
         <div><h3>9 opinions</h3>{REMARKS}</div><div>{SMALL_PRINT}</div>""",
+    "remarks in main": f"{LINKS}<main><div>{BODY}</div><div><h3>9 opinions</h3>{REMARKS}</div></main>",
+    "remarks in the article": f"{LINKS}<div>{BODY}<section>{REMARKS}</section></div><div>{SMALL_PRINT}</div>",
+    "longer side column": f"<div><div>{BODY}</div><div class='c2'><p>{prose(7, 300)}</p>{LINKS}</div></div>",
+    "columns under a notice": f"<p>{NOTICE}</p><div>{LINKS}Hello</div><div>{LINKS}<div>{BODY}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}<tr><td>{SMALL_PRINT}</table>",
     "flat": f"{LINKS}<div>Welcome</div>{BODY}{LINKS}<form><p>{NOTICE}</p></form><div>(c) Site</div>",
     "title apart": f"<div>{LINKS}</div><div>{BODY.replace('</h1>', '</h1><div>')}</div></div><div>{SMALL_PRINT}</div>",
