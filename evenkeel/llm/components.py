@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.runtime import lookup_join, materialize
+from evenkeel.runtime import Lookup, materialize
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     while True:
         links = materialize(links.distinct())
-        lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-        above = lowest.toDF("parent", "grandparent")
-        seen = lookup_join(lookup_join(links, lowest, ["node"], ["parent"]), above, ["parent"], ["node"], "left")
+        lowest = Lookup(links.groupBy(F.col("node").alias("end")).agg(F.min("parent").alias("found")), ["end"])
+        seen = links
+        for end, other_end, name in ("node", "parent", "lowest"), ("parent", "node", "grandparent"):
+            seen = lowest.join(seen.withColumn("end", F.col(end)), [other_end], "left").withColumnRenamed("found", name)
         if seen.where("parent != lowest OR grandparent IS NOT NULL").count() == 0:
             return links
         one_end = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("lowest"))

@@ -5,19 +5,22 @@ reports only the links that join two components:
 
 1. Documents with equal sets are represented by the one with the smallest id.
 2. Each document meets one smaller document with which it shares a band. That joins up most of a family of
-   near copies, however large, with work in proportion to its size.
+   near copies, however large, with work in proportion to its size. Crowds that remain are shuffled into
+   new tiles for as long as that joins many of them.
 3. Buckets that still hold several components are compared in full, apart from the pairs inside the largest
-   component and those that share an earlier band too. No bucket is capped, so every pair that shares a band
-   ends up connected or found too different.
+   component. Buckets with the same largest component are pooled if that saves work, so a family is not gone
+   through once for each band. No bucket is capped: every pair that shares a band ends up connected or found
+   too different.
 
 The corpus is read twice: to sketch it, and to fetch the texts that share a band with another.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import compress, groupby, islice, pairwise
+from itertools import compress, count, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -30,13 +33,14 @@ from evenkeel.llm.components import smallest_reachable
 from evenkeel.llm.documents import whole_text
 from evenkeel.llm.sketches import Similarity, band_keys, fast_sketches, hashed_shingles, shingles_of
 from evenkeel.llm.texts import laid_out, offsets_of, text_slices
-from evenkeel.runtime import broadcast_if_small, lookup_join, materialize
+from evenkeel.runtime import Lookup, broadcast_if_small, lookup_join, materialize
 
 BLOCK_DOCS = 256
 # A document counts once more towards its block for every so many shingles, which bounds a tile's bytes.
 _SHINGLES_PER_DOC = 1000
-# A bucket whose unconnected documents fill more blocks than this is thinned out before it is tiled.
-_CROWDED_BLOCKS = 8
+# A bucket whose unconnected documents fill more blocks than this is a crowd, which is thinned out before it is
+# compared in full. Shuffling goes on while it leaves at most this share of them.
+_CROWDED_BLOCKS, _WORTH_ANOTHER_TURN = 8, 0.9
 _SKETCH_SLICE_BYTES = 2 << 20
 _OUTPUT_ROWS = 10_000
 
@@ -74,17 +78,15 @@ def _list_buckets(bands: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         )
 
 
-def _screen(band_size: int, least_agreement: int, members: list[dict]) -> Iterator[dict]:
-    """The members of a tile whose sketch is close to one of another component, with which it shares no earlier band."""
+def _screen(least_agreement: int, members: list[dict]) -> Iterator[dict]:
+    """The members of a tile whose sketch is close to that of a member of another component."""
     sketches = np.frombuffer(b"".join(member["sketch"] for member in members), np.uint16).reshape(len(members), -1)
-    components, band = np.array([member["component"] for member in members]), members[0]["band"]
+    components = np.array([member["component"] for member in members])
     close = np.zeros(len(members), bool)
     for one in range(len(members)):
         if not close[one]:
             others = np.flatnonzero(components != components[one])
-            agree = sketches[others] == sketches[one]
-            have_met = agree[:, : band * band_size].reshape(len(others), band, band_size).all(axis=2).any(axis=1)
-            partners = others[(agree.sum(axis=1) >= least_agreement) & ~have_met]
+            partners = others[(sketches[others] == sketches[one]).sum(axis=1) >= least_agreement]
             close[partners], close[one] = True, len(partners) > 0
     return ({name: member[name] for name in ("tile", "doc_id", "component")} for member in compress(members, close))
 
@@ -139,6 +141,32 @@ def _shared_buckets(distinct: DataFrame, bands: int) -> DataFrame:
     return materialize(members.where("is_shared").select("bucket", "doc_id", "weight", "anchor"))
 
 
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, and the weights ``inside`` and ``outside`` the ``largest``."""
+    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    buckets = parts.groupBy("bucket").agg(
+        F.max(F.struct("weight", "component"))["component"].alias("largest"),
+        F.max("weight").alias("inside"),
+        (F.sum("weight") - F.max("weight")).alias("outside"),
+    )
+    members = members.select("bucket", "doc_id", "component", "weight")
+    return materialize(lookup_join(members, buckets.where("outside > 0"), ["bucket"], ["doc_id"]))
+
+
+def _pooled(members: DataFrame) -> DataFrame:
+    """Make one bucket of all that have the same largest component, wherever that leaves no more pairs to compare."""
+    docs = members.groupBy("largest", "doc_id", "component", "weight").agg(F.expr("sum(inside + outside) AS met"))
+    outsider = F.when(F.col("component") != F.col("largest"), F.col("weight")).otherwise(0)
+    pools = docs.groupBy("largest").agg(
+        F.sum(F.col("weight") - outsider).alias("inside"),
+        F.sum(outsider).alias("outside"),
+        F.sum(outsider * F.col("met").cast("double")).alias("pairs_apart"),
+    )
+    pools = Lookup(pools.where("outside * double(inside + outside) <= pairs_apart").drop("pairs_apart"), ["largest"])
+    together = pools.join(docs.drop("met"), ["doc_id"]).withColumn("bucket", F.xxhash64("largest"))
+    return pools.join(members, ["doc_id"], "left_anti").unionByName(together)
+
+
 class _Search:
     """The steps of one search, over the ``texts`` and ``sketches`` of the documents that share a bucket."""
 
@@ -153,30 +181,19 @@ class _Search:
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Confirmed links between the components that meet in tiles. Only promising texts are sent there."""
-        screen = partial(_screen, self._similarity.band_size, self._similarity.least_agreement())
+        screen = partial(_screen, self._similarity.least_agreement())
         close = _per_tile(tiles.join(self._sketches, "doc_id"), screen, "tile long, doc_id long, component long")
         return _per_tile(self._with_texts(close), partial(_confirm, self._similarity), "node long, parent long")
 
-    def anchor_links(self, members: DataFrame) -> DataFrame:
+    def _anchor_links(self, members: DataFrame, turn: int) -> DataFrame:
         """Links from tiles that each hold an anchor and a block of the documents whose smallest anchor it is."""
-        followers = members.where("anchor < doc_id").groupBy("doc_id")
+        followers = members.where("anchor != doc_id").groupBy("doc_id")
         followers = materialize(followers.agg(F.min("anchor").alias("anchor"), F.max("weight").alias("weight")))
         anchors = followers.groupBy("anchor").agg(self._n_blocks(F.sum("weight")).alias("n_blocks"))
-        tile = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks"))).alias("tile")
+        tile = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.col("n_blocks"))).alias("tile")
         tiles = lookup_join(followers, anchors.where("n_blocks > 1"), ["anchor"], ["doc_id"], "left")
         tiles = tiles.select(tile, F.explode(F.array("doc_id", "anchor")).alias("doc_id")).distinct()
-        return self._links(tiles.withColumns({"component": F.col("doc_id"), "band": F.lit(0)}))
-
-    def _undecided(self, members: DataFrame) -> DataFrame:
-        """The members of buckets with several components, and the blocks inside and outside the ``largest``."""
-        parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-        buckets = parts.groupBy("bucket").agg(
-            F.max(F.struct("weight", "component"))["component"].alias("largest"),
-            self._n_blocks(F.max("weight")).alias("n_inside"),
-            self._n_blocks(F.sum("weight") - F.max("weight")).alias("n_outside"),
-        )
-        members = members.select("bucket", "doc_id", "component", "weight")
-        return materialize(lookup_join(members, buckets.where("n_outside > 0"), ["bucket"], ["doc_id"]))
+        return self._links(tiles.withColumn("component", F.col("doc_id")))
 
     def _loners(self, crowd: DataFrame) -> DataFrame:
         """The documents that have too many shingles of their own to be a near copy of any other in ``crowd``.
@@ -197,22 +214,34 @@ class _Search:
         own = own.where("holders = 1").groupBy("doc_id", "size").count()
         return own.where(100 * (F.col("size") - F.col("count")) < self._similarity.percent * F.col("size"))
 
-    def remaining_links(self, members: DataFrame) -> DataFrame:
+    def _remaining_links(self, members: DataFrame) -> DataFrame:
         """Links from tiles in which each block outside a bucket's largest component meets every other block."""
-        members, crowded = self._undecided(members), F.col("n_outside") > _CROWDED_BLOCKS
-        if members.where(crowded).count():
-            crowd = members.where(crowded)
-            hopeful = crowd.join(self._loners(crowd), "doc_id", "left_anti")
-            members = self._undecided(materialize(members.where(~crowded).unionByName(hopeful)))
-
+        n_inside, n_outside = self._n_blocks(F.col("inside")), self._n_blocks(F.col("outside"))
         # Blocks outside the largest component are numbered from 0 upwards, those inside from -1 downwards.
-        inside, spot = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
-        own = F.when(inside, -1 - F.pmod(spot, F.col("n_inside"))).otherwise(F.pmod(spot, F.col("n_outside")))
-        others = F.sequence(F.when(inside, 0).otherwise(-F.col("n_inside")), F.col("n_outside") - 1)
-        meetings = members.withColumn("own", own).withColumn("other", F.explode(others)).where("own != other")
+        is_inside, spot = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
+        own = F.when(is_inside, -1 - F.pmod(spot, n_inside)).otherwise(F.pmod(spot, n_outside))
+        others = F.sequence(F.when(is_inside, 0).otherwise(-n_inside), n_outside - 1)
+        meetings = _pooled(members).withColumn("own", own).withColumn("other", F.explode(others)).where("own != other")
         tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
-        band = (F.col("bucket") % self._similarity.bands).alias("band")
-        return self._links(meetings.select(tile, "doc_id", "component", band))
+        return self._links(meetings.select(tile, "doc_id", "component"))
+
+    def roots(self, members: DataFrame) -> DataFrame:
+        """For each ``node`` that is connected to a smaller document, the smallest as its ``parent``."""
+        roots, n_before = smallest_reachable(self._anchor_links(members, 0)), math.inf
+        crowded = F.col("outside") > _CROWDED_BLOCKS * self._block_docs
+        for turn in count(1):
+            members = members.join(broadcast_if_small(roots.toDF("doc_id", "parent")), "doc_id", "left")
+            members = _undecided(members.withColumn("component", F.coalesce("parent", "doc_id")))
+            crowd = members.where(crowded)
+            n_left = crowd.where("component != largest").count()
+            if not 0 < n_left <= _WORTH_ANOTHER_TURN * n_before:
+                break
+            links = self._anchor_links(crowd.withColumnRenamed("largest", "anchor"), turn)
+            roots, n_before = smallest_reachable(roots.unionByName(links)), n_left
+        if n_left:
+            hopeful = crowd.join(self._loners(crowd), "doc_id", "left_anti")
+            members = _undecided(materialize(members.where(~crowded).unionByName(hopeful)))
+        return smallest_reachable(roots.unionByName(self._remaining_links(members)))
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_docs: int = BLOCK_DOCS) -> DataFrame:
@@ -238,11 +267,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     members = _shared_buckets(distinct, similarity.bands)
     sharing = broadcast_if_small(members.select("doc_id").distinct())
     sketches = materialize(distinct.select("doc_id", "sketch").join(sharing, "doc_id", "left_semi"))
-    search = _Search(materialize(texts.join(sharing, "doc_id", "left_semi")), sketches, similarity, block_docs)
-    roots = smallest_reachable(search.anchor_links(members))
-    members = members.join(broadcast_if_small(roots.toDF("doc_id", "parent")), "doc_id", "left")
-    members = members.withColumn("component", F.coalesce("parent", "doc_id"))
-    roots = smallest_reachable(roots.unionByName(search.remaining_links(members)))
+    suspects = materialize(texts.join(sharing, "doc_id", "left_semi"))
+    roots = _Search(suspects, sketches, similarity, block_docs).roots(members)
 
     component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("parent")), "node")
     return lookup_join(sets, roots, ["node"], ["doc_id"], "left").select(

@@ -89,7 +89,6 @@ def fast_sketches(rows: np.ndarray, hashes: np.ndarray, n_rows: int, n_bins: int
 
 
 def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
-    """One key for each band of each sketch. Divided by ``bands``, a key leaves the number of its band."""
+    """One key for each band of each sketch. Values are hashed with their bins, so bands never share keys."""
     placed = mix(sketches + np.arange(sketches.shape[1], dtype=np.uint64) * GOLDEN)
-    keys = (placed.reshape(len(sketches), bands, -1).sum(axis=2) >> 2).view(np.int64)
-    return keys - keys % bands + np.arange(bands)
+    return placed.reshape(len(sketches), bands, -1).sum(axis=2).view(np.int64)

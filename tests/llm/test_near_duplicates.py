@@ -4,8 +4,10 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from evenkeel.llm.components import smallest_reachable
-from evenkeel.llm.near_duplicates import near_duplicates
+from evenkeel.llm.near_duplicates import _Search, near_duplicates
 from evenkeel.operators.rows import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table
 
@@ -75,3 +77,26 @@ def test_components_of_chains_stars_and_random_links(spark):
     rows = small_table(spark, [(max(link), min(link)) for link in links], "node long, parent long")
     expected = [(node, root) for node, root in plain_components(range(420), links).items() if node != root]
     assert sorted(map(tuple, smallest_reachable(rows).collect())) == expected
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many documents each step of a search sends to tiles."""
+    sizes, links = [], _Search._links
+    monkeypatch.setattr(_Search, "_links", lambda search, tiles: sizes.append(tiles.count()) or links(search, tiles))
+    return sizes
+
+
+def test_large_family_with_outsiders_is_not_gone_through_once_for_each_band(spark, tile_rows):
+    base = prose(0, 300)
+    texts = [edited(base, place) for place in range(300)] + [edited(base, *range(no, 300, 25)) for no in range(3)]
+    assert sorted(map(tuple, near_duplicates(documents(spark, texts)).collect())) == all_pairs(texts)
+    assert sum(tile_rows) < 3 * len(texts)
+
+
+def test_loose_family_is_joined_without_comparing_all_its_blocks(spark, tile_rows):
+    # Only about one pair in five is near enough, so most members miss their first anchor.
+    draw, base = random.Random(0), prose(0, 120)
+    texts = [edited(base, *draw.sample(range(120), 2)) for _ in range(1000)]
+    assert sorted(map(tuple, near_duplicates(documents(spark, texts), block_docs=16).collect())) == all_pairs(texts)
+    assert sum(tile_rows) < 15 * len(texts)
