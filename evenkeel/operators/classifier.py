@@ -7,10 +7,11 @@ several models share the same passes. The result is the very model that one task
 
 from __future__ import annotations
 
+import gc
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import islice
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.kernels import trees
+from evenkeel.kernels.trees import N_CLASSES, derivatives, histogram
 from evenkeel.operators.evaluation import likeliest_label
 from evenkeel.operators.labels import LOSS, PROBABILITIES
 from evenkeel.operators.rows import small_table, with_group_columns
@@ -44,6 +46,7 @@ ROUNDS_PER_CHECKPOINT = 10
 IN_TASK_GROUPS = 4
 MODELS_PER_BATCH = 32
 
+_OBJECTS_WORTH_FREEZING = 20_000
 _SAVED_SCHEMA = """
     inputs array<string>, train_rows bigint, rounds int, prior array<double>, feature array<int>,
     threshold array<double>, gain array<double>, leaf array<double>"""
@@ -74,23 +77,15 @@ class SignalModel:
             return None
         saved = spark.read.schema(_SAVED_SCHEMA).parquet(f"{newest.path}/trees").first()
         parts = (saved.feature, saved.threshold, saved.gain, saved.leaf)
-        shape = (saved.rounds, trees.N_CLASSES, -1)
+        shape = (saved.rounds, N_CLASSES, -1)
         forest = trees.Forest(np.array(saved.prior), *[np.reshape(part, shape) for part in parts])
         return cls(tuple(saved.inputs), saved.train_rows, forest)
 
 
-@dataclass(frozen=True)
-class _Block:
-    """Binned rows of one ``model_no``, with the margins that each size of model has given them so far."""
-
-    model_no: int
-    bins: np.ndarray
-    classes: np.ndarray
-    margins: dict[Boosting, np.ndarray]
-
-
-# The trees of the round in hand, by model number and size.
-_Round = dict[int, dict[Boosting, trees.Forest]]
+# Rows of one ``model_no``: their bins, their classes, and the margins that each forest has given them so far.
+_Block = tuple[int, np.ndarray, np.ndarray, dict[int, np.ndarray]]
+# The trees of the round in hand, by ``model_no`` and by the number of their forest.
+_Round = dict[int, dict[int, trees.Forest]]
 
 
 def fit(training: DataFrame, settings: SignalSettings = SignalSettings()) -> SignalModel | None:
@@ -114,7 +109,7 @@ def _fit_together(
     training: DataFrame, inputs: Sequence[str], sizes: Mapping[int, Sequence[Boosting]]
 ) -> dict[tuple[int, Boosting], SignalModel]:
     training = training.select("model_no", "label", *inputs)
-    counts = defaultdict(lambda: np.zeros(trees.N_CLASSES, np.int64))
+    counts = defaultdict(lambda: np.zeros(N_CLASSES, np.int64))
     for model_no, label, count in training.groupBy("model_no", "label").count().collect():
         counts[model_no][label - LOSS] = count
     if not counts:
@@ -124,14 +119,15 @@ def _fit_together(
 
     n_partitions = _partition_count(training.sparkSession, int(sum(map(sum, counts.values()))))
     shuffled = training.repartition(n_partitions).sortWithinPartitions("model_no")
-    _grow(growths, shuffled.mapInArrow(partial(_pack, inputs, edges), "model_no int, bins binary, classes binary"))
+    packed = shuffled.mapInArrow(partial(_pack, inputs, edges), "model_no int, bins binary, classes binary")
+    _grow([(no, growth) for (no, _), growth in growths.items()], packed)
     return {
         (no, size): SignalModel(tuple(inputs), int(counts[no].sum()), growth.result(edges[no]))
         for (no, size), growth in growths.items()
     }
 
 
-def _grow(growths: dict[tuple[int, Boosting], trees.Growth], packed: DataFrame) -> None:
+def _grow(growths: list[tuple[int, trees.Growth]], packed: DataFrame) -> None:
     """Pass over the blocks once for each round and level. Tasks receive the trees of that round alone.
 
     The passes are many and short. On an RDD they skip query planning, which would double their time.
@@ -139,23 +135,23 @@ def _grow(growths: dict[tuple[int, Boosting], trees.Growth], packed: DataFrame)
 
     def open_trees(round_no: int, level: int = 0) -> _Round:
         chosen = defaultdict(dict)
-        for (no, size), growth in growths.items():
-            if round_no < size.rounds and level < size.depth:
-                chosen[no][size] = growth.trees(round_no)
+        for forest_no, (model_no, growth) in enumerate(growths):
+            if round_no < growth.boosting.rounds and level < growth.boosting.depth:
+                chosen[model_no][forest_no] = growth.trees(round_no)
         return dict(chosen)
 
     shared_folder(packed.sparkSession)
     blocks, cached = packed.rdd.map(partial(_unpack, open_trees(0))), []
     depth = math.ceil(math.log(blocks.getNumPartitions(), REDUCE_FAN_IN))
     try:
-        for round_no in range(max(size.rounds for _, size in growths)):
+        for round_no in range(max(growth.boosting.rounds for _, growth in growths)):
             cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
             if round_no % ROUNDS_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
-            for level in range(max(size.depth for _, size in growths)):
+            for level in range(max(growth.boosting.depth for _, growth in growths)):
                 histograms = blocks.mapPartitions(partial(_histograms, open_trees(round_no, level), level))
-                for model, sums in histograms.treeReduce(_add_histograms, depth).items():
-                    growths[model].split(round_no, level, sums)
+                for forest_no, sums in histograms.treeReduce(_add_histograms, depth).items():
+                    growths[forest_no][1].split(round_no, level, sums)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
             blocks = blocks.map(partial(_add_round, open_trees(round_no)))
@@ -201,21 +197,24 @@ def _pack(inputs: Sequence[str], edges: dict, batches: Iterable[pa.RecordBatch])
 
 def _unpack(first_round: _Round, packed: Row) -> _Block:
     classes = np.frombuffer(packed.classes, np.uint8)
-    margins = dict.fromkeys(first_round[packed.model_no], np.zeros((trees.N_CLASSES, len(classes))))
-    return _Block(packed.model_no, np.frombuffer(packed.bins, np.uint8).reshape(-1, len(classes)), classes, margins)
+    margins = dict.fromkeys(first_round[packed.model_no], np.zeros((N_CLASSES, len(classes))))
+    return packed.model_no, np.frombuffer(packed.bins, np.uint8).reshape(-1, len(classes)), classes, margins
 
 
 def _add_round(finished: _Round, block: _Block) -> _Block:
-    added = finished.get(block.model_no, {})
-    return replace(block, margins={size: block.margins[size] + added[size].contribution(block.bins) for size in added})
+    model_no, bins, classes, margins = block
+    added = finished.get(model_no, {})
+    return model_no, bins, classes, {no: margins[no] + one_round.contribution(bins) for no, one_round in added.items()}
 
 
 def _histograms(growing: _Round, level: int, blocks: Iterable[_Block]) -> Iterator[dict]:
+    # A worker collects garbage after each task, and going through all loaded modules takes longer than a pass.
+    if len(gc.get_objects(generation=2)) > _OBJECTS_WORTH_FREEZING:
+        gc.freeze()
     totals = defaultdict(int)
-    for block in blocks:
-        for size, one_round in growing.get(block.model_no, {}).items():
-            derivatives = trees.derivatives(one_round.prior, block.margins[size], block.classes)
-            totals[block.model_no, size] += trees.histogram(block.bins, derivatives, one_round, level)
+    for model_no, bins, classes, margins in blocks:
+        for no, one_round in growing.get(model_no, {}).items():
+            totals[no] += histogram(bins, derivatives(one_round.prior, margins[no], classes), one_round, level)
     yield totals
 
 
@@ -234,7 +233,7 @@ def score_many(rows: DataFrame, models: Mapping[int, SignalModel]) -> DataFrame:
 
     @F.pandas_udf(", ".join(f"{name} double" for name in PROBABILITIES))
     def probabilities(batch: pd.DataFrame) -> pd.DataFrame:
-        result = np.empty((len(batch), trees.N_CLASSES))
+        result = np.empty((len(batch), N_CLASSES))
         for model_no, positions in batch.groupby("model_no").indices.items():
             model = models[model_no]
             values = np.array([batch[name].to_numpy()[positions] for name in model.inputs], np.float64)

@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # On tables this small, the optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Short Python tasks answer sooner over a socket file, whose path has to be short.
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.python.unix.domain.socket.dir": "/tmp",
         # A zone with daylight saving shows up any code that lets the zone into zoneless times.
         "spark.sql.session.timeZone": "America/New_York",
     }
