@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.delimited import alias_position
@@ -64,8 +64,8 @@ def newest_exports(reports: DataFrame) -> DataFrame:
 
 def _replaced_exports(files: DataFrame) -> DataFrame:
     """The ids of the exports that have a newer one. Being few, they can go to the files, which then stay in place."""
-    reports = name_reports(files)
-    return broadcast_if_small(reports.select("file_id").join(newest_exports(reports), "file_id", "left_anti"))
+    exports = name_reports(files).withColumn("newest", F.max("file_id").over(Window.partitionBy(*REPORT_KEYS)))
+    return broadcast_if_small(exports.where("file_id < newest").select("file_id"))
 
 
 def current_reports(files: DataFrame) -> DataFrame:
