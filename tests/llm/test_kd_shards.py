@@ -11,8 +11,10 @@ from evenkeel.operators.rows import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.support import grouped, rows_of
 
-POINTS = "doc_id long, x double, y double, size long"
-XY = [F.col("x"), F.col("y")]
+
+def shard_points(spark, rows, **target):
+    points = small_table(spark, rows, "doc_id long, x double, y double, size long")
+    return rows_of(kd_shards(points, [F.col("x"), F.col("y")], F.col("size"), **target))
 
 
 def plain_shards(rows, n_shards):
@@ -40,7 +42,7 @@ def test_cuts_are_exact_weighted_medians_of_the_widest_dimension(spark):
     draw = random.Random(0)
     rows = [(no, draw.lognormvariate(0, 5), draw.gauss(1e9, 1), draw.randint(1, 99)) for no in range(500)]
     target = math.ceil(sum(row[3] for row in rows) / 7)
-    placed = rows_of(kd_shards(small_table(spark, rows, POINTS), XY, F.col("size"), target_bytes=target))
+    placed = shard_points(spark, rows, target_bytes=target)
     assert {row["doc_id"]: row["shard"] for row in placed} == plain_shards(rows, 7)
     check_slots(placed)
 
@@ -58,7 +60,7 @@ def test_equal_texts_stay_together_unless_they_are_too_many(spark, no_broadcasts
 
 def test_odd_rows_and_more_shards_than_rows(spark):
     rows = [(1, None, 1.0, 5), (None, math.nan, 1.0, None), (3, math.inf, 1.0, -4), (4, 2.0, 1.0, 10**12)] * 2
-    placed = rows_of(kd_shards(small_table(spark, rows, POINTS), XY, F.col("size"), n_shards=4))
+    placed = shard_points(spark, rows, n_shards=4)
     assert sorted(row["size"] for row in placed) == [0, 0, 0, 0, 5, 5, 10**12, 10**12]
     assert {row["shard"] for row in placed} <= set(range(4))
     check_slots(placed)
