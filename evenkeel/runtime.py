@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -62,8 +63,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    # A checkpoint inherits its plan's estimated size, and joins multiply such estimates. In a loop their digits
+    # multiply until planning takes hours, so an estimate of a hundred digits is dropped.
+    if re.search(r"E\+\d{3}", stored._jdf.queryExecution().analyzed().stats().simpleString()):
+        return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema()), spark)
+    return stored
 
 
 def broadcast_rows(spark: SparkSession) -> int:

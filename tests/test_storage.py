@@ -119,6 +119,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert scratch_folder(spark, "x").startswith(folder)
 
 
+def test_size_estimates_stay_short_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert len(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= 100
+    assert sorted(rows.collect()) == [(0,), (1,), (2,)]
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
