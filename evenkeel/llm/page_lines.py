@@ -32,6 +32,8 @@ _FURNITURE_WORDS = set(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "has-sidebar" or "tag-social" describe an element's content and not its purpose.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
+# Eight digits are beyond Unicode already, and the parser fails on thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -156,6 +158,6 @@ def read_lines(html: str) -> list[Line]:
     """The page's lines in order, with character references decoded and white space made single spaces."""
     reader = _LineReader()
     # Browsers read a marked section as a comment, whereas some versions of the parser reject unknown ones.
-    reader.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff").replace("<![", "<!-[")))
     reader.close()
     return reader.lines()
