@@ -25,8 +25,8 @@ def neighbours(rows, window):
 
 
 @pytest.mark.parametrize(("keys", "most_listed"), [(["key"], 1000), (["key"], 1), ([], 1000)])
-def test_every_step_equals_a_plain_window(rows, no_broadcasts, keys, most_listed):
-    no_broadcasts.setattr(series_module, "MAX_LISTED_KEYS", most_listed)
+def test_every_step_equals_a_plain_window(rows, no_broadcasts, monkeypatch, keys, most_listed):
+    monkeypatch.setattr(series_module, "MAX_LISTED_KEYS", most_listed)
     actual = (
         Series.of(rows, keys, [F.desc("at")])
         .sliding(neighbours, before=30, after=3)
@@ -57,9 +57,14 @@ def test_no_window_holds_more_than_a_piece_and_its_neighbours(rows):
     assert counted.agg(F.max("held")).first()[0] == 12 + 2 + 1
 
 
-def test_summaries_too_large_to_broadcast_are_shuffled(rows, no_broadcasts):
-    expected = Series.of(rows, ["key"], ["at"]).numbered().rows()
-    assert_same(Series.of(rows, ["key"], ["at"]).numbered().rows(), expected)
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_summaries_are_broadcast_only_if_small(rows, request, may_broadcast):
+    if not may_broadcast:
+        request.getfixturevalue("no_broadcasts")
+    numbered, window = Series.of(rows, ["key"], ["at"]).numbered().rows(), Window.partitionBy("key")
+    plain = {"row_no": F.row_number().over(window.orderBy("at")) - 1, "n_rows": F.count("*").over(window)}
+    assert ("Broadcast" in numbered._jdf.queryExecution().executedPlan().toString()) == may_broadcast
+    assert_same(numbered, rows.withColumns(plain))
 
 
 def test_no_rows(rows):
