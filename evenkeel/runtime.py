@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -18,6 +17,7 @@ GROUP_ROWS_SETTING = "spark.evenkeel.groupRows"
 DEFAULT_GROUP_ROWS = 30_000
 BROADCAST_ROWS_SETTING = "spark.evenkeel.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 32 << 20
 CONCURRENT_JOBS = 6
 
 
@@ -63,14 +63,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
-    spark = rows.sparkSession
-    shared_folder(spark)
-    stored = rows.checkpoint()
-    # A checkpoint inherits its plan's estimated size, and joins multiply such estimates. In a loop their digits
-    # multiply until planning takes hours, so an estimate of a hundred digits is dropped.
-    if re.search(r"E\+\d{3}", stored._jdf.queryExecution().analyzed().stats().simpleString()):
-        return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema()), spark)
-    return stored
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def set_aside(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``materialize``, as a compressed table of which later reads take only the columns and parts they need.
+
+    Use it too for the state of a loop with joins. A checkpoint inherits its plan's estimated size, and joins
+    multiply such estimates until planning takes hours; a table's size is known.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.option("compression", "zstd").partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -78,8 +83,9 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return rows.count() <= broadcast_rows(rows.sparkSession)
+def _is_small(rows: DataFrame, row_bytes: int = 0) -> bool:
+    n_rows = rows.count()
+    return n_rows <= broadcast_rows(rows.sparkSession) and n_rows * row_bytes <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -97,12 +103,13 @@ class Lookup:
     """A table with few rows per key, to be joined to rows of which one key may hold any share.
 
     A small table is broadcast. Otherwise the rows are salted, and each row of the table is copied to
-    the salts at which its key occurs; the rows are then read twice.
+    the salts at which its key occurs; the rows are then read twice. For a table with wide rows, give their
+    ``row_bytes``, so that its bytes are checked as well as its rows.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], row_bytes: int = 0):
         self.table, self._keys = materialize(table), list(keys)
-        self._is_small = _is_small(self.table)
+        self._is_small = _is_small(self.table, row_bytes)
 
     def join(self, rows: DataFrame, scatter: Sequence[str | Column], how: str = "inner") -> DataFrame:
         """``scatter`` names columns in which the rows of one key differ."""

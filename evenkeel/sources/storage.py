@@ -19,6 +19,10 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system and from the root."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """What lies directly in a folder, which need not exist."""
         entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
