@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.runtime import Lookup, materialize
+from evenkeel.runtime import Lookup, set_aside
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     concurrent labeling algorithms for connected components", 2019). A chain halves in each pass.
     """
     while True:
-        links = materialize(links.distinct())
+        links = set_aside(links.distinct())
         lowest = Lookup(links.groupBy(F.col("node").alias("end")).agg(F.min("parent").alias("found")), ["end"])
         seen = links
         for end, other_end, name in ("node", "parent", "lowest"), ("parent", "node", "grandparent"):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,14 @@ def uniform(*columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def carried(docs: DataFrame, carry: Sequence[str | Column], added: Sequence[str]) -> Column:
+    """``doc_id`` and the columns ``carry`` as one struct ``row``. A name that the result has already is refused."""
+    names = [name.lower() for name in (*docs.select("doc_id", *carry).columns, *added)]
+    if clashing := sorted({name for name in names if names.count(name) > 1}):
+        raise ValueError(f"The result has columns of its own named {', '.join(clashing)}; carry them under an alias.")
+    return F.struct("doc_id", *carry).alias("row")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` is not among the rejected. Null is an id like any other."""
     ids = broadcast_if_small(rejected.select(F.col("doc_id").alias("rejected_id")))

@@ -145,17 +145,27 @@ class Encoder:
 
     Most of a corpus consists of words that came before, so with byte-level BPE their ids are looked up. Any other
     tokenizer gets the texts themselves, as this one does if they hold a special token or are not valid UTF-8.
+    A special token's string in a text gives that token, unless ``special_as_text`` is set.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = special_as_text
         self._special = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._cache = _WordCache(self._tokenizer) if _splits_into_words(self._tokenizer) else None
 
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        byte_of, entries = dict(zip(_SPELLING.tolist(), range(256))), self._tokenizer.get_vocab()
+        spellings = [b""] * (max(entries.values()) + 1)
+        for entry, token_id in entries.items():
+            spellings[token_id] = entry.translate(byte_of).encode("latin-1", errors="replace")
+        return spellings
+
     def _encode_some(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         def is_plain(text: bytes) -> bool:
             is_valid = text.isascii() or text.decode(errors="replace").encode() == text

@@ -3,29 +3,35 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.llm.alignment import align_tokens, pair_counts, with_link_support
 from evenkeel.llm.contamination import find_contamination
 from evenkeel.llm.credentials import find_credentials
 from evenkeel.llm.documents import whole_text
 from evenkeel.llm.exact_duplicates import exact_duplicates
 from evenkeel.llm.kd_shards import kd_shards
+from evenkeel.llm.line_index import dedup_lines
 from evenkeel.llm.main_text import main_text
+from evenkeel.llm.manifest import fold_proof, merkle_manifest, row_digest
 from evenkeel.llm.mixing import domain_memberships, mixing_rates
 from evenkeel.llm.near_duplicates import near_duplicates
 from evenkeel.llm.quality import train_quality
 from evenkeel.llm.token_shards import TokenShards
 from evenkeel.llm.toxicity import ToxicityModel, train_toxicity
-from evenkeel.runtime import scratch_folder
+from evenkeel.runtime import scratch_folder, set_aside
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_ID = 0
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
 N_SHARDS = 24
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 BENCHMARK_WINDOW_WORDS = 10
 # Verbatim windows are found with shingles of any length. Those of seven words rarely recur by chance.
 BENCHMARK_SHINGLE_WORDS = 7
@@ -42,7 +48,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def cross_check_sql(query: str) -> str:
-    """DuckDB SQL for the result of ``exact_copies``, ``near_copies`` or ``benchmark_overlap``, by brute force."""
+    """DuckDB SQL that states a query's result by brute force, for those that have a file of it in this package."""
     return (resources.files(__package__) / f"{query}.sql").read_text(encoding="utf-8")
 
 
@@ -79,9 +85,13 @@ def document_rates(docs: DataFrame, data_dir: str) -> DataFrame:
     return mixing_rates(domain_memberships(docs, labels), DOMAIN_WEIGHTS, MIXTURE_BUDGET, max_rate=1.0)
 
 
+def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def written_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token shards to a new folder, and give each document's place and checksum as read back from them."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer_file = _tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
     shards = TokenShards.write(docs, output_dir or scratch_folder(docs.sparkSession, "tokens"), tokenizer_file, END_ID)
     return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -182,3 +192,35 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(1, 3)
     model = train_quality(docs, read(spark, data_dir, "labels").where(~held_out))
     return _predictions(docs, held_out, model.score(), GOOD_FROM)
+
+
+def checked_manifest(docs: DataFrame, claims: Mapping[str, str] | None = None) -> DataFrame:
+    """Build the documents' manifest with a subtree per language, and verify each row's proof.
+
+    ``claims`` maps a column to another that holds what a copy of the dataset has in its place. The manifest is
+    built from the former and the proofs are folded from the latter.
+    """
+    claimed = row_digest(*((claims or {}).get(name, name) for name in MANIFEST_COLUMNS)).alias("claimed")
+    manifest = merkle_manifest(docs, row_digest(*MANIFEST_COLUMNS), group="lang", carry=[claimed])
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    digests = [F.sha2(siblings, 256).alias("proof_sha256"), fold_proof("claimed").alias("folded_root")]
+    checked = manifest.select("doc_id", "leaf", "subroot", "root", *digests)
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the lines that a document with a smaller id has too, and give the digest of what each text keeps."""
+    return dedup_lines(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"), F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and measure how usual its links are in the corpus."""
+    files = (_tokenizer_file(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECE_MODEL_FILE))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(read(spark, data_dir, "documents"), *files)
+    aligned = set_aside(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return with_link_support(aligned, pair_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

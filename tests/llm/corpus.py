@@ -11,7 +11,8 @@ ODD_TEXTS = [None, "", " \t\n", "x", "\x00", "😀 Ünï ÇÖDÉ\u00a0\u2028İ",
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """
     score label size shard slot salt _salt hash row node parent copies rate rejected_id document n_tokens bucket
-    component tile n_words passages findings kept dotted.name""".split()
+    component tile n_words passages findings kept dotted.name tree leaf root proof place owner line lines batch
+    dropped links groups""".split()
 
 
 def prose(seed, n_words, vocabulary=5000):

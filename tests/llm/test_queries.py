@@ -40,7 +40,7 @@ def texts(sample_dir):
     return {row["doc_id"]: row["text"] or "" for row in table_rows(sample_dir, "documents")}
 
 
-@pytest.mark.parametrize("name", ["exact_copies", "near_copies", "benchmark_overlap"])
+@pytest.mark.parametrize("name", ["exact_copies", "near_copies", "benchmark_overlap", "repeated_lines"])
 def test_query_equals_its_sql(spark, sample_dir, name):
     assert_same(
         getattr(queries, name)(spark, sample_dir), sql_rows(name, f"{sample_dir}/documents.parquet", sample_dir)
