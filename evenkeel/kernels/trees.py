@@ -9,6 +9,7 @@ Arrays of rows are laid out as ``[input, row]`` or ``[class, row]``.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -40,6 +41,15 @@ class Forest:
     gain: np.ndarray
     leaf: np.ndarray
 
+    @classmethod
+    def from_lists(cls, lists: Mapping) -> Forest:
+        shape, parts = (lists["rounds"], N_CLASSES, -1), ("feature", "threshold", "gain", "leaf")
+        return cls(np.array(lists["prior"]), *(np.reshape(lists[name], shape) for name in parts))
+
+    def as_lists(self) -> dict:
+        """The number of ``rounds`` and each array as a flat list, which a table can hold."""
+        return {"rounds": len(self.leaf)} | {name: part.ravel().tolist() for name, part in vars(self).items()}
+
     @property
     def depth(self) -> int:
         return self.feature.shape[2].bit_length()

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.numeric import AMOUNT, MONEY, all_present, money_sum, sum_where
 from evenkeel.functions.text import parse_amount
-from evenkeel.operators.bars import BAR_VALUES, LONG_SPAN, bar_series
+from evenkeel.operators.bars import BAR_VALUES, bar_series
 from evenkeel.operators.exploration import sketch_percentiles
 from evenkeel.operators.ledger import DAY_KEYS, STRATEGY_KEYS, dated_trades
 from evenkeel.runtime import materialize
-from evenkeel.settings import Limits
+from evenkeel.settings import Limits, Windows
 from evenkeel.sources.reports import FOLDER, MASTER, with_amounts
 
 # Signs that an amount was not written with a decimal comma: a last dot that looks like a decimal
@@ -138,7 +138,7 @@ def bar_quality(deliveries: DataFrame) -> DataFrame:
             F.expr("n_rows - redelivered - timeless - n_bars").alias("superseded"),
             *faults,
             "longest_gap_seconds",
-            (F.col("n_bars") >= LONG_SPAN).alias("has_warm_up"),
+            (F.col("n_bars") >= Windows().long).alias("has_warm_up"),
         )
     )
 

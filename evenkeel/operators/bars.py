@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from evenkeel.functions.numeric import all_present, finite
 from evenkeel.kernels.rolling import lag, mean_and_deviation
 from evenkeel.operators.rows import latest
 from evenkeel.operators.series import Series
+from evenkeel.settings import Windows
 
 BAR_KEYS = ("symbol", "bar_time")
 
@@ -21,16 +23,6 @@ BAR_VALUES = ("open_price", "high_price", "low_price", "close_price", "ma_9", "m
 FEATURE_INPUTS = ("high_price", "low_price", "close_price", "ma_9", "ma_20", "k")
 FEATURES = ("log_ret", "z_score_200", "z_score_9", "ma_spread", "volatility_20", "vol_ratio", "rel_range", "k_velocity")
 
-# Spans of the features, in bars.
-LONG_SPAN = 200
-SHORT_SPAN = 9
-VOLATILITY_SPAN = 20
-VOLATILITY_REGIME_SPAN = 100
-VELOCITY_SPAN = 3
-
-# How many earlier bars can influence a bar's features.
-WARM_UP = max(LONG_SPAN, VOLATILITY_SPAN + VOLATILITY_REGIME_SPAN) - 1
-
 OVERSOLD_Z = -1.5
 
 
@@ -51,19 +43,20 @@ def close_series(deliveries: DataFrame) -> Series:
     return bar_series(deliveries, ["close_price"]).where(F.col("close_price").isNotNull())
 
 
-def with_features(bars: Series) -> Series:
-    """Add the eight features. A feature is null until its span is full and free of nulls."""
-    return bars.sliding_arrays(_features, ", ".join(f"{name} double" for name in FEATURES), before=WARM_UP)
+def with_features(bars: Series, windows: Windows = Windows()) -> Series:
+    """Add the eight features. A feature is null until its window is full and free of nulls."""
+    columns = ", ".join(f"{name} double" for name in FEATURES)
+    return bars.sliding_arrays(partial(_features, windows), columns, before=windows.warm_up)
 
 
-def _features(bars: pa.Table) -> dict[str, np.ndarray]:
+def _features(windows: Windows, bars: pa.Table) -> dict[str, np.ndarray]:
     high, low, close, ma_9, ma_20, k = (bars[name].to_numpy() for name in FEATURE_INPUTS)
     growth = _ratio(close, lag(close, 1))
     log_return = np.log(np.where(growth > 0, growth, np.nan))
-    long_mean, long_deviation = mean_and_deviation(close, LONG_SPAN)
-    _, short_deviation = mean_and_deviation(close, SHORT_SPAN)
-    _, volatility = mean_and_deviation(log_return, VOLATILITY_SPAN)
-    usual_volatility, _ = mean_and_deviation(volatility, VOLATILITY_REGIME_SPAN)
+    long_mean, long_deviation = mean_and_deviation(close, windows.long)
+    _, short_deviation = mean_and_deviation(close, windows.short)
+    _, volatility = mean_and_deviation(log_return, windows.volatility)
+    usual_volatility, _ = mean_and_deviation(volatility, windows.usual_volatility)
     return {
         "log_ret": log_return,
         "z_score_200": _ratio(close - long_mean, long_deviation),
@@ -72,7 +65,7 @@ def _features(bars: pa.Table) -> dict[str, np.ndarray]:
         "volatility_20": volatility,
         "vol_ratio": _ratio(volatility, usual_volatility),
         "rel_range": _ratio(high - low, close),
-        "k_velocity": k - lag(k, VELOCITY_SPAN),
+        "k_velocity": k - lag(k, windows.velocity),
     }
 
 

@@ -2,33 +2,34 @@
 
 MLlib's boosted trees know only two classes and fit one model per job. Here the training rows stay
 binned and cached on the executors, each pass reduces them to gradient histograms of fixed size, and
-several models share the same passes. The result is the very model that one task would fit.
+a few models can share the same passes. The result is the very model that one task would fit.
+``series_models`` fits one for each of any number of series.
 """
 
 from __future__ import annotations
 
 import gc
 import math
+import threading
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.kernels import trees
 from evenkeel.kernels.trees import N_CLASSES, derivatives, histogram
 from evenkeel.operators.evaluation import likeliest_label
 from evenkeel.operators.labels import LOSS, PROBABILITIES
-from evenkeel.operators.rows import small_table, with_group_columns
+from evenkeel.operators.rows import small_table
 from evenkeel.operators.series import Series
-from evenkeel.runtime import group_rows, materialize, shared_folder
+from evenkeel.runtime import shared_folder
 from evenkeel.settings import Boosting, SignalSettings
 from evenkeel.sources.versions import Versions
 
@@ -42,14 +43,12 @@ REDUCE_FAN_IN = 64
 # A lost block is rebuilt from the last checkpoint and the trees of at most so many rounds.
 ROUNDS_PER_CHECKPOINT = 10
 
-# A series of up to so many times the group limit is fitted in one task; longer ones in batches.
-IN_TASK_GROUPS = 4
-MODELS_PER_BATCH = 32
+FOREST_SCHEMA = """
+    rounds int, prior array<double>, feature array<int>, threshold array<double>, gain array<double>,
+    leaf array<double>"""
 
-_OBJECTS_WORTH_FREEZING = 20_000
-_SAVED_SCHEMA = """
-    inputs array<string>, train_rows bigint, rounds int, prior array<double>, feature array<int>,
-    threshold array<double>, gain array<double>, leaf array<double>"""
+_SAVED_SCHEMA = f"inputs array<string>, train_rows bigint, {FOREST_SCHEMA}"
+_OBJECTS_WORTH_FREEZING, _FROZEN_SECONDS = 20_000, 5
 
 
 @dataclass(frozen=True)
@@ -62,10 +61,7 @@ class SignalModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model, replacing an earlier one in the same folder."""
-        forest = self.forest
-        parts = (forest.prior, forest.feature, forest.threshold, forest.gain, forest.leaf)
-        arrays = [part.ravel().tolist() for part in parts]
-        saved = small_table(spark, [(self.inputs, self.train_rows, len(forest.leaf), *arrays)], _SAVED_SCHEMA)
+        saved = small_table(spark, [(self.inputs, self.train_rows, *self.forest.as_lists().values())], _SAVED_SCHEMA)
         with Versions(spark, folder).writing("model") as version:
             saved.write.parquet(f"{version.path}/trees")
 
@@ -76,10 +72,7 @@ class SignalModel:
         if newest is None:
             return None
         saved = spark.read.schema(_SAVED_SCHEMA).parquet(f"{newest.path}/trees").first()
-        parts = (saved.feature, saved.threshold, saved.gain, saved.leaf)
-        shape = (saved.rounds, N_CLASSES, -1)
-        forest = trees.Forest(np.array(saved.prior), *[np.reshape(part, shape) for part in parts])
-        return cls(tuple(saved.inputs), saved.train_rows, forest)
+        return cls(tuple(saved.inputs), saved.train_rows, trees.Forest.from_lists(saved.asDict()))
 
 
 # Rows of one ``model_no``: their bins, their classes, and the margins that each forest has given them so far.
@@ -117,7 +110,7 @@ def _fit_together(
     edges = _bin_edges(training, inputs)
     growths = {(no, size): trees.Growth(counts[no], len(inputs), size) for no in counts for size in sizes[no]}
 
-    n_partitions = _partition_count(training.sparkSession, int(sum(map(sum, counts.values()))))
+    n_partitions = partition_count(training.sparkSession, int(sum(map(sum, counts.values()))))
     shuffled = training.repartition(n_partitions).sortWithinPartitions("model_no")
     packed = shuffled.mapInArrow(partial(_pack, inputs, edges), "model_no int, bins binary, classes binary")
     _grow([(no, growth) for (no, _), growth in growths.items()], packed)
@@ -160,26 +153,31 @@ def _grow(growths: list[tuple[int, trees.Growth]], packed: DataFrame) -> None:
             blocks.unpersist()
 
 
-def _partition_count(spark: SparkSession, n_rows: int) -> int:
+def partition_count(spark: SparkSession, n_rows: int) -> int:
+    """Among how many tasks so many training rows are shared."""
     worth_a_core = min(n_rows // MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
     return max(MIN_PARTITIONS, worth_a_core, math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
-def _bin_edges(training: DataFrame, inputs: Sequence[str]) -> dict[int, np.ndarray]:
-    """Each model's bin edges: the values at the ranks that ``trees.fit_in_memory`` takes, found by a sort."""
+def edge_values(training: DataFrame, key: str, inputs: Column) -> DataFrame:
+    """Per key and ``input_no``, each ``value`` at a rank that ``trees.fit_in_memory`` takes as a bin edge."""
     lowest = F.lit(-math.inf)
-    values = F.array(*(F.nanvl(F.coalesce(F.col(name).cast("double"), lowest), lowest) for name in inputs))
-    values = training.select("model_no", F.posexplode(values).alias("input_no", "value"))
+    values = training.select(key, F.posexplode(inputs).alias("input_no", "value"))
+    values = values.withColumn("value", F.nanvl(F.coalesce("value", lowest), lowest))
     edge_no = f"greatest((row_no * {trees.N_BINS} + n_rows - 1) div n_rows, 1)"
     at_edge = f"{edge_no} < {trees.N_BINS} AND row_no = ({edge_no} * n_rows) div {trees.N_BINS}"
-    found = Series.of(values, ["model_no", "input_no"], ["value"]).numbered().rows().where(at_edge)
+    return Series.of(values, [key, "input_no"], ["value"]).numbered().rows().where(at_edge)
+
+
+def _bin_edges(training: DataFrame, inputs: Sequence[str]) -> dict[int, np.ndarray]:
+    found = edge_values(training, "model_no", F.array(*(F.col(name).cast("double") for name in inputs)))
     quantiles = defaultdict(lambda: [[] for _ in inputs])
     for row in found.collect():
         quantiles[row.model_no][row.input_no].append(row.value)
     return {no: trees.pad_edges(per_input) for no, per_input in quantiles.items()}
 
 
-def _input_matrix(rows: pa.Table | pa.RecordBatch, inputs: Sequence[str]) -> np.ndarray:
+def _input_matrix(rows: pa.RecordBatch, inputs: Sequence[str]) -> np.ndarray:
     """The inputs as ``[input, row]``. A missing value counts as the lowest."""
     return np.fmax(np.array([rows[name].to_numpy(zero_copy_only=False) for name in inputs], np.float64), -np.inf)
 
@@ -207,10 +205,20 @@ def _add_round(finished: _Round, block: _Block) -> _Block:
     return model_no, bins, classes, {no: margins[no] + one_round.contribution(bins) for no, one_round in added.items()}
 
 
-def _histograms(growing: _Round, level: int, blocks: Iterable[_Block]) -> Iterator[dict]:
-    # A worker collects garbage after each task, and going through all loaded modules takes longer than a pass.
+def pause_full_collections() -> None:
+    """Hide a worker's loaded modules from its garbage collector for a few seconds.
+
+    It collects after each task, and going through them takes longer than a pass.
+    """
     if len(gc.get_objects(generation=2)) > _OBJECTS_WORTH_FREEZING:
         gc.freeze()
+        thaw = threading.Timer(_FROZEN_SECONDS, gc.unfreeze)
+        thaw.daemon = True
+        thaw.start()
+
+
+def _histograms(growing: _Round, level: int, blocks: Iterable[_Block]) -> Iterator[dict]:
+    pause_full_collections()
     totals = defaultdict(int)
     for model_no, bins, classes, margins in blocks:
         for no, one_round in growing.get(model_no, {}).items():
@@ -256,44 +264,3 @@ def importances(spark: SparkSession, model: SignalModel | None) -> DataFrame:
         shares = sorted(shares, key=lambda entry: (-entry[1], entry[0]))
         ranking = [(name, model.train_rows, share, rank) for rank, (name, share) in enumerate(shares, start=1)]
     return small_table(spark, ranking, "feature string, train_rows bigint, importance double, importance_rank int")
-
-
-def predict_per_series(labelled: Series, settings: SignalSettings = SignalSettings()) -> DataFrame:
-    """Give each series its own model, fitted on its own training rows, and add ``prediction`` to all its rows.
-
-    Ordinary series are fitted side by side, one to a task. Very long ones are fitted across the
-    cluster, with the same result. A series' first row also gets its model's ``importances``, in the
-    order of the inputs. Both are null for a series without training rows.
-    """
-    labelled, (key,) = labelled.numbered(), labelled.keys
-
-    def in_tasks(rows: DataFrame) -> DataFrame:
-        columns = "prediction int, importances array<double>"
-        return with_group_columns(rows, [key], [], partial(_fit_and_predict, settings), columns)
-
-    if labelled.long is None:
-        return in_tasks(labelled.rows())
-    rows = materialize(labelled.rows())
-    is_long = F.col("n_rows") > IN_TASK_GROUPS * group_rows(rows.sparkSession)
-    parts = [in_tasks(rows.where(~is_long))]
-    long_keys = (row[key] for row in rows.where(is_long).select(key).distinct().toLocalIterator())
-    while batch := list(islice(long_keys, MODELS_PER_BATCH)):
-        model_no = F.array_position(F.lit(batch), F.col(key)).cast("int")
-        chosen = rows.where(F.col(key).isin(batch)).withColumn("model_no", model_no)
-        sizes = dict.fromkeys(range(1, len(batch) + 1), settings.boosting)
-        models = fit_many(chosen.where(~F.col("is_test")), settings.model_inputs, sizes)
-        shares = [models[no].forest.importances(len(settings.model_inputs)).tolist() for no in sizes]
-        first_shares = F.when(F.col("row_no") == 0, F.element_at(F.lit(shares), F.col("model_no")))
-        parts.append(score_many(chosen, models).select(*rows.columns, "prediction", first_shares.alias("importances")))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _fit_and_predict(settings: SignalSettings, series: pa.Table) -> dict:
-    is_training = ~series["is_test"].to_numpy()
-    if not is_training.any():
-        return dict.fromkeys(["prediction", "importances"], [None] * series.num_rows)
-    values, classes = _input_matrix(series, settings.model_inputs), series["label"].to_numpy() - LOSS
-    forest = trees.fit_in_memory(values[:, is_training], classes[is_training], settings.boosting)
-    shares = [None] * series.num_rows
-    shares[series["row_no"].to_numpy().argmin()] = forest.importances(len(values))
-    return {"prediction": forest.probabilities(values).argmax(axis=0) + LOSS, "importances": shares}

@@ -70,12 +70,26 @@ def with_labels(closes: Series, barriers: Barriers = Barriers()) -> Series:
 def with_split(labelled: Series, settings: SignalSettings = SignalSettings()) -> Series:
     """Mark the last share of each series with ``is_test``.
 
-    The split has no gap, so ``sees_test`` marks the training rows whose label looks across it.
+    ``sees_test`` marks the training rows whose label looks across the split. If the settings leave a gap,
+    ``in_gap`` marks the training rows that are not to be fitted.
     """
     n_training = F.floor(F.col("n_rows") * (1.0 - settings.test_share))
     is_test = F.col("row_no") >= n_training
     reach = F.least(F.col("row_no") + settings.barriers.horizon, F.col("n_rows") - 1)
-    return labelled.numbered().with_columns({"is_test": is_test, "sees_test": ~is_test & (reach >= n_training)})
+    marks = {"is_test": is_test, "sees_test": ~is_test & (reach >= n_training)}
+    if settings.gap:
+        marks["in_gap"] = ~is_test & (F.col("row_no") + settings.gap >= n_training)
+    return labelled.numbered().with_columns(marks)
+
+
+def gap_columns(labelled: DataFrame) -> list[str]:
+    """``in_gap``, if the table was split with a gap."""
+    return [name for name in labelled.columns if name == "in_gap"]
+
+
+def is_fitted(labelled: DataFrame) -> Column:
+    """Whether a model may learn from a row."""
+    return ~F.col("is_test") & ~F.col("in_gap") if gap_columns(labelled) else ~F.col("is_test")
 
 
 def label_and_split(complete: Series, settings: SignalSettings = SignalSettings()) -> Series:
@@ -85,12 +99,13 @@ def label_and_split(complete: Series, settings: SignalSettings = SignalSettings(
 
 def labelled_series(deliveries: DataFrame, settings: SignalSettings = SignalSettings()) -> Series:
     """Features over all bars of the feed, then labels and the split over the complete ones."""
-    return label_and_split(with_features(bar_series(deliveries)).where(is_complete()), settings)
+    return label_and_split(with_features(bar_series(deliveries), settings.windows).where(is_complete()), settings)
 
 
 def labelled_table(deliveries: DataFrame, settings: SignalSettings = SignalSettings()) -> DataFrame:
     """``labelled_series`` as a plain table."""
-    return labelled_series(deliveries, settings).rows().select(*LABELLED_COLUMNS)
+    labelled = labelled_series(deliveries, settings).rows()
+    return labelled.select(*LABELLED_COLUMNS, *gap_columns(labelled))
 
 
 def sweep_barriers(

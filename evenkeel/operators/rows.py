@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from evenkeel.runtime import Lookup, spread
 
@@ -105,6 +105,13 @@ def per_group(
     return map_groups(rows, keys, run, schema)
 
 
+def with_columns(rows: pa.Table, values: dict, added: pa.Schema) -> pa.Table:
+    """Inside a task, append the ``values`` of the fields ``added``. NaN becomes null."""
+    for field in added:
+        rows = rows.append_column(field, pa.array(values[field.name], field.type, from_pandas=True))
+    return rows
+
+
 def with_group_columns(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence, compute: Callable[[pa.Table], dict], columns: str
 ) -> DataFrame:
@@ -115,10 +122,7 @@ def with_group_columns(
 
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by(order) if order else group
-        result = compute(group)
-        for field in added_in_arrow:
-            group = group.append_column(field, pa.array(result[field.name], field.type, from_pandas=True))
-        return group
+        return with_columns(group, compute(group), added_in_arrow)
 
     return map_groups(rows, keys, run, StructType(rows.schema.fields + added.fields))
 
@@ -127,4 +131,17 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], transform: Callable[[pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
     """Transform each bounded group as an Arrow table, with the groups spread over all cores."""
-    return spread(rows, *keys).groupBy(*keys).applyInArrow(lambda group: transform(group), schema.toNullable())
+    return spread(rows, *keys).groupBy(*keys).applyInArrow(lambda group: transform(group), _nullable(schema))
+
+
+def map_group_pairs(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], transform: Callable, schema: StructType
+) -> DataFrame:
+    """Like ``map_groups``, with ``transform`` also given the ``others`` of the same key. Either may be empty."""
+    one, other = (spread(side, *keys).groupBy(*keys) for side in (rows, others))
+    return one.cogroup(other).applyInArrow(lambda group, partner: transform(group, partner), _nullable(schema))
+
+
+def _nullable(schema: StructType) -> StructType:
+    """Any column may be null. What is inside arrays and maps stays as it is, so they can be handed back unchanged."""
+    return StructType([StructField(field.name, field.dataType) for field in schema])

@@ -56,6 +56,26 @@ class Barriers:
         _require(self.horizon >= 1, "The horizon must be at least one bar.")
 
 
+@dataclass(frozen=True)
+class Windows:
+    """How many bars the features look at. A feature keeps its name, such as ``z_score_200``, at any length."""
+
+    long: int = 200
+    short: int = 9
+    volatility: int = 20
+    usual_volatility: int = 100
+    velocity: int = 3
+
+    def __post_init__(self):
+        spans = (self.long, self.short, self.volatility, self.usual_volatility)
+        _require(min(spans) >= 2 and self.velocity >= 1, "A window must span at least two bars.")
+
+    @property
+    def warm_up(self) -> int:
+        """How many earlier bars can influence a bar's features."""
+        return max(self.long - 1, self.short - 1, self.volatility + self.usual_volatility - 1, self.velocity)
+
+
 @dataclass(frozen=True)
 class Boosting:
     """Size of a boosted-tree model. ``seed`` decides between equally good splits."""
@@ -73,14 +93,20 @@ class Boosting:
 
 @dataclass(frozen=True)
 class SignalSettings:
-    """How bars are labelled and split, and what the classifier learns from."""
+    """How bars are labelled and split, and what the classifier learns from.
+
+    The last ``gap`` training rows are not fitted. A gap of one horizon keeps all fitted labels out of the test rows.
+    """
 
     barriers: Barriers = Barriers()
     boosting: Boosting = Boosting()
     model_inputs: tuple[str, ...] = MODEL_INPUTS
     test_share: float = 0.2
+    gap: int = 0
+    windows: Windows = Windows()
 
     def __post_init__(self):
+        _require(self.gap >= 0, "The gap before the test rows cannot be negative.")
         _require(len(self.model_inputs) > 0, "The classifier needs at least one input column.")
         _require(0 <= self.test_share < 1, "The test share must be at least 0 and below 1.")
 

@@ -5,9 +5,7 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,45 +28,27 @@ HEADERS = {
 }
 REQUIRED_HEADERS = [header for header in HEADERS.values() if header != "open"]
 
-EXTRA = "extra_"
-MAX_EXTRA_COLUMNS = 1_000
-
-
-def extra_column(header: str) -> str:
-    """Our column for a further header, such as ``extra_volume``. What Spark would take for syntax is escaped."""
-    return EXTRA + re.sub(r"[.`%]", lambda found: f"%{ord(found[0]):x}", header)
-
-
-def header_of(column: str) -> str:
-    """The reverse of ``extra_column``. Other names stay as they are."""
-    return unquote(column.removeprefix(EXTRA))
-
 
 def _missing_headers(also_required: Sequence[str] = ()) -> Column:
     return F.array_except(F.lit([*REQUIRED_HEADERS, *also_required]), F.col("column_names"))
 
 
-def extra_headers(files: DataFrame) -> list[str]:
-    """The further headers that any usable file has, in name order."""
-    usable = sniff(files, whole=False).where(F.size(_missing_headers()) == 0)
-    further = usable.select(F.explode(F.array_except("column_names", F.lit(["", *HEADERS.values()]))))
-    headers = sorted(header for (header,) in further.distinct().take(MAX_EXTRA_COLUMNS + 1))
-    if len(headers) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"The exports have over {MAX_EXTRA_COLUMNS} further columns in all; study them in groups.")
-    return headers
-
-
-def exported_bars(files: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+def exported_bars(files: DataFrame, with_extras: bool = False, reserved: Sequence[str] = ()) -> DataFrame:
     """One typed bar per record of each usable file. ``has_open`` says whether the file has that column.
 
-    The cells under the further headers ``extras`` are carried as text, and are null in files without them.
+    ``with_extras`` adds the map ``extras``: the text under each of the file's own further headers, in name order.
+    Empty and ``reserved`` headers are left out, and of a repeated one the leftmost counts.
     """
-    headers = HEADERS | {extra_column(header): header for header in extras}
-    positions = {f"at_{name}": alias_position(F.col("column_names"), [header]) for name, header in headers.items()}
+    names = F.col("column_names")
+    positions = {f"at_{name}": alias_position(names, [header]) for name, header in HEADERS.items()}
     usable = sniff(files).where(F.size(_missing_headers()) == 0).withColumns(positions)
-    cells = {name: cell(F.col(f"at_{name}")) for name in headers}
     parsers = dict.fromkeys(HEADERS, parse_number) | {"bar_time": parse_bar_time}
-    cells |= {name: parse(cells[name]) for name, parse in parsers.items()}
+    cells = {name: parse(cell(F.col(f"at_{name}"))) for name, parse in parsers.items()}
+    if with_extras:
+        further = F.sort_array(F.array_except(names, F.lit(["", *HEADERS.values(), *reserved])))
+        places = F.transform(further, lambda header: (F.array_position(names, header) - 1).cast("int"))
+        usable = usable.withColumn("at_extras", F.map_from_arrays(further, places))
+        cells["extras"] = F.transform_values("at_extras", lambda _, position: cell(position))
     return (
         split_records(usable, "bar_file_id")
         .where(F.col("shape") != "too_long")

@@ -18,7 +18,6 @@ from evenkeel.operators.bars import (
     BAR_KEYS,
     BAR_VALUES,
     FEATURES,
-    WARM_UP,
     current_bars,
     is_complete,
     is_oversold,
@@ -28,7 +27,7 @@ from evenkeel.operators.classifier import SignalModel
 from evenkeel.operators.labels import LABELLED_COLUMNS, PROBABILITIES, with_labels, with_split
 from evenkeel.operators.series import Series
 from evenkeel.runtime import Lookup, materialize, run_together
-from evenkeel.settings import SIGNAL_CONFIDENCE, Barriers, SignalSettings
+from evenkeel.settings import SIGNAL_CONFIDENCE, Barriers, SignalSettings, Windows
 from evenkeel.sources.stored_table import StoredTable, bucket_of, month_of
 from evenkeel.sources.tables import SCHEMAS
 
@@ -147,7 +146,7 @@ class LiveFeatures(_WindowedBars):
     """Every bar's features and oversold alert."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, BAR_VALUES, _doubles(FEATURES), WARM_UP)
+        super().__init__(spark, folder, BAR_VALUES, _doubles(FEATURES), Windows().warm_up)
 
     def _derive(self, bars: Series) -> DataFrame:
         return with_features(bars).rows()
@@ -164,7 +163,7 @@ class LiveScores(_WindowedBars):
     """
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str, confidence: float = SIGNAL_CONFIDENCE):
-        super().__init__(spark, folder, BAR_VALUES, _doubles(["z_score_200", *PROBABILITIES]), WARM_UP)
+        super().__init__(spark, folder, BAR_VALUES, _doubles(["z_score_200", *PROBABILITIES]), Windows().warm_up)
         self.confidence = confidence
         own_copy = SignalModel.load(spark, f"{folder}/scored_with")
         self.model = own_copy or SignalModel.load(spark, model_folder)

@@ -212,9 +212,7 @@ def review(spark: SparkSession, job: Job) -> DataFrame:
     """Review what a job last saved, publish the findings in its folder under ``review``, and give their main table."""
     if job.mode != "signal":
         return allocations.run_saved_review(_read_input(spark, job), job.output, f"{job.output}/review")
-    labelled = signals.saved_exports(spark, job.output)
-    signals.run_feature_exploration(labelled, f"{job.output}/exploration")
-    return signals.run_model_review(labelled, f"{job.output}/review", signals.with_extra_inputs(job.settings, labelled))
+    return signals.run_export_review(signals.saved_exports(spark, job.output), job.output, job.settings)
 
 
 def summarise(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:

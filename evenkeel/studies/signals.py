@@ -6,82 +6,52 @@ its main table.
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.errors import NoUsableInput, SettingsError
-from evenkeel.functions.numeric import all_present, deviation
+from evenkeel.functions.numeric import deviation
 from evenkeel.functions.text import parse_number
-from evenkeel.operators import backtest, classifier, evaluation, exploration, validation
-from evenkeel.operators.bars import BAR_KEYS, BAR_VALUES, FEATURES, close_series, is_oversold, with_features
+from evenkeel.operators import backtest, classifier, evaluation, exploration, export_inputs, validation
+from evenkeel.operators.bars import BAR_KEYS, close_series, is_oversold
 from evenkeel.operators.classifier import SignalModel
-from evenkeel.operators.labels import OUTCOMES, PROBABILITIES, label_and_split, labelled_series, labelled_table
+from evenkeel.operators.export_inputs import input_values, label_exports, named_extras, with_input_places
+from evenkeel.operators.labels import OUTCOMES, PROBABILITIES, gap_columns, is_fitted, labelled_series, labelled_table
 from evenkeel.operators.rows import latest
 from evenkeel.operators.series import Series
+from evenkeel.operators.series_models import predict_per_series
 from evenkeel.operators.stationarity import stationarity_tests
 from evenkeel.runtime import materialize
 from evenkeel.settings import ALL_EXTRAS, HIGH_CONFIDENCE, MODEL_INPUTS, SIGNAL_CONFIDENCE, Backtest, SignalSettings
-from evenkeel.sources import bar_exports
-from evenkeel.sources.bar_exports import EXTRA, extra_column, header_of
+from evenkeel.sources.bar_exports import skipped_exports
 from evenkeel.sources.outputs import Output
 
 WITH_ALL_EXTRAS = SignalSettings(model_inputs=(*MODEL_INPUTS, ALL_EXTRAS))
 
-_OWN_INPUTS = (*BAR_VALUES, *FEATURES)
-# The columns of a labelled table of chart exports, before any extra ones.
+# The columns that a saved table of labelled chart exports may have. ``extras`` is a JSON object of the row's cells
+# under its own file's further headers.
 _EXPORT_TYPES = {
     "bar_file_id": "bigint",
     "line_no": "int",
     "symbol": "string",
     "bar_time": "timestamp_ntz",
-    **dict.fromkeys(_OWN_INPUTS, "double"),
+    **dict.fromkeys(export_inputs.OWN_INPUTS, "double"),
     "label": "int",
     "is_test": "boolean",
+    "in_gap": "boolean",
+    "prediction": "int",
+    "extras": "string",
 }
 
 
-def _extras_in(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name.startswith(EXTRA)]
+def _export_columns(labelled: DataFrame) -> DataFrame:
+    return labelled.select(*(name for name in _EXPORT_TYPES if name in labelled.columns))
 
 
-def _named_extras(settings: SignalSettings) -> list[str]:
-    return [name for name in settings.model_inputs if name not in (*_OWN_INPUTS, ALL_EXTRAS)]
-
-
-def with_extra_inputs(settings: SignalSettings, labelled: DataFrame) -> SignalSettings:
-    """The settings with each input that names a further export column replaced by its column in ``labelled``."""
-    own = [name for name in settings.model_inputs if name in _OWN_INPUTS]
-    extras = _extras_in(labelled) if ALL_EXTRAS in settings.model_inputs else map(extra_column, _named_extras(settings))
-    return replace(settings, model_inputs=(*own, *extras))
-
-
-def _label_exports(bar_files: DataFrame, settings: SignalSettings) -> Series:
-    """Each file as one labelled series in line order. Further columns are kept if any is a model input.
-
-    A row needs a number under every input that is named. With ``ALL_EXTRAS`` it also needs one in every
-    further column in which its file has any.
-    """
-    uses_extras = not set(settings.model_inputs) <= set(_OWN_INPUTS)
-    headers = bar_exports.extra_headers(bar_files) if uses_extras else []
-    headers = [header for header in headers if header not in ("label", *FEATURES)]
-    if unknown := set(_named_extras(settings)) - set(headers):
-        raise SettingsError(f"Unknown model inputs: {', '.join(sorted(unknown))}.")
-    bars = materialize(bar_exports.exported_bars(bar_files, headers))
-    if bars.isEmpty():
-        raise NoUsableInput(f"No bar file has rows under the columns {', '.join(bar_exports.REQUIRED_HEADERS)}.")
-
-    series = Series.of(bars, ["bar_file_id"], ["line_no"])
-    needs = [all_present(*FEATURES, "bar_time", "k", "d"), F.isnotnull("open_price") | ~F.col("has_open")]
-    has_number = {name: parse_number(F.col(name)).isNotNull() for name in _extras_in(bars)}
-    needs += [has_number[extra_column(header)] for header in _named_extras(settings)]
-    if ALL_EXTRAS in settings.model_inputs and has_number:
-        series = series.with_totals(**{f"any_{name}": F.bool_or(found) for name, found in has_number.items()})
-        needs += [found | ~F.col(f"any_{name}") for name, found in has_number.items()]
-    return label_and_split(with_features(series).where(reduce(and_, needs)), settings)
+def _as_saved(labelled: DataFrame) -> DataFrame:
+    return labelled.withColumn("extras", F.to_json("extras")) if "extras" in labelled.columns else labelled
 
 
 def run_signal_study(bar_files: DataFrame, folder: str, settings: SignalSettings = SignalSettings()) -> DataFrame:
@@ -90,26 +60,23 @@ def run_signal_study(bar_files: DataFrame, folder: str, settings: SignalSettings
     A file is one series in line order. Publishes ``labelled_features``, ``test_report`` and
     ``skipped_files``.
     """
-    series = _label_exports(bar_files, settings)
-    extras = _extras_in(series.rows())
-    typed = {name: parse_number(F.col(name)) for name in extras} | {f"text_{name}": F.col(name) for name in extras}
-    predicted = classifier.predict_per_series(series.with_columns(typed), with_extra_inputs(settings, series.rows()))
-    as_exported = [F.col(f"text_{name}").alias(name) for name in extras]
-    labelled = materialize(predicted.select(*_EXPORT_TYPES, "prediction", *as_exported))
+    predicted = predict_per_series(label_exports(bar_files, settings), input_values(settings), settings.boosting)
+    labelled = materialize(_export_columns(predicted))
     Output(bar_files.sparkSession, folder).publish(
-        labelled_features=labelled,
+        labelled_features=_as_saved(labelled),
         test_report=_test_report(labelled, "bar_file_id", "symbol"),
-        skipped_files=bar_exports.skipped_exports(bar_files, _named_extras(settings)),
+        skipped_files=skipped_exports(bar_files, named_extras(settings)),
     )
     return labelled
 
 
 def saved_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled table that a study of chart exports saved, with its extra columns as numbers where they are."""
-    saved, types = Output(spark, folder), _EXPORT_TYPES | {"prediction": "int"}
+    """The labelled table that a study of chart exports saved, with its ``extras`` as a map again."""
+    saved = Output(spark, folder)
     names = saved.read_untyped("labelled_features").columns
-    labelled = saved.read("labelled_features", ", ".join(f"`{name}` {types.get(name, 'string')}" for name in names))
-    return labelled.withColumns({name: parse_number(F.col(name)) for name in _extras_in(labelled)})
+    labelled = saved.read("labelled_features", ", ".join(f"{name} {_EXPORT_TYPES[name]}" for name in names))
+    extras = F.from_json("extras", "map<string, string>", {"mode": "FAILFAST"})
+    return labelled.withColumn("extras", extras) if "extras" in names else labelled
 
 
 def run_input_study(bar_files: DataFrame, folder: str, settings: SignalSettings = WITH_ALL_EXTRAS) -> DataFrame:
@@ -117,33 +84,30 @@ def run_input_study(bar_files: DataFrame, folder: str, settings: SignalSettings
 
     Publishes ``labelled_features`` and ``skipped_files``, and the review in the subfolder ``inputs``.
     """
-    labelled = _label_exports(bar_files, settings).rows()
     Output(bar_files.sparkSession, folder).publish(
-        labelled_features=labelled.select(*_EXPORT_TYPES, *_extras_in(labelled)),
-        skipped_files=bar_exports.skipped_exports(bar_files, _named_extras(settings)),
+        labelled_features=_as_saved(_export_columns(label_exports(bar_files, settings).rows())),
+        skipped_files=skipped_exports(bar_files, named_extras(settings)),
     )
     return run_input_review(saved_exports(bar_files.sparkSession, folder), f"{folder}/inputs", settings)
 
 
 def run_input_review(labelled: DataFrame, folder: str, settings: SignalSettings = SignalSettings()) -> DataFrame:
-    """Fit a model per file of a saved table, and say what each input holds and contributes on the training rows.
+    """Fit a model per file of a saved table, and say what each of its inputs holds and contributes on the fitted rows.
 
     Publishes ``inputs`` and ``test_report``.
     """
-    settings = with_extra_inputs(settings, labelled)
-    inputs, file = list(settings.model_inputs), ["bar_file_id", "symbol"]
-    rows = materialize(labelled.select(*file, "line_no", "label", "is_test", *inputs))
-    predicted = materialize(classifier.predict_per_series(Series.of(rows, ["bar_file_id"], ["line_no"]), settings))
-    values = predicted.where(~F.col("is_test")).select("*", F.posexplode(F.array(*inputs)).alias("input_no", "value"))
+    file, n_own = ["bar_file_id", "symbol"], len(export_inputs.own_inputs(settings))
+    arrays = [input_values(settings).alias("inputs"), export_inputs.input_names(settings).alias("names")]
+    rows = with_input_places(materialize(labelled), settings)
+    rows = rows.select(*file, "line_no", "label", "is_test", *gap_columns(rows), *arrays)
+    series = Series.of(rows, ["bar_file_id"], ["line_no"])
+    predicted = materialize(predict_per_series(series, F.col("inputs"), settings.boosting))
+    values = predicted.where("is_fitted").select("*", F.posexplode("inputs").alias("input_no", "value"))
+    name, is_extra = F.get("names", "input_no").alias("input_name"), (F.col("input_no") >= n_own).alias("is_extra")
     correlation = F.try_divide(F.covar_pop("value", "label"), deviation("value") * deviation("label"))
     summary = (
         values.where(F.isnotnull("value"))
-        .groupBy(
-            "bar_file_id",
-            F.get(F.lit([header_of(name) for name in inputs]), "input_no").alias("input_name"),
-            "symbol",
-            F.get(F.lit([name.startswith(EXTRA) for name in inputs]), "input_no").alias("is_extra"),
-        )
+        .groupBy("bar_file_id", name, "symbol", is_extra)
         .agg(
             F.count("*").alias("train_rows"),
             F.avg("value").alias("mean_value"),
@@ -155,11 +119,32 @@ def run_input_review(labelled: DataFrame, folder: str, settings: SignalSettings
     return output.publish_and_reload(inputs=summary, test_report=_test_report(predicted, *file))
 
 
+def run_export_review(labelled: DataFrame, folder: str, settings: SignalSettings = SignalSettings()) -> DataFrame:
+    """Explore a saved table of exports in the subfolder ``exploration``, and review a pooled model in ``review``.
+
+    Each file is explored on its own, as ``<symbol> #<file id>``. Of the further inputs, the pooled model takes those
+    that all files have, as ``extra_volume`` and so on.
+    """
+    labelled = with_input_places(materialize(labelled), settings)
+    by_file = labelled.withColumn("symbol", F.concat_ws(" #", "symbol", "bar_file_id"))
+    run_feature_exploration(by_file, f"{folder}/exploration", order_by="line_no")
+    shared = export_inputs.shared_extras(labelled) if export_inputs.uses_extras(settings) else []
+    extras = {_extra_column(name): parse_number(F.col("extras")[F.lit(name)]) for name in shared}
+    pooled = replace(settings, model_inputs=(*export_inputs.own_inputs(settings), *extras))
+    return run_model_review(labelled.withColumns(extras) if extras else labelled, f"{folder}/review", pooled)
+
+
+def _extra_column(header: str) -> str:
+    """A column name for a further header, in which what Spark would take for syntax is escaped."""
+    return "extra_" + re.sub(r"[.`%]", lambda found: f"%{ord(found[0]):x}", header)
+
+
 def run_symbol_models(deliveries: DataFrame, folder: str, settings: SignalSettings = SignalSettings()) -> DataFrame:
     """Fit a classifier per symbol of the feed and predict all its rows. Publishes ``test_report``."""
-    labelled = labelled_series(deliveries, settings).select("bar_time", "label", "is_test", *settings.model_inputs)
-    predicted = classifier.predict_per_series(labelled, settings).where(F.isnotnull("prediction"))
-    predicted = materialize(predicted.select(*BAR_KEYS, "label", "is_test", "prediction"))
+    labelled = labelled_series(deliveries, settings)
+    labelled = labelled.select("bar_time", "label", "is_test", *gap_columns(labelled.rows()), *settings.model_inputs)
+    predicted = predict_per_series(labelled, F.array(*settings.model_inputs), settings.boosting)
+    predicted = materialize(predicted.select(*BAR_KEYS, "label", "is_test", "prediction").dropna(subset="prediction"))
     Output(deliveries.sparkSession, folder).publish(test_report=_test_report(predicted, "symbol"))
     return predicted
 
@@ -176,13 +161,14 @@ def save_labelled_features(
     return output.publish_and_reload(labelled_features=labelled_table(deliveries, settings))
 
 
-def run_feature_exploration(labelled: DataFrame, folder: str) -> DataFrame:
+def run_feature_exploration(labelled: DataFrame, folder: str, order_by: str = "bar_time") -> DataFrame:
     """Explore a saved labelled table and sum it up per symbol.
 
     Publishes ``z_scores``, ``box_statistics``, ``correlations`` and ``stationarity``.
     """
-    labelled = materialize(labelled.select(*BAR_KEYS, "close_price", *exploration.CORRELATED_VARIABLES))
-    series = Series.of(labelled, ["symbol"], ["bar_time"])
+    columns = dict.fromkeys([*BAR_KEYS, order_by, "close_price", *exploration.CORRELATED_VARIABLES])
+    labelled = materialize(labelled.select(*columns))
+    series = Series.of(labelled, ["symbol"], [order_by])
     tables = {
         "z_scores": labelled.select(*BAR_KEYS, "close_price", "z_score_200", is_oversold().alias("is_oversold")),
         "box_statistics": exploration.box_statistics(series),
@@ -219,8 +205,8 @@ def fit_and_test(
     labelled: DataFrame, settings: SignalSettings = SignalSettings()
 ) -> tuple[SignalModel | None, DataFrame]:
     """Fit one model on the training rows of all symbols, and give it with its scores for the test rows."""
-    rows = materialize(labelled.select(*BAR_KEYS, "label", "is_test", *settings.model_inputs))
-    model = classifier.fit(rows.where(~F.col("is_test")), settings)
+    rows = materialize(labelled.select(*BAR_KEYS, "label", "is_test", *gap_columns(labelled), *settings.model_inputs))
+    model = classifier.fit(rows.where(is_fitted(rows)), settings)
     scored = classifier.score(rows.where("is_test"), model)
     return model, scored.select(*BAR_KEYS, "label", *PROBABILITIES, "prediction")
 

@@ -1,5 +1,6 @@
 """Further columns of chart exports are kept, and can be learned from."""
 
+import json
 from datetime import timedelta
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from evenkeel.operators.rows import small_table
 from evenkeel.plans import models
-from evenkeel.settings import MODEL_INPUTS, Boosting, SignalSettings
+from evenkeel.settings import MODEL_INPUTS, Boosting, SignalSettings, Windows
 from evenkeel.sources.tables import SCHEMAS
 from evenkeel.studies import signals
 from tests import plain_reader
@@ -49,16 +50,14 @@ def exports(spark):
 def test_study_trains_on_a_named_column_and_its_review_agrees(spark, exports, tmp_path):
     settings = SignalSettings(boosting=BRIEF, model_inputs=("k", "volume"))
     labelled = signals.run_signal_study(exports, tmp_path, settings)
-    assert labelled.count() == labelled.where("prediction = label AND extra_volume = 5000 + label").count() == 301
+    assert labelled.count() == labelled.where("prediction = label AND extras.volume = 5000 + label").count() == 301
     assert {(row["symbol"], row["missing_columns"]) for row in saved_csv(tmp_path, "skipped_files")} == {
         ("s1", "volume"),
         ("s2", "volume"),
     }
-    saved = signals.saved_exports(spark, tmp_path)
-    signals.run_model_review(saved, tmp_path / "review", signals.with_extra_inputs(settings, saved))
-    assert grouped(
-        saved_csv(tmp_path / "review", "importances"), "importance_rank"
-    )["1"][0]["feature"] == "extra_volume"
+    signals.run_export_review(signals.saved_exports(spark, tmp_path), tmp_path, settings)
+    ranked = grouped(saved_csv(tmp_path / "review", "importances"), "importance_rank")
+    assert ranked["1"][0]["feature"] == "extra_volume"
 
 
 def test_every_numeric_column_becomes_an_input_of_its_own_file(exports, tmp_path, request):
@@ -72,11 +71,37 @@ def test_every_numeric_column_becomes_an_input_of_its_own_file(exports, tmp_path
     measures = ("is_extra", "label_corr", "importance")
     assert [found["s0", "volume"][name] for name in measures] == pytest.approx([True, 1, 1])
     assert [found["s2", "d"][name] for name in measures] == [False, None, 0]
-    assert {row["extra_note"] for row in saved_csv(tmp_path, "labelled_features")} == {"", "hi"}
+    saved = {(row["symbol"], row["line_no"]): row["extras"] for row in saved_csv(tmp_path, "labelled_features")}
+    assert json.loads(saved["s1", "300"]) == {"note": "hi", "r.s.i `%": "49", "symbol": "299"}
+    assert (json.loads(saved["s0", "300"]).keys(), saved["s2", "300"]) == ({"volume"}, "{}")
     request.getfixturevalue("tiny_groups")
     assert_same(signals.run_input_study(exports, tmp_path, settings), result)
 
 
+def test_any_number_of_files_may_each_have_an_indicator_of_their_own(spark, tmp_path):
+    # Made up: in each file, an indicator that no other has gives the label away.
+    closes = [100 * 1.06 ** abs(day % 20 - 10) * (1 + day % 3 / 999) for day in range(44)]
+    cells = zip(range(44), closes, labels_of(closes))
+    body = "".join(f"\n{START + timedelta(days=day)},200,90,{close},9,8,50,50,{label}" for day, close, label in cells)
+    rows = [(no, f"s{no}", f"s{no}.csv", f"{HEADER},Indicator {no}{body}".encode()) for no in range(1500)]
+    settings = SignalSettings(boosting=Boosting(rounds=1), model_inputs=("k", "*"), windows=Windows(3, 2, 2, 2, 1))
+    result = signals.run_input_study(small_table(spark, rows, SCHEMAS["bar_files"]), tmp_path, settings)
+    assert sorted(result.select("bar_file_id", "input_name", "train_rows", "importance").collect()) == [
+        (no, name, 32, importance) for no in range(1500) for name, importance in ((f"indicator {no}", 1), ("k", 0))
+    ]
+    assert signals.saved_exports(spark, tmp_path).selectExpr("max(size(extras))").first()[0] == 1
+
+
+def test_review_keeps_exports_of_one_symbol_apart_and_pools_only_shared_inputs(spark, exports, tmp_path):
+    settings = SignalSettings(boosting=Boosting(rounds=1), model_inputs=("k", "*"))
+    signals.run_signal_study(exports.selectExpr("* EXCEPT (symbol)", "'same' AS symbol"), tmp_path, settings)
+    signals.run_export_review(signals.saved_exports(spark, tmp_path), tmp_path, settings)
+    tests = grouped(saved_csv(tmp_path / "exploration", "stationarity"), "symbol")
+    assert tests.keys() == {"same #0", "same #1", "same #2"}
+    assert_same(*([row | {"symbol": ""} for row in tests[name]] for name in ("same #0", "same #2")))
+    assert [row["feature"] for row in saved_csv(tmp_path / "review", "importances")] == ["k"]
+
+
 def test_report_describes_the_saved_training_rows(spark, data_dir, tmp_path):
     result = grouped(rows_of(models.extra_input_study(spark, data_dir, str(tmp_path))), "bar_file_id")
     training = grouped(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.operators.rows import small_table
-from evenkeel.runtime import materialize, scratch_folder, shared_folder
+from evenkeel.runtime import materialize, scratch_folder, set_aside, shared_folder
 from evenkeel.sources import stored_table
 from evenkeel.sources.outputs import Output
 from evenkeel.sources.storage import Storage
@@ -122,7 +122,7 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
 def test_size_estimates_stay_short_in_a_loop_of_joins(spark):
     rows = spark.range(3)
     for _ in range(8):
-        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+        rows = set_aside(rows.join(rows, "id").join(rows, "id"))
     assert len(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= 100
     assert sorted(rows.collect()) == [(0,), (1,), (2,)]
 
