@@ -1,13 +1,13 @@
-"""One master sheet of any size, read in splits by many tasks under the same rules as a small one."""
+"""Master sheets of any size, read in splits by many tasks under the same rules as small ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel.errors import NoUsableInput
 from evenkeel.functions.delimited import HEADER_SEARCH_LINES, alias_position, decode
-from evenkeel.runtime import broadcast_if_small, materialize, scratch_folder
+from evenkeel.runtime import Lookup, broadcast_if_small, materialize, scratch_folder, set_aside
 from evenkeel.sources import reports
 from evenkeel.sources.delimited import cell, find_header, split_cells
 from evenkeel.sources.storage import Storage
@@ -29,38 +29,57 @@ def _only_file(spark: SparkSession, path: str) -> str:
     return copy
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every decoded ``line`` with its ``line_no``. One row per split tells the encoding and the lines before it."""
-    place = [F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("position")]
-    raw = materialize(spark.read.text(path).select("value", *place))
-    splits = raw.groupBy("split").agg(
+def _numbered_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every decoded ``line`` with its ``file_id`` and ``line_no``, and each file's ``path``.
+
+    One row per split tells a file's encoding and the lines before that split.
+    """
+    place = ["_metadata.file_path AS path", "_metadata.file_block_start AS split"]
+    raw = text.selectExpr("binary(value) AS content", *place, "monotonically_increasing_id() AS position")
+    raw = set_aside(raw.withColumn("file_id", F.xxhash64("path")))
+    splits = raw.groupBy("file_id", "path", "split").agg(
         F.count("*").alias("n_lines"),
         F.min("position").alias("first_position"),
-        F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
+        F.bool_and(F.is_valid_utf8(F.col("content").cast("string"))).alias("is_utf8"),
     )
-    in_order = Window.orderBy("split")
-    is_utf8 = F.bool_and("is_utf8").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    splits = splits.select(
+    splits, file = materialize(splits), Window.partitionBy("file_id")
+    shifts = splits.select(
+        "file_id",
         "split",
-        (F.sum("n_lines").over(in_order) - F.col("n_lines") - F.col("first_position")).alias("shift"),
-        F.when(is_utf8, "utf-8").otherwise("latin-1").alias("charset"),
+        (F.sum("n_lines").over(file.orderBy("split")) - F.col("n_lines") - F.col("first_position")).alias("shift"),
+        F.when(F.bool_and("is_utf8").over(file), "utf-8").otherwise("latin-1").alias("charset"),
     )
-    return raw.join(broadcast_if_small(splits), "split").select(
+    lines = raw.join(broadcast_if_small(shifts), ["file_id", "split"]).select(
+        "file_id",
         (F.col("position") + F.col("shift")).alias("line_no"),
-        decode(F.col("value").cast("binary"), F.col("charset")).alias("line"),
+        decode(F.col("content"), F.col("charset")).alias("line"),
     )
+    return lines, splits.select("file_id", "path").distinct()
 
 
-def _layout(lines: DataFrame) -> Row:
-    """What the opening lines say about the header, the delimiter and the roles of the columns."""
+def _layouts(lines: DataFrame, files: DataFrame) -> Lookup:
+    """What each sheet's opening lines say about the header, the delimiter and the roles of the columns."""
     opening = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"].alias("lines")
-    sheet = lines.where(F.col("line_no") < HEADER_SEARCH_LINES).agg(opening).withColumn("layout", F.lit(reports.MASTER))
+    sheets = lines.where(F.col("line_no") < HEADER_SEARCH_LINES).groupBy("file_id").agg(opening).join(files, "file_id")
+    sheets = sheets.withColumns({"layout": F.lit(reports.MASTER), "file_name": F.col("path")})
     found = [
         reports.columns_found(),
         F.size("column_names").alias("n_columns"),
         alias_position(F.col("column_names"), PORTFOLIO_ALIASES).alias("portfolio_column"),
     ]
-    return reports.with_roles(find_header(sheet)).select("*", *found).drop("lines", "column_names").first()
+    layouts = reports.with_roles(find_header(sheets)).select("*", *found).drop("lines", "column_names")
+    return Lookup(layouts, ["file_id"])
+
+
+def _judged(lines: DataFrame, layouts: Lookup, owner: Column, decimal_mark: str) -> DataFrame:
+    records = split_cells(layouts.join(lines, ["line_no"]).where("line_no > header_line"))
+    return reports.judge_cells(records.withColumn("portfolio_id", owner.try_cast("bigint")), decimal_mark)
+
+
+def records_of_sheets(text: DataFrame, portfolio_id: Column, decimal_mark: str = ",") -> DataFrame:
+    """The judged records of any number of sheets, from ``spark.read.text``. ``portfolio_id`` may use their ``path``."""
+    lines, files = _numbered_lines(text)
+    return _judged(lines, _layouts(lines, files), portfolio_id, decimal_mark)
 
 
 def sheet_records(
@@ -71,15 +90,13 @@ def sheet_records(
     All trades belong to ``portfolio_id``. Without one, each line must name its portfolio by number.
     A missing file or column is an error.
     """
-    lines = _numbered_lines(spark, _only_file(spark, path))
-    layout = _layout(lines)
-    lacks_portfolio = portfolio_id is None and layout.portfolio_column is None
-    if layout.status != "ok" or lacks_portfolio:
+    lines, files = _numbered_lines(spark.read.text(_only_file(spark, path)))
+    layouts = _layouts(lines, files)
+    layout = layouts.table.first()
+    if layout is None:
+        raise NoUsableInput(f"{path} has no lines.")
+    if layout.status != "ok" or (portfolio_id is None and layout.portfolio_column is None):
         role = "portfolio" if layout.status == "ok" else layout.status.removeprefix("no_")
         raise NoUsableInput(f"{path} has no {role} column. Its columns are: {layout.columns_found}.")
-
-    constants = {name: F.lit(value) for name, value in layout.asDict().items()}
-    constants |= {"file_id": F.xxhash64(F.lit(path)), "file_name": F.lit(path)}
-    records = split_cells(lines.where(F.col("line_no") > layout.header_line).withColumns(constants))
     owner = cell(F.col("portfolio_column")) if portfolio_id is None else F.lit(portfolio_id)
-    return reports.judge_cells(records.withColumn("portfolio_id", owner.try_cast("bigint")), decimal_mark)
+    return _judged(lines, layouts, owner, decimal_mark)

@@ -2,43 +2,42 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.errors import CheckFailed
-from evenkeel.runtime import materialize, spread
-from evenkeel.sources.large_sheets import sheet_records
+from evenkeel.runtime import materialize
+from evenkeel.sources.large_sheets import records_of_sheets
 from evenkeel.sources.raw_files import as_report_files
 from evenkeel.sources.reports import MASTER, kept_trades, report_trades
+from evenkeel.sources.single_files import PART_ROWS, write_csv_per_key
 from evenkeel.sources.versions import Versions
 
 # A sheet of more bytes than this is read back in splits instead of in one piece, with the same result.
-WHOLE_SHEET_BYTES = 256 << 20
+WHOLE_SHEET_BYTES = 64 << 20
 
 SHEET_DIALECT = {
-    "header": True,
     "sep": ";",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": 0,
 }
 
 _TRADE = ("portfolio_id", "strategy", "opened_at", "pnl")
 
 
-def compile_master_sheets(trades: DataFrame, folder: str, whole_sheet_bytes: int = WHOLE_SHEET_BYTES) -> DataFrame:
+def compile_master_sheets(
+    trades: DataFrame, folder: str, whole_sheet_bytes: int = WHOLE_SHEET_BYTES, part_rows: int = PART_ROWS
+) -> DataFrame:
     """Write exactly one master sheet per portfolio, however large, and return the trades as read back from them.
 
-    All tasks format the cells. The task that owns a sheet only streams them into its file, in no set order.
-    The sheets replace the ones compiled earlier only once every trade has come back unchanged.
+    A sheet lists its trades in time order. One of more than ``part_rows`` trades is joined from parts that many
+    tasks write. The sheets replace the ones compiled earlier only once every trade has come back unchanged.
     """
     trades = materialize(trades.select(*_TRADE))
     with Versions(trades.sparkSession, folder).writing("sheets") as version:
-        path, cells = f"{version.path}/sheets", spread(_sheet_cells(trades), "portfolio_id")
-        cells.write.options(**SHEET_DIALECT).partitionBy("portfolio_id").csv(path)
+        path, order = f"{version.path}/sheets", ["Abertura", "Estratégia", "Resultado"]
+        write_csv_per_key(_sheet_cells(trades), "portfolio_id", order, path, part_rows, **SHEET_DIALECT)
         read_back = materialize(_read_sheets(trades.sparkSession, path, whole_sheet_bytes))
         _check_unchanged(trades, read_back)
     return read_back
@@ -59,10 +58,11 @@ def _read_sheets(spark: SparkSession, path: str, whole_sheet_bytes: int) -> Data
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     portfolio_id = F.regexp_extract("path", r"/portfolio_id=([^/]+)/[^/]+\z", 1).try_cast("bigint")
     is_large = F.col("length") > whole_sheet_bytes
-    ledgers = [report_trades(as_report_files(raw.where(~is_large), portfolio_id, F.lit(MASTER)))]
-    for (owner,) in raw.where(is_large).select(portfolio_id).collect():
-        ledgers.append(kept_trades(sheet_records(spark, f"{path}/portfolio_id={owner}", owner)))
-    return reduce(DataFrame.union, (ledger.select(*_TRADE) for ledger in ledgers))
+    ledger = report_trades(as_report_files(raw.where(~is_large), portfolio_id, F.lit(MASTER))).select(*_TRADE)
+    if not raw.where(is_large).count():
+        return ledger
+    large = spark.read.text(path, recursiveFileLookup=True).where(F.col("_metadata.file_size") > whole_sheet_bytes)
+    return ledger.union(kept_trades(records_of_sheets(large, portfolio_id)).select(*_TRADE))
 
 
 def _check_unchanged(written: DataFrame, read_back: DataFrame) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from evenkeel.errors import NoUsableInput
 from evenkeel.operators.rows import small_table
 from evenkeel.runtime import broadcast_if_small, materialize, scratch_folder
+from evenkeel.sources.listing import Tree
 from evenkeel.sources.reports import FOLDER, MASTER
 from evenkeel.sources.storage import Storage
 
@@ -25,9 +26,21 @@ def _path_part(position_from_end: int) -> Column:
 def read_raw(spark: SparkSession, pattern: str, recursive: bool = False) -> DataFrame:
     """``path``, ``modificationTime`` and ``content`` of a file, or of the files in a folder.
 
-    Spark passes over empty files and names that start with a dot or an underscore. Such a file has no content
-    here, except for a CSV file with an underscore, which is read from a copy in the shared folder.
+    Tasks do both the listing and the reading. An empty file has no content, and neither has one whose name starts
+    with a dot, or with an underscore unless it is a CSV file.
     """
+    tree = Tree.at(spark, pattern)
+    if tree is None:
+        return _read_through_hadoop(spark, pattern, recursive)
+    files = tree.files(spark, recursive)
+    if not files.count():
+        raise NoUsableInput(f"There are no files at {pattern}.")
+    has_data = (F.col("size") > 0) & _path_part(1).rlike(r"(?s)\A(?:[^._]|_.*\.csv\z)")
+    return tree.with_content(files, has_data).select(*_RAW_COLUMNS)
+
+
+def _read_through_hadoop(spark: SparkSession, pattern: str, recursive: bool) -> DataFrame:
+    """The same rows from a store that only Spark's own readers can open. Names that they hide are read from copies."""
     storage = Storage(spark, pattern)
     sizes = dict(storage.file_sizes(pattern, recursive))
     if not sizes:

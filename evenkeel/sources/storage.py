@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +24,17 @@ class Storage:
         """The path with its file system and from the root."""
         return self._files.makeQualified(self._path(path)).toString()
 
+    def real_url(self, path: str) -> str:
+        """Where an existing path leads, past mount tables, as a URL that other libraries can open."""
+        return self._files.resolvePath(self._path(path)).toUri().toASCIIString()
+
+    def expression_for(self, pattern: str) -> str | None:
+        """The regular expression for the pattern of one name, or None if its brackets or braces are left open."""
+        try:
+            return self._hadoop.GlobPattern.compile(pattern).pattern()
+        except Py4JJavaError:
+            return None
+
     def names(self, folder: str) -> list[str]:
         """What lies directly in a folder, which need not exist."""
         entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
@@ -40,6 +52,10 @@ class Storage:
 
         return walk(self._files.globStatus(self._path(pattern)) or [], enter=True)
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._files.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
@@ -55,3 +71,11 @@ class Storage:
         """Copy a file, also to another file system."""
         there = self._path(target).getFileSystem(self._settings)
         self._hadoop.FileUtil.copy(self._files, self._path(path), there, self._path(target), False, self._settings)
+
+    def join(self, target: str, opening: bytes, parts: Iterable[str]) -> None:
+        """Write a new file of ``opening`` followed by the bytes of ``parts``, which may lie on another file system."""
+        with closing(self._files.create(self._path(target), False)) as whole:
+            whole.write(opening)
+            for part in map(self._path, parts):
+                with closing(part.getFileSystem(self._settings).open(part)) as stream:
+                    stream.transferTo(whole)

@@ -222,11 +222,11 @@ def test_compiled_sheets_read_back_unchanged(spark, data_dir, tmp_path):
     assert {plain_reader.outcome(sheet, record) for sheet in sheets for record in sheet["records"]} == {"kept"}
 
 
-@pytest.mark.parametrize("whole_sheet_bytes", [500, 10**6])
-def test_portfolio_of_any_size_gives_one_sheet_that_reads_back_whole(spark, tmp_path, tiny_groups, whole_sheet_bytes):
+@pytest.mark.parametrize(("whole_sheet_bytes", "part_rows"), [(500, 10), (100, 2), (10**6, 10**6)])
+def test_portfolio_of_any_size_gives_one_sheet_that_reads_back_whole(spark, tmp_path, whole_sheet_bytes, part_rows):
     rows = [(1 + no // 90, f"s{no % 7}", datetime(2024, 1, 2), Decimal("-0.0001")) for no in range(93)]
     trades = small_table(spark, rows, TRADE).repartition(5)
-    assert_same(compile_master_sheets(trades, tmp_path, whole_sheet_bytes), trades)
+    assert_same(compile_master_sheets(trades, tmp_path, whole_sheet_bytes, part_rows), trades)
     (sheet,) = tmp_path.glob("*/sheets/portfolio_id=1/*.csv")
     assert report_trades(raw_files.read_master_sheet(spark, str(sheet))).count() == 90
 
