@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,22 @@ from evenkeel.operators.rows import latest, small_table
 from evenkeel.runtime import broadcast_rows
 from evenkeel.sources.versions import Versions
 
-# A partition that so many loads have added to is written out whole, which bounds what a read has to merge.
+# A partition that so many loads have added to has its small files merged, which bounds what a read has to open.
 LOADS_PER_SNAPSHOT = 32
+# Older files stay out of that merge as long as each is so many times as large as all later ones together.
+SIZE_RATIO = 4
+
+# A table in buckets starts with so many. They are split once they hold more than so many bytes on average.
 KEY_BUCKETS = 16
+BUCKET_BYTES = 32 << 20
+# Up to so many wanted values are handed to Parquet, which then skips the other pages of the sorted files.
+PUSHED_VALUES = 1_000
 
 _LOAD, _SNAPSHOT = "load-", "snapshot"
 # Each version holds this list of the versions that have live files, by partition.
 _CONTENTS = "partitions.json"
+# And this note of how many buckets there are, and about how many bytes in them.
+_SIZES = "sizes.json"
 
 
 def month_of(column: str) -> Column:
@@ -28,25 +38,36 @@ def month_of(column: str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def bucket_of(column: str) -> Column:
-    return F.pmod(F.hash(column), F.lit(KEY_BUCKETS))
+@dataclass(frozen=True)
+class Buckets:
+    """Partitions by the hash of one key column, of which there are the more the larger the table is."""
+
+    column: str
+
+
+@dataclass(frozen=True)
+class _State:
+    contents: dict[str, list[str]]
+    n_buckets: int = KEY_BUCKETS
+    n_bytes: int = 0
 
 
 class StoredTable:
     """Each load writes only the rows it changes, and a read keeps the newest row per key.
 
-    ``partition`` is a whole number that follows from the keys, such as ``month_of`` or ``bucket_of`` one of
-    them. Reads that are given rows ``like`` those they look for open only the partitions of those rows.
+    ``partition`` is a whole number that follows from the keys, such as ``month_of`` one of them, or ``Buckets``.
+    Reads that are given rows ``like`` those they look for open only the partitions of those rows. Buckets keep
+    their size as a table grows, so what such a read costs depends on the keys that it asks for alone.
 
     A load is recorded under its id in the same step that makes its rows visible, so replaying it
     changes nothing and stopping in the middle of it loses nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], partition: Column):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], partition: Column | Buckets):
         self.spark = spark
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
-        self._partition = partition.alias("part")
+        self._partition = partition
         self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
         self._versions = Versions(spark, folder)
 
@@ -62,12 +83,16 @@ class StoredTable:
 
         ``like`` is read twice, so materialize it first if it is costly.
         """
-        contents = self._contents()
+        state = self._state()
+        contents = state.contents
         if like is not None and contents:
-            sizes = dict(like.groupBy(self._partition).count().collect())
+            sizes = dict(like.groupBy(self._part(state).alias("part")).count().collect())
             contents = {name: contents[name] for name in (f"part={part}" for part in sizes) if name in contents}
         rows = self._scan(self._folders(contents))
         if like is not None and contents:
+            if state.n_buckets > KEY_BUCKETS and sum(sizes.values()) <= PUSHED_VALUES:
+                key = F.col(self._partition.column)
+                rows = rows.where(key.isNull() | key.isin([value for (value,) in like.select(key).dropna().collect()]))
             match = F.struct(*(on or self.keys))
             wanted = like.select(match.alias("_wanted"))
             wanted = F.broadcast(wanted) if sum(sizes.values()) <= broadcast_rows(self.spark) else wanted
@@ -84,11 +109,11 @@ class StoredTable:
         """Apply a load with at most one row per key, unless it has been applied before."""
         if self.has(load_id):
             return
-        contents = self._write(_LOAD + load_id, rows, delete_where, self._contents())
-        n_loads = {part: sum(_LOAD in version for version in versions) for part, versions in contents.items()}
-        if crowded := {part: versions for part, versions in contents.items() if n_loads[part] >= LOADS_PER_SNAPSHOT}:
-            others = {part: versions for part, versions in contents.items() if part not in crowded}
-            self._write(_SNAPSHOT, self._merged(self._scan(self._folders(crowded)), crowded), False, others)
+        state = self._write(_LOAD + load_id, rows, delete_where, self._state())
+        if isinstance(self._partition, Buckets) and state.n_bytes > state.n_buckets * BUCKET_BYTES:
+            self._split_buckets(state)
+        else:
+            self._merge_small_files(state)
 
     def newer(self, rows: DataFrame, version: str) -> DataFrame:
         """Those of the materialized ``rows`` that are new, or whose ``version`` is above that of the stored row."""
@@ -98,14 +123,45 @@ class StoredTable:
 
     def obsolete_paths(self) -> list[str]:
         """Data that a snapshot has replaced, which a retention job may remove."""
-        live, names = set(self._folders(self._contents())), self._versions.storage.names
+        live, names = set(self._folders(self._state().contents)), self._versions.storage.names
         written = (f"{version.path}/rows" for version in self._versions.finished())
         folders = (f"{rows}/{name}" for rows in written for name in names(rows) if name.startswith("part="))
         return [folder for folder in folders if folder not in live]
 
-    def _contents(self) -> dict[str, list[str]]:
-        newest = self._versions.newest()
-        return json.loads(self._versions.storage.read_text(f"{newest.path}/{_CONTENTS}")) if newest else {}
+    def _split_buckets(self, state: _State) -> None:
+        """Write the table anew in buckets that are half full. It has to double before that happens again."""
+        rows = self._merged(self._scan(self._folders(state.contents)), state.contents)
+        self._write(_SNAPSHOT, rows, False, _State({}, n_buckets=2 * state.n_bytes // BUCKET_BYTES))
+
+    def _merge_small_files(self, state: _State) -> None:
+        """In the partitions that many loads have added to, merge the files that are small beside the older ones."""
+        merged, kept, n_bytes = {}, dict(state.contents), state.n_bytes
+        for part, versions in state.contents.items():
+            if sum(_LOAD in version for version in versions) >= LOADS_PER_SNAPSHOT:
+                sizes = [self._versions.storage.size(folder) for folder in self._folders({part: versions})]
+                is_small = [size < SIZE_RATIO * sum(sizes[at + 1 :]) for at, size in enumerate(sizes[:-2])]
+                first = [*is_small, True].index(True)
+                merged[part], kept[part], n_bytes = versions[first:], versions[:first], n_bytes - sum(sizes[first:])
+        if merged:
+            # A deletion has to be remembered for as long as an older file may hold the row.
+            with_older = [part.removeprefix("part=") for part in merged if kept[part]]
+            rows = latest(self._scan(self._folders(merged)), self.keys, "_version")
+            rows = rows.where(~F.col("_deleted") | self._part(state).cast("string").isin(with_older))
+            kept = {part: versions for part, versions in kept.items() if versions}
+            self._write(_SNAPSHOT, rows, F.col("_deleted"), replace(state, contents=kept, n_bytes=n_bytes))
+
+    def _part(self, state: _State) -> Column:
+        if isinstance(self._partition, Buckets):
+            return F.pmod(F.hash(self._partition.column), F.lit(state.n_buckets))
+        return self._partition
+
+    def _state(self) -> _State:
+        newest, storage = self._versions.newest(), self._versions.storage
+        if newest is None:
+            return _State({})
+        sizes = f"{newest.path}/{_SIZES}"
+        sizes = json.loads(storage.read_text(sizes)) if storage.exists(sizes) else {}
+        return _State(json.loads(storage.read_text(f"{newest.path}/{_CONTENTS}")), **sizes)
 
     def _folders(self, contents: dict[str, list[str]]) -> list[str]:
         return [f"{self._versions.folder}/{version}/rows/{part}" for part in contents for version in contents[part]]
@@ -120,14 +176,16 @@ class StoredTable:
             rows = latest(rows, self.keys, "_version")
         return rows.where(~F.col("_deleted")).select(*self.columns)
 
-    def _write(self, tag: str, rows: DataFrame, deleted: Column | bool, kept: dict) -> dict[str, list[str]]:
+    def _write(self, tag: str, rows: DataFrame, deleted: Column | bool, kept: _State) -> _State:
         storage = self._versions.storage
         with self._versions.writing(tag) as version:
             stamps = [F.lit(version.number).cast("long").alias("_version"), F.lit(deleted).alias("_deleted")]
             # Rebalancing gives a small partition one file, and shares a large one among tasks.
-            placed = rows.select(*self.columns, *stamps, self._partition).hint("rebalance", "part")
-            placed.write.partitionBy("part").parquet(f"{version.path}/rows")
+            placed = rows.select(*self.columns, *stamps, self._part(kept).alias("part")).hint("rebalance", "part")
+            placed.sortWithinPartitions("part", *self.keys).write.partitionBy("part").parquet(f"{version.path}/rows")
             parts = (name for name in storage.names(f"{version.path}/rows") if name.startswith("part="))
-            contents = kept | {part: [*kept.get(part, []), version.name] for part in parts}
+            contents = kept.contents | {part: [*kept.contents.get(part, []), version.name] for part in parts}
+            sizes = {"n_buckets": kept.n_buckets, "n_bytes": kept.n_bytes + storage.size(f"{version.path}/rows")}
             storage.write_text(f"{version.path}/{_CONTENTS}", json.dumps(contents))
-        return contents
+            storage.write_text(f"{version.path}/{_SIZES}", json.dumps(sizes))
+        return _State(contents, **sizes)

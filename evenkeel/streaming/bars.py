@@ -28,7 +28,7 @@ from evenkeel.operators.labels import LABELLED_COLUMNS, PROBABILITIES, with_labe
 from evenkeel.operators.series import Series
 from evenkeel.runtime import Lookup, materialize, run_together
 from evenkeel.settings import SIGNAL_CONFIDENCE, Barriers, SignalSettings, Windows
-from evenkeel.sources.stored_table import StoredTable, bucket_of, month_of
+from evenkeel.sources.stored_table import Buckets, StoredTable, month_of
 from evenkeel.sources.tables import SCHEMAS
 
 _BAR = "symbol string, bar_time timestamp_ntz, bar_id bigint"
@@ -96,7 +96,7 @@ class _WindowedBars(_BarTable):
     ):
         super().__init__(spark, folder, f"{_doubles(values)}, {derived}")
         schema = "symbol string, month date, n_bars bigint"
-        self.months = StoredTable(spark, f"{folder}/months", schema, _MONTH_KEYS, bucket_of("symbol"))
+        self.months = StoredTable(spark, f"{folder}/months", schema, _MONTH_KEYS, Buckets("symbol"))
         self._inputs = [*BAR_KEYS, "bar_id", *values]
         self._span, self._looks_ahead, self._counts = span, looks_ahead, F.expr(counts)
 

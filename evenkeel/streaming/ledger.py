@@ -12,7 +12,7 @@ from evenkeel.operators import equity
 from evenkeel.operators.ledger import DAY_KEYS, DailyResults, dated_trades
 from evenkeel.runtime import broadcast_if_small, materialize, run_together
 from evenkeel.sources import reports
-from evenkeel.sources.stored_table import StoredTable, bucket_of, month_of
+from evenkeel.sources.stored_table import Buckets, StoredTable, month_of
 from evenkeel.sources.tables import SCHEMAS
 
 _DAY = "portfolio_id bigint, strategy string, trade_day date"
@@ -76,8 +76,8 @@ class EquityMonitor:
             portfolio_id bigint, last_day date, equity double, n_trades bigint,
             current_drawdown double, max_drawdown double, linearity_r2 double"""
         # A curve is redone from all its days, so they are kept together by portfolio and not by month.
-        self.days = DailyLedger(spark, folder, bucket_of("portfolio_id"))
-        self.status = StoredTable(spark, f"{folder}/status", schema, ["portfolio_id"], bucket_of("portfolio_id"))
+        self.days = DailyLedger(spark, folder, Buckets("portfolio_id"))
+        self.status = StoredTable(spark, f"{folder}/status", schema, ["portfolio_id"], Buckets("portfolio_id"))
         self.weights = weights
 
     def apply(self, load_id: str, trades: DataFrame) -> None:
@@ -102,9 +102,9 @@ class ReportLedger:
         schema = """
             portfolio_id bigint, layout string, report_name string, file_id bigint, file_name string,
             status string, columns_found string, n_lines int"""
-        self.exports = StoredTable(spark, f"{folder}/exports", schema, reports.REPORT_KEYS, bucket_of("portfolio_id"))
+        self.exports = StoredTable(spark, f"{folder}/exports", schema, reports.REPORT_KEYS, Buckets("portfolio_id"))
         keys = ["file_id", "line_no"]
-        self.trades = StoredTable(spark, f"{folder}/trades", reports.LEDGER_SCHEMA, keys, bucket_of("file_id"))
+        self.trades = StoredTable(spark, f"{folder}/trades", reports.LEDGER_SCHEMA, keys, Buckets("file_id"))
 
     def apply(self, load_id: str, files: DataFrame) -> None:
         # Exports are recorded last, so a retry after a stop still sees which files were replaced.

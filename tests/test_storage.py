@@ -14,7 +14,7 @@ from evenkeel.runtime import materialize, scratch_folder, set_aside, shared_fold
 from evenkeel.sources import stored_table
 from evenkeel.sources.outputs import Output
 from evenkeel.sources.storage import Storage
-from evenkeel.sources.stored_table import StoredTable
+from evenkeel.sources.stored_table import Buckets, StoredTable
 from tests.awkward_tables import CLOCK_CHANGE, NAMES
 from tests.support import assert_same
 
@@ -94,6 +94,37 @@ def test_reads_and_snapshots_keep_to_the_partitions_concerned(spark, tmp_path, m
     assert sorted(Path(file).parent.name for file in found.inputFiles()) == ["part=0", "part=2"]
 
 
+def test_small_loads_merge_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "LOADS_PER_SNAPSHOT", 3)
+    table = StoredTable(spark, tmp_path, "key int, value int", ["key"], F.lit(0))
+    table.commit("large", spark.range(20_000).selectExpr("int(id) AS key", "hash(id) AS value"))
+    table.commit("a", entries(spark, {1: None, 2: 5}), F.isnull("value"))
+    table.commit("b", entries(spark, {2: 6}))
+    assert sorted(Path(path).parents[1].name[8:] for path in table.obsolete_paths()) == ["load-a", "load-b"]
+    assert table.read().count() == 19_999
+    assert dict(table.read(like=entries(spark, {1: 0, 2: 0})).collect()) == {2: 6}
+
+
+def test_buckets_split_so_that_a_few_keys_read_a_small_share(spark, tmp_path, monkeypatch):
+    def reopen():
+        return StoredTable(spark, tmp_path, "owner long, day long, value long", ["owner", "day"], Buckets("owner"))
+
+    def bytes_of(rows):
+        return sum(Path(file.removeprefix("file://")).stat().st_size for file in rows.inputFiles())
+
+    monkeypatch.setattr(stored_table, "BUCKET_BYTES", 20_000)
+    columns = ["nullif(id div 50, 7) AS owner", "id % 50 AS day", "xxhash64(id) AS value"]
+    history = spark.range(500_000).selectExpr(*columns)
+    reopen().commit("history", history)
+    batch = materialize(history.where("day = 3 AND coalesce(owner, 7) % 200 = 7").withColumn("value", F.col("day")))
+    reopen().commit("today", batch)
+    touched, everything = reopen().read(like=batch, on=["owner"]), reopen().read()
+    assert tuple(touched.selectExpr("count(*)", "count_if(value = 3)").first()) == (50 * 50, 50)
+    assert everything.count() == 500_000
+    assert bytes_of(touched) < 0.15 * bytes_of(everything)
+    assert "In(owner" in touched._jdf.queryExecution().executedPlan().toString()
+
+
 def test_folder_is_listed_again_only_after_another_writer(spark, tmp_path, monkeypatch):
     one, other = open_table(spark, tmp_path), open_table(spark, tmp_path)
     one.commit("a", entries(spark, {1: 1}))
