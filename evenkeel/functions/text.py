@@ -10,6 +10,8 @@ from evenkeel.functions.numeric import AMOUNT, finite
 # Accounting text: the number within it, and the brackets that mark a loss.
 AMOUNT_NUMBER = r"[-+]?\d*\.?\d+"
 LOSS_BRACKETS = r"\([^()]*\)"
+# The last dot or comma, if exactly one or two digits follow it.
+LIKELY_DECIMAL_MARK = r"([.,])\d\d?(?!\d)[^.,]*+\z"
 
 # Trade dates: day first or ISO, with an optional time, in the years 1678 to 2261.
 YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
@@ -35,6 +37,11 @@ def parse_amount(text: Column, decimal_mark: str = ",") -> Column:
     return F.when(text.contains("(") & text.rlike(LOSS_BRACKETS), -number).otherwise(number)
 
 
+def likely_decimal_mark(text: Column) -> Column:
+    """The decimal mark that an amount suggests, as ``1,234.5`` and ``(8,00)`` do. ``1.234`` suggests none."""
+    return F.nullif(F.regexp_extract(text, LIKELY_DECIMAL_MARK, 1), F.lit(""))
+
+
 def parse_trade_time(text: Column) -> Column:
     """A day-first or ISO date with an optional time. ``03/04/2022`` is always 3 April."""
     text = F.trim(text)

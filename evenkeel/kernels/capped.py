@@ -34,12 +34,14 @@ def equal_weights(n_strategies: int, limits: Limits) -> np.ndarray:
 
 def best_weights(moments: Moments, limits: Limits) -> np.ndarray:
     """Weights within ``limits`` that score no worse than equal weights or the steepest strategies."""
-    equal, options = equal_weights(moments.n_strategies, limits), []
-    if moments.n_strategies * limits.max_share > 1 + 1e-9:
-        options.append(fill_best_first(moments.slopes, limits.max_share))
-        for shares in _optima(moments, equal / limits.budget, limits):
-            options += [_snapped(shares, limits.max_share), shares]
-    return min([equal, *[np.minimum(shares * limits.budget, limits.cap) for shares in options]], key=moments.score)
+    equal, free = equal_weights(moments.n_strategies, limits), limits.above_floor(moments.n_strategies)
+    if free is None or moments.n_strategies * free.max_share <= 1 + 1e-9:
+        return equal
+    options = [fill_best_first(moments.slopes, free.max_share)]
+    for shares in _optima(moments, free, limits.floor):
+        options += [_snapped(shares, free.max_share), shares]
+    options = [np.minimum(limits.floor + shares * free.budget, limits.cap) for shares in options]
+    return min([equal, *options], key=moments.score)
 
 
 def fill_best_first(values: np.ndarray, cap: float) -> np.ndarray:
@@ -49,17 +51,23 @@ def fill_best_first(values: np.ndarray, cap: float) -> np.ndarray:
     return shares
 
 
-def _optima(moments: Moments, equal: np.ndarray, limits: Limits) -> list[np.ndarray]:
-    """The minimum without penalties, or else the minima of the regions that carry them."""
-    cap, guard = limits.max_share, SLOPE_GUARD / limits.budget
-    slopes, rises = (_with_margin(values) for values in (moments.slopes, moments.rises))
-    start = _inner_point(slopes, rises, equal, cap)
+def _optima(moments: Moments, free: Limits, floor: float) -> list[np.ndarray]:
+    """In shares of the ``free`` budget, the minimum without penalties, or else those of the regions that carry them."""
+    cap, guard = free.max_share, SLOPE_GUARD / free.budget
+    equal = equal_weights(moments.n_strategies, free) / free.budget
+    # Shares add up to 1, so what all floors earn together can be counted as part of every strategy.
+    scatter, slopes, rises = (
+        values + values.sum(axis=-1, keepdims=True) * (floor / free.budget)
+        for values in (moments.scatter, moments.slopes, moments.rises)
+    )
+    sloping, rising = _with_margin(slopes), _with_margin(rises)
+    start = _inner_point(sloping, rising, equal, cap)
     if start is not None:
-        return [_minimise(moments.scatter, moments.slopes, guard, np.array([slopes, rises]), start, cap)]
-    optima = [_minimise(moments.scatter, 0 * equal, 1.0, np.empty((0, len(equal))), equal, cap)]
-    start = _inner_point(slopes, slopes, equal, cap)
+        return [_minimise(scatter, slopes, guard, np.array([sloping, rising]), start, cap)]
+    optima = [_minimise(scatter, 0 * equal, 1.0, np.empty((0, len(equal))), equal, cap)]
+    start = _inner_point(sloping, sloping, equal, cap)
     if start is not None:
-        optima.append(_minimise(moments.scatter, moments.slopes, guard, slopes[None], start, cap))
+        optima.append(_minimise(scatter, slopes, guard, sloping[None], start, cap))
     return optima
 
 

@@ -28,7 +28,20 @@ def mean_and_deviation(values: np.ndarray, span: int) -> tuple[np.ndarray, np.nd
             gap = lag(values, length) - mean
             mean, squares = mean + gap / (length + 1), squares + gap * gap * (length / (length + 1))
             length += 1
-    return mean, np.sqrt(squares / (span - 1))
+    return mean, np.sqrt(squares / max(span - 1, 1))
+
+
+def average(values: np.ndarray, span: int) -> np.ndarray:
+    return mean_and_deviation(values, span)[0]
+
+
+def extreme(of_two: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
+    """The ``np.maximum`` or ``np.minimum`` of the ``span`` values that end at each position."""
+    length = 1
+    while length < span:
+        step = min(length, span - length)
+        values, length = of_two(values, lag(values, step)), length + step
+    return values
 
 
 def trailing_lines(changes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

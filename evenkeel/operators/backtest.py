@@ -1,4 +1,4 @@
-"""Following buy signals with one position at a time, in an account per model and symbol.
+"""Following buy signals with one position at a time, in any number of accounts.
 
 Which signal is taken depends on the trade before it, but a trade blocks at most one horizon of signals. A long
 account is therefore cut into pieces, each is played from every signal at which it could be entered, and a short
@@ -7,6 +7,7 @@ walk over the pieces' summaries picks the plays that connect.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -20,28 +21,27 @@ from evenkeel.operators.labels import with_labels
 from evenkeel.operators.rows import map_groups, per_group
 from evenkeel.operators.series import Series
 from evenkeel.runtime import group_rows, materialize
-from evenkeel.settings import Backtest
+from evenkeel.settings import Account, Backtest, Barriers
 
 ACCOUNT_KEYS = ["model_name", "symbol"]
 
 
-def _offers(scores: DataFrame, closes: Series, settings: Backtest) -> DataFrame:
+def _growth(entry_close: Column, exit_close: Column, account: Account) -> Column:
+    """What becomes of a unit of capital that buys and sells at these closes, with slippage and fees both ways."""
+    sold = exit_close * (1 - account.slippage) * (1 - account.fees)
+    return sold / (entry_close * (1 + account.slippage) * (1 + account.fees))
+
+
+def _offers(labelled: DataFrame, keys: Sequence[str], clock: str, account: Account) -> DataFrame:
     """The trade that each confident signal would open. One that has not ended has no label, exit or return."""
-    bars = with_labels(closes.where(F.col("close_price") > 0), settings.barriers).rows()
-    sold = F.col("exit_close") * (1 - settings.slippage) * (1 - settings.fees)
-    bought = F.col("close_price") * (1 + settings.slippage) * (1 + settings.fees)
-    return (
-        scores.where(F.col("prob_profit") > settings.confidence)
-        .join(bars, list(BAR_KEYS))
-        .select(
-            *ACCOUNT_KEYS,
-            F.col("bar_time").alias("entry_time"),
-            F.col("close_price").alias("entry_close"),
-            F.col("settled_time").alias("exit_time"),
-            "exit_close",
-            F.when(F.isnotnull("settled_time"), F.col("label")).alias("label"),
-            (sold / bought - 1).alias("net_return"),
-        )
+    return labelled.where(F.col("prob_profit") > account.confidence).select(
+        *keys,
+        F.col(clock).alias("entry_time"),
+        F.col("close_price").alias("entry_close"),
+        F.col("settled_time").alias("exit_time"),
+        "exit_close",
+        F.when(F.isnotnull("settled_time"), F.col("label")).alias("label"),
+        (_growth(F.col("close_price"), F.col("exit_close"), account) - 1).alias("net_return"),
     )
 
 
@@ -55,8 +55,8 @@ def _play(horizon: int, piece: pa.Table) -> pa.Table:
         while successors[taken[-1]] < len(piece):
             taken.append(successors[taken[-1]])
         trades = piece.take(taken).append_column("start", [np.full(len(taken), first + start)])
-        growth = pa.array(np.cumprod(1 + trades["net_return"].to_numpy()), from_pandas=True)
-        plays.append(trades.append_column("growth", growth))
+        growth = pa.array(np.cumprod([1, *(1 + trades["net_return"].to_numpy())]), from_pandas=True)
+        plays.append(trades.append_column("growth_before", growth[:-1]).append_column("growth", growth[1:]))
     return pa.concat_tables(plays)
 
 
@@ -76,26 +76,72 @@ def backtest_trades(scores: DataFrame, closes: Series, settings: Backtest = Back
     A signal buys with all capital at its bar's close if it comes after the last trade's exit, and sells at the
     close that touches a barrier or ends the horizon. Closes of 0 or less, and signals without a bar, are ignored.
     """
-    offers, horizon = materialize(_offers(scores, closes, settings)), settings.barriers.horizon
+    bars = with_labels(closes.where(F.col("close_price") > 0), settings.barriers).rows()
+    offers = _offers(scores.join(bars, list(BAR_KEYS)), ACCOUNT_KEYS, "bar_time", settings)
+    return _follow(offers, ACCOUNT_KEYS, settings, settings.barriers.horizon).drop("stake")
+
+
+def series_trades(bars: Series, account: Account = Account(), barriers: Barriers = Barriers()) -> DataFrame:
+    """Like ``backtest_trades``, with an account for each series of positive closes that has its own ``prob_profit``.
+
+    Times are values of the one column that orders the series. A trade's ``stake`` is the capital before it.
+    """
+    (clock,) = bars.order_by
+    offers = _offers(with_labels(bars, barriers, clock).rows(), bars.keys, clock, account)
+    return _follow(offers, list(bars.keys), account, barriers.horizon)
+
+
+def capital_curves(bars: Series, trades: DataFrame, account: Account = Account()) -> DataFrame:
+    """Add to the bars of ``series_trades`` the account's ``position`` and ``equity``, and the ``hold_equity``.
+
+    A position is ``buy`` at an entry, ``sell`` at an exit, ``hold`` between them and otherwise ``cash``. An open
+    trade is valued as if it were sold at the bar's close, after costs, and so is a holding bought at the first bar.
+    """
+    (clock,), close, trade = bars.order_by, F.col("close_price"), F.col("trade")
+    details = F.struct("entry_time", "exit_time", "entry_close", "stake", "capital").alias("opened")
+    opened = trades.select(*bars.keys, F.col("entry_time").alias(clock), details)
+    marked = Series.of(materialize(bars.rows().join(opened, [*bars.keys, clock], "left")), bars.keys, [clock])
+    marked = marked.highest_before(earlier="opened").with_totals(first_close=F.min_by(close, clock))
+    position = (
+        F.when(F.isnotnull("opened"), "buy")
+        .when(trade.isNull() | (trade["exit_time"] < F.col(clock)), "cash")
+        .when(trade["exit_time"] == F.col(clock), "sell")
+        .otherwise("hold")
+    )
+    in_cash = F.coalesce(trade["capital"], F.lit(account.capital))
+    invested = trade["stake"] * _growth(trade["entry_close"], close, account)
+    latest = marked.rows().withColumn("trade", F.coalesce("opened", "earlier"))
+    return latest.select(
+        *bars.rows().columns,
+        position.alias("position"),
+        F.when(position == "cash", in_cash).otherwise(invested).alias("equity"),
+        (account.capital * _growth(F.col("first_close"), close, account)).alias("hold_equity"),
+    )
+
+
+def _follow(offers: DataFrame, keys: list[str], account: Account, horizon: int) -> DataFrame:
+    """The offers that each account takes, with its capital before them as ``stake`` and its ``capital`` after."""
+    offers = materialize(offers)
 
     def find_next(signals: DataFrame, window: WindowSpec) -> DataFrame:
         later = (F.lead("entry_time", step).over(window) for step in range(1, horizon + 1))
         blocked = sum(F.when(time <= F.coalesce("exit_time", time), 1).otherwise(0) for time in later)
         return signals.withColumn("next_no", F.col("row_no") + blocked + 1)
 
-    size = max(group_rows(scores.sparkSession), horizon + 1)
-    signals = Series.of(offers, ACCOUNT_KEYS, ["entry_time"]).numbered().sliding(find_next, after=horizon).rows()
+    size = max(group_rows(offers.sparkSession), horizon + 1)
+    signals = Series.of(offers, keys, ["entry_time"]).numbered().sliding(find_next, after=horizon).rows()
     pieces = signals.withColumn("piece", F.expr(f"row_no div {size}"))
-    schema = StructType(pieces.schema.fields + StructType.fromDDL("start bigint, growth double").fields)
-    plays = materialize(map_groups(pieces, [*ACCOUNT_KEYS, "piece"], partial(_play, horizon), schema))
+    schema = StructType([*pieces.schema, *StructType.fromDDL("start bigint, growth_before double, growth double")])
+    plays = materialize(map_groups(pieces, [*keys, "piece"], partial(_play, horizon), schema))
 
-    is_long, play = F.col("n_rows") > size, [*ACCOUNT_KEYS, "start"]
+    is_long, play = F.col("n_rows") > size, [*keys, "start"]
     ends = [F.max("next_no").alias("next_no"), F.max_by("growth", "row_no").alias("growth")]
     summaries = plays.where(is_long).groupBy(play).agg(*ends)
-    connected = per_group(summaries, ACCOUNT_KEYS, _connect, "start bigint, earlier_growth double")
+    connected = per_group(summaries, keys, _connect, "start bigint, earlier_growth double")
     whole = plays.where(~is_long).withColumn("earlier_growth", F.lit(1.0))
-    capital = (settings.capital * F.col("earlier_growth") * F.col("growth")).alias("capital")
-    return whole.unionByName(plays.where(is_long).join(connected, play)).select(*offers.columns, capital)
+    at_start = account.capital * F.col("earlier_growth")
+    money = [(at_start * F.col("growth_before")).alias("stake"), (at_start * F.col("growth")).alias("capital")]
+    return whole.unionByName(plays.where(is_long).join(connected, play)).select(*offers.columns, *money)
 
 
 def account_totals(trades: DataFrame, settings: Backtest = Backtest()) -> DataFrame:

@@ -35,11 +35,12 @@ def _label(to_profit: Column, to_touch: Column) -> Column:
     return F.when(to_touch.isNull(), TIMEOUT).when(to_profit == to_touch, PROFIT).otherwise(LOSS)
 
 
-def with_labels(closes: Series, barriers: Barriers = Barriers()) -> Series:
+def with_labels(closes: Series, barriers: Barriers = Barriers(), clock: str = "bar_time") -> Series:
     """Label each bar by the barrier that its next closes reach first. Highs and lows play no part.
 
     Besides ``label`` this adds ``bars_to_touch``, ``horizon_complete``, and the ``settled_time`` and
-    ``exit_close`` of the bar that decides the label, which are null while it is still open.
+    ``exit_close`` of the bar that decides the label, which are null while it is still open. That time is
+    read from the column ``clock``.
     """
     horizon = barriers.horizon
 
@@ -48,7 +49,7 @@ def with_labels(closes: Series, barriers: Barriers = Barriers()) -> Series:
         deciding_bar = F.coalesce(to_touch, F.lit(horizon))
         ahead = {
             "next_closes": _ahead("close_price", window, horizon),
-            "next_times": _ahead("bar_time", window, horizon),
+            "next_times": _ahead(clock, window, horizon),
         }
         outcome = {
             "label": _label(to_profit, to_touch),

@@ -23,8 +23,8 @@ def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return DailyResults.unbroken(trading_days(read_table(spark, data_dir, "trades"))).histories()
 
 
-def _intake(spark: SparkSession, data_dir: str) -> Intake:
-    return Intake.of_files(read_table(spark, data_dir, "report_files"))
+def _intake(spark: SparkSession, data_dir: str, decimal_mark: str = ",") -> Intake:
+    return Intake.of_files(read_table(spark, data_dir, "report_files"), decimal_mark)
 
 
 def _weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +56,20 @@ def four_objective_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.risk_fronts(_histories(spark, data_dir), _LIMITS)
 
 
-def capped_allocation_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def capped_allocation_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, decimal_mark: str = ","
+) -> DataFrame:
     """From raw trade reports to saved capped weights for every portfolio."""
     folder = output_dir or scratch_folder(spark, "capped-study")
-    return allocations.run_capped_study(_intake(spark, data_dir), folder, _LIMITS)
+    return allocations.run_capped_study(_intake(spark, data_dir, decimal_mark), folder, _LIMITS)
 
 
-def lot_allocation_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lot_allocation_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, decimal_mark: str = ","
+) -> DataFrame:
     """From raw trade reports to each portfolio's front, with its straightest solution saved as whole lots."""
-    return allocations.run_lot_study(_intake(spark, data_dir), output_dir or scratch_folder(spark, "lot-study"))
+    folder = output_dir or scratch_folder(spark, "lot-study")
+    return allocations.run_lot_study(_intake(spark, data_dir, decimal_mark), folder)
 
 
 def saved_allocation_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,10 +100,12 @@ def frontier_review_report(spark: SparkSession, data_dir: str, output_dir: str |
     return allocations.run_frontier_review(read_table(spark, data_dir, "report_files"), f"{folder}/saved", folder)
 
 
-def study_runner(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def study_runner(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings_file: str | None = None
+) -> DataFrame:
     """A restart drill: run the three studies, stop after the first, resume, and count what was saved."""
     folder = output_dir or scratch_folder(spark, "studies")
-    jobs = runner.load_jobs(list(runner.STUDIES), None, data_dir, folder)
+    jobs = runner.load_jobs(["signal", "capped", "lots"], settings_file, data_dir, folder)
     with closing(runner.run_jobs(spark, jobs, f"{folder}/progress")) as interrupted:
         next(interrupted)
     return runner.summarise(spark, list(runner.run_jobs(spark, jobs, f"{folder}/progress")))

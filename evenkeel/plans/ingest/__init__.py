@@ -12,7 +12,7 @@ from evenkeel.sources import delimited, reports
 from evenkeel.sources.master_sheets import compile_master_sheets
 from evenkeel.sources.outputs import Output
 from evenkeel.sources.tables import read_table
-from evenkeel.studies import ingest
+from evenkeel.studies import ingest, runner
 
 
 def _report_files(spark: SparkSession, data_dir: str, layout: str | None = None) -> DataFrame:
@@ -104,3 +104,10 @@ def ingest_line_accounting(spark: SparkSession, data_dir: str, output_dir: str |
     """Per report file, how many lines are kept, why the others are not, and how many amounts became 0."""
     files = _report_files(spark, data_dir)
     return ingest.run_line_accounting(files, output_dir or scratch_folder(spark, "line-accounts"))
+
+
+def ledger_restatement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings_file: str | None = None
+) -> DataFrame:
+    """Find each report's decimal mark, reload the ledger under it, and show how every strategy's profit changes."""
+    return runner.run_mode(spark, "restate", settings_file, data_dir, output_dir or scratch_folder(spark, "restated"))

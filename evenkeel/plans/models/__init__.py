@@ -9,7 +9,7 @@ from evenkeel.operators.bars import BAR_KEYS, FEATURES
 from evenkeel.operators.labels import labelled_table
 from evenkeel.runtime import scratch_folder
 from evenkeel.sources.tables import read_table
-from evenkeel.studies import signals
+from evenkeel.studies import runner, signals
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,14 @@ def extra_input_study(spark: SparkSession, data_dir: str, output_dir: str | None
     return signals.run_input_study(files, output_dir or scratch_folder(spark, "input-study"))
 
 
+def signal_trading_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings_file: str | None = None
+) -> DataFrame:
+    """A model per chart export and its capital curve on the held-out bars after costs, beside buying and holding."""
+    folder = output_dir or scratch_folder(spark, "trading-study")
+    return runner.run_mode(spark, "trading", settings_file, data_dir, folder).drop("bar_time")
+
+
 def boosted_signal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss, timeout and profit probabilities for the held-out bars, from one model over all symbols."""
     _, scored = signals.fit_and_test(labelled_table(_feed(spark, data_dir)))

@@ -11,13 +11,18 @@ from evenkeel.operators.stationarity import stationarity_tests
 from evenkeel.runtime import scratch_folder
 from evenkeel.settings import MODEL_INPUTS
 from evenkeel.sources.tables import read_table
-from evenkeel.studies import signals
+from evenkeel.studies import charts, signals
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_bars")
 
 
+def daily_chart_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The feed as daily bars with moving averages and a stochastic oscillator, saved as one chart export per symbol."""
+    return charts.run_daily_exports(_feed(spark, data_dir), output_dir or scratch_folder(spark, "daily-exports"))
+
+
 def bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight technical features for every bar: return, stretch, momentum, volatility and range."""
     features = bars.with_features(bars.bar_series(_feed(spark, data_dir)))

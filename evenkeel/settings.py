@@ -21,6 +21,10 @@ MODEL_INPUTS = (
 # As a model input, this stands for every further column of a chart export that holds numbers.
 ALL_EXTRAS = "*"
 
+# The decimal mark of trade reports: a comma, a point, or for each file whichever most of its amounts suggest.
+PER_FILE = "per_file"
+DECIMAL_MARKS = (",", ".", PER_FILE)
+
 # Lots per portfolio, and the largest share of them that one strategy may hold.
 LOT_BUDGET = 21
 MAX_SHARE = 0.2
@@ -112,51 +116,102 @@ class SignalSettings:
 
 
 @dataclass(frozen=True)
-class Backtest:
+class Account:
     """An account's starting ``capital``, what buying and selling each cost as shares, and which signals it follows."""
 
     capital: float = 10_000.0
     fees: float = 0.001
     slippage: float = 0.0005
     confidence: float = SIGNAL_CONFIDENCE
-    barriers: Barriers = Barriers()
 
     def __post_init__(self):
         _require(self.capital > 0, "The starting capital must be positive.")
         _require(0 <= self.fees < 1 and 0 <= self.slippage < 1, "Fees and slippage must be at least 0 and below 1.")
+        _require(0 <= self.confidence <= 1, "The confidence is a probability from 0 to 1.")
+
+
+@dataclass(frozen=True)
+class Backtest(Account):
+    """An account, and the barriers at which it sells."""
+
+    barriers: Barriers = Barriers()
+
+
+@dataclass(frozen=True)
+class TradingSettings(SignalSettings):
+    """A signal study whose test rows are traded. The account sells at the barriers that also give the labels."""
+
+    backtest: Account = Account()
+
+
+@dataclass(frozen=True)
+class Indicators:
+    """How many days a chart export's moving averages span, and its stochastic oscillator and that one's mean."""
+
+    moving_averages: tuple[int, ...] = (9, 20, 200)
+    k_span: int = 14
+    d_span: int = 3
+
+    def __post_init__(self):
+        spans = (*self.moving_averages, self.k_span, self.d_span)
+        _require(all(type(span) is int and span >= 1 for span in spans), "A span is a whole number of days from 1.")
+        _require(len(set(self.moving_averages)) == len(self.moving_averages), "A moving average is listed twice.")
+
+    @property
+    def warm_up(self) -> int:
+        """How many earlier days can influence a day's indicators."""
+        return max((*self.moving_averages, self.k_span + self.d_span - 1)) - 1
 
 
 @dataclass(frozen=True)
 class Limits:
-    """Weights add up to ``budget``, and none is negative or above ``max_share`` of it."""
+    """Weights add up to ``budget``, and each lies between ``min_share`` and ``max_share`` of it."""
 
     budget: float = 25.0
     max_share: float = MAX_SHARE
+    min_share: float = 0.0
 
     def __post_init__(self):
         _require(self.budget > 0, "The budget must be positive.")
         _require(0 < self.max_share <= 1, "The largest share must be above 0 and at most 1.")
+        _require(0 <= self.min_share <= self.max_share, "The smallest share must lie between 0 and the largest.")
 
     @property
     def cap(self) -> float:
         return self.budget * self.max_share
 
+    @property
+    def floor(self) -> float:
+        return self.budget * self.min_share
+
     def allow(self, n_strategies: int) -> bool:
-        """Whether so many strategies can take the whole budget without breaking the cap."""
-        return n_strategies * self.max_share >= 1 - 1e-12
+        """Whether so many strategies can take exactly the budget within their bounds."""
+        return n_strategies * self.max_share >= 1 - 1e-12 and n_strategies * self.min_share <= 1 + 1e-12
+
+    def above_floor(self, n_strategies: int) -> Limits | None:
+        """The limits on what is left to hand out once every strategy has its floor, unless nothing is."""
+        free = 1 - n_strategies * self.min_share
+        return Limits(self.budget * free, min((self.max_share - self.min_share) / free, 1.0)) if free > 1e-9 else None
 
 
 @dataclass(frozen=True)
 class Search:
-    """Size of an evolutionary search."""
+    """Size of an evolutionary search, the chance that a child blends two parents, and that a weight of it mutates.
+
+    Without a ``mutation_rate``, one weight mutates on average.
+    """
 
     population: int = 100
     generations: int = 200
     seed: int = 42
+    crossover_rate: float = 0.9
+    mutation_rate: float | None = None
 
     def __post_init__(self):
         _require(self.population >= 2, "The population must hold at least two allocations.")
         _require(self.generations >= 0, "The number of generations cannot be negative.")
+        rates = (self.crossover_rate, self.mutation_rate or 0)
+        _require(0 <= min(rates) and max(rates) <= 1, "Crossover and mutation rates are chances from 0 to 1.")
 
 
 @dataclass(frozen=True)

@@ -56,11 +56,15 @@ class Output:
         self._format = file_format
         self._versions = Versions(spark, folder)
 
-    def publish(self, **tables: DataFrame) -> None:
-        """Save the tables side by side, creating the folder and replacing the earlier output."""
+    def publish(self, **tables: DataFrame | Callable[[str], None]) -> None:
+        """Save the tables side by side, creating the folder and replacing the earlier output.
+
+        A table with a layout of its own is given as the function that writes it to a path.
+        """
         write = _WRITERS[self._format]
+        writers = {name: rows if callable(rows) else partial(write, rows) for name, rows in tables.items()}
         with self._versions.writing(self._format) as run:
-            run_together(self.spark, [partial(write, rows, f"{run.path}/{name}") for name, rows in tables.items()])
+            run_together(self.spark, [partial(writer, f"{run.path}/{name}") for name, writer in writers.items()])
         self._versions.storage.write_text(f"{self._versions.folder}/{POINTER}", f"{run.name}\n")
 
     def current(self) -> Version | None:
@@ -78,8 +82,9 @@ class Output:
         return _READERS[current.tag](self.spark, f"{current.path}/{name}", schema)
 
     def read_untyped(self, name: str) -> DataFrame:
-        """One CSV table of the newest finished run as text, under whatever names its header has."""
-        return self.spark.read.options(**CSV_DIALECT, multiLine=True).csv(f"{self._required_run().path}/{name}")
+        """One table of the newest finished run under whatever names it has. The columns of a CSV table are text."""
+        current = self._required_run()
+        return self.spark.read.load(f"{current.path}/{name}", current.tag, **CSV_DIALECT, multiLine=True)
 
     def publish_and_reload(self, **tables: DataFrame) -> DataFrame:
         """Publish the tables and return the first as read from storage."""

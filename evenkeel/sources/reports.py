@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.delimited import alias_position
 from evenkeel.functions.numeric import AMOUNT, money_or_zero
-from evenkeel.functions.text import parse_amount, parse_trade_time
+from evenkeel.functions.text import likely_decimal_mark, parse_amount, parse_trade_time
 from evenkeel.operators.rows import computed_once
-from evenkeel.runtime import broadcast_if_small
+from evenkeel.runtime import broadcast_if_small, lookup_join, materialize
+from evenkeel.settings import PER_FILE
 from evenkeel.sources.delimited import cell, sniff, split_records
 
 MASTER, FOLDER = "master", "folder"
@@ -91,7 +92,11 @@ def with_roles(sniffed: DataFrame) -> DataFrame:
 
 
 def judge_records(files: DataFrame, decimal_mark: str = ",") -> DataFrame:
-    """Every record of every file, typed, with its ``outcome``. Only dropped records keep their text."""
+    """Every record of every file, typed, with its ``outcome``. Only dropped records keep their whole ``line``.
+
+    The ``amount`` is the ``amount_text`` under the ``decimal_mark``. With ``PER_FILE``, that is a point in the files
+    where more trades suggest a point than a comma, and a comma in all others.
+    """
     return judge_cells(split_records(resolve_roles(files), "file_id"), decimal_mark)
 
 
@@ -111,25 +116,49 @@ def judge_cells(records: DataFrame, decimal_mark: str = ",") -> DataFrame:
         .when(F.col("portfolio_id").isNull(), NO_PORTFOLIO)
         .otherwise("kept")
     )
-    return computed_once(records, opened_at=parse_trade_time(F.col("date_text"))).select(
+    judged = computed_once(records, opened_at=parse_trade_time(F.col("date_text"))).select(
         "file_id",
         "line_no",
         "portfolio_id",
         "layout",
         "strategy",
         "opened_at",
-        parse_amount(F.col("amount_text"), decimal_mark).alias("amount"),
+        "amount_text",
         "shape",
         outcome.alias("outcome"),
         F.when(outcome != "kept", F.col("line")).alias("line"),
     )
+    is_voted = decimal_mark == PER_FILE
+    marked = _with_voted_marks(judged) if is_voted else judged.withColumn("decimal_mark", F.lit(decimal_mark))
+    by_point, by_comma = (parse_amount(F.col("amount_text"), mark) for mark in ".,")
+    return marked.withColumn("amount", F.when(F.col("decimal_mark") == ".", by_point).otherwise(by_comma))
+
+
+def _with_voted_marks(judged: DataFrame) -> DataFrame:
+    judged, vote = materialize(judged), likely_decimal_mark(F.col("amount_text"))
+    lead = F.count_if(vote == ".") - F.count_if(vote == ",")
+    with_point = judged.where(F.col("outcome") == "kept").groupBy("file_id").agg(lead.alias("lead")).where("lead > 0")
+    marks = with_point.select("file_id", F.lit(".").alias("decimal_mark"))
+    return lookup_join(judged, marks, ["file_id"], ["line_no"], "left").fillna(",", ["decimal_mark"])
 
 
-def kept_trades(records: DataFrame) -> DataFrame:
+def kept_trades(records: DataFrame, *further: str | Column) -> DataFrame:
     """The ledger within judged records. A missing or unreadable amount is 0, and its trade stays."""
     pnl = F.coalesce("amount", F.lit(0)).cast(AMOUNT).alias("pnl")
     kept = records.where(F.col("outcome") == "kept")
-    return kept.select("file_id", "line_no", "portfolio_id", "layout", "strategy", "opened_at", pnl)
+    return kept.select("file_id", "line_no", "portfolio_id", "layout", "strategy", "opened_at", pnl, *further)
+
+
+def restated_trades(records: DataFrame) -> DataFrame:
+    """The ledger within judged records, beside each trade's ``ingested_pnl`` under the usual decimal comma.
+
+    A trade ``is_changed`` if the two differ, and ``is_doubtful`` if it suggests another mark than its file has.
+    """
+    text = F.col("amount_text")
+    ingested = F.coalesce(parse_amount(text), F.lit(0)).cast(AMOUNT).alias("ingested_pnl")
+    is_doubtful = F.coalesce(likely_decimal_mark(text) != F.col("decimal_mark"), F.lit(False)).alias("is_doubtful")
+    trades = kept_trades(records, text, "decimal_mark", ingested, is_doubtful)
+    return trades.withColumn("is_changed", F.col("pnl") != F.col("ingested_pnl"))
 
 
 def dropped_lines(records: DataFrame) -> DataFrame:
@@ -138,9 +167,9 @@ def dropped_lines(records: DataFrame) -> DataFrame:
     return dropped.select("file_id", "line_no", "portfolio_id", F.col("outcome").alias("reason"), "line")
 
 
-def report_trades(files: DataFrame) -> DataFrame:
+def report_trades(files: DataFrame, decimal_mark: str = ",") -> DataFrame:
     """The typed ledger of all current reports."""
-    return kept_trades(judge_records(current_reports(files)))
+    return kept_trades(judge_records(current_reports(files), decimal_mark))
 
 
 def skipped_reports(files: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,36 +50,62 @@ def run_line_accounting(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def daily_results(files: DataFrame) -> DailyResults:
+def daily_results(files: DataFrame, decimal_mark: str = ",") -> DailyResults:
     """Each portfolio's daily results, from its master sheet or else from its folder."""
-    return DailyResults.of_reports(reports.report_trades(files))
+    return Intake.of_files(files, decimal_mark).results
 
 
 @dataclass(frozen=True)
 class Intake:
-    """What an allocation job starts from: daily ``results``, and the tables that tell what was ``left_out`` of them."""
+    """What a job on trade reports starts from: their judged ``records``, and the ``files`` if there were several."""
 
-    results: DailyResults
-    left_out: Callable[[], dict[str, DataFrame]]
+    records: DataFrame
+    files: DataFrame | None = None
 
     @classmethod
-    def of_files(cls, files: DataFrame) -> Intake:
-        """From report files. Left out are ``skipped_files``, and ``portfolios_without_data`` in any of their files."""
-        results = daily_results(files)
-
-        def left_out() -> dict[str, DataFrame]:
-            senders = files.groupBy("portfolio_id").agg(F.count("*").alias("n_files")).dropna()
-            without_data = senders.join(results.calendars, "portfolio_id", "left_anti")
-            return {"skipped_files": reports.skipped_reports(files), "portfolios_without_data": without_data}
-
-        return cls(results, left_out)
+    def of_files(cls, files: DataFrame, decimal_mark: str = ",") -> Intake:
+        """From the newest export of each report."""
+        return cls(reports.judge_records(reports.current_reports(files), decimal_mark), files)
 
     @classmethod
-    def of_sheet(cls, spark: SparkSession, path: str, portfolio_id: int | None = None) -> Intake:
-        """From one master sheet of any size, of a whole desk or of one portfolio. Left out are ``dropped_lines``."""
-        records = materialize(sheet_records(spark, path, portfolio_id))
-        results = DailyResults.of_reports(reports.kept_trades(records))
-        return cls(results, lambda: {"dropped_lines": reports.dropped_lines(records).drop("file_id")})
+    def of_sheet(
+        cls, spark: SparkSession, path: str, portfolio_id: int | None = None, decimal_mark: str = ","
+    ) -> Intake:
+        """From one master sheet of any size, of a whole desk or of one portfolio."""
+        return cls(materialize(sheet_records(spark, path, portfolio_id, decimal_mark)))
+
+    @cached_property
+    def results(self) -> DailyResults:
+        return DailyResults.of_reports(reports.kept_trades(self.records))
+
+    def left_out(self) -> dict[str, DataFrame]:
+        """A sheet's ``dropped_lines``, or else ``skipped_files`` and ``portfolios_without_data`` in any of theirs."""
+        if self.files is None:
+            return {"dropped_lines": reports.dropped_lines(self.records).drop("file_id")}
+        senders = self.files.groupBy("portfolio_id").agg(F.count("*").alias("n_files")).dropna()
+        without_data = senders.join(self.results.calendars, "portfolio_id", "left_anti")
+        return {"skipped_files": reports.skipped_reports(self.files), "portfolios_without_data": without_data}
+
+
+def run_restatement(intake: Intake, folder: str) -> DataFrame:
+    """Load the ledger under the intake's decimal marks, and show how that changes each strategy's profit.
+
+    Publishes ``strategies`` with a row per file and strategy, the restated ``ledger``, and the ``trades_to_check``
+    that changed or suggest another mark than their file's, with their line numbers and raw amounts.
+    """
+    trades = materialize(reports.restated_trades(intake.records))
+    strategies = trades.groupBy("file_id", "strategy", "portfolio_id", "layout", "decimal_mark").agg(
+        F.count("*").alias("n_trades"),
+        F.count_if("is_changed").alias("changed_trades"),
+        F.count_if("is_doubtful").alias("doubtful_trades"),
+        money_sum("ingested_pnl").alias("ingested_pnl"),
+        money_sum("pnl").alias("restated_pnl"),
+    )
+    return Output(trades.sparkSession, folder, "parquet").publish_and_reload(
+        strategies=strategies,
+        ledger=trades.select(reports.kept_trades(intake.records).columns),
+        trades_to_check=trades.where("is_changed OR is_doubtful").withColumnRenamed("pnl", "restated_pnl"),
+    )
 
 
 def trade_totals(trades: DataFrame, *keys: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running the signal, capped and lot studies from one settings file, and resuming after a stop."""
+"""Running studies from one settings file, and resuming after a stop."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from functools import partial
 from importlib import resources
 from itertools import takewhile
 from pathlib import Path
+from types import NoneType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +20,26 @@ from pyspark.sql import functions as F
 from evenkeel.errors import NoUsableInput, SettingsError
 from evenkeel.operators.allocation import INFEASIBLE
 from evenkeel.operators.rows import small_table
-from evenkeel.settings import Limits, LotSettings, SignalSettings
+from evenkeel.settings import DECIMAL_MARKS, Indicators, Limits, LotSettings, SignalSettings, TradingSettings
 from evenkeel.sources import raw_files
 from evenkeel.sources.outputs import Output
 from evenkeel.sources.tables import SCHEMAS
 from evenkeel.sources.versions import Versions
-from evenkeel.studies import allocations, signals
-from evenkeel.studies.ingest import Intake
+from evenkeel.studies import allocations, charts, signals, trading
+from evenkeel.studies.ingest import Intake, run_restatement
 
 log = logging.getLogger(__name__)
 
+REVIEWED_MODES = ("signal", "capped", "lots")
+
 _ALL_DONE = "done"
 
-# What a settings file may hold for each type of setting.
-_TOML_TYPES = {int: (int,), float: (int, float), tuple: (list,)}
+# What a settings file may hold for each type of default, and what that is turned into.
+_NUMBER = ((int, float), float)
+_TOML_TYPES = {int: ((int,), int), float: _NUMBER, NoneType: _NUMBER, tuple: ((list,), tuple)}
 
-Reader = Callable[[SparkSession, str], DataFrame | Intake]
+# A reader takes a session and a path. One of trade reports also takes their ``decimal_mark``.
+Reader = Callable[..., DataFrame | Intake]
 
 
 def _table_reader(name: str) -> Reader:
@@ -42,10 +47,14 @@ def _table_reader(name: str) -> Reader:
 
 
 def _intake_of(read_files: Reader) -> Reader:
-    return lambda spark, path: Intake.of_files(read_files(spark, path))
+    return lambda spark, path, decimal_mark: Intake.of_files(read_files(spark, path), decimal_mark)
 
 
-BAR_READERS = {"table": _table_reader("bar_files"), "chart_exports": raw_files.read_chart_exports}
+BAR_READERS = {
+    "table": _table_reader("bar_files"),
+    "chart_exports": raw_files.read_chart_exports,
+    "daily_exports": charts.read_daily_exports,
+}
 REPORT_READERS = {
     "table": _intake_of(_table_reader("report_files")),
     "master_sheet": partial(Intake.of_sheet, portfolio_id=1),
@@ -60,7 +69,7 @@ class Study:
     """What a mode reads and runs, its main ``table`` with the ``unit`` that this describes, and its ``report``."""
 
     readers: Mapping[str, Reader]
-    settings_type: type
+    settings_type: type | None
     run: Callable
     table: str
     unit: str
@@ -92,18 +101,43 @@ STUDIES = {
         unit="portfolio_id",
         report="straightest_solutions",
     ),
+    "exports": Study(
+        readers={"table": _table_reader("price_bars")},
+        settings_type=Indicators,
+        run=charts.run_daily_exports,
+        table="daily_bars",
+        unit="symbol",
+        report="index",
+    ),
+    "trading": Study(
+        readers=BAR_READERS,
+        settings_type=TradingSettings,
+        run=trading.run_trading_study,
+        table="capital_curves",
+        unit="bar_file_id",
+        report="accounts",
+    ),
+    "restate": Study(
+        readers=REPORT_READERS,
+        settings_type=None,
+        run=run_restatement,
+        table="strategies",
+        unit="file_id",
+        report="strategies",
+    ),
 }
 
 
 @dataclass(frozen=True)
 class Job:
-    """One mode with its paths and settings."""
+    """One mode with its paths and settings. Only a mode that reads trade reports has a ``decimal_mark``."""
 
     mode: str
     input: str
     input_format: str
     output: str
     settings: object
+    decimal_mark: str | None = None
 
     @property
     def study(self) -> Study:
@@ -139,11 +173,15 @@ def load_jobs(modes: Sequence[str], settings_file: str | None, input_dir: str, o
         study, section = STUDIES[mode], dict(sections.get(mode, {}))
         if "input" not in section:
             raise SettingsError(f"The settings name no input for mode {mode}.")
-        input_path = _under(input_dir, section.pop("input"))
-        output_path = _under(output_dir, section.pop("output", mode))
         input_format = section.pop("format", "table")
+        # Daily exports are what another mode saved, so their path counts from where the outputs are.
+        input_path = _under(output_dir if input_format == "daily_exports" else input_dir, section.pop("input"))
+        output_path = _under(output_dir, section.pop("output", mode))
         _refuse_unknown("format", [input_format], study.readers)
-        jobs.append(Job(mode, input_path, input_format, output_path, _build(study.settings_type, section)))
+        mark = str(section.pop("decimal_mark", ",")) if study.readers is REPORT_READERS else None
+        if mark not in (None, *DECIMAL_MARKS):
+            raise SettingsError(f"The decimal mark is one of {', '.join(map(repr, DECIMAL_MARKS))}, not {mark!r}.")
+        jobs.append(Job(mode, input_path, input_format, output_path, _build(study.settings_type, section), mark))
     if len({job.output for job in jobs}) < len(jobs):
         raise SettingsError("Each mode needs an output folder of its own.")
     return jobs
@@ -158,19 +196,30 @@ def _under(folder: str, path: str) -> str:
     return path if path.startswith("/") or ":/" in path else f"{folder}/{path}"
 
 
-def _build(settings_type: type, values: Mapping):
-    defaults = {field.name: field.default for field in fields(settings_type)}
+def _build(settings_type: type | None, values: Mapping):
+    defaults = {field.name: field.default for field in fields(settings_type)} if settings_type else {}
     _refuse_unknown("setting", values, defaults)
 
     def convert(name: str, value):
         default = defaults[name]
         if is_dataclass(default) and isinstance(value, dict):
             return _build(type(default), value)
-        if type(value) not in _TOML_TYPES.get(type(default), ()):
+        accepted, turn = _TOML_TYPES.get(type(default), ((), None))
+        if type(value) not in accepted:
             raise SettingsError(f"Setting {name} takes a value like {default!r}, not {value!r}.")
-        return type(default)(value)
+        return turn(value)
+
+    return settings_type and settings_type(**{name: convert(name, value) for name, value in values.items()})
+
+
+def run_job(spark: SparkSession, job: Job) -> DataFrame:
+    """Run one job, replacing its earlier output, and give its main table."""
+    return job.study.run(_read_input(spark, job), job.output, *([job.settings] if job.settings else []))
+
 
-    return settings_type(**{name: convert(name, value) for name, value in values.items()})
+def run_mode(spark: SparkSession, mode: str, settings_file: str | None, input_dir: str, output_dir: str) -> DataFrame:
+    """``run_job`` for one mode of a settings file."""
+    return run_job(spark, *load_jobs([mode], settings_file, input_dir, output_dir))
 
 
 def run_jobs(spark: SparkSession, jobs: Sequence[Job], progress_folder: str) -> Iterator[Outcome]:
@@ -189,7 +238,7 @@ def run_jobs(spark: SparkSession, jobs: Sequence[Job], progress_folder: str) ->
             continue
         try:
             with progress.writing(job.fingerprint):
-                job.study.run(_read_input(spark, job), job.output, job.settings)
+                run_job(spark, job)
         except NoUsableInput as reason:
             log.warning("Mode %s saved nothing: %s", job.mode, reason)
             yield Outcome(job, "no_input")
@@ -199,9 +248,10 @@ def run_jobs(spark: SparkSession, jobs: Sequence[Job], progress_folder: str) ->
         log.info("All modes have run.")
 
 
-def _read_input(spark: SparkSession, job: Job) -> DataFrame:
+def _read_input(spark: SparkSession, job: Job) -> DataFrame | Intake:
+    options = {"decimal_mark": job.decimal_mark} if job.decimal_mark else {}
     try:
-        return job.study.readers[job.input_format](spark, job.input)
+        return job.study.readers[job.input_format](spark, job.input, **options)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise NoUsableInput(f"{job.input} does not exist.") from error
@@ -210,6 +260,8 @@ def _read_input(spark: SparkSession, job: Job) -> DataFrame:
 
 def review(spark: SparkSession, job: Job) -> DataFrame:
     """Review what a job last saved, publish the findings in its folder under ``review``, and give their main table."""
+    if job.mode not in REVIEWED_MODES:
+        raise SettingsError(f"Mode {job.mode} has no review. Choose from: {', '.join(REVIEWED_MODES)}.")
     if job.mode != "signal":
         return allocations.run_saved_review(_read_input(spark, job), job.output, f"{job.output}/review")
     return signals.run_export_review(signals.saved_exports(spark, job.output), job.output, job.settings)
@@ -217,11 +269,11 @@ def review(spark: SparkSession, job: Job) -> DataFrame:
 
 def summarise(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     """Per mode, the rows and units in its saved output as read back. A mode without input shows zeros."""
-    rows = small_table(spark, [(outcome.job.mode,) for outcome in outcomes], "mode string, unit bigint, status string")
+    rows = small_table(spark, [(outcome.job.mode,) for outcome in outcomes], "mode string, unit string, status string")
     for job in (outcome.job for outcome in outcomes if outcome.path):
         saved = Output(spark, job.output).read_untyped(job.study.table)
         status = F.col("status") if "status" in saved.columns else F.lit(None)
-        rows = rows.union(saved.select(F.lit(job.mode), F.col(job.study.unit).cast("bigint"), status))
+        rows = rows.union(saved.select(F.lit(job.mode), F.col(job.study.unit).cast("string"), status))
     return (
         rows.groupBy("mode", "unit", "status")
         .agg(F.count("unit").alias("n_rows"))

@@ -16,10 +16,11 @@ BAR_NAMES = {"open": "open_price", "high": "high_price", "low": "low_price", "cl
 BAR_NAMES |= {"9_period": "ma_9", "20_period": "ma_20", "k": "k", "d": "d"}
 
 
-def amount(text):
+def amount(text, decimal_mark=","):
     if text is None:
         return None
-    digits = "".join(character for character in text if character not in '"().').replace(",", ".")
+    dropped = '"().,'.replace(decimal_mark, "")
+    digits = "".join(character for character in text if character not in dropped).replace(",", ".")
     found = re.search(r"[-+]?([0-9]*\.[0-9]+|[0-9]+)", digits)
     if not found:
         return None

@@ -16,6 +16,7 @@ MONEY_IN_DOUBLES = {
 
 # These take another route through Spark when a group is large.
 SPLIT_WHEN_HOT = [
+    "daily_chart_exports",
     "bar_features",
     "triple_barrier_labels",
     "labelled_features",

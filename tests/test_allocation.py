@@ -331,3 +331,37 @@ def test_review_rebuilds_each_study_from_what_it_saved(spark, data_dir, tmp_path
             "summary", "capital_curves", "active_strategies", "correlations"
         }
     assert_same(reviewed, expected, 1e-6)
+
+
+def made_up_ticks(n_strategies):
+    rng = np.random.default_rng(5)
+    return (rng.normal(2, np.geomspace(3, 90, n_strategies)[:, None], (n_strategies, 80)) * 10**4).astype(np.int64)
+
+
+def test_smallest_share_binds_and_no_point_of_a_grid_does_better():
+    ticks, limits = made_up_ticks(3), Limits(10, max_share=0.6, min_share=0.15)
+    weights = best_weights(Moments(ticks), limits)
+    assert best_weights(Moments(ticks), Limits(10, 0.6)).min() < 1.5 == weights.min()
+    assert weights.sum() == pytest.approx(10) and weights.max() <= 6
+    steps = np.linspace(1.5, 6, 46)
+    grid = [np.array([one, other, 10 - one - other]) for one in steps for other in steps if 4 <= one + other <= 8.5]
+    assert score(weights, ticks) <= min(score(point, ticks) for point in grid) * (1 + 1e-7)
+    assert [limits.allow(n_strategies) for n_strategies in (1, 2, 6, 7)] == [False, True, True, False]
+
+
+@pytest.mark.parametrize("min_share", [0.05, 0.125])
+def test_risk_front_keeps_the_smallest_share(min_share):
+    limits = Limits(20, 0.3, min_share)
+    front = evolution.search_weights(evolution.RiskProfile(made_up_ticks(8)), limits, Search(20, 10))
+    assert front.min() >= limits.floor and front.max() <= limits.cap and front.sum(axis=1) == pytest.approx(20)
+
+
+def test_crossover_and_mutation_rates_steer_the_search():
+    def front(generations, crossover_rate, mutation_rate):
+        search = Search(10, generations, 1, crossover_rate, mutation_rate)
+        return evolution.search_lots(Moments(made_up_ticks(8)), 21, search).tolist()
+
+    unchanged = front(0, 0.9, None)
+    assert front(30, 0.0, 0.0) == unchanged
+    assert unchanged != front(30, 0.9, 0.0) != front(30, 0.0, 0.5) != unchanged
+    assert front(30, 0.9, 1 / 8) == front(30, 0.9, None)

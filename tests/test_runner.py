@@ -7,7 +7,7 @@ import pytest
 from evenkeel.__main__ import main
 from evenkeel.errors import SettingsError
 from evenkeel.plans import allocation, catalog, models
-from evenkeel.settings import Limits, LotSettings, SignalSettings
+from evenkeel.settings import Indicators, Limits, LotSettings, SignalSettings, TradingSettings
 from evenkeel.sources.tables import read_table
 from evenkeel.streaming.catalog import LIVE_TABLES
 from evenkeel.studies import runner
@@ -53,7 +53,9 @@ def load(workspace, *modes):
 
 def test_packaged_settings_are_the_usual_ones():
     jobs = runner.load_jobs(list(runner.STUDIES), None, "in", "out")
-    assert [job.settings for job in jobs] == [SignalSettings(), Limits(21), LotSettings()]
+    usual = [SignalSettings(), Limits(21), LotSettings(), Indicators(), TradingSettings(gap=7), None]
+    assert [job.settings for job in jobs] == usual
+    assert [job.decimal_mark for job in jobs] == [None, ",", ",", None, None, "per_file"]
 
 
 @pytest.mark.parametrize(
@@ -63,6 +65,12 @@ def test_packaged_settings_are_the_usual_ones():
         ("capped", ("budget", "budjet"), "Unknown setting: budjet"),
         ("capped", ("budget = 10", "budget = -1"), "must be positive"),
         ("capped", ("budget = 10", 'budget = "ten"'), "budget"),
+        ("capped", ("budget = 10", "min_share = 0.3"), "smallest share"),
+        ("capped", ("budget = 10", 'decimal_mark = ";"'), "decimal mark is one of"),
+        ("signal", ("boosting = { rounds = 2 }", 'decimal_mark = "."'), "Unknown setting: decimal_mark"),
+        ("signal", ("boosting = { rounds = 2 }", "windows = { long = 1 }"), "at least two bars"),
+        ("signal", ("boosting = { rounds = 2 }", "gap = -1"), "cannot be negative"),
+        ("lots", ('format = "master_sheet"', "search = { mutation_rate = 2 }"), "chances from 0 to 1"),
         ("signal", ("chart_exports", "master_sheet"), "Unknown format"),
         ("lots", ('input = "missing.csv"', ""), "no input"),
         ("lots", ("[lots]", "[lots"), "Cannot read"),
