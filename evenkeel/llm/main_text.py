@@ -1,37 +1,38 @@
 """Extracting a web page's article by its text-to-tag ratios (Weninger, Hsu and Han, "CETR", 2010).
 
-Prose has much text for each tag; menus, teasers and forms have little. The ratios of a page's lines are
-smoothed and parted into a dense and a sparse cluster. The element in which the dense lines gather is the
-content region, and its short lines, such as headings and one-word paragraphs, stay with it.
+Prose has much text for each tag, line after line; menus and forms have little, and a notice stands alone amid
+markup. Each line's ratio is weighed by what the markup hints at, the ratios are smoothed along the page, and a
+threshold parts them into a dense and a sparse cluster. Every stretch of dense lines is a content region. A region
+then takes in the short lines that belong to it, such as headings, list items and one-word paragraphs.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from evenkeel.llm.page_lines import CONTAINERS, HEADINGS, Element, Line, read_lines
+from evenkeel.llm.page_hints import Hints, Mass, hints_of
+from evenkeel.llm.page_lines import CONTAINERS, HEADINGS, Line, read_page
+from evenkeel.llm.tasks import map_values
 from evenkeel.llm.texts import as_bytes
 
-# A line with less than this share of its text outside links leads elsewhere and is not prose.
-_LEAST_PLAIN_SHARE = 0.25
-# A byline has at most so many characters, and lies at most so many elements deep in the remark that it signs.
-_BYLINE_CHARS, _REMARK_DEPTH = 60, 4
-# Dense text counts so many times if the page's title stands beside it.
-_TITLED_WEIGHT = 3
+# In characters per tag: what counts as no text at all, the least that a threshold asks for, and plain prose.
+NO_TEXT, SPARSE, PROSE = 0.1, 0.7, 60.0
+# Inside a region, a line that has this ratio even after its hints have lowered it is dense whatever its neighbours.
+_DENSE_ALONE = 2.0
+# So many lines of tags alone are enough to part two lines of text.
+_WIDEST_GAP = 2
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     """Gaussian smoothing, with the kernel cut off and rescaled at both ends."""
     radius = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    return (np.convolve(values, kernel) / np.convolve(np.ones(len(values)), kernel))[radius:-radius]
+    return np.convolve(values, kernel)[radius:-radius] / np.convolve(np.ones(len(values)), kernel)[radius:-radius]
 
 
 def two_means_threshold(values: np.ndarray) -> float:
@@ -43,95 +44,70 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[between.argmax() + 1]
 
 
-def _is_signed(lines: Sequence[Line]) -> bool:
-    """Whether the lines are an untitled text under a byline: a short line that is no heading and no sentence."""
-    byline, *body = lines
-    is_label = len(byline.text) <= _BYLINE_CHARS and not byline.text.endswith((".", "?", "!"))
-    is_untitled = byline.block.tag not in HEADINGS and all(line.block.tag != "h1" for line in body)
-    return is_label and is_untitled and any(line.n_plain for line in body)
-
-
-def _without_remarks(lines: Sequence[Line]) -> list[Line]:
-    """Readers' remarks are as dense as the article. They show as like siblings, each signed, after some prose."""
-    threads = defaultdict(lambda: defaultdict(list))
-    for line in filter(lambda line: line.text, lines):
-        element = line.block
-        for _ in range(_REMARK_DEPTH):
-            if element.tag in ("div", "article"):
-                threads[element.parent, element.tag, element.names][element].append(line)
-            element = element.parent or element
-    first_prose = min((line.block.number for line in lines if line.n_plain > _BYLINE_CHARS), default=math.inf)
-    remarks = set()
-    for thread in threads.values():
-        if len(thread) > 1 and all(remark.number > first_prose and _is_signed(own) for remark, own in thread.items()):
-            remarks.update(*thread.values())
-    return [line for line in lines if line not in remarks]
-
-
-def _dense_lines(lines: Sequence[Line], sigma: float) -> list[Line]:
-    """The lines of the dense cluster. Links, furniture and text outside a declared article count as no text."""
-    n_chars = np.array([min(line.n_plain, len(line.text)) for line in lines])
-    declared = n_chars * [line.block.article is not None for line in lines]
-    n_chars = declared if declared.any() else n_chars
-    # On a log scale, one very long paragraph cannot push the ordinary ones into the sparse cluster.
-    ratios = np.log1p(n_chars / np.maximum([line.n_tags for line in lines], 1))
-    levels = smoothed(ratios, sigma)
-    dense = (np.maximum(levels, ratios) >= two_means_threshold(levels)) & (n_chars > 0)
-    return [line for line, is_dense in zip(lines, dense) if is_dense]
-
-
-def _content_region(dense: Sequence[Line], titles: Sequence[Line]) -> Element:
-    """The container with the most dense text, widened to its article or to the sections that are just like it."""
-    votes: Counter[Element] = Counter()
-    for line in dense:
-        votes[line.block.article or line.block.container] += line.n_plain
-    for element in {title.block.container for title in titles} & votes.keys():
-        votes[element] *= _TITLED_WEIGHT
-    region = max(votes, key=lambda element: (element.holds_article and element.tag == "article", votes[element]))
-    if region.article or not region.parent:
-        return region
-    siblings = (other for other in votes if other.parent is region.parent)
-    twins = [other for other in siblings if (other.tag, other.names) == (region.tag, region.names)]
-    is_page = region.parent.tag in ("body", "html") and not region.names and region.tag != "section"
-    return region.parent if len(twins) > 1 and not is_page else region
+def threshold_of(levels: np.ndarray, highest: float) -> float:
+    """Where the dense cluster begins: not below sparse text, yet not above the ``highest`` line without hints."""
+    return min(max(two_means_threshold(levels), np.log(SPARSE)), highest)
 
 
-def extract(html: str, sigma: float = 1.0) -> str:
-    """The blocks of the page's content region, joined by line feeds; empty if it has none."""
-    lines = _without_remarks(read_lines(html))
-    dense = _dense_lines(lines, sigma) if lines else []
-    if not dense:
-        return ""
-    titles = [line for line in lines if line.block.tag == "h1" and line.n_plain]
-    region = _content_region(dense, titles)
-    inside = [line for line in lines if line.text and region.holds(line.block)]
-    core = [line.block.number for line in dense if region.holds(line.block)]
-    first, last = min(core), max(core)
-
-    def belongs(line: Line) -> bool:
-        amid = first <= line.block.number <= last
-        if line.n_plain < _LEAST_PLAIN_SHARE * len(line.text):
-            return line.block.tag == "h1" or (amid and line.block.tag not in {"li", *CONTAINERS})
-        return amid or region.article is not None or line.block.tag not in CONTAINERS - {"td"}
-
-    kept = [line for line in inside if belongs(line)]
+def text_to_tag_ratios(lines: Sequence[Line]) -> np.ndarray:
+    return np.array([line.n_plain / max(line.n_tags, 1) for line in lines])
+
+
+def dense_lines(lines: Sequence[Line], weights: np.ndarray, sigma: float) -> np.ndarray:
+    """Which lines fall in the dense cluster. On a log scale, long paragraphs cannot push ordinary ones out of it."""
+    places = np.cumsum([1 + min(line.n_edges, _WIDEST_GAP) for line in lines]) - 1
+    ratios, own = np.zeros(places[-1] + 1 + _WIDEST_GAP), text_to_tag_ratios(lines)
+    ratios[places] = np.minimum(own, PROSE) * weights
+    levels = smoothed(np.log(NO_TEXT + ratios), sigma)
+    unhinted = levels[places][(weights >= 1) & (own > 0)]
+    return levels[places] >= threshold_of(levels, unhinted.max() if len(unhinted) else np.inf)
+
+
+def _is_menu(line: Line, plain: Mass) -> bool:
+    """Whether the line is in a list or box that holds nothing but links."""
+    block = line.holder.block
+    return line.tag in {"li", *CONTAINERS} - {"td"} and not plain(block.parent if line.tag == "li" else block)
+
+
+def _regions(lines: Sequence[Line], hints: Hints, dense: np.ndarray) -> list[Line]:
+    """The dense lines with the short ones that share their container, or lie in the article between or around them."""
+    places, frame, plain = np.arange(len(lines)), hints.frame, Mass(np.array([line.n_plain for line in lines]))
+    within = (frame.first <= places) & (places < frame.end)
+    if within.all() and not frame.article:
+        within = (places[dense].min() <= places) & (places <= places[dense].max())
+    # Dense neighbours lift a line, but a hinted one between them has to be dense by itself.
+    alone = text_to_tag_ratios(lines) * hints.weights >= _DENSE_ALONE
+    dense = np.where(within & (hints.weights < 1), alone, dense)
+    homes = [(line.holder.container, weight) for line, weight in zip(lines, hints.weights)]
+    settled = set(compress(homes, dense))
+    joins = np.array([home in settled for home in homes]) | (within & (hints.weights >= 1)) | (places == hints.title)
+    kept = [line for line in compress(lines, joins) if not _is_menu(line, plain)]
     # A subheading at the very end belongs to something that was left out.
-    while len(kept) > 1 and kept[-1].block.tag in HEADINGS and kept[-1].block.container is not kept[-2].block.container:
+    while len(kept) > 1 and kept[-1].tag in HEADINGS and kept[-1].holder.container is not kept[-2].holder.container:
         kept.pop()
-    titles = [title for title in titles if title.block.number < region.number]
-    lacks_title = region.article is None and all(line.block.tag != "h1" for line in kept)
-    return "\n".join(line.text for line in (titles[-1:] if lacks_title else []) + kept)
+    return kept
+
+
+def extract(html: str, sigma: float = 1.0) -> str:
+    """The blocks of the page's content regions, joined by line feeds; empty if it has none."""
+    page = read_page(html)
+    if not page.lines:
+        return ""
+    hints = hints_of(page)
+    dense = dense_lines(page.lines, hints.weights, sigma)
+    return "\n".join(line.text for line in _regions(page.lines, hints, dense)) if dense.any() else ""
 
 
 def main_text(html: str | Column = "html", sigma: float = 1.0) -> Column:
     """The article of each whole page, without menus, headers, footers, sidebars, adverts, forms or comments.
 
-    ``sigma`` is the width of the smoothing, in lines. Broken markup is read as far as it goes. A null or
-    empty page, or one with furniture alone, gives the empty text. Rows are handled one by one and none is moved.
+    ``sigma`` is the width of the smoothing, in lines. Pages of any length are read whole, and broken markup as far
+    as it goes. A null or empty page, or one with furniture alone, gives the empty text. Rows are handled one by
+    one, so a repeated row is answered each time, and no other column is read.
     """
 
     def extract_pages(pages: pa.Array) -> pa.Array:
         decoded = (page.as_py().decode(errors="replace") for page in as_bytes(pages))
         return pa.array([extract(page, sigma) for page in decoded], pa.string())
 
-    return F.arrow_udf(extract_pages, "string")(html)
+    return map_values(html, extract_pages, "string")

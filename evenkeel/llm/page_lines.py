@@ -1,4 +1,7 @@
-"""Reading a web page as lines: its blocks of text, each with the number of tags that it took."""
+"""Reading a web page as lines: its blocks of text, each with the number of tags that it took.
+
+Only what a browser would not show is left out here. Which lines are content is for their ratios to say.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +10,13 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-# Elements of HTML by how they affect the text.
+# Elements of HTML by how they affect the text. Groups hold blocks, and their tags count as lines of their own.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTAINERS = {"article", "body", "center", "div", "form", "html", "main", "section", "td"}
-_BLOCKS = HEADINGS | CONTAINERS | set(
-    """address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer header hgroup hr
-    legend li menu nav ol p pre summary table tbody tfoot th thead tr ul""".split()
+_GROUPS = CONTAINERS | set("aside dialog fieldset footer header menu nav ol table ul".split())
+_BLOCKS = HEADINGS | _GROUPS | set(
+    """address blockquote br caption dd details dl dt figcaption figure hgroup hr legend li p pre summary tbody tfoot th
+    thead tr""".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
@@ -20,57 +24,56 @@ _UNSEEN = set(
 )
 _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
-# Elements, roles, and words in a class or id, by which pages mark what surrounds an article.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-_FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
-_FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright disclaimer foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names such as "has-sidebar" or "tag-social" describe an element's content and not its purpose.
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 # Eight digits are beyond Unicode already, and the parser fails on thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_WORD = re.compile(r"\w")
 
 
 @dataclass(eq=False)
 class Element:
-    """An element, with what it inherits from those around it. It holds the elements numbered up to ``last``."""
+    """An element, with what it inherits from those around it. It holds the lines from ``first`` up to ``end``."""
 
     tag: str
+    classes: str = ""
     names: str = ""
+    role: str | None = None
     parent: Element | None = None
-    number: int = 0
-    last: float = float("inf")
+    first: int = 0
+    end: int = 0
     container: Element | None = None
     block: Element | None = None
     article: Element | None = None
+    is_main: bool = False
     unseen: bool = False
     link: bool = False
-    furniture: bool = False
-    holds_article: bool = False
-
-    def holds(self, other: Element) -> bool:
-        return self.number <= other.number <= self.last
+    code: bool = False
 
 
 @dataclass(frozen=True)
 class Line:
-    """A block's text without furniture, how much of it is outside links, and the tags since the line before."""
+    """A block's text, the innermost element known to hold it all, and how many characters are outside links.
 
-    block: Element
+    Since the line before, there were ``n_tags`` tags, of which ``n_edges`` opened or closed a group.
+    """
+
+    holder: Element
     text: str
     n_plain: int
     n_tags: int
+    n_edges: int
+
+    @property
+    def tag(self) -> str:
+        return self.holder.block.tag
+
 
+@dataclass(frozen=True)
+class Page:
+    """Lines and elements in the order in which they begin. The first element holds all others."""
 
-def _is_furniture(tag: str, role: str | None, names: str) -> bool:
-    words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)) if names and tag not in ("html", "body") else ()
-    return tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or any(word.lower() in _FURNITURE_WORDS for word in words)
+    lines: list[Line]
+    elements: list[Element]
 
 
 class _LineReader(HTMLParser):
@@ -80,46 +83,51 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self._current = Element("html")
         self._current.container = self._current.block = self._current
-        self._elements = [self._current]
+        self.page = Page([], [self._current])
         self._open: Counter[str] = Counter()
-        self._lines: list[tuple[list[tuple[Element, str]], int]] = []
         self._runs: list[tuple[Element, str]] = []
-        self._n_tags = 0
+        self._n_tags = self._n_edges = 0
 
     def _end_line(self) -> None:
-        if any(not text.isspace() for _, text in self._runs):
-            self._lines.append((self._runs, self._n_tags))
-            self._n_tags = 0
+        if shown := [(element, text.strip()) for element, text in self._runs if not text.isspace()]:
+            plain = "".join(text for element, text in shown if not element.link)
+            # Signs that merely part links are no text of their own.
+            n_plain = len(plain) if _WORD.search(plain) or not any(element.link for element, _ in shown) else 0
+            holder = shown[0][0] if len(shown) == 1 else shown[0][0].block
+            text = " ".join("".join(text for _, text in self._runs).split())
+            self.page.lines.append(Line(holder, text, min(n_plain, len(text)), self._n_tags, self._n_edges))
+            self._n_tags = self._n_edges = 0
         self._runs = []
 
+    def _leave(self) -> str:
+        closed, self._current = self._current, self._current.parent
+        closed.end = len(self.page.lines) + bool(self._runs)
+        self._open[closed.tag] -= 1
+        self._n_edges += closed.tag in _GROUPS
+        return closed.tag
+
     def _close(self, tag: str) -> None:
-        while self._open[tag]:
-            closed, self._current = self._current, self._current.parent
-            closed.last = len(self._elements) - 1
-            self._open[closed.tag] -= 1
-            if closed.tag == tag:
-                break
+        while self._open[tag] and self._leave() != tag:
+            pass
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent, role = self._current, attributes.get("role")
-        element = Element(tag, attributes.get("class") or "", parent, len(self._elements))
-        is_main = tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody"
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "") is not None
-        # A heading's id is made from its words, and says nothing about its purpose.
+        parent, role, classes = self._current, attributes.get("role"), attributes.get("class") or ""
+        # A heading's id is made from its words, and names inside code are those of its syntax.
         own_id = "" if tag in HEADINGS else attributes.get("id") or ""
+        names = "" if parent.code else f"{classes} {own_id}".strip()
+        element = Element(tag, classes, names, role, parent, len(self.page.lines))
+        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "") is not None
+        element.is_main = tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody"
         element.container = element if tag in CONTAINERS else parent.container
         element.block = element if tag in _BLOCKS else parent.block
-        element.article = element if is_main or tag == "article" else parent.article
+        element.article = element if element.is_main or tag == "article" else parent.article
         element.unseen = parent.unseen or tag in _UNSEEN or hidden
         element.link = parent.link or (tag == "a" and "href" in attributes)
-        element.furniture = _is_furniture(tag, role, f"{element.names} {own_id}".strip())
-        # Whatever encloses the main element or the article's title is a wrapper, however it is named.
-        wrapper = element if is_main else element.article if tag == "h1" else None
-        while wrapper and not wrapper.holds_article:
-            wrapper.holds_article, wrapper = True, wrapper.parent
-        self._elements.append(element)
+        element.code = parent.code or tag in ("pre", "code")
+        self.page.elements.append(element)
         self._current = element
         self._open[tag] += 1
+        self._n_edges += tag in _GROUPS
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._current.unseen:
@@ -140,24 +148,17 @@ class _LineReader(HTMLParser):
         if data and not self._current.unseen:
             self._runs.append((self._current, data))
 
-    def lines(self) -> list[Line]:
+    def close(self) -> None:
+        super().close()
         self._end_line()
-        for element in self._elements[1:]:
-            is_title = element.tag == "h1" and element.article is not None and not element.article.furniture
-            inherited = element.parent.furniture and not is_title
-            element.furniture = inherited or (element.furniture and not element.holds_article and not is_title)
-        lines = []
-        for runs, n_tags in self._lines:
-            shown = [(element, text) for element, text in runs if not element.furniture]
-            n_plain = sum(len(text.strip()) for element, text in shown if not element.link)
-            lines.append(Line(runs[0][0].block, " ".join("".join(text for _, text in shown).split()), n_plain, n_tags))
-        return lines
-
-
-def read_lines(html: str) -> list[Line]:
-    """The page's lines in order, with character references decoded and white space made single spaces."""
+        while self._current:
+            self._leave()
+
+
+def read_page(html: str) -> Page:
+    """The page's lines, with character references decoded and white space made single spaces."""
     reader = _LineReader()
     # Browsers read a marked section as a comment, whereas some versions of the parser reject unknown ones.
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff").replace("<![", "<!-[")))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("﻿").replace("<![", "<!-[")))
     reader.close()
-    return reader.lines()
+    return reader.page

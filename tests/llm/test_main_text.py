@@ -1,21 +1,25 @@
 """Articles are found in made-up pages of several designs, with and without telling names."""
 
+import math
+import random
+from statistics import pvariance
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from evenkeel.llm.main_text import extract, main_text, smoothed, two_means_threshold
-from tests.llm.corpus import documents, prose
+from evenkeel.llm.main_text import dense_lines, extract, main_text, smoothed, two_means_threshold
+from evenkeel.llm.page_lines import read_page
+from tests.llm.corpus import documents, prose, table
 
 BLOCKS = ["A title", prose(1, 70), "Yes.", prose(2, 40), "Heading", "one", "two", prose(3, 90), "End."]
 BODY = "<h1>{}</h1><p>{}</p><p>{}<p>{}</p><h2 id='comments'>{}</h2><ul><li>{}<li>{}</ul><p>{}</p><p>{}</p>".format(
     *BLOCKS
 )
 LINKS = "<ul>" + "".join(f"<li><a href='/{no}'>Section {no}</a></li>" for no in range(8)) + "</ul>"
-REMARKS = "".join(
-    f"<div><div><b>Reader {no}</b> <a href='#'>Reply</a></div><p>{prose(no, 45)}</p></div>" for no in range(9)
-)
+REMARK = "<div><div><b>Reader {}</b> <a href='#'>Reply</a></div><p>{}</p></div>"
+REMARKS = "".join(REMARK.format(no, prose(no, 45)) for no in range(9))
 NOTICE, SMALL_PRINT = prose(20, 25), prose(21, 15)
 HEAD = "<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>x='</p><p>no'</script></head>"
 FRAGMENTS = [*"<>&'=/ x\x00", "<p>", "</p>", "<div", "</html>", "<![", "<!--", "<li>", "<h1>", "&#9999999;"]
@@ -40,12 +44,84 @@ DESIGNS = {
     "wrapped in a form": f"""<form>{LINKS}
         <article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1>By X</header>')}
         <section class='comments'><article><p>{prose(6, 900)}</p></article></section></article></form>""",
+    "in a form without an article": f"<form id=aspnetForm>{LINKS}<div>{BODY}</div><div>{SMALL_PRINT}</div></form>",
+    "in a wrapper that names its sidebar": f"""{LINKS}<div class='content-sidebar-wrap'><div>{BODY}</div>
+        <div class='sidebar'>{NOTICE}</div></div><div>{SMALL_PRINT}</div>""",
+    "one remark": f"{LINKS}<div>{BODY}{REMARK.format(1, prose(8, 45))}</div><div>{SMALL_PRINT}</div>",
+    "one remark under a heading": f"""<article>{BODY}<h3>1 comment</h3><div><p>Ana</p><p>{prose(8, 45)}</p></div>
+        </article><div>{SMALL_PRINT}</div>""",
+    "one unsigned remark": f"<div><div class='a'>{BODY}</div><div><b>Ana</b><p>{prose(8, 45)}</p></div></div>",
+    "advert between paragraphs": f"""<article>{BODY.replace('<h2', f'<p class="ad">{SMALL_PRINT}</p><h2')}</article>
+        <div>{NOTICE}</div>""",
+    "teasers beside a flat article": f"{BODY}<div>{f'<div>{LINKS}</div><div>{SMALL_PRINT}</div>' * 3}</div>",
+}
+
+
+# What an article may hold that looks like furniture, with the blocks that it gives.
+LOOKALIKES = {
+    f"<section id='related-work'><h2>Related work</h2><p>{NOTICE}</p></section>": ["Related work", NOTICE],
+    f"<section id='social-impact'><h2>Impact</h2><p>{SMALL_PRINT}</p></section>": ["Impact", SMALL_PRINT],
+    f"<div class='related'><p>{prose(9, 200)}</p><p>So.</p></div>": [prose(9, 200), "So."],
+    "<pre><span class='hljs-comment'># why</span> x<br><span class='comment'># so</span></pre>": ["# why x", "# so"],
+    "".join(f"<div class=step><div>Step {no}</div><p>{NOTICE}</p></div>" for no in (1, 2)): [
+        *("Step 1", NOTICE),
+        *("Step 2", NOTICE),
+    ],
+    "<p><a href='/report'>The full report</a></p>": ["The full report"],
+    "<ul><li>See<li><a href='/x'>this</a></ul>": ["See", "this"],
+    "<table><tr><td>1<td><a href='/x'>2</a></table>": ["1", "2"],
+    "<h2>Comments</h2><p>They start with #.</p><h2>Loops</h2><p>Use for.</p>": [
+        *("Comments", "They start with #."),
+        *("Loops", "Use for."),
+    ],
 }
 
 
+def blocks_of(body, sigma=1.0):
+    return extract(f"{HEAD}<body class='no-ads'>{body}</body></html>", sigma).split("\n")
+
+
 @pytest.mark.parametrize("design", DESIGNS)
 def test_article_and_nothing_else(design):
-    assert extract(f"{HEAD}<body class='no-ads'>{DESIGNS[design]}</body></html>").split("\n") == BLOCKS
+    assert blocks_of(DESIGNS[design]) == BLOCKS
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("markup", LOOKALIKES, ids=range(len(LOOKALIKES)))
+def test_nothing_of_the_article_is_lost(tag, markup):
+    page = f"{LINKS}<{tag} class='story'>{BODY}{markup}</{tag}><div>{SMALL_PRINT}</div>"
+    assert blocks_of(page) == BLOCKS + LOOKALIKES[markup]
+
+
+def test_threshold_and_smoothing_decide_the_text(monkeypatch):
+    assert sum(blocks_of(page, sigma=0.01) != BLOCKS for page in DESIGNS.values()) > len(DESIGNS) / 3
+    monkeypatch.setattr("evenkeel.llm.main_text.threshold_of", lambda *_: -math.inf)
+    assert sum(blocks_of(page) != BLOCKS for page in DESIGNS.values()) > 3 * len(DESIGNS) / 4
+    monkeypatch.setattr("evenkeel.llm.main_text.threshold_of", lambda *_: math.inf)
+    assert all(blocks_of(page) == [""] for page in DESIGNS.values())
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_dense_lines_equal_those_of_a_plain_version(seed):
+    draw, page, levels, places = random.Random(seed), "<body><br>", [math.log(0.1)], []
+    for no in range(30):
+        text, n_marks, is_link = prose(no, draw.choice([1, 3, 20, 80])), draw.randrange(3), draw.random() < 0.4
+        page += "<p>" + "<i></i>" * n_marks + (f"<a href=x>{text}</a>" if is_link else text) + "</p>"
+        places.append(len(levels))
+        levels.append(math.log(0.1 + (0 if is_link else min(len(text) / (2 + 2 * n_marks + (no == 0)), 60))))
+    levels += [math.log(0.1)] * 2
+
+    def around(at):
+        near = {other: math.exp(-((other - at) ** 2) / 2) for other in range(len(levels)) if abs(other - at) <= 3}
+        return sum(levels[other] * weight for other, weight in near.items()) / sum(near.values())
+
+    def scatter(threshold):
+        clusters = [level for level in blurred if level < threshold], [level for level in blurred if level >= threshold]
+        return sum(pvariance(cluster) * len(cluster) for cluster in clusters if cluster)
+
+    blurred = [around(at) for at in range(len(levels))]
+    threshold = max(min(blurred, key=scatter), math.log(0.7))
+    assert list(dense_lines(read_page(page).lines, np.ones(30), 1.0)) == [blurred[at] >= threshold for at in places]
 
 
 def test_references_white_space_and_inline_markup():
@@ -69,6 +145,8 @@ def test_broken_markup_never_fails(pieces):
 def test_null_empty_deep_and_long_pages(spark):
     long = prose(0, 200_000)
     pages = {None: "", "": "", f"<nav>{LINKS}</nav>": "", "just text": "just text", "<b>" * 20_000 + "deep": "deep"}
+    pages |= {f"<div class=ad>{NOTICE}</div><article><h1></h1></article><footer>{NOTICE}</footer>": ""}
     pages |= {f"<p>{long}</p><p>Last.": f"{long}\nLast.", "<p>a &#" + "9" * 5000 + ";": "a \ufffd"}
     assert dict(documents(spark, pages).select("text", main_text("text")).collect()) == pages
+    assert table(spark, [(None, "<p>a")] * 2).select(main_text("text")).collect() == [("a",)] * 2
     assert documents(spark, []).select(main_text("text")).collect() == []
