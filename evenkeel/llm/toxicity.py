@@ -6,8 +6,10 @@ lean towards one class cheap to use under the penalty, so that a few rude words
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.documents import labelled_sample
-from evenkeel.llm.texts import char_grams, count_features, laid_out, text_portions, text_slices
+from evenkeel.llm.texts import char_grams, count_features, cut_bytes, expand, laid_out, text_portions, text_slices
+from evenkeel.operators.rows import per_group
+from evenkeel.runtime import materialize
 
 GRAM_SIZES = range(3, 7)
 HASH_BITS = 21
@@ -25,6 +29,9 @@ SIGNIFICANT = 3.84
 # An n-gram has half its full strength if it occurs once, and once more for every so many bytes of the text.
 _HALF_STRENGTH_BYTES = 2000
 _FULL_STRENGTH = 255
+_ENTRY = np.dtype([("column", "<i4"), ("strength", "u1")])
+# One task fits on about so many bytes of entries. A larger sample is fitted in parts, whose weights are averaged.
+PART_BYTES = 64 << 20
 _STEPS = 1500
 _BATCH_ROWS = 128
 _LEARNING_RATE = 2.0
@@ -42,8 +49,8 @@ def _strengths(texts: pa.Array, features: Iterator[tuple[np.ndarray, np.ndarray]
     return rows, features, counts / (counts + 1 + n_bytes[rows] / _HALF_STRENGTH_BYTES)
 
 
-def _feature_rows(texts: pa.Array, grams: np.ndarray) -> Iterator[np.ndarray]:
-    """The strengths of ``grams`` in the texts, a byte each, as one matrix for each stretch of texts."""
+def _sparse_rows(texts: pa.Array, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each stretch of texts, an ``_ENTRY`` for each of ``grams`` that a text has, and the texts' offsets."""
     column_of, is_used = np.zeros(1 << HASH_BITS, np.int32), np.zeros(1 << HASH_BITS, bool)
     column_of[grams], is_used[grams] = np.arange(len(grams)), True
 
@@ -54,9 +61,8 @@ def _feature_rows(texts: pa.Array, grams: np.ndarray) -> Iterator[np.ndarray]:
 
     for some in (texts[stretch] for stretch in text_portions(texts)):
         rows, columns, strengths = _strengths(some, used(some))
-        matrix = np.zeros((len(some), len(grams)), np.uint8)
-        matrix[rows, columns] = np.ceil(strengths * _FULL_STRENGTH)
-        yield matrix
+        entries = np.rec.fromarrays([columns, np.ceil(strengths * _FULL_STRENGTH)], dtype=_ENTRY)
+        yield entries, np.searchsorted(rows, np.arange(len(some) + 1))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -72,11 +78,15 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str | Column = "text") -> Column:
-        """The probability that the whole text is toxic. A null or empty text scores by the bias alone."""
+        """The probability that the whole text, of any length, is toxic. A null or empty one scores by the bias."""
+
+        def margins(entries: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+            terms = entries["strength"] * self.weights[entries["column"]]
+            return np.bincount(expand(np.diff(offsets))[0], terms, len(offsets) - 1)
 
         def toxicity(texts: pa.Array) -> pa.Array:
-            margins = [(matrix * self.weights).sum(axis=1) for matrix in _feature_rows(texts, self.grams)]
-            return pa.array(_sigmoid(np.concatenate([[], *margins]) + self.bias))
+            sums = np.concatenate([[], *(margins(*rows) for rows in _sparse_rows(texts, self.grams))])
+            return pa.array(_sigmoid(sums + self.bias))
 
         return F.arrow_udf(toxicity, "double")(text)
 
@@ -93,62 +103,73 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"gram": seen, "clean": clean, "toxic": toxic})
 
 
-def _telling_grams(counts: np.ndarray, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns of a class by n-gram table that differ most between classes by a G-test, and their ratios."""
+def _telling_grams(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All columns of a class by n-gram table that differ between classes by a G-test, and their ratios."""
     totals = counts.sum(axis=1, keepdims=True) + 1.0
     shares = totals / totals.sum()
     expected = shares * counts.sum(axis=0)
     evidence = 2 * (counts * np.log(np.where(counts > 0, counts / expected, 1))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:max_grams]
-    best = best[evidence[best] >= SIGNIFICANT]
+    best = np.flatnonzero(evidence >= SIGNIFICANT)
     # Smoothing in proportion to the classes keeps a rare n-gram from leaning towards the smaller one.
     rates = (counts[:, best] + shares) / totals
     return best, np.log(rates[1] / rates[0])
 
 
-def _fit_logistic(matrix: np.ndarray, labels: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_logistic(ratios: np.ndarray, penalty: float, _: dict, examples: pa.Table) -> dict:
     """Lasso logistic regression on strengths times ``ratios``, by following the regularised leader in mini-batches."""
-    scales = (ratios / _FULL_STRENGTH).astype(np.float32)
+    examples = examples.sort_by("place")
+    (data, offsets), labels = laid_out(examples["entries"].combine_chunks()), examples["label"].to_numpy()
+    entries, offsets = data.view(_ENTRY), offsets // _ENTRY.itemsize
+    sizes, scales = np.diff(offsets), ratios / _FULL_STRENGTH
     bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
-    weights, pull, squares = np.zeros((3, len(scales)), np.float32)
+    weights, pull, squares = np.zeros((3, len(scales)))
     for step, rows in enumerate(np.random.default_rng(0).integers(len(labels), size=(_STEPS, _BATCH_ROWS)), 1):
-        batch = matrix[rows].astype(np.float32)
-        errors = (_sigmoid(batch @ (weights * scales) + bias) - labels[rows]).astype(np.float32)
-        gradient = errors @ batch * scales / _BATCH_ROWS
+        row, nth = expand(sizes[rows])
+        batch = entries.take(offsets[rows][row] + nth)
+        columns, strengths = batch["column"].astype(np.intp), batch["strength"]
+        errors = _sigmoid(np.bincount(row, (weights * scales)[columns] * strengths, _BATCH_ROWS) + bias) - labels[rows]
+        gradient = np.bincount(columns, errors[row] * strengths, len(scales)) * scales / _BATCH_ROWS
         before, squares = np.sqrt(squares), squares + gradient**2
         pull += (np.sqrt(squares) - before) * weights / _LEARNING_RATE - gradient
-        excess = np.sign(pull) * np.maximum(np.abs(pull) - step * _L1_PENALTY / len(labels), 0)
+        excess = np.sign(pull) * np.maximum(np.abs(pull) - step * penalty, 0)
         weights = _LEARNING_RATE * excess / (1 + np.sqrt(squares))
         bias -= _LEARNING_RATE * float(errors.mean())
-    return weights * ratios / _FULL_STRENGTH, bias
+    return {"n_rows": [len(labels)], "bias": bias, "weights": (weights * scales).tobytes()}
+
+
+def log_count_ratios(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Every hashed n-gram that tells the labels of a sample apart, and its naive Bayes log-count ratio."""
+    counted = sample.mapInArrow(_count_grams, "gram long, clean long, toxic long").groupBy("gram")
+    counted = counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow().sort_by("gram")
+    best, ratios = _telling_grams(np.array([counted["clean"].to_numpy(), counted["toxic"].to_numpy()]) / _FULL_STRENGTH)
+    return counted["gram"].to_numpy()[best], ratios
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 20_000, max_grams: int = 2048
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 20_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with 0 or 1 in the column ``label``.
 
-    At most ``max_rows`` labelled documents are used, each whole; see ``labelled_sample`` for nulls and
-    repeats. Executors count their n-grams and reduce each to one byte for each of the ``max_grams`` most
-    telling ones, so the regression holds ``max_rows * max_grams`` bytes. With one class only, every text
-    is taken for that class. With no labelled document at all, every text scores 0.
+    At most ``max_rows`` labelled documents are used, each whole; see ``labelled_sample`` for nulls and repeats.
+    Executors count their n-grams, reduce each text to a sparse row over all the significant ones, and fit on
+    those rows. The penalty alone decides which n-grams the model keeps. With one class only, every text is taken
+    for that class. With no labelled document at all, every text scores 0. Other columns are not read.
     """
     marks = labels.select("doc_id", F.col(label).cast("boolean").cast("int").alias("label"))
-    sample = labelled_sample(docs, marks, "label", max_rows)
-    counted = sample.mapInArrow(_count_grams, "gram long, clean long, toxic long").groupBy("gram")
-    counted = counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow().sort_by("gram")
-    counts = np.array([counted["clean"].to_numpy(), counted["toxic"].to_numpy()]) / _FULL_STRENGTH
-    best, ratios = _telling_grams(counts, max_grams)
-    grams = counted["gram"].to_numpy()[best]
+    sample = labelled_sample(docs, marks, "label", max_rows).withColumn("place", F.xxhash64("text"))
+    grams, ratios = log_count_ratios(sample)
 
     def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [row.tobytes() for matrix in _feature_rows(batch["text"], grams) for row in matrix]
-            yield pa.record_batch({"strengths": pa.array(rows, pa.binary()), "label": batch["label"]})
-
-    examples = sample.mapInArrow(reduce_texts, "strengths binary, label int").toArrow()
-    if not examples.num_rows:
+        for batch in filter(len, batches):
+            rows = _sparse_rows(batch["text"], grams)
+            packed = [cut_bytes(entries.view(np.uint8), _ENTRY.itemsize * offsets) for entries, offsets in rows]
+            yield batch.drop_columns("text").append_column("entries", pa.concat_arrays(packed).cast(pa.binary()))
+
+    examples = materialize(sample.mapInArrow(reduce_texts, "label int, place long, entries binary"))
+    n_examples, n_bytes = examples.agg(F.count("*"), F.sum(F.octet_length("entries") + _ENTRY.itemsize)).first()
+    if not n_examples:
         return ToxicityModel(grams, ratios, -np.inf)
-    matrix = laid_out(examples["strengths"].combine_chunks())[0].reshape(examples.num_rows, len(grams))
-    weights, bias = _fit_logistic(matrix, examples["label"].to_numpy(), ratios)
-    return ToxicityModel(grams[weights != 0], weights[weights != 0], bias)
+    parts = examples.withColumn("part", F.pmod("place", F.lit(math.ceil(n_bytes / PART_BYTES))))
+    fit = partial(_fit_logistic, ratios, _L1_PENALTY / n_examples)
+    fits = per_group(parts, ["part"], fit, "n_rows long, bias double, weights binary")
+    _, n_rows, biases, weights = zip(*sorted(fits.collect()))
+    weights = np.average([np.frombuffer(own) for own in weights], axis=0, weights=n_rows)
+    return ToxicityModel(grams[weights != 0], weights[weights != 0], float(np.average(biases, weights=n_rows)))

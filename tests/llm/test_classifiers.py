@@ -1,12 +1,20 @@
-"""Both text classifiers learn planted rules, are judged on held-out rows, and take odd input."""
+"""Both text classifiers equal plain versions, learn planted rules, and take odd input."""
 
+import math
 import random
+from collections import Counter, defaultdict
+from functools import cache
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from evenkeel.llm import quality, toxicity
 from evenkeel.llm.documents import labelled_sample
-from evenkeel.llm.quality import train_quality
-from evenkeel.llm.toxicity import train_toxicity
+from evenkeel.llm.quality import QualityModel, train_quality
+from evenkeel.llm.texts import GOLDEN, Words, mix
+from evenkeel.llm.toxicity import log_count_ratios, train_toxicity
 from evenkeel.operators.rows import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
@@ -65,3 +73,98 @@ def test_sample_is_bounded_and_drawn_from_documents_that_exist(spark):
     assert one == other
     assert len(one) == 50
     assert all(int(row.text) % 2 == row.label for row in one)
+
+
+@cache
+def gram_hash(gram, bits):
+    value = 0
+    for character in gram:
+        value = ((value ^ value >> 15) + max(ord(character), 32)) * 0x9E3779B1 % 2**32
+    return value >> (32 - bits)
+
+
+def grams_in(text, sizes):
+    return [text[at : at + size] for size in sizes for at in range(len(text) - size + 1)]
+
+
+def plain_strengths(text):
+    counts = Counter(gram_hash(gram, 21) for gram in grams_in(f" {text or ''} ".lower(), range(3, 7)))
+    return {gram: count / (count + 1 + len((text or "").encode()) / 2000) for gram, count in counts.items()}
+
+
+def test_toxicity_ratios_and_scores_equal_plain_ones_with_no_limit_on_grams(spark, monkeypatch):
+    # Toxic texts draw on a made-up vocabulary of their own, which gives thousands of telling n-grams.
+    draw = random.Random(0)
+    slang = ["".join(draw.choices("abcdefghijklmnö", k=9)) for _ in range(250)]
+    texts = [prose(no, 60) if no % 4 else " ".join([prose(no, 20), *draw.choices(slang, k=40)]) for no in range(500)]
+    docs = documents(spark, texts + ODD_TEXTS)
+    labels = small_table(spark, [(no, int(no % 4 == 0)) for no in range(400)], LABELS)
+    counts = defaultdict(lambda: np.zeros(2))
+    for no, text in enumerate(texts[:400]):
+        for gram, strength in plain_strengths(text).items():
+            counts[gram][int(no % 4 == 0)] += strength
+    totals = sum(counts.values()) + 1
+    shares = totals / totals.sum()
+
+    def evidence(own):
+        return 2 * sum(count * math.log(count / (share * own.sum())) for count, share in zip(own, shares) if count)
+
+    ratios = dict(zip(*log_count_ratios(labelled_sample(docs, labels, "mark", 400))))
+    # Each task rounds its sums up to a 255th, which can tip an n-gram at the very edge of significance.
+    assert {gram for gram, own in counts.items() if evidence(own) > 4.1} <= ratios.keys()
+    assert ratios.keys() <= {gram for gram, own in counts.items() if evidence(own) > 3.6}
+    assert len(ratios) > 5000
+    plain = [np.diff(np.log((counts[gram] + shares) / totals))[0] for gram in ratios]
+    assert list(ratios.values()) == pytest.approx(plain, abs=0.02)
+
+    model = train_toxicity(docs, labels, "mark")
+    weights, found = dict(zip(model.grams, model.weights)), scores(model, docs)
+    assert weights.keys() < ratios.keys()
+    for no, text in list(enumerate(texts + ODD_TEXTS))[400:]:
+        margin = sum(weights.get(gram, 0) * math.ceil(255 * own) for gram, own in plain_strengths(text).items())
+        assert found[no] == pytest.approx(1 / (1 + math.exp(-margin - model.bias)))
+    assert all((found[no] > 0.5) == (no % 4 == 0) for no in range(400, 500))
+
+    monkeypatch.setattr(toxicity, "PART_BYTES", 600_000)
+    in_parts = scores(train_toxicity(docs, labels, "mark"), docs)
+    assert min(in_parts[no] for no in range(400, 500, 4)) > 10 * max(in_parts[no] for no in range(400, 500) if no % 4)
+
+
+def plain_features(text):
+    words = [word for word in "".join(max(character, " ") for character in text or "").split(" ") if word]
+    hashes = [Words.of(pa.array([word]), lower=False).hashes() for word in (text or "").encode().split()]
+    pairs = [mix(second - first + GOLDEN) for first, second in pairwise(hashes)]
+    subwords = [gram_hash(gram, 17) for word in words for gram in grams_in(f" {word} ", range(3, 6))]
+    return [0, *(int(one[0] >> 47) for one in hashes + pairs), *subwords]
+
+
+def chances(model, features):
+    odds = np.exp(model.classes @ model.embeddings[features].mean(axis=0))
+    return odds / odds.sum()
+
+
+def test_quality_is_the_softmax_of_averaged_embeddings(spark):
+    draw, texts = np.random.default_rng(0), [*ODD_TEXTS, *map(junk, range(6)), prose(0, 300), "la la"]
+    model = QualityModel(draw.normal(size=(1 << 17, 4)), draw.normal(0, 3, (2, 4)))
+    expected = {no: chances(model, plain_features(text))[1] for no, text in enumerate(texts)}
+    assert scores(model, documents(spark, texts)) == pytest.approx(expected)
+
+
+def test_quality_steps_follow_the_numeric_gradient():
+    draw, features = np.random.default_rng(0), [0, 2, 2, 2, 5]
+    model = QualityModel(draw.normal(size=(6, 3)), draw.normal(size=(2, 3)))
+
+    def gradient(parameters):
+        slopes = np.zeros_like(parameters)
+        for at in np.ndindex(parameters.shape):
+            for change in 1e-6, -1e-6:
+                parameters[at] += change
+                slopes[at] -= math.log(chances(model, features)[1]) / (2 * change)
+                parameters[at] -= change
+        return slopes
+
+    shares = np.array([0.2, 0.6, 0.2])
+    embeddings = model.embeddings - 0.1 / (shares @ shares) * gradient(model.embeddings)
+    classes = model.classes - 0.1 * gradient(model.classes)
+    quality._step(model, np.array([0, 2, 5]), shares, label=1, rate=0.1)
+    assert (model.embeddings, model.classes) == (pytest.approx(embeddings), pytest.approx(classes))
