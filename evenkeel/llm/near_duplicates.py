@@ -7,7 +7,9 @@ reports only the links that join two components:
 2. Each document meets one smaller document with which it shares a band. That joins up most of a family of
    near copies, however large, with work in proportion to its size. Crowds that remain are shuffled into
    new tiles for as long as that joins many of them.
-3. Buckets that still hold several components are compared in full, apart from the pairs inside the largest
+3. Where over a block of a bucket's documents are still unconnected, as under a common passage, they get new
+   buckets by their rarest shingles. That loses no link and parts those that share nothing but the passage.
+4. Buckets that still hold several components are compared in full, apart from the pairs inside the largest
    component. Buckets with the same largest component are pooled if that saves work, so a family is not gone
    through once for each band. No bucket is capped: every pair that shares a band ends up connected or found
    too different.
@@ -33,7 +35,7 @@ from evenkeel.llm.components import smallest_reachable
 from evenkeel.llm.documents import whole_text
 from evenkeel.llm.sketches import Similarity, band_keys, fast_sketches, hashed_shingles, shingles_of
 from evenkeel.llm.texts import laid_out, offsets_of, text_slices
-from evenkeel.runtime import Lookup, broadcast_if_small, lookup_join, materialize
+from evenkeel.runtime import Lookup, broadcast_if_small, lookup_join, materialize, set_aside
 
 BLOCK_DOCS = 256
 # A document counts once more towards its block for every so many shingles, which bounds a tile's bytes.
@@ -150,7 +152,7 @@ def _undecided(members: DataFrame) -> DataFrame:
         (F.sum("weight") - F.max("weight")).alias("outside"),
     )
     members = members.select("bucket", "doc_id", "component", "weight")
-    return materialize(lookup_join(members, buckets.where("outside > 0"), ["bucket"], ["doc_id"]))
+    return set_aside(lookup_join(members, buckets.where("outside > 0"), ["bucket"], ["doc_id"]))
 
 
 def _pooled(members: DataFrame) -> DataFrame:
@@ -195,24 +197,33 @@ class _Search:
         tiles = tiles.select(tile, F.explode(F.array("doc_id", "anchor")).alias("doc_id")).distinct()
         return self._links(tiles.withColumn("component", F.col("doc_id")))
 
-    def _loners(self, crowd: DataFrame) -> DataFrame:
-        """The documents that have too many shingles of their own to be a near copy of any other in ``crowd``.
+    def _by_rarest_shingles(self, members: DataFrame) -> DataFrame:
+        """New buckets for the members' documents, one for each shingle that is among a document's rarest.
 
-        Such are the unrelated documents that a common passage brings into one bucket.
+        Order all shingles by rarity. Near copies have their first common one so early that it and the later ones
+        still make up the threshold's share of either set, and even more of the smaller set. So no link is lost, while
+        a passage that many documents share comes last and brings none of them together.
         """
-        width = self._similarity.shingle_words
+        width, percent = self._similarity.shingle_words, self._similarity.percent
 
         def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
                 rows, hashes = hashed_shingles(batch["text"], width)
-                owners, sizes = batch["doc_id"].take(rows), np.bincount(rows)[rows]
-                yield pa.record_batch({"shingle": hashes.view(np.int64), "doc_id": owners, "size": sizes})
-
-        shingles = self._with_texts(crowd.select("doc_id").distinct())
-        shingles = shingles.mapInArrow(list_shingles, "shingle long, doc_id long, size long").groupBy("shingle")
-        own = shingles.agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("holders"))
-        own = own.where("holders = 1").groupBy("doc_id", "size").count()
-        return own.where(100 * (F.col("size") - F.col("count")) < self._similarity.percent * F.col("size"))
+                owners = batch.select(["doc_id", "component"]).take(rows).append_column("size", np.bincount(rows)[rows])
+                yield owners.append_column("bucket", hashes.view(np.int64))
+
+        texts = self._with_texts(members.select("doc_id", "component").distinct())
+        shingles = set_aside(texts.mapInArrow(list_shingles, "doc_id long, component long, size long, bucket long"))
+        # What only one component has can join nothing, and counts as rarest of all.
+        is_shared = (F.min("component") < F.max("component")).alias("is_shared")
+        shared = shingles.groupBy("bucket").agg(F.count("*").alias("holders"), is_shared).where("is_shared")
+        from_commonest = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
+        ranked = lookup_join(shingles, shared, ["bucket"], ["doc_id"])
+        prefixes = ranked.withColumn("n_left", F.row_number().over(from_commonest).cast("long"))
+        prefixes = materialize(prefixes.where(100 * F.col("n_left") >= percent * F.col("size")))
+        suits_smaller = prefixes.where((100 + percent) * F.col("n_left") >= 2 * percent * F.col("size"))
+        hopeful = lookup_join(prefixes, suits_smaller.select("bucket").distinct(), ["bucket"], ["doc_id"])
+        return hopeful.selectExpr("bucket", "doc_id", "component", f"1 + size div {_SHINGLES_PER_DOC} AS weight")
 
     def _remaining_links(self, members: DataFrame) -> DataFrame:
         """Links from tiles in which each block outside a bucket's largest component meets every other block."""
@@ -238,9 +249,10 @@ class _Search:
                 break
             links = self._anchor_links(crowd.withColumnRenamed("largest", "anchor"), turn)
             roots, n_before = smallest_reachable(roots.unionByName(links)), n_left
-        if n_left:
-            hopeful = crowd.join(self._loners(crowd), "doc_id", "left_anti")
-            members = _undecided(materialize(members.where(~crowded).unionByName(hopeful)))
+        is_large = F.col("outside") > self._block_docs
+        if n_left or members.where(is_large).count():
+            refined = self._by_rarest_shingles(members.where(is_large))
+            members = _undecided(materialize(refined.unionByName(members.where(~is_large).select(refined.columns))))
         return smallest_reachable(roots.unionByName(self._remaining_links(members)))
 
 
@@ -252,7 +264,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     is one; a null or wordless text has none and is linked to nothing. ``block_docs`` only divides the work.
 
     The id is a document's identity: rows without one are left out, a repeated row is answered each time,
-    alike, and different texts under one id may connect their near copies through it.
+    alike, and different texts under one id may connect their near copies through it. Texts of any length are
+    compared whole, a long one with fewer others at a time. Other columns are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text")).dropna()
     schema = "doc_id long, n_shingles long, set_hash binary, sketch binary"

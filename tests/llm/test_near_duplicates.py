@@ -100,3 +100,24 @@ def test_loose_family_is_joined_without_comparing_all_its_blocks(spark, tile_row
     texts = [edited(base, *draw.sample(range(120), 2)) for _ in range(1000)]
     assert sorted(map(tuple, near_duplicates(documents(spark, texts), block_docs=16).collect())) == all_pairs(texts)
     assert sum(tile_rows) < 15 * len(texts)
+
+
+def test_pairs_of_copies_under_a_common_passage_take_linear_work(spark, tile_rows):
+    passage, work = prose(0, 60), []
+    for n_pairs in 750, 3000:
+        own = (f"{passage} {prose(no + 1, 60)}" for no in range(n_pairs))
+        texts = [copy for text in own for copy in (text, edited(text, 90))]
+        found = near_duplicates(documents(spark, texts), block_docs=16).select("doc_id", "component_id").collect()
+        assert sorted(found) == [(no, no - no % 2) for no in range(len(texts))]
+        work.append(sum(tile_rows))
+        tile_rows.clear()
+    assert work[1] < 4.4 * work[0]
+
+
+def test_rarest_shingles_lose_no_link_at_the_threshold(spark):
+    # Each text of 90 shingles has exactly three quarters of a longer one. The 89 that many share are no link.
+    passage = prose(0, 93)
+    texts = [f"{passage} {prose(no + 1, n_own)}" for n_own, n_texts in ((31, 40), (1, 3)) for no in range(n_texts)]
+    expected = all_pairs(texts)
+    assert [root for _, _, root, _ in expected[:4]] == [0, 0, 0, 3]
+    assert sorted(map(tuple, near_duplicates(documents(spark, texts), block_docs=8).collect())) == expected
