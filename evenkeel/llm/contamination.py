@@ -5,16 +5,20 @@ document that is as long as the probe contains it if it holds enough of those sh
 of the probe's rarest few, its *prefix*, so only those are joined (Xiao et al., "Efficient similarity joins
 for near duplicate detection", 2008). Words are numbered, not hashed, so every result is exact.
 
-The corpus is read once, whatever the size of the benchmark: a stretch without any of its shingles cannot
-match, so the join runs on the excerpts around them.
+The corpus is read once, whatever the size of the benchmark: a stretch without any of its shingles cannot match, so
+the rest works on the excerpts around them, in *lots* of bounded size. Prefixes are chosen by the shingles' counts in
+the whole corpus and joined with the shingles of each lot. That sends every probe to just the lots that may contain
+it, where a task applies the bounds and verifies. Both sides stay tables, and a shingle that any share of the corpus
+has is joined once for each lot.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +27,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.documents import whole_text
-from evenkeel.llm.excerpts import SEPARATORS, ShingleFilter
-from evenkeel.llm.texts import Words, expand, offsets_of, portions, text_slices
-from evenkeel.runtime import materialize
+from evenkeel.llm.excerpts import SEPARATORS, ShingleFilter, shingles_in
+from evenkeel.llm.tasks import Batches, map_batches
+from evenkeel.llm.texts import Words, cut_bytes, expand, offsets_of, portions, text_slices
+from evenkeel.runtime import lookup_join, materialize, spread, task_count
 
-BLOCK_BYTES = 2 << 20
+LOT_BYTES = 2 << 20
 
-_SLICE_BYTES = 2 << 20
-_WORKING_CELLS = 1 << 20
+_WORKING_CELLS = 1 << 19
 _PASSAGE = "struct<start long, end long, item_id string, verbatim boolean>"
 
 
+@dataclass(frozen=True)
+class _Rule:
+    window_words: int | None
+    containment: float
+    shingle_words: int
+
+
 def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value in a sorted array, or -1."""
     places = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
@@ -46,23 +57,42 @@ def _pack(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
 
 
 class _Probes:
-    """Distinct probes with shingles of one ``width``; only items of very few words need narrower ones."""
+    """The distinct ones of some probes, whose shingles have one ``width``. ``number_of`` tells which each one is.
+
+    A probe has ``n_words`` from a start in the items' words. It is indexed under its prefix: its rarest shingles,
+    one more than a containing stretch may lack. Those that the corpus does not have are then left out.
+    """
 
-    def __init__(self, items_of: dict[tuple[int, ...], set[int]], width: int, containment: float):
-        self.width = width
-        self._n_items = np.array([len(items) for items in items_of.values()])
+    def __init__(self, items: _Items, starts: np.ndarray, n_words: np.ndarray, width: int):
+        given, place = expand(n_words)
+        runs = cut_bytes(items.words[starts[given] + place].view(np.uint8), items.words.itemsize * offsets_of(n_words))
+        self.width, self.number_of = width, runs.dictionary_encode().indices.to_numpy()
+        owners = np.unique([self.number_of, np.searchsorted(items.offsets, starts, "right") - 1], axis=1)
+        self._n_items, self._items = np.bincount(owners[0]), owners[1]
         self._item_starts = offsets_of(self._n_items)
-        self._items = np.array([item for items in items_of.values() for item in items])
 
-        n_words = np.array([len(words) for words in items_of])
-        self._lengths = n_words - width + 1
+        examples = np.unique(self.number_of, return_index=True)[1]
+        starts, self._lengths = starts[examples], n_words[examples] - width + 1
         self._starts = offsets_of(self._lengths)
         probe, place = expand(self._lengths)
-        codes = _pack(np.concatenate(list(items_of)), offsets_of(n_words)[probe] + place, width)
-        self.codes, self._sequences = np.unique(codes, return_inverse=True)
-        self._members = np.unique(probe * len(self.codes) + self._sequences)
-        self._sizes = np.bincount(self._members // len(self.codes))
-        self._needed = np.maximum(np.ceil(containment * self._sizes - 1e-9), 1).astype(np.int64)
+        self.codes, self._sequences = np.unique(_pack(items.words, starts[probe] + place, width), return_inverse=True)
+        self._members, firsts = np.unique(probe * len(self.codes) + self._sequences, return_index=True)
+        probe, place, shingle = probe[firsts], place[firsts], self._sequences[firsts]
+        sizes, frequency = np.bincount(probe), items.frequencies[starts[probe] + place]
+        self._needed = np.maximum(np.ceil(items.rule.containment * sizes - 1e-9), 1).astype(np.int64)
+
+        prefix = np.lexsort((place, frequency, probe))[expand(sizes)[1] <= (sizes - self._needed)[probe]]
+        prefix = prefix[frequency[prefix] > 0]
+        self._prefix_sizes, self._prefix_places = np.bincount(probe[prefix], minlength=len(sizes)), place[prefix]
+        self._postings = probe[prefix[np.argsort(shingle[prefix], kind="stable")]]
+        self._n_postings = np.bincount(shingle[prefix], minlength=len(self.codes))
+        self._posting_starts = offsets_of(self._n_postings)
+        self._n_stretches = np.bincount(shingle[prefix], self._lengths[probe[prefix]], len(self.codes)).astype(np.int64)
+
+    def prefixes(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each shingle of a prefix, which of the given probes it belongs to and where in that it starts."""
+        given, nth = expand(self._prefix_sizes[self.number_of])
+        return given, self._prefix_places[offsets_of(self._prefix_sizes)[self.number_of[given]] + nth]
 
     def shingles(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each word of the documents, the number of the probes' shingle that starts there, or -1."""
@@ -75,16 +105,6 @@ class _Probes:
         shingles[starts[inside]] = found[inside]
         return shingles
 
-    def choose_prefixes(self, frequencies: np.ndarray) -> None:
-        """Index each probe under its rarest shingles: one more than a containing stretch may lack."""
-        probe, shingle = np.divmod(self._members, len(self.codes))
-        by_rarity = np.lexsort((shingle, frequencies[shingle], probe))
-        prefix = by_rarity[expand(self._sizes)[1] <= (self._sizes - self._needed)[probe]]
-        self._postings = probe[prefix[np.argsort(shingle[prefix], kind="stable")]]
-        self._n_postings = np.bincount(shingle[prefix], minlength=len(self.codes))
-        self._posting_starts = offsets_of(self._n_postings)
-        self._n_stretches = np.bincount(shingle[prefix], self._lengths[probe[prefix]], len(self.codes)).astype(np.int64)
-
     def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of probe, start and length, in shingles, of the stretches that pass all three filters."""
         known = np.flatnonzero(shingles >= 0)
@@ -133,58 +153,92 @@ def _merged(matches: np.ndarray) -> np.ndarray:
     return np.column_stack([item[firsts], verbatim[firsts], start[firsts], np.maximum.reduceat(end, firsts)])
 
 
-class _Block:
-    """A bounded part of the benchmark, which travels to every task."""
+def _unnested(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The row of each element of some lists, and the elements."""
+    return expand(pc.list_value_length(lists).to_numpy())[0], lists.flatten()
+
+
+class _Items:
+    """A few benchmark items inside a task: their numbered words, and the ``counted`` shingles that start at them."""
 
-    def __init__(self, items: pa.Table, window_words: int | None, shingle_words: int, containment: float):
-        self._item_ids = items["item_id"].combine_chunks()
-        words = Words.of(items["text"].combine_chunks(), SEPARATORS)
+    def __init__(self, items: pa.RecordBatch, rule: _Rule):
+        words = Words.of(items["text"], SEPARATORS)
         coded = words.spelled().dictionary_encode()
-        self._vocabulary, numbers = coded.dictionary, coded.indices.to_pylist()
-        by_width = defaultdict(lambda: defaultdict(set))
-        for item in np.flatnonzero(words.counts).tolist():
-            first, end = words.offsets[item : item + 2].tolist()
-            length = min(window_words or end - first, end - first)
-            for start in range(first, end - length + 1):
-                by_width[min(length, shingle_words)][tuple(numbers[start : start + length])].add(item)
-        self._probes = [_Probes(items_of, width, containment) for width, items_of in by_width.items()]
-
-    def _numbered(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(texts, SEPARATORS)
-        return pc.index_in(words.spelled(), self._vocabulary).fill_null(-1).to_numpy(), words.offsets
-
-    def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros(len(probes.codes), np.int64) for probes in self._probes]
-        for batch in text_slices(batches, _SLICE_BYTES):
-            words, offsets = self._numbered(batch["text"])
-            for probes, counts in zip(self._probes, totals):
-                shingles = probes.shingles(words, offsets)
-                np.add.at(counts, shingles[shingles >= 0], 1)
-        for probes, counts in zip(self._probes, totals):
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch({"width": np.full(len(seen), probes.width), "shingle": seen, "n": counts[seen]})
-
-    def _match(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
-            words, offsets = self._numbered(batch["text"])
-            found = [matches for probes in self._probes for matches in probes.matches(words, offsets)]
-            found = _merged(np.concatenate([np.empty((0, 4), np.int64), *found]))
-            item, verbatim, start, end = found[np.argsort(found[:, 2])].T
-            excerpt = np.searchsorted(offsets, start, "right") - 1
-            origin = offsets[excerpt] - batch["first_word"].to_numpy()[excerpt]
-            fields = [start - origin, end - origin, self._item_ids.take(item), verbatim > 0]
-            passages = pa.StructArray.from_arrays(fields, ["start", "end", "item_id", "verbatim"])
-            yield pa.record_batch({"document": batch["document"].take(excerpt), "passage": passages})
-
-    def search(self, excerpts: DataFrame) -> DataFrame:
-        """Count the block's shingles in the whole corpus, choose the prefixes by those counts, and join."""
-        counts = excerpts.select("text").mapInArrow(self._count, "width long, shingle long, n long")
-        counts = counts.groupBy("width", "shingle").agg(F.sum("n")).toArrow()
-        width, shingle, n = (column.to_numpy() for column in counts.columns)
-        for probes in self._probes:
-            own = width == probes.width
-            probes.choose_prefixes(np.bincount(shingle[own], n[own], len(probes.codes)))
-        return excerpts.mapInArrow(self._match, f"{excerpts.select('document').schema.toDDL()}, passage {_PASSAGE}")
+        self.rule, self.vocabulary, self.words = rule, coded.dictionary, coded.indices.to_numpy()
+        self.offsets, self.probe_words = words.offsets, np.minimum(words.counts, rule.window_words or words.counts)
+        self.hashes, self.frequencies = np.zeros((2, len(self.words)), np.int64)
+        item, counted = _unnested(items["counted"])
+        place, shingle, frequency = (field.to_numpy() for field in counted.flatten())
+        self.hashes[self.offsets[item] + place], self.frequencies[self.offsets[item] + place] = shingle, frequency
+
+    def probes(self, item: np.ndarray, start: np.ndarray) -> Iterator[tuple[np.ndarray, _Probes]]:
+        """The probes that start at these words of these items, a bounded number at a time, with which ones they are."""
+        n_words = self.probe_words[item]
+        widths = np.minimum(n_words, self.rule.shingle_words)
+        for width in np.unique(widths).tolist():
+            alike = np.flatnonzero(widths == width)
+            for own in (alike[some] for some in portions(n_words[alike], _WORKING_CELLS)):
+                yield own, _Probes(self, self.offsets[item[own]] + start[own], n_words[own], width)
+
+
+def _list_shingles(rule: _Rule, batches: Batches) -> Batches:
+    for batch in text_slices(batches):
+        for item, place, hashes in shingles_in(Words.of(batch["text"], SEPARATORS), rule.shingle_words):
+            yield pa.record_batch({"item": batch["item"].take(item), "place": place, "shingle": hashes.view(np.int64)})
+
+
+def _list_prefixes(rule: _Rule, batches: Batches) -> Batches:
+    for batch in text_slices(batches):
+        items = _Items(batch, rule)
+        item, start = expand(np.diff(items.offsets) - items.probe_words + 1)
+        for own, probes in items.probes(item, start):
+            given, place = probes.prefixes()
+            owner, first = item[own[given]], start[own[given]]
+            shingles = items.hashes[items.offsets[owner] + first + place]
+            yield pa.record_batch({"item": batch["item"].take(owner), "start": first, "shingle": shingles})
+
+
+def _passages(excerpts: pa.RecordBatch, words: Words, routed: pa.RecordBatch, rule: _Rule) -> pa.RecordBatch:
+    items, (item, starts) = _Items(routed, rule), _unnested(routed["starts"])
+    numbers = pc.index_in(words.spelled(), items.vocabulary).fill_null(-1).to_numpy()
+    found = [np.empty((0, 4), np.int64)]
+    for _, probes in items.probes(item, starts.to_numpy()):
+        found.extend(probes.matches(numbers, words.offsets))
+    item, verbatim, start, end = _merged(np.concatenate(found)).T
+    excerpt = np.searchsorted(words.offsets, start, "right") - 1
+    origin = words.offsets[excerpt] - excerpts["first_word"].to_numpy()[excerpt]
+    fields = [start - origin, end - origin, routed["item_id"].take(item), verbatim > 0]
+    passages = pa.StructArray.from_arrays(fields, ["start", "end", "item_id", "verbatim"])
+    return pa.record_batch({"document": excerpts["document"].take(excerpt), "passage": passages})
+
+
+def _search_lots(rule: _Rule, batches: Batches) -> Batches:
+    """Rows come lot by lot: first its excerpts, which are held, and then its items, which are streamed past them."""
+
+    def stretches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        cuts = np.flatnonzero(np.diff(batch["turn"].to_numpy(), prepend=-1, append=-1))
+        return (batch[start:end] for start, end in pairwise(cuts))
+
+    pieces = (piece for batch in batches for piece in stretches(batch))
+    for turn, rows in groupby(pieces, lambda piece: piece["turn"][0].as_py()):
+        if turn % 2 == 0:
+            excerpts = pa.concat_batches(rows)
+            words = Words.of(excerpts["text"], SEPARATORS)
+        else:
+            yield from (_passages(excerpts, words, routed, rule) for routed in text_slices(rows))
+
+
+def _routed_items(items: DataFrame, excerpts: DataFrame, rule: _Rule) -> DataFrame:
+    """Each item once for every lot that holds a shingle of one of its prefixes, with the ``starts`` of those probes."""
+    held = materialize(excerpts.select("lot", F.explode("shingles").alias("shingle")).groupBy("lot", "shingle").count())
+    frequencies = held.groupBy("shingle").agg(F.sum("count").alias("frequency"))
+    shingles = map_batches(items, partial(_list_shingles, rule), "item long, place long, shingle long")
+    counted = lookup_join(shingles, frequencies, ["shingle"], ["item"]).groupBy("item")
+    counted = counted.agg(F.collect_list(F.struct("place", "shingle", "frequency")).alias("counted"))
+    suspects = materialize(items.join(counted, "item"))
+    prefixes = map_batches(suspects, partial(_list_prefixes, rule), "item long, start long, shingle long")
+    routes = prefixes.join(held, "shingle").groupBy("item", "lot").agg(F.collect_set("start").alias("starts"))
+    return routes.join(suspects, "item").drop("item")
 
 
 def find_contamination(
@@ -193,7 +247,7 @@ def find_contamination(
     window_words: int | None = None,
     containment: float = 0.8,
     shingle_words: int = 5,
-    block_bytes: int = BLOCK_BYTES,
+    lot_bytes: int = LOT_BYTES,
 ) -> DataFrame:
     """For each document: ``doc_id``, ``n_words`` and the sorted ``passages`` that come from ``benchmark``.
 
@@ -204,23 +258,29 @@ def find_contamination(
     A passage covers an item's overlapping stretches, from word ``start`` up to ``end``, and has its ``item_id``
     as text. Those that are ``verbatim``, word for word as in the item, are listed apart from the others.
 
-    Longer shingles leave fewer excerpts, and shorter ones suffer less from an edit. The benchmark goes to the
-    excerpts in blocks of about ``block_bytes``. Null and wordless texts match nothing, on either side. Null
-    ids are reported as null. Rows that are equal in id and text are answered once.
+    Longer shingles leave fewer excerpts, and shorter ones suffer less from an edit. ``lot_bytes`` only divides the
+    work. Null and wordless texts match nothing, on either side, and texts of any length are searched whole. Null
+    ids are reported as null. Rows that are equal in id and text are answered once. Other columns are not read.
     """
     if not 0 < containment <= 1 or shingle_words < 1 or (window_words is not None and window_words < 1):
         raise ValueError("containment must lie above 0 and up to 1, and windows and shingles have at least one word.")
-    items = materialize(benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct())
-    known = ShingleFilter.of(items, min(shingle_words, window_words or shingle_words))
+    rule = _Rule(window_words, containment, min(shingle_words, window_words or shingle_words))
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text().cast("binary").alias("text")).distinct()
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
+    known = ShingleFilter.of(items, rule.shingle_words)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash"), whole_text())
     cut = materialize(known.excerpts(texts, reach=window_words or known.most_words))
     document = F.struct("doc_id", "text_hash", "n_words").alias("document")
     excerpts = cut.select(document, F.inline("excerpts"))
 
-    n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    prepare = partial(_Block, window_words=window_words, shingle_words=shingle_words, containment=containment)
-    found = (prepare(items.where(block_of == block).toArrow()).search(excerpts) for block in range(n_blocks))
-    passages = reduce(DataFrame.union, found).unionByName(cut.select(document), allowMissingColumns=True)
+    n_bytes = excerpts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_lots = max(task_count(docs.sparkSession), math.ceil(n_bytes / lot_bytes))
+    excerpts = excerpts.withColumn("lot", F.pmod(F.xxhash64("document", "first_word"), F.lit(n_lots)))
+    sides = [excerpts.drop("shingles"), _routed_items(items, excerpts, rule)]
+    held, routed = (rows.withColumn("turn", 2 * F.col("lot") + side) for side, rows in enumerate(sides))
+    lots = spread(held.unionByName(routed, allowMissingColumns=True), "lot").sortWithinPartitions("turn")
+    schema = f"{lots.select('document').schema.toDDL()}, passage {_PASSAGE}"
+    found = map_batches(lots, partial(_search_lots, rule), schema)
+    passages = found.unionByName(cut.select(document), allowMissingColumns=True)
     gathered = passages.groupBy("document").agg(F.sort_array(F.collect_set("passage")).alias("passages"))
     return gathered.select("document.doc_id", "document.n_words", "passages")

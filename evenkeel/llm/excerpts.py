@@ -36,13 +36,17 @@ def _bits(hashes: np.ndarray) -> np.ndarray:
     return reduce(np.bitwise_or, (1 << (hashes >> 6 * nth & 63) for nth in range(_BITS_PER_SHINGLE))).view(np.int64)
 
 
+def shingles_in(words: Words, shingle_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Width by width, the text, place and hash of every shingle. A text of too few words is one narrower shingle."""
+    for width, hashes in _runs(words, shingle_words):
+        text, place = expand((words.counts - width + 1) * (np.minimum(words.counts, shingle_words) == width))
+        yield text, place, hashes[words.offsets[text] + place]
+
+
 def _filter_entries(shingle_words: int, n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        words = Words.of(batch["text"], SEPARATORS)
-        for width, hashes in _runs(words, shingle_words):
-            text, place = expand((words.counts - width + 1) * (np.minimum(words.counts, shingle_words) == width))
-            own = hashes[words.offsets[text] + place]
-            yield pa.record_batch({"cell": _cells(own, n_cells), "bits": _bits(own)})
+        for _, _, hashes in shingles_in(Words.of(batch["text"], SEPARATORS), shingle_words):
+            yield pa.record_batch({"cell": _cells(hashes, n_cells), "bits": _bits(hashes)})
 
 
 def _word_counts(texts: pa.Array) -> pa.Array:
@@ -69,20 +73,22 @@ class ShingleFilter:
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         return cls(cells, widths, most_words or 0)
 
-    def _hits(self, words: Words) -> np.ndarray:
-        """The words at which one of the shingles may start."""
-        is_hit = np.zeros(len(words.starts), bool)
+    def _hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """In order, the words at which one of the shingles may start, and the hash of each such run."""
+        found = [np.zeros((2, 0), np.int64)]
         for width, hashes in _runs(words, max(self.widths, default=0)):
             if width in self.widths:
                 held = self.cells.take(_cells(hashes, len(self.cells)))
                 places = np.flatnonzero(held)
-                is_hit[places[_bits(hashes[places]) & ~held[places] == 0]] = True
-        return np.flatnonzero(is_hit)
+                places = places[_bits(hashes[places]) & ~held[places] == 0]
+                found.append(np.array([places, hashes[places].view(np.int64)]))
+        found = np.hstack(found)
+        return tuple(found[:, np.argsort(found[0], kind="stable")])
 
     def _cut(self, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words.of(batch["text"], SEPARATORS)
-            hits = self._hits(words)
+            hits, hashes = self._hits(words)
             rows = np.searchsorted(words.offsets, hits, "right") - 1
             starts = np.maximum(hits - reach, words.offsets[rows])
             ends = np.minimum(hits + reach, words.offsets[rows + 1])
@@ -90,14 +96,16 @@ class ShingleFilter:
             rows, starts, lasts = rows[opens], starts[opens], ends[np.roll(opens, -1)] - 1
             spans = zip(words.starts[starts], words.starts[lasts] + words.lengths[lasts])
             fields = [starts - words.offsets[rows], pa.array([words.data[slice(*span)] for span in spans], pa.binary())]
-            bounds = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-            excerpts = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["first_word", "text"]))
+            fields.append(pa.ListArray.from_arrays(np.flatnonzero(np.append(opens, True)).astype(np.int32), hashes))
+            excerpts = pa.StructArray.from_arrays(fields, ["first_word", "text", "shingles"])
+            excerpts = pa.ListArray.from_arrays(np.searchsorted(rows, range(len(batch) + 1)).astype(np.int32), excerpts)
             yield batch.drop_columns("text").append_column("n_words", words.counts).append_column("excerpts", excerpts)
 
     def excerpts(self, docs: DataFrame, reach: int) -> DataFrame:
         """Replace ``text`` by ``n_words`` and ``excerpts`` with all words within ``reach`` of a shingle's start.
 
-        Excerpts do not overlap. Each has its ``text`` with A-Z folded, and the number of its ``first_word``.
+        Excerpts do not overlap. Each has its ``text`` with A-Z folded, the number of its ``first_word``, and the
+        hashes of all ``shingles`` that passed the filter in it.
         """
-        added = "n_words long, excerpts array<struct<first_word long, text binary>>"
+        added = "n_words long, excerpts array<struct<first_word long, text binary, shingles array<long>>>"
         return docs.mapInArrow(partial(self._cut, reach), f"{docs.drop('text').schema.toDDL()}, {added}")

@@ -58,7 +58,7 @@ def leaky_corpus():
 
 
 @pytest.mark.parametrize(
-    ("rule", "block_bytes", "filter_cells"),
+    ("rule", "lot_bytes", "filter_cells"),
     [
         ((10, 1.0, 7), 10**6, 10**6),
         ((10, 1.0, 3), 500, 20),
@@ -67,10 +67,10 @@ def leaky_corpus():
         ((4, 1.0, 5), 10**6, 1),
     ],
 )
-def test_passages_equal_those_of_a_full_comparison(spark, monkeypatch, rule, block_bytes, filter_cells):
+def test_passages_equal_those_of_a_full_comparison(spark, monkeypatch, rule, lot_bytes, filter_cells):
     monkeypatch.setattr(excerpts, "MAX_FILTER_CELLS", filter_cells)
     texts, benchmark = leaky_corpus(), small_table(spark, ITEMS, "item_id long, text string")
-    found = by_id(find_contamination(documents(spark, texts), benchmark, *rule, block_bytes))
+    found = by_id(find_contamination(documents(spark, texts), benchmark, *rule, lot_bytes))
     for no, text in enumerate(texts):
         passages = sorted([str(one.item_id), one.verbatim, one.start, one.end] for one in found[no].passages)
         assert (found[no].n_words, passages) == (len(words_of(text)), plain_passages(text, *rule))
