@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.llm.documents import whole_text
+from evenkeel.llm.documents import carried, whole_text
 from evenkeel.runtime import broadcast_if_small, materialize, salt
 
 _KEEPERS = {"smallest": F.min, "largest": F.max}
@@ -32,12 +32,14 @@ def exact_duplicates(
 
     ``keep`` is "smallest" or "largest" id. Nothing is normalised, and null equals the empty text. A repeated
     row counts towards ``group_size`` and is answered each time, alike. A row without an id is never kept.
+    Texts of any length are compared whole. Other columns may have any name, but one in ``carry`` may not have that
+    of a result.
     """
     if keep not in _KEEPERS:
         raise ValueError(f"keep must be one of {sorted(_KEEPERS)}, not {keep!r}.")
     content = whole_text().cast("binary")
     hashed = docs.select(
-        F.struct("doc_id", *carry).alias("row"),
+        carried(docs, carry, ["keep_id", "group_size", "kept"]),
         content.alias("content"),
         content_hash(content).alias("hash"),
         salt(docs.sparkSession, "doc_id").alias("salt"),
@@ -55,5 +57,5 @@ def exact_duplicates(
     compared = suspects.join(by_bytes.hint("merge"), ["hash", "salt", "content"]).select(alone.columns)
 
     kept = F.coalesce(F.col("row.doc_id") == F.col("keep_id"), F.lit(False)).alias("kept")
-    carried = [F.col("row")[name].alias(name) for name in hashed.schema["row"].dataType.names[1:]]
-    return alone.unionByName(compared).select("row.doc_id", "keep_id", "group_size", kept, *carried)
+    further = [F.col("row")[name].alias(name) for name in hashed.schema["row"].dataType.names[1:]]
+    return alone.unionByName(compared).select("row.doc_id", "keep_id", "group_size", kept, *further)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.llm.documents import uniform
+from evenkeel.llm.documents import carried, uniform
 from evenkeel.runtime import broadcast_if_small, materialize, salt
 
 # The tree is the only thing that is gathered and broadcast, and this bounds it.
@@ -133,6 +133,12 @@ def _with_slots(points: DataFrame) -> DataFrame:
     return numbered.withColumn("slot", F.col("start") + F.col("place") - 1)
 
 
+def _split_groups(points: DataFrame) -> DataFrame:
+    """The groups that lie in several shards. A cut parts at most one, so there are fewer of them than shards."""
+    groups = points.groupBy("point", "group_hash").agg((F.min("shard") < F.max("shard")).alias("group_split"))
+    return F.broadcast(groups.where("group_split"))
+
+
 def kd_shards(
     docs: DataFrame,
     dimensions: Sequence[Column],
@@ -143,22 +149,24 @@ def kd_shards(
     tolerance: float = 0.02,
     carry: Sequence[str | Column] = (),
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``carry``, its ``size`` in bytes, its ``shard`` and a gapless ``slot`` from 0.
+    """For each row: ``doc_id``, ``carry``, ``size`` in bytes, ``shard``, a gapless ``slot`` from 0, ``group_split``.
 
     Give either ``target_bytes`` or ``n_shards``. A box is split at the weighted median of whichever of the
     numeric ``dimensions`` is widest in it, relative to the whole table, until it holds one shard's bytes.
     The medians are exact and come from histograms of a metadata table; texts are read once and never moved.
 
     Rows with equal coordinates and ``group`` stay together, unless that would shift a cut by more than both
-    ``tolerance`` of a shard and half the largest row. A shard misses its target by at most two such shifts.
+    ``tolerance`` of a shard and half the largest row; all rows of such a group are marked ``group_split``.
+    A shard misses its target by at most two such shifts, so a text longer than a shard leaves others empty.
     A null or non-finite coordinate counts as the lowest, a null or negative size as 0. Repeated rows share
-    a shard and get a slot each. With very few rows, some shards stay empty.
+    a shard and get a slot each. With very few rows, some shards stay empty. Other columns may have any name,
+    but one in ``carry`` may not have that of a result.
     """
     if (target_bytes is None) == (n_shards is None) or not dimensions:
         raise ValueError("Give at least one dimension, and either target_bytes or n_shards.")
     values = [dimension.cast("double") for dimension in dimensions]
     points = docs.select(
-        F.struct("doc_id", *carry).alias("row"),
+        carried(docs, carry, ["size", "shard", "slot", "group_split"]),
         F.array(*(F.when(F.abs(value) < math.inf, value) for value in values)).alias("point"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         uniform(group).alias("group_hash"),
@@ -181,4 +189,6 @@ def kd_shards(
     slack = max(tolerance * shard_bytes, (whole.largest or 0) / 2)
     while inner := {node.shard: node for node in nodes if node.end - node.shard > 1}:
         points, nodes = _split_level(points, inner, len(values), shard_bytes, slack)
-    return _with_slots(points).select("row.*", "size", F.col("shard").cast("int"), "slot")
+    placed = _with_slots(points).join(_split_groups(points), ["point", "group_hash"], "left")
+    is_split = F.isnotnull("group_split").alias("group_split")
+    return placed.select("row.*", "size", F.col("shard").cast("int"), "slot", is_split)

@@ -7,24 +7,27 @@ Projected gradient descent finds the rates at which those totals come closest to
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.documents import labelled_sample, uniform
-from evenkeel.runtime import broadcast_if_small, materialize
+from evenkeel.operators.rows import computed_once, small_table
+from evenkeel.runtime import Lookup, broadcast_if_small, materialize
 
-# These two bound the classifier, which is broadcast.
+log = logging.getLogger(__name__)
+
+# The classifier has a number for each bucket and domain. It is broadcast if its bytes allow, and joined otherwise.
 WORD_BUCKETS = 1 << 16
-MAX_DOMAINS = 64
 
 _SMOOTHING = 0.1
 _STEPS_PER_CHECKPOINT = 8
+_REPORT_SCHEMA = "domain string, supply_tokens double, target_tokens double, expected_tokens double, target_met boolean"
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,24 @@ class Memberships:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Mixture:
+    """The documents' ``rates``, and a ``report`` with a row for each domain on how the descent served it.
+
+    The report has the domain's ``supply_tokens``, ``target_tokens``, ``expected_tokens`` under the rates, and whether
+    its ``target_met``. After ``n_steps``, the ``ending`` was ``converged``, ``out_of_reach`` or ``out_of_steps``.
+    """
+
+    rates: DataFrame
+    report: DataFrame
+    ending: str
+    n_steps: int
+
+
+def _total(numbers: str | Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+
 def _word_buckets(rows: DataFrame, key: str) -> DataFrame:
     """A row for each word, and one with a null bucket for a text without words."""
     words = rows.select(key, F.explode_outer(F.regexp_extract_all("text", F.lit(r"\S+"), 0)).alias("word"))
@@ -61,35 +82,35 @@ def domain_memberships(
 
     The classifier learns from at most ``max_rows`` labelled documents; see ``labelled_sample``. Tokens are
     words between white space. A text without any has the prior as its posterior. Rows that share an id, or
-    lack one, are one document with all their tokens. Without labels there are no domains.
+    lack one, are one document with all their tokens. Texts may have any length, and other columns are not read.
+    Without labels there are no domains; otherwise there may be as many as there are labelled documents.
     """
     names = labels.select("doc_id", F.col(label).cast("string").alias("label"))
     sample = labelled_sample(docs, names, "label", max_rows)
-    sizes = sample.groupBy("label").count().orderBy("label").limit(MAX_DOMAINS + 1).collect()
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"The labels name more than {MAX_DOMAINS} domains.")
+    sizes = sorted(sample.groupBy("label").count().collect())
     domains = [domain for domain, _ in sizes]
     words, n_tokens = _word_buckets(docs, "doc_id"), F.count("bucket").alias("n_tokens")
     if not domains:
         nothing = F.array().cast("array<double>").alias("posterior")
         return Memberships([], materialize(words.groupBy("doc_id").agg(n_tokens, nothing)))
 
-    scored = words.join(F.broadcast(_log_likelihoods(sample, domains)), "bucket", "left").groupBy("doc_id")
+    model = Lookup(_log_likelihoods(sample, domains), ["bucket"], row_bytes=8 * (len(domains) + 1))
+    scored = model.join(words, ["doc_id"], "left").groupBy("doc_id")
     sums = scored.agg(n_tokens, *(F.sum(f"log_{at}").alias(f"log_{at}") for at in range(len(domains))))
     # Words are far from independent. Dividing by the root of their number keeps mixed texts from looking pure.
     temper = F.sqrt(F.col("n_tokens") + 1)
     logits = [math.log(size) + F.coalesce(f"log_{at}", F.lit(0.0)) / temper for at, (_, size) in enumerate(sizes)]
-    rows = sums.withColumn("logits", F.array(*logits))
-    rows = rows.withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
-    total = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
-    posterior = F.transform("odds", lambda odds: odds / total).alias("posterior")
+    rows = computed_once(sums.withColumn("logits", F.array(*logits)), highest=F.array_max("logits"))
+    rows = rows.withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.col("highest"))))
+    rows = computed_once(rows, all_odds=_total("odds"))
+    posterior = F.transform("odds", lambda odds: odds / F.col("all_odds")).alias("posterior")
     return Memberships(domains, materialize(rows.select("doc_id", "n_tokens", posterior)))
 
 
 def _expected_tokens(rows: DataFrame, n_domains: int) -> list[float]:
-    taken = F.col("rate") * F.col("n_tokens")
-    totals = rows.agg(F.count("*"), *(F.sum(taken * F.col("posterior")[at]) for at in range(n_domains))).first()
-    return [total or 0.0 for total in totals[1:]]
+    shares = rows.select((F.col("rate") * F.col("n_tokens")).alias("taken"), F.posexplode("posterior").alias("at", "p"))
+    totals = dict(shares.groupBy("at").agg(F.sum(F.col("taken") * F.col("p"))).collect())
+    return [totals.get(at, 0.0) for at in range(n_domains)]
 
 
 def _target_tokens(supply: dict[str, float], weights: Mapping[str, float], budget: float) -> list[float]:
@@ -101,42 +122,45 @@ def _target_tokens(supply: dict[str, float], weights: Mapping[str, float], budge
 
 
 def _descend(
-    rows: DataFrame, supply: Sequence[
-        float
-    ], targets: Sequence[float], max_rate: float, max_steps: int, tolerance: float
-) -> DataFrame:
+    rows: DataFrame, supply: list[float], targets: list[float], max_rate: float, max_steps: float, tolerance: float
+) -> tuple[DataFrame, list[float], str, int]:
     """Projected gradient descent on the sum of (expected - target)² / supply, one aggregate for each step.
 
-    Measured per token, that sum's curvature is at most 1, so a whole step never overshoots.
+    Measured per token, that sum's curvature is at most 1, so a whole step never overshoots. Gives the rows with
+    their rates, the tokens that these lead to, why the descent ended and after how many steps.
     """
-    present, previous = [at for at, tokens in enumerate(supply) if tokens > 0], math.inf
-    for step in range(1, max_steps + 1):
+    previous = math.inf
+    for step in count():
         expected = _expected_tokens(rows, len(supply))
-        excess = {at: (expected[at] - targets[at]) / supply[at] for at in present}
-        loss = sum(supply[at] * excess[at] ** 2 for at in present)
-        if all(abs(share) <= tolerance for share in excess.values()) or loss > previous * (1 - tolerance):
-            break
-        gradient = reduce(add, (F.col("posterior")[at] * share for at, share in excess.items()))
+        excess = [(got - wanted) / (tokens or 1) for got, wanted, tokens in zip(expected, targets, supply)]
+        loss = sum(tokens * share**2 for tokens, share in zip(supply, excess))
+        endings = {
+            "converged": all(abs(share) <= tolerance for share in excess),
+            "out_of_reach": loss >= previous * (1 - tolerance),
+            "out_of_steps": step >= max_steps,
+        }
+        if any(endings.values()):
+            return rows, expected, max(endings, key=endings.get), step
+        gradient = _total(F.zip_with("posterior", F.lit(excess), lambda posterior, share: posterior * share))
         rows = rows.withColumn("rate", F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate)))
-        rows, previous = rows if step % _STEPS_PER_CHECKPOINT else materialize(rows), loss
-    return rows
+        rows, previous = rows if (step + 1) % _STEPS_PER_CHECKPOINT else materialize(rows), loss
 
 
-def mixing_rates(
+def fit_mixture(
     memberships: Memberships,
     weights: Mapping[str, float],
     budget: float = 1.0,
     max_rate: float = 4.0,
     seed: int = 0,
-    max_steps: int = 100,
+    max_steps: float = math.inf,
     tolerance: float = 1e-3,
-) -> DataFrame:
+) -> Mixture:
     """For each document: ``doc_id``, ``n_tokens``, ``posteriors`` by domain, its ``rate`` and the ``copies`` drawn.
 
     The mixture is to have ``budget`` times the corpus's tokens, divided by the relative ``weights``. A domain
     without a weight keeps its share; a weight without a domain is ignored. Rates lie from 0 to ``max_rate``.
-    The descent ends when each domain is within ``tolerance`` of its supply from its target, when it stops
-    gaining because the targets are out of reach, or after ``max_steps``.
+    The descent ends when each domain is within ``tolerance`` of its supply from its target, or when it stops
+    gaining because the targets are out of reach; ``max_steps`` can end it sooner. Missed targets are logged.
 
     ``copies`` is the rate rounded up or down by a hash of ``seed`` and the id, so that its mean is the rate.
     """
@@ -146,11 +170,21 @@ def mixing_rates(
     supply = _expected_tokens(rows.withColumn("rate", F.lit(1.0)), len(domains))
     targets = _target_tokens(dict(zip(domains, supply)), weights, budget)
     even = rows.withColumn("rate", F.lit(float(min(budget, max_rate))))
-    rated = _descend(even, supply, targets, float(max_rate), max_steps, tolerance)
+    rated, expected, ending, n_steps = _descend(even, supply, targets, float(max_rate), max_steps, tolerance)
 
+    is_met = [abs(got - wanted) <= tolerance * (tokens or 1) for got, wanted, tokens in zip(expected, targets, supply)]
+    if missed := [domain for domain, met in zip(domains, is_met) if not met]:
+        log.warning("The mixture ended %s after %d steps, short of its targets for: %s", ending, n_steps, missed)
+    report = small_table(rows.sparkSession, zip(domains, supply, targets, expected, is_met), _REPORT_SCHEMA)
     posteriors = F.map_from_arrays(F.lit(domains).cast("array<string>"), "posterior").alias("posteriors")
     copies = F.floor(F.col("rate") + uniform("doc_id", F.lit(seed))).cast("int").alias("copies")
-    return rated.select("doc_id", "n_tokens", posteriors, "rate", copies)
+    return Mixture(rated.select("doc_id", "n_tokens", posteriors, "rate", copies), report, ending, n_steps)
+
+
+def likeliest_domain(posteriors: str | Column = "posteriors") -> Column:
+    """The domain with the highest posterior: of equal ones the last by name, and null if there are no domains."""
+    ranked = F.transform(F.map_entries(posteriors), lambda entry: F.struct(entry["value"], entry["key"].alias("key")))
+    return F.array_max(ranked)["key"]
 
 
 def draw_mixture(docs: DataFrame, rates: DataFrame) -> DataFrame:

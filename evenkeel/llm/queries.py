@@ -18,12 +18,12 @@ from evenkeel.llm.kd_shards import kd_shards
 from evenkeel.llm.line_index import dedup_lines
 from evenkeel.llm.main_text import main_text
 from evenkeel.llm.manifest import fold_proof, merkle_manifest, row_digest
-from evenkeel.llm.mixing import domain_memberships, mixing_rates
+from evenkeel.llm.mixing import Mixture, domain_memberships, fit_mixture, likeliest_domain
 from evenkeel.llm.near_duplicates import near_duplicates
 from evenkeel.llm.quality import train_quality
 from evenkeel.llm.token_shards import TokenShards
 from evenkeel.llm.toxicity import ToxicityModel, train_toxicity
-from evenkeel.runtime import scratch_folder, set_aside
+from evenkeel.runtime import lookup_join, scratch_folder, set_aside
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -37,7 +37,7 @@ BENCHMARK_WINDOW_WORDS = 10
 BENCHMARK_SHINGLE_WORDS = 7
 
 # The mixture favours the smaller languages and holds little junk. It takes no document twice.
-LOW_QUALITY = "low_quality"
+LOW_QUALITY, UNKNOWN_LANGUAGE = "low_quality", "unknown"
 DOMAIN_WEIGHTS = {"en": 0.50, "de": 0.17, "fr": 0.17, "es": 0.11, LOW_QUALITY: 0.05}
 MIXTURE_BUDGET = 0.6
 
@@ -77,12 +77,16 @@ def benchmark_passages(docs: DataFrame, data_dir: str) -> DataFrame:
     return found.withColumn("passages", F.filter("passages", lambda passage: passage["verbatim"]))
 
 
-def document_rates(docs: DataFrame, data_dir: str) -> DataFrame:
-    """Rates for the mixture. A labelled document's domain is its language if it is good, and otherwise junk."""
+def corpus_mixture(docs: DataFrame, data_dir: str) -> Mixture:
+    """The mixture to train on. A labelled document's domain is its ``lang`` if it is good, and otherwise junk.
+
+    A good document whose language is null, or in a table without that column, has the domain ``unknown``.
+    """
+    language = F.coalesce(F.col("lang") if "lang" in docs.columns else F.lit(None), F.lit(UNKNOWN_LANGUAGE))
     domain = F.when(F.col("quality") == 1, F.col("lang")).when(F.col("quality") == 0, LOW_QUALITY)
     labels = read(docs.sparkSession, data_dir, "labels").select("doc_id", "quality")
-    labels = labels.join(docs.select("doc_id", "lang"), "doc_id").withColumn("domain", domain)
-    return mixing_rates(domain_memberships(docs, labels), DOMAIN_WEIGHTS, MIXTURE_BUDGET, max_rate=1.0)
+    labels = labels.join(docs.select("doc_id", language.alias("lang")), "doc_id").withColumn("domain", domain)
+    return fit_mixture(domain_memberships(docs, labels), DOMAIN_WEIGHTS, MIXTURE_BUDGET, max_rate=1.0)
 
 
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
@@ -116,7 +120,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes by length, number of lines and bytes per character.
 
-    All three follow from the text, so equal texts share a shard unless there are too many of them.
+    All three follow from the text, so equal texts share a shard. ``group_split`` marks those too many for that.
     """
     text = whole_text()
     n_bytes = F.octet_length(text)
@@ -125,7 +129,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, checksum = read(spark, data_dir, "documents"), F.crc32(text).alias("text_crc32")
     placed = kd_shards(docs, dimensions, n_bytes + 8, n_shards=N_SHARDS, group=text, carry=[checksum])
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "group_split")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,13 +176,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its likeliest domain, all its posteriors as JSON, its rate and the copies drawn."""
-    rates = document_rates(read(spark, data_dir, "documents"), data_dir)
-    by_posterior = F.transform(
-        F.map_entries("posteriors"), lambda entry: F.struct(entry["value"], entry["key"].alias("key"))
+    """Give each document its likeliest domain with how that fares, its posteriors as JSON, its rate and its copies."""
+    mixture = corpus_mixture(read(spark, data_dir, "documents"), data_dir)
+    rates = mixture.rates.withColumns({"domain": likeliest_domain(), "posteriors": F.to_json("posteriors")})
+    return lookup_join(rates, mixture.report, ["domain"], ["doc_id"], "left").select(
+        "doc_id", "n_tokens", "domain", "posteriors", "rate", "copies", "target_tokens", "expected_tokens", "target_met"
     )
-    domain, posteriors = F.array_max(by_posterior)["key"].alias("domain"), F.to_json("posteriors").alias("posteriors")
-    return rates.select("doc_id", "n_tokens", domain, posteriors, "rate", "copies")
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

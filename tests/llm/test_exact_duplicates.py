@@ -38,3 +38,5 @@ def test_no_documents_and_an_unknown_rule(spark):
     assert exact_duplicates(table(spark, [])).count() == 0
     with pytest.raises(ValueError, match="keep must be"):
         exact_duplicates(table(spark, []), keep="newest")
+    with pytest.raises(ValueError, match="named kept"):
+        exact_duplicates(table(spark, []), carry=["kept"])

@@ -55,9 +55,18 @@ def test_equal_texts_stay_together_unless_they_are_too_many(spark, no_broadcasts
     assert len(placed) == len(texts)
     assert totals == pytest.approx([sum(totals) / 5] * 5, rel=0.04)
     assert [text for text, rows in grouped(placed, "text").items() if len(grouped(rows, "shard")) > 1] == [prose(0, 8)]
+    assert all(row["group_split"] == (row["text"] == prose(0, 8)) for row in placed)
     check_slots(placed)
 
 
+def test_a_text_longer_than_a_shard_and_clashing_names(spark):
+    docs, size = documents(spark, [prose(0, 200_000), *(prose(no, 9) for no in range(20))]), F.length("text")
+    placed = rows_of(kd_shards(docs, [size], size, n_shards=2))
+    assert sorted(map(len, grouped(placed, "shard").values())) == [1, 20]
+    with pytest.raises(ValueError, match="named size"):
+        kd_shards(docs, [size], size, n_shards=2, carry=["size"])
+
+
 def test_odd_rows_and_more_shards_than_rows(spark):
     rows = [(1, None, 1.0, 5), (None, math.nan, 1.0, None), (3, math.inf, 1.0, -4), (4, 2.0, 1.0, 10**12)] * 2
     placed = shard_points(spark, rows, n_shards=4)

@@ -5,15 +5,18 @@ import html
 import os
 import re
 import zlib
+from collections import defaultdict
 from itertools import accumulate
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from evenkeel.llm import queries
+from evenkeel.llm.documents import uniform
 from evenkeel.operators.rows import small_table
 from tests.llm.corpus import ODD_TEXTS, edited, prose, table
 from tests.support import assert_same, grouped, rows_of, table_rows
@@ -106,6 +109,25 @@ def test_secret_spans(spark, sample_dir, texts):
         assert [row[f"n_{kind}"] for kind in patterns] == [sum(kind in span for span in listed) for kind in patterns]
 
 
+def test_benchmark_overlap_equals_a_search_for_every_window(spark, sample_dir, texts):
+    def words_of(text):
+        return tuple(re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()))
+
+    items_of = defaultdict(set)
+    for item in table_rows(sample_dir, "benchmark"):
+        words = words_of(item["text"])
+        for start in range(max(len(words) - 9, bool(words))):
+            items_of[words[start : start + 10]].add(str(item["item_id"]))
+    lengths, expected = set(map(len, items_of)), []
+    for doc_id, words in zip(texts, map(words_of, texts.values())):
+        stretches = (range(start, start + length) for length in lengths for start in range(len(words) - length + 1))
+        hits = [stretch for stretch in stretches if words[stretch.start : stretch.stop] in items_of]
+        items = sorted({item for hit in hits for item in items_of[words[hit.start : hit.stop]]})
+        digest = hashlib.sha256(",".join(items).encode()).hexdigest()
+        expected.append((doc_id, len(words), len(set().union(*hits)), len(items), digest, bool(hits)))
+    assert sorted(map(tuple, queries.benchmark_overlap(spark, sample_dir).collect())) == sorted(expected)
+
+
 def test_domain_mixture(spark, sample_dir):
     rated = rows_of(queries.domain_mixture(spark, sample_dir))
     languages = {row["doc_id"]: row["lang"] for row in table_rows(sample_dir, "documents")}
@@ -114,6 +136,8 @@ def test_domain_mixture(spark, sample_dir):
     for domain, rows in grouped(rated, "domain").items():
         share = sum(row["rate"] * row["n_tokens"] for row in rows) / budget
         assert share == pytest.approx(queries.DOMAIN_WEIGHTS[domain], abs=0.01)
+        assert rows[0]["target_tokens"] == pytest.approx(budget * queries.DOMAIN_WEIGHTS[domain])
+        assert rows[0]["target_met"] and rows[0]["expected_tokens"] == pytest.approx(rows[0]["target_tokens"], rel=0.01)
 
 
 def test_page_articles(spark, sample_dir):
@@ -171,4 +195,9 @@ def test_pipeline_takes_odd_rows_and_no_rows(spark, tmp_path, is_empty):
     clean, mixed = (spark.read.parquet(saved_stage(tmp_path / "out", name)) for name in ("decontamination", "mixing"))
     assert sorted(map(repr, clean.collect())) == sorted(repr(row) for row in docs.collect() if row.doc_id not in (1, 2))
     assert mixed.dtypes == docs.dtypes
+    # The labelled documents are all good, so every rate is the budget, with or without languages.
+    is_drawn = uniform("doc_id", F.lit(0)) >= 1 - queries.MIXTURE_BUDGET
+    drawn = sorted(map(repr, clean.where(is_drawn).drop("lang").collect()))
+    for mixture in mixed.drop("lang"), corpus_pipeline.mix_domains(spark, clean.drop("lang"), str(tmp_path)):
+        assert sorted(map(repr, mixture.collect())) == drawn
     assert result.count() == mixed.count()
