@@ -36,8 +36,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents at the rates that bring the domains to their weights; without labels, at one even rate."""
-    return draw_mixture(docs, queries.document_rates(docs, sf_dir))
+    """Draw documents at the rates that bring the domains to their weights; without labels, at one even rate.
+
+    Domains are junk and the values of ``lang``. Without that column, all good documents are one domain.
+    """
+    return draw_mixture(docs, queries.corpus_mixture(docs, sf_dir).rates)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
