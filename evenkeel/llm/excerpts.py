@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.llm.tasks import Batches, map_batches, map_values
 from evenkeel.llm.texts import GOLDEN, Words, expand, text_slices
 
 # All of ASCII but letters and digits.
@@ -43,7 +44,7 @@ def shingles_in(words: Words, shingle_words: int) -> Iterator[tuple[np.ndarray,
         yield text, place, hashes[words.offsets[text] + place]
 
 
-def _filter_entries(shingle_words: int, n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _filter_entries(shingle_words: int, n_cells: int, batches: Batches) -> Batches:
     for batch in text_slices(batches):
         for _, _, hashes in shingles_in(Words.of(batch["text"], SEPARATORS), shingle_words):
             yield pa.record_batch({"cell": _cells(hashes, n_cells), "bits": _bits(hashes)})
@@ -64,11 +65,11 @@ class ShingleFilter:
     @classmethod
     def of(cls, texts: DataFrame, shingle_words: int) -> ShingleFilter:
         """A text of fewer than ``shingle_words`` words is one narrower shingle."""
-        counts = texts.select(F.arrow_udf(_word_counts, "long")("text").alias("n"))
+        counts = texts.select(map_values("text", _word_counts, "long").alias("n"))
         widths = F.collect_set(F.when(F.col("n") > 0, F.least("n", F.lit(shingle_words))))
         n_words, most_words, widths = counts.agg(F.sum("n"), F.max("n"), widths).first()
         cells = np.zeros(min(8 * (n_words or 1), MAX_FILTER_CELLS), np.int64)
-        entries = texts.mapInArrow(partial(_filter_entries, shingle_words, len(cells)), "cell long, bits long")
+        entries = map_batches(texts, partial(_filter_entries, shingle_words, len(cells)), "cell long, bits long")
         filled = entries.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         return cls(cells, widths, most_words or 0)
@@ -85,7 +86,7 @@ class ShingleFilter:
         found = np.hstack(found)
         return tuple(found[:, np.argsort(found[0], kind="stable")])
 
-    def _cut(self, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _cut(self, reach: int, batches: Batches) -> Batches:
         for batch in text_slices(batches):
             words = Words.of(batch["text"], SEPARATORS)
             hits, hashes = self._hits(words)
@@ -108,4 +109,4 @@ class ShingleFilter:
         hashes of all ``shingles`` that passed the filter in it.
         """
         added = "n_words long, excerpts array<struct<first_word long, text binary, shingles array<long>>>"
-        return docs.mapInArrow(partial(self._cut, reach), f"{docs.drop('text').schema.toDDL()}, {added}")
+        return map_batches(docs, partial(self._cut, reach), f"{docs.drop('text').schema.toDDL()}, {added}")

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from evenkeel.llm.components import smallest_reachable
 from evenkeel.llm.documents import whole_text
 from evenkeel.llm.sketches import Similarity, band_keys, fast_sketches, hashed_shingles, shingles_of
+from evenkeel.llm.tasks import Batches, map_batches
 from evenkeel.llm.texts import laid_out, offsets_of, text_slices
 from evenkeel.runtime import Lookup, broadcast_if_small, lookup_join, materialize, set_aside
 
@@ -47,7 +48,7 @@ _SKETCH_SLICE_BYTES = 2 << 20
 _OUTPUT_ROWS = 10_000
 
 
-def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(similarity: Similarity, batches: Batches) -> Batches:
     for batch in text_slices(batches, _SKETCH_SLICE_BYTES):
         rows, hashes = hashed_shingles(batch["text"], similarity.shingle_words)
         sizes = np.bincount(rows, minlength=len(batch))
@@ -63,7 +64,7 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _list_buckets(bands: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_buckets(bands: int, batches: Batches) -> Batches:
     """Each document's buckets. Within a batch, a bucket's smallest document is the ``leader`` of the others."""
     for batch in (batch.sort_by("doc_id") for batch in batches if len(batch)):
         keys = band_keys(laid_out(batch["sketch"])[0].view(np.uint16).reshape(len(batch), -1), bands).ravel()
@@ -120,13 +121,13 @@ def _confirm(similarity: Similarity, members: list[dict]) -> Iterator[dict]:
 def _per_tile(rows: DataFrame, work: Callable[[list[dict]], Iterator[dict]], schema: str) -> DataFrame:
     """Apply ``work`` to each tile's rows. Most tiles are tiny, so many of them share an Arrow batch."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         tiles = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("tile"))
         results = (result for _, members in tiles for result in work(list(members)))
         while some := list(islice(results, _OUTPUT_ROWS)):
             yield pa.RecordBatch.from_pylist(some)
 
-    return rows.repartition("tile").sortWithinPartitions("tile", "doc_id").mapInArrow(run, schema)
+    return map_batches(rows.repartition("tile").sortWithinPartitions("tile", "doc_id"), run, schema)
 
 
 def _shared_buckets(distinct: DataFrame, bands: int) -> DataFrame:
@@ -136,7 +137,7 @@ def _shared_buckets(distinct: DataFrame, bands: int) -> DataFrame:
     may hold any share of the documents.
     """
     schema = "bucket long, doc_id long, weight long, leader long, is_shared boolean"
-    members = distinct.mapInArrow(partial(_list_buckets, bands), schema)
+    members = map_batches(distinct, partial(_list_buckets, bands), schema)
     peers = Window.partitionBy("bucket", "leader")
     anchor, is_shared = F.coalesce("leader", F.min("doc_id").over(peers)), F.count("*").over(peers) > 1
     members = members.withColumns({"anchor": anchor, "is_shared": F.col("is_shared") | is_shared})
@@ -206,14 +207,14 @@ class _Search:
         """
         width, percent = self._similarity.shingle_words, self._similarity.percent
 
-        def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def list_shingles(batches: Batches) -> Batches:
             for batch in text_slices(batches):
                 rows, hashes = hashed_shingles(batch["text"], width)
                 owners = batch.select(["doc_id", "component"]).take(rows).append_column("size", np.bincount(rows)[rows])
                 yield owners.append_column("bucket", hashes.view(np.int64))
 
         texts = self._with_texts(members.select("doc_id", "component").distinct())
-        shingles = set_aside(texts.mapInArrow(list_shingles, "doc_id long, component long, size long, bucket long"))
+        shingles = set_aside(map_batches(texts, list_shingles, "doc_id long, component long, size long, bucket long"))
         # What only one component has can join nothing, and counts as rarest of all.
         is_shared = (F.min("component") < F.max("component")).alias("is_shared")
         shared = shingles.groupBy("bucket").agg(F.count("*").alias("holders"), is_shared).where("is_shared")
@@ -269,7 +270,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text")).dropna()
     schema = "doc_id long, n_shingles long, set_hash binary, sketch binary"
-    sketched = materialize(texts.mapInArrow(partial(_sketch, similarity), schema))
+    sketched = materialize(map_batches(texts, partial(_sketch, similarity), schema))
 
     copies = sketched.where("n_shingles > 0").groupBy("set_hash")
     copies = copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n")

@@ -17,13 +17,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.llm.documents import whole_text
 from evenkeel.llm.encoding import Encoder
-from evenkeel.llm.texts import cut_bytes, text_slices
+from evenkeel.llm.tasks import Batches, map_batches
+from evenkeel.llm.texts import SLICE_BYTES, cut_bytes, offsets_of, text_slices
 from evenkeel.llm.wavelet import WaveletMatrix
+from evenkeel.operators.series import Series
+from evenkeel.runtime import materialize
 
 SHARD_TEXT_BYTES = 8 << 20
 TASK_TEXT_BYTES = 64 << 20
@@ -34,20 +37,34 @@ _SHARD_SCHEMA = """
     alphabet array<int>, planes binary"""
 
 
-def _build_shards(
-    definition: str, end_id: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    encoder, written = Encoder(definition), 0
-    for batch in text_slices(batches, shard_bytes):
+def _encoded(definition: str, end_id: int, shard_bytes: int, batches: Batches) -> Iterator[list[tuple]]:
+    """For each shard, its slices of documents: their ``doc_id``, all their token ids, and how many each has."""
+    encoder, slices, n_bytes = None, [], 0
+    for batch in text_slices(batches, min(shard_bytes, SLICE_BYTES)):
+        if slices and n_bytes + batch["text"].nbytes > shard_bytes:
+            yield slices
+            slices, n_bytes = [], 0
+        encoder = encoder or Encoder(definition)
         ids, offsets = encoder.encode(batch["text"])
-        matrix = WaveletMatrix.build(np.insert(ids, offsets[1:], end_id))
+        # A copy of the ids lets go of the batch's texts.
+        slices.append((pa.concat_arrays([batch["doc_id"]]), np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1))
+        n_bytes += batch["text"].nbytes
+    if slices:
+        yield slices
+
+
+def _build_shards(definition: str, end_id: int, shard_bytes: int, batches: Batches) -> Batches:
+    written = 0
+    for slices in _encoded(definition, end_id, shard_bytes, batches):
+        doc_ids, ids, counts = zip(*slices)
+        doc_ids, matrix = pa.concat_arrays(doc_ids), WaveletMatrix.build(np.concatenate(ids))
         yield pa.record_batch(
             {
                 "part": [TaskContext.get().partitionId()],
                 "part_offset": [written],
                 "n_tokens": [matrix.length],
-                "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                "doc_offsets": [offsets + np.arange(len(offsets))],
+                "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+                "doc_offsets": [offsets_of(np.concatenate(counts))],
                 "alphabet": [matrix.alphabet],
                 "planes": [matrix.packed],
             }
@@ -55,6 +72,27 @@ def _build_shards(
         written += matrix.length
 
 
+def _in_parts(rows: DataFrame, shard_bytes: int) -> DataFrame:
+    """The rows in order, in partitions of equal bytes. The bounds come from a narrow table of ids and sizes."""
+    rows, place = rows.withColumn("text_hash", F.xxhash64("text")), F.struct("doc_id", "text_hash")
+    sizes = materialize(rows.select(place.alias("place"), (F.octet_length("text") + 8).alias("size")))
+    n_bytes = sizes.agg(F.sum("size")).first()[0] or 1
+    # Long tasks meet most words again, so there are only as many as the cores or the data call for.
+    n_busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / shard_bytes))
+    part_bytes, bounds = min(n_bytes // n_busy + 1, TASK_TEXT_BYTES), []
+    if part_bytes <= n_bytes:
+        ends = Series.of(sizes, [], ["place.doc_id", "place.text_hash"]).sums_so_far(end="size").rows()
+        lasts = ends.where(f"end div {part_bytes} > (end - size) div {part_bytes}")
+        bounds = [bound for _, bound in sorted(lasts.select("end", F.to_json("place")).collect())]
+
+    def bisect(passed: Column, stride: Column) -> Column:
+        listed = F.from_json(F.lit(f"[{','.join(bounds)}]"), "array<struct<doc_id long, text_hash long>>")
+        return F.when(F.get(listed, passed + stride - 1) < place, passed + stride).otherwise(passed)
+
+    part = F.aggregate(F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)]), F.lit(0), bisect)
+    return rows.repartitionById(len(bounds) + 1, part).sortWithinPartitions("doc_id", "text_hash")
+
+
 @dataclass(frozen=True)
 class _Shard:
     start: int
@@ -79,30 +117,26 @@ class TokenShards:
 
         A shard holds whole documents with up to ``shard_bytes`` of text; a longer text is a shard of its own.
         A null or empty text is its end id alone. Every row is written: null ids come first, and rows with
-        equal ids are ordered by a hash of their texts. An empty table gives a folder without shards.
+        equal ids are ordered by a hash of their texts. An empty table gives a folder without shards. Other
+        columns are not read.
         """
-        spark, rows = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), whole_text())
-        n_bytes = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-        # Long tasks meet most words again, so there are only as many as the cores or the data call for.
-        n_busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / shard_bytes))
-        order = ["doc_id", F.xxhash64("text")]
-        ordered = rows.repartitionByRange(max(n_busy, math.ceil(n_bytes / TASK_TEXT_BYTES)), *order)
+        rows = _in_parts(docs.select(F.col("doc_id").cast("long"), whole_text()), shard_bytes)
         build = partial(_build_shards, Path(tokenizer_file).read_text(encoding="utf-8"), end_id, shard_bytes)
-        shards = ordered.sortWithinPartitions(*order).mapInArrow(build, _SHARD_SCHEMA)
+        shards = map_batches(rows, build, _SHARD_SCHEMA)
         shards.write.options(compression="zstd", maxRecordsPerFile=1).parquet(folder)
-        return cls(spark, folder)
+        return cls(docs.sparkSession, folder)
 
     def _ask(self, files: DataFrame, answer: Callable[[_Shard], dict], schema: str) -> DataFrame:
         part_starts = self._part_starts
 
-        def answer_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def answer_each(batches: Batches) -> Batches:
             for file in (file for batch in batches for file in batch.to_struct_array()):
                 start = part_starts[file["part"].as_py()] + file["part_offset"].as_py()
                 alphabet, doc_offsets = file["alphabet"].values.to_numpy(), file["doc_offsets"].values.to_numpy()
                 matrix = WaveletMatrix(file["planes"].as_py(), alphabet, file["n_tokens"].as_py())
                 yield pa.record_batch(answer(_Shard(start, file["doc_ids"].values, doc_offsets, matrix)))
 
-        return files.mapInArrow(answer_each, schema)
+        return map_batches(files, answer_each, schema)
 
     def documents(self) -> DataFrame:
         """Each document's ``doc_id``, ``start``, ``n_tokens`` and ``ids`` as little-endian 32-bit integers."""

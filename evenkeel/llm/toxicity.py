@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.documents import labelled_sample
+from evenkeel.llm.tasks import Batches, map_batches, map_values
 from evenkeel.llm.texts import char_grams, count_features, cut_bytes, expand, laid_out, text_portions, text_slices
 from evenkeel.operators.rows import per_group
 from evenkeel.runtime import materialize
@@ -88,10 +89,10 @@ class ToxicityModel:
             sums = np.concatenate([[], *(margins(*rows) for rows in _sparse_rows(texts, self.grams))])
             return pa.array(_sigmoid(sums + self.bias))
 
-        return F.arrow_udf(toxicity, "double")(text)
+        return map_values(text, toxicity, "double")
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(batches: Batches) -> Batches:
     """Each n-gram's total strength in the clean and in the toxic texts of a partition."""
     counts = np.zeros((2, 1 << HASH_BITS))
     for batch in text_slices(batches):
@@ -139,7 +140,7 @@ def _fit_logistic(ratios: np.ndarray, penalty: float, _: dict, examples: pa.Tabl
 
 def log_count_ratios(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Every hashed n-gram that tells the labels of a sample apart, and its naive Bayes log-count ratio."""
-    counted = sample.mapInArrow(_count_grams, "gram long, clean long, toxic long").groupBy("gram")
+    counted = map_batches(sample, _count_grams, "gram long, clean long, toxic long").groupBy("gram")
     counted = counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow().sort_by("gram")
     best, ratios = _telling_grams(np.array([counted["clean"].to_numpy(), counted["toxic"].to_numpy()]) / _FULL_STRENGTH)
     return counted["gram"].to_numpy()[best], ratios
@@ -157,13 +158,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max
     sample = labelled_sample(docs, marks, "label", max_rows).withColumn("place", F.xxhash64("text"))
     grams, ratios = log_count_ratios(sample)
 
-    def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_texts(batches: Batches) -> Batches:
         for batch in filter(len, batches):
             rows = _sparse_rows(batch["text"], grams)
             packed = [cut_bytes(entries.view(np.uint8), _ENTRY.itemsize * offsets) for entries, offsets in rows]
             yield batch.drop_columns("text").append_column("entries", pa.concat_arrays(packed).cast(pa.binary()))
 
-    examples = materialize(sample.mapInArrow(reduce_texts, "label int, place long, entries binary"))
+    examples = materialize(map_batches(sample, reduce_texts, "label int, place long, entries binary"))
     n_examples, n_bytes = examples.agg(F.count("*"), F.sum(F.octet_length("entries") + _ENTRY.itemsize)).first()
     if not n_examples:
         return ToxicityModel(grams, ratios, -np.inf)
