@@ -202,8 +202,8 @@ class _Search:
         """New buckets for the members' documents, one for each shingle that is among a document's rarest.
 
         Order all shingles by rarity. Near copies have their first common one so early that it and the later ones
-        still make up the threshold's share of either set, and even more of the smaller set. So no link is lost, while
-        a passage that many documents share comes last and brings none of them together.
+        still make up all the overlap that their two sizes call for. So no link is lost, while a passage that many
+        documents share comes last and brings none of them together.
         """
         width, percent = self._similarity.shingle_words, self._similarity.percent
 
@@ -211,19 +211,24 @@ class _Search:
             for batch in text_slices(batches):
                 rows, hashes = hashed_shingles(batch["text"], width)
                 owners = batch.select(["doc_id", "component"]).take(rows).append_column("size", np.bincount(rows)[rows])
-                yield owners.append_column("bucket", hashes.view(np.int64))
+                yield owners.append_column("shingle", hashes.view(np.int64))
 
         texts = self._with_texts(members.select("doc_id", "component").distinct())
-        shingles = set_aside(map_batches(texts, list_shingles, "doc_id long, component long, size long, bucket long"))
+        shingles = set_aside(map_batches(texts, list_shingles, "doc_id long, component long, size long, shingle long"))
         # What only one component has can join nothing, and counts as rarest of all.
         is_shared = (F.min("component") < F.max("component")).alias("is_shared")
-        shared = shingles.groupBy("bucket").agg(F.count("*").alias("holders"), is_shared).where("is_shared")
-        from_commonest = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
-        ranked = lookup_join(shingles, shared, ["bucket"], ["doc_id"])
-        prefixes = ranked.withColumn("n_left", F.row_number().over(from_commonest).cast("long"))
-        prefixes = materialize(prefixes.where(100 * F.col("n_left") >= percent * F.col("size")))
-        suits_smaller = prefixes.where((100 + percent) * F.col("n_left") >= 2 * percent * F.col("size"))
-        hopeful = lookup_join(prefixes, suits_smaller.select("bucket").distinct(), ["bucket"], ["doc_id"])
+        shared = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), is_shared).where("is_shared")
+        from_commonest = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+        ranked, n_left, size = lookup_join(shingles, shared, ["shingle"], ["doc_id"]), F.col("n_left"), F.col("size")
+        ranked = ranked.withColumn("n_left", F.row_number().over(from_commonest).cast("long"))
+        prefixes = materialize(ranked.where(100 * n_left >= percent * size).withColumnRenamed("shingle", "bucket"))
+
+        def can_match(partner_size: Column) -> Column:
+            return (100 + percent) * n_left >= percent * (size + partner_size)
+
+        # The smaller of two near copies could match a set of its own size, and the larger the smallest such one.
+        smallest = prefixes.where(can_match(size)).groupBy("bucket").agg(F.min(size).alias("smallest"))
+        hopeful = lookup_join(prefixes, smallest, ["bucket"], ["doc_id"]).where(can_match(F.col("smallest")))
         return hopeful.selectExpr("bucket", "doc_id", "component", f"1 + size div {_SHINGLES_PER_DOC} AS weight")
 
     def _remaining_links(self, members: DataFrame) -> DataFrame:
