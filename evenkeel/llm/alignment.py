@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +30,8 @@ LINK = np.dtype([("a_id", "<i4"), ("b_id", "<i4"), ("n_links", "<i4")])
 MAX_BROADCAST_PAIRS = BROADCAST_BYTES // 17
 
 _ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, links binary"
+# Aligning takes some hundred bytes of working arrays for each byte of text.
+_SLICE_BYTES = 1 << 18
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 _SPACE_MARK = "▁"
 
@@ -53,9 +54,8 @@ class _Tokenizers:
         texts = as_bytes(texts)
         spaced = pc.binary_join_element_wise(pa.scalar(b"", texts.type), texts, pa.scalar(b" ", texts.type))
         a = Tokens(self._a_vocabulary, *self._a.encode(spaced))
-        pieces = self._b.encode([text.decode(errors="replace") for text in texts.to_pylist()], num_threads=1)
-        b_ids = np.fromiter(chain.from_iterable(pieces), np.int32)
-        b = Tokens(self._b_vocabulary, b_ids, offsets_of(list(map(len, pieces))))
+        pieces = [np.array(self._b.encode(text.decode(errors="replace")), np.int32) for text in texts.to_pylist()]
+        b = Tokens(self._b_vocabulary, np.concatenate(pieces), offsets_of(list(map(len, pieces))))
         is_exact = pc.binary_length(texts).to_numpy() > 0
         for side in a, b:
             is_exact &= pc.equal(side.spelled(), spaced).to_numpy(zero_copy_only=False)
@@ -64,7 +64,7 @@ class _Tokenizers:
 
 def _align_texts(a_definition: str, b_model: bytes, batches: Batches) -> Batches:
     tokenizers, memo = None, WindowMemo()
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _SLICE_BYTES):
         tokenizers = tokenizers or _Tokenizers(a_definition, b_model)
         a, b = tokenizers.encode(batch["text"])
         found = memo.align(a, b)

@@ -78,6 +78,8 @@ class _WordCache:
     """Cuts texts into pieces, most of them one word, and keeps the ids of recent pieces in a table of fixed size."""
 
     def __init__(self, tokenizer: Tokenizer):
+        # The model's own cache would hold the same words, and outlives the tokenizer in a worker that is reused.
+        tokenizer.model._resize_cache(0)
         self._tokenizer, self._model_alone = tokenizer, Tokenizer(tokenizer.model)
         self._kind_of = _kinds_by_byte_pair(tokenizer.pre_tokenizer)
         self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
