@@ -125,6 +125,7 @@ def find_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int
     A finding has a ``kind``, a ``role``, its code points from ``start`` up to ``end``, whether it is ``strong``,
     and whether it is ``linked``: at most ``reach`` characters from a complement, with no blank line between.
     A null or empty text has no findings. Every row is answered from its own text, whatever its id.
+    Texts of any length are scanned whole, and other columns are not read.
     """
     document = F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("document")
     texts = docs.select(document, whole_text())
