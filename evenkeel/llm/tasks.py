@@ -27,15 +27,19 @@ def _bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Have the allocators of Arrow and of C hand their free memory back to the system."""
+    gc.collect(1)
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def _then_release(results: Iterable) -> Iterator:
-    """The results, after which the allocators of Arrow and of C hand their free memory back to the system."""
     try:
         yield from results
     finally:
-        gc.collect(1)
-        pa.default_memory_pool().release_unused()
-        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-            trim(0)
+        release_memory()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:

@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm.documents import whole_text
 from evenkeel.llm.encoding import Encoder
-from evenkeel.llm.tasks import Batches, map_batches
-from evenkeel.llm.texts import SLICE_BYTES, cut_bytes, offsets_of, text_slices
+from evenkeel.llm.tasks import Batches, map_batches, release_memory
+from evenkeel.llm.texts import cut_bytes, offsets_of, text_slices
 from evenkeel.llm.wavelet import WaveletMatrix
 from evenkeel.operators.series import Series
 from evenkeel.runtime import materialize
 
 SHARD_TEXT_BYTES = 8 << 20
 TASK_TEXT_BYTES = 64 << 20
+_SLICE_BYTES = 1 << 18
 
 # A part is what one task wrote; ``part_offset`` counts the tokens of that part before the shard.
 _SHARD_SCHEMA = """
@@ -40,14 +41,16 @@ _SHARD_SCHEMA = """
 def _encoded(definition: str, end_id: int, shard_bytes: int, batches: Batches) -> Iterator[list[tuple]]:
     """For each shard, its slices of documents: their ``doc_id``, all their token ids, and how many each has."""
     encoder, slices, n_bytes = None, [], 0
-    for batch in text_slices(batches, min(shard_bytes, SLICE_BYTES)):
+    for batch in text_slices(batches, min(shard_bytes, _SLICE_BYTES)):
         if slices and n_bytes + batch["text"].nbytes > shard_bytes:
             yield slices
             slices, n_bytes = [], 0
         encoder = encoder or Encoder(definition)
         ids, offsets = encoder.encode(batch["text"])
-        # A copy of the ids lets go of the batch's texts.
-        slices.append((pa.concat_arrays([batch["doc_id"]]), np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1))
+        ids = np.insert(ids, offsets[1:], end_id)
+        # A copy of ``doc_id`` lets go of the batch's texts.
+        doc_ids = pa.concat_arrays([batch["doc_id"]])
+        slices.append((doc_ids, ids.astype(np.min_scalar_type(ids.max())), np.diff(offsets) + 1))
         n_bytes += batch["text"].nbytes
     if slices:
         yield slices
@@ -57,6 +60,7 @@ def _build_shards(definition: str, end_id: int, shard_bytes: int, batches: Batch
     written = 0
     for slices in _encoded(definition, end_id, shard_bytes, batches):
         doc_ids, ids, counts = zip(*slices)
+        release_memory()
         doc_ids, matrix = pa.concat_arrays(doc_ids), WaveletMatrix.build(np.concatenate(ids))
         yield pa.record_batch(
             {

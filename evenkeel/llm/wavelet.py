@@ -7,6 +7,7 @@ import numpy as np
 from evenkeel.llm.texts import offsets_of
 
 _BLOCK_BITS = 512
+_IDS_AT_ONCE = 1 << 18
 _WORD_STARTS = np.arange(0, _BLOCK_BITS, 64)
 
 
@@ -73,16 +74,18 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        counts = np.bincount(ids)
+        # NumPy counts, gathers and selects through 64-bit indices, so it gets a stretch of the ids at a time.
+        stretches = [slice(start, start + _IDS_AT_ONCE) for start in range(0, len(ids) + 1, _IDS_AT_ONCE)]
+        counts = sum(np.bincount(ids[some], minlength=int(ids.max(initial=0)) + 1) for some in stretches)
         alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         code_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
         code_of[alphabet] = np.arange(len(alphabet))
-        codes, depth = code_of[ids], max(len(alphabet) - 1, 1).bit_length()
-        planes = []
+        codes = np.concatenate([code_of[ids[some]] for some in stretches])
+        planes, depth = [], max(len(alphabet) - 1, 1).bit_length()
         for level in reversed(range(depth)):
             bits = codes & (1 << level) != 0
             planes.append(np.packbits(bits, bitorder="little").tobytes().ljust(_plane_bytes(len(ids)), b"\0"))
-            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+            codes = np.concatenate([codes[some].compress(side[some]) for side in (~bits, bits) for some in stretches])
         return cls(b"".join(planes), alphabet.astype(np.int32), len(ids))
 
     def decode(self) -> np.ndarray:
