@@ -18,6 +18,8 @@ DEFAULT_GROUP_ROWS = 30_000
 BROADCAST_ROWS_SETTING = "spark.evenkeel.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
+FILE_BYTES_SETTING = "spark.evenkeel.fileBytes"
+DEFAULT_FILE_BYTES = 32 << 20
 CONCURRENT_JOBS = 6
 
 
@@ -132,6 +134,11 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def file_bytes(spark: SparkSession) -> int:
+    """The most bytes of a report in a folder that one task reads. A larger file is cut into ranges of that size."""
+    return int(spark.conf.get(FILE_BYTES_SETTING, str(DEFAULT_FILE_BYTES)))
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough partitions to use every core, or more if the session is sized for larger data."""
     context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"

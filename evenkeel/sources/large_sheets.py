@@ -6,36 +6,51 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel.errors import NoUsableInput
-from evenkeel.functions.delimited import HEADER_SEARCH_LINES, alias_position, decode
+from evenkeel.functions.delimited import BYTE_ORDER_MARK, HEADER_SEARCH_LINES, alias_position, decode
 from evenkeel.runtime import Lookup, broadcast_if_small, materialize, scratch_folder, set_aside
 from evenkeel.sources import reports
 from evenkeel.sources.delimited import cell, find_header, split_cells
+from evenkeel.sources.line_ranges import raw_lines
+from evenkeel.sources.listing import Tree
 from evenkeel.sources.storage import Storage
 
 # Header names under which a desk-wide sheet says whose trade a line is.
 PORTFOLIO_ALIASES = ("carteira", "portfolio", "portfolio_id")
 
 
-def _only_file(spark: SparkSession, path: str) -> str:
-    """A path under which Spark reads the sheet: its own, or that of a copy if Spark hides its name."""
+def _sheet_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The one file at a path. If Spark hides its name, tasks open it themselves or, failing that, read a copy."""
     storage = Storage(spark, path)
     found = [file for file, size in storage.file_sizes(path, recursive=False) if size]
     if len(found) != 1:
         raise NoUsableInput(f"A master sheet is one file, but there are {len(found)} with any content at {path}.")
     if not found[0].rpartition("/")[2].startswith(("_", ".")):
-        return path
+        return _lines_of_text(spark.read.text(path))
+    if tree := Tree.at(spark, path):
+        return lines_by_ranges(tree, tree.files(spark))
     copy = f"{scratch_folder(spark, 'sheet')}/sheet.csv"
     storage.copy(found[0], copy)
-    return copy
+    return _lines_of_text(spark.read.text(copy))
 
 
-def _numbered_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _lines_of_text(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    place = ["_metadata.file_path AS path", "_metadata.file_block_start AS split"]
+    raw = text.selectExpr("binary(value) AS content", *place, "monotonically_increasing_id() AS position")
+    return _numbered_lines(raw)
+
+
+def lines_by_ranges(tree: Tree, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For listed files, every decoded ``line`` with its ``file_id`` and ``line_no``, and each file's ``path``."""
+    lines, paths = _numbered_lines(raw_lines(tree, files))
+    is_marked = (F.col("line_no") == 0) & F.col("line").startswith(BYTE_ORDER_MARK)
+    return lines.withColumn("line", F.when(is_marked, F.substr("line", F.lit(2))).otherwise(F.col("line"))), paths
+
+
+def _numbered_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every decoded ``line`` with its ``file_id`` and ``line_no``, and each file's ``path``.
 
     One row per split tells a file's encoding and the lines before that split.
     """
-    place = ["_metadata.file_path AS path", "_metadata.file_block_start AS split"]
-    raw = text.selectExpr("binary(value) AS content", *place, "monotonically_increasing_id() AS position")
     raw = set_aside(raw.withColumn("file_id", F.xxhash64("path")))
     splits = raw.groupBy("file_id", "path", "split").agg(
         F.count("*").alias("n_lines"),
@@ -57,10 +72,15 @@ def _numbered_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, splits.select("file_id", "path").distinct()
 
 
+def opening_lines(lines: DataFrame) -> DataFrame:
+    """For each ``file_id``, the ``lines`` among which its header lies."""
+    opening = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"].alias("lines")
+    return lines.where(F.col("line_no") < HEADER_SEARCH_LINES).groupBy("file_id").agg(opening)
+
+
 def _layouts(lines: DataFrame, files: DataFrame) -> Lookup:
     """What each sheet's opening lines say about the header, the delimiter and the roles of the columns."""
-    opening = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"].alias("lines")
-    sheets = lines.where(F.col("line_no") < HEADER_SEARCH_LINES).groupBy("file_id").agg(opening).join(files, "file_id")
+    sheets = opening_lines(lines).join(files, "file_id")
     sheets = sheets.withColumns({"layout": F.lit(reports.MASTER), "file_name": F.col("path")})
     found = [
         reports.columns_found(),
@@ -78,7 +98,7 @@ def _judged(lines: DataFrame, layouts: Lookup, owner: Column, decimal_mark: str)
 
 def records_of_sheets(text: DataFrame, portfolio_id: Column, decimal_mark: str = ",") -> DataFrame:
     """The judged records of any number of sheets, from ``spark.read.text``. ``portfolio_id`` may use their ``path``."""
-    lines, files = _numbered_lines(text)
+    lines, files = _lines_of_text(text)
     return _judged(lines, _layouts(lines, files), portfolio_id, decimal_mark)
 
 
@@ -90,7 +110,7 @@ def sheet_records(
     All trades belong to ``portfolio_id``. Without one, each line must name its portfolio by number.
     A missing file or column is an error.
     """
-    lines, files = _numbered_lines(spark.read.text(_only_file(spark, path)))
+    lines, files = _sheet_lines(spark, path)
     layouts = _layouts(lines, files)
     layout = layouts.table.first()
     if layout is None:

@@ -1,7 +1,7 @@
 """CSV files on storage, read into the shape of the ``report_files`` and ``bar_files`` tables.
 
 Every file gives a row, so that whatever a job does not use can be listed with its reason. A file is read in
-one piece and may not exceed 2 GB; ``large_sheets`` reads a master sheet of any size.
+one piece and may not exceed 2 GB; ``large_sheets`` and ``report_folders`` read trade reports of any size.
 """
 
 from __future__ import annotations
@@ -32,11 +32,20 @@ def read_raw(spark: SparkSession, pattern: str, recursive: bool = False) -> Data
     tree = Tree.at(spark, pattern)
     if tree is None:
         return _read_through_hadoop(spark, pattern, recursive)
+    return tree.with_content(listed_files(spark, tree, pattern, recursive), holds_data()).select(*_RAW_COLUMNS)
+
+
+def listed_files(spark: SparkSession, tree: Tree, pattern: str, recursive: bool) -> DataFrame:
+    """The files of the tree at ``pattern``. To find none is an error."""
     files = tree.files(spark, recursive)
     if not files.count():
         raise NoUsableInput(f"There are no files at {pattern}.")
-    has_data = (F.col("size") > 0) & _path_part(1).rlike(r"(?s)\A(?:[^._]|_.*\.csv\z)")
-    return tree.with_content(files, has_data).select(*_RAW_COLUMNS)
+    return files
+
+
+def holds_data() -> Column:
+    """Whether a listed file is worth opening."""
+    return (F.col("size") > 0) & _path_part(1).rlike(r"(?s)\A(?:[^._]|_.*\.csv\z)")
 
 
 def _read_through_hadoop(spark: SparkSession, pattern: str, recursive: bool) -> DataFrame:
@@ -80,24 +89,34 @@ def read_master_sheet(spark: SparkSession, path: str, portfolio_id: int = 1) ->
     return as_report_files(read_raw(spark, path), F.lit(portfolio_id), F.lit(MASTER))
 
 
-def read_strategy_folder(spark: SparkSession, path: str, portfolio_id: int = 1) -> DataFrame:
-    """One portfolio's folder, with a report per strategy."""
-    return as_report_files(read_raw(spark, path), F.lit(portfolio_id), F.lit(FOLDER))
+def in_strategy_folder(raw: DataFrame, portfolio_id: int = 1) -> DataFrame:
+    """Take each raw file for the report of one strategy of the same portfolio."""
+    return as_report_files(raw, F.lit(portfolio_id), F.lit(FOLDER))
 
 
-def read_portfolio_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Many portfolios, as ``<id>/master.csv`` and ``<id>/strategies/<strategy>.csv`` under ``root``.
+def in_portfolio_tree(raw: DataFrame) -> DataFrame:
+    """Take raw files for ``<id>/master.csv`` and ``<id>/strategies/<strategy>.csv``.
 
     A file that lies elsewhere has no ``layout``. It is named by its whole path, as is one without a portfolio.
     """
     in_folder = _path_part(2) == "strategies"
     return as_report_files(
-        read_raw(spark, root, recursive=True),
+        raw,
         portfolio_id=F.when(in_folder, _path_part(3)).otherwise(_path_part(2)),
         layout=F.when(in_folder, FOLDER).when(_path_part(1) == "master.csv", MASTER),
     )
 
 
+def read_strategy_folder(spark: SparkSession, path: str, portfolio_id: int = 1) -> DataFrame:
+    """One portfolio's folder, with a report per strategy."""
+    return in_strategy_folder(read_raw(spark, path), portfolio_id)
+
+
+def read_portfolio_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Many portfolios, as ``<id>/master.csv`` and ``<id>/strategies/<strategy>.csv`` under ``root``."""
+    return in_portfolio_tree(read_raw(spark, root, recursive=True))
+
+
 def read_chart_exports(spark: SparkSession, path: str) -> DataFrame:
     """One chart export or a folder of them. The symbol is the file name without its extension."""
     return read_raw(spark, path).select(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from evenkeel.sources import reports
 from evenkeel.sources.bar_exports import exported_bars, skipped_exports
 from evenkeel.sources.large_sheets import sheet_records
 from evenkeel.sources.outputs import Output
+from evenkeel.sources.raw_files import in_portfolio_tree, in_strategy_folder
+from evenkeel.sources.report_folders import read_reports
 
 
 def run_report_ingest(files: DataFrame, folder: str) -> DataFrame:
@@ -74,6 +76,17 @@ class Intake:
         """From one master sheet of any size, of a whole desk or of one portfolio."""
         return cls(materialize(sheet_records(spark, path, portfolio_id, decimal_mark)))
 
+    @classmethod
+    def of_folder(cls, spark: SparkSession, path: str, portfolio_id: int = 1, decimal_mark: str = ",") -> Intake:
+        """From one portfolio's folder, with a report of any size per strategy."""
+        place = partial(in_strategy_folder, portfolio_id=portfolio_id)
+        return cls(*read_reports(spark, path, place, decimal_mark=decimal_mark))
+
+    @classmethod
+    def of_tree(cls, spark: SparkSession, root: str, decimal_mark: str = ",") -> Intake:
+        """From ``<id>/master.csv`` and ``<id>/strategies/<strategy>.csv`` under ``root``, each of any size."""
+        return cls(*read_reports(spark, root, in_portfolio_tree, recursive=True, decimal_mark=decimal_mark))
+
     @cached_property
     def results(self) -> DailyResults:
         return DailyResults.of_reports(reports.kept_trades(self.records))

@@ -59,8 +59,8 @@ REPORT_READERS = {
     "table": _intake_of(_table_reader("report_files")),
     "master_sheet": partial(Intake.of_sheet, portfolio_id=1),
     "desk_sheet": Intake.of_sheet,
-    "strategy_folder": _intake_of(raw_files.read_strategy_folder),
-    "portfolio_tree": _intake_of(raw_files.read_portfolio_tree),
+    "strategy_folder": Intake.of_folder,
+    "portfolio_tree": Intake.of_tree,
 }
 
 
