@@ -10,7 +10,7 @@ Inputs come as one array per row, so each series may have inputs of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import count, product
 
@@ -27,7 +27,7 @@ from evenkeel.kernels.trees import N_CLASSES, Forest, Growth, derivatives, histo
 from evenkeel.operators import classifier
 from evenkeel.operators.classifier import FOREST_SCHEMA, pause_full_collections
 from evenkeel.operators.labels import LOSS, OUTCOMES, PROBABILITIES, is_fitted
-from evenkeel.operators.rows import map_group_pairs, with_columns, with_group_columns
+from evenkeel.operators.rows import Batches, map_group_pairs, per_group, with_columns, with_group_columns
 from evenkeel.operators.series import Series
 from evenkeel.runtime import group_rows, lookup_join, materialize, spread
 from evenkeel.settings import Boosting
@@ -66,6 +66,41 @@ def predict_per_series(labelled: Series, inputs: Column, boosting: Boosting = Bo
     return in_tasks(rows.where(F.col("n_rows") <= size)).unionByName(_predict_in_pieces(long, key, forests, size))
 
 
+def fit_per_series(training: Series, boosting: Boosting = Boosting()) -> DataFrame:
+    """Each series' forest in the columns of ``FOREST_SCHEMA``, fitted on all its rows of ``label`` and ``inputs``."""
+    (key,), rows = training.keys, training.numbered().rows()
+
+    def fit(_: dict, series: pa.Table) -> dict:
+        forest = trees.fit_in_memory(_input_matrix(series), series["label"].to_numpy() - LOSS, boosting)
+        return {name: [part] for name, part in forest.as_lists().items()}
+
+    if training.long is None:
+        return per_group(rows, [key], fit, FOREST_SCHEMA)
+    rows, size = materialize(rows), IN_TASK_GROUPS * group_rows(rows.sparkSession)
+    long = fit_across_tasks(rows.where(F.col("n_rows") > size), key, boosting, size)
+    return per_group(rows.where(F.col("n_rows") <= size), [key], fit, FOREST_SCHEMA).unionByName(long)
+
+
+def score_per_key(rows: DataFrame, key: str, forests: DataFrame, scatter: Sequence[str]) -> DataFrame:
+    """Add the probabilities that the forest of a row's key gives its ``inputs``, or nulls if there is none.
+
+    A key with many rows is cut into batches by the columns ``scatter``, and each batch gets one copy of the forest.
+    """
+    batches = Batches(rows, [key], group_rows(rows.sparkSession))
+    added = StructType.fromDDL(", ".join(f"{name} double" for name in PROBABILITIES))
+    in_arrow = to_arrow_schema(added)
+
+    def score(batch: pa.Table, copy: pa.Table) -> pa.Table:
+        chances = np.full((N_CLASSES, batch.num_rows), np.nan)
+        if batch.num_rows and copy.num_rows:
+            chances = Forest.from_lists(copy.to_pylist()[0]).probabilities(_input_matrix(batch))
+        return with_columns(batch.drop_columns("batch"), dict(zip(PROBABILITIES, chances)), in_arrow)
+
+    dealt = batches.deal(rows, scatter).select(*rows.columns, "batch")
+    copies = batches.copy(forests.select(key, *StructType.fromDDL(FOREST_SCHEMA).names), [key])
+    return map_group_pairs(dealt, copies, [key, "batch"], score, StructType([*rows.schema, *added]))
+
+
 def _input_matrix(rows: pa.Table, n_inputs: int = -1) -> np.ndarray:
     """The inputs as ``[input, row]``. A missing value counts as the lowest."""
     values = rows["inputs"].combine_chunks().flatten().to_numpy(zero_copy_only=False)

@@ -30,6 +30,13 @@ def extra_input_study(spark: SparkSession, data_dir: str, output_dir: str | None
     return signals.run_input_study(files, output_dir or scratch_folder(spark, "input-study"))
 
 
+def latest_export_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All chart exports ranked by their newest bar, each under a saved and reloaded model with inputs of its own."""
+    files, folder = read_table(spark, data_dir, "bar_files"), output_dir or scratch_folder(spark, "latest-exports")
+    signals.save_export_models(files, f"{folder}/models")
+    return signals.run_export_scoring(files, f"{folder}/models", folder)
+
+
 def signal_trading_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings_file: str | None = None
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.numeric import deviation
 from evenkeel.functions.text import parse_number
-from evenkeel.operators import backtest, classifier, evaluation, exploration, export_inputs, validation
+from evenkeel.operators import backtest, classifier, evaluation, exploration, export_inputs, export_models, validation
 from evenkeel.operators.bars import BAR_KEYS, close_series, is_oversold
 from evenkeel.operators.classifier import SignalModel
 from evenkeel.operators.export_inputs import input_values, label_exports, named_extras, with_input_places
@@ -280,6 +280,29 @@ def rank_newest_bars(
     )
 
 
+def save_export_models(bar_files: DataFrame, folder: str, settings: SignalSettings = WITH_ALL_EXTRAS) -> DataFrame:
+    """Fit a model per chart export on its own inputs and every settled row. Publishes ``models`` as Parquet."""
+    output = Output(bar_files.sparkSession, folder, "parquet")
+    return output.publish_and_reload(models=export_models.fit_export_models(bar_files, settings))
+
+
+def run_export_scoring(
+    bar_files: DataFrame, model_folder: str, folder: str, confidence: float = SIGNAL_CONFIDENCE
+) -> DataFrame:
+    """Rank chart exports by the chance that buying their newest bar pays, under the saved model of their symbol.
+
+    Nothing is fitted. Publishes ``ranked_signals``, and the ``unscored_files`` with their reasons.
+    """
+    models = Output(bar_files.sparkSession, model_folder).read_untyped("models")
+    scored = materialize(export_models.score_newest_bars(bar_files, models))
+    ranked = Series.of(scored, [], [F.desc("prob_profit"), "bar_file_id"]).numbered().rows()
+    verdicts = [(F.col("prob_profit") > confidence).alias("is_signal"), (F.col("row_no") + 1).alias("signal_rank")]
+    return Output(bar_files.sparkSession, folder).publish_and_reload(
+        ranked_signals=ranked.select(*scored.columns, *verdicts),
+        unscored_files=export_models.unscored_files(bar_files, models, scored),
+    )
+
+
 def run_backtest(logged: DataFrame, deliveries: DataFrame, folder: str, settings: Backtest = Backtest()) -> DataFrame:
     """Trade every model's confident buy signals, after fees and slippage. Publishes ``trades`` and ``accounts``."""
     scores, closes = evaluation.current_scores(logged), close_series(deliveries)

@@ -10,6 +10,7 @@ from tests.support import write_table
 STOP_WITHOUT_INPUT = {
     "signal_study",
     "extra_input_study",
+    "latest_export_scoring",
     "signal_trading_study",
     "capped_allocation_study",
     "lot_allocation_study",
