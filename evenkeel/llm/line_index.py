@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
@@ -26,6 +27,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 _HASH = ["high", "low"]
 _RUN_SCHEMA = "high bigint, low bigint, owner bigint"
+_NAME = re.compile(r"\w[\w.-]*")
 _RUN_TAG = re.compile(r"level(\d+)-buckets(\d+)-(.+)")
 # A row is known by its id as the ``owner`` of lines, and by a hash of its text in case several share that id.
 _ROW = ["owner", "text_hash"]
@@ -51,6 +53,18 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return keyed.select(*_ROW, "line_no", *(F.xxhash64(F.lit(half), "key").alias(half) for half in _HASH))
 
 
+def _id_bounds(docs: DataFrame, n_batches: int) -> list[int]:
+    """Estimates of the last ids of all batches but the last."""
+    shares = [batch / n_batches for batch in range(1, n_batches)]
+    bounds = shares and docs.select(F.percentile_approx(_owner(), shares, 100)).first()[0]
+    return sorted(set(bounds or []))
+
+
+def _checksum(lines: DataFrame) -> list[int]:
+    """Numbers that tell one set of lines and owners from another, in whatever order they come."""
+    return [number or 0 for number in lines.agg(F.count("*"), F.sum(F.hash(*_HASH, "owner"))).first()]
+
+
 def _without_repeats(docs: DataFrame, lines: DataFrame, fresh: DataFrame) -> DataFrame:
     """Drop the ``lines`` that are not ``fresh`` under their own document's id. No join is on a line's hash alone."""
     repeats = lines.join(fresh, [*_HASH, "owner"], "left_anti")
@@ -108,25 +122,29 @@ class LineIndex:
         A key stays only in the first batch that has it, and there in the smallest ``doc_id``, which keeps all its
         lines with that key. Lines end at line feeds and are counted from 0. The documents are entered as
         ``n_batches`` batches of rising ids, which bounds the work that a stop can lose and changes no result.
-        Adding the same documents under the same ``name`` again adds nothing and gives the same result.
+        Adding the same documents under the same ``name`` again adds nothing and gives the same result, in the
+        batches of the first attempt. Other documents under that name are refused.
 
         A null or empty text is one empty line. Rows that share an id are one owner and are each answered; a null id
         is the largest. Texts and lines may have any length, no other column is read, and no rows give no rows.
         """
-        shares = [batch / n_batches for batch in range(1, n_batches)]
-        bounds = self._id_bounds(docs, name, shares) if shares else []
+        if not _NAME.fullmatch(name):
+            raise ValueError(f"{name!r} may hold only letters, digits, underscores and, after those, dots and hyphens.")
+        bounds = self._remembered(f"bounds/{name}", lambda: _id_bounds(docs, n_batches))
         batch = sum(((F.col("owner") > bound).cast("int") for bound in bounds), F.lit(0))
         lines = set_aside(_hashed_lines(docs, self._min_chars).withColumn("batch", batch), "batch")
+        checksum = _checksum(lines)
+        if self._remembered(f"checksums/{name}", lambda: checksum) != checksum:
+            raise ValueError(f"The index holds other documents under the name {name!r}.")
         fresh = [self._enter(lines.where(F.col("batch") == no), f"{name}.{no}") for no in range(len(bounds) + 1)]
         return _without_repeats(docs, lines, self._spark.read.schema(_RUN_SCHEMA).parquet(*(run.path for run in fresh)))
 
-    def _id_bounds(self, docs: DataFrame, name: str, shares: list[float]) -> list[int]:
-        """The last ids of all batches but the last. They are estimates, so a second attempt reuses the first one's."""
-        storage, path = self._versions.storage, f"{self._versions.folder}/bounds/{name}"
+    def _remembered(self, file: str, compute: Callable[[], list[int]]) -> list[int]:
+        """What ``compute`` gave in the first attempt that got as far as to note it in full."""
+        storage, path = self._versions.storage, f"{self._versions.folder}/{file}"
         if not (storage.exists(path) and storage.read_text(path).endswith("\n")):
-            bounds = docs.select(F.percentile_approx(_owner(), shares, 100)).first()[0] or []
-            storage.write_text(path, " ".join(map(str, sorted(set(bounds)))) + "\n")
-        return [int(bound) for bound in storage.read_text(path).split()]
+            storage.write_text(path, " ".join(map(str, compute())) + "\n")
+        return [int(number) for number in storage.read_text(path).split()]
 
     def _history(self) -> list[Run]:
         return [Run.of(version) for version in self._versions.finished()]

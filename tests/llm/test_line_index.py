@@ -86,3 +86,21 @@ def test_a_stopped_job_carries_on_and_runs_are_never_shuffled(spark, tmp_path, m
     (plan,) = plans
     assert (plan.count("SortMergeJoin"), plan.count("Bucketed: true")) == (2, 2)
     assert plan.rindex("Exchange") < plan.index("Bucketed: true")
+
+
+def test_a_second_attempt_keeps_the_batches_of_the_first(spark, tmp_path):
+    rows, index = corpus(0, range(20)), LineIndex(spark, tmp_path)
+    index.add(table(spark, rows), "all", n_batches=2)
+    assert listed(index.add(table(spark, rows), "all")) == plain(rows)
+
+
+def test_a_name_is_refused_for_other_documents_and_leaves_the_index_alone(spark, tmp_path):
+    rows, index = [(1, "a line of its own"), (2, "and another line")], LineIndex(spark, tmp_path)
+    index.add(table(spark, rows), "monday")
+    for others in [(3, "nobody has this line")], [(2, rows[0][1]), (1, rows[1][1])]:
+        with pytest.raises(ValueError, match="other documents"):
+            index.add(table(spark, others), "monday")
+    with pytest.raises(ValueError, match="only letters"):
+        index.add(table(spark, rows), "../monday")
+    assert len(index.runs()) == 1
+    assert listed(index.add(table(spark, rows[::-1]), "monday")) == plain(rows)
