@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,7 @@ from evenkeel.llm.encoding import Encoder
 from evenkeel.llm.tasks import Batches, map_batches
 from evenkeel.llm.texts import as_bytes, count_features, cut_bytes, laid_out, offsets_of, text_slices
 from evenkeel.llm.token_windows import ID_BITS, Tokens, Vocabulary, WindowMemo
-from evenkeel.runtime import BROADCAST_BYTES, lookup_join, materialize
+from evenkeel.runtime import BROADCAST_BYTES, lookup_join, materialize, set_aside
 
 # The column ``links`` is a sequence of these records: a pair of ids, and how many links of the text join them.
 LINK = np.dtype([("a_id", "<i4"), ("b_id", "<i4"), ("n_links", "<i4")])
@@ -146,34 +147,51 @@ def _add_support(pairs: np.ndarray, values: dict[str, np.ndarray], batches: Batc
         links, offsets = _unpack(batch)
         own = _pairs(links["a_id"], links["b_id"])
         places = np.searchsorted(pairs, own)
-        n_links, rows = links["n_links"] * (pairs[places] == own), batch.drop_columns("links")
+        is_known, rows = pairs[places] == own, batch.drop_columns("links")
+        n_links, others = links["n_links"] * is_known, np.flatnonzero(~is_known)
         for name, per_pair in values.items():
             rows = rows.append_column(name, np.diff(offsets_of(n_links * per_pair[places])[offsets]))
-        yield rows
+        left = cut_bytes(links[others].view(np.uint8), LINK.itemsize * np.searchsorted(others, offsets))
+        yield rows.append_column("links", left.cast(pa.binary()))
+
+
+def _with_local_support(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the support from a bounded table of pairs that every task gets, and keep the ``links`` that it lacks."""
+    table = counts.toArrow().sort_by([("a_id", "ascending"), ("b_id", "ascending")])
+    pairs = np.append(_pairs(table["a_id"].to_numpy(), table["b_id"].to_numpy()), 1 << 2 * ID_BITS)
+    values = {"n_best": np.append(table["is_best"], False), "count_sum": np.append(table["n_docs"], 0)}
+    schema = f"{aligned.drop('links').schema.toDDL()}, n_best long, count_sum long, links binary"
+    return map_batches(aligned, partial(_add_support, pairs, values), schema)
+
+
+def _least_common_count(counts: DataFrame, max_pairs: int) -> int:
+    """The lowest power of two that no more than ``max_pairs`` counts reach, or 0 if there are no more at all."""
+    if counts.count() <= max_pairs:
+        return 0
+    octaves = sorted(counts.groupBy(F.length(F.bin("n_docs"))).count().collect(), reverse=True)
+    totals = accumulate(n_pairs for _, n_pairs in octaves)
+    return next(1 << n_bits for (n_bits, _), total in zip(octaves, totals) if total > max_pairs)
 
 
 def with_link_support(aligned: DataFrame, counts: DataFrame, max_broadcast: int = MAX_BROADCAST_PAIRS) -> DataFrame:
     """Replace ``links`` by ``n_best``, the links of best pairs, and ``count_sum``, the total of all links' counts.
 
-    ``counts`` are the ``pair_counts`` of these rows or of another corpus; a pair that they lack counts 0. Up to
-    ``max_broadcast`` pairs go to every task, and no row moves. More are joined to the links under a salt, with the
-    same result. ``aligned`` is read more than once, so set it aside first.
+    ``counts`` are the ``pair_counts`` of these rows or of another corpus; a pair that they lack counts 0. The
+    commonest pairs, up to ``max_broadcast``, go to every task and settle most links where they lie. Only the links
+    of rarer pairs are shuffled, to be joined to their counts. The result does not depend on that bound.
     """
     counts = materialize(counts)
-    if counts.count() <= max_broadcast:
-        table = counts.toArrow().sort_by([("a_id", "ascending"), ("b_id", "ascending")])
-        pairs = np.append(_pairs(table["a_id"].to_numpy(), table["b_id"].to_numpy()), 1 << 2 * ID_BITS)
-        values = {"n_best": np.append(table["is_best"], False), "count_sum": np.append(table["n_docs"], 0)}
-        schema = f"{aligned.drop('links').schema.toDDL()}, n_best long, count_sum long"
-        return map_batches(aligned, partial(_add_support, pairs, values), schema)
-
-    # Rows with equal links have equal support, so each set of links is looked up once, whatever the ids are.
-    digest = F.unhex(F.sha2("links", 256)).alias("_links")
-    links = link_rows(materialize(aligned.select("links").distinct()).select(digest, "links"))
-    links = lookup_join(links, counts, ["a_id", "b_id"], ["_links"])
-    support = links.groupBy("_links").agg(
-        F.sum(F.col("n_links") * F.col("is_best").cast("long")).alias("n_best"),
-        F.sum(F.col("n_links") * F.col("n_docs")).alias("count_sum"),
-    )
-    rows = lookup_join(aligned.select("*", digest).drop("links"), support, ["_links"], ["doc_id"], "left")
-    return rows.drop("_links").fillna(0, ["n_best", "count_sum"])
+    least = _least_common_count(counts, max_broadcast)
+    rows = _with_local_support(aligned, counts.where(F.col("n_docs") >= least))
+    if not least:
+        return rows.drop("links")
+
+    # Ids may be null or repeated, so rows get numbers, which hold once they are written.
+    rows = set_aside(rows.withColumn("_row", F.monotonically_increasing_id()))
+    rare = counts.where(F.col("n_docs") < least)
+    links = lookup_join(link_rows(rows.select("_row", "links")), rare, ["a_id", "b_id"], ["_row"])
+    per_link = {"n_best": F.col("is_best").cast("long"), "count_sum": F.col("n_docs")}
+    sums = F.struct(*(F.sum(F.col("n_links") * value).alias(name) for name, value in per_link.items()))
+    rows = rows.drop("links").join(links.groupBy("_row").agg(sums.alias("_rare")), "_row", "left")
+    totals = {name: F.col(name) + F.coalesce(F.col("_rare")[name], F.lit(0)) for name in per_link}
+    return rows.withColumns(totals).drop("_row", "_rare")

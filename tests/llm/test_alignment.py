@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from evenkeel.llm import queries, token_windows
+from evenkeel.llm import alignment, queries, token_windows
 from evenkeel.llm.alignment import align_tokens, link_rows, pair_counts, with_link_support
 from evenkeel.llm.token_windows import Tokens, Vocabulary, WindowMemo
 from evenkeel.runtime import set_aside
@@ -87,12 +87,26 @@ def odd_corpus(spark):
     return rows, set_aside(align_tokens(table(spark, rows), *tokenizer_files()))
 
 
-@pytest.mark.parametrize("max_broadcast", [10**6, 0])
+@pytest.mark.parametrize("max_broadcast", [10**6, 60, 0])
 def test_alignment_and_support_equal_the_plain_ones(odd_corpus, no_broadcasts, max_broadcast):
     rows, aligned = odd_corpus
     assert_same(with_link_support(aligned, pair_counts(aligned), max_broadcast), plain_rows(rows))
 
 
+@pytest.mark.parametrize("max_broadcast", [30, 200])
+def test_tasks_get_the_commonest_pairs_and_no_more_than_the_bound(odd_corpus, monkeypatch, max_broadcast):
+    (_, aligned), settle, sent = odd_corpus, alignment._with_local_support, []
+
+    def watched(rows, common):
+        sent.extend(row.n_docs for row in common.collect())
+        return settle(rows, common)
+
+    monkeypatch.setattr(alignment, "_with_local_support", watched)
+    with_link_support(aligned, pair_counts(aligned), max_broadcast)
+    assert 0 < len(sent) <= max_broadcast
+    assert sorted(sent) == sorted(row.n_docs for row in pair_counts(aligned).collect())[-len(sent) :]
+
+
 def test_links_unpack_to_rows_and_unknown_pairs_count_nothing(odd_corpus):
     rows, aligned = odd_corpus
     links = link_rows(aligned.where("doc_id = 60").select("doc_id", "links")).collect()
