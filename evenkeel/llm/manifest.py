@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -170,6 +171,7 @@ def audit(docs: DataFrame, leaf: Column, manifest: DataFrame, root: str) -> Data
 
     Gives each ``doc_id`` of either table a ``status``: ``intact`` if its rows are the listed ones and all fold to
     the root, ``missing`` from the copy, ``unlisted`` in the manifest, or else ``altered``. Null counts as an id.
+    A row that was taken out of both tables has no status; ``covered_share`` shows whether there is one.
     """
     listed = manifest.select("doc_id", "leaf", F.lit(1).alias("listed"), (fold_proof("leaf") == root).alias("proven"))
     both = listed.unionByName(docs.select("doc_id", leaf.alias("leaf"), F.lit(1).alias("found")), True)
@@ -183,3 +185,20 @@ def audit(docs: DataFrame, leaf: Column, manifest: DataFrame, root: str) -> Data
         .otherwise("altered")
     )
     return by_leaf.groupBy("doc_id").agg(*tallies, agrees).select("doc_id", status.alias("status"))
+
+
+def covered_share(manifest: DataFrame, root: str) -> Fraction:
+    """How much of the tree under a trusted ``root`` a manifest accounts for: exactly 1 if no leaf is left out.
+
+    Every node hands its share to its children in equal parts, and a proof shows how many children each of its
+    ancestors has. Proofs that do not lead to the root count nothing, and each place in the tree counts once, so
+    neither a forged nor a repeated row makes up for a missing one. No rows give 0.
+    """
+
+    def times_children(parts: Column, step: Column) -> Column:
+        return parts * (1 + F.length(F.concat(step["before"], step["after"])) / _DIGEST_CHARS).cast("int")
+
+    place = F.transform("proof", lambda step: F.length(step["before"])).alias("place")
+    parts = F.aggregate("proof", F.lit(1).cast("long"), times_children).alias("parts")
+    places = manifest.where(fold_proof("leaf") == root).select(place, parts).distinct()
+    return sum((Fraction(n_leaves, parts) for parts, n_leaves in places.groupBy("parts").count().collect()), Fraction())
