@@ -11,12 +11,13 @@ from pyspark.errors import AnalysisException
 from evenkeel.errors import CheckFailed, NoUsableInput, SettingsError
 from evenkeel.plans import catalog
 from evenkeel.runtime import build_session
+from evenkeel.settings import SIGNAL_CONFIDENCE
 from evenkeel.sources.delimited import audit_schemas
 from evenkeel.sources.outputs import Output
 from evenkeel.sources.raw_files import read_raw
 from evenkeel.streaming import feeds
 from evenkeel.streaming.catalog import LIVE_TABLES
-from evenkeel.studies import runner
+from evenkeel.studies import runner, signals
 
 
 def run_studies(arguments: argparse.Namespace) -> int:
@@ -38,6 +39,13 @@ def review_study(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def score_exports(arguments: argparse.Namespace) -> int:
+    files = runner.BAR_READERS[arguments.format](build_session(), arguments.path)
+    ranked = signals.run_export_scoring(files, arguments.models, arguments.output_dir, arguments.confidence)
+    ranked.orderBy("signal_rank").show(arguments.rows)
+    return 0
+
+
 def run_query(arguments: argparse.Namespace) -> int:
     query = catalog.queries().get(arguments.name)
     if query is None:
@@ -87,6 +95,15 @@ def _parser() -> argparse.ArgumentParser:
     review = commands.add_parser("review", parents=[studies], help="review what studies saved, without running them")
     review.set_defaults(command=review_study)
 
+    score = commands.add_parser("score", help="rank chart exports by their newest bar, under saved models")
+    score.add_argument("path", help="the exports")
+    score.add_argument("--format", choices=runner.BAR_READERS, default="chart_exports")
+    score.add_argument("--models", required=True, metavar="FOLDER", help="the output of the models mode")
+    score.add_argument("--output-dir", required=True)
+    score.add_argument("--confidence", type=float, default=SIGNAL_CONFIDENCE, help="a signal's least chance of profit")
+    score.add_argument("--rows", type=int, default=20, help="how many of the best exports to print")
+    score.set_defaults(command=score_exports)
+
     query = commands.add_parser("query", help="run one query over a folder of tables")
     query.add_argument("name")
     query.add_argument("--data-dir", required=True)

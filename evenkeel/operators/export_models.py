@@ -18,7 +18,7 @@ from evenkeel.operators.bars import with_features
 from evenkeel.operators.rows import latest
 from evenkeel.operators.series import Series
 from evenkeel.operators.series_models import fit_per_series, score_per_key
-from evenkeel.runtime import Lookup, lookup_join, materialize
+from evenkeel.runtime import Lookup, broadcast_if_small, materialize
 from evenkeel.settings import SignalSettings, Windows
 from evenkeel.sources.bar_exports import exported_bars, skipped_exports
 from evenkeel.sources.delimited import sniff
@@ -77,8 +77,7 @@ def score_newest_bars(bar_files: DataFrame, models: DataFrame) -> DataFrame:
 
 def unscored_files(bar_files: DataFrame, models: DataFrame, scored: DataFrame) -> DataFrame:
     """The files without a score, each with its ``reason`` and the ``missing_columns`` that it would need."""
-    files = materialize(bar_files.select("bar_file_id").join(scored, "bar_file_id", "left_anti"))
-    files = lookup_join(bar_files, files, ["bar_file_id"], ["bar_file_id"], "left_semi")
+    files = bar_files.join(broadcast_if_small(scored.select("bar_file_id")), "bar_file_id", "left_anti")
     unread = skipped_exports(files).select("bar_file_id", "missing_columns")
     headers = sniff(files, whole=False).select("bar_file_id", "symbol", "file_name", "column_names")
     headers = _chosen(models).join(materialize(headers.join(unread, "bar_file_id", "left")), ["bar_file_id"], "left")

@@ -117,6 +117,14 @@ STUDIES = {
         unit="bar_file_id",
         report="accounts",
     ),
+    "models": Study(
+        readers=BAR_READERS,
+        settings_type=SignalSettings,
+        run=signals.save_export_models,
+        table="models",
+        unit="bar_file_id",
+        report="models",
+    ),
     "restate": Study(
         readers=REPORT_READERS,
         settings_type=None,

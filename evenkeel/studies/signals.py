@@ -12,6 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.errors import SettingsError
 from evenkeel.functions.numeric import deviation
 from evenkeel.functions.text import parse_number
 from evenkeel.operators import backtest, classifier, evaluation, exploration, export_inputs, export_models, validation
@@ -294,10 +295,13 @@ def run_export_scoring(
     Nothing is fitted. Publishes ``ranked_signals``, and the ``unscored_files`` with their reasons.
     """
     models = Output(bar_files.sparkSession, model_folder).read_untyped("models")
+    output = Output(bar_files.sparkSession, folder)
+    if output.holds("models"):
+        raise SettingsError(f"Scores would replace the models in {folder}. Give them a folder of their own.")
     scored = materialize(export_models.score_newest_bars(bar_files, models))
     ranked = Series.of(scored, [], [F.desc("prob_profit"), "bar_file_id"]).numbered().rows()
     verdicts = [(F.col("prob_profit") > confidence).alias("is_signal"), (F.col("row_no") + 1).alias("signal_rank")]
-    return Output(bar_files.sparkSession, folder).publish_and_reload(
+    return output.publish_and_reload(
         ranked_signals=ranked.select(*scored.columns, *verdicts),
         unscored_files=export_models.unscored_files(bar_files, models, scored),
     )
