@@ -11,6 +11,7 @@ from evenkeel.settings import Indicators, Limits, LotSettings, SignalSettings, T
 from evenkeel.sources.tables import read_table
 from evenkeel.streaming.catalog import LIVE_TABLES
 from evenkeel.studies import runner
+from evenkeel.studies.signals import WITH_ALL_EXTRAS
 from tests import plain_reader
 from tests.support import assert_same, grouped, saved_csv, sql_rows, table_rows
 
@@ -53,9 +54,9 @@ def load(workspace, *modes):
 
 def test_packaged_settings_are_the_usual_ones():
     jobs = runner.load_jobs(list(runner.STUDIES), None, "in", "out")
-    usual = [SignalSettings(), Limits(21), LotSettings(), Indicators(), TradingSettings(gap=7), None]
-    assert [job.settings for job in jobs] == usual
-    assert [job.decimal_mark for job in jobs] == [None, ",", ",", None, None, "per_file"]
+    usual = [SignalSettings(), Limits(21), LotSettings(), Indicators(), TradingSettings(gap=7)]
+    assert [job.settings for job in jobs] == [*usual, WITH_ALL_EXTRAS, None]
+    assert [job.decimal_mark for job in jobs] == [None, ",", ",", None, None, None, "per_file"]
 
 
 @pytest.mark.parametrize(
