@@ -14,7 +14,7 @@ from evenkeel.runtime import build_session
 from evenkeel.settings import SIGNAL_CONFIDENCE
 from evenkeel.sources.delimited import audit_schemas
 from evenkeel.sources.outputs import Output
-from evenkeel.sources.raw_files import read_raw
+from evenkeel.sources.raw_files import read_in_pieces
 from evenkeel.streaming import feeds
 from evenkeel.streaming.catalog import LIVE_TABLES
 from evenkeel.studies import runner, signals
@@ -75,7 +75,7 @@ def list_queries(_: argparse.Namespace) -> int:
 
 
 def inspect_files(arguments: argparse.Namespace) -> int:
-    files = read_raw(build_session(), arguments.path).withColumnRenamed("content", "file_bytes")
+    files = read_in_pieces(build_session(), arguments.path)
     audit_schemas(files, "path").orderBy("path", "column_no").show(arguments.rows, truncate=False)
     return 0
 

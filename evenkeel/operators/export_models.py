@@ -22,6 +22,7 @@ from evenkeel.runtime import Lookup, broadcast_if_small, materialize
 from evenkeel.settings import SignalSettings, Windows
 from evenkeel.sources.bar_exports import exported_bars, skipped_exports
 from evenkeel.sources.delimited import sniff
+from evenkeel.sources.file_pieces import first_pieces
 
 _INPUTS = ["own_inputs", "extra_inputs"]
 
@@ -77,7 +78,7 @@ def score_newest_bars(bar_files: DataFrame, models: DataFrame) -> DataFrame:
 
 def unscored_files(bar_files: DataFrame, models: DataFrame, scored: DataFrame) -> DataFrame:
     """The files without a score, each with its ``reason`` and the ``missing_columns`` that it would need."""
-    files = bar_files.join(broadcast_if_small(scored.select("bar_file_id")), "bar_file_id", "left_anti")
+    files = first_pieces(bar_files).join(broadcast_if_small(scored.select("bar_file_id")), "bar_file_id", "left_anti")
     unread = skipped_exports(files).select("bar_file_id", "missing_columns")
     headers = sniff(files, whole=False).select("bar_file_id", "symbol", "file_name", "column_names")
     headers = _chosen(models).join(materialize(headers.join(unread, "bar_file_id", "left")), ["bar_file_id"], "left")

@@ -135,7 +135,7 @@ def group_rows(spark: SparkSession) -> int:
 
 
 def file_bytes(spark: SparkSession) -> int:
-    """The most bytes of a report in a folder that one task reads. A larger file is cut into ranges of that size."""
+    """The most bytes of a raw file that one task reads. A larger file is cut into ranges of that size."""
     return int(spark.conf.get(FILE_BYTES_SETTING, str(DEFAULT_FILE_BYTES)))
 
 

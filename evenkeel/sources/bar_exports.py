@@ -1,6 +1,6 @@
 """Chart exports: CSV files of price bars with the charting tool's own indicators.
 
-``files`` always has the columns of the ``bar_files`` table.
+``files`` always has the columns of the ``bar_files`` table. A large file may come as ``file_pieces``.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.delimited import alias_position
 from evenkeel.functions.text import parse_bar_time, parse_number
 from evenkeel.sources.delimited import cell, sniff, split_records
+from evenkeel.sources.file_pieces import first_pieces
 
 # Our column for each header of an export. Only the opening price may be absent.
 HEADERS = {
@@ -65,5 +66,5 @@ def exported_bars(files: DataFrame, with_extras: bool = False, reserved: Sequenc
 def skipped_exports(files: DataFrame, also_required: Sequence[str] = ()) -> DataFrame:
     """The files that are not read, with the columns they lack."""
     missing = F.array_join(_missing_headers(also_required), ", ").alias("missing_columns")
-    skipped = sniff(files, whole=False).select("bar_file_id", "symbol", "file_name", missing)
+    skipped = sniff(first_pieces(files), whole=False).select("bar_file_id", "symbol", "file_name", missing)
     return skipped.where(F.col("missing_columns") != "")

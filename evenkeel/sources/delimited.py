@@ -1,6 +1,7 @@
 """From raw file bytes to records, for files of any mix of dialects.
 
-Files are rows with a ``file_bytes`` column. Their other columns pass through to the records.
+Files are rows with a ``file_bytes`` column. Their other columns pass through to the records. A large file may come
+as several rows, the ``file_pieces``, and gives the same records.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions import delimited
 from evenkeel.operators.rows import computed_once
 from evenkeel.runtime import spread
+from evenkeel.sources.file_pieces import first_pieces
 
 # Files are parsed in bundles of lines, so that one huge file is shared among many tasks.
 BUNDLE_LINES = 1_000
@@ -41,10 +43,15 @@ def find_header(files: DataFrame, min_separators: int = delimited.HEADER_MIN_SEP
 
 def split_records(sniffed: DataFrame, file_key: str) -> DataFrame:
     """One row per non-blank line after the header: ``line_no``, ``line``, ``cells`` and ``shape``."""
-    bundles = F.transform(
-        F.sequence(F.col("header_line") + 1, F.size("lines"), F.lit(BUNDLE_LINES)),
-        lambda start: F.struct(start.alias("bundle_start"), F.slice("lines", start + 1, BUNDLE_LINES).alias("bundle")),
-    )
+    first, n_skipped = F.col("header_line") + 1, F.lit(0)
+    if "n_repeated" in sniffed.columns:
+        first, n_skipped = F.greatest(first, "n_repeated"), F.col("n_skipped")
+
+    def bundle(start: Column) -> Column:
+        lines = F.slice("lines", start + 1, BUNDLE_LINES)
+        return F.struct((start + n_skipped).alias("bundle_start"), lines.alias("bundle"))
+
+    bundles = F.transform(F.sequence(first, F.size("lines"), F.lit(BUNDLE_LINES)), bundle)
     bundled = sniffed.select("*", F.size("column_names").alias("n_columns"), F.inline(bundles))
     return split_cells(
         spread(bundled.drop("lines", "column_names"), file_key, "bundle_start")
@@ -89,7 +96,8 @@ def padded_records(files: DataFrame, file_key: str) -> DataFrame:
 
 def audit_schemas(files: DataFrame, file_key: str) -> DataFrame:
     """Each file's columns with their fill, inferred type and first values, to check before a run."""
-    files, value = files.select(file_key, "file_bytes"), F.col("value")
+    marks = [name for name in ("n_repeated", "n_skipped") if name in files.columns]
+    files, value = files.select(file_key, "file_bytes", *marks), F.col("value")
     counts = {
         "n_records": F.count("*"),
         "n_filled": F.count(value),
@@ -119,7 +127,7 @@ def audit_schemas(files: DataFrame, file_key: str) -> DataFrame:
         .otherwise("text")
     )
     return (
-        sniff(files, whole=False)
+        sniff(first_pieces(files), whole=False)
         .select(file_key, F.posexplode("column_names").alias("column_no", "column_name"))
         .join(profiles, [file_key, "column_no"], "left")
         .fillna(0, list(counts))

@@ -24,21 +24,31 @@ _LINE_BREAK = re.compile(rb"\r\n?|\n")
 _PROBE_BYTES, _STRETCH_BYTES = 1 << 12, 1 << 20
 
 
+def reading_tasks(files: DataFrame) -> int:
+    """How many tasks should share the bytes of listed files."""
+    n_bytes = files.agg(F.sum("size")).first()[0] or 0
+    return max(task_count(files.sparkSession), math.ceil(n_bytes / TASK_BYTES))
+
+
+def byte_ranges(files: DataFrame) -> DataFrame:
+    """The ranges of listed files, dealt among tasks: ``path``, the file's ``size``, and ``split`` up to ``end``."""
+    range_bytes = file_bytes(files.sparkSession)
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))
+    ranges = files.where("size > 0").select("path", "size", F.explode(starts).alias("split"))
+    return ranges.withColumn("end", F.col("split") + range_bytes).repartition(reading_tasks(files), "path", "split")
+
+
 def raw_lines(tree: Tree, files: DataFrame) -> DataFrame:
     """For listed files, each line's undecoded ``content`` by ``path``, ``split`` and ``position`` in that split."""
-    spark, n_bytes = files.sparkSession, files.agg(F.sum("size")).first()[0] or 0
-    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(file_bytes(spark)))
-    ranges = files.where("size > 0").select("path", "size", F.explode(starts).alias("split"))
-    dealt = ranges.repartition(max(task_count(spark), math.ceil(n_bytes / TASK_BYTES)), "path", "split")
-    return dealt.mapInArrow(partial(_read_ranges, tree, file_bytes(spark)), _LINES)
+    return byte_ranges(files).mapInArrow(partial(_read_ranges, tree), _LINES)
 
 
-def _read_ranges(tree: Tree, range_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_ranges(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, locate = tree.open()
-    for path, size, start in (row.values() for batch in batches for row in batch.to_pylist()):
+    for path, size, start, end in (row.values() for batch in batches for row in batch.to_pylist()):
         n_earlier = 0
         with system.open_input_file(locate(path)) as file:
-            for lines in lines_starting_in(file, start, start + range_bytes, size):
+            for lines in lines_starting_in(file, start, end, size):
                 yield pa.record_batch(
                     {
                         "path": pa.repeat(path, len(lines)),
@@ -52,15 +62,20 @@ def _read_ranges(tree: Tree, range_bytes: int, batches: Iterator[pa.RecordBatch]
 
 def lines_starting_in(file: pa.NativeFile, start: int, end: int, size: int) -> Iterator[list[bytes]]:
     """The lines that start from ``start`` up to ``end``, a stretch at a time. Bytes beyond ``size`` do not count."""
+    return map(bytes.splitlines, stretches_starting_in(file, start, end, size))
+
+
+def stretches_starting_in(file: pa.NativeFile, start: int, end: int, size: int) -> Iterator[bytes]:
+    """The bytes of those lines with their line breaks, in stretches of whole lines."""
     end = min(end, size)
-    first = _line_start(file, start, end)
+    first = line_start(file, start, end)
     while first < end:
-        following = _line_start(file, min(first + _STRETCH_BYTES, end), size)
-        yield file.read_at(following - first, first).splitlines()
+        following = line_start(file, min(first + _STRETCH_BYTES, end), size)
+        yield file.read_at(following - first, first)
         first = following
 
 
-def _line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
+def line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
     """Where the first line from ``offset`` on starts, or ``limit`` if none does before that."""
     if offset == 0:
         return 0

@@ -1,7 +1,7 @@
 """CSV files on storage, read into the shape of the ``report_files`` and ``bar_files`` tables.
 
-Every file gives a row, so that whatever a job does not use can be listed with its reason. A file is read in
-one piece and may not exceed 2 GB; ``large_sheets`` and ``report_folders`` read trade reports of any size.
+Every file gives a row, so that whatever a job does not use can be listed with its reason. A file that is read
+whole may not exceed 2 GB. Larger ones are for ``read_in_pieces``, ``large_sheets`` and ``report_folders``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.errors import NoUsableInput
 from evenkeel.operators.rows import small_table
-from evenkeel.runtime import broadcast_if_small, materialize, scratch_folder
+from evenkeel.runtime import broadcast_if_small, file_bytes, materialize, scratch_folder
+from evenkeel.sources.file_pieces import as_only_pieces, read_pieces
 from evenkeel.sources.listing import Tree
 from evenkeel.sources.reports import FOLDER, MASTER
 from evenkeel.sources.storage import Storage
@@ -35,6 +36,24 @@ def read_raw(spark: SparkSession, pattern: str, recursive: bool = False) -> Data
     return tree.with_content(listed_files(spark, tree, pattern, recursive), holds_data()).select(*_RAW_COLUMNS)
 
 
+def read_in_pieces(spark: SparkSession, pattern: str, suffix: str = "") -> DataFrame:
+    """``path`` and ``file_bytes`` of a file or of the files in a folder, with large ones cut into ``file_pieces``.
+
+    A file whose name lacks the ``suffix`` is listed without content. On a store that only Spark's own readers can
+    open, every file is one piece.
+    """
+    tree, has_suffix = Tree.at(spark, pattern), F.col("path").endswith(suffix)
+    if tree is None:
+        whole = _read_through_hadoop(spark, pattern, recursive=False)
+        return as_only_pieces(whole.select("path", F.when(has_suffix, F.col("content")).alias("file_bytes")))
+    listed, is_wanted = listed_files(spark, tree, pattern, recursive=False), holds_data() & has_suffix
+    is_large = is_wanted & (F.col("size") > file_bytes(spark))
+    pieces = as_only_pieces(tree.with_content(listed.where(~is_large), is_wanted).select("path", "content"))
+    if listed.where(is_large).count():
+        pieces = pieces.unionByName(read_pieces(tree, listed.where(is_large)))
+    return pieces.withColumnRenamed("content", "file_bytes")
+
+
 def listed_files(spark: SparkSession, tree: Tree, pattern: str, recursive: bool) -> DataFrame:
     """The files of the tree at ``pattern``. To find none is an error."""
     files = tree.files(spark, recursive)
@@ -118,10 +137,12 @@ def read_portfolio_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_chart_exports(spark: SparkSession, path: str) -> DataFrame:
-    """One chart export or a folder of them. The symbol is the file name without its extension."""
-    return read_raw(spark, path).select(
+    """One chart export or a folder of them, in pieces. The symbol is the file name without its extension."""
+    return read_in_pieces(spark, path, ".csv").select(
         F.xxhash64("path").alias("bar_file_id"),
         F.regexp_replace(_path_part(1), r"\.csv\z", "").alias("symbol"),
         _path_part(1).alias("file_name"),
-        F.when(_path_part(1).endswith(".csv"), F.col("content")).alias("file_bytes"),
+        "file_bytes",
+        "n_repeated",
+        "n_skipped",
     )

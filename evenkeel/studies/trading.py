@@ -12,6 +12,7 @@ from evenkeel.operators.series_models import predict_per_series
 from evenkeel.runtime import materialize
 from evenkeel.settings import TradingSettings
 from evenkeel.sources.bar_exports import skipped_exports
+from evenkeel.sources.file_pieces import first_pieces
 from evenkeel.sources.outputs import Output
 
 _FILE = ["bar_file_id", "symbol"]
@@ -60,6 +61,6 @@ def _files_without_model(bar_files: DataFrame, labelled: DataFrame, settings: Tr
         .when(F.col("n_rows") == 0, "no_complete_rows")
         .otherwise("no_rows_to_fit")
     )
-    files = bar_files.select(*_FILE, "file_name").join(counts, "bar_file_id", "left").fillna(0, ["n_rows", "n_scored"])
-    files = files.where("n_scored = 0").join(lacking, "bar_file_id", "left")
+    files = first_pieces(bar_files).select(*_FILE, "file_name").join(counts, "bar_file_id", "left")
+    files = files.fillna(0, ["n_rows", "n_scored"]).where("n_scored = 0").join(lacking, "bar_file_id", "left")
     return files.select(*_FILE, "file_name", reason.alias("reason"), "missing_columns", "n_rows")
