@@ -24,6 +24,8 @@ KEY_BUCKETS = 16
 BUCKET_BYTES = 32 << 20
 # Up to so many wanted values are handed to Parquet, which then skips the other pages of the sorted files.
 PUSHED_VALUES = 1_000
+# Partitions of fewer bytes than this on average have too few pages for that to pay.
+PAGED_BYTES = 1 << 20
 
 _LOAD, _SNAPSHOT = "load-", "snapshot"
 # Each version holds this list of the versions that have live files, by partition.
@@ -57,7 +59,8 @@ class StoredTable:
 
     ``partition`` is a whole number that follows from the keys, such as ``month_of`` one of them, or ``Buckets``.
     Reads that are given rows ``like`` those they look for open only the partitions of those rows. Buckets keep
-    their size as a table grows, so what such a read costs depends on the keys that it asks for alone.
+    their size as a table grows, so what such a read costs depends on the keys that it asks for alone. Files are sorted
+    by the keys, so a read of few values of the first key also skips most of a large partition.
 
     A load is recorded under its id in the same step that makes its rows visible, so replaying it
     changes nothing and stopping in the middle of it loses nothing.
@@ -90,9 +93,9 @@ class StoredTable:
             contents = {name: contents[name] for name in (f"part={part}" for part in sizes) if name in contents}
         rows = self._scan(self._folders(contents))
         if like is not None and contents:
-            if state.n_buckets > KEY_BUCKETS and sum(sizes.values()) <= PUSHED_VALUES:
-                key = F.col(self._partition.column)
-                rows = rows.where(key.isNull() | key.isin([value for (value,) in like.select(key).dropna().collect()]))
+            is_large = state.n_buckets > KEY_BUCKETS or state.n_bytes > PAGED_BYTES * len(state.contents)
+            if is_large and self.keys[0] in (name for name in on or self.keys if isinstance(name, str)):
+                rows = rows.where(self._may_match(like))
             match = F.struct(*(on or self.keys))
             wanted = like.select(match.alias("_wanted"))
             wanted = F.broadcast(wanted) if sum(sizes.values()) <= broadcast_rows(self.spark) else wanted
@@ -128,6 +131,12 @@ class StoredTable:
         folders = (f"{rows}/{name}" for rows in written for name in names(rows) if name.startswith("part="))
         return [folder for folder in folders if folder not in live]
 
+    def _may_match(self, like: DataFrame) -> Column:
+        """A test of the first key that Parquet can apply to pages. All rows pass if ``like`` has many values."""
+        key = F.col(self.keys[0])
+        values = [value for (value,) in like.select(key).dropna().distinct().take(PUSHED_VALUES + 1)]
+        return key.isNull() | key.isin(values) if len(values) <= PUSHED_VALUES else F.lit(True)
+
     def _split_buckets(self, state: _State) -> None:
         """Write the table anew in buckets that are half full. It has to double before that happens again."""
         rows = self._merged(self._scan(self._folders(state.contents)), state.contents)

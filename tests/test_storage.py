@@ -125,6 +125,23 @@ def test_buckets_split_so_that_a_few_keys_read_a_small_share(spark, tmp_path, mo
     assert "In(owner" in touched._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("most_pushed", "scanned_share"), [(1_000, 0.15), (1, 1)])
+def test_few_symbols_skip_most_pages_of_a_large_partition(spark, tmp_path, monkeypatch, most_pushed, scanned_share):
+    monkeypatch.setattr(stored_table, "PUSHED_VALUES", most_pushed)
+    table = StoredTable(spark, tmp_path, "symbol string, tick long, value long", ["symbol", "tick"], F.lit(202401))
+    history = spark.range(900_000).selectExpr("string(id % 300) AS symbol", "id AS tick", "xxhash64(id) AS value")
+    table.commit("history", history)
+    wanted = materialize(history.where("symbol IN ('17', '250')"))
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        found = table.read(like=wanted)
+        assert sorted(found.collect()) == sorted(wanted.collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 6_000 <= scan.metrics().apply("numOutputRows").value() <= scanned_share * 900_000
+
+
 def test_folder_is_listed_again_only_after_another_writer(spark, tmp_path, monkeypatch):
     one, other = open_table(spark, tmp_path), open_table(spark, tmp_path)
     one.commit("a", entries(spark, {1: 1}))
