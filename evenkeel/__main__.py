@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from evenkeel.errors import CheckFailed, NoUsableInput, SettingsError
 from evenkeel.plans import catalog
 from evenkeel.runtime import build_session
-from evenkeel.settings import SIGNAL_CONFIDENCE
+from evenkeel.settings import DECIMAL_MARKS, SIGNAL_CONFIDENCE, LiveSettings
 from evenkeel.sources.delimited import audit_schemas
 from evenkeel.sources.outputs import Output
 from evenkeel.sources.raw_files import read_in_pieces
@@ -59,10 +59,11 @@ def run_query(arguments: argparse.Namespace) -> int:
 
 
 def follow_feeds(arguments: argparse.Namespace) -> int:
-    spark = build_session()
+    signal = runner.load_signal_settings(arguments.settings)
+    settings, spark = LiveSettings(signal, arguments.confidence, arguments.decimal_mark), build_session()
     sources, open_table = LIVE_TABLES[arguments.table]
     stream = feeds.read_inboxes(spark, {name: f"{arguments.inbox}/{name}" for name in sources}, arguments.max_files)
-    table = open_table(spark, arguments.store, arguments.inbox)
+    table = open_table(spark, arguments.store, arguments.inbox, settings)
     feeds.follow(stream, table, f"{arguments.store}/checkpoint", arguments.every).awaitTermination()
     table.read().show()
     return 0
@@ -117,6 +118,9 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--store", required=True, help="a folder for this table and its checkpoint alone")
     follow.add_argument("--every", metavar="INTERVAL", help='such as "5 minutes"; without it, stop when caught up')
     follow.add_argument("--max-files", type=int, help="the most files to take into one batch")
+    follow.add_argument("--settings", help="a TOML file whose signal section gives the windows, barriers and split")
+    follow.add_argument("--confidence", type=float, default=SIGNAL_CONFIDENCE, help="a signal's least chance of profit")
+    follow.add_argument("--decimal-mark", choices=DECIMAL_MARKS, default=",", help="of amounts in the reports table")
     follow.set_defaults(command=follow_feeds)
 
     commands.add_parser("list", help="list the queries").set_defaults(command=list_queries)

@@ -9,11 +9,12 @@ a few models can share the same passes. The result is the very model that one ta
 from __future__ import annotations
 
 import gc
+import json
 import math
 import threading
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -30,7 +31,7 @@ from evenkeel.operators.labels import LOSS, PROBABILITIES
 from evenkeel.operators.rows import small_table
 from evenkeel.operators.series import Series
 from evenkeel.runtime import shared_folder
-from evenkeel.settings import Boosting, SignalSettings
+from evenkeel.settings import Boosting, SignalSettings, Windows
 from evenkeel.sources.versions import Versions
 
 # Training partitions: the fewest there are, and the fewest and most rows that each should hold.
@@ -47,21 +48,23 @@ FOREST_SCHEMA = """
     rounds int, prior array<double>, feature array<int>, threshold array<double>, gain array<double>,
     leaf array<double>"""
 
-_SAVED_SCHEMA = f"inputs array<string>, train_rows bigint, {FOREST_SCHEMA}"
+_SAVED_SCHEMA = f"inputs array<string>, train_rows bigint, windows string, {FOREST_SCHEMA}"
 _OBJECTS_WORTH_FREEZING, _FROZEN_SECONDS = 20_000, 5
 
 
 @dataclass(frozen=True)
 class SignalModel:
-    """A fitted classifier with the columns that it reads."""
+    """A fitted classifier with the columns that it reads, and the ``windows`` over which it learned its features."""
 
     inputs: tuple[str, ...]
     train_rows: int
     forest: trees.Forest
+    windows: Windows = Windows()
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model, replacing an earlier one in the same folder."""
-        saved = small_table(spark, [(self.inputs, self.train_rows, *self.forest.as_lists().values())], _SAVED_SCHEMA)
+        row = (self.inputs, self.train_rows, json.dumps(asdict(self.windows)), *self.forest.as_lists().values())
+        saved = small_table(spark, [row], _SAVED_SCHEMA)
         with Versions(spark, folder).writing("model") as version:
             saved.write.parquet(f"{version.path}/trees")
 
@@ -72,7 +75,8 @@ class SignalModel:
         if newest is None:
             return None
         saved = spark.read.schema(_SAVED_SCHEMA).parquet(f"{newest.path}/trees").first()
-        return cls(tuple(saved.inputs), saved.train_rows, trees.Forest.from_lists(saved.asDict()))
+        windows = Windows(**json.loads(saved.windows or "{}"))
+        return cls(tuple(saved.inputs), saved.train_rows, trees.Forest.from_lists(saved.asDict()), windows)
 
 
 # Rows of one ``model_no``: their bins, their classes, and the margins that each forest has given them so far.
@@ -83,7 +87,8 @@ _Round = dict[int, dict[int, trees.Forest]]
 
 def fit(training: DataFrame, settings: SignalSettings = SignalSettings()) -> SignalModel | None:
     """Fit one model on all ``training`` rows, or none if there are none. Materialize the rows first."""
-    return fit_sizes(training, settings.model_inputs, [settings.boosting]).get(settings.boosting)
+    model = fit_sizes(training, settings.model_inputs, [settings.boosting]).get(settings.boosting)
+    return model and replace(model, windows=settings.windows)
 
 
 def fit_sizes(training: DataFrame, inputs: Sequence[str], sizes: Sequence[Boosting]) -> dict[Boosting, SignalModel]:

@@ -115,6 +115,19 @@ class SignalSettings:
         _require(0 <= self.test_share < 1, "The test share must be at least 0 and below 1.")
 
 
+@dataclass(frozen=True)
+class LiveSettings:
+    """What live tables follow: a signal study's windows, barriers and split, which scores are signals, and amounts."""
+
+    signal: SignalSettings = SignalSettings()
+    confidence: float = SIGNAL_CONFIDENCE
+    decimal_mark: str = ","
+
+    def __post_init__(self):
+        _require(0 <= self.confidence <= 1, "The confidence is a probability from 0 to 1.")
+        _require(self.decimal_mark in DECIMAL_MARKS, f"The decimal mark is one of {DECIMAL_MARKS}.")
+
+
 @dataclass(frozen=True)
 class Account:
     """An account's starting ``capital``, what buying and selling each cost as shares, and which signals it follows."""

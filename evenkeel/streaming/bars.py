@@ -30,6 +30,7 @@ from evenkeel.runtime import Lookup, materialize, run_together
 from evenkeel.settings import SIGNAL_CONFIDENCE, Barriers, SignalSettings, Windows
 from evenkeel.sources.stored_table import Buckets, StoredTable, month_of
 from evenkeel.sources.tables import SCHEMAS
+from evenkeel.streaming.pinned import PinnedSettings
 
 _BAR = "symbol string, bar_time timestamp_ntz, bar_id bigint"
 _MONTH_KEYS = ["symbol", "month"]
@@ -81,7 +82,7 @@ class _WindowedBars(_BarTable):
     """Bars with their delivered ``values`` and with ``derived`` columns.
 
     Those follow from the ``span`` bars before a bar or, if the table ``looks_ahead``, after it. Only the
-    bars that meet ``counts`` take up a place in such a window.
+    bars that meet ``counts`` take up a place in such a window. The first load pins the ``settings`` that they follow.
     """
 
     def __init__(
@@ -93,11 +94,12 @@ class _WindowedBars(_BarTable):
         span: int,
         looks_ahead: bool = False,
         counts: str = "true",
+        **settings,
     ):
         super().__init__(spark, folder, f"{_doubles(values)}, {derived}")
         schema = "symbol string, month date, n_bars bigint"
         self.months = StoredTable(spark, f"{folder}/months", schema, _MONTH_KEYS, Buckets("symbol"))
-        self._inputs = [*BAR_KEYS, "bar_id", *values]
+        self._inputs, self._settings = [*BAR_KEYS, "bar_id", *values], PinnedSettings(spark, folder, **settings)
         self._span, self._looks_ahead, self._counts = span, looks_ahead, F.expr(counts)
 
     @abstractmethod
@@ -108,6 +110,7 @@ class _WindowedBars(_BarTable):
         # The months are recorded last, so a retry after a stop opens the same ones.
         if self.months.has(load_id):
             return
+        self._settings.pin()
         months, row = Lookup(self._months_in_reach(deliveries), _MONTH_KEYS), F.struct(*self.table.columns)
         stored = self.table.read(like=months.table.withColumnRenamed("month", "bar_time"), on=["symbol", _month()])
         stored = stored.select(*self._inputs, row.alias("stored"))
@@ -145,11 +148,12 @@ class _WindowedBars(_BarTable):
 class LiveFeatures(_WindowedBars):
     """Every bar's features and oversold alert."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, BAR_VALUES, _doubles(FEATURES), Windows().warm_up)
+    def __init__(self, spark: SparkSession, folder: str, windows: Windows = Windows()):
+        super().__init__(spark, folder, BAR_VALUES, _doubles(FEATURES), windows.warm_up, windows=windows)
+        self.windows = windows
 
     def _derive(self, bars: Series) -> DataFrame:
-        return with_features(bars).rows()
+        return with_features(bars, self.windows).rows()
 
     def read(self) -> DataFrame:
         alert = is_oversold().alias("is_oversold")
@@ -160,20 +164,22 @@ class LiveScores(_WindowedBars):
     """What a saved model says about every complete bar. A bar that becomes incomplete loses its score.
 
     The table keeps its own copy of the model, so a restart after a refit never mixes two models' scores.
+    Features span the windows that the model was fitted with.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str, confidence: float = SIGNAL_CONFIDENCE):
-        super().__init__(spark, folder, BAR_VALUES, _doubles(["z_score_200", *PROBABILITIES]), Windows().warm_up)
         self.confidence = confidence
         own_copy = SignalModel.load(spark, f"{folder}/scored_with")
         self.model = own_copy or SignalModel.load(spark, model_folder)
         if self.model and not own_copy:
             self.model.save(spark, f"{folder}/scored_with")
+        span = self.model.windows.warm_up if self.model else 0
+        super().__init__(spark, folder, BAR_VALUES, _doubles(["z_score_200", *PROBABILITIES]), span)
 
     def _derive(self, bars: Series) -> DataFrame:
         if self.model is None:
             raise FileNotFoundError("No saved model to score bars with.")
-        scored = classifier.score(with_features(bars).rows(), self.model)
+        scored = classifier.score(with_features(bars, self.model.windows).rows(), self.model)
         return scored.withColumns({name: F.when(is_complete(), F.col(name)) for name in PROBABILITIES})
 
     def read(self) -> DataFrame:
@@ -187,7 +193,8 @@ class LiveLabels(_WindowedBars):
 
     def __init__(self, spark: SparkSession, folder: str, barriers: Barriers = Barriers()):
         derived = "label int, horizon_complete boolean, settled_time timestamp_ntz, exit_close double"
-        super().__init__(spark, folder, ["close_price"], derived, barriers.horizon, True, "close_price IS NOT NULL")
+        counts = "close_price IS NOT NULL"
+        super().__init__(spark, folder, ["close_price"], derived, barriers.horizon, True, counts, barriers=barriers)
         self.barriers = barriers
 
     def _derive(self, bars: Series) -> DataFrame:
@@ -206,7 +213,7 @@ class LabelledStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: SignalSettings = SignalSettings()):
-        self.features = LiveFeatures(spark, folder)
+        self.features = LiveFeatures(spark, folder, settings.windows)
         self.labels = LiveLabels(spark, f"{folder}/labels", settings.barriers)
         self.settings = settings
 

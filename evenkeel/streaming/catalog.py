@@ -1,39 +1,50 @@
-"""The live tables by name: the feeds that each follows, and how to open it from a store and an inbox."""
+"""The live tables by name: the feeds that each follows, and how to open it from a store, an inbox and settings."""
 
 from __future__ import annotations
 
+from operator import attrgetter
+
 from pyspark.sql import SparkSession
 
 from evenkeel.operators.weights import held_weights
+from evenkeel.settings import LiveSettings
 from evenkeel.sources.tables import SCHEMAS
 from evenkeel.streaming import bars, ledger, signals
 
 
-def _self_contained(table_type: type):
-    return lambda spark, store, inbox: table_type(spark, store)
+def _self_contained(table_type: type, *taken: str):
+    """For a table that needs nothing from the inbox but its feeds. ``taken`` names the settings that it is given."""
+
+    def open_table(spark: SparkSession, store: str, inbox: str, settings: LiveSettings = LiveSettings()):
+        return table_type(spark, store, *(attrgetter(name)(settings) for name in taken))
+
+    return open_table
 
 
-def _scores(spark: SparkSession, store: str, inbox: str) -> bars.LiveScores:
-    scores = bars.LiveScores(spark, store, model_folder=f"{inbox}/model")
+def _scores(spark: SparkSession, store: str, inbox: str, settings: LiveSettings = LiveSettings()) -> bars.LiveScores:
+    scores = bars.LiveScores(spark, store, f"{inbox}/model", settings.confidence)
     if scores.model is None:
         raise FileNotFoundError(f"No saved model in {inbox}/model.")
     return scores
 
 
-def _equity(spark: SparkSession, store: str, inbox: str) -> ledger.EquityMonitor:
+def _equity(spark: SparkSession, store: str, inbox: str, _: LiveSettings = LiveSettings()) -> ledger.EquityMonitor:
     entries = spark.read.schema(SCHEMAS["strategy_weights"]).parquet(f"{inbox}/strategy_weights")
     return ledger.EquityMonitor(spark, store, held_weights(entries))
 
 
 LIVE_TABLES = {
     "bars": (["price_bars"], _self_contained(bars.CurrentBars)),
-    "features": (["price_bars"], _self_contained(bars.LiveFeatures)),
-    "labels": (["price_bars"], _self_contained(bars.LiveLabels)),
-    "labelled": (["price_bars"], _self_contained(bars.LabelledStore)),
+    "features": (["price_bars"], _self_contained(bars.LiveFeatures, "signal.windows")),
+    "labels": (["price_bars"], _self_contained(bars.LiveLabels, "signal.barriers")),
+    "labelled": (["price_bars"], _self_contained(bars.LabelledStore, "signal")),
     "scores": (["price_bars"], _scores),
-    "precision": (["signal_scores", "price_bars"], _self_contained(signals.LivePrecision)),
+    "precision": (
+        ["signal_scores", "price_bars"],
+        _self_contained(signals.LivePrecision, "confidence", "signal.barriers"),
+    ),
     "days": (["trades"], _self_contained(ledger.DailyLedger)),
     "equity": (["trades"], _equity),
     "sheets": (["sheet_rows"], _self_contained(ledger.SheetLedger)),
-    "reports": (["report_files"], _self_contained(ledger.ReportLedger)),
+    "reports": (["report_files"], _self_contained(ledger.ReportLedger, "decimal_mark")),
 }

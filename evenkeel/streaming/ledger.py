@@ -14,6 +14,7 @@ from evenkeel.runtime import broadcast_if_small, materialize, run_together
 from evenkeel.sources import reports
 from evenkeel.sources.stored_table import Buckets, StoredTable, month_of
 from evenkeel.sources.tables import SCHEMAS
+from evenkeel.streaming.pinned import PinnedSettings
 
 _DAY = "portfolio_id bigint, strategy string, trade_day date"
 # Sheet rows arrive in the order of their ids, so their quarantine is partitioned by ranges of so many bits.
@@ -98,7 +99,8 @@ class EquityMonitor:
 class ReportLedger:
     """The trades of every report's newest export. A re-export withdraws all trades of the file it replaces."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, decimal_mark: str = ","):
+        self.decimal_mark, self._settings = decimal_mark, PinnedSettings(spark, folder, decimal_mark=decimal_mark)
         schema = """
             portfolio_id bigint, layout string, report_name string, file_id bigint, file_name string,
             status string, columns_found string, n_lines int"""
@@ -110,13 +112,15 @@ class ReportLedger:
         # Exports are recorded last, so a retry after a stop still sees which files were replaced.
         if self.exports.has(load_id):
             return
+        self._settings.pin()
         offered = materialize(reports.newest_exports(reports.name_reports(files)))
         accepted = materialize(self.exports.newer(offered, "file_id"))
         files = reports.name_reports(files).join(broadcast_if_small(accepted), "file_id", "left_semi")
         # Every line of a replaced file is withdrawn, so the stored trades need not be read.
         line_no = F.explode(F.sequence(F.lit(0), "n_lines")).alias("line_no")
         withdrawn = self.exports.read(like=accepted).select("file_id", line_no, F.lit(True).alias("withdrawn"))
-        changes = reports.kept_trades(reports.judge_records(files)).unionByName(withdrawn, allowMissingColumns=True)
+        added = reports.kept_trades(reports.judge_records(files, self.decimal_mark))
+        changes = added.unionByName(withdrawn, allowMissingColumns=True)
         self.trades.commit(load_id, changes, delete_where=F.isnotnull("withdrawn"))
         found = [reports.columns_found(), F.size("lines").alias("n_lines")]
         self.exports.commit(load_id, reports.resolve_roles(files).select("*", *found))

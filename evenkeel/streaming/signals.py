@@ -10,10 +10,11 @@ from evenkeel.operators.evaluation import SCORE_KEYS, has_valid_probabilities
 from evenkeel.operators.labels import LOSS, PROFIT, TIMEOUT
 from evenkeel.operators.rows import latest
 from evenkeel.runtime import materialize, run_together
-from evenkeel.settings import SIGNAL_CONFIDENCE
+from evenkeel.settings import SIGNAL_CONFIDENCE, Barriers
 from evenkeel.sources.stored_table import StoredTable, month_of
 from evenkeel.sources.tables import SCHEMAS
 from evenkeel.streaming.bars import LiveLabels
+from evenkeel.streaming.pinned import PinnedSettings
 
 _FIGURES = """
     model_name string, signal_day date, n_signals bigint, n_wins bigint, n_losses bigint,
@@ -23,12 +24,14 @@ _FIGURES = """
 class LivePrecision:
     """Takes both feeds in one stream, so a score may come before or after its bar."""
 
-    def __init__(self, spark: SparkSession, folder: str, confidence: float = SIGNAL_CONFIDENCE):
-        self.labels = LiveLabels(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, confidence: float = SIGNAL_CONFIDENCE, barriers: Barriers = Barriers()
+    ):
+        self.labels = LiveLabels(spark, folder, barriers)
         self.scores = StoredTable(spark, f"{folder}/scores", SCHEMAS["signal_scores"], SCORE_KEYS, month_of("bar_time"))
         keys = ["model_name", "signal_day"]
         self.figures = StoredTable(spark, f"{folder}/figures", _FIGURES, keys, F.year("signal_day"))
-        self.confidence = confidence
+        self.confidence, self._settings = confidence, PinnedSettings(spark, folder, confidence=confidence)
 
     def apply(self, load_id: str, rows: DataFrame) -> None:
         def store_labels() -> None:
@@ -40,6 +43,7 @@ class LivePrecision:
 
         if self.figures.has(load_id):
             return
+        self._settings.pin()
         run_together(rows.sparkSession, [store_labels, store_scores])
         self.figures.commit(load_id, self._changed_figures(load_id), delete_where=F.col("n_signals") == 0)
 

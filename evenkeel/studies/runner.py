@@ -166,17 +166,26 @@ class Outcome:
     path: str | None = None
 
 
-def load_jobs(modes: Sequence[str], settings_file: str | None, input_dir: str, output_dir: str) -> list[Job]:
-    """Check the modes and their settings, without touching any data. No file means the packaged one."""
-    _refuse_unknown("mode", modes, STUDIES)
+def _sections(settings_file: str | None) -> dict:
     source = Path(settings_file) if settings_file else resources.files(__package__) / "studies.toml"
     try:
         sections = tomllib.loads(source.read_text(encoding="utf-8"))
     except (OSError, tomllib.TOMLDecodeError) as error:
         raise SettingsError(f"Cannot read the settings in {source}: {error}") from error
     _refuse_unknown("section", sections, STUDIES)
+    return sections
+
+
+def load_signal_settings(settings_file: str | None) -> SignalSettings:
+    """The settings of the signal mode without its paths, for live tables that are to agree with that study."""
+    section, paths = _sections(settings_file).get("signal", {}), ("input", "format", "output")
+    return _build(SignalSettings, {name: value for name, value in section.items() if name not in paths})
 
-    jobs = []
+
+def load_jobs(modes: Sequence[str], settings_file: str | None, input_dir: str, output_dir: str) -> list[Job]:
+    """Check the modes and their settings, without touching any data. No file means the packaged one."""
+    _refuse_unknown("mode", modes, STUDIES)
+    sections, jobs = _sections(settings_file), []
     for mode in dict.fromkeys(modes):
         study, section = STUDIES[mode], dict(sections.get(mode, {}))
         if "input" not in section:
