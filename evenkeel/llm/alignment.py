@@ -8,6 +8,7 @@ link a pair of ids tells which B token stands best for each A token.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate
 from pathlib import Path
@@ -15,7 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -23,7 +24,7 @@ from evenkeel.llm.documents import whole_text
 from evenkeel.llm.encoding import Encoder
 from evenkeel.llm.tasks import Batches, map_batches
 from evenkeel.llm.texts import as_bytes, count_features, cut_bytes, laid_out, offsets_of, text_slices
-from evenkeel.llm.token_windows import ID_BITS, Tokens, Vocabulary, WindowMemo
+from evenkeel.llm.token_windows import CLOSES_A, CLOSES_B, ID_BITS, Alignments, Tokens, Vocabulary, WindowMemo
 from evenkeel.runtime import BROADCAST_BYTES, lookup_join, materialize, set_aside
 
 # The column ``links`` is a sequence of these records: a pair of ids, and how many links of the text join them.
@@ -31,6 +32,7 @@ LINK = np.dtype([("a_id", "<i4"), ("b_id", "<i4"), ("n_links", "<i4")])
 MAX_BROADCAST_PAIRS = BROADCAST_BYTES // 17
 
 _ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, links binary"
+_PLACED = "a_ids array<int>, b_ids array<int>, links array<struct<a int, b int>>"
 # Aligning takes some hundred bytes of working arrays for each byte of text.
 _SLICE_BYTES = 1 << 18
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
@@ -63,12 +65,24 @@ class _Tokenizers:
         return a.only(is_exact), b.only(is_exact)
 
 
-def _align_texts(a_definition: str, b_model: bytes, batches: Batches) -> Batches:
+def _aligned_slices(
+    a_definition: str, b_model: bytes, batches: Batches
+) -> Iterator[tuple[pa.RecordBatch, Tokens, Tokens, Alignments]]:
     tokenizers, memo = None, WindowMemo()
     for batch in text_slices(batches, _SLICE_BYTES):
         tokenizers = tokenizers or _Tokenizers(a_definition, b_model)
         a, b = tokenizers.encode(batch["text"])
-        found = memo.align(a, b)
+        yield batch, a, b, memo.align(a, b)
+
+
+def _map_texts(docs: DataFrame, a_file: str, b_file: str, work: Callable[..., Batches], columns: str) -> DataFrame:
+    texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
+    work = partial(work, Path(a_file).read_text(encoding="utf-8"), Path(b_file).read_bytes())
+    return map_batches(texts, work, f"{texts.drop('text').schema.toDDL()}, {columns}")
+
+
+def _align_texts(a_definition: str, b_model: bytes, batches: Batches) -> Batches:
+    for batch, a, b, found in _aligned_slices(a_definition, b_model, batches):
         owners = np.repeat(np.arange(len(batch)), found.n_links)
         owners, pairs, n_links = count_features(iter([(owners, found.pairs)]), 2 * ID_BITS)
         links = np.rec.fromarrays([*np.divmod(pairs, 1 << ID_BITS), n_links], dtype=LINK)
@@ -97,9 +111,36 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     with invalid UTF-8 or U+2581. A text of any length is tokenised whole. Rows are answered one by one and are not
     moved, so ids may be null or repeated; no other column is read, and no rows give no rows.
     """
-    texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
-    align = partial(_align_texts, Path(a_file).read_text(encoding="utf-8"), Path(b_file).read_bytes())
-    return map_batches(texts, align, f"{texts.drop('text').schema.toDDL()}, {_ALIGNED}")
+    return _map_texts(docs, a_file, b_file, _align_texts, _ALIGNED)
+
+
+def _place_links(a_definition: str, b_model: bytes, batches: Batches) -> Batches:
+    for batch, a, b, found in _aligned_slices(a_definition, b_model, batches):
+        positions = [found.positions(side).astype(np.int32) for side in (CLOSES_A, CLOSES_B)]
+        links = pa.ListArray.from_arrays(offsets_of(found.n_links), pa.StructArray.from_arrays(positions, ["a", "b"]))
+        a_ids, b_ids = (pa.ListArray.from_arrays(side.offsets, side.ids) for side in (a, b))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "a_ids": a_ids, "b_ids": b_ids, "links": links})
+
+
+def linked_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
+    """For each row: ``doc_id``, its ``a_ids`` and ``b_ids``, and all its ``links`` in the order of the text.
+
+    A link holds the positions ``a`` and ``b`` of its two tokens, counted from 0. All rules are those of
+    ``align_tokens``; a text without tokens has three empty arrays.
+    """
+    return _map_texts(docs, a_file, b_file, _place_links, _PLACED)
+
+
+def carry_over(values: str | Column, to: str = "b") -> Column:
+    """Turn an array with a value for each token of one side into one for each token of the side ``to``.
+
+    For rows of ``linked_tokens``. A token takes the value, such as a tag or a loss mask, of the other side's token
+    that holds its first byte, or null if ``values`` end before that.
+    """
+    if to not in ("a", "b"):
+        raise ValueError(f"The sides are a and b, not {to!r}.")
+    firsts = F.filter("links", lambda link, at: ~link[to].eqNullSafe(F.get("links", at - 1)[to]))
+    return F.transform(firsts, lambda link: F.get(values, link["a" if to == "b" else "b"]))
 
 
 def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

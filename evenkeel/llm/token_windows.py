@@ -21,6 +21,8 @@ from evenkeel.llm.texts import cut_bytes, laid_out, offsets_of
 MEMO_WINDOWS, MEMO_BYTES = 200_000, 24 << 20
 # A pair of ids is one number, with the second id in these low bits.
 ID_BITS = 22
+# Bits that tell of a link whether it is the last of its A token, and of its B token.
+CLOSES_A, CLOSES_B = 1, 2
 
 _ID_BYTES = 4
 _NO_ID = pa.scalar(b"\xff" * _ID_BYTES, pa.large_binary())
@@ -84,7 +86,7 @@ def _anchors(a: Tokens, b: Tokens) -> list[np.ndarray]:
 
 
 def _align(a: Tokens, b: Tokens) -> pa.RecordBatch:
-    """Each window's ``pairs`` of linked ids, its ``n_groups`` and the notation of those ``groups``."""
+    """Each window's ``pairs`` of linked ids with what each ``closes``, its ``n_groups`` and those ``groups``."""
     a_bytes, b_bytes = a.byte_offsets(), b.byte_offsets()
     ends_a, ends_b = np.zeros((2, a_bytes[-1] + 1), bool)
     ends_a[a_bytes[1:]] = ends_b[b_bytes[1:]] = True
@@ -102,6 +104,7 @@ def _align(a: Tokens, b: Tokens) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "pairs": cut_bytes(pairs.view(np.uint8), pairs.itemsize * first_links),
+            "closes": cut_bytes((CLOSES_A * closes_a + CLOSES_B * closes_b).astype(np.uint8), first_links),
             "n_groups": np.diff(group[first_links]),
             "groups": cut_bytes(text, token_offsets[a.offsets + b.offsets]),
         }
@@ -110,12 +113,21 @@ def _align(a: Tokens, b: Tokens) -> pa.RecordBatch:
 
 @dataclass(frozen=True)
 class Alignments:
-    """Of several texts: ``groups`` in notation, ``n_groups``, ``n_links``, and all links' ``pairs`` end to end."""
+    """Of several texts: ``groups`` in notation, ``n_groups`` and ``n_links``, and the links of all end to end.
+
+    A link has its ids in ``pairs``, and in ``closes`` the tokens that end with it.
+    """
 
     groups: pa.Array
     n_groups: np.ndarray
     n_links: np.ndarray
     pairs: np.ndarray
+    closes: np.ndarray
+
+    def positions(self, side: int) -> np.ndarray:
+        """For ``CLOSES_A`` or ``CLOSES_B``, where in its text each link's token of that side stands."""
+        passed = offsets_of(self.closes & side > 0)
+        return passed[:-1] - np.repeat(passed[offsets_of(self.n_links)[:-1]], self.n_links)
 
 
 class WindowMemo:
@@ -153,4 +165,5 @@ class WindowMemo:
             n_groups=np.diff(offsets_of(windows["n_groups"].to_numpy())[firsts]),
             n_links=np.diff(pair_offsets[firsts]) // pairs.itemsize,
             pairs=pairs,
+            closes=laid_out(windows["closes"])[0],
         )

@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from evenkeel.llm import alignment, queries, token_windows
-from evenkeel.llm.alignment import align_tokens, link_rows, pair_counts, with_link_support
+from evenkeel.llm.alignment import align_tokens, carry_over, link_rows, linked_tokens, pair_counts, with_link_support
 from evenkeel.llm.token_windows import Tokens, Vocabulary, WindowMemo
 from evenkeel.runtime import set_aside
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
@@ -115,6 +115,29 @@ def test_links_unpack_to_rows_and_unknown_pairs_count_nothing(odd_corpus):
     assert [(row.doc_id, row.n_best, row.count_sum) for row in supported.collect()] == [(None, 2, 2)]
 
 
+def test_positions_of_links_and_carried_values_follow_the_bytes(spark, odd_corpus):
+    rows, expected = odd_corpus[0], []
+    for doc_id, text in rows:
+        a_ids, b_ids, *_ = plain_alignment(text)
+        sides = zip(tokenizers()[2:], (a_ids, b_ids))
+        by_byte = list(zip(*([at for at, no in enumerate(ids) for _ in spelling[no]] for spelling, ids in sides)))
+        first_b, first_a = dict(reversed(by_byte)), {b: a for a, b in reversed(by_byte)}
+        links = [{"a": a, "b": b} for a, b in dict.fromkeys(by_byte)]
+        on_a, on_b = [b_ids[first_b[a]] for a in sorted(first_b)], [a_ids[first_a[b]] for b in sorted(first_a)]
+        expected.append({"doc_id": doc_id, "a_ids": a_ids, "b_ids": b_ids, "links": links, "on_a": on_a, "on_b": on_b})
+    linked = linked_tokens(table(spark, rows), *tokenizer_files())
+    assert_same(linked.withColumns({"on_a": carry_over("b_ids", to="a"), "on_b": carry_over("a_ids")}), expected)
+
+
+def test_missing_values_are_carried_as_null_and_tables_without_tokens_pass(spark):
+    linked = linked_tokens(table(spark, [(1, "the 1234")]), *tokenizer_files())
+    assert linked.select(carry_over(F.lit(["word"]))).first()[0] == ["word", *[None] * 5]
+    assert linked_tokens(table(spark, [(1, None)]), *tokenizer_files()).collect() == [(1, [], [], [])]
+    assert linked_tokens(table(spark, []), *tokenizer_files()).collect() == []
+    with pytest.raises(ValueError, match="sides"):
+        carry_over("tags", to="c")
+
+
 def test_invalid_bytes_and_no_rows(spark):
     # These bytes are corrupted for the test.
     broken = documents(spark, ["x"]).withColumn("text", F.lit(b"caf\xe9 au lait").cast("string"))
