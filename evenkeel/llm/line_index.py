@@ -27,6 +27,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 _HASH = ["high", "low"]
 _RUN_SCHEMA = "high bigint, low bigint, owner bigint"
+_CLEANED_SCHEMA = "doc_id bigint, text string, n_lines bigint, dropped array<int>, load_id string"
 _NAME = re.compile(r"\w[\w.-]*")
 _RUN_TAG = re.compile(r"level(\d+)-buckets(\d+)-(.+)")
 # A row is known by its id as the ``owner`` of lines, and by a hash of its text in case several share that id.
@@ -116,6 +117,16 @@ class LineIndex:
             live = [*(other for other in live if other.level != run.level - 1), run]
         return live
 
+    def obsolete_paths(self) -> list[str]:
+        """The hashes of runs that were merged into others, which a retention job may remove between batches.
+
+        A batch can be added again only while it has its own runs, so those of the newest batch are not listed.
+        """
+        history, live = self._history(), self.runs()
+        batches = {run: run.name.rpartition(".")[0] for run in history if run.level == 0}
+        newest = next(reversed(batches.values()), None)
+        return [run.path for run in history if run not in live and batches.get(run) != newest]
+
     def add(self, docs: DataFrame, name: str, n_batches: int = 1) -> DataFrame:
         """For each row: ``doc_id``, its ``text`` without repeats, its ``n_lines`` before, and the ``dropped`` ones.
 
@@ -192,6 +203,30 @@ class LineIndex:
         return self._versions.storage.qualified(run.path)
 
 
+class CleanedCorpus:
+    """A live table of arriving documents without their repeated lines, for ``streaming.feeds.follow``.
+
+    A load enters the index first, and its rows count once they are written in full. After a stop between the two,
+    the load finds its own runs in the index, and so does not lose its lines to itself.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, min_chars: int = MIN_CHARS):
+        self.index = LineIndex(spark, f"{folder}/index", min_chars)
+        self._spark, self._loads = spark, Versions(spark, f"{folder}/loads")
+
+    def apply(self, load_id: str, docs: DataFrame) -> None:
+        """Take in one load under the rules of ``LineIndex.add``. Under the same id it has no further effect."""
+        if self._loads.newest(load_id) is None:
+            cleaned = self.index.add(docs, load_id).withColumn("doc_id", F.col("doc_id").cast("long"))
+            with self._loads.writing(load_id) as load:
+                cleaned.withColumn("load_id", F.lit(load_id)).write.parquet(f"{load.path}/rows")
+
+    def read(self) -> DataFrame:
+        """The rows of all complete loads, each with its ``load_id``."""
+        folders = [f"{load.path}/rows" for load in self._loads.finished()]
+        return self._spark.read.schema(_CLEANED_SCHEMA).parquet(*folders)
+
+
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, n_batches: int = 4) -> DataFrame:
     """``LineIndex.add`` for a whole corpus, with a new index in the shared folder."""
     index = LineIndex(docs.sparkSession, scratch_folder(docs.sparkSession, "line-index"), min_chars)

@@ -4,8 +4,10 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from evenkeel.llm.line_index import LineIndex, dedup_lines
+from evenkeel.llm.line_index import CleanedCorpus, LineIndex, dedup_lines
+from evenkeel.streaming.feeds import follow
 from tests.llm.corpus import ODD_TEXTS, prose, table
 
 LINES = [
@@ -65,6 +67,8 @@ def test_later_batches_lose_to_earlier_ones_while_levels_merge(spark, tmp_path):
     files = [pq.read_table(file) for run in index.runs() for file in tmp_path.joinpath(run.path).glob("*.parquet")]
     assert sum(map(len, files)) == len(owners)
     assert all(file == file.sort_by([("high", "ascending"), ("low", "ascending")]) for file in files)
+    written = {str(path) for path in tmp_path.glob("*/v*/hashes")}
+    assert set(index.obsolete_paths()) == written - {run.path for run in index.runs()}
     assert listed(index.add(table(spark, corpus(1, range(80, 83))), "day-1")) == results[1]
     assert [run.level for run in index.runs()] == levels[-1]
     assert not spark.catalog.listTables(pattern="line_run*")
@@ -83,11 +87,36 @@ def test_a_stopped_job_carries_on_and_runs_are_never_shuffled(spark, tmp_path, m
         broken.setattr(LineIndex, "_write", fail_at_the_last)
         LineIndex(spark, tmp_path).add(table(spark, rows), "all", n_batches=4)
     assert listed(LineIndex(spark, tmp_path).add(table(spark, rows, 5), "all", n_batches=4)) == plain(rows)
+    assert LineIndex(spark, tmp_path).obsolete_paths() == []
     (plan,) = plans
     assert (plan.count("SortMergeJoin"), plan.count("Bucketed: true")) == (2, 2)
     assert plan.rindex("Exchange") < plan.index("Bucketed: true")
 
 
+def test_a_stream_that_stops_between_index_and_output_loses_no_line(spark, tmp_path, monkeypatch):
+    def catch_up():
+        stream = spark.readStream.schema("doc_id long, text string").parquet(f"{tmp_path}/inbox")
+        follow(stream, CleanedCorpus(spark, f"{tmp_path}/store"), f"{tmp_path}/checkpoint").awaitTermination()
+
+    def add_and_stop(index, docs, name, add=LineIndex.add):
+        add(index, docs, name)
+        raise ConnectionError("made up for the test")
+
+    loads, owners = [corpus(0, range(20, 30)), corpus(1, [*range(10), None])], {}
+    assert CleanedCorpus(spark, f"{tmp_path}/store").read().collect() == []
+    table(spark, loads[0]).select("doc_id", "text").write.parquet(f"{tmp_path}/inbox")
+    catch_up()
+    table(spark, loads[1]).select("doc_id", "text").write.mode("append").parquet(f"{tmp_path}/inbox")
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="made up"):
+        broken.setattr(LineIndex, "add", add_and_stop)
+        catch_up()
+    catch_up()
+    cleaned = CleanedCorpus(spark, f"{tmp_path}/store")
+    cleaned.apply("batch-1", table(spark, loads[1]))
+    for no, rows in enumerate(loads):
+        assert listed(cleaned.read().where(f"load_id = 'batch-{no}'").drop("load_id")) == plain(rows, owners, no)
+
+
 def test_a_second_attempt_keeps_the_batches_of_the_first(spark, tmp_path):
     rows, index = corpus(0, range(20)), LineIndex(spark, tmp_path)
     index.add(table(spark, rows), "all", n_batches=2)
