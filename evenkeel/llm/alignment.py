@@ -57,7 +57,7 @@ class _Tokenizers:
         texts = as_bytes(texts)
         spaced = pc.binary_join_element_wise(pa.scalar(b"", texts.type), texts, pa.scalar(b" ", texts.type))
         a = Tokens(self._a_vocabulary, *self._a.encode(spaced))
-        pieces = [np.array(self._b.encode(text.decode(errors="replace")), np.int32) for text in texts.to_pylist()]
+        pieces = [self._b.encode(text.decode(errors="replace"), return_type="numpy") for text in texts.to_pylist()]
         b = Tokens(self._b_vocabulary, np.concatenate(pieces), offsets_of(list(map(len, pieces))))
         is_exact = pc.binary_length(texts).to_numpy() > 0
         for side in a, b:

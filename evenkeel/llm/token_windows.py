@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from evenkeel.llm.texts import cut_bytes, laid_out, offsets_of
+from evenkeel.llm.texts import GOLDEN, cut_bytes, laid_out, mix, offsets_of
 
-# The memo starts afresh when it has so many windows or their alignments so many bytes.
-MEMO_WINDOWS, MEMO_BYTES = 200_000, 24 << 20
+# The memo starts afresh when it has so many windows or they and their alignments so many bytes.
+MEMO_WINDOWS, MEMO_BYTES = 200_000, 32 << 20
+MEMO_SLOT_BITS = 20
 # A pair of ids is one number, with the second id in these low bits.
 ID_BITS = 22
 # Bits that tell of a link whether it is the last of its A token, and of its B token.
@@ -36,6 +36,7 @@ class Vocabulary:
             raise ValueError(f"A vocabulary may have {1 << ID_BITS} ids, not {len(spellings)}.")
         self.spellings = pa.array(spellings, pa.large_binary())
         self.lengths = np.array([len(spelling) for spelling in spellings], np.int32)
+        self.hashes = mix(np.arange(len(spellings), dtype=np.uint64) + GOLDEN).astype(np.int32)
         self.is_space_marked = np.array([spelling.startswith(b" ") for spelling in spellings])
         notations = [f"{token_id}{sign}" for token_id in range(len(spellings)) for sign in (",", closing)]
         self.notations = pa.array(notations, pa.large_binary())
@@ -131,28 +132,38 @@ class Alignments:
 
 
 class WindowMemo:
-    """Aligns texts from the alignments of their windows, and works out only those that it has not seen."""
+    """Aligns texts from the alignments of their windows, and works out only those that it has not seen.
+
+    A hash of a window's ids leads to a slot, and the slot to a known window. That one counts only if all its ids are
+    the same, so two windows that share a slot cost time and nothing else.
+    """
 
     def __init__(self):
         self.n_aligned = 0
-        self._numbers: dict[bytes, int] = {}
-        self._known: list[pa.RecordBatch] = []
+        self._forget()
+
+    def _forget(self) -> None:
+        self._slots, self._known = np.zeros(1 << MEMO_SLOT_BITS, np.int32), []
 
     def _look_up(self, a: Tokens, b: Tokens, a_cuts: np.ndarray, b_cuts: np.ndarray) -> pa.RecordBatch:
-        if len(self._numbers) > MEMO_WINDOWS or sum(known.nbytes for known in self._known) > MEMO_BYTES:
-            self._numbers, self._known = {}, []
+        if any(len(known) > MEMO_WINDOWS or known.nbytes > MEMO_BYTES for known in self._known):
+            self._forget()
         a_windows, b_windows = a.packed(a_cuts), b.packed(b_cuts)
-        coded = pc.binary_join_element_wise(a_windows, b_windows, _NO_ID).dictionary_encode()
-        keys, key_of = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
-        numbers = np.array([self._numbers.get(key, -1) for key in keys], np.int64)
-
-        new, examples = np.flatnonzero(numbers < 0), np.empty(len(keys), np.int64)
-        examples[key_of] = np.arange(len(key_of))
-        numbers[new] = len(self._numbers) + np.arange(len(new))
-        self._numbers.update(zip(keys[new], count(len(self._numbers))))
-        aligned = _align(a.unpacked(a_windows.take(examples[new])), b.unpacked(b_windows.take(examples[new])))
-        self._known, self.n_aligned = [pa.concat_batches([*self._known, aligned])], self.n_aligned + len(new)
-        return self._known[0].take(numbers[key_of])
+        keys = pc.binary_join_element_wise(a_windows, b_windows, _NO_ID)
+        hashes = np.diff(offsets_of(a.vocabulary.hashes.take(a.ids)).take(a_cuts))
+        slots = hashes & ((1 << MEMO_SLOT_BITS) - 1)
+        numbers, new, n_known = self._slots.take(slots), np.arange(len(keys)), sum(map(len, self._known))
+        if n_known:
+            new = pc.indices_nonzero(pc.not_equal(self._known[0]["key"].take(numbers), keys)).to_numpy()
+
+        coded = keys.take(new).dictionary_encode()
+        key_of, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+        examples[key_of] = new
+        numbers[new] = self._slots[slots[new]] = n_known + key_of
+        aligned = _align(a.unpacked(a_windows.take(examples)), b.unpacked(b_windows.take(examples)))
+        self._known = [pa.concat_batches([*self._known, aligned.append_column("key", coded.dictionary)])]
+        self.n_aligned += len(examples)
+        return self._known[0].drop_columns("key").take(numbers)
 
     def align(self, a: Tokens, b: Tokens) -> Alignments:
         """Both sides must spell the same bytes for each text."""

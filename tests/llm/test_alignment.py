@@ -159,6 +159,15 @@ def test_a_window_is_aligned_once_and_only_shared_ends_anchor(monkeypatch, memo_
     assert memo.n_aligned == n_aligned
 
 
+def test_windows_that_share_a_slot_are_told_apart_by_their_ids(monkeypatch):
+    monkeypatch.setattr(token_windows, "MEMO_SLOT_BITS", 0)
+    a = Tokens(Vocabulary([b" ab", b" c"], "|"), np.array([0, 0, 1]), np.array([0, 3]))
+    b = Tokens(Vocabulary([b" a", b"b", b" ab", b" c"], ";"), np.array([0, 1, 2, 3]), np.array([0, 4]))
+    memo = WindowMemo()
+    for _ in range(3):
+        assert memo.align(a, b).groups.to_pylist() == [b"0|0,1;0|2;1|3"]
+
+
 def test_query_on_real_documents(spark, sample_dir):
     expected = plain_rows([(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")])
     for row in expected:
