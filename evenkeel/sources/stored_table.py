@@ -78,6 +78,10 @@ class StoredTable:
         """Ids of the loads in the table, in the order they were applied."""
         return [version.tag.removeprefix(_LOAD) for version in self._versions.finished() if version.tag != _SNAPSHOT]
 
+    def is_new(self) -> bool:
+        """Whether no load has been applied yet."""
+        return self._versions.newest() is None
+
     def has(self, load_id: str) -> bool:
         return self._versions.newest(_LOAD + load_id) is not None
 

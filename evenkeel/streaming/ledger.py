@@ -70,16 +70,21 @@ class SheetLedger:
 
 
 class EquityMonitor:
-    """Each portfolio's equity, drawdown and linearity under fixed ``weights``."""
+    """Each portfolio's equity, drawdown and linearity under fixed ``weights``.
+
+    If the table is opened with other weights than before, its next load also redoes the portfolios that they affect.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, weights: DataFrame):
         schema = """
             portfolio_id bigint, last_day date, equity double, n_trades bigint,
-            current_drawdown double, max_drawdown double, linearity_r2 double"""
+            current_drawdown double, max_drawdown double, linearity_r2 double, weights_hash bigint"""
         # A curve is redone from all its days, so they are kept together by portfolio and not by month.
         self.days = DailyLedger(spark, folder, Buckets("portfolio_id"))
         self.status = StoredTable(spark, f"{folder}/status", schema, ["portfolio_id"], Buckets("portfolio_id"))
-        self.weights = weights
+        self.weights, self._has_own_weights = weights, self.status.is_new()
+        weights_hash = F.bit_xor(F.xxhash64("strategy", "weight")).alias("weights_hash")
+        self._hashes = weights.groupBy("portfolio_id").agg(weights_hash)
 
     def apply(self, load_id: str, trades: DataFrame) -> None:
         """Store the trades' days, then redo the curves of only the portfolios that they touch."""
@@ -87,13 +92,22 @@ class EquityMonitor:
         if self.status.has(load_id):
             return
         touched = self.days.table.changed_by(load_id).select("portfolio_id").distinct()
+        if not self._has_own_weights:
+            touched = materialize(touched.union(self._reweighted()).distinct())
         results = DailyResults.unbroken(self.days.table.read(like=touched, on=["portfolio_id"]))
         standings = equity.standings(equity.equity_curves(results, self.weights))
         counts = results.days.groupBy("portfolio_id").agg(F.sum("n_trades").alias("n_trades"))
-        self.status.commit(load_id, standings.join(counts, "portfolio_id"))
+        self.status.commit(load_id, standings.join(counts, "portfolio_id").join(self._hashes, "portfolio_id", "left"))
+        self._has_own_weights = True
+
+    def _reweighted(self) -> DataFrame:
+        """The portfolios whose weights are not those behind their stored figures."""
+        stored = self.status.read().selectExpr("portfolio_id", "weights_hash AS stored_hash")
+        both = stored.join(self._hashes, "portfolio_id", "full")
+        return both.where("NOT stored_hash <=> weights_hash").select("portfolio_id")
 
     def read(self) -> DataFrame:
-        return self.status.read()
+        return self.status.read().drop("weights_hash")
 
 
 class ReportLedger:

@@ -17,7 +17,7 @@ from evenkeel.runtime import materialize
 from evenkeel.settings import Barriers, Boosting, LiveSettings, SignalSettings, Windows
 from evenkeel.sources.tables import SCHEMAS, read_table
 from evenkeel.sources.versions import Versions
-from evenkeel.streaming import bars
+from evenkeel.streaming import bars, ledger
 from evenkeel.streaming.catalog import LIVE_TABLES
 from evenkeel.streaming.pinned import PinnedSettings
 from evenkeel.studies.runner import load_signal_settings
@@ -98,6 +98,26 @@ def test_followed_reports_take_each_file_under_its_own_decimal_mark(spark, tmp_p
     assert sorted(row.pnl for row in trades.collect()) == [Decimal("7.25"), Decimal("12.5")]
 
 
+def test_new_weights_redo_the_portfolios_they_affect_and_no_other(spark, tmp_path):
+    def monitor(folder, weights):
+        rows = [(portfolio_id, "a", weight) for portfolio_id, weight in weights.items()]
+        held = small_table(spark, rows, "portfolio_id bigint, strategy string, weight double")
+        return ledger.EquityMonitor(spark, tmp_path / folder, held)
+
+    def trades(day, portfolios):
+        time = datetime(2024, 1, day)
+        return small_table(spark, [(no, "a", time, 10, None, None, time) for no in portfolios], SCHEMAS["trades"])
+
+    first, second, later = trades(1, range(1, 6)), trades(2, [1]), {1: 1.0, 2: 3.0, 4: 2.0, 5: 1.0, 6: 1.0}
+    monitor("loads", {1: 1.0, 2: 1.0, 3: 1.0, 5: 1.0}).apply("first", first)
+    table, at_once = monitor("loads", later), monitor("at-once", later)
+    table.apply("second", second)
+    at_once.apply("all", first.union(second))
+    assert_same(table.read(), at_once.read())
+    assert dict(table.read().select("portfolio_id", "equity").collect()) == {1: 20, 2: 30, 3: 0, 4: 20, 5: 10}
+    assert {row.portfolio_id for row in table.status.changed_by("second").collect()} == {1, 2, 3, 4}
+
+
 def test_settings_are_free_until_pinned_and_a_half_written_record_does_not_count(spark, tmp_path):
     folder = f"{tmp_path}/store"
     (tmp_path / "store/settings/v000001-confidence").mkdir(parents=True)
