@@ -28,23 +28,41 @@ def undominated(costs: np.ndarray) -> np.ndarray:
     return np.concatenate(kept)
 
 
-def front_numbers(ranks: np.ndarray) -> np.ndarray:
-    """The front of each point, counted from 0.
+def front_numbers(rising: np.ndarray, is_repeat: np.ndarray, enough: int) -> np.ndarray:
+    """The front of each point of several sets, counted from 0. Fronts behind ``enough`` points may share a number.
 
-    The points are distinct and sorted, and ``ranks`` has a row per cost in which ties keep that order.
+    Each set is sorted, and ``rising`` lists its points by every cost as ``[cost, set, point]``, with ties in that
+    order. Repeats of an earlier point beat nothing, and get the size of a set for a number.
     """
-    if len(ranks) == 2:
-        lowest, numbers = [ranks.shape[1]] * ranks.shape[1], []
-        for rank in ranks[1].tolist():
-            number = bisect_left(lowest, rank)
-            lowest[number] = rank
-            numbers.append(number)
-        return np.array(numbers, ranks.dtype)
-    beats = (ranks[:, :, None] < ranks[:, None]).all(axis=0)
-    numbers, is_behind = np.zeros_like(ranks[0]), beats.any(axis=0)
-    while is_behind.any():
-        numbers += is_behind
-        is_behind = beats[is_behind].any(axis=0)
+    n_costs, n_sets, n_points = rising.shape
+    numbers = np.zeros(is_repeat.shape, np.min_scalar_type(n_points))
+    numbers[is_repeat] = n_points
+    if n_costs == 2:
+        for own_numbers, points, repeats in zip(numbers, rising[1], is_repeat):
+            points = points[~repeats[points]]
+            earliest, found = [n_points] * len(points), []
+            for point in points.tolist():
+                number = bisect_left(earliest, point)
+                earliest[number] = point
+                found.append(number)
+            own_numbers[points] = found
+        return numbers
+
+    # Every point is a bit in a row of words, and is beaten by those that come before it by every cost.
+    points, starts = np.arange(n_points), np.arange(n_sets)[:, None] * n_points
+    bits = np.zeros((n_points, (n_points + 63) // 64), np.int64)
+    bits[points, points >> 6] = 1 << (points & 63)
+    beaten_by, ranks = np.bitwise_or.accumulate(bits) ^ bits, np.empty(is_repeat.shape, np.intp)
+    for by_one_cost in rising[1:]:
+        ranks.ravel()[by_one_cost + starts] = points + starts
+        so_far = np.bitwise_or.accumulate(bits.take(by_one_cost, axis=0), axis=1)
+        beaten_by = beaten_by & so_far.reshape(-1, bits.shape[1]).take(ranks, axis=0)
+    beaten_by, is_behind = np.ascontiguousarray(beaten_by.mT), ~is_repeat
+    may_share = np.maximum(np.count_nonzero(is_behind, axis=1) - enough, 0)
+    while len(sets := np.flatnonzero(np.count_nonzero(is_behind, axis=1) > may_share)):
+        rivals = (is_behind[sets] @ bits)[..., None]
+        is_behind[sets] &= np.bitwise_or.reduce(beaten_by[sets] & rivals, axis=1) != 0
+        numbers[sets] += is_behind[sets]
     return numbers
 
 
