@@ -26,9 +26,9 @@ FEATURES = ("log_ret", "z_score_200", "z_score_9", "ma_spread", "volatility_20",
 OVERSOLD_Z = -1.5
 
 
-def current_bars(deliveries: DataFrame) -> DataFrame:
+def current_bars(deliveries: DataFrame, version: str | Column = "bar_id") -> DataFrame:
     """The delivery that counts for each symbol and time, with non-finite numbers as null."""
-    bars = latest(deliveries.where(F.col("bar_time").isNotNull()), BAR_KEYS, "bar_id")
+    bars = latest(deliveries.where(F.col("bar_time").isNotNull()), BAR_KEYS, version)
     return bars.withColumns({name: finite(F.col(name)) for name in BAR_VALUES if name in deliveries.columns})
 
 

@@ -90,21 +90,16 @@ class StoredTable:
 
         ``like`` is read twice, so materialize it first if it is costly.
         """
-        state = self._state()
-        contents = state.contents
-        if like is not None and contents:
-            sizes = dict(like.groupBy(self._part(state).alias("part")).count().collect())
-            contents = {name: contents[name] for name in (f"part={part}" for part in sizes) if name in contents}
-        rows = self._scan(self._folders(contents))
-        if like is not None and contents:
-            is_large = state.n_buckets > KEY_BUCKETS or state.n_bytes > PAGED_BYTES * len(state.contents)
-            if is_large and self.keys[0] in (name for name in on or self.keys if isinstance(name, str)):
-                rows = rows.where(self._may_match(like))
-            match = F.struct(*(on or self.keys))
-            wanted = like.select(match.alias("_wanted"))
-            wanted = F.broadcast(wanted) if sum(sizes.values()) <= broadcast_rows(self.spark) else wanted
-            rows = rows.join(wanted, match == F.col("_wanted"), "left_semi")
-        return self._merged(rows, contents)
+        return self._merged(*self._opened(like, on, is_exact=True))
+
+    def history(self, like: DataFrame | None = None, on: Sequence[str | Column] = ()) -> DataFrame:
+        """All stored versions of the rows that ``read`` gives, for a table without deletes. Nothing is shuffled.
+
+        This suits a caller that groups the rows anyway: of each key, the highest ``load_no`` is current. If ``like`` is
+        too large to broadcast, the other rows of the partitions that it opens come along.
+        """
+        rows, _ = self._opened(like, on, is_exact=False)
+        return rows.select(*self.columns, F.col("_version").alias("load_no"))
 
     def changed_by(self, load_id: str) -> DataFrame:
         """The rows that one load inserted, updated or deleted, with a ``load_no`` that is higher for later loads."""
@@ -135,6 +130,26 @@ class StoredTable:
         folders = (f"{rows}/{name}" for rows in written for name in names(rows) if name.startswith("part="))
         return [folder for folder in folders if folder not in live]
 
+    def _opened(self, like: DataFrame | None, on: Sequence[str | Column], is_exact: bool) -> tuple[DataFrame, dict]:
+        """The stored rows that ``like`` asks for, and the contents of their partitions."""
+        state = self._state()
+        if like is None or not state.contents:
+            return self._scan(self._folders(state.contents)), state.contents
+        sizes = dict(like.groupBy(self._part(state).alias("part")).count().collect())
+        contents = {name: state.contents[name] for part in sizes if (name := f"part={part}") in state.contents}
+        rows = self._scan(self._folders(contents))
+        if not contents:
+            return rows, contents
+        is_large = state.n_buckets > KEY_BUCKETS or state.n_bytes > PAGED_BYTES * len(state.contents)
+        if is_large and self.keys[0] in (name for name in on or self.keys if isinstance(name, str)):
+            rows = rows.where(self._may_match(like))
+        is_few = sum(sizes.values()) <= broadcast_rows(self.spark)
+        if is_few or is_exact:
+            match = F.struct(*(on or self.keys))
+            wanted = like.select(match.alias("_wanted"))
+            rows = rows.join(F.broadcast(wanted) if is_few else wanted, match == F.col("_wanted"), "left_semi")
+        return rows, contents
+
     def _may_match(self, like: DataFrame) -> Column:
         """A test of the first key that Parquet can apply to pages. All rows pass if ``like`` has many values."""
         key = F.col(self.keys[0])

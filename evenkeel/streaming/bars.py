@@ -26,7 +26,7 @@ from evenkeel.operators.bars import (
 from evenkeel.operators.classifier import SignalModel
 from evenkeel.operators.labels import LABELLED_COLUMNS, PROBABILITIES, with_labels, with_split
 from evenkeel.operators.series import Series
-from evenkeel.runtime import Lookup, materialize, run_together
+from evenkeel.runtime import lookup_join, materialize, run_together
 from evenkeel.settings import SIGNAL_CONFIDENCE, Barriers, SignalSettings, Windows
 from evenkeel.sources.stored_table import Buckets, StoredTable, month_of
 from evenkeel.sources.tables import SCHEMAS
@@ -101,6 +101,7 @@ class _WindowedBars(_BarTable):
         self.months = StoredTable(spark, f"{folder}/months", schema, _MONTH_KEYS, Buckets("symbol"))
         self._inputs, self._settings = [*BAR_KEYS, "bar_id", *values], PinnedSettings(spark, folder, **settings)
         self._span, self._looks_ahead, self._counts = span, looks_ahead, F.expr(counts)
+        self._derived = F.struct(*(name for name in self.table.columns if name not in self._inputs))
 
     @abstractmethod
     def _derive(self, bars: Series) -> DataFrame:
@@ -111,24 +112,52 @@ class _WindowedBars(_BarTable):
         if self.months.has(load_id):
             return
         self._settings.pin()
-        months, row = Lookup(self._months_in_reach(deliveries), _MONTH_KEYS), F.struct(*self.table.columns)
-        stored = self.table.read(like=months.table.withColumnRenamed("month", "bar_time"), on=["symbol", _month()])
-        stored = stored.select(*self._inputs, row.alias("stored"))
-        bars = current_bars(stored.unionByName(deliveries.select(self._inputs), allowMissingColumns=True))
-        bars = materialize(months.join(bars.withColumn("month", _month()), ["bar_time"]))
+        deliveries = deliveries.where(F.isnotnull("symbol")).select(self._inputs)
+        touched = materialize(deliveries.select("symbol", _month()).distinct())
+        months = materialize(self._months_in_reach(touched))
+        derived = self._derive(self._with_stored(deliveries, months))
+        self.table.commit(load_id, derived.where(F.col("is_revised") & ~self._derived.eqNullSafe(F.col("stored"))))
+        self.months.commit(load_id, self._tally(touched))
+
+    def _stored_in(self, months: DataFrame) -> DataFrame:
+        return self.table.history(like=months.withColumnRenamed("month", "bar_time"), on=["symbol", _month()])
 
-        derived = self._derive(Series.of(bars, ["symbol"], ["bar_time"]))
-        self.table.commit(load_id, derived.where(F.col("is_revised") & ~row.eqNullSafe(F.col("stored"))))
-        tally = F.count_if(self._counts).alias("n_bars")
-        self.months.commit(load_id, bars.where("is_revised").groupBy(_MONTH_KEYS).agg(tally))
+    def _with_stored(self, deliveries: DataFrame, months: DataFrame) -> Series:
+        """The current bars of the ``months``, with ``is_revised``, and the derived columns so far as ``stored``.
 
-    def _months_in_reach(self, deliveries: DataFrame) -> DataFrame:
-        """The months that get deliveries, and those with fewer than ``span`` bars between them and such a month.
+        Deliveries, stored versions and a timeless mark for each revised month all meet in the series' one shuffle.
+        """
+        stored = self._stored_in(months).select(*self._inputs, "load_no", self._derived.alias("stored"))
+        # As in ``current_bars``, a delivery without an id makes a bar without values.
+        values = {name: F.when(F.isnotnull("bar_id"), F.col(name)) for name in self._inputs if name not in BAR_KEYS}
+        rows = stored.unionByName(deliveries.withColumns(values), allowMissingColumns=True)
+        rows = rows.unionByName(months.where("is_revised"), allowMissingColumns=True)
+        is_mark, newest = F.isnull("bar_time"), F.struct("bar_id", "load_no")
+
+        def mark_short(short: DataFrame) -> DataFrame:
+            same_month = Window.partitionBy("symbol", F.coalesce("month", _month()))
+            marked = short.withColumn("is_revised", F.max("is_revised").over(same_month))
+            return current_bars(marked.drop("month"), newest).drop("load_no")
+
+        def mark_long(long: DataFrame) -> DataFrame:
+            bars = current_bars(long.drop("month", "is_revised"), newest).withColumn("month", _month())
+            marks = long.where(is_mark).select(*_MONTH_KEYS, "is_revised")
+            return materialize(lookup_join(bars, marks, _MONTH_KEYS, ["bar_time"], "left").drop("month", "load_no"))
+
+        return Series.of(rows, ["symbol"], ["bar_time"]).map(mark_short, mark_long)
+
+    def _tally(self, months: DataFrame) -> DataFrame:
+        """How many of the stored bars count in each of the ``months``."""
+        bars = self._stored_in(months).groupBy(*BAR_KEYS).agg(F.max_by(self._counts, "load_no").alias("counts"))
+        tally = bars.groupBy("symbol", _month()).agg(F.count_if("counts").alias("n_bars"))
+        return tally.join(months, _MONTH_KEYS, "left_semi")
+
+    def _months_in_reach(self, touched: DataFrame) -> DataFrame:
+        """The months ``touched`` by a load, and those with fewer than ``span`` bars between them and such a month.
 
         On one side they hold the rows that may change, which ``is_revised`` marks, and on the other only what
         the windows of those rows need.
         """
-        touched = materialize(deliveries.select("symbol", _month()).distinct())
         months = self.months.read(like=touched, on=["symbol"]).unionByName(touched, allowMissingColumns=True)
         months = months.groupBy(_MONTH_KEYS).agg(
             F.coalesce(F.max("n_bars"), F.lit(0)).alias("n_bars"), F.bool_or(F.isnull("n_bars")).alias("is_touched")
