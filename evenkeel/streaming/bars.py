@@ -253,9 +253,14 @@ class LabelledStore:
         self.labels.update(load_id, self.features.table.changed_by(load_id).withColumns(corrections))
 
     def read(self) -> DataFrame:
-        labels = self.labels.table.read().where(F.isnotnull("label")).select(*BAR_KEYS, "label", "horizon_complete")
-        rows = materialize(self.features.table.read().join(labels, list(BAR_KEYS)))
-        return with_split(Series.of(rows, ["symbol"], ["bar_time"]), self.settings).rows().select(*LABELLED_COLUMNS)
+        outcomes, features = ("label", "horizon_complete"), self.features.table
+        labels = self.labels.table.history().select(*BAR_KEYS, *outcomes, F.col("load_no").alias("label_no"))
+        # The versions of both tables meet in the series' one shuffle, which holds only the columns that are used later.
+        rows = labels.unionByName(features.history(), allowMissingColumns=True)
+        newest = [F.max_by(name, "load_no").alias(name) for name in features.columns if name not in BAR_KEYS]
+        newest += [F.max_by(name, "label_no").alias(name) for name in outcomes]
+        bars = Series.of(rows, ["symbol"], ["bar_time"]).map(lambda versions: versions.groupBy(*BAR_KEYS).agg(*newest))
+        return with_split(bars.where(F.isnotnull("label")), self.settings).rows().select(*LABELLED_COLUMNS)
 
 
 def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -39,3 +39,15 @@ def test_a_load_shuffles_prices_once_before_they_are_stored(spark, tmp_path, no_
     assert table.table.changed_by("today").count() == 51
     assert_same(table.read(), at_once.read())
     assert_same(table.months.read(), at_once.months.read())
+
+
+def test_labelled_rows_are_read_with_one_shuffle_of_the_wanted_columns(spark, tmp_path, no_broadcasts, plans):
+    store = bars.LabelledStore(spark, tmp_path)
+    store.apply("history", deliveries(spark, 0, CLOSES))
+    plans()
+    labelled = store.read().select("label", "vol_ratio", "is_test")
+    labelled.explain("formatted")
+    plan = plans()
+    assert shuffles_of("symbol", plan) == 1
+    assert "high_price" not in plan
+    assert len(labelled.collect()) == 101
