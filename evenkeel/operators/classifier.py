@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel.kernels import trees
@@ -30,7 +30,7 @@ from evenkeel.operators.evaluation import likeliest_label
 from evenkeel.operators.labels import LOSS, PROBABILITIES
 from evenkeel.operators.rows import small_table
 from evenkeel.operators.series import Series
-from evenkeel.runtime import shared_folder
+from evenkeel.runtime import lookup_join, materialize, shared_folder
 from evenkeel.settings import Boosting, SignalSettings, Windows
 from evenkeel.sources.versions import Versions
 
@@ -38,6 +38,9 @@ from evenkeel.sources.versions import Versions
 MIN_PARTITIONS = 4
 MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 15_000, 2_000_000
 
+# Bin edges are first narrowed down to ranges of values, of which so many lie between a value and its double.
+RANGES_PER_DOUBLING = 256
+
 # No more histograms than this are added up in one place.
 REDUCE_FAN_IN = 64
 
@@ -165,13 +168,26 @@ def partition_count(spark: SparkSession, n_rows: int) -> int:
 
 
 def edge_values(training: DataFrame, key: str, inputs: Column) -> DataFrame:
-    """Per key and ``input_no``, each ``value`` at a rank that ``trees.fit_in_memory`` takes as a bin edge."""
-    lowest = F.lit(-math.inf)
-    values = training.select(key, F.posexplode(inputs).alias("input_no", "value"))
+    """Per key and ``input_no``, each ``value`` at a rank that ``trees.fit_in_memory`` takes as a bin edge.
+
+    The values are counted in narrow ranges, and only the ranges that hold such a rank are sorted. Keys may not be null.
+    """
+
+    def next_edge(rank: str) -> str:
+        return f"(greatest((({rank}) * {trees.N_BINS} + n_values - 1) div n_values, 1) * n_values) div {trees.N_BINS}"
+
+    lowest, range_keys = F.lit(-math.inf), [key, "input_no", "range"]
+    values = training.select(key, F.xxhash64(inputs).alias("scatter"), F.posexplode(inputs).alias("input_no", "value"))
     values = values.withColumn("value", F.nanvl(F.coalesce("value", lowest), lowest))
-    edge_no = f"greatest((row_no * {trees.N_BINS} + n_rows - 1) div n_rows, 1)"
-    at_edge = f"{edge_no} < {trees.N_BINS} AND row_no = ({edge_no} * n_rows) div {trees.N_BINS}"
-    return Series.of(values, [key, "input_no"], ["value"]).numbered().rows().where(at_edge)
+    magnitude = F.rint((F.log2(F.abs("value")) - math.log2(math.ulp(0))) * RANGES_PER_DOUBLING) + 1
+    values = values.withColumn("range", F.coalesce(F.signum("value") * magnitude, F.lit(0.0)))
+
+    of_input, size = Window.partitionBy(key, "input_no"), F.col("count")
+    ranks = {"n_below": F.sum(size).over(of_input.orderBy("range")) - size, "n_values": F.sum(size).over(of_input)}
+    ranges = values.groupBy(range_keys).count().withColumns(ranks).where(f"{next_edge('n_below')} < n_below + count")
+    near = materialize(lookup_join(values, ranges.drop("count"), range_keys, ["scatter"]).drop("scatter"))
+    ranked = Series.of(near, range_keys, ["value"]).numbered().rows()
+    return ranked.where(f"n_below + row_no = {next_edge('n_below + row_no')}").select(key, "input_no", "value")
 
 
 def _bin_edges(training: DataFrame, inputs: Sequence[str]) -> dict[int, np.ndarray]:
