@@ -2,13 +2,13 @@
 
 A pass over the rows sums gradients per tree node, input and bin, and splits one level of one round's
 trees. Those sums are whole numbers, so they add up to the same model however the rows are divided.
+For the same reason only the lighter child of a node is summed: the other has exactly what is left.
 
 Arrays of rows are laid out as ``[input, row]`` or ``[class, row]``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -28,7 +28,13 @@ MIN_GAIN = 1e-6
 # The share assumed for a class without training rows, too small for it ever to be predicted.
 ABSENT_SHARE = 1e-15
 
+# Trees are walked together for as many rounds as take about so many comparisons.
+_COMPARISONS_AT_ONCE = 1 << 18
+# The arrays for the derivatives of so many rows stay in the processor's cache.
+_ROWS_AT_ONCE = 4096
+
 _CLASS_NO = np.arange(N_CLASSES)[:, None]
+_ROOTS = np.zeros((1, N_CLASSES), np.uint8)
 
 
 @dataclass(frozen=True)
@@ -54,11 +60,12 @@ class Forest:
     def depth(self) -> int:
         return self.feature.shape[2].bit_length()
 
-    def descend(self, round_no: int, inputs: np.ndarray, levels: int) -> np.ndarray:
-        """Where rows are after so many levels of a round's trees. The first turn is the lowest bit."""
-        n_nodes = 2**levels - 1
-        goes_right = inputs[self.feature[round_no, :, :n_nodes]] > self.threshold[round_no, :, :n_nodes, None]
-        place, turns = np.zeros((N_CLASSES, inputs.shape[1]), np.uint8), []
+    def descend(self, inputs: np.ndarray, levels: int) -> np.ndarray:
+        """Where rows are after so many levels, as ``[round and class, row]``. The first turn is the lowest bit."""
+        n_trees, n_nodes = len(self.leaf) * N_CLASSES, 2**levels - 1
+        goes_right = inputs[self.feature[:, :, :n_nodes]] > self.threshold[:, :, :n_nodes, None]
+        goes_right = goes_right.reshape(n_trees, n_nodes, inputs.shape[1])
+        place, turns = np.zeros((n_trees, inputs.shape[1]), np.uint8), []
         for level in range(levels):
             choice = goes_right[:, _nodes(level)]
             for turn in turns:
@@ -69,11 +76,18 @@ class Forest:
 
     def contribution(self, inputs: np.ndarray) -> np.ndarray:
         """What the trees add to the rows' margins."""
-        total = np.zeros((N_CLASSES, inputs.shape[1]))
-        for round_no in range(len(self.leaf)):
-            for margins, leaves, place in zip(total, self.leaf[round_no], self.descend(round_no, inputs, self.depth)):
-                margins += leaves.take(place, mode="clip")
-        return total
+        return self.added_to(np.zeros((N_CLASSES, inputs.shape[1])), inputs)
+
+    def added_to(self, margins: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """The rows' margins after adding the trees to them, one round after another."""
+        margins = margins.copy()
+        step = max(_COMPARISONS_AT_ONCE // (margins.size * 2**self.depth or 1), 1)
+        for start in range(0, len(self.leaf), step):
+            some = self.rounds(start, start + step)
+            places = some.descend(inputs, self.depth)
+            for tree_no, leaves in enumerate(some.leaf.reshape(len(places), -1)):
+                margins[tree_no % N_CLASSES] += leaves.take(places[tree_no], mode="clip")
+        return margins
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         return softmax(self.prior[:, None] + self.contribution(inputs))
@@ -89,8 +103,10 @@ class Forest:
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:
-    odds = np.exp(margins - margins.max(axis=0))
-    return odds / odds.sum(axis=0)
+    odds = margins - margins.max(axis=0)
+    np.exp(odds, out=odds)
+    odds /= odds.sum(axis=0)
+    return odds
 
 
 def pad_edges(quantiles: list) -> np.ndarray:
@@ -108,23 +124,65 @@ def to_bins(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 def derivatives(prior: np.ndarray, margins: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Gradient and curvature of the log loss in whole units, as ``[which, class and row]``."""
-    chances = softmax(prior[:, None] + margins)
-    both = np.array([chances - (classes == _CLASS_NO), 2 * chances * (1 - chances)])
-    return np.rint(both / GRADIENT_UNIT).reshape(2, -1)
-
-
-def histogram(bins: np.ndarray, values: np.ndarray, one_round: Forest, level: int) -> np.ndarray:
-    """Sums of ``derivatives`` in the nodes on one level of a round's trees, as ``[which, class, node, input, bin]``."""
-    shape = (N_CLASSES, 2**level, N_BINS)
-    first_cell = (_CLASS_NO * 2**level + one_round.descend(0, bins, level)) * N_BINS
-    cells = ((first_cell + input_bins).ravel() for input_bins in bins)
-    sums = [[np.bincount(own, which, math.prod(shape)) for which in values] for own in cells]
-    return np.array(sums).astype(np.int64).reshape(len(bins), 2, *shape).transpose(1, 2, 3, 0, 4)
+    """Gradient and curvature of the log loss in whole units, as the real and imaginary parts of ``[class, row]``."""
+    values = np.empty(margins.shape, np.complex128)
+    for start in range(0, len(classes), _ROWS_AT_ONCE):
+        rows = slice(start, start + _ROWS_AT_ONCE)
+        chances = softmax(prior[:, None] + margins[:, rows])
+        gradients = chances - (classes[rows] == _CLASS_NO.astype(classes.dtype))
+        gradients *= 1 / GRADIENT_UNIT
+        values.real[:, rows] = np.rint(gradients, out=gradients)
+        chances *= 1 - chances
+        chances *= 2 / GRADIENT_UNIT
+        values.imag[:, rows] = np.rint(chances, out=chances)
+    return values
+
+
+def histogram(
+    bins: np.ndarray, classes: np.ndarray, margins: np.ndarray, one_round: Forest, level: int, nodes: np.ndarray
+) -> np.ndarray:
+    """Sums of ``derivatives`` in some ``nodes`` of a level, as ``[which, node, class, input, bin]``.
+
+    ``nodes`` names one child of every node on the level above, as ``[node, class]``. No other row is looked at.
+    """
+    place = one_round.descend(bins, level)
+    # Among many rows, two inputs are summed in one go in the grid of their bins.
+    width = 2 if len(classes) >= 2 * len(nodes) * N_BINS**2 else 1
+    codes = bins[::width].astype(np.uint16)
+    if width == 2:
+        codes[: len(bins) // 2] += bins[1::2] * np.uint16(N_BINS)
+    widths = [min(width, len(bins) - first) for first in range(0, len(bins), width)]
+
+    if level == 0:
+        cells = codes.astype(np.intp)
+        sums = [_bin_sums(cells, widths, 1, values) for values in derivatives(one_round.prior, margins, classes)]
+    else:
+        is_summed, sums = (place == nodes[:, :, None]).any(axis=0), []
+        needed = np.flatnonzero(is_summed.any(axis=0))
+        values = derivatives(one_round.prior, margins.take(needed, axis=1), classes.take(needed))
+        for class_no in range(N_CLASSES):
+            own = np.flatnonzero(is_summed[class_no].take(needed))
+            rows = needed.take(own)
+            cells = codes.take(rows, axis=1)
+            if len(nodes) > 1:
+                cells = cells * np.uint32(len(nodes)) + (place[class_no].take(rows) & len(nodes) - 1)
+            sums.append(_bin_sums(cells.astype(np.intp), widths, len(nodes), values[class_no].take(own)))
+    sums = np.array(sums).transpose(3, 0, 1, 2)
+    return np.array([sums.real, sums.imag], np.int64)
+
+
+def _bin_sums(cells: np.ndarray, widths: list[int], n_nodes: int, values: np.ndarray) -> list[np.ndarray]:
+    """Sums as ``[input, bin, node]``. A row of ``cells`` numbers the bins of one input or two, and the node."""
+    sums = []
+    for own_cells, width in zip(cells, widths):
+        grid = np.zeros((N_BINS,) * width + (n_nodes,), values.dtype)
+        np.add.at(grid.ravel(), own_cells, values)
+        sums += [grid.sum(axis=0), np.einsum("abn->an", grid, order="F")] if width == 2 else [grid]
+    return sums
 
 
 class Growth:
-    """A forest under construction, whose thresholds are still bin numbers."""
+    """A forest under construction, whose thresholds are still bin numbers. ``open_nodes`` are to be summed next."""
 
     def __init__(self, class_counts: np.ndarray, n_inputs: int, boosting: Boosting):
         shape = (boosting.rounds, N_CLASSES, 2**boosting.depth - 1)
@@ -132,33 +190,63 @@ class Growth:
         leaves = np.zeros((boosting.rounds, N_CLASSES, 2**boosting.depth))
         self.forest = Forest(prior, np.zeros(shape, np.int16), np.zeros(shape, np.uint8), np.zeros(shape), leaves)
         self.boosting = boosting
+        self.open_nodes, self._parent_sums = _ROOTS, None
         # Further inputs do not change this order among the earlier ones.
-        self._tie_order = np.argsort(np.random.default_rng(boosting.seed).random(n_inputs))
+        self.tie_order = np.argsort(np.random.default_rng(boosting.seed).random(n_inputs))
+
+    def progress(self) -> tuple:
+        """What has grown so far, in plain containers that any task can be sent."""
+        return vars(self.forest), self.open_nodes, self._parent_sums
+
+    def resume(self, progress: tuple) -> None:
+        forest, self.open_nodes, self._parent_sums = progress
+        self.forest = Forest(**forest)
 
     def trees(self, round_no: int) -> Forest:
         """One round's trees, as far as they have grown."""
         return self.forest.rounds(round_no, round_no + 1)
 
     def split(self, round_no: int, level: int, sums: np.ndarray) -> None:
-        """Give every node of a level its best split, from the ``histogram`` of all rows. The last level adds leaves."""
-        left = np.cumsum(sums.take(self._tie_order, axis=3), axis=-1) * GRADIENT_UNIT
-        whole = left[..., -1:]
-        right = whole - left
-        gains = (_fit(left) + _fit(right) - _fit(whole)) * (np.minimum(left[1], right[1]) >= MIN_CHILD_WEIGHT)
-        gains = gains.reshape(N_CLASSES, 2**level, -1)
-        gain = gains.max(axis=-1)
-        gain[gain <= MIN_GAIN] = 0
+        """Give every node of a level its best split, from the ``histogram`` of all rows in the ``open_nodes``."""
+        if level:
+            siblings, is_right = self._parent_sums - sums, self.open_nodes[:, :, None, None] >= len(self.open_nodes)
+            sums = np.concatenate([np.where(is_right, siblings, sums), np.where(is_right, sums, siblings)], axis=1)
+        left = np.cumsum(sums.take(self.tie_order, axis=3), axis=-1).reshape(2, 2**level * N_CLASSES, -1)
+        gradients, curvatures = np.stack([left, left[..., -1:] - left], axis=1)
+        best = self.choose(round_no, level, gradients, curvatures)
+        self.open_nodes, self._parent_sums = _ROOTS, None
+        if level < self.boosting.depth - 1:
+            lighter_side = curvatures[:, np.arange(len(best)), best].argmin(axis=0).reshape(-1, N_CLASSES)
+            self.open_nodes = (np.arange(2**level)[:, None] + 2**level * lighter_side).astype(np.uint8)
+            self._parent_sums = sums
+
+    def choose(self, round_no: int, level: int, gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+        """Record and give the best cut of each node on a level. The last level adds leaves.
+
+        The sums on either side of all cuts come as ``[side, node and class, input and bin]``, inputs in ``tie_order``.
+        """
+        fits, weights = gradients.astype(np.float64), curvatures.astype(np.float64)
+        weights += LEAF_PENALTY / GRADIENT_UNIT
+        fits *= fits
+        fits /= weights
+        both = fits[0] + fits[1]
+        is_light = weights < (MIN_CHILD_WEIGHT + LEAF_PENALTY) / GRADIENT_UNIT
+        np.copyto(both, 0.0, where=is_light[0] | is_light[1])
+        each, best = np.arange(len(both)), both.argmax(axis=1)
+        gain = (both[each, best] - fits[0, :, -1]) * GRADIENT_UNIT
         # A node that is not worth splitting cuts after the last bin, which sends every row left.
-        input_no, cut = np.divmod(np.where(gain > 0, gains.argmax(axis=-1), N_BINS - 1), N_BINS)
+        stays_whole = gain <= MIN_GAIN
+        gain[stays_whole], best[stays_whole] = 0, N_BINS - 1
 
+        input_no, cut = np.divmod(best.reshape(-1, N_CLASSES).T, N_BINS)
         nodes = _nodes(level)
-        self.forest.feature[round_no, :, nodes] = self._tie_order[input_no]
+        self.forest.feature[round_no, :, nodes] = self.tie_order.take(input_no)
         self.forest.threshold[round_no, :, nodes] = cut
-        self.forest.gain[round_no, :, nodes] = gain
+        self.forest.gain[round_no, :, nodes] = gain.reshape(-1, N_CLASSES).T
         if level == self.boosting.depth - 1:
-            chosen = (slice(None), _CLASS_NO, np.arange(2**level), input_no, cut)
-            gradient, curvature = np.concatenate([left[chosen], right[chosen]], axis=-1)
-            self.forest.leaf[round_no] = -self.boosting.learning_rate * gradient / (curvature + LEAF_PENALTY)
+            leaves = -self.boosting.learning_rate * gradients[:, each, best].astype(np.float64) / weights[:, each, best]
+            self.forest.leaf[round_no] = leaves.reshape(-1, N_CLASSES).T
+        return best
 
     def result(self, edges: np.ndarray) -> Forest:
         """The finished forest, with thresholds in the inputs' own units."""
@@ -169,18 +257,18 @@ def _nodes(level: int) -> slice:
     return slice(2**level - 1, 2 ** (level + 1) - 1)
 
 
-def _fit(sums: np.ndarray) -> np.ndarray:
-    return sums[0] ** 2 / (sums[1] + LEAF_PENALTY)
-
-
 def fit_in_memory(inputs: np.ndarray, classes: np.ndarray, boosting: Boosting) -> Forest:
     """Fit the model of one series that is small enough for a single task."""
     edges = pad_edges(np.sort(inputs, axis=1)[:, np.arange(1, N_BINS) * len(classes) // N_BINS])
-    bins, margins = to_bins(inputs, edges), np.zeros((N_CLASSES, len(classes)))
     growth = Growth(np.bincount(classes, minlength=N_CLASSES), len(inputs), boosting)
-    for round_no in range(boosting.rounds):
-        values = derivatives(growth.forest.prior, margins, classes)
-        for level in range(boosting.depth):
-            growth.split(round_no, level, histogram(bins, values, growth.trees(round_no), level))
-        margins += growth.trees(round_no).contribution(bins)
+    _grow_by_histograms(growth, to_bins(inputs, edges), classes)
     return growth.result(edges)
+
+
+def _grow_by_histograms(growth: Growth, bins: np.ndarray, classes: np.ndarray) -> None:
+    margins = np.zeros((N_CLASSES, len(classes)))
+    for round_no in range(growth.boosting.rounds):
+        for level in range(growth.boosting.depth):
+            sums = histogram(bins, classes, margins, growth.trees(round_no), level, growth.open_nodes)
+            growth.split(round_no, level, sums)
+        margins = growth.trees(round_no).added_to(margins, bins)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel.kernels import trees
-from evenkeel.kernels.trees import N_CLASSES, derivatives, histogram
+from evenkeel.kernels.trees import N_CLASSES, histogram
 from evenkeel.operators.evaluation import likeliest_label
 from evenkeel.operators.labels import LOSS, PROBABILITIES
 from evenkeel.operators.rows import small_table
@@ -38,6 +38,9 @@ from evenkeel.sources.versions import Versions
 MIN_PARTITIONS = 4
 MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 15_000, 2_000_000
 
+# Rows are binned, cached and summed in blocks of about so many.
+BLOCK_ROWS = 20_000
+
 # Bin edges are first narrowed down to ranges of values, of which so many lie between a value and its double.
 RANGES_PER_DOUBLING = 256
 
@@ -84,8 +87,8 @@ class SignalModel:
 
 # Rows of one ``model_no``: their bins, their classes, and the margins that each forest has given them so far.
 _Block = tuple[int, np.ndarray, np.ndarray, dict[int, np.ndarray]]
-# The trees of the round in hand, by ``model_no`` and by the number of their forest.
-_Round = dict[int, dict[int, trees.Forest]]
+# The trees of the round in hand with their open nodes, by ``model_no`` and by the number of their forest.
+_Round = dict[int, dict[int, tuple[trees.Forest, np.ndarray]]]
 
 
 def fit(training: DataFrame, settings: SignalSettings = SignalSettings()) -> SignalModel | None:
@@ -119,7 +122,7 @@ def _fit_together(
     growths = {(no, size): trees.Growth(counts[no], len(inputs), size) for no in counts for size in sizes[no]}
 
     n_partitions = partition_count(training.sparkSession, int(sum(map(sum, counts.values()))))
-    shuffled = training.repartition(n_partitions).sortWithinPartitions("model_no")
+    shuffled = training.repartition(n_partitions)
     packed = shuffled.mapInArrow(partial(_pack, inputs, edges), "model_no int, bins binary, classes binary")
     _grow([(no, growth) for (no, _), growth in growths.items()], packed)
     return {
@@ -138,7 +141,7 @@ def _grow(growths: list[tuple[int, trees.Growth]], packed: DataFrame) -> None:
         chosen = defaultdict(dict)
         for forest_no, (model_no, growth) in enumerate(growths):
             if round_no < growth.boosting.rounds and level < growth.boosting.depth:
-                chosen[model_no][forest_no] = growth.trees(round_no)
+                chosen[model_no][forest_no] = growth.trees(round_no), growth.open_nodes
         return dict(chosen)
 
     shared_folder(packed.sparkSession)
@@ -146,7 +149,8 @@ def _grow(growths: list[tuple[int, trees.Growth]], packed: DataFrame) -> None:
     depth = math.ceil(math.log(blocks.getNumPartitions(), REDUCE_FAN_IN))
     try:
         for round_no in range(max(growth.boosting.rounds for _, growth in growths)):
-            cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            # At the serialized level, Spark would compress the margins in every round and inflate them in every pass.
+            cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if round_no % ROUNDS_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
             for level in range(max(growth.boosting.depth for _, growth in growths)):
@@ -204,14 +208,20 @@ def _input_matrix(rows: pa.RecordBatch, inputs: Sequence[str]) -> np.ndarray:
 
 
 def _pack(inputs: Sequence[str], edges: dict, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def block(no: int) -> pa.RecordBatch:
+        bins, classes = (np.concatenate(parts, axis=-1).tobytes() for parts in zip(*waiting.pop(no)))
+        return pa.record_batch({"model_no": pa.array([no], pa.int32()), "bins": [bins], "classes": [classes]})
+
+    waiting = defaultdict(list)
     for batch in batches:
         model_nos, values = batch["model_no"].to_numpy(), _input_matrix(batch, inputs)
         classes = (batch["label"].to_numpy() - LOSS).astype(np.uint8)
         for no in np.unique(model_nos):
             own = model_nos == no
-            bins = trees.to_bins(values[:, own], edges[no])
-            block = {"bins": [bins.tobytes()], "classes": [classes[own].tobytes()]}
-            yield pa.record_batch({"model_no": pa.array([no], pa.int32()), **block})
+            waiting[no].append((trees.to_bins(values[:, own], edges[no]), classes[own]))
+            if sum(len(some) for _, some in waiting[no]) >= BLOCK_ROWS:
+                yield block(no)
+    yield from map(block, list(waiting))
 
 
 def _unpack(first_round: _Round, packed: Row) -> _Block:
@@ -222,8 +232,8 @@ def _unpack(first_round: _Round, packed: Row) -> _Block:
 
 def _add_round(finished: _Round, block: _Block) -> _Block:
     model_no, bins, classes, margins = block
-    added = finished.get(model_no, {})
-    return model_no, bins, classes, {no: margins[no] + one_round.contribution(bins) for no, one_round in added.items()}
+    added = finished.get(model_no, {}).items()
+    return model_no, bins, classes, {no: one_round.added_to(margins[no], bins) for no, (one_round, _) in added}
 
 
 def pause_full_collections() -> None:
@@ -242,8 +252,8 @@ def _histograms(growing: _Round, level: int, blocks: Iterable[_Block]) -> Iterat
     pause_full_collections()
     totals = defaultdict(int)
     for model_no, bins, classes, margins in blocks:
-        for no, one_round in growing.get(model_no, {}).items():
-            totals[no] += histogram(bins, derivatives(one_round.prior, margins[no], classes), one_round, level)
+        for no, (one_round, nodes) in growing.get(model_no, {}).items():
+            totals[no] += histogram(bins, classes, margins[no], one_round, level, nodes)
     yield totals
 
 

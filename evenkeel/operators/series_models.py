@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from evenkeel.kernels import trees
-from evenkeel.kernels.trees import N_CLASSES, Forest, Growth, derivatives, histogram
+from evenkeel.kernels.trees import N_CLASSES, Forest, Growth, histogram
 from evenkeel.operators import classifier
 from evenkeel.operators.classifier import FOREST_SCHEMA, pause_full_collections
 from evenkeel.operators.labels import LOSS, OUTCOMES, PROBABILITIES, is_fitted
@@ -42,7 +42,7 @@ _PREDICTED = f"prediction int, {', '.join(f'{name} double' for name in PROBABILI
 # A seat's series with a hash of it, how many seats meet in each hop, and its own number in that base.
 _Seat = tuple[object, int, int, int]
 # What a seat is sent: sums of gradients and, from itself only, the trees so far.
-_Mail = tuple[_Seat, tuple[np.ndarray, dict | None]]
+_Mail = tuple[_Seat, tuple[np.ndarray, tuple | None]]
 
 
 def predict_per_series(labelled: Series, inputs: Column, boosting: Boosting = Boosting()) -> DataFrame:
@@ -230,7 +230,7 @@ def _grow(seats: RDD, n_partitions: int, n_hops: int, boosting: Boosting) -> RDD
     return seats
 
 
-def _send(seat: _Seat, hop: int, sums: np.ndarray, grown: dict) -> Iterator[_Mail]:
+def _send(seat: _Seat, hop: int, sums: np.ndarray, grown: tuple) -> Iterator[_Mail]:
     """Mail to the seats whose numbers differ from this one's in digit ``hop`` at most."""
     *series, base, seat_no = seat
     own_digit = seat_no // base**hop % base
@@ -238,7 +238,7 @@ def _send(seat: _Seat, hop: int, sums: np.ndarray, grown: dict) -> Iterator[_Mai
         yield (*series, base, seat_no + (digit - own_digit) * base**hop), (sums, grown if digit == own_digit else None)
 
 
-def _receive(inbox: dict, seat: _Seat, sums: np.ndarray, grown: dict | None) -> None:
+def _receive(inbox: dict, seat: _Seat, sums: np.ndarray, grown: tuple | None) -> None:
     earlier_sums, earlier_grown = inbox.get(seat, (0, None))
     inbox[seat] = earlier_sums + sums, grown or earlier_grown
 
@@ -261,27 +261,28 @@ def _after_splits(boosting: Boosting, answered: tuple | None, items: Iterable) -
             continue
         sums, grown = inbox.pop(seat) if answered else (None, item["trees"])
         growth = Growth(item["class_counts"], len(item["bins"]), boosting)
-        growth.forest = Forest(**grown) if grown else growth.forest
+        if grown:
+            growth.resume(grown)
         if answered:
             growth.split(*answered, sums)
         yield seat, item, growth
 
 
-def _margins(block: dict, growth: Growth, rounds: range) -> np.ndarray:
-    return sum((growth.trees(round_no).contribution(block["bins"]) for round_no in rounds), block["margins"])
+def _margins(block: dict, growth: Growth, first: int, end: int) -> np.ndarray:
+    return growth.forest.rounds(first, end).added_to(block["margins"], block["bins"])
 
 
 def _send_histograms(boosting: Boosting, first: int, answered: tuple | None, step: tuple, items: Iterable) -> Iterator:
     round_no, level = step
     for seat, block, growth in _after_splits(boosting, answered, items):
-        values = derivatives(growth.forest.prior, _margins(block, growth, range(first, round_no)), block["classes"])
-        yield from _send(seat, 0, histogram(block["bins"], values, growth.trees(round_no), level), vars(growth.forest))
+        margins = _margins(block, growth, first, round_no)
+        sums = histogram(block["bins"], block["classes"], margins, growth.trees(round_no), level, growth.open_nodes)
+        yield from _send(seat, 0, sums, growth.progress())
 
 
 def _settle(boosting: Boosting, first: int, answered: tuple, items: Iterable) -> Iterator[tuple[_Seat, dict]]:
     for seat, block, growth in _after_splits(boosting, answered, items):
-        margins = _margins(block, growth, range(first, answered[0] + 1))
-        yield seat, block | {"margins": margins, "trees": vars(growth.forest)}
+        yield seat, block | {"margins": _margins(block, growth, first, answered[0] + 1), "trees": growth.progress()}
 
 
 def _finished_forest(boosting: Boosting, seated: tuple[_Seat, dict]) -> Iterator[tuple]:

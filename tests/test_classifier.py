@@ -122,6 +122,7 @@ def test_lost_blocks_are_rebuilt(planted, monkeypatch):
     cached = classifier.fit(planted, PLANTED).forest
     monkeypatch.setattr(classifier, "ROUNDS_PER_CHECKPOINT", 3)
     monkeypatch.setattr(StorageLevel, "MEMORY_AND_DISK", StorageLevel.NONE)
+    monkeypatch.setattr(StorageLevel, "MEMORY_AND_DISK_DESER", StorageLevel.NONE)
     assert np.array_equal(classifier.fit(planted, PLANTED).forest.leaf, cached.leaf)
 
 
