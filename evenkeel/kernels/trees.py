@@ -28,6 +28,9 @@ MIN_GAIN = 1e-6
 # The share assumed for a class without training rows, too small for it ever to be predicted.
 ABSENT_SHARE = 1e-15
 
+# Over fewer rows than this, a sum of gradients and one of curvatures fit side by side in 64 bits.
+PACKED_ROWS = int(2**31 * GRADIENT_UNIT)
+
 # Trees are walked together for as many rounds as take about so many comparisons.
 _COMPARISONS_AT_ONCE = 1 << 18
 # The arrays for the derivatives of so many rows stay in the processor's cache.
@@ -261,7 +264,8 @@ def fit_in_memory(inputs: np.ndarray, classes: np.ndarray, boosting: Boosting) -
     """Fit the model of one series that is small enough for a single task."""
     edges = pad_edges(np.sort(inputs, axis=1)[:, np.arange(1, N_BINS) * len(classes) // N_BINS])
     growth = Growth(np.bincount(classes, minlength=N_CLASSES), len(inputs), boosting)
-    _grow_by_histograms(growth, to_bins(inputs, edges), classes)
+    grow = _grow_packed if len(classes) < PACKED_ROWS else _grow_by_histograms
+    grow(growth, to_bins(inputs, edges), classes)
     return growth.result(edges)
 
 
@@ -272,3 +276,24 @@ def _grow_by_histograms(growth: Growth, bins: np.ndarray, classes: np.ndarray) -
             sums = histogram(bins, classes, margins, growth.trees(round_no), level, growth.open_nodes)
             growth.split(round_no, level, sums)
         margins = growth.trees(round_no).added_to(margins, bins)
+
+
+def _grow_packed(growth: Growth, bins: np.ndarray, classes: np.ndarray) -> None:
+    """With few rows the number of array steps counts most, so one step sums everything that a level needs."""
+    n_inputs, n_rows = bins.shape
+    cells = bins[growth.tie_order] + N_BINS * np.arange(n_inputs)[:, None]
+    margins, rows = np.zeros((N_CLASSES, n_rows)), np.arange(n_rows)
+    for round_no in range(growth.boosting.rounds):
+        values, node = derivatives(growth.forest.prior, margins, classes), _CLASS_NO
+        packed = (values.real * 2.0**32 + values.imag).astype(np.int64).repeat(n_inputs, axis=0).ravel()
+        for level in range(growth.boosting.depth):
+            sums = np.zeros((2**level * N_CLASSES, n_inputs, N_BINS), np.int64)
+            np.add.at(sums.ravel(), (node[:, None] * (n_inputs * N_BINS) + cells).ravel(), packed)
+            sides = np.empty((2, len(sums), n_inputs * N_BINS), "<i8")
+            np.add.accumulate(sums, axis=-1, out=sides[0].reshape(sums.shape))
+            np.subtract(sides[0, :, -1:], sides[0], out=sides[1])
+            halves = sides.view("<i4")
+            best = growth.choose(round_no, level, halves[..., 1::2], halves[..., 0::2])
+            goes_right = cells.take((best // N_BINS * n_rows).take(node) + rows) > best.take(node)
+            node = node + len(sums) * goes_right
+        margins += growth.forest.leaf[round_no].T.take(node)

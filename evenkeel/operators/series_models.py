@@ -3,7 +3,8 @@
 A series of ordinary length is fitted in one task. The training rows of a long one are dealt to *seats*, each a
 binned block that stays cached on an executor. For every tree level, the seats of a series send their histograms
 to one another, so that each ends up with the series' totals and chooses the same splits. All series share those
-shuffles, and no histogram, split or tree is ever gathered. Both ways give the same trees.
+shuffles, and no histogram, split or tree is ever gathered. Just a few long series do without those shuffles: their
+histograms are few enough to be added up as those of a pooled model are. All ways give the same trees.
 
 Inputs come as one array per row, so each series may have inputs of its own.
 """
@@ -27,7 +28,7 @@ from evenkeel.kernels.trees import N_CLASSES, Forest, Growth, histogram
 from evenkeel.operators import classifier
 from evenkeel.operators.classifier import FOREST_SCHEMA, pause_full_collections
 from evenkeel.operators.labels import LOSS, OUTCOMES, PROBABILITIES, is_fitted
-from evenkeel.operators.rows import Batches, map_group_pairs, per_group, with_columns, with_group_columns
+from evenkeel.operators.rows import Batches, map_group_pairs, per_group, small_table, with_columns, with_group_columns
 from evenkeel.operators.series import Series
 from evenkeel.runtime import group_rows, lookup_join, materialize, spread
 from evenkeel.settings import Boosting
@@ -36,6 +37,8 @@ from evenkeel.settings import Boosting
 IN_TASK_GROUPS = 4
 # A seat sends its histogram to at most so many others. Series with more seats add theirs up in several hops.
 PEERS = 8
+# Up to so many long series take the passes of a pooled model, which cost one stage for each tree level.
+FEW_SERIES = 8
 
 _PREDICTED = f"prediction int, {', '.join(f'{name} double' for name in PROBABILITIES)}, importances array<double>"
 
@@ -62,7 +65,7 @@ def predict_per_series(labelled: Series, inputs: Column, boosting: Boosting = Bo
         return in_tasks(rows)
     rows, size = materialize(rows), IN_TASK_GROUPS * group_rows(rows.sparkSession)
     long = rows.where(F.col("n_rows") > size)
-    forests = fit_across_tasks(long.where("is_fitted"), key, boosting, size)
+    forests = _fit_long(long.where("is_fitted"), key, boosting, size)
     return in_tasks(rows.where(F.col("n_rows") <= size)).unionByName(_predict_in_pieces(long, key, forests, size))
 
 
@@ -77,7 +80,7 @@ def fit_per_series(training: Series, boosting: Boosting = Boosting()) -> DataFra
     if training.long is None:
         return per_group(rows, [key], fit, FOREST_SCHEMA)
     rows, size = materialize(rows), IN_TASK_GROUPS * group_rows(rows.sparkSession)
-    long = fit_across_tasks(rows.where(F.col("n_rows") > size), key, boosting, size)
+    long = _fit_long(rows.where(F.col("n_rows") > size), key, boosting, size)
     return per_group(rows.where(F.col("n_rows") <= size), [key], fit, FOREST_SCHEMA).unionByName(long)
 
 
@@ -138,6 +141,20 @@ def _predict_in_pieces(rows: DataFrame, key: str, forests: DataFrame, size: int)
     return map_group_pairs(pieces, materialize(copies), [key, "piece"], predict, StructType([*rows.schema, *added]))
 
 
+def _fit_long(training: DataFrame, key: str, boosting: Boosting, seat_rows: int) -> DataFrame:
+    """The forests of ``fit_across_tasks``. A few series with equally many inputs get them without its shuffles."""
+    listed = training.select(key, F.size("inputs")).distinct().take(FEW_SERIES + 1)
+    widths = {n_inputs for _, n_inputs in listed}
+    if len(listed) > FEW_SERIES or len(widths) != 1:
+        return fit_across_tasks(training, key, boosting, seat_rows)
+    inputs = {f"input_{no}": F.col("inputs")[no] for no in range(widths.pop())}
+    model_no = F.coalesce(*(F.when(F.col(key).eqNullSafe(series), no) for no, (series, _) in enumerate(listed)))
+    training = training.withColumns({"model_no": model_no, **inputs})
+    models = classifier.fit_many(training, list(inputs), dict.fromkeys(range(len(listed)), boosting))
+    forests = [(listed[no][0], *model.forest.as_lists().values()) for no, model in models.items()]
+    return small_table(training.sparkSession, forests, f"{training.select(key).schema.toDDL()}, {FOREST_SCHEMA}")
+
+
 def fit_across_tasks(training: DataFrame, key: str, boosting: Boosting, seat_rows: int) -> DataFrame:
     """Each key's forest in the columns of ``FOREST_SCHEMA``, from rows of ``row_no``, ``label`` and ``inputs``.
 
