@@ -93,7 +93,11 @@ class Forest:
         return margins
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        return softmax(self.prior[:, None] + self.contribution(inputs))
+        # Binned at the forest's own thresholds, the inputs take the same turns and are an eighth of the size.
+        edges = pad_edges([self.threshold[self.feature == input_no] for input_no in range(len(inputs))])
+        cuts = (edges[self.feature] < self.threshold[..., None]).sum(axis=-1, dtype=np.uint8)
+        margins = replace(self, threshold=cuts).contribution(to_bins(np.fmax(inputs, -np.inf), edges))
+        return softmax(self.prior[:, None] + margins)
 
     def rounds(self, start: int, end: int) -> Forest:
         """The trees of the rounds from ``start`` up to ``end``."""
