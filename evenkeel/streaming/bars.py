@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from evenkeel.functions.numeric import finite
 from evenkeel.operators import classifier
 from evenkeel.operators.bars import (
     BAR_KEYS,
@@ -115,23 +116,23 @@ class _WindowedBars(_BarTable):
         deliveries = deliveries.where(F.isnotnull("symbol")).select(self._inputs)
         touched = materialize(deliveries.select("symbol", _month()).distinct())
         months = materialize(self._months_in_reach(touched))
-        derived = self._derive(self._with_stored(deliveries, months))
+        versions = self._with_stored(deliveries, months)
+        derived = self._derive(self._current(versions, months))
         self.table.commit(load_id, derived.where(F.col("is_revised") & ~self._derived.eqNullSafe(F.col("stored"))))
-        self.months.commit(load_id, self._tally(touched))
+        self.months.commit(load_id, self._tally(versions, touched))
 
-    def _stored_in(self, months: DataFrame) -> DataFrame:
-        return self.table.history(like=months.withColumnRenamed("month", "bar_time"), on=["symbol", _month()])
-
-    def _with_stored(self, deliveries: DataFrame, months: DataFrame) -> Series:
-        """The current bars of the ``months``, with ``is_revised``, and the derived columns so far as ``stored``.
-
-        Deliveries, stored versions and a timeless mark for each revised month all meet in the series' one shuffle.
-        """
-        stored = self._stored_in(months).select(*self._inputs, "load_no", self._derived.alias("stored"))
+    def _with_stored(self, deliveries: DataFrame, months: DataFrame) -> DataFrame:
+        """The deliveries, and the stored versions of the ``months`` with their derived columns as ``stored``."""
+        stored = self.table.history(like=months.withColumnRenamed("month", "bar_time"), on=["symbol", _month()])
+        stored = stored.select(*self._inputs, "load_no", self._derived.alias("stored"))
         # As in ``current_bars``, a delivery without an id makes a bar without values.
-        values = {name: F.when(F.isnotnull("bar_id"), F.col(name)) for name in self._inputs if name not in BAR_KEYS}
-        rows = stored.unionByName(deliveries.withColumns(values), allowMissingColumns=True)
-        rows = rows.unionByName(months.where("is_revised"), allowMissingColumns=True)
+        has_id = F.isnotnull("bar_id")
+        values = {name: F.when(has_id, finite(F.col(name))) for name in self._inputs if name in BAR_VALUES}
+        return stored.unionByName(deliveries.withColumns(values), allowMissingColumns=True)
+
+    def _current(self, versions: DataFrame, months: DataFrame) -> Series:
+        """The current bars with ``is_revised``, for which each revised month sends a timeless mark into the shuffle."""
+        rows = versions.unionByName(months.where("is_revised"), allowMissingColumns=True)
         is_mark, newest = F.isnull("bar_time"), F.struct("bar_id", "load_no")
 
         def mark_short(short: DataFrame) -> DataFrame:
@@ -146,10 +147,11 @@ class _WindowedBars(_BarTable):
 
         return Series.of(rows, ["symbol"], ["bar_time"]).map(mark_short, mark_long)
 
-    def _tally(self, months: DataFrame) -> DataFrame:
-        """How many of the stored bars count in each of the ``months``."""
-        bars = self._stored_in(months).groupBy(*BAR_KEYS).agg(F.max_by(self._counts, "load_no").alias("counts"))
-        tally = bars.groupBy("symbol", _month()).agg(F.count_if("counts").alias("n_bars"))
+    def _tally(self, versions: DataFrame, months: DataFrame) -> DataFrame:
+        """How many of the current bars count in each of the ``months``."""
+        newest = F.max(F.struct("bar_id", "load_no", (~self._counts).alias("is_skipped")))
+        bars = versions.groupBy(*BAR_KEYS).agg(newest.alias("newest"))
+        tally = bars.groupBy("symbol", _month()).agg(F.count_if(~F.col("newest.is_skipped")).alias("n_bars"))
         return tally.join(months, _MONTH_KEYS, "left_semi")
 
     def _months_in_reach(self, touched: DataFrame) -> DataFrame:

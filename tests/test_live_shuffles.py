@@ -51,3 +51,13 @@ def test_labelled_rows_are_read_with_one_shuffle_of_the_wanted_columns(spark, tm
     assert shuffles_of("symbol", plan) == 1
     assert "high_price" not in plan
     assert len(labelled.collect()) == 101
+
+
+def test_a_long_series_is_revised_only_after_its_correction(spark, tmp_path, request):
+    table = bars.LiveFeatures(spark, tmp_path)
+    table.update("history", deliveries(spark, 0, CLOSES))
+    request.getfixturevalue("tiny_groups")
+    table.update("today", deliveries(spark, 1000, {290: 70.0}))
+    changed = table.table.changed_by("today").collect()
+    assert sorted(row.bar_id for row in changed) == [*range(291, 300), 1290]
+    assert None not in [row.z_score_200 for row in changed]
