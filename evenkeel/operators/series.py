labelled_store_refresh: stop rescanning the feed and the store

Symptom: Building and refreshing the store for 1.2 million deliveries read 40.3 million rows.
Evidence: A load scanned its rows up to seven times, three of them only for its months, series lengths and marks; labels were derived in two passes over one shuffle; each read of the store scanned both tables three times.
Fix: Months, lengths and marks come from the monthly counts, a refresh is picked out of the feed once, labels take one pass, and a long series gets its features only after it is numbered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1803 -> 1988 s, shuffle 4.77 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 9.73 -> 6.45 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 6706 -> 5648 s, shuffle 28.51 -> 24.94 GB, spill 0.00 -> 0.00 GB, read 57.02 -> 37.73 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 2019 -> 1768 s, shuffle 4.20 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 6.01 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -43,16 +43,20 @@ class Series:
     is_numbered: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> Series:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], counts: DataFrame | None = None
+    ) -> Series:
         """Sort the series of ``rows`` into short and long ones. Without keys there is one long series.
 
-        This reads the key columns once, so materialize ``rows`` first if they are costly.
+        This reads the key columns once, so materialize ``rows`` first if they are costly. A caller that has
+        already counted them avoids that read by giving ``counts``, whose ``n_rows`` are added up per key.
         """
         everything_long = cls(tuple(keys), tuple(order_by), None, rows)
         if not keys:
             return everything_long
         key_hash = F.xxhash64(*keys)
-        sizes = rows.groupBy(key_hash.alias("key_hash")).count()
+        counted, size = (rows, F.count("*")) if counts is None else (counts, F.sum("n_rows"))
+        sizes = counted.groupBy(key_hash.alias("key_hash")).agg(size.alias("count"))
         listed = sizes.where(F.col("count") > group_rows(rows.sparkSession)).take(MAX_LISTED_KEYS + 1)
         if len(listed) > MAX_LISTED_KEYS:
             return everything_long

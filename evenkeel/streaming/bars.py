@@ -27,7 +27,7 @@ from evenkeel.operators.bars import (
 from evenkeel.operators.classifier import SignalModel
 from evenkeel.operators.labels import LABELLED_COLUMNS, PROBABILITIES, with_labels, with_split
 from evenkeel.operators.series import Series
-from evenkeel.runtime import lookup_join, materialize, run_together
+from evenkeel.runtime import broadcast_rows, lookup_join, materialize, run_together
 from evenkeel.settings import SIGNAL_CONFIDENCE, Barriers, SignalSettings, Windows
 from evenkeel.sources.stored_table import Buckets, StoredTable, month_of
 from evenkeel.sources.tables import SCHEMAS
@@ -45,6 +45,11 @@ def _month() -> Column:
     return F.trunc(F.col("bar_time").cast("date"), "month").alias("month")
 
 
+def _month_rows() -> Column:
+    """The rows of a month. A store that did not record them yet has only the bars that count."""
+    return F.coalesce("n_rows", "n_bars")
+
+
 class _BarTable(ABC):
     """A table with one row per bar, beside a quarantine for deliveries that have no time."""
 
@@ -98,11 +103,11 @@ class _WindowedBars(_BarTable):
         **settings,
     ):
         super().__init__(spark, folder, f"{_doubles(values)}, {derived}")
-        schema = "symbol string, month date, n_bars bigint"
+        schema = "symbol string, month date, n_bars bigint, n_rows bigint"
         self.months = StoredTable(spark, f"{folder}/months", schema, _MONTH_KEYS, Buckets("symbol"))
         self._inputs, self._settings = [*BAR_KEYS, "bar_id", *values], PinnedSettings(spark, folder, **settings)
         self._span, self._looks_ahead, self._counts = span, looks_ahead, F.expr(counts)
-        self._derived = F.struct(*(name for name in self.table.columns if name not in self._inputs))
+        self._derived = [name for name in self.table.columns if name not in self._inputs]
 
     @abstractmethod
     def _derive(self, bars: Series) -> DataFrame:
@@ -114,26 +119,40 @@ class _WindowedBars(_BarTable):
             return
         self._settings.pin()
         deliveries = deliveries.where(F.isnotnull("symbol")).select(self._inputs)
-        touched = materialize(deliveries.select("symbol", _month()).distinct())
+        # As in ``current_bars``, a delivery without an id makes a bar without values.
+        has_id = F.isnotnull("bar_id")
+        values = {name: F.when(has_id, finite(F.col(name))) for name in self._inputs if name in BAR_VALUES}
+        changes_of = self._first_changes if self.table.is_new() else self._later_changes
+        bars, months = changes_of(deliveries.withColumns(values))
+        self.table.commit(load_id, bars)
+        self.months.commit(load_id, months)
+
+    def _first_changes(self, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The bars and months of a first load. All are new, so there is nothing to look up or compare."""
+        months = materialize(self._tally(deliveries, "bar_id"))
+        counts = months.select("symbol", F.col("n_versions").alias("n_rows"))
+        series = Series.of(deliveries, ["symbol"], ["bar_time"], counts)
+        return self._derive(series.map(lambda rows: current_bars(rows, F.struct("bar_id")))), months
+
+    def _later_changes(self, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The bars that come out different after a load, and the months that it touches."""
+        touched = materialize(deliveries.groupBy("symbol", _month()).agg(F.count("*").alias("n_rows")))
         months = materialize(self._months_in_reach(touched))
         versions = self._with_stored(deliveries, months)
         derived = self._derive(self._current(versions, months))
-        self.table.commit(load_id, derived.where(F.col("is_revised") & ~self._derived.eqNullSafe(F.col("stored"))))
-        self.months.commit(load_id, self._tally(versions, touched))
+        changed = derived.where(F.col("is_revised") & ~F.struct(*self._derived).eqNullSafe(F.col("stored")))
+        return changed, self._tally(versions, "bar_id", "load_no").join(touched, _MONTH_KEYS, "left_semi")
 
     def _with_stored(self, deliveries: DataFrame, months: DataFrame) -> DataFrame:
         """The deliveries, and the stored versions of the ``months`` with their derived columns as ``stored``."""
         stored = self.table.history(like=months.withColumnRenamed("month", "bar_time"), on=["symbol", _month()])
-        stored = stored.select(*self._inputs, "load_no", self._derived.alias("stored"))
-        # As in ``current_bars``, a delivery without an id makes a bar without values.
-        has_id = F.isnotnull("bar_id")
-        values = {name: F.when(has_id, finite(F.col(name))) for name in self._inputs if name in BAR_VALUES}
-        return stored.unionByName(deliveries.withColumns(values), allowMissingColumns=True)
+        stored = stored.select(*self._inputs, "load_no", F.struct(*self._derived).alias("stored"))
+        return stored.unionByName(deliveries, allowMissingColumns=True)
 
     def _current(self, versions: DataFrame, months: DataFrame) -> Series:
         """The current bars with ``is_revised``, for which each revised month sends a timeless mark into the shuffle."""
-        rows = versions.unionByName(months.where("is_revised"), allowMissingColumns=True)
-        is_mark, newest = F.isnull("bar_time"), F.struct("bar_id", "load_no")
+        marks = months.where("is_revised").select(*_MONTH_KEYS, "is_revised")
+        rows, newest = versions.unionByName(marks, allowMissingColumns=True), F.struct("bar_id", "load_no")
 
         def mark_short(short: DataFrame) -> DataFrame:
             same_month = Window.partitionBy("symbol", F.coalesce("month", _month()))
@@ -142,27 +161,33 @@ class _WindowedBars(_BarTable):
 
         def mark_long(long: DataFrame) -> DataFrame:
             bars = current_bars(long.drop("month", "is_revised"), newest).withColumn("month", _month())
-            marks = long.where(is_mark).select(*_MONTH_KEYS, "is_revised")
             return materialize(lookup_join(bars, marks, _MONTH_KEYS, ["bar_time"], "left").drop("month", "load_no"))
 
-        return Series.of(rows, ["symbol"], ["bar_time"]).map(mark_short, mark_long)
-
-    def _tally(self, versions: DataFrame, months: DataFrame) -> DataFrame:
-        """How many of the current bars count in each of the ``months``."""
-        newest = F.max(F.struct("bar_id", "load_no", (~self._counts).alias("is_skipped")))
-        bars = versions.groupBy(*BAR_KEYS).agg(newest.alias("newest"))
-        tally = bars.groupBy("symbol", _month()).agg(F.count_if(~F.col("newest.is_skipped")).alias("n_bars"))
-        return tally.join(months, _MONTH_KEYS, "left_semi")
+        # If the months are too many to broadcast, the versions include other rows, which they have not counted.
+        counts = months if months.count() <= broadcast_rows(months.sparkSession) else None
+        return Series.of(rows, ["symbol"], ["bar_time"], counts).map(mark_short, mark_long)
+
+    def _tally(self, versions: DataFrame, *newest_by: str) -> DataFrame:
+        """Per month, the current bars that count (``n_bars``), all of them (``n_rows``) and their ``n_versions``."""
+        newest = F.max(F.struct(*newest_by, (~self._counts).alias("is_skipped")))
+        bars = versions.groupBy(*BAR_KEYS).agg(newest.alias("newest"), F.count("*").alias("n_versions"))
+        return bars.groupBy("symbol", _month()).agg(
+            F.count_if(~F.col("newest.is_skipped")).alias("n_bars"),
+            F.count("*").alias("n_rows"),
+            F.sum("n_versions").alias("n_versions"),
+        )
 
     def _months_in_reach(self, touched: DataFrame) -> DataFrame:
         """The months ``touched`` by a load, and those with fewer than ``span`` bars between them and such a month.
 
         On one side they hold the rows that may change, which ``is_revised`` marks, and on the other only what
-        the windows of those rows need.
+        the windows of those rows need. ``n_rows`` counts a month's stored bars and its deliveries.
         """
         months = self.months.read(like=touched, on=["symbol"]).unionByName(touched, allowMissingColumns=True)
         months = months.groupBy(_MONTH_KEYS).agg(
-            F.coalesce(F.max("n_bars"), F.lit(0)).alias("n_bars"), F.bool_or(F.isnull("n_bars")).alias("is_touched")
+            F.coalesce(F.max("n_bars"), F.lit(0)).alias("n_bars"),
+            F.sum(_month_rows()).alias("n_rows"),
+            F.bool_or(F.isnull("n_bars")).alias("is_touched"),
         )
 
         def near_after_touched(order: Column) -> Column:
@@ -173,7 +198,7 @@ class _WindowedBars(_BarTable):
 
         later, earlier = near_after_touched(F.asc("month")), near_after_touched(F.desc("month"))
         flags = {"is_revised": earlier if self._looks_ahead else later, "is_needed": earlier | later}
-        return months.withColumns(flags).where("is_needed").select(*_MONTH_KEYS, "is_revised")
+        return months.withColumns(flags).where("is_needed").select(*_MONTH_KEYS, "is_revised", "n_rows")
 
 
 class LiveFeatures(_WindowedBars):
@@ -229,8 +254,10 @@ class LiveLabels(_WindowedBars):
         self.barriers = barriers
 
     def _derive(self, bars: Series) -> DataFrame:
-        labelled = with_labels(bars.where(self._counts), self.barriers).rows()
-        return labelled.unionByName(bars.rows().where(~self._counts), allowMissingColumns=True)
+        # The bars without a close form series of their own, so one pass serves both kinds.
+        apart = bars.with_columns({"has_close": self._counts}).reordered(["bar_time"], within=["has_close"])
+        labelled = with_labels(apart, self.barriers).rows()
+        return labelled.withColumns({name: F.when(F.col("has_close"), F.col(name)) for name in self._derived})
 
     def read(self) -> DataFrame:
         """The settled bars."""
@@ -249,6 +276,9 @@ class LabelledStore:
         self.settings = settings
 
     def apply(self, load_id: str, deliveries: DataFrame) -> None:
+        # A later load is picked out of a larger feed, which is then read once. The first would copy the whole history.
+        if not self.features.table.is_new() and not self.features.months.has(load_id):
+            deliveries = materialize(deliveries)
         self.features.apply(load_id, deliveries)
         # To the labels, a changed row is a correction, and one without a close if the bar is incomplete.
         corrections = {"bar_id": F.col("load_no"), "close_price": F.when(is_complete(), F.col("close_price"))}
@@ -259,10 +289,23 @@ class LabelledStore:
         labels = self.labels.table.history().select(*BAR_KEYS, *outcomes, F.col("load_no").alias("label_no"))
         # The versions of both tables meet in the series' one shuffle, which holds only the columns that are used later.
         rows = labels.unionByName(features.history(), allowMissingColumns=True)
-        newest = [F.max_by(name, "load_no").alias(name) for name in features.columns if name not in BAR_KEYS]
-        newest += [F.max_by(name, "label_no").alias(name) for name in outcomes]
-        bars = Series.of(rows, ["symbol"], ["bar_time"]).map(lambda versions: versions.groupBy(*BAR_KEYS).agg(*newest))
-        return with_split(bars.where(F.isnotnull("label")), self.settings).rows().select(*LABELLED_COLUMNS)
+        # A bar has a row in either table.
+        counts = self.features.months.read().select("symbol", (2 * _month_rows()).alias("n_rows"))
+        versions = Series.of(rows, ["symbol"], ["bar_time"], counts)
+        newest_values = [F.max_by(name, "load_no").alias(name) for name in features.columns if name not in BAR_KEYS]
+        newest_outcomes = [F.max_by(name, "label_no").alias(name) for name in outcomes]
+
+        # Numbering stores a long series with all its columns, so its features are joined only afterwards.
+        def with_values(long: DataFrame) -> DataFrame:
+            values = versions.long.where(F.isnotnull("load_no")).groupBy(*BAR_KEYS).agg(*newest_values)
+            return long.join(values, list(BAR_KEYS), "left")
+
+        bars = versions.map(
+            lambda short: short.groupBy(*BAR_KEYS).agg(*newest_values, *newest_outcomes),
+            lambda long: long.where(F.isnotnull("label_no")).groupBy(*BAR_KEYS).agg(*newest_outcomes),
+        )
+        split = with_split(bars.where(F.isnotnull("label")), self.settings)
+        return split.map(lambda short: short, with_values).rows().select(*LABELLED_COLUMNS)
 
 
 def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
