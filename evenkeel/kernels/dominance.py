study_runner: do the work that studies and portfolios share only once

Symptom: The three studies took 30 CPU seconds for 2 MB of exports and reports.
Evidence: The lot search was the largest stage (8 s of tasks) because portfolios of one size seldom met in a task and fronts were numbered point by point; the reports were parsed once per mode; labelled bars were shuffled again by the same key for fitting.
Fix: Portfolios are dealt in ranges of their size and their fronts numbered together, modes of one run share parsed reports, and labels and fitting share a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2171 -> 1613 s, shuffle 2.44 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.15 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 11034 -> 7388 s, shuffle 25.09 -> 20.43 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 6.94 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2046 -> 1602 s, shuffle 2.19 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -37,19 +37,19 @@ def front_numbers(rising: np.ndarray, is_repeat: np.ndarray, enough: int) -> np.
     n_costs, n_sets, n_points = rising.shape
     numbers = np.zeros(is_repeat.shape, np.min_scalar_type(n_points))
     numbers[is_repeat] = n_points
+    starts = np.arange(n_sets)[:, None] * n_points
     if n_costs == 2:
-        for own_numbers, points, repeats in zip(numbers, rising[1], is_repeat):
-            points = points[~repeats[points]]
-            earliest, found = [n_points] * len(points), []
-            for point in points.tolist():
-                number = bisect_left(earliest, point)
-                earliest[number] = point
-                found.append(number)
-            own_numbers[points] = found
+        # In the order of the second cost, a point is beaten if one with a lower place came before it. With the last
+        # set taken first, no set can beat another's points, so each step peels one front off all sets.
+        left = (rising[1] + starts)[::-1].ravel()
+        left, number = left[~is_repeat.take(left)], 0
+        while len(left := left[left > np.minimum.accumulate(left)]):
+            number += 1
+            numbers.put(left, number)
         return numbers
 
     # Every point is a bit in a row of words, and is beaten by those that come before it by every cost.
-    points, starts = np.arange(n_points), np.arange(n_sets)[:, None] * n_points
+    points = np.arange(n_points)
     bits = np.zeros((n_points, (n_points + 63) // 64), np.int64)
     bits[points, points >> 6] = 1 << (points & 63)
     beaten_by, ranks = np.bitwise_or.accumulate(bits) ^ bits, np.empty(is_repeat.shape, np.intp)

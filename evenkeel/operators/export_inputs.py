@@ -15,7 +15,7 @@ from evenkeel.functions.text import parse_number
 from evenkeel.operators.bars import BAR_VALUES, FEATURES, with_features
 from evenkeel.operators.labels import label_and_split
 from evenkeel.operators.series import Series
-from evenkeel.runtime import Lookup, materialize
+from evenkeel.runtime import Lookup, materialize, spread
 from evenkeel.settings import ALL_EXTRAS, SignalSettings
 from evenkeel.sources import bar_exports
 
@@ -90,7 +90,9 @@ def label_exports(bar_files: DataFrame, settings: SignalSettings) -> Series:
     if uses_extras(settings):
         is_complete &= F.forall(_extra_values(), F.isnotnull)
     series = Series.of(with_input_places(bars, settings), ["bar_file_id"], ["line_no"])
-    return label_and_split(with_features(series, settings.windows).where(is_complete), settings)
+    complete = with_features(series, settings.windows).where(is_complete)
+    # The labels' shuffle deals the files as a model per file needs them, so fitting takes no further one.
+    return label_and_split(complete.map(lambda short: spread(short, "bar_file_id"), lambda long: long), settings)
 
 
 def shared_extras(placed: DataFrame) -> list[str]:

@@ -106,6 +106,7 @@ def across_groups(
     """Like ``per_group``, for work that pays to share between groups.
 
     ``compute`` draws the key and rows of a task's groups one by one. It yields results that include their keys.
+    A task gets a range of keys in order, so the first key should say which groups can share work.
     """
     schema = _keys_and(rows, keys, columns)
     arrow_schema = to_arrow_schema(schema)
@@ -122,7 +123,7 @@ def across_groups(
         for result in compute((key, pa.Table.from_batches([part for _, part in own])) for key, own in by_key):
             yield from _as_table(result, arrow_schema).to_batches()
 
-    return spread(rows, *keys).sortWithinPartitions(*keys).mapInArrow(run, _nullable(schema))
+    return spread(rows, *keys, in_ranges=True).sortWithinPartitions(*keys).mapInArrow(run, _nullable(schema))
 
 
 def _keys_and(rows: DataFrame, keys: Sequence[str], columns: str) -> StructType:

@@ -147,11 +147,14 @@ def task_count(spark: SparkSession) -> int:
     return max(context.defaultParallelism, int(spark.conf.get(setting)))
 
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+def spread(rows: DataFrame, *keys: str | Column, in_ranges: bool = False) -> DataFrame:
     """Partition by ``keys`` ahead of a step that is heavy on computation.
 
-    Adaptive execution sizes partitions by bytes and would pack such work onto a few cores.
+    Adaptive execution sizes partitions by bytes and would pack such work onto a few cores. ``in_ranges`` gives
+    neighbouring keys to the same task, for which the last stage of ``rows`` runs twice.
     """
+    if in_ranges:
+        return rows.repartitionByRange(task_count(rows.sparkSession), *keys)
     # Spark would drop the step after an aggregate on exactly these keys; naming one twice keeps it.
     return rows.repartition(task_count(rows.sparkSession), *keys, keys[-1])
 

@@ -229,9 +229,17 @@ def _build(settings_type: type | None, values: Mapping):
     return settings_type and settings_type(**{name: convert(name, value) for name, value in values.items()})
 
 
-def run_job(spark: SparkSession, job: Job) -> DataFrame:
-    """Run one job, replacing its earlier output, and give its main table."""
-    return job.study.run(_read_input(spark, job), job.output, *([job.settings] if job.settings else []))
+def run_job(spark: SparkSession, job: Job, intakes: dict[tuple, Intake] | None = None) -> DataFrame:
+    """Run one job, replacing its earlier output, and give its main table.
+
+    Jobs that are given the same ``intakes`` parse the trade reports that they have in common only once. Other inputs
+    are opened anew, because an earlier job may have written them.
+    """
+    opened = intakes if intakes is not None and job.study.readers is REPORT_READERS else {}
+    source = job.input, job.input_format, job.decimal_mark
+    if source not in opened:
+        opened[source] = _read_input(spark, job)
+    return job.study.run(opened[source], job.output, *([job.settings] if job.settings else []))
 
 
 def run_mode(spark: SparkSession, mode: str, settings_file: str | None, input_dir: str, output_dir: str) -> DataFrame:
@@ -248,6 +256,7 @@ def run_jobs(spark: SparkSession, jobs: Sequence[Job], progress_folder: str) ->
     progress = Versions(spark, progress_folder)
     newest_first = (version.tag for version in reversed(progress.finished()))
     finished = set(takewhile(lambda tag: tag != _ALL_DONE, newest_first))
+    intakes = {}
     for job in jobs:
         output = Output(spark, job.output)
         if job.fingerprint in finished and output.current():
@@ -255,7 +264,7 @@ def run_jobs(spark: SparkSession, jobs: Sequence[Job], progress_folder: str) ->
             continue
         try:
             with progress.writing(job.fingerprint):
-                run_job(spark, job)
+                run_job(spark, job, intakes)
         except NoUsableInput as reason:
             log.warning("Mode %s saved nothing: %s", job.mode, reason)
             yield Outcome(job, "no_input")
