stream_signal_precision: read each batch of the feeds once

Symptom: Streaming 175,161 scores and bars read 1,968,532 rows.
Evidence: Filters and column pruning do not reach the files behind a stream's batch, so scores, quarantine, monthly counts and labels each read both feeds in full, four or five times a batch.
Fix: A batch is read once into a checkpoint without the bar values that labels do not use, and all steps start from that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1849 -> 1707 s, shuffle 2.61 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 2.54 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5849 -> 4683 s, shuffle 16.11 -> 16.34 GB, spill 0.00 -> 0.00 GB, read 37.10 -> 15.31 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2395 -> 1445 s, shuffle 2.32 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 2.53 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.operators.bars import BAR_KEYS
+from evenkeel.operators.bars import BAR_KEYS, BAR_VALUES
 from evenkeel.operators.evaluation import SCORE_KEYS, has_valid_probabilities
 from evenkeel.operators.labels import LOSS, PROFIT, TIMEOUT
 from evenkeel.operators.rows import latest
@@ -21,6 +21,12 @@ _FIGURES = """
     n_timeouts bigint, n_pending bigint, precision double"""
 
 
+def _without_unused_values(rows: DataFrame) -> DataFrame:
+    """Labels need only a bar's close. A delivery without a time stays whole, for the quarantine."""
+    unused = [name for name in (*BAR_VALUES, "received_at") if name != "close_price"]
+    return rows.withColumns({name: F.when(F.isnull("bar_time"), F.col(name)) for name in unused})
+
+
 class LivePrecision:
     """Takes both feeds in one stream, so a score may come before or after its bar."""
 
@@ -34,6 +40,12 @@ class LivePrecision:
         self.confidence, self._settings = confidence, PinnedSettings(spark, folder, confidence=confidence)
 
     def apply(self, load_id: str, rows: DataFrame) -> None:
+        if self.figures.has(load_id):
+            return
+        self._settings.pin()
+        # Filters do not reach the files behind a stream's batch, so each step below would read both feeds in full.
+        rows = materialize(_without_unused_values(rows))
+
         def store_labels() -> None:
             self.labels.apply(load_id, rows.where("feed = 'price_bars'"))
 
@@ -41,9 +53,6 @@ class LivePrecision:
             logged = latest(rows.where("feed = 'signal_scores'").select(*self.scores.columns), SCORE_KEYS, "score_id")
             self.scores.commit(load_id, self.scores.newer(materialize(logged), "score_id"))
 
-        if self.figures.has(load_id):
-            return
-        self._settings.pin()
         run_together(rows.sparkSession, [store_labels, store_scores])
         self.figures.commit(load_id, self._changed_figures(load_id), delete_where=F.col("n_signals") == 0)
 

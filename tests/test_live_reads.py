@@ -1,11 +1,16 @@
-"""Live tables read a load and their own rows no more often than they must. All bars are made up for the tests."""
+"""Live tables read a load and their own rows no more often than they must. All rows are made up for the tests."""
+
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.operators.labels import labelled_table
+from evenkeel.operators.rows import small_table
 from evenkeel.operators.series import Series
+from evenkeel.sources.tables import SCHEMAS
 from evenkeel.streaming import bars
+from evenkeel.streaming.signals import LivePrecision
 from tests.support import assert_same
 from tests.test_live_tables import deliveries
 
@@ -58,6 +63,22 @@ def test_odd_rows_are_stored_alike_by_a_first_and_a_later_load(spark, tmp_path):
         assert table.quarantine.read().count() == 1
 
 
+def test_precision_reads_a_batch_once_and_quarantines_whole_rows(spark, tmp_path):
+    day = datetime(2024, 1, 1)
+    logged = [(1, "x", 0.8), (1, "x", 0.8), (2, None, 0.8), (3, "y", 0.8), (4, "y", None)]
+    logged = [(score_id, "m", symbol, day, 0.1, 0.1, chance, day) for score_id, symbol, chance in logged]
+    scores = small_table(spark, logged, SCHEMAS["signal_scores"]).withColumn("feed", F.lit("signal_scores"))
+    timed, timeless = deliveries(spark, 0, {0: 100.0, 1: 110.0}), without("bar_time", deliveries(spark, 9, {0: 5.0}))
+    prices = timed.union(timed).union(timeless).withColumn("feed", F.lit("price_bars"))
+    batch, reads = watched(scores.unionByName(prices, allowMissingColumns=True))
+    table = LivePrecision(spark, tmp_path)
+    for load_id, load in ("first", batch), ("first", batch), ("empty", batch.limit(0)):
+        table.apply(load_id, load)
+    assert list(map(tuple, table.read().collect())) == [("m", date(2024, 1, 1), 2, 1, 0, 0, 1, 1.0)]
+    assert_same(table.labels.quarantine.read(), timeless)
+    assert reads() == 1
+
+
 @pytest.mark.parametrize("symbol", ["x", None])
 def test_given_counts_find_long_series_without_reading_them(spark, tiny_groups, symbol):
     rows, reads = watched(spark.range(20).withColumn("symbol", F.when(F.col("id") < 6, "y").otherwise(symbol)))
